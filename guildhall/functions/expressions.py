@@ -1,0 +1,69 @@
+"""General helpers for writing expressions."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Columns for the DataFrame methods that don't take expression text themselves."""
+    return [F.expr(text) for text in texts]
+
+
+def literal(value: str | int | float | Decimal | date | datetime | None) -> str:
+    """A Python value as a typed SQL literal. Timestamps carry no time zone."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case Decimal():
+            return f"{value:f}BD"
+        case float():
+            return f"{float(value)!r}D"
+        case int():
+            return f"{value:d}L"
+    raise TypeError(f"no SQL literal for {value!r}")
+
+
+def literals(values: Iterable) -> str:
+    """A comma-separated list of literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(literal(value) for value in values)
+
+
+def struct_of(columns: Iterable[str]) -> str:
+    """The columns as one value. Structs compare field by field, nulls first and equal."""
+    return f"struct({', '.join(columns)})"
+
+
+def any_null(columns: Iterable[str]) -> str:
+    """Whether at least one of the columns is null."""
+    return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
+
+
+def none_null(columns: Iterable[str]) -> str:
+    """Whether all the columns have a value."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def nulls_last(columns: Iterable[str]) -> list[str]:
+    """Struct fields that order by the columns, with nulls after all values."""
+    return [field for name in columns for field in (f"{name} IS NULL AS no_{name}", name)]
+
+
+def labels_where(conditions: Mapping[str, str]) -> str:
+    """The array of the labels whose condition is true, in the given order."""
+    cases = (f"IF({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())
+    return f"array_compact(array({', '.join(cases)}))"
+
+
+def folded(text: str) -> str:
+    """Text as compared when matching people: lower case, without outer spaces."""
+    return f"lower(trim({text}))"
