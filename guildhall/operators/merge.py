@@ -52,13 +52,15 @@ def plan_merge(
     an incomplete key matches nothing. With ``only_changed``, a winner that a stored row already
     equals causes no change, whether or not its key is complete.
     """
-    known = stored.selectExpr(entity.id, *entity.key, f"{struct_of(entity.attributes)} AS _stored")
     if only_changed:
-        known = known.selectExpr("*", f"IF({any_null(entity.key)}, _stored, NULL) AS _keyless")
-        matched = fan_out(winners, known, [*entity.key, "_keyless"], nulls_match=True)
-        matched = matched.where(f"NOT (_stored <=> {struct_of(entity.attributes)})")
+        attributes = struct_of(entity.attributes)
+        variant = f"IF({any_null(entity.key)}, {attributes}, NULL) AS _variant"
+        known = stored.selectExpr(entity.id, *entity.key, variant, f"{attributes} AS _stored")
+        matched = fan_out(winners.selectExpr("*", variant), known, [*entity.key, "_variant"], nulls_match=True)
+        matched = matched.where(f"NOT (_stored <=> {attributes})")
     else:
-        matched = fan_out(winners, known.where(none_null(entity.key)).drop("_stored"), entity.key)
+        known = stored.selectExpr(entity.id, *entity.key).where(none_null(entity.key))
+        matched = fan_out(winners, known, entity.key)
     changes = matched.selectExpr(
         "*",
         f"{literal(load_time)} AS load_dttm",

@@ -64,7 +64,7 @@ def load_warehouse(
 
     A load is known by its time and its sources: asking for the latest one again only finishes it.
     ``only_changed`` spares the stamps of rows that the delivery merely repeats. ``strict`` refuses
-    a delivery that disagrees with itself about a stored dimension row, instead of picking a variant.
+    a delivery that disagrees with itself about a stored row, instead of picking a variant.
     """
     resume_load(warehouse)
     if staging_table(warehouse).properties.get("load") != _identify(delivery, load_time):
@@ -90,7 +90,7 @@ def stage_delivery(
     """Step 1: write the staged orders, and with them all that the later steps need to know."""
     warehouse.create()
     if strict:
-        require_unambiguous(delivery, warehouse.dimensions())
+        require_unambiguous(delivery, warehouse.star())
     load = _identify(delivery, load_time)
     staging_table(warehouse).replace(staged_orders(delivery), load=load, only_changed=only_changed)
 

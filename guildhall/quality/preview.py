@@ -20,7 +20,7 @@ from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import DIMENSION_KEYS, DIMENSIONS, FACT, STATUSES, Entity
 from guildhall.sources.delivery import Delivery
 from guildhall.sources.staging import delivered_orders, source_orders, staged_orders
-from guildhall.warehouse.facts import delivered_facts
+from guildhall.warehouse.facts import delivered_facts, resolve_ids
 from guildhall.warehouse.star import Star, read_dimensions
 
 # Craftsmen, products and customers are handled in one pass as "members" with these columns.
@@ -65,10 +65,14 @@ def key_conflicts(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) ->
     )
 
 
-def require_unambiguous(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) -> None:
-    """Fail if the delivery has more than one variant of a stored dimension row."""
-    if conflicts := key_conflicts(delivery, dimensions).where("stored_rows > 0").count():
+def require_unambiguous(delivery: Delivery, star: Star) -> None:
+    """Fail if the delivery has more than one variant of a stored dimension row or fact."""
+    if conflicts := key_conflicts(delivery, star.dimensions).where("stored_rows > 0").count():
         raise ConstraintError(f"{conflicts} stored keys are delivered with conflicting attributes")
+    versions = resolve_ids(staged_orders(delivery), star.dimensions).select(*FACT.columns).distinct()
+    disputed = versions.groupBy(*FACT.key).count().where("count > 1")
+    if conflicts := star.facts_with(Lookup(disputed, FACT.key, "left_semi")).count():
+        raise ConstraintError(f"{conflicts} stored facts are delivered in conflicting versions")
 
 
 def attribute_changes(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:

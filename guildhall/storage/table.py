@@ -108,12 +108,13 @@ class Table:
 
     def scan(self) -> DataFrame:
         """The rows with their ``report_period``; a filter on it skips the other months' files."""
-        if self.partitioned:
-            reader = self.spark.read.schema(self._schema_with("report_period"))
-            return reader.option("basePath", self._folder.uri).parquet(*self.folders).drop("write")
-        if self.folders:
+        if not self.folders:
+            return self._with_period(from_values(self.spark, self.schema, []))
+        if not self.partitioned:
             return self._with_period(self.spark.read.schema(self.schema).parquet(*self.folders))
-        return self._with_period(from_values(self.spark, self.schema, []))
+        schema = self._schema_with("report_period")
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
+        return reader.parquet(*self.folders).selectExpr(*schema.names)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or all rows, in the declared columns."""
@@ -139,11 +140,11 @@ class Table:
         """Make the table exist without rows, dropping any that it had."""
         self._publish([], False, properties)
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, paths: Collection[str]) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed."""
         if self.exists:
             raise FileExistsError(f"{self._folder.uri} is a table already")
-        self._publish([Folder(self.spark, path).uri], False, {})
+        self._publish([Folder(self.spark, path).uri for path in paths], False, {})
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Replace all rows."""

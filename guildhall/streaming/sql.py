@@ -49,3 +49,13 @@ WHERE stage IS NOT NULL AND order_id NOT IN (
     WHERE order_status IN ('done', 'cancelled') OR order_completion_date IS NOT NULL
 )
 """
+
+UNPLACED_ORDERS = """
+FROM src1_orders_wide
+EXCEPT
+FROM src1_orders_wide
+SEMI JOIN d_customer USING (customer_name, customer_email)
+SEMI JOIN d_craftsman USING (craftsman_name, craftsman_email)
+SEMI JOIN d_product USING (product_name, product_description, product_price)
+WHERE order_created_date IS NOT NULL
+"""

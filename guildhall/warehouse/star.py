@@ -131,5 +131,4 @@ def wide_orders(star: Star) -> DataFrame:
 
 def order_star_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the warehouse as one wide table, partitioned by month, for join-free reporting."""
-    wide = wide_orders(Star.read(spark, data_dir))
-    return publish(wide, "order_star", output_dir, by_month=True).selectExpr(*wide.columns)
+    return publish(wide_orders(Star.read(spark, data_dir)), "order_star", output_dir, by_month=True)

@@ -47,6 +47,11 @@ class Warehouse:
             self._tables.setdefault(name, opened)
         return self._tables[name]
 
+    @property
+    def exists(self) -> bool:
+        """Whether all four tables do."""
+        return all(self[entity].exists for entity in ENTITIES)
+
     @property
     def merged_customers(self) -> Table:
         """The map from the customer ids that a twin merge removed to those that it kept."""
@@ -60,9 +65,11 @@ class Warehouse:
         return self
 
     def adopt(self, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Self:
-        """Start tables from the ``<table>.parquet`` files of a folder, without copying them."""
+        """Start tables from another warehouse's files or from ``<table>.parquet``, without copying."""
+        origin = Warehouse(self.spark, data_dir)
         for entity in entities:
-            self[entity].adopt(f"{data_dir}/{entity.table}.parquet")
+            plain = [f"{data_dir}/{entity.table}.parquet"]
+            self[entity].adopt(origin[entity].folders if origin[entity].exists else plain)
         return self
 
     def dimensions(self) -> dict[Entity, DataFrame]:
