@@ -12,8 +12,8 @@ from guildhall.warehouse.star import read_table
 _FEATURES = 1 << 15
 _SMOOTHING = 0.05
 
-# Upper-casing first makes letters without a one-to-one capital, such as ß, fold alike.
-_TEXT = "lower(upper(concat_ws(' ', product_name, product_description)))"
+# Upper case rather than lower, so that ß and SS fold alike.
+_TEXT = "upper(concat_ws(' ', product_name, product_description))"
 _WORDS = rf"regexp_extract_all({_TEXT}, r'[\p{{L}}\p{{M}}]+', 0)"
 _PRICE_BAND = "concat_ws(' ', 'price band', floor(log2(product_price)))"
 
