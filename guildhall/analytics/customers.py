@@ -1,10 +1,21 @@
 """How customers spend, return and compare."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from guildhall.functions.dates import ORDER_MONTH, age_on, month_number, period_of, real_birthday
-from guildhall.functions.expressions import exprs, literal
-from guildhall.functions.money import total
+import math
+from fractions import Fraction
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from guildhall.functions.dates import (
+    age_on,
+    date_literal,
+    month_number,
+    order_month,
+    period_of,
+    real_birthday,
+)
+from guildhall.functions.money import amount, total
 from guildhall.operators.numbering import values_at_ranks
 from guildhall.schemas import CUSTOMER
 from guildhall.storage.scratch import materialize_measured
@@ -21,8 +32,9 @@ def monthly_spend(star: Star) -> DataFrame:
 
     The calendar bounds a customer's rows here, which makes windows per customer safe.
     """
+    month = order_month().alias("month")
     return star.dated().totals_per(
-        CUSTOMER, f"{total()} AS spend", by=[f"{ORDER_MONTH} AS month"], columns=["product_price"]
+        CUSTOMER, total().alias("spend"), by=[month], columns=["product_price"]
     )
 
 
@@ -33,87 +45,103 @@ def buying_profiles(star: Star) -> tuple[DataFrame, int]:
     """
     totals = star.dated().totals_per(
         CUSTOMER,
-        "max(order_created_date) AS last_order",
-        "count(*) AS count_order",
-        f"{total()} AS spend",
+        F.max("order_created_date").alias("last_order"),
+        F.count("*").alias("count_order"),
+        total().alias("spend"),
         columns=["product_price"],
     )
-    customers, overall = materialize_measured(totals, "count(*) AS n", "max(last_order) AS latest")
-    recency = f"datediff({literal(overall['latest'])}, last_order) AS recency_days"
-    return customers.selectExpr("customer_id", recency, "count_order", "spend"), overall["n"]
+    customers, overall = materialize_measured(totals, size=F.count("*"), latest=F.max("last_order"))
+    recency = F.datediff(date_literal(overall["latest"]), "last_order").alias("recency_days")
+    return customers.select("customer_id", recency, "count_order", "spend"), overall["size"]
 
 
 def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's monthly spend beside the month before, the last three and all so far.
+    """Set each customer's monthly spend beside the month before, the last three and all so far.
 
-    Months are calendar months: one without an order counts as zero.
+    There is a row for each month with an order. Months are calendar months, so one without an
+    order counts as zero, and ``months_since_last`` shows the pauses.
     """
+    number = F.col("month_number")
+    calendar = Window.partitionBy("customer_id").orderBy(number)
 
-    def spend_between(first: str, last: str) -> str:
-        frame = f"PARTITION BY customer_id ORDER BY number RANGE BETWEEN {first} AND {last}"
-        return f"CAST(coalesce(sum(spend) OVER ({frame}), 0) AS DECIMAL(22, 2))"
+    def spend_between(first: int, last: int) -> Column:
+        return amount(F.sum("spend").over(calendar.rangeBetween(first, last)))
 
     months = monthly_spend(Star.read(spark, data_dir))
-    return months.selectExpr("*", f"{month_number('month')} AS number").selectExpr(
+    return months.withColumn("month_number", month_number("month")).select(
         "customer_id",
-        f"{period_of('month')} AS report_period",
+        period_of("month").alias("report_period"),
         "spend",
-        f"{spend_between('1 PRECEDING', '1 PRECEDING')} AS previous_month_spend",
-        f"{spend_between('2 PRECEDING', 'CURRENT ROW')} AS spend_3m",
-        f"{spend_between('UNBOUNDED PRECEDING', 'CURRENT ROW')} AS spend_to_date",
-        "number - lag(number) OVER (PARTITION BY customer_id ORDER BY number) AS months_since_last",
+        spend_between(-1, -1).alias("previous_month_spend"),
+        spend_between(-2, 0).alias("spend_3m"),
+        spend_between(Window.unboundedPreceding, 0).alias("spend_to_date"),
+        (number - F.lag(number).over(calendar)).alias("months_since_last"),
     )
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the customers who first ordered in a month, how many ordered n months later, and for what."""
-    size = "max(active_customers) OVER (PARTITION BY first_month)"
-    return (
+    """Show how many customers of each first-order month order again n months later, and for what.
+
+    ``retention`` is the share of the cohort that ordered in that month.
+    """
+    activity = (
         monthly_spend(Star.read(spark, data_dir))
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS first_month")
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("first_month", "month")
-        .agg(*exprs("count(*) AS active_customers", f"{total('spend')} AS sales"))
-        .selectExpr(
-            f"{period_of('first_month')} AS cohort",
-            f"{month_number('month')} - {month_number('first_month')} AS month_offset",
-            f"{size} AS cohort_size",
-            "active_customers",
-            f"active_customers / {size} AS retention",
-            "sales",
-        )
+        .agg(F.count("*").alias("active_customers"), total("spend").alias("sales"))
+    )
+    # The whole cohort orders in its first month, so no month has more.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("first_month"))
+    return activity.select(
+        period_of("first_month").alias("cohort"),
+        (month_number("month") - month_number("first_month")).alias("month_offset"),
+        cohort_size.alias("cohort_size"),
+        "active_customers",
+        (F.col("active_customers") / cohort_size).alias("retention"),
+        "sales",
     )
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each customer from 1 to 5 by the fifth they are in for recency, frequency and spend.
 
-    Equal values get equal scores. Only the exact values at the four boundaries are looked up;
-    customers are then scored against those, without ranking each.
+    Scores are exact, and equal values get equal scores. Only the values at the four boundaries are
+    looked up; customers are then compared with those, without ranking each.
     """
-    profiles, count = buying_profiles(Star.read(spark, data_dir))
-    merits = {"recency_score": "-recency_days", "frequency_score": "count_order", "spend_score": "spend"}
-    ranks = [-(-level * count // _SCORE_LEVELS) for level in range(1, _SCORE_LEVELS)]
+    profiles, size = buying_profiles(Star.read(spark, data_dir))
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("count_order"),
+        "spend_score": F.col("spend"),
+    }
+    ranks = [math.ceil(size * Fraction(n, _SCORE_LEVELS)) for n in range(1, _SCORE_LEVELS)]
     boundaries = values_at_ranks(profiles, list(merits.values()), ranks)
-    scores = (
-        " + ".join(["1", *(f"int({merit} > {literal(value)})" for value in values)]) + f" AS {name}"
-        for (name, merit), values in zip(merits.items(), boundaries)
-    )
-    return profiles.selectExpr("*", *scores)
+    scores = {
+        name: 1 + sum((merit > F.lit(value)).cast("int") for value in values)
+        for (name, merit), values in zip(merits.items(), boundaries, strict=True)
+    }
+    return profiles.withColumns(scores)
 
 
 def sales_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers and sales per year, category and the customer's age on the order day."""
-    age = age_on("order_created_date", real_birthday("customer_birthday"))
-    bands = (f"WHEN age < {end} THEN '{start}-{end - 1}'" for start, end in zip(AGE_GROUPS, AGE_GROUPS[1:]))
-    group = f"CASE WHEN coalesce(age, -1) < 0 THEN 'unknown' {' '.join(bands)} ELSE '{AGE_GROUPS[-1]}+' END"
-    measures = exprs(
-        "count(*) AS count_order", "count(DISTINCT customer_id) AS customers", f"{total()} AS sales"
-    )
+    """Break down each year's orders, customers and sales per category by the customer's age.
+
+    Age is taken on the order day. It is 'unknown' without a real birthday on or before that day.
+    """
+    age = F.col("age")
+    age_group = F.when(age.isNull() | (age < 0), "unknown")
+    for start, end in pairwise(AGE_GROUPS):
+        age_group = age_group.when(age < end, f"{start}-{end - 1}")
+    age_group = age_group.otherwise(f"{AGE_GROUPS[-1]}+").alias("age_group")
+
+    star = Star.read(spark, data_dir).dated()
     return (
-        Star.read(spark, data_dir)
-        .dated()
-        .orders("product_type", "product_price", "customer_birthday")
-        .selectExpr("*", f"{age} AS age")
-        .groupBy(*exprs("year(order_created_date) AS order_year", "product_type", f"{group} AS age_group"))
-        .agg(*measures)
+        star.orders("product_type", "product_price", "customer_birthday")
+        .withColumn("age", age_on("order_created_date", real_birthday("customer_birthday")))
+        .groupBy(F.year("order_created_date").alias("order_year"), "product_type", age_group)
+        .agg(
+            F.count("*").alias("count_order"),
+            F.count_distinct("customer_id").alias("customers"),
+            total().alias("sales"),
+        )
     )

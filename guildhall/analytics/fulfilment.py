@@ -1,9 +1,10 @@
 """How many orders are waiting, and how long they take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from guildhall.functions.dates import COMPLETION_DAYS
-from guildhall.functions.expressions import exprs, literal, literals
+from guildhall.functions.columns import sum_where
+from guildhall.functions.dates import completion_days, date_literal
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import CRAFTSMAN, OPEN_STATUSES
 from guildhall.storage.scratch import materialize, materialize_measured
@@ -11,60 +12,68 @@ from guildhall.warehouse.star import Star, facts_with_products
 
 
 def open_order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category and calendar day: the orders opened, closed, and still open at its end.
+    """Count, per category and calendar day, the orders opened, closed, and still open at its end.
 
     Only orders with a clear story count: those in an open status, and those done on or after the
-    day they were created. The days run from the first to the last creation date among them.
+    day they were created. The days run from the first to the last creation date among them. An
+    order is two events, however long it stays open, and the backlog is their running balance.
     """
-    closes = f"order_status = 'done' AND {COMPLETION_DAYS} >= 0"
     events, span = materialize_measured(
-        facts_with_products(spark, data_dir, "product_type")
-        .where(f"order_created_date IS NOT NULL AND (order_status IN ({literals(OPEN_STATUSES)}) OR {closes})")
-        .selectExpr(
-            "product_type",
-            f"stack(2, order_created_date, true, IF({closes}, order_completion_date, NULL), false)"
-            " AS (calendar_day, opens)",
-        )
-        .where("calendar_day IS NOT NULL")
+        _daily_events(facts_with_products(spark, data_dir, "product_type")),
+        first=F.min("calendar_day"),
+        last=F.max(F.when(F.col("opened") > 0, F.col("calendar_day"))),
+    )
+    first, last = date_literal(span["first"]), date_literal(span["last"])
+    calendar = events.select("product_type").distinct().withColumns(
+        {"calendar_day": F.explode(F.sequence(first, last)), "opened": F.lit(0), "closed": F.lit(0)}
+    )
+    so_far = Window.partitionBy("product_type").orderBy("calendar_day")
+    return (
+        events.where(F.col("calendar_day") <= last)
+        .unionByName(calendar)
         .groupBy("product_type", "calendar_day")
-        .agg(*exprs("count_if(opens) AS opened", "count_if(NOT opens) AS closed")),
-        "min(calendar_day) AS first",
-        "max(IF(opened > 0, calendar_day, NULL)) AS last",
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .withColumn("open_orders", F.sum(F.col("opened") - F.col("closed")).over(so_far))
     )
-    first, last = (f"CAST({literal(span[end])} AS DATE)" for end in ("first", "last"))
-    categories = events.select("product_type").distinct()
-    quiet_days = categories.selectExpr("product_type", f"explode(sequence({first}, {last}))", "0", "0")
-    so_far = "OVER (PARTITION BY product_type ORDER BY calendar_day)"
+
+
+def _daily_events(orders: DataFrame) -> DataFrame:
+    """Per category and day on which anything happened, the orders ``opened`` and ``closed``."""
+    status = F.col("order_status")
+    closes = (status == "done") & (completion_days() >= 0)
+    days = F.array("order_created_date", F.when(closes, F.col("order_completion_date")))
+    opens = F.col("event") == 0
     return (
-        events.where(f"calendar_day <= {last}")
-        .union(quiet_days)
+        orders.where(F.isnotnull("order_created_date") & (status.isin(*OPEN_STATUSES) | closes))
+        .select("product_type", F.posexplode(days).alias("event", "calendar_day"))
+        .where(F.isnotnull("calendar_day"))
         .groupBy("product_type", "calendar_day")
-        .agg(*exprs("sum(opened) AS opened", "sum(closed) AS closed"))
-        .selectExpr("*", f"sum(opened - closed) {so_far} AS open_orders")
+        .agg(F.count_if(opens).alias("opened"), F.count_if(~opens).alias("closed"))
     )
 
 
 def craftsman_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each craftsman's exact median and 90th percentile of days, and their unusually slow orders.
+    """Give each craftsman's median and 90th percentile of days to complete, and their slow orders.
 
-    An order is slow if it took longer than the median of its category. All percentiles come from
-    one histogram of whole days, so they are exact without sorting any orders.
+    An order is slow if it took longer than the median of its category, which is fair to those who
+    make slow things. All percentiles come from one histogram of whole days, so they are exact
+    without sorting any orders.
     """
-    completed = Star.read(spark, data_dir).where(f"{COMPLETION_DAYS} >= 0")
+    completed = Star.read(spark, data_dir).where(completion_days() >= 0)
     histogram = materialize(
         completed.totals_per(
             CRAFTSMAN,
-            "count(*) AS orders",
-            by=["product_type", f"{COMPLETION_DAYS} AS days"],
+            F.count("*").alias("orders"),
+            by=["product_type", completion_days().alias("days")],
             columns=["product_type"],
         )
     )
-    usual = histogram.groupBy("product_type").agg(*exprs("percentile(days, 0.5, orders) AS usual_days"))
-    measures = exprs(
-        "sum(orders) AS completed_orders",
-        "percentile(days, 0.5, orders) AS median_days",
-        "percentile(days, 0.9, orders) AS p90_days",
-        "sum(IF(days > usual_days, orders, 0)) AS slow_orders",
-    )
+    median = F.percentile("days", 0.5, frequency=F.col("orders"))
+    usual = histogram.groupBy("product_type").agg(median.alias("usual_days"))
     compared = look_up(histogram, Lookup(usual, ["product_type"], nulls_match=True))
-    return compared.groupBy("craftsman_id").agg(*measures)
+    return compared.groupBy("craftsman_id").agg(
+        F.sum("orders").alias("completed_orders"),
+        median.alias("median_days"),
+        F.percentile("days", 0.9, frequency=F.col("orders")).alias("p90_days"),
+        sum_where(F.col("days") > F.col("usual_days"), "orders").alias("slow_orders"),
+    )

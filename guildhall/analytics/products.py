@@ -2,85 +2,89 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from guildhall.functions.dates import ORDER_MONTH, period_of
-from guildhall.functions.expressions import exprs, literal, none_null
-from guildhall.functions.money import share, total
+from guildhall.functions.columns import none_null
+from guildhall.functions.dates import order_month, period_of
+from guildhall.functions.money import amount, share, total
 from guildhall.operators.numbering import running_totals, sequence_within
 from guildhall.schemas import FACT, PRODUCT
 from guildhall.warehouse.star import Star, read_table
 
 # A product is in a tier if those that sell better make up less than this share of all sales.
-SALES_TIERS = {"A": Decimal("0.8"), "B": Decimal("0.95")}
+TIER_A_SHARE = Decimal("0.8")
+TIER_B_SHARE = Decimal("0.95")
 
 
 def top_craftsmen_by_category(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The best-selling craftsmen of each month and category, with their share of its sales.
+    """Name the best-selling craftsmen of each month and category, with their share of its sales.
 
     The category's total is ranked along, ahead of its craftsmen. Spark keeps only the leading rows
     in each task before the shuffle, so no task ever holds a whole category.
     """
     category = ["month", "product_type"]
     seller = [*category, "craftsman_id", "craftsman_name"]
-    rivals = f"PARTITION BY {', '.join(category)}"
-    ranking = f"{rivals} ORDER BY craftsman_id IS NOT NULL, sales DESC, craftsman_id"
-    return (
-        Star.read(spark, data_dir)
-        .dated()
-        .orders("product_type", "product_price", "craftsman_name")
-        .selectExpr("*", f"{ORDER_MONTH} AS month")
+    star = Star.read(spark, data_dir).dated()
+    sales = (
+        star.orders("product_type", "product_price", "craftsman_name")
+        .withColumn("month", order_month())
         .groupingSets([seller, category], *seller)
-        .agg(*exprs(f"{total()} AS sales", "count(*) AS count_order"))
-        .selectExpr("*", f"row_number() OVER ({ranking}) AS position")
-        .where(f"position <= {places + 1}")
-        .selectExpr(
-            f"{period_of('month')} AS report_period",
-            "product_type",
-            "position - 1 AS place",
-            "craftsman_id",
-            "craftsman_name",
-            "sales",
-            "count_order",
-            share("sales", f"min_by(sales, position) OVER ({rivals})") + " AS share",
-        )
-        .where("place > 0")
+        .agg(total().alias("sales"), F.count("*").alias("count_order"))
+    )
+    rivals = Window.partitionBy(*category)
+    total_first = rivals.orderBy(F.isnotnull("craftsman_id"), F.desc("sales"), "craftsman_id")
+    ranked = sales.withColumn("position", F.row_number().over(total_first))
+    leaders = ranked.where(F.col("position") <= places + 1).select(
+        period_of("month").alias("report_period"),
+        "product_type",
+        (F.col("position") - 1).alias("place"),
+        "craftsman_id",
+        "craftsman_name",
+        "sales",
+        "count_order",
+        share(F.col("sales"), F.min_by("sales", "position").over(rivals)).alias("share"),
     )
+    return leaders.where(F.col("place") > 0)
 
 
 def product_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by sales; tier A brings the first 80% of the money and B the next 15%."""
-    products = Star.read(spark, data_dir).totals_per(
-        PRODUCT, "count(*) AS orders", columns=["product_price"]
-    )
-    sales = "CAST(coalesce(product_price, 0) * orders AS DECIMAL(22, 2)) AS sales"
+    """Rank all products by sales, and mark the few that bring most of the money.
+
+    Tier A brings the first 80% of all sales, tier B the next 15%, and tier C the rest.
+    """
+    star = Star.read(spark, data_dir)
+    products = star.totals_per(PRODUCT, F.count("*").alias("orders"), columns=["product_price"])
+    sales = amount(F.col("product_price") * F.col("orders")).alias("sales")
     ranked, totals = running_totals(
-        products.selectExpr("product_id", sales),
-        [F.desc("sales"), "product_id"],
-        {"place": "1", "running_sales": "sales"},
+        products.select("product_id", sales),
+        order=[F.desc("sales"), "product_id"],
+        amounts={"place": F.lit(1), "running_sales": F.col("sales")},
     )
-    tiers = " ".join(
-        f"WHEN running_sales - sales < {literal(totals['running_sales'] * part)} THEN {literal(tier)}"
-        for tier, part in SALES_TIERS.items()
-    )
-    return ranked.selectExpr(
-        "product_id",
-        "sales",
-        "place",
-        "CAST(running_sales AS DECIMAL(22, 2)) AS running_sales",
-        f"CASE {tiers} ELSE 'C' END AS tier",
+    ahead, all_sales = F.col("running_sales") - F.col("sales"), totals["running_sales"]
+    tier = (
+        F.when(ahead < all_sales * TIER_A_SHARE, "A")
+        .when(ahead < all_sales * TIER_B_SHARE, "B")
+        .otherwise("C")
     )
+    return ranked.withColumns({"running_sales": amount("running_sales"), "tier": tier})
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices at which each article (a name and description) was sold, in order of first sale."""
-    article = ["product_name", "product_description"]
+    """Rebuild the prices at which each article (a name and description) was sold, in order.
+
+    Every new price makes a new product row, so the dimension alone doesn't show which rows belong
+    together or which came first. Versions are numbered by the date of their first sale.
+    """
     sold = (
         read_table(spark, data_dir, FACT)
-        .where("order_created_date IS NOT NULL")
+        .where(F.isnotnull("order_created_date"))
         .groupBy("product_id")
-        .agg(*exprs("min(order_created_date) AS first", "max(order_created_date) AS last", "count(*) AS n"))
+        .agg(
+            F.min("order_created_date").alias("first_sale"),
+            F.max("order_created_date").alias("last_sale"),
+            F.count("*").alias("orders"),
+        )
     )
     versions = (
         read_table(spark, data_dir, PRODUCT)
@@ -88,23 +92,26 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sold, "product_id", "left")
         .groupBy(*PRODUCT.key)
         .agg(
-            *exprs(
-                "min(product_id) AS product_id",
-                "min(first) AS first_order_date",
-                "max(last) AS last_order_date",
-                "sum(n) AS count_order",
-            )
+            F.min("product_id").alias("product_id"),
+            F.min("first_sale").alias("first_order_date"),
+            F.max("last_sale").alias("last_order_date"),
+            F.sum("orders").alias("count_order"),
         )
-        .where("count_order > 0")
+        .where(F.col("count_order") > 0)
+    )
+    history = sequence_within(
+        versions,
+        group=["product_name", "product_description"],
+        order=["first_order_date", "product_price"],
+        value="product_price",
     )
-    history = sequence_within(versions, article, ["first_order_date", "product_price"], "product_price")
-    return history.selectExpr(
+    return history.select(
         "product_id",
         "product_name",
         "product_price",
-        "int(position) AS version_no",
+        F.col("position").cast("int").alias("version_no"),
         "first_order_date",
         "last_order_date",
         "count_order",
-        "previous AS previous_price",
+        F.col("previous").alias("previous_price"),
     )

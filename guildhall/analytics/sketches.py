@@ -1,9 +1,9 @@
 """Estimates from fixed-size sketches. They read every row, but shuffle only the sketches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from guildhall.functions.dates import COMPLETION_DAYS, ORDER_MONTH, month_number, period_of
-from guildhall.functions.expressions import exprs, literal
+from guildhall.functions.dates import completion_days, month_number, order_month, period_of
 from guildhall.schemas import DIMENSIONS, FACT
 from guildhall.warehouse.star import facts_with_products, read_table
 
@@ -21,69 +21,77 @@ HOT_SHARE = 0.0075
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per category: in each month, and in the year ending with it.
+    """Estimate the distinct customers per category, in each month and in the year ending with it.
 
     The yearly figure is a union of the monthly HyperLogLog sketches, so the facts are read once.
     """
-    year = "OVER (PARTITION BY product_type ORDER BY number RANGE 11 PRECEDING)"
-    return (
+    months = (
         facts_with_products(spark, data_dir, "product_type")
-        .where("order_created_date IS NOT NULL")
-        .groupBy(*exprs("product_type", f"{ORDER_MONTH} AS month"))
-        .agg(*exprs("count(*) AS count_order", f"hll_sketch_agg(customer_id, {_HLL_PRECISION}) AS seen"))
-        .selectExpr("*", f"{month_number('month')} AS number")
-        .selectExpr(
-            "product_type",
-            f"{period_of('month')} AS report_period",
-            "count_order",
-            "hll_sketch_estimate(seen) AS customers",
-            f"hll_sketch_estimate(hll_union_agg(seen) {year}) AS customers_12m",
+        .where(F.isnotnull("order_created_date"))
+        .groupBy("product_type", order_month().alias("month"))
+        .agg(
+            F.count("*").alias("count_order"),
+            F.hll_sketch_agg("customer_id", _HLL_PRECISION).alias("seen"),
         )
     )
+    year = Window.partitionBy("product_type").orderBy(month_number("month")).rangeBetween(-11, 0)
+    return months.select(
+        "product_type",
+        period_of("month").alias("report_period"),
+        "count_order",
+        F.hll_sketch_estimate("seen").alias("customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("seen").over(year)).alias("customers_12m"),
+    )
 
 
 def approx_order_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of price and of days to complete, per category."""
-    fractions = ", ".join(literal(percent / 100) for percent in PERCENTS)
-    summaries = ", ".join(
-        f"struct({literal(measure)} AS measure, count({value}) AS value_count,"
-        f" CAST(approx_percentile({value}, array({fractions}), {_QUANTILE_ACCURACY})"
-        " AS ARRAY<DECIMAL(12, 2)>) AS estimates)"
-        for measure, value in {"price": "product_price", "days": COMPLETION_DAYS}.items()
-    )
+    """Estimate the median, 90th and 99th percentile of price and of days to complete, per category.
+
+    Each estimate is a value that occurs, with a rank within a tenth of a point of the true one.
+    """
+    fractions = [percent / 100 for percent in PERCENTS]
+
+    def summary(measure: str, value: Column) -> Column:
+        estimates = F.approx_percentile(value, fractions, _QUANTILE_ACCURACY)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("value_count"),
+            estimates.cast("array<decimal(12, 2)>").alias("estimates"),
+        )
+
+    summaries = F.array(summary("price", F.col("product_price")), summary("days", completion_days()))
     return (
         facts_with_products(spark, data_dir, "product_type", "product_price")
         .groupBy("product_type")
-        .agg(*exprs(f"array({summaries}) AS summaries"))
-        .selectExpr("product_type", "inline(summaries)")
-        .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr(
-            "product_type", "measure", f"array{PERCENTS}[position] AS percent", "value_count", "estimate"
-        )
+        .agg(summaries.alias("summaries"))
+        .select("product_type", F.inline("summaries"))
+        .select("*", F.posexplode("estimates").alias("position", "estimate"))
+        .withColumn("percent", F.get(F.lit(list(PERCENTS)), "position"))
+        .select("product_type", "measure", "percent", "value_count", "estimate")
     )
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer, craftsman and product ids that hold a large share of all facts.
+    """Find the customer, craftsman and product ids that hold a large share of all facts.
 
-    Every id with 1% of the rows is listed, and none with under 0.5%.
+    A change to one of them makes the next refresh recompute that share of the warehouse. Every id
+    with 1% of the rows is listed, and none with under 0.5%.
     """
-    ids = ", ".join(f"{literal(dimension.id)}, {dimension.id}" for dimension in DIMENSIONS)
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_IDS})"
-    return (
+    tracked = F.lit(_TRACKED_IDS)
+    per_group = (
         read_table(spark, data_dir, FACT)
-        .selectExpr(
-            f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
-            f"stack({len(DIMENSIONS)}, {ids}) AS (column_name, id)",
-        )
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .unpivot("merge_group", [dimension.id for dimension in DIMENSIONS], "column_name", "id")
         .groupBy("column_name", "merge_group")
-        .agg(*exprs(f"approx_top_k_accumulate(id, {_TRACKED_IDS}) AS sketch", "count(*) AS rows"))
-        .groupBy("column_name")
-        .agg(*exprs(f"{merged} AS sketch", "sum(rows) AS total_rows"))
-        .selectExpr(
-            "column_name",
-            f"inline(approx_top_k_estimate(sketch, {_TRACKED_IDS})) AS (hot_id, estimated_rows)",
-            "total_rows",
+        .agg(
+            F.call_function("approx_top_k_accumulate", "id", tracked).alias("sketch"),
+            F.count("*").alias("rows"),
         )
-        .where(f"estimated_rows >= {literal(HOT_SHARE)} * total_rows")
     )
+    per_column = per_group.groupBy("column_name").agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
+    frequent = F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked))
+    ids = per_column.select("column_name", frequent.alias("hot_id", "estimated_rows"), "total_rows")
+    return ids.where(F.col("estimated_rows") >= HOT_SHARE * F.col("total_rows"))

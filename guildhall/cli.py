@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from guildhall.catalog import JOBS
+from guildhall.catalog import AREAS, JOBS
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
-from guildhall.marts.summaries import sales_summary_by_category, sales_summary_by_month
+from guildhall.marts.summaries import refresh_summaries
 from guildhall.plans.load import load_summary, load_warehouse, resume_load
 from guildhall.plans.nightly import run_night
 from guildhall.plans.refresh import (
@@ -21,7 +22,9 @@ from guildhall.plans.refresh import (
     restate_report,
     resume_refresh,
 )
+from guildhall.plans.upkeep import register_views, unused_folders
 from guildhall.quality import deliveries, preview
+from guildhall.schemas import DIMENSIONS
 from guildhall.session import build_session
 from guildhall.sources.database import SourceDatabase, extract_sources
 from guildhall.sources.delivery import SOURCES, Delivery
@@ -33,33 +36,30 @@ from guildhall.streaming.report import start_report
 from guildhall.streaming.runner import Arrivals
 from guildhall.streaming.staging import start_staging
 from guildhall.streaming.upserts import start_customer_upsert, start_fact_upsert
-from guildhall.warehouse.cleanup import merge_customer_twins, remove_duplicate_facts
+from guildhall.warehouse.cleanup import merge_twins, remove_duplicate_facts
 from guildhall.warehouse.store import Warehouse
 
 type Options = argparse.Namespace
+type Action = Callable[[SparkSession, Options], None]
 
 _REPORTS = {report.owner.name: report for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT)}
-_SOURCES = {source.name: source for source in SOURCES}
+_SOURCE_NAMES = [source.name for source in SOURCES]
+_STREAM_NAMES = ["staging", "customers", "facts", "report", "daily-sales", "open-orders"]
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-_STREAMS = {
-    "staging": lambda arrivals, warehouse: start_staging(arrivals, warehouse.folder),
-    "customers": lambda arrivals, warehouse: start_customer_upsert(arrivals, warehouse, _now),
-    "facts": lambda arrivals, warehouse: start_fact_upsert(arrivals, warehouse, _now),
-    "report": lambda arrivals, warehouse: start_report(
-        arrivals, ReportMart(warehouse.spark, warehouse.folder, CUSTOMER_REPORT), warehouse.folder
-    ),
-    "daily-sales": lambda arrivals, warehouse: start_daily_sales(arrivals, warehouse.folder),
-    "open-orders": lambda arrivals, warehouse: start_open_orders(arrivals, warehouse.folder),
-}
-
+# Every argument that some command takes.
 _ARGUMENTS = {
     "job": {"choices": JOBS, "metavar": "job", "help": "see the jobs command"},
-    "stream": {"choices": _STREAMS},
+    "stream": {"choices": _STREAM_NAMES},
     "data": {"help": "a warehouse, or a folder of <table>.parquet"},
     "sources": {"help": "a folder with the source tables as <table>.parquet"},
     "warehouse": {"help": "the folder of the warehouse and its marts"},
@@ -67,17 +67,33 @@ _ARGUMENTS = {
     "database": {"type": Path, "help": "a JSON file with url and any of tables, properties, readers"},
     "first": {"help": "the first period, as yyyy-MM"},
     "last": {"help": "the last period, as yyyy-MM"},
+    "statement": {"help": "Spark SQL over the warehouse's tables"},
     "--output": {"help": "store the result in this folder instead of showing its first rows"},
     "--adopt": {"metavar": "FOLDER", "help": "start from the four <table>.parquet in this folder"},
     "--date": {"type": date.fromisoformat, "required": True},
-    "--load-time": {"type": datetime.fromisoformat, "required": True, "help": "stamps the written rows"},
+    "--load-time": {"type": _utc_time, "required": True, "help": "stamps the written rows"},
     "--snapshot": {"type": date.fromisoformat, "help": "take sources as a zone, and read this date"},
-    "--only": {"nargs": "+", "choices": _SOURCES, "default": list(_SOURCES), "help": "sources to read"},
+    "--only": {"nargs": "+", "choices": _SOURCE_NAMES, "default": _SOURCE_NAMES},
     "--only-changed": {"action": "store_true", "help": "don't restamp rows that are merely repeated"},
     "--strict": {"action": "store_true", "help": "refuse conflicting variants of a stored row"},
     "--reports": {"nargs": "+", "choices": _REPORTS, "default": list(_REPORTS)},
     "--interval": {"help": 'keep running, with a batch this often, such as "1 minute"'},
+    "--keep": {"type": int, "default": 7, "help": "the number of versions that stay readable"},
 }
+_READ_ARGUMENTS = ("sources", "warehouse", "--snapshot", "--only")
+_LOAD_ARGUMENTS = (*_READ_ARGUMENTS, "--load-time", "--only-changed", "--strict")
+
+_commands: dict[str, tuple[Action, Sequence[str]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Action], Action]:
+    """Offer a function as a command. The first line of its docstring is the help text."""
+
+    def register(action: Action) -> Action:
+        _commands[name] = action, arguments
+        return action
+
+    return register
 
 
 def _delivery(spark: SparkSession, options: Options) -> Delivery:
@@ -99,15 +115,14 @@ def _marts(spark: SparkSession, options: Options) -> list[ReportMart]:
     return [ReportMart(spark, options.warehouse, _REPORTS[name]) for name in options.reports]
 
 
-def _run(spark: SparkSession, options: Options) -> None:
-    """Run a one-call job on a folder, leaving that folder as it is."""
-    result = JOBS[options.job](spark, options.data)
+def _deliver(result: DataFrame, name: str, options: Options) -> None:
     if options.output:
-        publish(result, options.job, options.output)
+        publish(result, name, options.output)
     else:
         result.show(50, truncate=40)
 
 
+@_command("init", "warehouse", "--adopt")
 def _init(spark: SparkSession, options: Options) -> None:
     """Create a warehouse, empty or from existing files."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -116,31 +131,36 @@ def _init(spark: SparkSession, options: Options) -> None:
     warehouse.create()
 
 
+@_command("land", "sources", "zone", "--date")
 def _land(spark: SparkSession, options: Options) -> None:
     """Check the source files' schemas and keep them as a dated snapshot."""
     source_snapshot_landing(spark, options.sources, options.zone, options.date).show(truncate=False)
 
 
+@_command("extract", "database", "zone", "--date")
 def _extract(spark: SparkSession, options: Options) -> None:
     """Take a consistent, dated snapshot of the source database."""
     database = SourceDatabase(**json.loads(options.database.read_text()))
-    extract_sources(spark, database, LandingZone(spark, options.zone), options.date).show(truncate=False)
+    zone = LandingZone(spark, options.zone)
+    extract_sources(spark, database, zone, options.date).show(truncate=False)
 
 
+@_command("check", *_READ_ARGUMENTS)
 def _check(spark: SparkSession, options: Options) -> None:
-    """Store, under checks/ in the warehouse, what loading a delivery would change or lose."""
+    """Store, as check_* tables of the warehouse, what loading a delivery would change or lose."""
     delivery, star = _delivery(spark, options), _warehouse(spark, options).star()
     findings = {
-        "rejected_orders": deliveries.rejected_orders(delivery),
-        "key_conflicts": preview.key_conflicts(delivery, star.dimensions),
-        "attribute_changes": preview.attribute_changes(delivery, star.dimensions),
-        "status_transitions": preview.status_transitions(delivery, star),
+        "check_rejected_orders": deliveries.rejected_orders(delivery),
+        "check_key_conflicts": preview.key_conflicts(delivery, star.dimensions),
+        "check_attribute_changes": preview.attribute_changes(delivery, star.dimensions),
+        "check_status_transitions": preview.status_transitions(delivery, star),
     }
     for name, rows in findings.items():
-        print(f"{name}: {publish(rows, name, f'{options.warehouse}/checks').count()} rows")
+        print(f"{name}: {publish(rows, name, options.warehouse).count()} rows")
     deliveries.reconcile_delivery(delivery).show()
 
 
+@_command("load", *_LOAD_ARGUMENTS)
 def _load(spark: SparkSession, options: Options) -> None:
     """Load a delivery into the warehouse."""
     delivery, warehouse = _delivery(spark, options), _warehouse(spark, options)
@@ -148,6 +168,7 @@ def _load(spark: SparkSession, options: Options) -> None:
     load_summary(warehouse).show()
 
 
+@_command("rebuild", "warehouse", "--date", "--reports")
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Drop report marts and fill them from the whole warehouse."""
     star = _warehouse(spark, options).star()
@@ -155,12 +176,15 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
         rebuild_report(mart, star, options.date)
 
 
+@_command("refresh", "warehouse", "--date", "--reports")
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Update report marts from what changed since their watermarks."""
     star = _warehouse(spark, options).star()
-    outcome_table(spark, [refresh_report(mart, star, options.date) for mart in _marts(spark, options)]).show()
+    outcomes = [refresh_report(mart, star, options.date) for mart in _marts(spark, options)]
+    outcome_table(spark, outcomes).show()
 
 
+@_command("restate", "warehouse", "first", "last", "--reports")
 def _restate(spark: SparkSession, options: Options) -> None:
     """Recompute a range of months in report marts."""
     star = _warehouse(spark, options).star()
@@ -168,12 +192,21 @@ def _restate(spark: SparkSession, options: Options) -> None:
         restate_report(mart, star, options.first, options.last)
 
 
+@_command("nightly", *_LOAD_ARGUMENTS, "--reports")
 def _nightly(spark: SparkSession, options: Options) -> None:
     """Load a delivery, then refresh the report marts."""
-    inputs = _delivery(spark, options), _warehouse(spark, options), _marts(spark, options)
-    outcome_table(spark, run_night(*inputs, options.load_time, options.only_changed, options.strict)).show()
-
-
+    outcomes = run_night(
+        _delivery(spark, options),
+        _warehouse(spark, options),
+        _marts(spark, options),
+        options.load_time,
+        options.only_changed,
+        options.strict,
+    )
+    outcome_table(spark, outcomes).show()
+
+
+@_command("resume", "warehouse", "--reports")
 def _resume(spark: SparkSession, options: Options) -> None:
     """Finish a stopped load, and log any refresh that stopped just before its log entry."""
     resume_load(_warehouse(spark, options))
@@ -181,45 +214,64 @@ def _resume(spark: SparkSession, options: Options) -> None:
         resume_refresh(mart)
 
 
+@_command("summarise", "warehouse")
 def _summarise(spark: SparkSession, options: Options) -> None:
     """Refresh the two stored sales summaries."""
-    folder = _warehouse(spark, options).folder
-    sales_summary_by_month(spark, folder, output_dir=folder)
-    sales_summary_by_category(spark, folder, output_dir=folder)
+    refresh_summaries(_warehouse(spark, options).star(), options.warehouse)
 
 
+@_command("deduplicate", "warehouse", "--load-time")
 def _deduplicate(spark: SparkSession, options: Options) -> None:
-    """Merge twin customers, then remove duplicate facts. Both keep a record of what they removed."""
+    """Merge twin dimension rows, then remove duplicate facts, keeping a record of both."""
     warehouse = _warehouse(spark, options)
-    merge_customer_twins(warehouse, options.load_time)
+    for dimension in DIMENSIONS:
+        merge_twins(warehouse, dimension, options.load_time)
     remove_duplicate_facts(warehouse, options.load_time)
 
 
+def _start_stream(name: str, arrivals: Arrivals, warehouse: Warehouse) -> StreamingQuery:
+    folder = warehouse.folder
+    match name:
+        case "staging":
+            return start_staging(arrivals, folder)
+        case "customers":
+            return start_customer_upsert(arrivals, warehouse, _now)
+        case "facts":
+            return start_fact_upsert(arrivals, warehouse, _now)
+        case "report":
+            return start_report(arrivals, ReportMart(arrivals.spark, folder, CUSTOMER_REPORT), folder)
+        case "daily-sales":
+            return start_daily_sales(arrivals, folder)
+        case "open-orders":
+            return start_open_orders(arrivals, folder)
+    raise ValueError(f"unknown stream {name}")
+
+
+@_command("stream", "stream", "sources", "warehouse", "--interval")
 def _stream(spark: SparkSession, options: Options) -> None:
     """Process the files that arrived since the stream last ran."""
     arrivals = Arrivals(spark, options.sources, options.interval)
-    _STREAMS[options.stream](arrivals, _warehouse(spark, options)).awaitTermination()
-
-
-_READ = ("sources", "warehouse", "--snapshot", "--only")
-_LOAD = (*_READ, "--load-time", "--only-changed", "--strict")
-
-_COMMANDS = {
-    "init": (_init, "warehouse", "--adopt"),
-    "land": (_land, "sources", "zone", "--date"),
-    "extract": (_extract, "database", "zone", "--date"),
-    "check": (_check, *_READ),
-    "load": (_load, *_LOAD),
-    "rebuild": (_rebuild, "warehouse", "--date", "--reports"),
-    "refresh": (_refresh, "warehouse", "--date", "--reports"),
-    "restate": (_restate, "warehouse", "first", "last", "--reports"),
-    "nightly": (_nightly, *_LOAD, "--reports"),
-    "resume": (_resume, "warehouse", "--reports"),
-    "summarise": (_summarise, "warehouse"),
-    "deduplicate": (_deduplicate, "warehouse", "--load-time"),
-    "stream": (_stream, "stream", "sources", "warehouse", "--interval"),
-    "run": (_run, "job", "data", "--output"),
-}
+    _start_stream(options.stream, arrivals, _warehouse(spark, options)).awaitTermination()
+
+
+@_command("sql", "warehouse", "statement", "--output")
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Query the warehouse's tables and marts by name."""
+    register_views(spark, _warehouse(spark, options).folder)
+    _deliver(spark.sql(options.statement), "result", options)
+
+
+@_command("unused", "warehouse", "--keep")
+def _unused(spark: SparkSession, options: Options) -> None:
+    """List the folders that only older versions of the tables need. Nothing is removed."""
+    for folder in unused_folders(spark, _warehouse(spark, options).folder, options.keep):
+        print(folder)
+
+
+@_command("run", "job", "data", "--output")
+def _run(spark: SparkSession, options: Options) -> None:
+    """Run a one-call job on a folder, leaving that folder as it is."""
+    _deliver(JOBS[options.job](spark, options.data), options.job, options)
 
 
 def _summary(function: Callable) -> str:
@@ -229,12 +281,13 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="guildhall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (action, *arguments) in _COMMANDS.items():
+    for name, (action, arguments) in _commands.items():
         command = commands.add_parser(name, help=_summary(action), description=_summary(action))
         command.set_defaults(action=action)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-    commands.add_parser("jobs", help="List the one-call jobs.")
+    jobs = commands.add_parser("jobs", help="List the one-call jobs.")
+    jobs.add_argument("--area", choices=AREAS)
     return parser
 
 
@@ -242,7 +295,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, removing its scratch data afterwards."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        print("\n".join(f"{name:33}{_summary(job)}" for name, job in JOBS.items()))
+        for job in AREAS.get(options.area, JOBS.values()):
+            print(f"{job.__name__:33}{_summary(job)}")
         return
     with scratch_scope():
         options.action(build_session(), options)

@@ -1,5 +1 @@
-"""Business rules on single values, as Spark SQL expression text.
-
-Text composes in ``selectExpr``, ``where`` and ``agg`` alike, and reaches the JVM in one call
-where the same ``Column`` tree needs a dozen per node.
-"""
+"""Business rules on single values, as Column expressions. None of them is a UDF."""

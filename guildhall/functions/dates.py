@@ -1,9 +1,10 @@
-"""Report periods, durations and ages."""
+"""Report periods, durations and ages. A *period* is a calendar month written as yyyy-MM."""
 
 from collections.abc import Iterable
 from datetime import date, datetime, time
 
-from guildhall.functions.expressions import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What the sources and the load log write where they have no real date.
 PLACEHOLDER_DATE = date(1900, 1, 1)
@@ -11,32 +12,55 @@ PLACEHOLDER_DATE = date(1900, 1, 1)
 # Stands for the null period of undated orders wherever periods are listed or joined on.
 UNDATED = ""
 
-COMPLETION_DAYS = "datediff(order_completion_date, order_created_date)"
-ORDER_MONTH = "trunc(order_created_date, 'month')"
-
 
 def midnight(day: date) -> datetime:
     """The first instant of a day, which is how logged dates compare with load stamps."""
     return datetime.combine(day, time.min)
 
 
-def period_of(day: str) -> str:
-    """The report period of a date, as yyyy-MM."""
-    return f"date_format({day}, 'yyyy-MM')"
+def date_literal(day: date | None) -> Column:
+    """A date constant that keeps its type when it is null."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def stamp_literal(moment: datetime) -> Column:
+    """A load stamp. A plain ``lit`` would shift it by the machine's and the session's zones."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def period_of(day: Column | str) -> Column:
+    """The period that a date lies in."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def order_period() -> Column:
+    """The period in which an order was created."""
+    return period_of("order_created_date")
+
+
+def order_month() -> Column:
+    """The first day of an order's period, which is cheaper to group by than the period's text."""
+    return F.trunc("order_created_date", "month")
+
+
+def completion_days() -> Column:
+    """The days from an order's creation to its completion; null if either date is."""
+    return F.datediff("order_completion_date", "order_created_date")
 
 
-ORDER_PERIOD = period_of("order_created_date")
+def period_key(period: Column | str = "report_period") -> Column:
+    """A period with ``UNDATED`` in place of null."""
+    return F.coalesce(period, F.lit(UNDATED))
 
 
-def distinct_periods(period: str = "report_period") -> str:
+def distinct_periods(period: Column | str = "report_period") -> Column:
     """An aggregate that lists the periods of some rows. The calendar bounds its size."""
-    return f"collect_set(coalesce({period}, {literal(UNDATED)}))"
+    return F.collect_set(period_key(period))
 
 
-def in_periods(periods: Iterable[str], period: str = "report_period") -> str:
-    """Whether a row's period is one of a list made by ``distinct_periods``."""
-    listed = literals(sorted(periods))
-    return f"coalesce({period}, {literal(UNDATED)}) IN ({listed})" if listed else "false"
+def in_periods(periods: Iterable[str], period: Column | str = "report_period") -> Column:
+    """Whether a row's period is in a list, which may hold ``UNDATED``."""
+    return period_key(period).isin(sorted(periods))
 
 
 def period_range(first: str, last: str) -> list[str]:
@@ -48,17 +72,17 @@ def period_range(first: str, last: str) -> list[str]:
     return [f"{number // 12:04}-{number % 12 + 1:02}" for number in numbers]
 
 
-def month_number(day: str) -> str:
+def month_number(day: Column | str) -> Column:
     """A number that rises by one with each calendar month."""
-    return f"(year({day}) * 12 + month({day}))"
+    return F.year(day) * 12 + F.month(day)
 
 
-def real_birthday(birthday: str) -> str:
+def real_birthday(birthday: str) -> Column:
     """The birthday, or null if it is only the placeholder."""
-    return f"nullif({birthday}, {literal(PLACEHOLDER_DATE)})"
+    return F.nullif(birthday, date_literal(PLACEHOLDER_DATE))
 
 
-def age_on(day: str, birthday: str) -> str:
+def age_on(day: Column | str, birthday: Column | str) -> Column:
     """Completed years. Someone born on 29 February ages on 1 March in common years."""
-    before = f"month({day}) * 100 + day({day}) < month({birthday}) * 100 + day({birthday})"
-    return f"(year({day}) - year({birthday}) - IF({before}, 1, 0))"
+    birthday_ahead = F.month(day) * 100 + F.day(day) < F.month(birthday) * 100 + F.day(birthday)
+    return F.year(day) - F.year(birthday) - birthday_ahead.cast("int")

@@ -1,29 +1,41 @@
-"""Money rules. Everything stays decimal, and halves go away from zero."""
+"""Money rules. Everything stays decimal, and halves are rounded away from zero."""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from guildhall.schemas import AMOUNT
 
 # The platform's cut of every sale.
-PLATFORM_RATE = "0.1BD"
+PLATFORM_RATE = Decimal("0.1")
+
+
+def amount(value: Column | str) -> Column:
+    """A sum of money in the type that all results share, with 0 for null."""
+    return F.coalesce(value, F.lit(0)).cast(AMOUNT)
 
 
-def total(amount: str = "product_price") -> str:
-    """An aggregate that sums amounts, giving 0 where there are none."""
-    return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(22, 2))"
+def total(value: Column | str = "product_price") -> Column:
+    """An aggregate that sums money, giving 0 where there is none."""
+    return amount(F.sum(value))
 
 
-def net_of_fee(sales: str, precision: int = 15) -> str:
+def net_of_fee(sales: Column, precision: int = 15) -> Column:
     """Sales less the platform's fee, to the cent; null if the result needs more digits."""
-    return f"try_cast({sales} * (1BD - {PLATFORM_RATE}) AS DECIMAL({precision}, 2))"
+    return (sales * (1 - PLATFORM_RATE)).try_cast(f"decimal({precision}, 2)")
 
 
-def platform_fee(sales: str) -> str:
+def platform_fee(sales: Column) -> Column:
     """The platform's fee in whole units. A bare cast would cut 2.5 down to 2."""
-    return f"CAST(round({sales} * {PLATFORM_RATE}) AS BIGINT)"
+    return F.round(sales * PLATFORM_RATE).cast("bigint")
 
 
-def mean_price(sales: str, priced_orders: str) -> str:
+def mean_price(sales: str, priced_orders: str) -> Column:
     """The mean price, to the cent. Unlike ``avg``, the division isn't cut to six places first."""
-    return f"try_cast(try_divide({sales}, {priced_orders}) AS DECIMAL(10, 2))"
+    return F.try_divide(sales, priced_orders).try_cast("decimal(10, 2)")
 
 
-def share(part: str, whole: str) -> str:
+def share(part: Column, whole: Column) -> Column:
     """One amount as a fraction of another; null if the other is 0."""
-    return f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"
+    return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -1,79 +1,127 @@
-"""What the customer dimension forgets: the sources' own ids, and former addresses."""
+"""What the warehouse forgets when it loads: the sources' own ids, and former addresses."""
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from guildhall.functions.expressions import any_null, exprs, literal, none_null
-from guildhall.operators.joins import HotKeys, Lookup, look_up
-from guildhall.schemas import CUSTOMER, CUSTOMER_COLUMNS
-from guildhall.sources.delivery import Delivery
+from guildhall.functions.columns import any_null, none_null
+from guildhall.operators.frames import union_all
+from guildhall.operators.joins import Lookup, look_up
+from guildhall.operators.skew import HotKeys
+from guildhall.schemas import CUSTOMER, CUSTOMER_COLUMNS, DIMENSION_KEYS, FACT, ORDER_COLUMNS
+from guildhall.sources.delivery import Delivery, Source
+from guildhall.sources.staging import per_source, source_orders
 from guildhall.storage.table import publish
 from guildhall.warehouse.dimensions import key_index
-from guildhall.warehouse.star import read_table
+from guildhall.warehouse.facts import resolve_ids
+from guildhall.warehouse.star import Star, read_table
 
 
 def source_accounts(delivery: Delivery) -> DataFrame:
     """Every source row that describes a customer id, with the name of its ``source``."""
     tables = (
-        delivery[source.customers].selectExpr(f"{literal(source.name)} AS source", *CUSTOMER_COLUMNS)
+        delivery[source.customers].select(F.lit(source.name).alias("source"), *CUSTOMER_COLUMNS)
         for source in delivery.sources
     )
-    return reduce(DataFrame.union, tables).where("customer_id IS NOT NULL")
+    return union_all(tables).where(F.isnotnull("customer_id"))
 
 
 def customer_crosswalk(delivery: Delivery, customers: DataFrame) -> DataFrame:
     """Per source id and spelling of its key, the warehouse customer that a load would book it on."""
-    accounts = source_accounts(delivery).selectExpr(
-        "source", "customer_id AS source_customer_id", *CUSTOMER.key
-    )
+    source_id = F.col("customer_id").alias("source_customer_id")
+    accounts = source_accounts(delivery).select("source", source_id, *CUSTOMER.key)
     stored = Lookup(key_index(customers, CUSTOMER), CUSTOMER.key, "left")
-    return look_up(accounts.distinct(), stored, hot_keys=HotKeys(accounts)).selectExpr(
+    outcome = (
+        F.when(any_null(CUSTOMER.key), "null_key")
+        .when(F.isnull("customer_rows"), "new")
+        .when(F.col("customer_rows") == 1, "matched")
+        .otherwise("ambiguous")
+    )
+    return look_up(accounts.distinct(), stored, hot_keys=HotKeys(accounts)).select(
         *accounts.columns,
-        "customer_id AS warehouse_customer_id",
-        f"""CASE WHEN {any_null(CUSTOMER.key)} THEN 'null_key'
-                 WHEN customer_rows IS NULL THEN 'new'
-                 WHEN customer_rows = 1 THEN 'matched'
-                 ELSE 'ambiguous' END AS outcome""",
+        F.col("customer_id").alias("warehouse_customer_id"),
+        outcome.alias("outcome"),
+    )
+
+
+def order_crosswalk(delivery: Delivery, star: Star) -> DataFrame:
+    """Per source order and fact key that it has, the lowest stored fact and the number of them."""
+
+    def tagged(_: Delivery, source: Source) -> DataFrame:
+        orders = source_orders(delivery, source, [*ORDER_COLUMNS, *DIMENSION_KEYS])
+        return orders.withColumn("source", F.lit(source.name))
+
+    resolved = resolve_ids(per_source(delivery, tagged), star.dimensions, carry=["source"])
+    delivered = resolved.select("source", "source_order_id", *FACT.key).distinct()
+    stored = Lookup(key_index(star.facts, FACT), FACT.key)
+    return look_up(delivered, stored, spread=["source_order_id"], costly=True).select(
+        "source",
+        "source_order_id",
+        F.col(FACT.id).alias("warehouse_order_id"),
+        F.col("order_rows").alias("stored_copies"),
     )
 
 
 def address_history(delivery: Delivery) -> DataFrame:
     """Each customer's successive addresses, from the sources whose orders keep the day's address.
 
-    Of several addresses on one day the smallest counts. ``valid_to`` is exclusive. Orders are
-    folded to one row per day first, so the calendar bounds what is sorted per customer.
+    Orders are folded to one row per day first, so the calendar bounds what is sorted per customer.
     """
     columns = [*CUSTOMER.key, "order_created_date", "customer_address"]
     tables = (delivery[s.orders].select(*columns) for s in delivery.sources if s.customers == s.orders)
-    customer = f"PARTITION BY {', '.join(CUSTOMER.key)}"
-    by_day = f"OVER ({customer} ORDER BY order_created_date)"
-    return (
-        reduce(DataFrame.union, tables)
+    days = (
+        union_all(tables)
         .where(none_null(columns))
         .groupBy(*CUSTOMER.key, "order_created_date")
-        .agg(*exprs("min(customer_address) AS customer_address"))
-        .selectExpr("*", f"NOT (customer_address <=> lag(customer_address) {by_day}) AS moved")
-        .selectExpr("*", f"int(count_if(moved) {by_day}) AS version_no")
+        .agg(F.min("customer_address").alias("customer_address"))
+    )
+    customer = Window.partitionBy(*CUSTOMER.key)
+    by_day = customer.orderBy("order_created_date")
+    moved = ~F.equal_null("customer_address", F.lag("customer_address").over(by_day))
+    versions = (
+        days.withColumn("moved", moved)
+        .withColumn("version_no", F.count_if("moved").over(by_day).cast("int"))
         .groupBy(*CUSTOMER.key, "version_no", "customer_address")
-        .agg(*exprs("min(order_created_date) AS valid_from", "count(*) AS order_days"))
-        .selectExpr(
-            "* EXCEPT (order_days)",
-            f"lead(valid_from) OVER ({customer} ORDER BY version_no) AS valid_to",
-            "order_days",
-        )
+        .agg(F.min("order_created_date").alias("valid_from"), F.count("*").alias("order_days"))
+    )
+    return versions.select(
+        *CUSTOMER.key,
+        "version_no",
+        "customer_address",
+        "valid_from",
+        F.lead("valid_from").over(customer.orderBy("version_no")).alias("valid_to"),
+        "order_days",
     )
 
 
 def source_customer_crosswalk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the map from the sources' customer ids to the warehouse's."""
+    """Store and return the map from the sources' customer ids to the warehouse's.
+
+    ``outcome`` is 'matched', 'ambiguous' if the key is stored several times, 'new' if it isn't
+    stored, or 'null_key' if it is incomplete.
+    """
     customers = read_table(spark, data_dir, CUSTOMER)
     crosswalk = customer_crosswalk(Delivery.from_folder(spark, data_dir), customers)
     return publish(crosswalk, "customer_crosswalk", output_dir)
 
 
+def source_order_crosswalk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return the map from the sources' order ids to the stored facts.
+
+    The load drops the source's order id, though that is the number a customer quotes. Orders that
+    aren't stored, or that lack a creation date and so cannot be recognised, are left out.
+    """
+    crosswalk = order_crosswalk(Delivery.from_folder(spark, data_dir), Star.read(spark, data_dir))
+    return publish(crosswalk, "order_crosswalk", output_dir)
+
+
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover when customers moved, which the overwritten dimension cannot tell."""
+    """Recover when customers moved, which the overwritten dimension cannot tell.
+
+    A version starts on each order day whose address differs from that of the order day before; of
+    several addresses on one day the smallest counts. ``valid_to`` is exclusive, and null at the end.
+    """
     return address_history(Delivery.from_folder(spark, data_dir))

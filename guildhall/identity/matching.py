@@ -1,9 +1,10 @@
 """Recognising one person behind several spellings or accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildhall.functions.dates import real_birthday
-from guildhall.functions.expressions import exprs, folded, none_null
+from guildhall.functions.columns import folded, none_null
+from guildhall.functions.dates import date_literal, real_birthday
 from guildhall.identity.lineage import source_accounts
 from guildhall.operators.components import connected_components
 from guildhall.operators.fuzzy import close_pairs
@@ -13,14 +14,7 @@ from guildhall.sources.delivery import EXTERNAL, Delivery
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import read_table
 
-
-def _spellings(customers: DataFrame, name: str) -> DataFrame:
-    """The customer ids that have a real birthday and a name, with that name folded."""
-    return customers.selectExpr(
-        "customer_id",
-        f"{real_birthday('customer_birthday')} AS birthday",
-        f"{folded('customer_name')} AS {name}",
-    ).where(none_null(["birthday", name]))
+_ACCOUNT = ["source", "customer_id"]
 
 
 def near_matches(listed: DataFrame, stored: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -36,75 +30,92 @@ def near_matches(listed: DataFrame, stored: DataFrame, max_edits: int = 2) -> Da
     namesakes = (
         _spellings(stored, "stored_name")
         .groupBy("birthday", "stored_name")
-        .agg(*exprs("min(customer_id) AS stored_id", "count(*) AS stored_rows"))
-    )
-    spelling = ["birthday", "name"]
-    pairs = close_pairs(
-        unknown.select(*spelling).distinct(), namesakes, ["birthday"], ("name", "stored_name"), max_edits
+        .agg(F.min("customer_id").alias("stored_id"), F.count("*").alias("stored_rows"))
     )
+    spellings = unknown.select("birthday", "name").distinct()
+    pairs = close_pairs(spellings, namesakes, ["birthday"], ("name", "stored_name"), max_edits)
     return (
-        look_up(unknown, Lookup(pairs, spelling), spread=[CUSTOMER.id])
-        .groupBy(*exprs("customer_id AS ext_customer_id", "stored_id", "stored_rows"))
-        .agg(*exprs("min(distance) AS distance"))
+        look_up(unknown, Lookup(pairs, spellings.columns), spread=[CUSTOMER.id])
+        .groupBy(F.col("customer_id").alias("ext_customer_id"), "stored_id", "stored_rows")
+        .agg(F.min("distance").alias("distance"))
         .groupBy("ext_customer_id")
         .agg(
-            *exprs(
-                "min(struct(distance, stored_id)).stored_id AS warehouse_customer_id",
-                "min(distance) AS distance",
-                "sum(stored_rows) AS candidates",
-            )
+            F.min_by("stored_id", F.struct("distance", "stored_id")).alias("warehouse_customer_id"),
+            F.min("distance").alias("distance"),
+            F.sum("stored_rows").alias("candidates"),
         )
     )
 
 
+def _spellings(customers: DataFrame, name: str) -> DataFrame:
+    """The customer ids that have a real birthday and a name, with that name folded."""
+    return customers.select(
+        "customer_id",
+        real_birthday("customer_birthday").alias("birthday"),
+        folded("customer_name").alias(name),
+    ).where(none_null(["birthday", name]))
+
+
 def resolve_persons(accounts: DataFrame) -> DataFrame:
     """Group accounts (a ``source`` and a customer id) into persons.
 
     A shared email, or a shared name and real birthday, links two accounts, and links chain. A
-    person is named after their smallest account. The accounts that share a clue are each tied to
-    the smallest of them, which connects them as well as all pairs would.
+    person is named after their smallest account.
     """
-    name, email = (f"nullif({folded(column)}, '')" for column in CUSTOMER.key)
-    birthday = real_birthday("customer_birthday")
-    by_email = "IF(email IS NULL, NULL, struct(email AS text, CAST(NULL AS DATE) AS birthday))"
-    by_name = f"IF({none_null(['name', 'birthday'])}, struct(name AS text, birthday), NULL)"
+    blank = F.lit("")
     profiles = materialize(
-        accounts.selectExpr(
-            "source", "customer_id", f"{email} AS email", f"{name} AS name", f"{birthday} AS birthday"
+        accounts.select(
+            *_ACCOUNT,
+            F.nullif(folded("customer_email"), blank).alias("email"),
+            F.nullif(folded("customer_name"), blank).alias("name"),
+            real_birthday("customer_birthday").alias("birthday"),
         ).distinct()
     )
-    node = "struct(source, customer_id) AS node"
-    clues = profiles.selectExpr(node, f"explode(array({by_email}, {by_name})) AS clue")
-    clues = clues.where("clue IS NOT NULL")
-    shared = (
-        clues.groupBy("clue")
-        .agg(*exprs("min(node) AS other", "count(*) AS holders"))
-        .where("holders > 1")
+    members = materialize(connected_components(_links(profiles)))
+    persons = members.groupBy("component").agg(
+        F.min("node").alias("person"), F.count("*").alias("accounts")
     )
-    members = materialize(connected_components(look_up(clues, Lookup(shared, ["clue"]))))
-    persons = members.groupBy("component").agg(*exprs("min(node) AS person", "count(*) AS accounts"))
-    linked = look_up(members, Lookup(persons, ["component"])).selectExpr("node.*", "person", "accounts")
-    account = ["source", "customer_id"]
-    return (
-        profiles.select(*account)
-        .distinct()
-        .join(linked, account, "left")
-        .selectExpr(
-            *account,
-            "coalesce(person.source, source) AS person_source",
-            "coalesce(person.customer_id, customer_id) AS person_customer_id",
-            "coalesce(accounts, 1) AS accounts",
-        )
+    linked = look_up(members, Lookup(persons, ["component"])).select("node.*", "person", "accounts")
+    everyone = profiles.select(*_ACCOUNT).distinct()
+    return everyone.join(linked, _ACCOUNT, "left").select(
+        *_ACCOUNT,
+        F.coalesce("person.source", "source").alias("person_source"),
+        F.coalesce("person.customer_id", "customer_id").alias("person_customer_id"),
+        F.coalesce("accounts", F.lit(1)).alias("accounts"),
     )
 
 
+def _links(profiles: DataFrame) -> DataFrame:
+    """Edges from each account to the smallest one that shares a clue with it.
+
+    That connects the holders of a clue just as well as all pairs of them would.
+    """
+    by_email = F.struct(F.col("email").alias("text"), date_literal(None).alias("birthday"))
+    by_name = F.struct(F.col("name").alias("text"), "birthday")
+    both = F.array(F.when(F.isnotnull("email"), by_email), F.when(none_null(["name", "birthday"]), by_name))
+    clues = profiles.select(F.struct(*_ACCOUNT).alias("node"), F.explode(both).alias("clue"))
+    clues = clues.where(F.isnotnull("clue"))
+    holders = clues.groupBy("clue").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
+    return look_up(clues, Lookup(holders.where(F.col("holders") > 1), ["clue"]))
+
+
 def external_customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the external customers who look new but are probably stored under another spelling."""
+    """Find the external customers who look new but are probably stored under another spelling.
+
+    Loading them as they are would make a second customer of each. A row gives the nearest stored
+    customer with the same birthday, the edit ``distance`` of the names, and the number of
+    ``candidates`` within two edits.
+    """
     listed = Delivery.from_folder(spark, data_dir)[EXTERNAL.customers]
     return near_matches(listed, read_table(spark, data_dir, CUSTOMER))
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the person behind each customer account of the sources and the warehouse ('dwh')."""
-    stored = read_table(spark, data_dir, CUSTOMER).selectExpr("'dwh' AS source", *CUSTOMER_COLUMNS)
-    return resolve_persons(source_accounts(Delivery.from_folder(spark, data_dir)).union(stored))
+    """Name the person behind each customer account of the sources and the warehouse ('dwh').
+
+    One person may hold a chain of accounts in which only neighbours share an email, or a name and
+    birthday. ``accounts`` is the number of accounts that the person has.
+    """
+    customers = read_table(spark, data_dir, CUSTOMER)
+    stored = customers.select(F.lit("dwh").alias("source"), *CUSTOMER_COLUMNS)
+    return resolve_persons(source_accounts(Delivery.from_folder(spark, data_dir)).unionByName(stored))

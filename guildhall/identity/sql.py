@@ -1,5 +1,8 @@
 """The results of this package in plain DuckDB SQL, for the tests to compare with."""
 
+from guildhall.sources.sql import JOINED_ORDERS
+from guildhall.warehouse.sql import FACT_KEY
+
 _ACCOUNT = "customer_id, customer_name, customer_email, customer_birthday"
 
 _SOURCE_ACCOUNTS = f"""
@@ -23,6 +26,21 @@ FROM (
 GROUP BY source, source_customer_id, customer_name, customer_email
 """
 
+SOURCE_ORDER_CROSSWALK = f"""
+WITH resolved AS (
+    SELECT DISTINCT source, s.order_id AS source_order_id, min(p.product_id) AS product_id,
+           min(m.craftsman_id) AS craftsman_id, min(c.customer_id) AS customer_id, order_created_date
+    FROM (SELECT *, row_number() OVER () AS joined_row FROM (SELECT DISTINCT * FROM ({JOINED_ORDERS}))) s
+    JOIN d_product p USING (product_name, product_description, product_price)
+    JOIN d_craftsman m USING (craftsman_name, craftsman_email)
+    JOIN d_customer c USING (customer_name, customer_email)
+    GROUP BY joined_row, source, s.order_id, order_created_date
+)
+SELECT source, source_order_id, min(order_id) AS warehouse_order_id, count(*) AS stored_copies
+FROM resolved JOIN f_order USING ({FACT_KEY})
+GROUP BY source, source_order_id, {FACT_KEY}
+"""
+
 CUSTOMER_ADDRESS_HISTORY = """
 WITH order_days AS (
     SELECT customer_name, customer_email, order_created_date AS order_day,

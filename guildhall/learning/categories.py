@@ -1,7 +1,7 @@
 """Guessing the category of products that lack one."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +11,7 @@ from guildhall.warehouse.star import read_table
 # Words are hashed into this many counters, which fixes the model's size per category.
 _FEATURES = 1 << 15
 _SMOOTHING = 0.05
-
-# Upper case rather than lower, so that ß and SS fold alike.
-_TEXT = "upper(concat_ws(' ', product_name, product_description))"
-_WORDS = rf"regexp_extract_all({_TEXT}, r'[\p{{L}}\p{{M}}]+', 0)"
-_PRICE_BAND = "concat_ws(' ', 'price band', floor(log2(product_price)))"
+_WORD = r"[\p{L}\p{M}]+"
 
 
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
@@ -23,30 +19,34 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
 
     Only categories seen in training are predicted; without any training row the result is null.
     """
-    categories = sorted(row[0] for row in training.select("product_type").distinct().collect())
-    if len(categories) < 2:
-        only = F.lit(next(iter(categories), None)).cast("string")
-        return products.withColumn("predicted_type", only)
-
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+    if training.isEmpty():
+        return products.withColumn("predicted_type", F.lit(None).cast("string"))
+    indexer = StringIndexer(inputCol="product_type", outputCol="label", stringOrderType="alphabetAsc")
+    categories = indexer.fit(training)
+    classifier = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
+    model = classifier.fit(_with_features(categories.transform(training)))
+    predicted = F.get(F.lit(categories.labels), F.col("prediction").cast("int"))
+    scored = model.transform(_with_features(products))
+    return scored.select(*products.columns, predicted.alias("predicted_type"))
 
-    def features(rows: DataFrame) -> DataFrame:
-        return hashing.transform(rows.selectExpr("*", f"array_append({_WORDS}, {_PRICE_BAND}) AS terms"))
 
-    names = F.lit(categories)
-    label = F.array_position(names, F.col("product_type")) - 1
-    classifier = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-    model = classifier.fit(features(training).withColumn("label", label.cast("double")))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_type")
-    return model.transform(features(products)).select(*products.columns, predicted)
+def _with_features(products: DataFrame) -> DataFrame:
+    # Upper case rather than lower, so that ß and SS fold alike.
+    text = F.upper(F.concat_ws(" ", "product_name", "product_description"))
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    price_band = F.concat_ws(" ", F.lit("price band"), F.floor(F.log2("product_price")))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+    return hashing.transform(products.withColumn("terms", F.array_append(words, price_band)))
 
 
 def product_type_imputation(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
-    """A predicted category for each product without one, and for those held out to test the model.
+    """Predict a category for each product that lacks one, from its name, description and price.
 
     A customer month with only untyped products is quarantined, so filling the gaps releases it.
+    Products whose id is a multiple of ``hold_out_every`` are kept out of training and predicted
+    too; their ``actual_type`` shows how far to trust the model.
     """
     products = read_table(spark, data_dir, PRODUCT)
-    trains = f"product_type IS NOT NULL AND product_id % {hold_out_every} != 0"
-    predicted = predict_categories(products.where(trains), products.where(f"NOT ({trains})"))
-    return predicted.selectExpr("product_id", "product_type AS actual_type", "predicted_type")
+    trains = F.isnotnull("product_type") & (F.col("product_id") % hold_out_every != 0)
+    predicted = predict_categories(products.where(trains), products.where(~trains))
+    return predicted.select("product_id", F.col("product_type").alias("actual_type"), "predicted_type")

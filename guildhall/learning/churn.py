@@ -4,32 +4,21 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import CHURN_CUTOFF
-from guildhall.functions.expressions import literal
+from guildhall.functions.dates import date_literal
 from guildhall.schemas import CUSTOMER
 from guildhall.storage.scratch import materialize_measured
 from guildhall.warehouse.star import Star
 
 # With fewer examples of either outcome than this, a fitted model would be mostly noise.
 _MIN_EXAMPLES = 10
-
-
-def _habits(day: str) -> str:
-    """An aggregate for a customer's features on a day; null if they had not ordered by then."""
-    before = f"order_created_date < {day}"
-    features = (
-        f"datediff({day}, max(order_created_date) FILTER (WHERE {before}))",
-        f"datediff({day}, min(order_created_date))",
-        f"count_if({before})",
-        *(f"count_if({before} AND order_created_date >= add_months({day}, -{n}))" for n in (3, 12)),
-    )
-    return f"IF(count_if({before}) > 0, array({', '.join(f'log1p({f})' for f in features)}), NULL)"
-
-
-def _silent(start: str, end: str) -> str:
-    return f"count_if(order_created_date >= {start} AND order_created_date < {end}) = 0"
+# Orders are counted over these numbers of recent months, and over all time.
+_RECENT_MONTHS = (3, 12)
+# The last digits of a weight depend on the order in which tasks finish, so they are dropped.
+_WEIGHT_DIGITS = 6
 
 
 def predict_churn(star: Star, cutoff: date, months: int = 3) -> DataFrame:
@@ -39,34 +28,64 @@ def predict_churn(star: Star, cutoff: date, months: int = 3) -> DataFrame:
     was known by the cutoff. Its features are the days since the last and the first order and the
     order counts. Later orders only feed ``churned``, the outcome to judge the prediction by.
     """
-    today = literal(cutoff)
-    earlier, later = (f"add_months({today}, {shift})" for shift in (-months, months))
+    today = date_literal(cutoff)
+    earlier, later = F.add_months(today, -months), F.add_months(today, months)
     totals = star.dated().totals_per(
         CUSTOMER,
-        f"{_habits(earlier)} AS past_habits",
-        f"double({_silent(earlier, today)}) AS label",
-        f"{_habits(today)} AS habits",
-        f"{_silent(today, later)} AS churned",
+        _habits(earlier).alias("past_habits"),
+        _is_silent(earlier, today).alias("past_churned"),
+        _habits(today).alias("habits"),
+        _is_silent(today, later).alias("churned"),
     )
+    is_example = F.isnotnull("past_habits")
     customers, examples = materialize_measured(
-        totals.where("habits IS NOT NULL"),
-        "count_if(past_habits IS NOT NULL AND label = 1) AS left",
-        "count_if(past_habits IS NOT NULL AND label = 0) AS stayed",
+        totals.where(F.isnotnull("habits")),
+        left=F.count_if(is_example & F.col("past_churned")),
+        stayed=F.count_if(is_example & ~F.col("past_churned")),
     )
     if min(examples.values()) < _MIN_EXAMPLES:
         # Even odds for someone who has already been silent for as long as the forecast reaches.
-        log_odds = f"habits[0] - log1p(datediff({later}, {today}))"
+        log_odds = F.col("habits")[0] - F.log1p(F.datediff(later, today))
     else:
-        training = customers.where("past_habits IS NOT NULL")
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
-            training.select("label", array_to_vector("past_habits").alias("features"))
-        )
-        terms = (f"{weight:.6f}D * habits[{n}]" for n, weight in enumerate(model.coefficients))
-        log_odds = " + ".join([f"{model.intercept:.6f}D", *terms])
-    probability = f"1 / (1 + exp(-({log_odds}))) AS churn_probability"
-    return customers.selectExpr("customer_id", "churned", probability)
+        log_odds = _fitted_log_odds(customers.where(is_example))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return customers.select("customer_id", "churned", probability.alias("churn_probability"))
+
+
+def _habits(day: Column) -> Column:
+    """An aggregate for a customer's features on a day; null if they had not ordered by then."""
+    created = F.col("order_created_date")
+    before = created < day
+    features = [
+        F.datediff(day, F.max(F.when(before, created))),
+        F.datediff(day, F.min(created)),
+        F.count_if(before),
+        *(F.count_if(before & (created >= F.add_months(day, -n))) for n in _RECENT_MONTHS),
+    ]
+    return F.when(F.count_if(before) > 0, F.array(*map(F.log1p, features)))
+
+
+def _is_silent(start: Column, end: Column) -> Column:
+    """An aggregate for whether a customer has no order from one day up to, not including, another."""
+    created = F.col("order_created_date")
+    return F.count_if((created >= start) & (created < end)) == 0
+
+
+def _fitted_log_odds(examples: DataFrame) -> Column:
+    """The log odds of churning, given ``habits``, as learned from the past habits and outcomes."""
+    training = examples.select(
+        F.col("past_churned").cast("double").alias("label"),
+        array_to_vector("past_habits").alias("features"),
+    )
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    weights = (round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients)
+    terms = (weight * F.col("habits")[position] for position, weight in enumerate(weights))
+    return sum(terms, F.lit(round(model.intercept, _WEIGHT_DIGITS)))
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF) -> DataFrame:
-    """Each customer's risk of not ordering in the three months from the cutoff, and the outcome."""
+    """Predict each customer's risk of placing no order in the three months from the cutoff.
+
+    ``churned`` is what really happened, as far as the warehouse knows; the model never sees it.
+    """
     return predict_churn(Star.read(spark, data_dir), cutoff)

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import TRAINING_CUTOFF
-from guildhall.functions.dates import COMPLETION_DAYS
-from guildhall.functions.expressions import exprs, literal
+from guildhall.functions.dates import completion_days, date_literal
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, PRODUCT
 from guildhall.storage.scratch import materialize_measured
@@ -23,48 +23,50 @@ def predict_completion(star: Star, cutoff: date) -> DataFrame:
     one of the craftsman. An unseen category or craftsman has no effect. The model has a weight per
     craftsman, so it stays a table that is joined to the orders.
     """
-    training = star.where(f"order_created_date < {literal(cutoff)} AND {COMPLETION_DAYS} >= 0")
+    days, is_earlier = completion_days(), F.col("order_created_date") < date_literal(cutoff)
     history, overall = materialize_measured(
-        training.totals_per(
+        star.where(is_earlier & (days >= 0)).totals_per(
             CRAFTSMAN,
-            "count(*) AS orders",
-            f"sum(log1p({COMPLETION_DAYS})) AS log_days",
+            F.count("*").alias("orders"),
+            F.sum(F.log1p(days)).alias("log_days"),
             by=["product_type"],
             columns=["product_type"],
         ),
-        "coalesce(try_divide(sum(log_days), sum(orders)), 0) AS level",
+        level=F.try_divide(F.sum("log_days"), F.sum("orders")),
     )
-    level = literal(overall["level"])
-
-    def effect(explained: str) -> str:
-        return f"sum(log_days - orders * ({explained})) / (sum(orders) + {_PRIOR_ORDERS})"
-
-    categories = Lookup(
-        history.groupBy("product_type").agg(*exprs(f"{effect(level)} AS category_effect")),
-        ["product_type"],
-        "left",
-        nulls_match=True,
-    )
-    craftsmen = (
+    level = F.lit(overall["level"] or 0.0)
+    by_category = history.groupBy("product_type").agg(_effect(level).alias("category_effect"))
+    categories = Lookup(by_category, ["product_type"], "left", nulls_match=True)
+    by_craftsman = (
         look_up(history, categories)
         .groupBy(CRAFTSMAN.id)
-        .agg(*exprs(effect(f"{level} + category_effect") + " AS craftsman_effect"))
+        .agg(_effect(level + F.col("category_effect")).alias("craftsman_effect"))
     )
-    orders = star.where(f"order_created_date >= {literal(cutoff)}").facts_with(
-        Lookup(star.dimension(CRAFTSMAN).join(craftsmen, CRAFTSMAN.id, "left"), [CRAFTSMAN.id]),
+
+    orders = star.where(~is_earlier).facts_with(
+        Lookup(star.dimension(CRAFTSMAN).join(by_craftsman, CRAFTSMAN.id, "left"), [CRAFTSMAN.id]),
         Lookup(look_up(star.dimension(PRODUCT, ["product_type"]), categories), [PRODUCT.id]),
         Lookup(star.dimension(CUSTOMER), [CUSTOMER.id]),
     )
-    log_days = f"{level} + coalesce(category_effect, 0) + coalesce(craftsman_effect, 0)"
-    return orders.selectExpr(
+    log_days = level + F.zeroifnull("category_effect") + F.zeroifnull("craftsman_effect")
+    return orders.select(
         "order_id",
-        f"IF({COMPLETION_DAYS} >= 0, {COMPLETION_DAYS}, NULL) AS actual_days",
-        f"round(greatest(expm1({log_days}), 0), 2) AS predicted_days",
+        F.when(days >= 0, days).alias("actual_days"),
+        F.round(F.greatest(F.expm1(log_days), F.lit(0.0)), 2).alias("predicted_days"),
     )
 
 
+def _effect(explained: Column) -> Column:
+    """An aggregate for the mean of what the model doesn't explain yet, shrunk towards zero."""
+    residual = F.sum(F.col("log_days") - F.col("orders") * explained)
+    return residual / (F.sum("orders") + _PRIOR_ORDERS)
+
+
 def completion_days_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The predicted and, where known, the actual days to completion of orders since the cutoff."""
+    """Predict the days to completion of each order since the cutoff, as a promise to the customer.
+
+    ``actual_days`` is the real duration where it is known; the model never sees it.
+    """
     return predict_completion(Star.read(spark, data_dir), cutoff)

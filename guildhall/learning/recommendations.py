@@ -1,19 +1,24 @@
-"""Recommending craftsmen whom a customer hasn't tried."""
+"""Recommending craftsmen whom a customer hasn't tried.
+
+Craftsmen are ranked by their number of buyers in *charts*: one for each category, and one overall.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from guildhall.defaults import TRAINING_CUTOFF
-from guildhall.functions.expressions import exprs, literal
+from guildhall.functions.dates import date_literal
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.numbering import sequence_within
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
 
-# Craftsmen are ranked in one chart per category and in one overall.
-_OVERALL = "'overall'"
-_CATEGORY_CHART = "concat('category ', product_type)"
+_OVERALL = "overall"
+
+# Why a craftsman is paired with a customer. Of several reasons the lowest counts.
+_KNOWN, _IN_FAVOURITE_CATEGORY, _POPULAR = 0, 1, 2
 
 # A long walk down a chart is cut into stretches of this many positions, for different tasks.
 _STRETCH = 4096
@@ -26,71 +31,79 @@ def recommend_craftsmen(star: Star, places: int = 10) -> DataFrame:
     most overall. Someone who knows n craftsmen is sure to find enough new ones among the first
     n + ``places`` of a chart, so the work grows with the orders, not with customers times craftsmen.
     """
-    bought = materialize(
-        star.orders("product_type")
-        .groupBy(*exprs("customer_id", "craftsman_id", f"{_CATEGORY_CHART} AS chart"))
-        .agg(*exprs("count(*) AS orders"))
-    )
+    chart = F.concat(F.lit("category "), "product_type").alias("chart")
+    orders = star.orders("product_type").groupBy("customer_id", "craftsman_id", chart)
+    bought = materialize(orders.agg(F.count("*").alias("orders")))
     charts = materialize(_charts(bought))
-    walks = _walks(bought, charts, places)
-    candidates = look_up(walks, Lookup(charts, ["chart", "position"]), spread=["customer_id"], costly=True)
-    preference = f"struct(IF(chart = {_OVERALL}, 2, 1) AS tier, position) AS preference"
+    candidates = look_up(
+        _walks(bought, charts, places),
+        Lookup(charts, ["chart", "position"]),
+        spread=["customer_id"],
+        costly=True,
+    )
+
+    pair = ["customer_id", "craftsman_id"]
+    reason = F.when(F.col("chart") == _OVERALL, _POPULAR).otherwise(_IN_FAVOURITE_CATEGORY)
+    best_first = Window.partitionBy("customer_id").orderBy("preference")
     return (
-        candidates.selectExpr("customer_id", "craftsman_id", preference)
-        .union(bought.selectExpr("customer_id", "craftsman_id", "struct(0 AS tier, 0L AS position)"))
-        .groupBy("customer_id", "craftsman_id")
-        .agg(*exprs("min(preference) AS preference"))
-        .where("preference.tier > 0")
-        .selectExpr(
-            "customer_id",
-            "row_number() OVER (PARTITION BY customer_id ORDER BY preference) AS place",
-            "craftsman_id",
-        )
-        .where(f"place <= {places}")
+        candidates.select(*pair, _preference(reason, F.col("position")))
+        .union(bought.select(*pair, _preference(F.lit(_KNOWN), F.lit(0))))
+        .groupBy(*pair)
+        .agg(F.min("preference").alias("preference"))
+        .where(F.col("preference.reason") != _KNOWN)
+        .select("customer_id", F.row_number().over(best_first).alias("place"), "craftsman_id")
+        .where(F.col("place") <= places)
     )
 
 
+def _preference(reason: Column, position: Column) -> Column:
+    return F.struct(reason.alias("reason"), position.alias("position")).alias("preference")
+
+
+def _with_overall() -> Column:
+    """A row's category chart, if it has one, and the overall chart."""
+    return F.array_compact(F.array("chart", F.lit(_OVERALL)))
+
+
 def _charts(bought: DataFrame) -> DataFrame:
     """Each craftsman's ``position`` in each chart, by falling number of buyers."""
     entries = (
-        bought.selectExpr("craftsman_id", f"explode(array_compact(array(chart, {_OVERALL}))) AS chart")
+        bought.select("craftsman_id", F.explode(_with_overall()).alias("chart"))
         .groupBy("chart", "craftsman_id")
-        .agg(*exprs("-count(*) AS shortfall"))
+        .agg((-F.count("*")).alias("minus_buyers"))
     )
-    ranked = sequence_within(entries, ["chart"], ["shortfall", "craftsman_id"], "craftsman_id")
+    ranked = sequence_within(entries, ["chart"], ["minus_buyers", "craftsman_id"], "craftsman_id")
     return ranked.select("chart", "position", "craftsman_id")
 
 
 def _walks(bought: DataFrame, charts: DataFrame, places: int) -> DataFrame:
     """The chart positions that can hold one of each customer's recommendations."""
+    favourite = F.min_by("chart", F.struct(F.isnull("chart"), -F.col("orders"), "chart"))
     tastes = (
         bought.groupBy("customer_id", "chart")
-        .agg(*exprs("sum(orders) AS orders", "count(*) AS known"))
+        .agg(F.sum("orders").alias("orders"), F.count("*").alias("known"))
         .groupBy("customer_id")
-        .agg(
-            *exprs(
-                "min(struct(chart IS NULL, -orders, chart)).chart AS chart",
-                f"sum(known) + {places} AS depth",
-            )
-        )
+        .agg(favourite.alias("chart"), (F.sum("known") + places).alias("depth"))
     )
-    lengths = charts.groupBy("chart").agg(*exprs("count(*) AS length"))
-    needed = f"IF(length >= depth, array(chart), array_compact(array(chart, {_OVERALL})))"
+    lengths = Lookup(charts.groupBy("chart").agg(F.count("*").alias("length")), ["chart"], "left")
+    needed = F.when(F.col("length") >= F.col("depth"), F.array("chart")).otherwise(_with_overall())
+    starts = F.sequence(F.lit(1), "depth", F.lit(_STRETCH))
+    positions = F.sequence("start", F.least(F.col("start") + (_STRETCH - 1), "depth"))
     return (
-        look_up(tastes, Lookup(lengths, ["chart"], "left"), spread=["customer_id"], costly=True)
-        .selectExpr("customer_id", "depth", f"explode({needed}) AS chart")
-        .selectExpr("*", f"explode(sequence(1L, depth, {_STRETCH})) AS start")
+        look_up(tastes, lengths, spread=["customer_id"], costly=True)
+        .select("customer_id", "depth", F.explode(needed).alias("chart"))
+        .withColumn("start", F.explode(starts))
         .repartition("customer_id", "start")
-        .selectExpr(
-            "customer_id",
-            "chart",
-            f"explode(sequence(start, least(start + {_STRETCH - 1}, depth))) AS position",
-        )
+        .select("customer_id", "chart", F.explode(positions).alias("position"))
     )
 
 
 def craftsman_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Ten new craftsmen for each customer, best first, learned from the orders before the cutoff."""
-    return recommend_craftsmen(Star.read(spark, data_dir).where(f"order_created_date < {literal(cutoff)}"))
+    """Recommend ten new craftsmen to each customer, best first.
+
+    Only orders before the cutoff are learned from, so that later ones can be used to count hits.
+    """
+    earlier = F.col("order_created_date") < date_literal(cutoff)
+    return recommend_craftsmen(Star.read(spark, data_dir).where(earlier))

@@ -2,14 +2,13 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.analytics.customers import buying_profiles
-from guildhall.functions.expressions import literal, literals
 from guildhall.warehouse.star import Star
 
-_FEATURES = ("log1p(count_order)", "log1p(greatest(spend, 0))", "double(recency_days)")
+_PROFILE = ("customer_id", "count_order", "spend", "recency_days")
 _CONSTANT_BELOW = 1e-9
 
 # k-means can settle badly. A fit that leaves more of the variance than this is tried afresh.
@@ -23,24 +22,32 @@ def segment_customers(star: Star, segments: int = 5) -> DataFrame:
     Segments come from k-means over the standardised order count, spend and recency. The first two
     enter as logarithms, or the few largest customers would take the segments for themselves.
     """
-    profiles, count = buying_profiles(star)
-    columns = ["customer_id", "count_order", "spend", "recency_days"]
-    moments = profiles.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in _FEATURES)).first()
-    standardised = [
-        f"({feature} - {literal(mean)}) / {literal(deviation)}"
-        for feature, (mean, deviation) in zip(_FEATURES, moments)
-        if count and deviation > _CONSTANT_BELOW
-    ]
-    if not standardised:
-        return profiles.selectExpr(*columns, "1 AS segment")
+    profiles, size = buying_profiles(star)
+    features = _standardised_features(profiles) if size else []
+    if not features:
+        return profiles.select(*_PROFILE, F.lit(1).alias("segment"))
+
+    points = profiles.withColumn("features", array_to_vector(F.array(*features)))
+    clustered = _fit(points, segments, variance=size * len(features)).transform(points)
+    mean_spends = clustered.groupBy("prediction").agg(F.avg("spend")).collect()
+    rising = [cluster for _, cluster in sorted((spend, cluster) for cluster, spend in mean_spends)]
+    segment = F.array_position(F.lit(rising), F.col("prediction")).cast("int")
+    return clustered.select(*_PROFILE, segment.alias("segment"))
 
-    vector = array_to_vector(F.expr(f"array({', '.join(standardised)})"))
-    points = profiles.withColumn("features", vector)
-    clustered = _fit(points, segments, variance=count * len(standardised)).transform(points)
-    means = clustered.groupBy("prediction").avg("spend").collect()
-    rising = literals(cluster for cluster, _ in sorted(means, key=lambda row: (row[1], row[0])))
-    segment = f"int(array_position(array({rising}), bigint(prediction))) AS segment"
-    return clustered.selectExpr(*columns, segment)
+
+def _standardised_features(profiles: DataFrame) -> list[Column]:
+    """The features with mean 0 and variance 1, except those that are the same for everyone."""
+    features = [
+        F.log1p("count_order"),
+        F.log1p(F.greatest("spend", F.lit(0))),
+        F.col("recency_days").cast("double"),
+    ]
+    moments = profiles.agg(*(F.array(F.avg(f), F.stddev_pop(f)) for f in features)).first()
+    return [
+        (feature - mean) / deviation
+        for feature, (mean, deviation) in zip(features, moments, strict=True)
+        if deviation > _CONSTANT_BELOW
+    ]
 
 
 def _fit(points: DataFrame, clusters: int, variance: float) -> KMeansModel:
@@ -53,5 +60,8 @@ def _fit(points: DataFrame, clusters: int, variance: float) -> KMeansModel:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the customers into five segments."""
+    """Divide the customers into five segments of similar buying, for campaigns aimed at each.
+
+    Segment 1 has the lowest mean spend and segment 5 the highest.
+    """
     return segment_customers(Star.read(spark, data_dir))

@@ -5,97 +5,102 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import WATERMARK
-from guildhall.functions.dates import midnight
-from guildhall.functions.expressions import exprs, literal
+from guildhall.functions.columns import any_of, sum_where
+from guildhall.functions.dates import midnight, stamp_literal
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.sizing import is_small
-from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT
+from guildhall.operators.sizing import is_broadcast, is_small
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, Entity
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
-from guildhall.warehouse.star import DIMENSION_STAMPS, LATEST_STAMP, Star
+from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_stamp
 
 
 def changed_orders(star: Star, since: datetime) -> DataFrame:
     """The orders, with all four stamps, of which the fact or a dimension row is newer than a time.
 
     A condition across four tables cannot be pushed into any scan. So where the joins would have to
-    shuffle the facts, the unchanged ones are first sifted out in place.
+    shuffle the facts, the unchanged ones are first sifted out where they are read.
     """
-    if not all(is_small(star.dimension(dimension, DIMENSION_STAMPS)) for dimension in DIMENSIONS):
+    stamped = (star.dimension(dimension, DIMENSION_STAMPS) for dimension in DIMENSIONS)
+    if not (is_small(star.facts) or all(map(is_broadcast, stamped))):
         star = _without_untouched_facts(star, since)
-    return star.orders(*DIMENSION_STAMPS).where(f"{LATEST_STAMP} > {literal(since)}")
+    return star.orders(*DIMENSION_STAMPS).where(latest_stamp() > stamp_literal(since))
 
 
 def _without_untouched_facts(star: Star, since: datetime) -> Star:
     """Sift the facts by the changed dimension ids, provided that those are few enough to broadcast."""
-    newer = f"load_dttm > {literal(since)}"
+    newer = F.col("load_dttm") > stamp_literal(since)
     flags = {dimension: f"_{dimension.name}_changed" for dimension in DIMENSIONS}
-    changed_ids = concurrently(
-        star.facts.sparkSession,
-        (
-            partial(materialize, star.dimensions[d].where(newer).selectExpr(d.id, f"true AS {flag}"))
-            for d, flag in flags.items()
-        ),
-    )
-    if not all(map(is_small, changed_ids)):
+
+    def changed_ids(dimension: Entity) -> Lookup:
+        changed = star.dimensions[dimension].where(newer)
+        ids = materialize(changed.select(dimension.id, F.lit(True).alias(flags[dimension])))
+        return Lookup(ids, [dimension.id], "left")
+
+    lookups = concurrently(star.facts.sparkSession, (partial(changed_ids, d) for d in DIMENSIONS))
+    if not all(is_broadcast(lookup.table) for lookup in lookups):
         return star
-    flagged = star.facts_with(*(Lookup(ids, [d.id], "left") for d, ids in zip(flags, changed_ids)))
-    touched = flagged.where(" OR ".join([newer, *flags.values()]))
+    touched = star.facts_with(*lookups).where(newer | any_of(map(F.col, flags.values())))
     return replace(star, facts=touched.drop(*flags.values()))
 
 
 def report_delta(spark: SparkSession, data_dir: str, watermark: date = WATERMARK) -> DataFrame:
-    """Each order that changed since the watermark, with which of its four rows did.
+    """List each order that changed since the watermark, with which of its four rows did.
 
-    ``cell_exists`` tells whether the customer's month had orders loaded by then, that is, whether a
-    refresh will update its report row rather than insert one.
+    This is the work of the next refresh. ``cell_exists`` tells whether the customer's month had
+    orders loaded by then, that is, whether its report row will be updated rather than inserted.
     """
-    star, since = Star.read(spark, data_dir), midnight(watermark)
-    cells = star.dated().facts_until(watermark)
-    existing = cells.totals_per(CUSTOMER, "count(*) AS earlier_orders", by=["report_period"])
+    star, since = Star.read(spark, data_dir), stamp_literal(midnight(watermark))
+    reported = star.dated().facts_until(watermark)
+    cells = reported.totals_per(CUSTOMER, F.count("*").alias("earlier"), by=["report_period"])
     orders = look_up(
-        changed_orders(star, since),
-        Lookup(existing, ["customer_id", "report_period"], "left"),
-        spread=["order_id"],
+        changed_orders(star, midnight(watermark)),
+        Lookup(cells, [CUSTOMER.id, "report_period"], "left"),
+        spread=[FACT.id],
         hot_keys=star.hot_keys,
     )
     parties = (CUSTOMER, CRAFTSMAN, PRODUCT)
-    return orders.selectExpr(
+    return orders.select(
         "order_id",
         *(party.id for party in parties),
         "report_period",
-        f"load_dttm > {literal(since)} AS fact_changed",
-        *(f"{party.stamp} > {literal(since)} AS {party.name}_changed" for party in parties),
-        "earlier_orders IS NOT NULL AS cell_exists",
+        (F.col("load_dttm") > since).alias("fact_changed"),
+        *((F.col(party.stamp) > since).alias(f"{party.name}_changed") for party in parties),
+        F.isnotnull("earlier").alias("cell_exists"),
     )
 
 
 def report_affected_customers(
     spark: SparkSession, data_dir: str, watermark: date = WATERMARK
 ) -> DataFrame:
-    """The customers with report rows that have gone stale, and how much recomputing those takes.
+    """List the customers whose report rows have gone stale, and how much recomputing them takes.
 
-    ``orders_in_changed_cells`` is what a refresh reads for them; ``all_orders`` is what
-    recomputing the whole customer would read.
+    ``orders_in_changed_cells`` is what a refresh reads for a customer; ``all_orders`` is what
+    recomputing their whole history would read. ``first_period`` is their oldest stale month.
     """
-    since = literal(midnight(watermark))
-    cells = Star.read(spark, data_dir).dated().totals_per(
+    star, since = Star.read(spark, data_dir).dated(), stamp_literal(midnight(watermark))
+    cells = star.totals_per(
         CUSTOMER,
-        "count(*) AS orders",
-        f"count_if(greatest(load_dttm, {CRAFTSMAN.stamp}, {PRODUCT.stamp}) > {since}) AS newer",
-        f"min(load_dttm) <= {since} AS existed",
+        F.count("*").alias("orders"),
+        F.count_if(F.greatest("load_dttm", CRAFTSMAN.stamp, PRODUCT.stamp) > since).alias("newer"),
+        (F.min("load_dttm") <= since).alias("existed"),
         by=["report_period"],
         columns=DIMENSION_STAMPS,
     )
-    changed = f"CASE WHEN NOT existed THEN 0 WHEN {CUSTOMER.stamp} > {since} THEN orders ELSE newer END"
-    work = exprs(
-        "sum(changed) AS changed_orders",
-        "count_if(changed > 0) AS changed_cells",
-        "sum(orders) FILTER (WHERE changed > 0) AS orders_in_changed_cells",
-        "sum(orders) AS all_orders",
-        "min(report_period) FILTER (WHERE changed > 0) AS first_period",
+    changed = (
+        F.when(~F.col("existed"), 0)
+        .when(F.col(CUSTOMER.stamp) > since, F.col("orders"))
+        .otherwise(F.col("newer"))
+    )
+    stale = changed > 0
+    customers = cells.groupBy("customer_id").agg(
+        F.sum(changed).alias("changed_orders"),
+        F.count_if(stale).alias("changed_cells"),
+        sum_where(stale, "orders").alias("orders_in_changed_cells"),
+        F.sum("orders").alias("all_orders"),
+        F.min(F.when(stale, F.col("report_period"))).alias("first_period"),
     )
-    per_customer = cells.selectExpr("*", f"{changed} AS changed").groupBy("customer_id").agg(*work)
-    return per_customer.where("changed_orders > 0")
+    return customers.where(F.col("changed_orders") > 0)

@@ -1,63 +1,65 @@
 """The detail behind the customer report's two favourites: its top category and top master."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from guildhall.functions.dates import ORDER_MONTH, period_of
-from guildhall.functions.expressions import exprs
+from guildhall.functions.dates import order_month, period_of
 from guildhall.schemas import CUSTOMER
 from guildhall.warehouse.star import Star
 
 
 def customer_top_categories_tied(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most ordered categories of all time, keeping all that share first place."""
+    """List each customer's most ordered categories of all time, keeping all that share first place.
+
+    The report has to settle on one category; ``tied_categories`` shows how arbitrary that is.
+    Orders are counted per category first, so a customer's window holds one row per category.
+    """
     counts = Star.read(spark, data_dir).totals_per(
-        CUSTOMER, "count(*) AS count_product", by=["product_type"], columns=["product_type"]
+        CUSTOMER, F.count("*").alias("count_product"), by=["product_type"], columns=["product_type"]
+    )
+    customer = Window.partitionBy("customer_id")
+    compared = counts.withColumns(
+        {
+            "highest": F.max("count_product").over(customer),
+            "count_order": F.sum("count_product").over(customer),
+        }
     )
-    customer = "OVER (PARTITION BY customer_id)"
-    return (
-        counts.selectExpr(
-            "*",
-            f"max(count_product) {customer} AS highest",
-            f"sum(count_product) {customer} AS count_order",
-        )
-        .where("count_product = highest")
-        .selectExpr(
-            "customer_id",
-            "product_type",
-            "count_product",
-            f"count(*) {customer} AS tied_categories",
-            "count_order",
-        )
+    return compared.where(F.col("count_product") == F.col("highest")).select(
+        "customer_id",
+        "product_type",
+        "count_product",
+        F.count("*").over(customer).alias("tied_categories"),
+        "count_order",
     )
 
 
 def customer_top_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's favourite craftsman per month, and the order count of the runner-up.
+    """Identify each customer's favourite craftsman per month, and how close the runner-up came.
 
-    Ties go to the lowest id. Craftsmen with equally many orders are folded into one row before
-    ranking, so even a customer with n orders in a month leaves under the square root of 2n rows.
+    The report shows only the name; this gives the id, the lowest on a tie. Craftsmen with equally
+    many orders are folded into one row before ranking, so even a customer with n orders in a month
+    has under the square root of 2n rows in the window.
     """
     star = Star.read(spark, data_dir).dated()
-    ties = (
+    lowest = F.min(F.struct("craftsman_id", "craftsman_name"))
+    levels = (
         star.orders("craftsman_name", unchecked=CUSTOMER)
-        .groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month", "craftsman_id", "craftsman_name"))
-        .agg(*exprs("count(*) AS orders"))
+        .groupBy("customer_id", order_month().alias("month"), "craftsman_id", "craftsman_name")
+        .agg(F.count("*").alias("orders"))
         .groupBy("customer_id", "month", "orders")
-        .agg(*exprs("min(struct(craftsman_id, craftsman_name)) AS lowest", "count(*) AS tied"))
+        .agg(lowest.alias("lowest"), F.count("*").alias("tied"))
     )
-    rising = "OVER (PARTITION BY customer_id, month ORDER BY orders)"
-    return (
-        ties.selectExpr(
-            "customer_id",
-            f"{period_of('month')} AS report_period",
-            "lowest.craftsman_id",
-            "coalesce(lowest.craftsman_name, '') AS top_master",
-            "orders AS master_orders",
-            f"IF(tied > 1, orders, lag(orders, 1, 0) {rising}) AS runner_up_orders",
-            f"sum(tied) {rising} AS craftsmen",
-            f"lead(orders) {rising} IS NULL AS is_top",
-        )
-        .where("is_top")
-        .drop("is_top")
-        .join(star.dimension(CUSTOMER), "customer_id", "left_semi")
+    rising = Window.partitionBy("customer_id", "month").orderBy("orders")
+    level_below = F.lag("orders", default=0).over(rising)
+    ranked = levels.select(
+        "customer_id",
+        period_of("month").alias("report_period"),
+        "lowest.craftsman_id",
+        F.coalesce("lowest.craftsman_name", F.lit("")).alias("top_master"),
+        F.col("orders").alias("master_orders"),
+        F.when(F.col("tied") > 1, F.col("orders")).otherwise(level_below).alias("runner_up_orders"),
+        F.sum("tied").over(rising).alias("craftsmen"),
+        F.lead("orders").over(rising).isNull().alias("is_top"),
     )
+    favourites = ranked.where("is_top").drop("is_top")
+    return favourites.join(star.dimension(CUSTOMER), "customer_id", "left_semi")

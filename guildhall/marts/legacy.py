@@ -16,77 +16,56 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall.defaults import REFRESH_DATES, WATERMARK
-from guildhall.functions.dates import PLACEHOLDER_DATE, midnight
-from guildhall.functions.expressions import exprs, literal
+from guildhall.functions.dates import PLACEHOLDER_DATE, date_literal, midnight, stamp_literal
 from guildhall.functions.money import mean_price, net_of_fee, platform_fee
 from guildhall.marts.reports import CUSTOMER_REPORT, STATUS_COUNTS, customer_report, top_masters
 from guildhall.operators.joins import Lookup, look_up
+from guildhall.schemas import AMOUNT, FACT
 from guildhall.storage.scratch import materialize, materialize_measured
-from guildhall.warehouse.star import DIMENSION_STAMPS, LATEST_DIMENSION_STAMP, LATEST_STAMP, Star
+from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_dimension_stamp, latest_stamp
 
 _CELL = CUSTOMER_REPORT.cell
-_INFLATED_SALES = "CAST(sales * factor AS DECIMAL(32, 2))"
-
-
-def _changed(watermark: date) -> str:
-    return f"{LATEST_STAMP} > {literal(midnight(watermark))}"
 
 
 def legacy_cells(star: Star, watermark: date, mart: DataFrame | None = None) -> DataFrame:
-    """Every cell as one legacy run sees it.
+    """Every cell of the customers with a changed order, as one legacy run sees it.
 
     ``mart_rows`` counts the cell's rows in ``mart``; without a mart, a cell is taken to have one
     if it had orders at the watermark. ``factor`` and ``categories`` are those of its customer.
     """
-    changed = _changed(watermark)
-    counts = (
-        star.dated()
-        .orders("product_type", "product_price", *DIMENSION_STAMPS)
-        .groupBy(*_CELL, "product_type")
-        .agg(
-            *exprs(
-                "count(*) AS orders",
-                f"count_if({changed}) AS changed",
-                "sum(product_price) AS sales",
-                "count(product_price) AS priced_orders",
-                f"min(load_dttm) <= {literal(midnight(watermark))} AS existed",
-                f"max({LATEST_DIMENSION_STAMP}) FILTER (WHERE {changed}) AS changed_stamp",
-            )
-        )
-    )
-    # From here on a customer has at most one row per month and category.
+    # A customer has one row per month and category here, which makes windows per customer safe.
+    counts = _counts_per_category(star, watermark)
     if mart is None:
-        existed = "bool_or(existed) OVER (PARTITION BY customer_id, report_period)"
-        counts = counts.repartition("customer_id").selectExpr("*", f"bigint({existed}) AS mart_rows")
+        existed = F.bool_or("existed").over(Window.partitionBy(*_CELL))
+        counts = counts.repartition("customer_id").withColumn("mart_rows", existed.cast("bigint"))
     else:
-        stored = mart.groupBy(*_CELL).agg(*exprs("count(*) AS mart_rows"))
-        counts = counts.join(stored, _CELL, "left").fillna({"mart_rows": 0}).repartition("customer_id")
-
-    customer = "OVER (PARTITION BY customer_id)"
-    votes = "sum(changed * greatest(mart_rows, 1)) OVER (PARTITION BY customer_id, product_type)"
-    leaders = f"collect_set(IF(votes = most_votes, struct(product_type), NULL)) {customer}"
+        stored = mart.groupBy(*_CELL).agg(F.count("*").alias("mart_rows"))
+        counts = counts.join(stored, _CELL, "left").fillna({"mart_rows": 0})
+        counts = counts.repartition("customer_id")
+
+    customer = Window.partitionBy("customer_id")
+    category = Window.partitionBy("customer_id", "product_type")
+    changed, mart_rows = F.col("changed"), F.col("mart_rows")
+    # Wrapped in a struct because ``collect_set`` would skip the null category.
+    leader = F.when(F.col("votes") == F.col("most_votes"), F.struct("product_type"))
+    leaders = F.sort_array(F.collect_set(leader).over(customer))["product_type"]
     return (
-        counts.selectExpr("*", f"{votes} AS votes")
-        .selectExpr(
-            "*",
-            f"max(votes) {customer} AS most_votes",
-            f"sum(changed * mart_rows) {customer} AS factor",
-        )
-        .where("most_votes > 0")
-        .selectExpr("*", f"sort_array({leaders}).product_type AS categories")
+        counts.withColumn("votes", F.sum(changed * F.greatest(mart_rows, F.lit(1))).over(category))
+        .withColumn("most_votes", F.max("votes").over(customer))
+        .withColumn("factor", F.sum(changed * mart_rows).over(customer))
+        .where(F.col("most_votes") > 0)
+        .withColumn("categories", leaders)
         .groupBy(*_CELL, "mart_rows", "factor", "categories")
         .agg(
-            *exprs(
-                "sum(orders) AS true_count_order",
-                "sum(changed) AS changed_orders",
-                "CAST(sum(sales) AS DECIMAL(22, 2)) AS sales",
-                "sum(priced_orders) AS priced_orders",
-                "max(changed_stamp) AS changed_stamp",
-            )
+            F.sum("orders").alias("true_count_order"),
+            F.sum("changed").alias("changed_orders"),
+            F.sum("sales").cast(AMOUNT).alias("sales"),
+            F.sum("priced_orders").alias("priced_orders"),
+            F.max("changed_stamp").alias("changed_stamp"),
         )
     )
 
@@ -95,79 +74,110 @@ def legacy_run(
     star: Star, watermark: date, mart: DataFrame | None, run_date: date
 ) -> tuple[DataFrame, date]:
     """The mart after one legacy refresh, and the watermark that the run logs."""
+    is_new = F.col("mart_rows") == 0
+    is_written = F.when(is_new, F.col("changed_orders")).otherwise(F.col("factor")) > 0
     touched, measured = materialize_measured(
-        legacy_cells(star, watermark, mart).where("IF(mart_rows = 0, changed_orders, factor) > 0"),
-        "CAST(max(changed_stamp) AS DATE) AS latest_stamp",
+        legacy_cells(star, watermark, mart).where(is_written),
+        latest=F.max("changed_stamp").cast("date"),
     )
-    read = look_up(
+    orders = look_up(
         star.orders(*DIMENSION_STAMPS),
         Lookup(touched.select(*_CELL, "mart_rows"), _CELL),
-        spread=["order_id"],
+        spread=[FACT.id],
         hot_keys=star.hot_keys,
-    ).where(f"mart_rows > 0 OR {_changed(watermark)}")
-    figures = customer_report(replace(star, facts=materialize(read.selectExpr(*star.facts.columns))))
+    )
+    read = orders.where(~is_new | _is_changed(watermark)).select(*star.facts.columns)
+    figures = customer_report(replace(star, facts=materialize(read)))
 
     # An update gave all rows of a cell any one of the tied categories; the first stands in for it.
-    effects = touched.selectExpr(
+    same_for_all = F.array_repeat(F.col("categories")[0], F.col("mart_rows").cast("int"))
+    category_per_row = F.when(is_new, F.col("categories")).otherwise(same_for_all)
+    effects = touched.select(
         *_CELL,
         "true_count_order",
-        "IF(mart_rows = 0, 1, factor) AS factor",
-        "posexplode(IF(mart_rows = 0, categories, array_repeat(categories[0], int(mart_rows))))"
-        " AS (copy, top_product_category)",
+        F.when(is_new, 1).otherwise(F.col("factor")).alias("factor"),
+        F.posexplode(category_per_row).alias("copy", "top_product_category"),
     )
     inflated = {
-        "customer_money": net_of_fee(_INFLATED_SALES, precision=30),
-        "platform_money": platform_fee(_INFLATED_SALES),
-        **{name: f"{name} * factor" for name in ("count_order", *STATUS_COUNTS)},
+        "customer_money": net_of_fee(_inflated_sales(), precision=30),
+        "platform_money": platform_fee(_inflated_sales()),
+        **{name: F.col(name) * F.col("factor") for name in ("count_order", *STATUS_COUNTS)},
     }
     written = (
         figures.drop("top_product_category")
         .join(effects, _CELL)
-        .withColumns({name: F.expr(value) for name, value in inflated.items()})
-        .selectExpr(
+        .withColumns(inflated)
+        .select(
             *CUSTOMER_REPORT.schema.names[1:],
-            "copy + 1 AS copy_no",
+            (F.col("copy") + 1).alias("copy_no"),
             "factor",
             "true_count_order",
-            f"{literal(run_date)} AS written_on",
+            date_literal(run_date).alias("written_on"),
         )
     )
     if mart is not None:
         written = written.unionByName(mart.join(touched, _CELL, "left_anti"))
-    return materialize(written), measured["latest_stamp"] or run_date
+    return materialize(written), measured["latest"] or run_date
+
+
+def _is_changed(watermark: date) -> Column:
+    return latest_stamp() > stamp_literal(midnight(watermark))
+
+
+def _inflated_sales() -> Column:
+    return (F.col("sales") * F.col("factor")).cast("decimal(32, 2)")
+
+
+def _counts_per_category(star: Star, watermark: date) -> DataFrame:
+    changed = _is_changed(watermark)
+    orders = star.dated().orders("product_type", "product_price", *DIMENSION_STAMPS)
+    return orders.groupBy(*_CELL, "product_type").agg(
+        F.count("*").alias("orders"),
+        F.count_if(changed).alias("changed"),
+        F.sum("product_price").alias("sales"),
+        F.count("product_price").alias("priced_orders"),
+        (F.min("load_dttm") <= stamp_literal(midnight(watermark))).alias("existed"),
+        F.max(F.when(changed, latest_dimension_stamp())).alias("changed_stamp"),
+    )
 
 
 def customer_report_refresh_legacy(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = REFRESH_DATES[:3]
 ) -> DataFrame:
-    """The mart that legacy refreshes on these dates leave, starting from an empty one.
+    """Replay legacy refreshes on some dates, from an empty mart, and return the mart they leave.
 
     Each run sees the rows stamped before its date. Beside the report's columns, a row tells which
-    run wrote it last, its ``copy_no`` within the cell, its ``factor`` and its true order count.
+    run wrote it last, its ``copy_no`` within the cell, its ``factor`` and its true order count,
+    which together explain any figure in an old mart.
     """
+    if not run_dates:
+        raise ValueError("at least one run date is needed")
     star, mart, watermark = Star.read(spark, data_dir), None, PLACEHOLDER_DATE
     for run_date in run_dates:
         mart, logged = legacy_run(star.before(run_date), watermark, mart, run_date)
         watermark = max(watermark, logged)
-    if mart is None:
-        raise ValueError("at least one run date is needed")
     return mart
 
 
 def legacy_report_insert_rows(
     spark: SparkSession, data_dir: str, watermark: date = WATERMARK
 ) -> DataFrame:
-    """The rows that a legacy refresh would insert: each new cell, once per tied category."""
+    """List the rows that a legacy refresh would insert: each new cell, once per tied category.
+
+    The categories are those of all the customer's changed orders, so one may not occur in the
+    cell's month at all.
+    """
     star = Star.read(spark, data_dir)
     # All facts of a new cell were loaded after the watermark, so older ones need not be read again.
-    masters = top_masters(star.where(f"load_dttm > {literal(midnight(watermark))}"))
-    new_cells = legacy_cells(star, watermark).where("mart_rows = 0")
-    return new_cells.join(masters.withColumnRenamed("cell_period", "report_period"), _CELL).selectExpr(
+    recent = star.where(F.col("load_dttm") > stamp_literal(midnight(watermark)))
+    masters = top_masters(recent).withColumnRenamed("cell_period", "report_period")
+    new_cells = legacy_cells(star, watermark).where(F.col("mart_rows") == 0)
+    return new_cells.join(masters, _CELL).select(
         *_CELL,
-        "explode(categories) AS top_product_category",
-        "true_count_order AS count_order",
-        f"{net_of_fee('sales')} AS customer_money",
-        f"{platform_fee('sales')} AS platform_money",
+        F.explode("categories").alias("top_product_category"),
+        F.col("true_count_order").alias("count_order"),
+        net_of_fee(F.col("sales")).alias("customer_money"),
+        platform_fee(F.col("sales")).alias("platform_money"),
         "top_master",
     )
 
@@ -175,14 +185,17 @@ def legacy_report_insert_rows(
 def legacy_report_update_rows(
     spark: SparkSession, data_dir: str, watermark: date = WATERMARK
 ) -> DataFrame:
-    """The inflated rows that a legacy refresh would update from, beside the true order counts."""
-    affected = legacy_cells(Star.read(spark, data_dir), watermark).where("factor > 0")
-    return affected.selectExpr(
+    """List the inflated rows that a legacy refresh would update from, beside the true counts.
+
+    ``count_order`` and ``customer_money`` are ``factor`` times too high. The mean price is right.
+    """
+    affected = legacy_cells(Star.read(spark, data_dir), watermark).where(F.col("factor") > 0)
+    return affected.select(
         *_CELL,
-        "explode(categories) AS top_product_category",
+        F.explode("categories").alias("top_product_category"),
         "factor",
         "true_count_order",
-        "true_count_order * factor AS count_order",
-        f"{net_of_fee(_INFLATED_SALES, precision=30)} AS customer_money",
-        f"{mean_price('sales', 'priced_orders')} AS avg_price_order",
+        (F.col("true_count_order") * F.col("factor")).alias("count_order"),
+        net_of_fee(_inflated_sales(), precision=30).alias("customer_money"),
+        mean_price("sales", "priced_orders").alias("avg_price_order"),
     )

@@ -1,18 +1,25 @@
 """What the monthly customer and craftsman reports contain.
 
-A report has one row per *cell*: an owner (customer or craftsman) and a month of order creation.
+A report has one row per *cell*: an owner (a customer or a craftsman) and a month of order creation.
+
+Most cells have a few orders, which aggregating before the shuffle would not shrink, while a hot
+owner's cells may have billions. The two kinds are therefore computed apart, with the same measures:
+the orders of ordinary owners are gathered in one shuffle, and those of hot owners are combined where
+they are read.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from guildhall.functions.dates import COMPLETION_DAYS, UNDATED
-from guildhall.functions.expressions import exprs, labels_where, literal
-from guildhall.functions.money import mean_price, net_of_fee, platform_fee
+from guildhall.functions.columns import labels_where
+from guildhall.functions.dates import UNDATED, completion_days, period_key
+from guildhall.functions.money import amount, mean_price, net_of_fee, platform_fee
+from guildhall.operators.frames import union_all
+from guildhall.operators.sizing import is_small
 from guildhall.schemas import (
     CRAFTSMAN,
     CRAFTSMAN_COLUMNS,
@@ -28,11 +35,8 @@ from guildhall.schemas import (
 from guildhall.storage.table import publish
 from guildhall.warehouse.star import DIMENSION_STAMPS, Star
 
-# An order without a status falls under none of these, not even "not done".
-STATUS_COUNTS = {
-    **{f"count_order_{s.replace(' ', '_')}": f"order_status = {literal(s)}" for s in STATUSES},
-    "count_order_not_done": "order_status != 'done'",
-}
+_COUNTED_STATUSES = {f"count_order_{status.replace(' ', '_')}": status for status in STATUSES}
+STATUS_COUNTS = (*_COUNTED_STATUSES, "count_order_not_done")
 
 # The measures by which two states of the customer report are compared.
 KEY_FIGURES = ("count_order", "count_order_done", "customer_money")
@@ -46,9 +50,6 @@ _SHARED_COLUMNS = {
     "top_product_category": TEXT,
 }
 
-# Never null, so that aggregates over the same cells can be joined without another shuffle.
-_CELL_PERIOD = f"coalesce(report_period, {literal(UNDATED)}) AS cell_period"
-
 
 @dataclass(frozen=True)
 class Report:
@@ -75,82 +76,130 @@ class Report:
         return [name for name in self.schema.names if name not in self.nullable]
 
 
-def _cell_totals(star: Star, owner: Entity) -> DataFrame:
-    # The median and the mode keep a count per distinct duration or category, never the rows, and
-    # are combined map-side like the sums. A cell can therefore hold any number of orders.
-    partner_stamps = [stamp for stamp in DIMENSION_STAMPS if stamp != owner.stamp]
-    measures = exprs(
-        "count(*) AS count_order",
-        "sum(product_price) AS sales",
-        "count(product_price) AS priced_orders",
-        "count(product_type) AS typed_orders",
-        f"CAST(median({COMPLETION_DAYS}) AS DECIMAL(10, 1)) AS median_time_order_completed",
-        "mode(product_type, true) AS top_product_category",
-        *(f"count_if({condition}) AS {name}" for name, condition in STATUS_COUNTS.items()),
-        f"max(greatest({', '.join(partner_stamps)})) AS partner_stamp",
-    )
-    orders = star.orders("product_price", "product_type", *partner_stamps, unchecked=owner)
-    return orders.groupBy(*exprs(owner.id, _CELL_PERIOD)).agg(*measures)
+def is_sound() -> Column:
+    """Whether a built row may enter its mart."""
+    return F.col("null_columns") == ""
 
 
-def top_masters(star: Star) -> DataFrame:
-    """Per customer and ``cell_period``, the name of the craftsman with most orders.
+def customer_report(star: Star) -> DataFrame:
+    """Per customer and month: money, order counts, median days to completion and favourites.
 
-    Ties go to the lowest id. Craftsmen are unbounded in number, so they are counted as rows.
+    ``customer_money`` is what the customer spent less the platform's fee. ``top_master`` names the
+    craftsman with most orders, the lowest id on a tie. ``load_dttm`` is the latest stamp of the
+    dimension rows involved.
     """
-    best = "min(struct(-count, craftsman_id, craftsman_name)).craftsman_name"
-    return (
-        star.orders("craftsman_name", unchecked=CUSTOMER)
-        .groupBy(*exprs("customer_id", _CELL_PERIOD, "craftsman_id", "craftsman_name"))
-        .count()
-        .groupBy("customer_id", "cell_period")
-        .agg(F.expr(f"coalesce({best}, '') AS top_master"))
-    )
+    ordinary, hot = star.split_hot(CUSTOMER)
+    parts = [_gathered_totals(ordinary, CUSTOMER, _top_master_of_small_cell())]
+    if hot:
+        masters = top_masters(hot)
+        parts.append(_combined_totals(hot, CUSTOMER).join(masters, _cell(CUSTOMER), "left"))
 
+    faults = {name: F.isnull(name) for name in (*CUSTOMER.columns, "customer_money")}
+    faults["top_product_category"] = F.col("typed_orders") == 0
+    return _describe(parts, star, CUSTOMER, faults)
 
-def _describe(totals: DataFrame, star: Star, owner: Entity, faults: Mapping[str, str]) -> DataFrame:
-    """Add the owner's attributes, the money columns and ``null_columns`` to cell totals."""
-    money = f"{owner.name}_money"
-    too_large = {name: f"{name} IS NULL AND sales IS NOT NULL" for name in (money, "avg_price_order")}
-    faults = {**too_large, "report_period": "report_period IS NULL", **faults}
+
+def craftsman_report(star: Star) -> DataFrame:
+    """Per craftsman and month: earnings, order counts, median days and best-selling category."""
+    ordinary, hot = star.split_hot(CRAFTSMAN)
+    parts = [_gathered_totals(ordinary, CRAFTSMAN)]
+    if hot:
+        parts.append(_combined_totals(hot, CRAFTSMAN))
+    return _describe(parts, star, CRAFTSMAN, faults={})
+
+
+def top_masters(star: Star) -> DataFrame:
+    """The ``top_master`` per customer and ``cell_period``, for cells of any size.
+
+    A cell may have any number of craftsmen, so they are counted as rows rather than in a buffer.
+    """
+    most_orders = F.min(F.struct(-F.col("count"), "craftsman_id", "craftsman_name"))
     return (
-        totals.join(star.dimension(owner, [*owner.columns, owner.stamp]), owner.id)
-        .selectExpr(
-            "*",
-            f"nullif(cell_period, {literal(UNDATED)}) AS report_period",
-            f"{net_of_fee('sales')} AS {money}",
-            f"{platform_fee('sales')} AS platform_money",
-            f"{mean_price('sales', 'priced_orders')} AS avg_price_order",
-            f"greatest(partner_stamp, {owner.stamp}) AS load_dttm",
-        )
-        .selectExpr("*", f"concat_ws(',', {labels_where(dict(sorted(faults.items())))}) AS null_columns")
+        _cell_orders(star, CUSTOMER)
+        .groupBy(*_cell(CUSTOMER), "craftsman_id", "craftsman_name")
+        .count()
+        .groupBy(*_cell(CUSTOMER))
+        .agg(F.coalesce(most_orders["craftsman_name"], F.lit("")).alias("top_master"))
     )
 
 
-_CUSTOMER_FAULTS = {
-    **{name: f"{name} IS NULL" for name in (*CUSTOMER.columns, "customer_money")},
-    "top_product_category": "typed_orders = 0",
-}
+def _top_master_of_small_cell() -> Column:
+    """``top_masters`` as a single aggregate, whose buffer holds a count per craftsman of the cell."""
+    # ``mode`` miscounts structs when it merges buffers, so id and name are packed into one text.
+    # With its sign bit flipped, an id's sixteen hex digits sort as the id does.
+    id_digits = F.lpad(F.hex(F.col("craftsman_id").bitwiseXOR(-(2**63))), 16, "0")
+    favourite = F.mode(F.concat_ws("", id_digits, "craftsman_name"), deterministic=True)
+    return F.substr(favourite, F.lit(16 + 1)).alias("top_master")
 
 
-def customer_figures(star: Star) -> DataFrame:
-    """The customer report without ``top_master``, which costs a second pass over the facts."""
-    return _describe(_cell_totals(star, CUSTOMER), star, CUSTOMER, _CUSTOMER_FAULTS)
+def _cell(owner: Entity) -> list[str]:
+    # Unlike ``report_period``, ``cell_period`` is never null, so cells can be joined on it.
+    return [owner.id, "cell_period"]
 
 
-def customer_report(star: Star) -> DataFrame:
-    """Per customer and month: money, order counts, median days to completion and favourites.
-
-    ``customer_money`` is what the customer spent less the platform's fee. ``load_dttm`` is the
-    latest stamp of the dimension rows involved.
-    """
-    totals = _cell_totals(star, CUSTOMER).join(top_masters(star), ["customer_id", "cell_period"])
-    return _describe(totals, star, CUSTOMER, _CUSTOMER_FAULTS)
+def _cell_orders(star: Star, owner: Entity) -> DataFrame:
+    """The orders with all that the measures read. The owner's dimension is not joined yet."""
+    partner_stamps = [stamp for stamp in DIMENSION_STAMPS if stamp != owner.stamp]
+    columns = ("product_price", "product_type", "craftsman_name", *partner_stamps)
+    return star.orders(*columns, unchecked=owner).withColumns(
+        {
+            "cell_period": period_key(),
+            "days": completion_days(),
+            "partner_stamp": F.greatest(*partner_stamps),
+        }
+    )
 
 
-def craftsman_report(star: Star) -> DataFrame:
-    """Per craftsman and month: earnings, order counts, median days and best-selling category."""
-    return _describe(_cell_totals(star, CRAFTSMAN), star, CRAFTSMAN, {})
+def _measures() -> list[Column]:
+    status = F.col("order_status")
+    return [
+        F.count("*").alias("count_order"),
+        F.sum("product_price").alias("sales"),
+        F.count("product_price").alias("priced_orders"),
+        F.count("product_type").alias("typed_orders"),
+        # These two keep a count per distinct duration or category, never the orders themselves.
+        F.median("days").cast("decimal(10, 1)").alias("median_time_order_completed"),
+        F.mode("product_type", deterministic=True).alias("top_product_category"),
+        *(F.count_if(status == value).alias(name) for name, value in _COUNTED_STATUSES.items()),
+        # An order without a status counts neither as done nor as not done.
+        F.count_if(status != "done").alias("count_order_not_done"),
+        F.max("partner_stamp").alias("partner_stamp"),
+    ]
+
+
+def _gathered_totals(star: Star, owner: Entity, *more_measures: Column) -> DataFrame:
+    """Cell totals from one shuffle of the orders themselves, for ordinary owners only."""
+    # Gathering by owner also serves the join with the owners. Small tables are not checked for
+    # hot owners, and spread better by cell.
+    gather_by = _cell(owner) if is_small(star.facts) else [owner.id]
+    orders = _cell_orders(star, owner).repartition(*gather_by)
+    return orders.groupBy(*_cell(owner)).agg(*_measures(), *more_measures)
+
+
+def _combined_totals(star: Star, owner: Entity) -> DataFrame:
+    """Cell totals for which each task shuffles one row per cell, however many orders it read."""
+    return _cell_orders(star, owner).groupBy(*_cell(owner)).agg(*_measures())
+
+
+def _describe(
+    parts: Iterable[DataFrame], star: Star, owner: Entity, faults: Mapping[str, Column]
+) -> DataFrame:
+    """Add the owner's attributes, the money columns and ``null_columns`` to cell totals."""
+    owners = star.dimension(owner, [*owner.columns, owner.stamp])
+    money, sales = f"{owner.name}_money", F.col("sales")
+    cells = union_all(totals.join(owners, owner.id) for totals in parts).withColumns(
+        {
+            "report_period": F.nullif("cell_period", F.lit(UNDATED)),
+            money: net_of_fee(sales),
+            "platform_money": platform_fee(sales),
+            "avg_price_order": mean_price("sales", "priced_orders"),
+            "load_dttm": F.greatest("partner_stamp", owner.stamp),
+        }
+    )
+    too_large = {name: F.isnull(name) & sales.isNotNull() for name in (money, "avg_price_order")}
+    faults = {**too_large, "report_period": F.isnull("report_period"), **faults}
+    names = labels_where({name: faults[name] for name in sorted(faults)})
+    return cells.withColumn("null_columns", F.concat_ws(",", names))
 
 
 CUSTOMER_REPORT = Report(
@@ -191,10 +240,16 @@ CRAFTSMAN_REPORT = Report(
 )
 
 
-def report_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the customer months that the mart would refuse, with the columns at fault."""
-    refused = customer_figures(Star.read(spark, data_dir)).where("null_columns != ''")
-    listing = refused.selectExpr(
-        *CUSTOMER_REPORT.cell, "null_columns", "count_order", "coalesce(sales, 0) AS sales"
+def report_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return the customer months that the mart would refuse, with the columns at fault.
+
+    ``count_order`` and ``sales`` tell how much each one keeps out of the report, and so which
+    customers and products are worth completing first.
+    """
+    refused = customer_report(Star.read(spark, data_dir)).where(~is_sound())
+    listing = refused.select(
+        *CUSTOMER_REPORT.cell, "null_columns", "count_order", amount("sales").alias("sales")
     )
     return publish(listing, "report_quarantine", output_dir)

@@ -2,34 +2,35 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import PLACEHOLDER_DATE
+from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, period_key
 from guildhall.marts.reports import Report
-from guildhall.operators.frames import conform, from_values
-from guildhall.operators.joins import join
-from guildhall.operators.merge import ACTION_COUNTS, apply_changes
-from guildhall.operators.numbering import fill_ids
+from guildhall.operators.constraints import ConstraintError, first_null, require_valid
+from guildhall.operators.frames import from_values, no_rows
+from guildhall.operators.numbering import with_new_ids
 from guildhall.schemas import AMOUNT, DATE, LONG, TEXT, layout
-from guildhall.session import concurrently
 from guildhall.storage.scratch import scratch_folder
-from guildhall.storage.table import PARTITION_ABOVE_BYTES, ChangeSet, Table
+from guildhall.storage.table import PARTITION_ABOVE_BYTES, Draft, Table
+from guildhall.storage.tracked import TrackedTable
 
 LOAD_LOG = layout(id=LONG, load_dttm=DATE)
 
-_ACTION = """
-    CASE WHEN null_columns IS NULL THEN 'delete'
-         WHEN null_columns != '' THEN 'quarantine'
-         WHEN id IS NULL THEN 'insert'
-         ELSE 'update' END AS action"""
+# Stored beside the report's own columns. ``section`` is 'mart' or 'quarantine'.
+_BOOKKEEPING = layout(null_columns=TEXT, sales=AMOUNT, section=TEXT)
 
 
 class ReportMart:
-    """The three tables of one report. Each computed cell is in ``rows`` or in ``quarantine``."""
+    """The mart of one report, its quarantine side table and its load log.
+
+    Each computed cell is either in the mart or in the quarantine. The two lie in separate folders
+    of ``cells``, but are written in one pass and published together, so that a cell which moves
+    between them is never in both or in neither.
+    """
 
     def __init__(
         self,
@@ -41,11 +42,15 @@ class ReportMart:
         self.spark = spark
         self.folder = folder
         self.report = report
-        path = f"{folder}/{report.name}"
-        refused = StructType([*report.schema[1:], *layout(null_columns=TEXT, sales=AMOUNT)])
-        self.rows = Table(spark, path, report.schema, "report_period", partition_above)
-        self.quarantine = Table(spark, f"{path}_quarantine", refused, "report_period")
-        self.log = Table(spark, f"{path}_load_log", LOAD_LOG)
+        self.cells = TrackedTable(
+            spark,
+            f"{folder}/{report.name}",
+            StructType([*report.schema, *_BOOKKEEPING]),
+            month_column="report_period",
+            partition_above=partition_above,
+            split_by="section",
+        )
+        self.log = Table(spark, f"{folder}/{report.name}_load_log", LOAD_LOG)
 
     @classmethod
     def trial(
@@ -54,66 +59,113 @@ class ReportMart:
         """A mart in scratch space."""
         return cls(spark, scratch_folder(spark, "mart"), report, partition_above)
 
-    def create(self, drop_existing: bool = False) -> None:
-        """Create the tables, empty. The log goes first: while it is empty, a refresh redoes all."""
-        for table in (self.log, self.quarantine, self.rows):
-            if drop_existing or not table.exists:
+    def create(self) -> None:
+        """Create, empty, the tables that don't exist."""
+        for table in (self.log, self.cells):
+            if not table.exists:
                 table.create()
 
+    def rows(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The report, or some periods of it."""
+        return _reported(self.cells.read(periods)).drop("load_no")
+
+    def rows_with_actions(self, since: int) -> DataFrame:
+        """The report, with what befell each row after a version of ``cells``."""
+        return _reported(self.cells.with_actions(since))
+
+    def quarantine(self) -> DataFrame:
+        """The refused rows, with their ``null_columns`` and their ``sales``."""
+        refused = self.cells.read().where(F.col("section") == "quarantine")
+        return refused.drop("id", "section", "load_no")
+
     def watermark(self) -> date:
         """The latest date in the load log. Rows stamped after its midnight may be unreported."""
-        return self.log.read().selectExpr("max(load_dttm)").first()[0] or PLACEHOLDER_DATE
+        latest = self.log.read().orderBy(F.desc("load_dttm")).first()
+        return latest["load_dttm"] if latest else PLACEHOLDER_DATE
+
+    @property
+    def loads_logged(self) -> int:
+        """The number of entries in the load log."""
+        return self.log.properties.get("entries", 0)
 
     def log_load(self, watermark: date) -> None:
         """Append an entry to the load log."""
-        entry_id = self.log.properties.get("last_id", 0) + 1
-        self.log.append(from_values(self.spark, LOAD_LOG, [(entry_id, watermark)]), last_id=entry_id)
-
-    def cells(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The stored cells with their ``id``, which is null for quarantined ones."""
-        cell = self.report.cell
-        reported = self.rows.read(periods).selectExpr(*cell, "id")
-        return reported.union(self.quarantine.read(periods).selectExpr(*cell, "NULL AS id"))
-
-    def stage(self, fresh: DataFrame, stored: DataFrame, drop_stale: bool = False) -> ChangeSet:
-        """Write down how freshly built rows change some of the stored ``cells``.
-
-        Rows keep their ids. With ``drop_stale``, the stored cells without a fresh row are deleted.
-        """
-        cell = self.report.cell
-        known = stored.selectExpr("*", "true AS known")
-        matched = join(fresh, known, cell, "full" if drop_stale else "left", nulls_match=True)
-        changes = matched.selectExpr("id", *self.quarantine.schema.names, "known", _ACTION)
-        return self.rows.stage(
-            fill_ids(changes, "id", self.rows.properties.get("last_id", 0), cell),
-            *ACTION_COUNTS,
-            "count_if(action = 'quarantine') AS quarantined",
-            "count_if(known AND report_period IS NOT NULL) AS known_cells",
-            "max(id) AS highest_id",
-            "CAST(max(load_dttm) AS DATE) AS latest_stamp",
-        )
+        entry_id = self.loads_logged + 1
+        self.log.append(from_values(self.spark, LOAD_LOG, [(entry_id, watermark)]), entries=entry_id)
 
-    def apply(self, changes: ChangeSet, **properties: Any) -> None:
-        """Publish the rows and the quarantine with staged changes applied."""
-        cell, schema = self.report.cell, self.quarantine.schema
+    def clear_log(self) -> None:
+        """Drop and create the load log. While it is empty, a refresh recomputes everything."""
+        self.log.create(entries=0)
 
-        def edit_rows(stored: DataFrame) -> DataFrame:
-            return apply_changes(stored, changes.rows, "id")
+    def draft_rebuild(self, fresh: DataFrame) -> Draft:
+        """Write built rows as a whole new mart, and check that their ids are unique."""
+        draft = self._draft(no_rows(self.spark, self.cells.schema), fresh, scope=None)
+        require_valid(_reported(self.cells.at(draft).read()), primary_key=["id"])
+        return draft
 
-        def edit_quarantine(stored: DataFrame) -> DataFrame:
-            still_refused = join(stored, changes.rows.select(*cell), cell, "left_anti", True)
-            return still_refused.union(conform(changes.rows.where("action = 'quarantine'"), schema))
+    def draft_merge(
+        self, fresh: DataFrame, periods: Collection[str], drop_stale: bool = False
+    ) -> Draft:
+        """Write the mart with built rows, all in ``periods``, in place of their stored cells.
 
-        last_id = max(self.rows.properties.get("last_id", 0), changes.totals["highest_id"] or 0)
-        periods = changes.periods
-        writes = (
-            partial(self.rows.rewrite, periods, edit_rows, changes, last_id=last_id, **properties),
-            partial(self.quarantine.rewrite, periods, edit_quarantine, **properties),
-        )
-        concurrently(self.spark, writes)
+        Rows keep their ids. With ``drop_stale``, the other cells of these periods are dropped.
+        """
+        scope = self.cells.scope_of(periods)
+        return self._draft(self.cells.read(scope), fresh, scope, periods if drop_stale else ())
 
     def drop_owners(self, ids: DataFrame) -> None:
         """Remove all cells of the listed owners."""
-        gone = self.cells().join(ids, self.report.owner.id, "left_semi")
-        nothing = from_values(self.spark, self.quarantine.schema, [])
-        self.apply(self.stage(nothing, gone, drop_stale=True))
+        self.cells.replace(self.cells.read().join(ids, self.report.owner.id, "left_anti"))
+
+    def _draft(
+        self,
+        stored: DataFrame,
+        fresh: DataFrame,
+        scope: Collection[str] | None,
+        cleared: Collection[str] = (),
+    ) -> Draft:
+        """Merge by cell, write the result, and fail if it breaks a not-null rule."""
+        paired = self._pair(stored, fresh)
+        old, new = F.col("old"), F.col("new")
+        if cleared:
+            paired = paired.where(new.isNotNull() | ~in_periods(cleared, "cell_period"))
+        sound = F.coalesce(new["null_columns"], old["null_columns"]) == ""
+        action = (
+            F.when(new.isNull(), "keep")
+            .when(~sound, "quarantine")
+            .when(F.isnull("id"), "insert")
+            .otherwise("update")
+        )
+        merged = paired.select(
+            F.when(sound, F.coalesce("id", "new_id")).alias("id"),
+            F.when(sound, "mart").otherwise("quarantine").alias("section"),
+            F.coalesce(new, old).alias("content"),
+            (old["report_period"].isNotNull() & new.isNotNull()).alias("recomputed"),
+            action.alias("action"),
+            "load_no",
+        )
+        draft = self.cells.draft_load(
+            merged.select("*", "content.*").drop("content"),
+            scope,
+            quarantined=F.count_if(F.col("action") == "quarantine"),
+            recomputed=F.count_if("recomputed"),
+            latest_stamp=F.max("load_dttm").cast("date"),
+            null_column=F.max(F.when(F.col("section") == "mart", first_null(self.report.not_null))),
+        )
+        if column := draft.totals["null_column"]:
+            raise ConstraintError(f"{column} is null in a row of {self.report.name}")
+        return draft
+
+    def _pair(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Per cell, its ``old`` and ``new`` content, its stored ``id``, and a spare ``new_id``."""
+        owner_id = self.report.owner.id
+        cell = [owner_id, "cell_period"]
+        period = period_key().alias("cell_period")
+        content = F.struct(*self.report.schema.names[1:], "null_columns", "sales")
+        old = stored.select(owner_id, period, content.alias("old"), "id", "load_no")
+        new = fresh.select(owner_id, period, content.alias("new"))
+        return old.join(with_new_ids(new, "new_id", self.cells.last_id, cell), cell, "full")
+
+
+def _reported(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("section") == "mart").drop(*_BOOKKEEPING.names)

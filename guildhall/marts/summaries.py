@@ -1,70 +1,86 @@
 """Stored sales summaries of the whole marketplace. Each refresh replaces a summary whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from guildhall.functions.dates import COMPLETION_DAYS, ORDER_MONTH, period_of
-from guildhall.functions.expressions import exprs
+from guildhall.functions.dates import completion_days, order_month, period_of
 from guildhall.functions.money import platform_fee, share, total
-from guildhall.operators.frames import from_values
 from guildhall.storage.table import publish
 from guildhall.warehouse.star import Star
 
+BY_MONTH = "sales_by_month"
+BY_CATEGORY = "sales_by_category"
+
 
 def monthly_sales(star: Star) -> DataFrame:
     """Per month: orders, distinct customers and craftsmen, sales, fee and mean days to complete."""
-    measures = exprs(
-        "count(*) AS count_order",
-        "count_if(order_status = 'done') AS count_order_done",
-        "count_if(order_status != 'done') AS count_order_not_done",
-        "count(DISTINCT customer_id) AS customers",
-        "count(DISTINCT craftsman_id) AS craftsmen",
-        f"{total()} AS sales",
-        f"{platform_fee(total())} AS platform_money",
-        f"avg({COMPLETION_DAYS}) AS avg_days_to_complete",
-    )
+    status = F.col("order_status")
     orders = star.dated().orders("product_price")
-    months = orders.groupBy(*exprs(f"{ORDER_MONTH} AS month")).agg(*measures)
-    return months.selectExpr(f"{period_of('month')} AS report_period", "* EXCEPT (month)")
+    months = orders.groupBy(order_month().alias("month")).agg(
+        F.count("*").alias("count_order"),
+        F.count_if(status == "done").alias("count_order_done"),
+        F.count_if(status != "done").alias("count_order_not_done"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("craftsman_id").alias("craftsmen"),
+        total().alias("sales"),
+        platform_fee(total()).alias("platform_money"),
+        F.avg(completion_days()).alias("avg_days_to_complete"),
+    )
+    return months.select(period_of("month").alias("report_period"), "*").drop("month")
 
 
 def category_sales(star: Star) -> DataFrame:
-    """Orders, customers and sales per month and category, per month, and in total.
-
-    ``share`` is a row's part of the row one level up. The total is there even without any order.
-    """
+    """Orders, customers and sales per month and category, per month, and in total."""
     orders = star.dated().orders("product_type", "product_price")
-    orders = orders.selectExpr(f"{ORDER_MONTH} AS month", "product_type", "customer_id", "product_price")
-    no_order = from_values(orders.sparkSession, orders.schema, [[None] * len(orders.columns)])
-    measures = exprs(
-        "CASE grouping_id() WHEN 0 THEN 'type' WHEN 1 THEN 'month' ELSE 'total' END AS level",
-        "count(customer_id) AS count_order",
-        "count(DISTINCT customer_id) AS customers",
-        f"{total()} AS sales",
-    )
-    siblings = "sum(sales) OVER (PARTITION BY level, IF(level = 'type', month, NULL))"
-    return (
-        orders.union(no_order)
+    orders = orders.select(order_month().alias("month"), "product_type", "customer_id", "product_price")
+    # A rollup of no rows has no total. One row that counts for nothing makes sure of it.
+    nothing = orders.sparkSession.range(1, numPartitions=1).drop("id")
+    level = F.when(F.grouping_id() == 0, "type").when(F.grouping_id() == 1, "month").otherwise("total")
+    levels = (
+        orders.unionByName(nothing, allowMissingColumns=True)
         .rollup("month", "product_type")
-        .agg(*measures)
-        .where("count_order > 0 OR level = 'total'")
-        .selectExpr(
-            "level",
-            f"{period_of('month')} AS report_period",
-            "* EXCEPT (level, month)",
-            f"{share('sales', siblings)} AS share",
+        .agg(
+            level.alias("level"),
+            F.count("customer_id").alias("count_order"),
+            F.count_distinct("customer_id").alias("customers"),
+            total().alias("sales"),
         )
+        .where((F.col("count_order") > 0) | (F.col("level") == "total"))
+    )
+    siblings = Window.partitionBy("level", F.when(F.col("level") == "type", F.col("month")))
+    return levels.select(
+        "level",
+        period_of("month").alias("report_period"),
+        "product_type",
+        "count_order",
+        "customers",
+        "sales",
+        share(F.col("sales"), F.sum("sales").over(siblings)).alias("share"),
     )
 
 
+def refresh_summaries(star: Star, folder: str) -> None:
+    """Replace both summaries in a folder, from one state of the warehouse."""
+    publish(monthly_sales(star), BY_MONTH, folder)
+    publish(category_sales(star), BY_CATEGORY, folder)
+
+
 def sales_summary_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored monthly summary, and return it."""
-    return publish(monthly_sales(Star.read(spark, data_dir)), "sales_by_month", output_dir)
+    """Refresh the stored summary of the marketplace's sales per month, and return it.
+
+    It holds the figures that dashboards ask for most, so that they need not scan the facts.
+    """
+    return publish(monthly_sales(Star.read(spark, data_dir)), BY_MONTH, output_dir)
 
 
 def sales_summary_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored summary by month and category, and return it."""
-    return publish(category_sales(Star.read(spark, data_dir)), "sales_by_category", output_dir)
+    """Refresh the stored summary of sales per month and category, and return it.
+
+    ``level`` is 'type', 'month' or 'total'. Subtotals are stored because distinct customers cannot
+    be added up later. ``share`` is a row's part of the sales of the row one level up.
+    """
+    return publish(category_sales(Star.read(spark, data_dir)), BY_CATEGORY, output_dir)

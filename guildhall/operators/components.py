@@ -6,11 +6,12 @@ of passes, each over a smaller graph than the last; finished components drop out
 Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import exprs
-from guildhall.operators.joins import HotKeys, Lookup, look_up
-from guildhall.storage.scratch import materialize_measured
+from guildhall.operators.joins import Lookup, look_up
+from guildhall.operators.skew import HotKeys
+from guildhall.storage.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,44 +20,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. Nodes that are linked only to themselves are left
     out. Nodes may be of any type that Spark can order.
     """
-    graph, measured = materialize_measured(
-        edges.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, other)"),
-        "count(*) AS remaining",
-    )
-    merges = []
-    while not merges or measured["remaining"]:
-        contracted, measured = materialize_measured(
-            _contract(graph, seed=len(merges)), "count_if(parent != other_parent) AS remaining"
-        )
-        merges.append(contracted.where("is_first").select("node", "parent"))
-        graph = contracted.where("parent != other_parent").selectExpr(
-            "parent AS node", "other_parent AS other"
+    both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
+    graph = materialize(edges.where(F.col("node") != F.col("other")).select(both_ways))
+
+    unmerged = F.col("parent") != F.col("other_parent")
+    passes = []
+    while True:
+        contracted, left = materialize_measured(
+            _contract(graph, seed=len(passes)), edges=F.count_if(unmerged)
         )
+        passes.append(contracted.where("is_first").select("node", "parent"))
+        if not left["edges"]:
+            break
+        graph = contracted.where(unmerged).select("parent", "other_parent").toDF("node", "other")
 
-    labels = merges.pop().withColumnRenamed("parent", "component")
-    for merge in reversed(merges):
+    labels = passes.pop().withColumnRenamed("parent", "component")
+    for parents in reversed(passes):
         later = Lookup(labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        labels = look_up(merge, later).selectExpr("node", "coalesce(component, parent) AS component")
+        component = F.coalesce("component", "parent").alias("component")
+        labels = look_up(parents, later).select("node", component)
     return labels
 
 
 def _contract(graph: DataFrame, seed: int) -> DataFrame:
     """The distinct edges with the parents of both ends; ``is_first`` marks one edge per node."""
 
-    def ranked(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS node)"
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
     parents = graph.groupBy("node").agg(
-        *exprs(
-            f"least(min({ranked('other')}), {ranked('node')}).node AS parent",
-            "min(other) AS first_other",
-        )
+        F.least(F.min(ranked("other")), ranked("node"))["node"].alias("parent"),
+        F.min("other").alias("first_other"),
     )
-    other_parents = parents.toDF("other", "other_parent", "_unused")
-    return look_up(
+    edges = look_up(
         graph.distinct(),
         Lookup(parents, ["node"]),
-        Lookup(other_parents, ["other"]),
+        Lookup(parents.select("node", "parent").toDF("other", "other_parent"), ["other"]),
         spread=["node", "other"],
         hot_keys=HotKeys(graph),
-    ).selectExpr("node", "parent", "other_parent", "other = first_other AS is_first")
+    )
+    is_first = F.col("other") == F.col("first_other")
+    return edges.select("node", "parent", "other_parent", is_first.alias("is_first"))

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.expressions import exprs, labels_where
-
 
 class ConstraintError(ValueError):
     """Rows or columns break a declared rule. Nothing of them has been published."""
@@ -23,25 +22,28 @@ def require_schema(rows: DataFrame, declared: StructType, table: str) -> None:
         )
 
 
-def require_valid(rows: DataFrame, primary_key: Sequence[str], not_null: Sequence[str]) -> None:
+def first_null(columns: Sequence[str]) -> Column:
+    """The name of the first of the columns that is null in a row; null if none is."""
+    return F.coalesce(*(F.when(F.isnull(name), name) for name in columns))
+
+
+def require_valid(rows: DataFrame, primary_key: Sequence[str], not_null: Sequence[str] = ()) -> None:
     """Fail if a primary key repeats, or if it or a not-null column holds a null."""
-    nulls = labels_where({name: f"{name} IS NULL" for name in (*primary_key, *not_null)})
     offender = (
-        rows.selectExpr(*primary_key, f"explode_outer({nulls}) AS null_column")
-        .groupBy(*primary_key, "null_column")
+        rows.groupBy(first_null([*primary_key, *not_null]).alias("null_column"), *primary_key)
         .count()
-        .where("null_column IS NOT NULL OR count > 1")
-        .agg(*exprs(f"max(struct(null_column, {', '.join(primary_key)}))"))
+        .where(F.isnotnull("null_column") | (F.col("count") > 1))
+        .agg(F.max(F.struct("null_column", *primary_key)))
         .first()[0]
     )
     if offender:
         column, *key = offender
         fault = f"{column} is null" if column else "the key repeats"
-        raise ConstraintError(f"{fault} at {dict(zip(primary_key, key))}")
+        raise ConstraintError(f"{fault} at {dict(zip(primary_key, key, strict=True))}")
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables hold the same rows equally often."""
-    signed = left.selectExpr("*", "1 AS _sign").unionByName(right.selectExpr("*", "-1 AS _sign"))
-    surplus = signed.groupBy(*left.columns).agg(*exprs("sum(_sign) AS _surplus"))
-    return surplus.where("_surplus != 0").isEmpty()
+    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    surplus = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_surplus"))
+    return surplus.where(F.col("_surplus") != 0).isEmpty()

@@ -1,27 +1,37 @@
-"""Bringing rows into a declared schema."""
+"""Making, combining and retyping DataFrames."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.expressions import literals
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, picked by name, in its order and types. None may be missing."""
+    if missing := set(schema.names) - {name.lower() for name in rows.columns}:
+        raise ValueError(f"missing columns: {sorted(missing)}")
+    return rows.to(schema)
 
-def _casts(schema: StructType) -> list[str]:
-    return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
 
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, by column name. ``fill_missing`` gives null for absent columns."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, picked by name, in its order and types."""
-    return rows.selectExpr(*_casts(schema))
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The optimizer knows it to be empty, and drops the joins that it is in."""
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def from_values(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
-    """A handful of rows, such as a log entry, as a constant that needs no Python worker."""
-    tuples = ", ".join(f"({literals(row)})" for row in rows)
-    values = tuples or f"({literals([None] * len(schema))})"
-    return spark.sql(
-        f"SELECT {', '.join(_casts(schema))} FROM VALUES {values} AS t({', '.join(schema.names)})"
-        f" WHERE {bool(tuples)}"
-    )
+    """A handful of rows, such as a log entry.
+
+    Going through Arrow makes them a constant of known size, which no Python worker has to serve.
+    """
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    if not records:
+        return no_rows(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records), schema)

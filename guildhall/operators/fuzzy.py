@@ -12,12 +12,15 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from guildhall.operators.joins import Lookup, look_up
 
 # More pieces make signatures more selective and more numerous.
 _MATCHING_PIECES = 3
+_PIECE_COLUMNS = [f"_piece{slot}" for slot in range(_MATCHING_PIECES)]
+_SHIFT_COLUMNS = [f"_shift{slot}" for slot in range(_MATCHING_PIECES)]
 
 
 class _Alignment(NamedTuple):
@@ -36,48 +39,61 @@ def close_pairs(
     ``texts`` names the text column of each side. Each side's rows must be distinct. The result has
     the columns of both and ``distance``, counted in code points.
     """
-    count = limit + _MATCHING_PIECES
-    unshifted = (0,) * _MATCHING_PIECES
-    cuts = (_Alignment(0, kept, unshifted) for kept in combinations(range(count), _MATCHING_PIECES))
-    probes = _signatures(left, block, texts[0], count, _alignments(count, limit))
-    index = _signatures(right, block, texts[1], count, cuts)
+    piece_count = limit + _MATCHING_PIECES
+    cuts = [
+        _Alignment(0, kept, (0,) * _MATCHING_PIECES)
+        for kept in combinations(range(piece_count), _MATCHING_PIECES)
+    ]
+    probes = _signatures(left, block, texts[0], piece_count, _alignments(piece_count, limit))
+    index = _signatures(right, block, texts[1], piece_count, cuts)
     return (
         look_up(probes, Lookup(index, [*block, "_signature"]))
         .drop("_signature")
-        .selectExpr("*", f"levenshtein({texts[0]}, {texts[1]}, {limit}) AS distance")
-        .where("distance >= 0")
+        .withColumn("distance", F.levenshtein(*texts, threshold=limit))
+        .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
-def _alignments(count: int, limit: int) -> list[_Alignment]:
+def _alignments(piece_count: int, limit: int) -> list[_Alignment]:
     """Every effect that up to ``limit`` edits can have on the pieces that they leave alone."""
     found = set()
-    for edited in combinations_with_replacement(range(count), limit):
-        kept = tuple(piece for piece in range(count) if piece not in edited)[:_MATCHING_PIECES]
+    for edited in combinations_with_replacement(range(piece_count), limit):
+        untouched = [piece for piece in range(piece_count) if piece not in edited]
+        kept = tuple(untouched[:_MATCHING_PIECES])
         for growths in product((-1, 0, 1), repeat=limit):
-            shifts = (sum(by for at, by in zip(edited, growths) if at < piece) for piece in kept)
-            found.add(_Alignment(sum(growths), kept, tuple(shifts)))
+            edits = list(zip(edited, growths, strict=True))
+            shifts = tuple(sum(growth for at, growth in edits if at < piece) for piece in kept)
+            found.add(_Alignment(sum(growths), kept, shifts))
     return sorted(found)
 
 
-def _signatures(
-    rows: DataFrame, block: Sequence[str], text: str, count: int, alignments: Iterable[_Alignment]
-) -> DataFrame:
-    slots = range(_MATCHING_PIECES)
-    fields = ["_growth", *(f"_piece{i}" for i in slots), *(f"_shift{i}" for i in slots)]
-    values = ", ".join(f"struct{(growth, *pieces, *shifts)}" for growth, pieces, shifts in alignments)
-    length = "(_length - _growth)"
+def _one_row_each(alignments: Iterable[_Alignment]) -> Column:
+    """A generator of the alignments. As one expression, its many numbers cost one JVM call."""
+    rows = (
+        ", ".join(map(str, (growth, *pieces, *shifts))) for growth, pieces, shifts in alignments
+    )
+    table = F.expr("array(" + ", ".join(f"struct({row})" for row in rows) + ")")
+    return F.inline(table).alias("_growth", *_PIECE_COLUMNS, *_SHIFT_COLUMNS)
 
-    def piece(slot: int) -> str:
-        start, end = (f"(_piece{slot} + {step}) * {length} DIV {count}" for step in (0, 1))
-        position, size = f"int({start} + _shift{slot} + 1)", f"int({end} - {start})"
-        return f"_piece{slot}, substring({text}, {position}, {size})"
 
-    signature = f"xxhash64({', '.join([*block, length, *map(piece, slots)])})"
+def _signatures(
+    rows: DataFrame,
+    block: Sequence[str],
+    text: str,
+    piece_count: int,
+    alignments: Iterable[_Alignment],
+) -> DataFrame:
+    """The rows, once per alignment, with a ``_signature`` of the pieces that it keeps."""
+    cut_length = F.col("_length") - F.col("_growth")
+    parts = [*block, cut_length]
+    for piece, shift in zip(_PIECE_COLUMNS, _SHIFT_COLUMNS, strict=True):
+        start = (F.col(piece) * cut_length / piece_count).cast("int")
+        end = ((F.col(piece) + 1) * cut_length / piece_count).cast("int")
+        parts += [piece, F.substring(text, start + F.col(shift) + 1, end - start)]
     return (
-        rows.selectExpr("*", f"char_length({text}) AS _length")
-        .selectExpr("*", f"inline(array({values})) AS ({', '.join(fields)})")
-        .where(f"{length} >= 0")
-        .selectExpr(*rows.columns, f"{signature} AS _signature")
+        rows.withColumn("_length", F.char_length(text))
+        .select("*", _one_row_each(alignments))
+        .where(cut_length >= 0)
+        .select(*rows.columns, F.xxhash64(*parts).alias("_signature"))
     )

@@ -1,30 +1,25 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. A side under the session's size threshold is left to Spark, which
-broadcasts it. Beyond the threshold, the rows of each hot key are dealt over several salt values and
-that key's partner rows are copied once per salt. Hot keys are spotted in a sample, which only
-steers where rows are joined: every row takes part whatever the sample shows.
+A lookup table under the session's size threshold is left to Spark, which broadcasts it. Beyond the
+threshold the join is shuffled: the rows of each hot key are dealt over several salt values, and
+that key's partner rows are copied once per salt. Other keys are neither salted nor copied.
 """
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import literals
-from guildhall.operators.sizing import is_small, shuffle_partitions
+from guildhall.functions.columns import all_of
+from guildhall.operators.sizing import is_broadcast, is_small
+from guildhall.operators.skew import HotKeys
+from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
 
-_PROBE_FRACTION = 0.01
-_MIN_SIGHTINGS = 5
-# Keys beyond the hottest 128 hold under 1% of the rows each; adaptive execution splits those.
-_MAX_HOT_KEYS = 128
-_SALTS_PER_PARTITION = 8
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
     """A table with few rows per key, and how to join it: inner, left, left_semi or left_anti."""
 
@@ -34,42 +29,15 @@ class Lookup:
     nulls_match: bool = False
 
 
-class HotKeys:
-    """The frequent keys of a table, found on first use and remembered."""
-
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-        self._salts: dict[str, dict[int, int]] = {}
-
-    def salts(self, keys: Iterable[Sequence[str]]) -> list[dict[int, int]]:
-        """For each list of key columns: how many salts each hot key needs, by the key's hash."""
-        hashes = [_hash(columns) for columns in keys]
-        if unknown := [key for key in dict.fromkeys(hashes) if key not in self._salts]:
-            self._salts.update(zip(unknown, self._probe(unknown)))
-        return [self._salts[key] for key in hashes]
-
-    def _probe(self, hashes: list[str]) -> list[dict[int, int]]:
-        commonest = (
-            self._rows.sample(_PROBE_FRACTION, seed=0)
-            .selectExpr(f"posexplode(array({', '.join(hashes)})) AS (position, key)")
-            .groupingSets([["position", "key"], ["position"]], "position", "key")
-            .count()
-            .orderBy(F.desc("count"), "key")
-            .take((_MAX_HOT_KEYS + 1) * len(hashes))
-        )
-        salts: list[dict[int, int]] = [{} for _ in hashes]
-        budget = _SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        for position, key, sightings in commonest:
-            needed = math.ceil(budget * sightings / commonest[0]["count"])
-            if key is not None and sightings >= _MIN_SIGHTINGS and needed > 1:
-                salts[position][key] = needed
-        return salts
-
-
-def needs_shuffle(rows: DataFrame, lookups: Iterable[Lookup]) -> list[Lookup]:
-    """The lookups for which neither side is small, so that rows must travel to their key."""
-    large = [lookup for lookup in lookups if not is_small(lookup.table)]
-    return large if large and not is_small(rows) else []
+def join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join on equally named columns, where null may equal null."""
+    if not nulls_match:
+        return left.join(right, list(on), how)
+    partners = {name: f"_right_{name}" for name in on}
+    condition = all_of(F.equal_null(name, partner) for name, partner in partners.items())
+    return left.join(right.withColumnsRenamed(partners), condition, how).drop(*partners.values())
 
 
 def look_up(
@@ -81,63 +49,51 @@ def look_up(
 ) -> DataFrame:
     """Join possibly skewed rows to each lookup in turn.
 
-    ``spread`` names columns that tell the rows of one key apart (all columns by default). Salts
-    are hashes of them rather than random, so a retried task sends every row the same way again.
-    Finding hot keys reads ``rows`` once more. Pass the ``hot_keys`` of the table that they come
-    from, or mark them ``costly`` to have them written down first, if that read is expensive.
+    Args:
+        spread: Columns that tell the rows of one key apart; all columns by default.
+        hot_keys: Those of the table that the rows come from, if that is cheaper to sample.
+        costly: Write the rows down before sampling them, rather than computing them again.
     """
-    large = needs_shuffle(rows, lookups)
-    if large and costly:
+    shuffled = [] if is_small(rows) else [lu for lu in lookups if not is_broadcast(lu.table)]
+    if shuffled and costly:
         rows = materialize(rows)
-    found = (hot_keys or HotKeys(rows)).salts(lookup.on for lookup in large)
-    salts = {id(lookup): salts for lookup, salts in zip(large, found)}
+    hot_keys = hot_keys or HotKeys(rows)
+    probes = [partial(hot_keys.of, lookup.on) for lookup in shuffled]
+    hot = dict(zip(shuffled, concurrently(rows.sparkSession, probes), strict=True))
+
     for lookup in lookups:
-        if salts.get(id(lookup)):
-            rows = _salted_join(rows, lookup, salts[id(lookup)], spread or rows.columns)
-        else:
+        if hot.get(lookup) is None:
             rows = join(rows, lookup.table, lookup.on, lookup.how, lookup.nulls_match)
+            continue
+        dealt = _deal(rows, lookup.on, hot[lookup], spread or rows.columns)
+        copied = _copy_per_salt(lookup, hot[lookup])
+        rows = join(dealt, copied, [*lookup.on, "_salt"], lookup.how, lookup.nulls_match)
+        rows = rows.drop("_salt", "_salts")
     return rows
 
 
-def fan_out(
-    unique: DataFrame, many: DataFrame, on: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """Left-join rows with distinct keys to a table in which one key may be hot."""
-    hot_keys = HotKeys(many)
-    if is_small(many) or not hot_keys.salts([on])[0]:
-        return join(unique, many, on, "left", nulls_match)
-    unique = materialize(unique)
-    lookup = Lookup(unique, on, nulls_match=nulls_match)
-    unmatched = join(unique, many.select(*on).distinct(), on, "left_anti", nulls_match)
-    return look_up(many, lookup, hot_keys=hot_keys).unionByName(unmatched, allowMissingColumns=True)
-
-
-def join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool = False
-) -> DataFrame:
-    """Join on equally named columns, optionally letting null equal null."""
-    if not nulls_match:
-        return left.join(right, list(on), how)
-    partners = {column: f"_right_{column}" for column in on}
-    condition = " AND ".join(f"{column} <=> {partner}" for column, partner in partners.items())
-    joined = left.join(right.withColumnsRenamed(partners), F.expr(condition), how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, partners[name]) for name in on})
-    return joined.drop(*partners.values())
-
-
-def _hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
-
-
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, salts: dict[int, int], spread: Sequence[str]
+def full_join(
+    rows: DataFrame, unique: DataFrame, on: Sequence[str], spread: Sequence[str]
 ) -> DataFrame:
-    left_types, right_types = dict(rows.dtypes), dict(lookup.table.dtypes)
-    if any(left_types[column] != right_types[column] for column in lookup.on):
-        raise TypeError(f"{', '.join(lookup.on)} must have the same types on both sides")
-    by_key = f"map({literals(number for pair in salts.items() for number in pair)})"
-    count = f"coalesce(try_element_at({by_key}, {_hash(lookup.on)}), 1L)"
-    dealt = rows.selectExpr("*", f"pmod({_hash(spread)}, {count}) AS _salt")
-    copied = lookup.table.selectExpr("*", f"explode(sequence(0L, {count} - 1)) AS _salt")
-    return join(dealt, copied, [*lookup.on, "_salt"], lookup.how, lookup.nulls_match).drop("_salt")
+    """The full outer join of possibly skewed rows with a table that has each key at most once."""
+    hot = None if is_small(rows) else HotKeys(rows).of(on)
+    if hot is None:
+        return rows.join(unique, list(on), "full")
+    dealt = _deal(rows, on, hot, spread).withColumn("_dealt", F.lit(True))
+    copied = _copy_per_salt(Lookup(unique, on), hot)
+    # A hot key is known to have rows, so a copy whose salt met none of them is not a new key.
+    spare_copy = F.isnull("_dealt") & F.isnotnull("_salts")
+    joined = dealt.join(copied, [*on, "_salt"], "full")
+    return joined.where(~spare_copy).drop("_salt", "_salts", "_dealt")
+
+
+def _deal(rows: DataFrame, on: Sequence[str], hot: DataFrame, spread: Sequence[str]) -> DataFrame:
+    # A hash rather than a random number, so that a retried task sends each row the same way.
+    salt = F.coalesce(F.pmod(F.xxhash64(*spread), F.col("_salts")), F.lit(0))
+    return join(rows, hot, on, "left", nulls_match=True).withColumn("_salt", salt).drop("_salts")
+
+
+def _copy_per_salt(lookup: Lookup, hot: DataFrame) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    marked = join(lookup.table, hot, lookup.on, "left", lookup.nulls_match)
+    return marked.withColumn("_salt", F.explode(salts))

@@ -1,44 +1,36 @@
-"""Keyed upserts for tables without a MERGE statement.
-
-A merge is planned as a change set, holding only the rows to insert, update or delete, and then
-applied by id. Planning compares natural keys; applying never has to shuffle on them.
-"""
+"""Keyed upserts for tables without a MERGE statement."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import any_null, exprs, literal, none_null, struct_of
-from guildhall.operators.joins import fan_out
-from guildhall.operators.numbering import fill_ids
+from guildhall.functions.columns import any_null
+from guildhall.functions.dates import stamp_literal
+from guildhall.operators.joins import Lookup, full_join, look_up
+from guildhall.operators.numbering import with_new_ids
+from guildhall.operators.skew import HotKeys
 from guildhall.schemas import Entity
 
-ACTION_COUNTS = (
-    "count_if(action = 'insert') AS inserted",
-    "count_if(action = 'update') AS updated",
-)
-
 
-def unless_keyed(key: Sequence[str], columns: Sequence[str]) -> str:
+def keyless_identity(key: Sequence[str], columns: Sequence[str]) -> Column:
     """A ``_keyless`` column that tells apart the rows which their incomplete key cannot."""
-    return f"IF({any_null(key)}, {struct_of(columns)}, NULL) AS _keyless"
+    return F.when(any_null(key), F.struct(*columns)).alias("_keyless")
 
 
-def pick_winners(rows: DataFrame, entity: Entity, best: str) -> DataFrame:
-    """One row per natural key, with the attributes that the aggregate ``best`` prefers.
+def pick_winners(rows: DataFrame, entity: Entity, best: Column) -> DataFrame:
+    """One row per natural key, with the attributes in the struct that the aggregate ``best`` gives.
 
-    Rows with an incomplete key don't compete: there is one per value of ``_keyless``.
+    If the rows have a ``keyless_identity``, those with an incomplete key don't compete: there is
+    a winner for each identity.
     """
-    return (
-        rows.groupBy(*entity.key, "_keyless")
-        .agg(*exprs(f"{best} AS best"))
-        .selectExpr(*entity.key, *(f"best.{name}" for name in entity.attributes), "_keyless")
-    )
+    identity = _identity(rows, entity)
+    attributes = (f"best.{name}" for name in entity.attributes)
+    return rows.groupBy(*identity).agg(best.alias("best")).select(*identity, *attributes)
 
 
-def plan_merge(
+def upsert(
     stored: DataFrame,
     winners: DataFrame,
     entity: Entity,
@@ -46,39 +38,48 @@ def plan_merge(
     load_time: datetime,
     only_changed: bool = False,
 ) -> DataFrame:
-    """The change set that merges the result of ``pick_winners`` into a table.
+    """Merge the result of ``pick_winners`` into stored rows, adding each row's ``action``.
 
-    A winner updates every stored row with its key, or else is inserted under a new id. As in SQL,
-    an incomplete key matches nothing. With ``only_changed``, a winner that a stored row already
-    equals causes no change, whether or not its key is complete.
+    A winner overwrites the attributes of every stored row with its key ('update'), or else gets an
+    id above ``last_id`` ('insert'). Both are stamped with ``load_time``; other rows stay ('keep').
+    As in SQL, an incomplete key matches nothing. With ``only_changed``, a winner that a stored row
+    already equals causes no change, whether or not its key is complete.
     """
     if only_changed:
-        attributes = struct_of(entity.attributes)
-        variant = f"IF({any_null(entity.key)}, {attributes}, NULL) AS _variant"
-        known = stored.selectExpr(entity.id, *entity.key, variant, f"{attributes} AS _stored")
-        matched = fan_out(winners.selectExpr("*", variant), known, [*entity.key, "_variant"], nulls_match=True)
-        matched = matched.where(f"NOT (_stored <=> {attributes})")
-    else:
-        known = stored.selectExpr(entity.id, *entity.key).where(none_null(entity.key))
-        matched = fan_out(winners, known, entity.key)
-    changes = matched.selectExpr(
-        "*",
-        f"{literal(load_time)} AS load_dttm",
-        f"IF({entity.id} IS NULL, 'insert', 'update') AS action",
+        winners = _without_stored_keyless(winners, stored, entity)
+    numbered = with_new_ids(winners, "_new_id", last_id, _identity(winners, entity))
+
+    # Rows that can match nothing are joined on their own id too, or they would crowd one task.
+    def apart(id_column: str) -> Column:
+        return F.when(any_null(entity.key), F.col(id_column)).otherwise(0).alias("_apart")
+
+    attributes = F.struct(*entity.attributes)
+    paired = full_join(
+        stored.select("*", apart(entity.id)),
+        numbered.select(*entity.key, apart("_new_id"), "_new_id", attributes.alias("_delivered")),
+        on=[*entity.key, "_apart"],
+        spread=[entity.id],
     )
-    numbered = fill_ids(changes, entity.id, last_id, [*entity.key, "_keyless"])
-    return numbered.selectExpr(*entity.schema.names, "action")
+
+    delivered, is_new = F.col("_delivered"), F.isnull(entity.id)
+    is_written = delivered.isNotNull()
+    if only_changed:
+        is_written &= is_new | (delivered != attributes)
+    new_values = {name: delivered[name] for name in entity.attributes}
+    new_values["load_dttm"] = stamp_literal(load_time)
+    columns = {
+        name: F.when(is_written, value).otherwise(F.col(name)) for name, value in new_values.items()
+    }
+    columns[entity.id] = F.coalesce(entity.id, "_new_id")
+    columns["action"] = F.when(is_new, "insert").when(is_written, "update").otherwise("keep")
+    return paired.withColumns(columns).select(*stored.columns, "action")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, id_column: str) -> DataFrame:
-    """The table after a change set. Any action but insert and update only removes the row."""
-    written = changes.where("action IN ('insert', 'update')").selectExpr(*stored.columns)
-    replaced = changes.where("action != 'insert'").select(id_column)
-    kept = stored.join(replaced, id_column, "left_anti")
-    return written.unionByName(kept)
+def _identity(rows: DataFrame, entity: Entity) -> list[str]:
+    return [*entity.key, "_keyless"] if "_keyless" in rows.columns else list(entity.key)
 
 
-def label_actions(rows: DataFrame, changes: DataFrame, id_column: str) -> DataFrame:
-    """Add to each row of a table the action of its one entry in ``changes``, or 'keep'."""
-    labelled = rows.join(changes.select(id_column, "action"), id_column, "left")
-    return labelled.withColumn("action", F.expr("coalesce(action, 'keep')"))
+def _without_stored_keyless(winners: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    keyless = stored.where(any_null(entity.key)).select(*entity.columns)
+    known = Lookup(keyless.distinct(), entity.columns, "left_anti", nulls_match=True)
+    return look_up(winners, known, hot_keys=HotKeys(keyless))

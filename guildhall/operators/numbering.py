@@ -2,58 +2,58 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import exprs, literal, literals, struct_of
+from guildhall.functions.columns import named
+from guildhall.operators.frames import from_values
 from guildhall.operators.sizing import shuffle_partitions
 from guildhall.storage.scratch import materialize
 
 _LANES_PER_PARTITION = 8
 
 
-def fill_ids(rows: DataFrame, id_column: str, last_id: int, identity: Sequence[str]) -> DataFrame:
-    """Give each row whose id is null a unique one above ``last_id``.
+def with_new_ids(
+    rows: DataFrame, id_column: str, last_id: int, identity: Sequence[str]
+) -> DataFrame:
+    """Give each row a unique id above ``last_id``. No two rows may have the same ``identity``.
 
-    Rows are hashed by ``identity`` into n lanes, and lane i hands out the ids i, i + n, i + 2n and
-    so on. Lanes need no word from each other, so one pass is enough; the price is a few gaps at
-    the end. The ids depend only on the rows, so a retried task repeats them.
+    Rows are hashed into n lanes, and lane i hands out the ids i, i + n, i + 2n and so on. Lanes
+    need nothing from each other, so one pass is enough; the price is a few gaps at the end. The
+    ids don't depend on row order or partitioning, so a retried task repeats them.
     """
-    lanes = literal(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    order = ", ".join([id_column, *identity])
-    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {order}) - 1"
-    new_id = f"{literal(last_id)} + 1 + _lane + {lanes} * ({turn})"
-    return (
-        rows.selectExpr("*", f"pmod(xxhash64({order}), {lanes}) AS _lane")
-        .withColumn(id_column, F.expr(f"coalesce({id_column}, {new_id})"))
-        .drop("_lane")
-    )
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
+    return rows.withColumn(id_column, last_id + 1 + lane + lanes * turn)
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str]
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int | Decimal]]:
     """Add the running total of each amount in a strict global order; also return the grand totals.
 
-    The amount ``1`` gives gapless row numbers. Rows are cut into sorted ranges, each range is
-    summed, and every range then counts on from the sum of those before it. Only one row per
-    partition leaves the executors.
+    The amount 1 gives gapless row numbers. Rows are cut into sorted ranges, each range is summed,
+    and every range then counts on from the sum of those before it. What is collected and broadcast
+    is one row per shuffle partition.
     """
     ranged = _in_sorted_ranges(rows, order)
-    sums = exprs(*(f"coalesce(sum({amount}), 0) AS {name}" for name, amount in amounts.items()))
-    ranges = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
-    numbers = range(max(ranges, default=0) + 1)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = ranged.groupBy("_range").agg(
+        *named({f"_{name}": F.sum(amount) for name, amount in amounts.items()})
+    )
+    reached, starts = dict.fromkeys(amounts, 0), []
+    for number, *sizes in sorted(sums.collect()):
+        starts.append((number, *reached.values()))
+        for name, size in zip(amounts, sizes, strict=True):
+            reached[name] += size or 0
 
-    columns, grand_totals = {}, {}
-    for name, amount in amounts.items():
-        sizes = (ranges[number][name] if number in ranges else 0 for number in numbers)
-        *starts, grand_totals[name] = accumulate(sizes, initial=0)
-        start = F.expr(f"array({literals(starts)})[_range]")
-        columns[name] = start + F.expr(f"sum({amount})").over(so_far)
-    return ranged.withColumns(columns).drop("_range"), grand_totals
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.col(f"_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
+    }
+    offsets = F.broadcast(from_values(rows.sparkSession, sums.schema, starts))
+    return ranged.join(offsets, "_range").select(*rows.columns, *named(totals)), reached
 
 
 def sequence_within(
@@ -62,48 +62,53 @@ def sequence_within(
     """Add each row's ``position`` in its group, and the ``previous`` row's value.
 
     This is ``row_number`` and ``lag`` for groups that may be too large for one task. Group columns
-    must not be null. A group that spans several sorted ranges hands its count and last value from
-    each range to the next.
+    must not be null. A group that spans several sorted ranges hands its count and its last value
+    from each range to the next.
     """
     ranged = _in_sorted_ranges(rows, [*group, *order])
-    members = ", ".join(group)
-    across = f"OVER (PARTITION BY {members} ORDER BY _range)"
-    within = f"OVER (PARTITION BY {members}, _range ORDER BY {', '.join(order)})"
+    across_ranges = Window.partitionBy(*group).orderBy("_range")
     handovers = (
         ranged.groupBy("_range", *group)
-        .agg(*exprs("count(*) AS size", f"max_by({value}, {struct_of(order)}) AS last"))
-        .selectExpr(
-            "_range", *group, f"sum(size) {across} - size AS _before", f"lag(last) {across} AS _last"
+        .agg(F.count("*").alias("size"), F.max_by(value, F.struct(*order)).alias("last"))
+        .select(
+            "_range",
+            *group,
+            (F.sum("size").over(across_ranges) - F.col("size")).alias("_before"),
+            F.lag("last").over(across_ranges).alias("_last"),
         )
-        .where("_before > 0")
+        .where(F.col("_before") > 0)
     )
+    within_range = Window.partitionBy(*group, "_range").orderBy(*order)
+    number = F.row_number().over(within_range)
+    previous = F.when(number == 1, F.col("_last")).otherwise(F.lag(value).over(within_range))
     # Only the first group of a range can have begun earlier: at most one row per partition.
-    return ranged.join(F.broadcast(handovers), ["_range", *group], "left").selectExpr(
+    return ranged.join(F.broadcast(handovers), ["_range", *group], "left").select(
         *rows.columns,
-        f"coalesce(_before, 0) + row_number() {within} AS position",
-        f"IF(row_number() {within} = 1, _last, lag({value}) {within}) AS previous",
+        (F.coalesce("_before", F.lit(0)) + number).alias("position"),
+        previous.alias("previous"),
     )
 
 
 def values_at_ranks(
-    rows: DataFrame, values: Sequence[str], ranks: Sequence[int]
-) -> list[list[Decimal]]:
-    """For each non-null amount, exactly the values at some ranks, the smallest having rank 1."""
+    rows: DataFrame, series: Sequence[Column], ranks: Sequence[int]
+) -> list[list[Decimal | None]]:
+    """For each series of non-null numbers, the exact values at some ranks; the smallest is 1st."""
     histogram = (
-        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (series, value)")
+        rows.select(F.posexplode(F.array(*series)).alias("series", "value"))
         .groupBy("series", "value")
         .count()
     )
-    ranked, totals = running_totals(histogram, ["series", "value"], {"reached": "count"})
-    wanted = f"{literal(totals['reached'] // len(values))} * series + rank"
+    ranked, totals = running_totals(histogram, ["series", "value"], {"reached": F.col("count")})
+    # All series are equally long and are ranked one after the other.
+    last_rank = F.col("reached") - F.col("series").cast("bigint") * (totals["reached"] // len(series))
     found = (
-        ranked.selectExpr("*", f"explode(array({literals(set(ranks))})) AS rank")
-        .where(f"{wanted} BETWEEN reached - count + 1 AND reached")
+        ranked.withColumn("rank", F.explode(F.lit(sorted(set(ranks)))))
+        .where(F.col("rank").between(last_rank - F.col("count") + 1, last_rank))
         .select("series", "rank", "value")
         .collect()
     )
-    by_rank = {(series, rank): value for series, rank, value in found}
-    return [[by_rank.get((series, rank)) for rank in ranks] for series in range(len(values))]
+    by_rank = {(number, rank): value for number, rank, value in found}
+    return [[by_rank.get((number, rank)) for rank in ranks] for number in range(len(series))]
 
 
 def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -111,5 +116,4 @@ def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
 
     Spark draws new range bounds on each evaluation, so the result is written down once.
     """
-    ranged = rows.repartitionByRange(*order)
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

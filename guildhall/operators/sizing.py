@@ -1,4 +1,9 @@
-"""Size checks that decide between a plan for small data and one for any size. None runs a job."""
+"""Size checks that choose between a plan for small data and a plan for any size.
+
+They read Spark's own statistics and run no job. PySpark has no public call for those, so this
+module asks the JVM. The yardstick is ``spark.sql.autoBroadcastJoinThreshold``: set it to -1 and
+every job plans as it would for huge tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +15,20 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to lie under ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if input_bytes(rows) <= limit:
-        return True
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= max(limit, 0)
+    """Whether the rows come from so little data that skew among them cannot hurt."""
+    return input_bytes(rows) <= _threshold(rows.sparkSession)
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast this side of a join of its own accord."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _threshold(table.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return spark._jconf.numShufflePartitions()
+
+
+def _threshold(spark: SparkSession) -> int:
+    return max(spark._jconf.autoBroadcastJoinThreshold(), 0)

@@ -5,15 +5,18 @@ of the staging table that went into it, so a stopped load can tell which steps a
 """
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.functions.dates import ORDER_PERIOD
-from guildhall.functions.expressions import any_null, exprs, labels_where, literal
+from guildhall.functions.columns import any_null, labels_where
+from guildhall.functions.dates import distinct_periods, order_period, stamp_literal
 from guildhall.functions.money import total
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.quality.preview import require_unambiguous
 from guildhall.schemas import (
@@ -45,12 +48,12 @@ REJECTED_ORDERS = StructType([*STAGED_ORDER, *layout(reasons=TEXT, load_dttm=STA
 
 def staging_table(warehouse: Warehouse) -> Table:
     """The staged orders of the latest load. Its properties describe that load."""
-    return warehouse.table("staged_orders", STAGED_ORDER)
+    return warehouse.side_table("load_staging", STAGED_ORDER)
 
 
 def rejects_table(warehouse: Warehouse) -> Table:
     """The staged orders of all loads that gave no fact because a natural key was incomplete."""
-    return warehouse.table("rejected_orders", REJECTED_ORDERS)
+    return warehouse.side_table("rejected_orders", REJECTED_ORDERS, month_column="load_dttm")
 
 
 def load_warehouse(
@@ -63,8 +66,12 @@ def load_warehouse(
     """Load a delivery into a warehouse, creating the warehouse if need be.
 
     A load is known by its time and its sources: asking for the latest one again only finishes it.
-    ``only_changed`` spares the stamps of rows that the delivery merely repeats. ``strict`` refuses
-    a delivery that disagrees with itself about a stored row, instead of picking a variant.
+
+    Args:
+        load_time: Stamps every row that the load writes.
+        only_changed: Spare the stamps of rows that the delivery merely repeats.
+        strict: Refuse a delivery that disagrees with itself about a stored row, as a database's
+            MERGE would, instead of picking a variant.
     """
     resume_load(warehouse)
     if staging_table(warehouse).properties.get("load") != _identify(delivery, load_time):
@@ -91,8 +98,14 @@ def stage_delivery(
     warehouse.create()
     if strict:
         require_unambiguous(delivery, warehouse.star())
-    load = _identify(delivery, load_time)
-    staging_table(warehouse).replace(staged_orders(delivery), load=load, only_changed=only_changed)
+    staging = staging_table(warehouse)
+    draft = staging.draft(staged_orders(delivery), periods=distinct_periods(order_period()))
+    staging.publish(
+        draft,
+        load=_identify(delivery, load_time),
+        only_changed=only_changed,
+        periods=sorted(draft.totals["periods"]),
+    )
 
 
 @scratch_scope()
@@ -110,7 +123,7 @@ def load_facts(warehouse: Warehouse) -> None:
     _merge_staged(warehouse, FACT)
 
 
-def _identify(delivery: Delivery, load_time: datetime) -> dict:
+def _identify(delivery: Delivery, load_time: datetime) -> dict[str, Any]:
     return {"load_time": load_time.isoformat(), "sources": [s.name for s in delivery.sources]}
 
 
@@ -130,8 +143,14 @@ def _merge_staged(warehouse: Warehouse, entity: Entity) -> None:
         winners = delivered_facts(staging.read(), warehouse.dimensions(), costly=False)
     else:
         winners = delivered_members(staging.read(), entity)
-    only_changed = staging.properties["only_changed"]
-    warehouse.merge(entity, winners, _load_time(staging), only_changed, staging_version=staging.version)
+    warehouse.merge(
+        entity,
+        winners,
+        _load_time(staging),
+        only_changed=staging.properties["only_changed"],
+        periods=staging.properties["periods"],
+        staging_version=staging.version,
+    )
 
 
 def _keep_rejects(warehouse: Warehouse) -> None:
@@ -139,14 +158,11 @@ def _keep_rejects(warehouse: Warehouse) -> None:
     if _is_loaded(warehouse, rejects):
         return
     reasons = labels_where({f"null_{d.name}_key": any_null(d.key) for d in DIMENSIONS})
-    rejected = (
-        staging.read()
-        .where(any_null(DIMENSION_KEYS))
-        .selectExpr(
-            "*", f"concat_ws(',', {reasons}) AS reasons", f"{literal(_load_time(staging))} AS load_dttm"
-        )
+    rejected = staging.read().where(any_null(DIMENSION_KEYS))
+    explained = rejected.withColumns(
+        {"reasons": F.concat_ws(",", reasons), "load_dttm": stamp_literal(_load_time(staging))}
     )
-    rejects.append(rejected, staging_version=staging.version)
+    rejects.append(explained, staging_version=staging.version)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -154,68 +170,81 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
 
     def summary(entity: Entity) -> DataFrame:
         table = warehouse[entity]
-        before = table.at(table.version - 1).read().selectExpr("false AS loaded")
-        return before.union(table.read().selectExpr("true AS loaded")).selectExpr(
-            f"{literal(entity.table)} AS table_name",
-            "count_if(NOT loaded) AS rows_before",
-            f"{literal(table.properties['updated'])} AS rows_updated",
-            f"{literal(table.properties['inserted'])} AS rows_inserted",
-            "count_if(loaded) AS rows_after",
+        before = table.at(table.version - 1).read().select(F.lit("before").alias("action"))
+        after = table.with_actions(since=table.version - 1).select("action")
+        action = F.col("action")
+        return before.unionByName(after).select(
+            F.lit(entity.table).alias("table_name"),
+            F.count_if(action == "before").alias("rows_before"),
+            F.count_if(action == "update").alias("rows_updated"),
+            F.count_if(action == "insert").alias("rows_inserted"),
+            F.count_if(action != "before").alias("rows_after"),
         )
 
-    return reduce(DataFrame.union, map(summary, ENTITIES))
+    return union_all(map(summary, ENTITIES))
 
 
 def load_summary_by_month(warehouse: Warehouse) -> DataFrame:
     """Per month of order creation, right after a load: what was staged and what became of it."""
-
-    def changes(entity: Entity) -> DataFrame:
-        return warehouse[entity].changes(since=warehouse[entity].version - 1)
-
-    new_customers = changes(CUSTOMER).where("action = 'insert'")
-    facts = look_up(
-        changes(FACT),
-        Lookup(warehouse[PRODUCT].read().select("product_id", "product_price"), ["product_id"]),
-        Lookup(new_customers.selectExpr("customer_id", "true AS newcomer"), ["customer_id"], "left"),
-        spread=["order_id"],
-    ).select("order_created_date", "action", "newcomer", "product_price")
+    facts, customers = warehouse[FACT], warehouse[CUSTOMER]
+    prices = Lookup(warehouse[PRODUCT].read().select(PRODUCT.id, "product_price"), [PRODUCT.id])
+    written = facts.with_actions(since=facts.version - 1).where(F.col("action") != "keep")
+    priced = look_up(written, prices, spread=[FACT.id])
     staged = staging_table(warehouse).read()
-    staged = staged.selectExpr("order_created_date", f"{any_null(DIMENSION_KEYS)} AS rejected")
-    measures = exprs(
-        "count(rejected) AS rows_staged",
-        "count_if(rejected) AS rows_rejected",
-        "count_if(action = 'update') AS facts_updated",
-        "count_if(action = 'insert') AS facts_inserted",
-        "count_if(newcomer) AS new_customer_facts",
-        total("IF(action = 'insert', product_price, NULL)") + " AS amount_added",
+    staged = staged.select("order_created_date", any_null(DIMENSION_KEYS).alias("rejected"))
+
+    inserted = F.col("action") == "insert"
+    of_new_customer = F.col(CUSTOMER.id) > customers.at(customers.version - 1).last_id
+    return (
+        staged.unionByName(priced, allowMissingColumns=True)
+        .groupBy(order_period().alias("report_period"))
+        .agg(
+            F.count("rejected").alias("rows_staged"),
+            F.count_if("rejected").alias("rows_rejected"),
+            F.count_if(F.col("action") == "update").alias("facts_updated"),
+            F.count_if(inserted).alias("facts_inserted"),
+            F.count_if(of_new_customer).alias("new_customer_facts"),
+            total(F.when(inserted, F.col("product_price"))).alias("amount_added"),
+        )
     )
-    events = staged.unionByName(facts, allowMissingColumns=True)
-    return events.groupBy(*exprs(f"{ORDER_PERIOD} AS report_period")).agg(*measures)
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Load all sources into a trial of the stored warehouse; return its facts by natural key."""
+def warehouse_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load all four sources into a trial of the stored warehouse, and return its facts.
+
+    Each fact is shown with the natural keys of its customer, craftsman and product, which are null
+    where it points to a deleted row. ``load_warehouse`` does the same to a lasting warehouse.
+    """
     warehouse = Warehouse.trial(spark, data_dir)
     load_warehouse(Delivery.from_folder(spark, data_dir), warehouse, load_time)
     star, parties = warehouse.star(), (CUSTOMER, CRAFTSMAN, PRODUCT)
     facts = star.facts_with(*(Lookup(star.dimension(d, d.key), [d.id], "left") for d in parties))
     keys = (column for party in parties for column in party.key)
-    return facts.selectExpr("order_id", *keys, *PROGRESS_COLUMNS, "load_dttm")
+    return facts.select("order_id", *keys, *PROGRESS_COLUMNS, "load_dttm")
 
 
 def warehouse_first_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Fill a new, empty warehouse from all sources; return its facts with their dimension rows."""
+    """Create an empty warehouse, fill it from all four sources, and return its orders.
+
+    Each written fact is shown with its written dimension rows, all under new surrogate ids.
+    """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
     load_warehouse(Delivery.from_folder(spark, data_dir), warehouse, load_time)
-    return warehouse.star().orders(*STAGED_ORDER.names).selectExpr(*STAGED_ORDER.names, "load_dttm")
+    return warehouse.star().orders(*STAGED_ORDER.names).select(*STAGED_ORDER.names, "load_dttm")
 
 
 def external_source_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load only the external source into a trial of the warehouse; show by month what it adds."""
+    """Load only the external source into a trial of the warehouse, and show by month what it adds.
+
+    A new source brings its whole history, so it also changes months that were long since reported.
+    Rows that it doesn't deliver stay untouched.
+    """
     warehouse = Warehouse.trial(spark, data_dir)
     load_warehouse(Delivery.from_folder(spark, data_dir).only(EXTERNAL), warehouse, load_time)
     return load_summary_by_month(warehouse)
@@ -224,7 +253,10 @@ def external_source_load(
 def warehouse_load_restart(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Rehearse a recovery: stop a load before the facts, resume it from disk, and count the rows."""
+    """Rehearse a recovery: stop a load before the facts, then resume it from what is stored.
+
+    Returns each table's row counts, which are those of a load that was never interrupted.
+    """
     stopped = Warehouse.trial(spark, data_dir)
     stage_delivery(Delivery.from_folder(spark, data_dir), stopped, load_time)
     load_dimensions(stopped)

@@ -38,9 +38,13 @@ def run_night(
 def nightly_load_and_report(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Report on a trial of the stored warehouse, run a night on it, and return the new report."""
+    """Run a whole night on a trial of the warehouse, and return the refreshed customer report.
+
+    The mart is first built from the stored tables, as yesterday would have left it. After the load
+    only the customer months that it touched are recomputed, yet the result equals a rebuild.
+    """
     warehouse = Warehouse.trial(spark, data_dir)
     mart = ReportMart(spark, warehouse.folder, CUSTOMER_REPORT)
     rebuild_report(mart, warehouse.star(), load_time.date())
     run_night(Delivery.from_folder(spark, data_dir), warehouse, [mart], load_time)
-    return mart.rows.read().select(*CUSTOMER_COLUMNS, "report_period", *KEY_FIGURES)
+    return mart.rows().select(*CUSTOMER_COLUMNS, "report_period", *KEY_FIGURES)

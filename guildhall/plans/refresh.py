@@ -7,30 +7,38 @@ again after a failure at any point is therefore harmless.
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import REFRESH_DATES, RUN_DATE, WATERMARK
-from guildhall.functions.dates import distinct_periods, in_periods, midnight, period_range
-from guildhall.functions.expressions import exprs, literal
+from guildhall.functions.dates import (
+    distinct_periods,
+    in_periods,
+    midnight,
+    period_range,
+    stamp_literal,
+)
 from guildhall.marts.delta import changed_orders
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT, KEY_FIGURES, Report
 from guildhall.marts.store import ReportMart
-from guildhall.operators.constraints import require_valid
 from guildhall.operators.frames import from_values
-from guildhall.operators.merge import label_actions
-from guildhall.schemas import DATE, LONG, layout
+from guildhall.schemas import DATE, LONG, TEXT, layout
+from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize_measured, scratch_scope
-from guildhall.warehouse.star import LATEST_DIMENSION_STAMP, Star
+from guildhall.warehouse.star import Star, latest_dimension_stamp
 
 
 @dataclass(frozen=True)
 class RefreshOutcome:
     """What one refresh found and did.
 
-    ``cells_new`` and ``cells_again`` count the dated cells that it computed for the first time or anew.
+    ``cells_new`` counts the dated cells that it computed for the first time, and ``cells_again``
+    those that were in the mart or its quarantine already.
     """
 
+    report: str
     run_date: date
     watermark_used: date
     watermark_logged: date
@@ -44,8 +52,9 @@ class RefreshOutcome:
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[RefreshOutcome]) -> DataFrame:
     """One row per refresh."""
-    types = {field.name: DATE if field.type is date else LONG for field in fields(RefreshOutcome)}
-    return from_values(spark, layout(**types), map(astuple, outcomes))
+    spark_types = {str: TEXT, date: DATE, int: LONG}
+    schema = layout(**{field.name: spark_types[field.type] for field in fields(RefreshOutcome)})
+    return from_values(spark, schema, map(astuple, outcomes))
 
 
 @scratch_scope()
@@ -55,13 +64,10 @@ def rebuild_report(mart: ReportMart, star: Star, run_date: date, as_of: date | N
     With ``as_of``, only the facts loaded by then are reported and that date is logged, so the next
     refresh takes over from there. The old mart stays until the new rows have passed their checks.
     """
-    report = mart.report
-    fresh = report.build(star.facts_until(as_of) if as_of else star)
-    changes = mart.stage(fresh, mart.cells(periods=[]))
-    require_valid(changes.rows.where("action = 'insert'"), ["id"], report.not_null)
-    mart.create(drop_existing=True)
-    mart.apply(changes)
-    mart.log_load(as_of or changes.totals["latest_stamp"] or run_date)
+    draft = mart.draft_rebuild(mart.report.build(star.facts_until(as_of) if as_of else star))
+    mart.clear_log()
+    mart.cells.publish(draft, due_entry=None)
+    mart.log_load(as_of or draft.totals["latest_stamp"] or run_date)
 
 
 def refresh_report(
@@ -70,7 +76,8 @@ def refresh_report(
     """Bring a mart up to date from what changed since its watermark, and log the load.
 
     The log gets the date of the latest dimension stamp among the changed orders, or the run date
-    if there are none. Rows stamped at ``including`` or later are read whatever the log says.
+    if there are none. Rows stamped at ``including`` or later are read whatever the log says. The
+    mart and its log are created if absent, and never dropped.
     """
     outcome = update_mart(mart, star, run_date, including)
     mart.log_load(outcome.watermark_logged)
@@ -85,50 +92,58 @@ def update_mart(
     report = mart.report
     mart.create()
     watermark = mart.watermark()
-    since = min(midnight(watermark), (including or datetime.max) - timedelta(microseconds=1))
-    if report.owner in star.retired:
-        retired = star.retired[report.owner].where(f"load_dttm > {literal(since)}")
-        if not retired.isEmpty():
-            mart.drop_owners(retired)
+    since = midnight(watermark)
+    if including:
+        since = min(since, including - timedelta(microseconds=1))
+    _drop_retired_owners(mart, star, since)
 
+    changed = changed_orders(star, since).groupBy(*report.cell)
     cells, delta = materialize_measured(
-        changed_orders(star, since)
-        .groupBy(*report.cell)
-        .agg(*exprs("count(*) AS orders", f"CAST(max({LATEST_DIMENSION_STAMP}) AS DATE) AS stamp")),
-        f"{distinct_periods()} AS periods",
-        "count(report_period) AS cells",
-        "sum(orders) AS orders",
-        "max(stamp) AS stamp",
+        changed.agg(F.count("*").alias("orders"), F.max(latest_dimension_stamp()).alias("stamp")),
+        periods=distinct_periods(),
+        dated_cells=F.count("report_period"),
+        orders=F.sum("orders"),
+        stamp=F.max("stamp").cast("date"),
     )
     if not delta["orders"]:
-        return RefreshOutcome(run_date, watermark, watermark_logged=run_date)
+        return RefreshOutcome(report.name, run_date, watermark, watermark_logged=run_date)
 
     fresh = report.build(star.within(cells.select(*report.cell), delta["periods"]))
-    changes = mart.stage(fresh, mart.cells(delta["periods"]))
-    mart.apply(changes, next_entry={"after": mart.log.version, "date": delta["stamp"].isoformat()})
+    draft = mart.draft_merge(fresh, delta["periods"])
+    due_entry = {"id": mart.loads_logged + 1, "date": delta["stamp"].isoformat()}
+    mart.cells.publish(draft, due_entry=due_entry)
     return RefreshOutcome(
+        report.name,
         run_date,
         watermark,
         watermark_logged=delta["stamp"],
         delta_orders=delta["orders"],
-        cells_new=delta["cells"] - changes.totals["known_cells"],
-        cells_again=changes.totals["known_cells"],
-        rows_inserted=changes.totals["inserted"],
-        rows_updated=changes.totals["updated"],
-        rows_quarantined=changes.totals["quarantined"],
+        cells_new=delta["dated_cells"] - draft.totals["recomputed"],
+        cells_again=draft.totals["recomputed"],
+        rows_inserted=draft.totals["inserted"],
+        rows_updated=draft.totals["updated"],
+        rows_quarantined=draft.totals["quarantined"],
     )
 
 
+def _drop_retired_owners(mart: ReportMart, star: Star, since: datetime) -> None:
+    """Remove the cells of merged twins. Their orders come back under the surviving id."""
+    if (merged_ids := star.retired.get(mart.report.owner)) is not None:
+        retired = merged_ids.where(F.col("load_dttm") > stamp_literal(since))
+        if not retired.isEmpty():
+            mart.drop_owners(retired)
+
+
 def resume_refresh(mart: ReportMart) -> bool:
     """Write the log entry of a refresh that stopped just before it, without recomputing anything.
 
     Returns whether there was such a refresh. One that stopped earlier must simply be run again.
     """
-    entry, other = (table.properties.get("next_entry") for table in (mart.rows, mart.quarantine))
-    unlogged = entry is not None and entry == other and entry["after"] == mart.log.version
-    if unlogged:
-        mart.log_load(date.fromisoformat(entry["date"]))
-    return unlogged
+    due_entry = mart.cells.properties.get("due_entry")
+    if due_entry is None or due_entry["id"] != mart.loads_logged + 1:
+        return False
+    mart.log_load(date.fromisoformat(due_entry["date"]))
+    return True
 
 
 @scratch_scope()
@@ -136,50 +151,89 @@ def restate_report(mart: ReportMart, star: Star, first: str, last: str) -> None:
     """Recompute the periods from ``first`` to ``last`` (yyyy-MM). Others and the log stay as is."""
     periods = period_range(first, last)
     fresh = mart.report.build(star.where(in_periods(periods)))
-    mart.apply(mart.stage(fresh, mart.cells(periods), drop_stale=True))
+    mart.cells.publish(mart.draft_merge(fresh, periods, drop_stale=True))
+
 
+def _mart_as_of(star: Star, report: Report, watermark: date) -> ReportMart:
+    """A trial mart in the state in which a refresh up to the watermark would have left it."""
+    mart = ReportMart.trial(star.facts.sparkSession, report)
+    rebuild_report(mart, star, watermark, as_of=watermark)
+    return mart
 
-def _replay_refresh(spark: SparkSession, data_dir: str, report: Report, watermark: date) -> DataFrame:
-    star, mart = Star.read(spark, data_dir), ReportMart.trial(spark, report)
-    rebuild_report(mart, star, RUN_DATE, as_of=watermark)
-    rebuilt = mart.rows.version
+
+def _trial_refresh(star: Star, report: Report, watermark: date) -> DataFrame:
+    mart = _mart_as_of(star, report, watermark)
+    start = mart.cells.version
     refresh_report(mart, star, RUN_DATE)
-    return label_actions(mart.rows.read(), mart.rows.changes(since=rebuilt), "id")
+    return mart.rows_with_actions(since=start)
 
 
 def customer_report_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the customer mart and its log anew from the whole warehouse, and return the mart."""
+    """Create the monthly customer mart and its log from the whole warehouse, and return the mart.
+
+    This is how a mart is started, or started over after its rules have changed. Rows that lack a
+    required value go to the quarantine instead.
+    """
     mart = ReportMart.trial(spark, CUSTOMER_REPORT)
     rebuild_report(mart, Star.read(spark, data_dir), RUN_DATE)
-    return mart.rows.read()
+    return mart.rows()
 
 
 def customer_report_refresh(
     spark: SparkSession, data_dir: str, watermark: date = WATERMARK
 ) -> DataFrame:
-    """Build the customer mart as of a watermark, refresh it, and show what befell each row."""
-    return _replay_refresh(spark, data_dir, CUSTOMER_REPORT, watermark)
+    """Store the customer mart as of a watermark, refresh it from what changed since, and return it.
+
+    Only the customer months with a changed order are recomputed, yet the result equals a rebuild.
+    Each row's ``action`` is 'insert', 'update' or 'keep'.
+    """
+    return _trial_refresh(Star.read(spark, data_dir), CUSTOMER_REPORT, watermark)
 
 
 def craftsman_report_refresh(
     spark: SparkSession, data_dir: str, watermark: date = WATERMARK
 ) -> DataFrame:
-    """Build the craftsman mart as of a watermark, refresh it, and show what befell each row."""
-    return _replay_refresh(spark, data_dir, CRAFTSMAN_REPORT, watermark).drop("id", "load_dttm")
+    """Store the craftsman mart as of a watermark, refresh it from what changed since, and return it.
+
+    It has its own load log. Unlike the customer mart it admits null attributes, since a craftsman
+    has earned their money whether or not their address is known. Each row has its ``action``.
+    """
+    refreshed = _trial_refresh(Star.read(spark, data_dir), CRAFTSMAN_REPORT, watermark)
+    return refreshed.drop("id", "load_dttm")
+
+
+def report_refresh_status(
+    spark: SparkSession, data_dir: str, watermark: date = WATERMARK
+) -> DataFrame:
+    """Refresh both marts from a watermark, and return the status row that each run gives monitoring.
+
+    It has the watermarks used and logged, the size of the delta, and the rows written or refused.
+    """
+    star = Star.read(spark, data_dir)
+
+    def refresh(report: Report) -> RefreshOutcome:
+        return refresh_report(_mart_as_of(star, report, watermark), star, RUN_DATE)
+
+    steps = (partial(refresh, report) for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT))
+    return outcome_table(spark, concurrently(spark, steps))
 
 
 def customer_report_refresh_restart(
     spark: SparkSession, data_dir: str, watermark: date = WATERMARK
 ) -> DataFrame:
-    """Rehearse a recovery: stop a refresh before its log entry, resume it, and read the mart back."""
-    star, stopped = Star.read(spark, data_dir), ReportMart.trial(spark, CUSTOMER_REPORT)
-    rebuild_report(stopped, star, RUN_DATE, as_of=watermark)
-    outcome = update_mart(stopped, star, RUN_DATE)
+    """Rehearse a recovery: stop a refresh before its log entry, then resume it from what is stored.
+
+    Returns the mart's key figures as read back. No row is doubled or changes its id, and the log
+    gains exactly one entry.
+    """
+    star = Star.read(spark, data_dir)
+    stopped = _mart_as_of(star, CUSTOMER_REPORT, watermark)
+    update_mart(stopped, star, RUN_DATE)
 
     reopened = ReportMart(spark, stopped.folder, CUSTOMER_REPORT)
     if not resume_refresh(reopened):
-        refresh_report(reopened, star, outcome.run_date)
-    return reopened.rows.read().select("id", *CUSTOMER_REPORT.cell, *KEY_FIGURES)
+        refresh_report(reopened, star, RUN_DATE)
+    return reopened.rows().select("id", *CUSTOMER_REPORT.cell, *KEY_FIGURES)
 
 
 def report_load_log_history(
@@ -188,7 +242,7 @@ def report_load_log_history(
     """Refresh an empty customer mart on successive dates, and show how the watermark moves.
 
     Each run sees the rows stamped before its date. The log holds dates, not times, so a run reads
-    the last loaded day again.
+    the last loaded day again; ``cells_again`` includes that repeated work.
     """
     star, mart = Star.read(spark, data_dir), ReportMart.trial(spark, CUSTOMER_REPORT)
     outcomes = [refresh_report(mart, star.before(day), day) for day in run_dates]
@@ -204,10 +258,14 @@ def report_period_restate(
     last: str = "2024-03",
     built_on: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Build the customer mart as of an old date, restate some months, and return all of it."""
+    """Store the customer mart as of an old date, recompute a range of months, and return all of it.
+
+    This corrects closed months on demand. The other months stay as they were, even if outdated, and
+    so does the watermark. ``restated`` marks the rows in the range.
+    """
     star = Star.read(spark, data_dir)
     mart = ReportMart.trial(spark, CUSTOMER_REPORT, partition_above=0)
     rebuild_report(mart, star, built_on, as_of=built_on)
     restate_report(mart, star, first, last)
-    restated = f"{in_periods(period_range(first, last))} AS restated"
-    return mart.rows.read().selectExpr(*CUSTOMER_REPORT.cell, *KEY_FIGURES, restated)
+    restated = F.col("report_period").between(first, last).alias("restated")
+    return mart.rows().select(*CUSTOMER_REPORT.cell, *KEY_FIGURES, restated)

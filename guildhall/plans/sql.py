@@ -109,6 +109,35 @@ CRAFTSMAN_REPORT_REFRESH = _with_actions(
     "craftsman",
 )
 
+
+def _refresh_status(owner: str, refreshed: str) -> str:
+    cell = f"SELECT DISTINCT {owner}_id, report_period"
+    changed = f"({ORDERS}) WHERE any_stamp > {WATERMARK}"
+    dated_cells = f"{cell} FROM {changed} AND report_period IS NOT NULL"
+    return f"""
+    SELECT *, (SELECT count(*) FROM ({cell} FROM {changed})) - rows_inserted - rows_updated
+              AS rows_quarantined
+    FROM (
+        SELECT '{owner}_report' AS report, DATE '2025-01-01' AS run_date,
+               DATE '2024-12-01' AS watermark_used,
+               coalesce(max(dimension_stamp)::DATE, DATE '2025-01-01') AS watermark_logged,
+               count(*) AS delta_orders,
+               (SELECT count(*) FROM ({dated_cells} EXCEPT {cell} FROM ({EARLIER_ORDERS}))) AS cells_new,
+               (SELECT count(*) FROM ({dated_cells} INTERSECT {cell} FROM ({EARLIER_ORDERS})))
+                   AS cells_again,
+               (SELECT count(*) FROM ({refreshed}) WHERE action = 'insert') AS rows_inserted,
+               (SELECT count(*) FROM ({refreshed}) WHERE action = 'update') AS rows_updated
+        FROM {changed}
+    )
+    """
+
+
+REPORT_REFRESH_STATUS = f"""
+{_refresh_status("customer", REFRESHED_CUSTOMER_MART)}
+UNION ALL
+{_refresh_status("craftsman", CRAFTSMAN_REPORT_REFRESH)}
+"""
+
 _KEY_FIGURES = "report_period, count_order, count_order_done, customer_money"
 
 CUSTOMER_KEY_FIGURES = f"SELECT customer_id, {_KEY_FIGURES} FROM ({CUSTOMER_MART})"

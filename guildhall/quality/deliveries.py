@@ -1,190 +1,151 @@
-"""Judging a delivery by itself: what is in it, and which of its orders a load would lose."""
+"""Judging a delivery by itself: which of its orders a load would lose, and where every row goes."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegerType, StructField
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import any_null, exprs, labels_where, literal, literals
+from guildhall.functions.columns import all_of, any_null, labels_where, named, sum_where
 from guildhall.functions.money import total
-from guildhall.operators.frames import from_values
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup
-from guildhall.schemas import DATE, DIMENSION_KEYS, DIMENSIONS, LONG, STAGED_ORDER, TEXT, layout
-from guildhall.sources.delivery import SOURCE_TABLES, Delivery, Source
-from guildhall.sources.staging import link_orders
+from guildhall.schemas import DIMENSION_KEYS, DIMENSIONS, STAGED_ORDER
+from guildhall.sources.delivery import SOURCE_TABLES, Delivery, Link, Source
+from guildhall.sources.staging import link_orders, per_source
 from guildhall.storage.table import publish
 
 
-def _null_key_tests(columns: Sequence[str]) -> dict[str, str]:
+def rejected_orders(delivery: Delivery) -> DataFrame:
+    """Per source, order id and reason, the number of raw rows that a load would drop.
+
+    A row is lost if it lacks a partner in its source, or if, with all its partners, one of the
+    three natural keys is incomplete.
+    """
+    reasons = per_source(delivery, _rejection_reasons)
+    return reasons.groupBy("source", "order_id", "reason").agg(F.sum("copies").alias("order_rows"))
+
+
+def _null_key_tests(columns: Collection[str]) -> dict[str, Column]:
     """For each natural key among the columns, the reason and the test for its being incomplete."""
     present = (dimension for dimension in DIMENSIONS if set(dimension.key) <= set(columns))
     return {f"null_{dimension.name}_key": any_null(dimension.key) for dimension in present}
 
 
-def _rejected(delivery: Delivery, source: Source) -> DataFrame:
-    own = _null_key_tests(SOURCE_TABLES[source.orders].names)
-    orders = delivery[source.orders].selectExpr(
-        "order_id",
-        *(column for link in source.links for column in link.on),
-        *(f"{test} AS {reason}" for reason, test in own.items()),
+def _partner_flags(delivery: Delivery, link: Link) -> Lookup:
+    """A linked table folded to one row of flags per id, so that it multiplies no order row."""
+    tests = _null_key_tests(SOURCE_TABLES[link.table].names)
+    flags = delivery[link.table].groupBy(*link.on).agg(
+        *(F.bool_or(test).alias(reason) for reason, test in tests.items())
     )
-    # Partners are folded to one row of flags per id, so that no order row is counted twice.
-    lookups = []
-    for link in source.links:
-        tests = _null_key_tests(SOURCE_TABLES[link.table].names)
-        flags = exprs(*(f"bool_or({test}) AS {reason}" for reason, test in tests.items()))
-        partners = delivery[link.table].groupBy(*link.on).agg(*flags)
-        lookups.append(Lookup(partners.selectExpr("*", f"true AS has_{link.partner}"), link.on, "left"))
-
-    missing = {f"no_{link.partner}": f"has_{link.partner} IS NULL" for link in source.links}
-    linked = [f"has_{link.partner}" for link in source.links]
-    keyless = {reason: " AND ".join([reason, *linked]) for reason in _null_key_tests(DIMENSION_KEYS)}
-    return link_orders(orders, lookups).selectExpr(
-        f"{literal(source.name)} AS source",
+    return Lookup(flags.withColumn(f"has_{link.partner}", F.lit(True)), link.on, "left")
+
+
+def _rejection_reasons(delivery: Delivery, source: Source) -> DataFrame:
+    link_ids = (name for link in source.links for name in link.on)
+    own_tests = _null_key_tests(SOURCE_TABLES[source.orders].names)
+    orders = delivery[source.orders].select("order_id", *link_ids, *named(own_tests))
+    linked = link_orders(orders, [_partner_flags(delivery, link) for link in source.links])
+
+    found = {link.partner: F.isnotnull(f"has_{link.partner}") for link in source.links}
+    reasons = {f"no_{partner}": ~is_found for partner, is_found in found.items()}
+    for dimension in DIMENSIONS:
+        reason = f"null_{dimension.name}_key"
+        reasons[reason] = all_of([F.col(reason), *found.values()])
+    return linked.select(
+        F.lit(source.name).alias("source"),
         "order_id",
-        f"explode({labels_where(missing | keyless)}) AS reason",
+        F.explode(labels_where(reasons)).alias("reason"),
         "copies",
     )
 
 
-def rejected_orders(delivery: Delivery) -> DataFrame:
-    """Per source, order id and reason, the raw rows that a load would drop.
-
-    A row is lost if it lacks a partner in its source, or if, with all its partners, one of the
-    three natural keys is incomplete.
-    """
-    reasons = reduce(DataFrame.union, (_rejected(delivery, source) for source in delivery.sources))
-    return reasons.groupBy("source", "order_id", "reason").agg(*exprs("sum(copies) AS order_rows"))
-
-
-def _traced(delivery: Delivery, source: Source) -> DataFrame:
-    """A source's orders with their partners, orphans included, and the ``rows`` behind each."""
-    lookups = [
-        Lookup(
-            delivery[link.table]
-            .groupBy(*SOURCE_TABLES[link.table].names)
-            .agg(*exprs(f"count(*) AS {link.partner}_copies")),
-            link.on,
-            "left",
-        )
-        for link in source.links
-    ]
-    joined = " * ".join(["copies", *(f"{link.partner}_copies" for link in source.links)])
-    return link_orders(delivery[source.orders], lookups).selectExpr(
-        f"{literal(source.name)} AS source",
-        *STAGED_ORDER.names,
-        f"{joined} IS NULL AS orphan",
-        f"coalesce({joined}, copies) AS rows",
-    )
-
-
 def reconcile_delivery(delivery: Delivery) -> DataFrame:
     """Per source, follow the order rows from the raw table to those that can be loaded.
 
     A row that several sources deliver is credited to the first and counted as shared in the rest.
     """
-    names = [source.name for source in delivery.sources]
-    per_source = ", ".join(f"sum(IF(source = {literal(name)}, rows, 0))" for name in names)
-    distinct_rows = (
-        reduce(DataFrame.union, (_traced(delivery, source) for source in delivery.sources))
-        .groupBy("orphan", *STAGED_ORDER.names)
-        .agg(*exprs(f"array({per_source}) AS counts"))
-        .selectExpr("*", "posexplode(counts) AS (position, rows)")
-        .where("rows > 0")
-        .selectExpr(
-            f"array({literals(names)})[position] AS source",
-            f"""CASE WHEN orphan THEN 'orphan'
-                     WHEN array_max(slice(counts, 1, position)) > 0 THEN 'shared'
-                     WHEN {any_null(DIMENSION_KEYS)} THEN 'null_key'
-                     ELSE 'loadable' END AS fate""",
-            "rows",
-            "product_price",
+    fate = F.col("fate")
+    is_joined = ~fate.isin("raw", "orphan")
+    counted = [_fates(delivery), per_source(delivery, _raw_count)]
+    return (
+        union_all(counted, fill_missing=True)
+        .groupBy("source")
+        .agg(
+            sum_where(fate == "raw", "rows").alias("raw_rows"),
+            sum_where(fate == "orphan", "rows").alias("orphan_rows"),
+            sum_where(is_joined, "rows").alias("joined_rows"),
+            F.count_if(is_joined).alias("distinct_rows"),
+            F.count_if(fate == "shared").alias("shared_rows"),
+            F.count_if(fate == "null_key").alias("null_key_rows"),
+            F.count_if(fate == "loadable").alias("loadable_rows"),
+            total(F.when(fate == "loadable", F.col("product_price"))).alias("loadable_amount"),
         )
     )
-    raw_counts = (
-        delivery[source.orders].selectExpr(literal(source.name), "'raw'", "count(*)", "NULL")
-        for source in delivery.sources
-    )
-    joined = "fate NOT IN ('raw', 'orphan')"
-    measures = exprs(
-        "sum(IF(fate = 'raw', rows, 0)) AS raw_rows",
-        "sum(IF(fate = 'orphan', rows, 0)) AS orphan_rows",
-        f"sum(IF({joined}, rows, 0)) AS joined_rows",
-        f"count_if({joined}) AS distinct_rows",
-        *(f"count_if(fate = '{fate}') AS {fate}_rows" for fate in ("shared", "null_key", "loadable")),
-        total("IF(fate = 'loadable', product_price, NULL)") + " AS loadable_amount",
-    )
-    return reduce(DataFrame.union, raw_counts, distinct_rows).groupBy("source").agg(*measures)
 
 
-def _profile_cell(column_no: int, field: StructField) -> str:
-    """A column's value in a struct that all columns share. Only prices need turning into text."""
-    slot = {LONG: "number", DATE: "day"}.get(field.dataType, "text")
-    slots = {"text": "STRING", "number": "BIGINT", "day": "DATE"}
-    values = (f"CAST({field.name if s == slot else 'NULL'} AS {t}) AS {s}" for s, t in slots.items())
-    return f"struct({column_no} AS column_no, {', '.join(values)})"
+def _raw_count(delivery: Delivery, source: Source) -> DataFrame:
+    return delivery[source.orders].select(
+        F.lit(source.name).alias("source"), F.lit("raw").alias("fate"), F.count("*").alias("rows")
+    )
 
 
-def profile_columns(delivery: Delivery) -> DataFrame:
-    """Exact null and distinct counts of every source column, with text and date statistics.
+def _traced(delivery: Delivery, source: Source) -> DataFrame:
+    """A source's orders with their partners, orphans included, and the ``rows`` behind each.
 
-    All columns are unpivoted into one table of values, so each table is read and shuffled once.
+    Repeated partners are counted rather than joined, and their counts multiplied.
     """
-    columns = [(table, field) for table, schema in SOURCE_TABLES.items() for field in schema]
-
-    def values(table: str) -> DataFrame:
-        cells = (_profile_cell(n, field) for n, (owner, field) in enumerate(columns) if owner == table)
-        return delivery[table].selectExpr(f"inline(array({', '.join(cells)}))")
-
-    missing = "text IS NULL AND number IS NULL AND day IS NULL"
-    statistics = (
-        reduce(DataFrame.union, map(values, SOURCE_TABLES))
-        .groupBy("column_no", "text", "number", "day")
-        .count()
-        .groupBy("column_no")
-        .agg(
-            *exprs(
-                "sum(count) AS row_count",
-                f"sum(count) FILTER (WHERE {missing}) AS null_count",
-                f"count_if(NOT ({missing})) AS distinct_count",
-                "sum(count) FILTER (WHERE trim(text) = '') AS blank_count",
-                "sum(count) FILTER (WHERE trim(text) NOT IN ('', text)) AS padded_count",
-                "max(char_length(text)) AS max_length",
-                "min(day) AS min_date",
-                "max(day) AS max_date",
-            )
-        )
+    lookups, joined_rows = [], F.col("copies")
+    for link in source.links:
+        copies = f"{link.partner}_copies"
+        variants = delivery[link.table].groupBy(*SOURCE_TABLES[link.table].names)
+        lookups.append(Lookup(variants.agg(F.count("*").alias(copies)), link.on, "left"))
+        joined_rows *= F.col(copies)
+    return link_orders(delivery[source.orders], lookups).select(
+        F.lit(source.name).alias("source"),
+        *STAGED_ORDER.names,
+        joined_rows.isNull().alias("orphan"),
+        F.coalesce(joined_rows, "copies").alias("rows"),
     )
-    declared = from_values(
-        statistics.sparkSession,
-        layout(column_no=IntegerType(), table_name=TEXT, column_name=TEXT, is_text=BooleanType()),
-        ((n, table, field.name, field.dataType == TEXT) for n, (table, field) in enumerate(columns)),
+
+
+def _fates(delivery: Delivery) -> DataFrame:
+    """Each distinct row of each source, with its ``fate`` and the number of its ``rows``."""
+    names = [source.name for source in delivery.sources]
+    rows_per_source = F.array(*(sum_where(F.col("source") == name, "rows") for name in names))
+    in_earlier_source = F.array_max(F.slice("counts", 1, F.col("position"))) > 0
+    fate = (
+        F.when(F.col("orphan"), "orphan")
+        .when(in_earlier_source, "shared")
+        .when(any_null(DIMENSION_KEYS), "null_key")
+        .otherwise("loadable")
     )
-    return declared.join(statistics, "column_no", "left").selectExpr(
-        "table_name",
-        "column_name",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
-        *(f"IF(is_text, coalesce({name}, 0), NULL) AS {name}" for name in ("blank_count", "padded_count")),
-        "IF(is_text, max_length, NULL) AS max_length",
-        "min_date",
-        "max_date",
+    return (
+        per_source(delivery, _traced)
+        .groupBy("orphan", *STAGED_ORDER.names)
+        .agg(rows_per_source.alias("counts"))
+        .select("*", F.posexplode("counts").alias("position", "rows"))
+        .where(F.col("rows") > 0)
+        .select(F.get(F.lit(names), "position").alias("source"), fate.alias("fate"), "rows", "product_price")
     )
 
 
 def rejected_source_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the source orders that a load would lose, each with its reasons."""
+    """Store and return the source orders that a load would silently lose, with the reasons.
+
+    The reasons are 'no_listing', 'no_craftsman' and 'no_customer' for a broken link within the
+    source, and 'null_<entity>_key' for an incomplete natural key. The list is what goes back to
+    the sources' owners.
+    """
     rejected = rejected_orders(Delivery.from_folder(spark, data_dir))
     return publish(rejected, "rejected_source_orders", output_dir)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every order row that each source delivered."""
-    return reconcile_delivery(Delivery.from_folder(spark, data_dir))
-
+    """Account for every order row that each source delivered.
 
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the eight source tables."""
-    return profile_columns(Delivery.from_folder(spark, data_dir))
+    Of the raw rows some are orphans and the others are joined. Of the distinct joined rows, each is
+    shared with an earlier source, lacks a key, or is loadable.
+    """
+    return reconcile_delivery(Delivery.from_folder(spark, data_dir))

@@ -1,137 +1,157 @@
-"""Comparing a delivery with the warehouse, to see what loading it would do and what it would miss."""
+"""Comparing a delivery with the warehouse, to see what loading it would do and what it would miss.
+
+Several checks treat craftsmen, products and customers alike. They bring all three into one *member*
+layout, so that the sources are joined once rather than once per dimension.
+"""
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import SOURCES_COMPLETE_SINCE
-from guildhall.functions.expressions import (
-    exprs,
-    literal,
-    literals,
-    none_null,
-    nulls_last,
-    struct_of,
-)
+from guildhall.functions.columns import none_null, smallest
+from guildhall.functions.dates import date_literal
 from guildhall.operators.constraints import ConstraintError
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import DIMENSION_KEYS, DIMENSIONS, FACT, STATUSES, Entity
-from guildhall.sources.delivery import Delivery
-from guildhall.sources.staging import delivered_orders, source_orders, staged_orders
+from guildhall.sources.delivery import Delivery, Source
+from guildhall.sources.staging import delivered_orders, per_source, source_orders
 from guildhall.warehouse.facts import delivered_facts, resolve_ids
 from guildhall.warehouse.star import Star, read_dimensions
 
-# Craftsmen, products and customers are handled in one pass as "members" with these columns.
-_MEMBER_KEY = {"key_name": "STRING", "key_detail": "STRING", "key_price": "DECIMAL(12, 2)"}
-_MEMBER_ATTRIBUTES = {"text_attribute": "STRING", "date_attribute": "DATE"}
-_MEMBER = ["table_name", *_MEMBER_KEY]
-_MEMBER_SOURCES = [column for dimension in DIMENSIONS for column in dimension.columns]
-
-
-def _member_fields(dimension: Entity) -> list[str]:
-    fields = [f"{literal(dimension.table)} AS table_name", f"{none_null(dimension.key)} AS keyed"]
-    for slots, columns in ((_MEMBER_KEY, dimension.key), (_MEMBER_ATTRIBUTES, dimension.attributes)):
-        filled = dict(zip(slots, columns))
-        fields += [f"CAST({filled.get(name, 'NULL')} AS {to}) AS {name}" for name, to in slots.items()]
-    return fields
-
-
-def _members_of(orders: DataFrame) -> DataFrame:
-    """The three members of each order, if their keys are complete."""
-    members = ", ".join(struct_of(_member_fields(dimension)) for dimension in DIMENSIONS)
-    return orders.selectExpr(f"inline(array({members}))").where("keyed")
+# A dimension's key and attribute columns fill these slots in order; the rest are null.
+_KEY_SLOTS = {"key_name": "string", "key_detail": "string", "key_price": "decimal(12, 2)"}
+_ATTRIBUTE_SLOTS = {"text_attribute": "string", "date_attribute": "date"}
+_MEMBER = ["table_name", *_KEY_SLOTS]
+_MEMBER_COLUMNS = [name for dimension in DIMENSIONS for name in dimension.columns]
+
+
+class _Members:
+    """Turns orders and dimensions into members. Those with an incomplete key are left out."""
+
+    def __init__(self):
+        self._structs = {dimension: self._struct(dimension) for dimension in DIMENSIONS}
+
+    @staticmethod
+    def _struct(dimension: Entity) -> Column:
+        fields = [F.lit(dimension.table).alias("table_name"), none_null(dimension.key).alias("keyed")]
+        for slots, columns in ((_KEY_SLOTS, dimension.key), (_ATTRIBUTE_SLOTS, dimension.attributes)):
+            for slot, column in zip_longest(slots, columns):
+                value = F.col(column) if column else F.lit(None).cast(slots[slot])
+                fields.append(value.alias(slot))
+        return F.struct(*fields)
+
+    def of_orders(self, orders: DataFrame) -> DataFrame:
+        """The three members of each order."""
+        return orders.select(F.inline(F.array(*self._structs.values()))).where("keyed")
+
+    def stored(self, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
+        """All dimension rows, with their ``row_id``."""
+        tables = (
+            rows.select(self._structs[dimension].alias("member"), F.col(dimension.id).alias("row_id"))
+            for dimension, rows in dimensions.items()
+        )
+        return union_all(tables).select("member.*", "row_id").where("keyed")
 
 
-def _stored_members(dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
-    """All dimension rows with a complete key, and their ``row_id``."""
-    tables = (rows.selectExpr(*_member_fields(d), f"{d.id} AS row_id") for d, rows in dimensions.items())
-    return reduce(DataFrame.union, tables).where("keyed")
+def _per_table(values: Mapping[Entity, str | list[str]]) -> Column:
+    """The value that goes with a member's ``table_name``."""
+    entries = (F.lit(item) for dimension, value in values.items() for item in (dimension.table, value))
+    return F.create_map(*entries)[F.col("table_name")]
 
 
 def key_conflicts(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
-    """The natural keys delivered in several variants, and what a plain SQL MERGE would make of each.
-
-    It would fail on a stored key, and insert every variant of a new one.
-    """
-    variants = _members_of(delivered_orders(delivery, _MEMBER_SOURCES)).distinct()
+    """The natural keys delivered in several variants, and what a plain SQL MERGE would make of each."""
+    members = _Members()
+    variants = members.of_orders(delivered_orders(delivery, _MEMBER_COLUMNS)).distinct()
+    effect = F.when(F.col("stored_rows") > 0, "merge_error").otherwise("duplicate_insert")
     return (
-        variants.unionByName(_stored_members(dimensions), allowMissingColumns=True)
+        variants.unionByName(members.stored(dimensions), allowMissingColumns=True)
         .groupBy(*_MEMBER)
-        .agg(*exprs("count_if(row_id IS NULL) AS variants", "count(row_id) AS stored_rows"))
-        .where("variants > 1")
-        .selectExpr("*", "IF(stored_rows > 0, 'merge_error', 'duplicate_insert') AS effect")
+        .agg(F.count_if(F.isnull("row_id")).alias("variants"), F.count("row_id").alias("stored_rows"))
+        .where(F.col("variants") > 1)
+        .withColumn("effect", effect)
     )
 
 
 def require_unambiguous(delivery: Delivery, star: Star) -> None:
     """Fail if the delivery has more than one variant of a stored dimension row or fact."""
-    if conflicts := key_conflicts(delivery, star.dimensions).where("stored_rows > 0").count():
+    if conflicts := key_conflicts(delivery, star.dimensions).where(F.col("stored_rows") > 0).count():
         raise ConstraintError(f"{conflicts} stored keys are delivered with conflicting attributes")
-    versions = resolve_ids(staged_orders(delivery), star.dimensions).select(*FACT.columns).distinct()
-    disputed = versions.groupBy(*FACT.key).count().where("count > 1")
-    if conflicts := star.facts_with(Lookup(disputed, FACT.key, "left_semi")).count():
+    resolved = resolve_ids(delivered_orders(delivery), star.dimensions)
+    versions = resolved.select(*FACT.columns).distinct().groupBy(*FACT.key).count()
+    disputed = Lookup(versions.where(F.col("count") > 1), FACT.key, "left_semi")
+    if conflicts := star.facts_with(disputed).count():
         raise ConstraintError(f"{conflicts} stored facts are delivered in conflicting versions")
 
 
 def attribute_changes(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
     """The old and new value, as text, of each dimension attribute that a load would change."""
-    winners = (
-        _members_of(delivered_orders(delivery, _MEMBER_SOURCES))
-        .groupBy(*_MEMBER)
-        .agg(*exprs(f"min({struct_of(nulls_last(_MEMBER_ATTRIBUTES))}) AS winner"))
-    )
-    compared = look_up(
-        _stored_members(dimensions), Lookup(winners, _MEMBER, nulls_match=True), spread=["row_id"]
-    )
-    pairs = ", ".join(
-        f"struct(string({name}) AS old_value, string(winner.{name}) AS new_value)"
-        for name in _MEMBER_ATTRIBUTES
+    members = _Members()
+    delivered = members.of_orders(delivered_orders(delivery, _MEMBER_COLUMNS))
+    winners = delivered.groupBy(*_MEMBER).agg(smallest(_ATTRIBUTE_SLOTS).alias("winner"))
+    # People have no ``key_price``, so nulls must match here.
+    winner = Lookup(winners, _MEMBER, nulls_match=True)
+    compared = look_up(members.stored(dimensions), winner, spread=["row_id"])
+
+    pairs = (
+        F.struct(
+            F.lit(position).alias("position"),
+            F.col(slot).cast("string").alias("old_value"),
+            F.col("winner")[slot].cast("string").alias("new_value"),
+        )
+        for position, slot in enumerate(_ATTRIBUTE_SLOTS)
     )
-    names = ", ".join(f"{literal(d.table)}, array({literals(d.attributes)})" for d in DIMENSIONS)
+    names = _per_table({dimension: list(dimension.attributes) for dimension in DIMENSIONS})
     return (
-        compared.selectExpr("table_name", "row_id", f"posexplode(array({pairs})) AS (slot, change)")
-        .where("NOT (change.old_value <=> change.new_value)")
-        .selectExpr("table_name", "row_id", f"map({names})[table_name][slot] AS column_name", "change.*")
+        compared.select("table_name", "row_id", F.inline(F.array(*pairs)))
+        .where(~F.equal_null("old_value", "new_value"))
+        .withColumn("column_name", F.get(names, "position"))
+        .select("table_name", "row_id", "column_name", "old_value", "new_value")
     )
 
 
 def key_overlap(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
     """Count the natural keys of each entity by the exact set of places that know them."""
-    places = {s.name: _members_of(source_orders(delivery, s, _MEMBER_SOURCES)) for s in delivery.sources}
-    places["warehouse"] = _stored_members(dimensions)
-    sightings = (rows.selectExpr(*_MEMBER, f"{literal(name)} AS place") for name, rows in places.items())
-    entities = literals(name for dimension in DIMENSIONS for name in (dimension.table, dimension.name))
+    members = _Members()
+
+    def seen_in(place: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*_MEMBER, F.lit(place).alias("place"))
+
+    def delivered(_: Delivery, source: Source) -> DataFrame:
+        orders = source_orders(delivery, source, _MEMBER_COLUMNS)
+        return seen_in(source.name, members.of_orders(orders))
+
+    sightings = per_source(delivery, delivered).union(seen_in("warehouse", members.stored(dimensions)))
+    flags = {f"in_{place}": place for place in (*(s.name for s in delivery.sources), "warehouse")}
+    entity = _per_table({dimension: dimension.name for dimension in DIMENSIONS})
     return (
-        reduce(DataFrame.union, sightings)
-        .groupBy(*_MEMBER)
-        .agg(*exprs(*(f"bool_or(place = {literal(name)}) AS in_{name}" for name in places)))
-        .groupBy(*exprs(f"map({entities})[table_name] AS entity", *(f"in_{name}" for name in places)))
-        .agg(*exprs("count(*) AS key_count"))
+        sightings.groupBy(*_MEMBER)
+        .agg(*(F.bool_or(F.col("place") == place).alias(flag) for flag, place in flags.items()))
+        .groupBy(entity.alias("entity"), *flags)
+        .agg(F.count("*").alias("key_count"))
     )
 
 
 def status_transitions(delivery: Delivery, star: Star) -> DataFrame:
-    """Count the stored facts that a load would update, by their status before and after.
-
-    A move is ``backwards`` if it returns to an earlier stage, a sign of an outdated extract.
-    """
-    delivered = delivered_facts(staged_orders(delivery), star.dimensions)
-    versions = delivered.where("order_created_date IS NOT NULL").selectExpr(
-        *FACT.key, "order_status AS new_status", "order_completion_date AS new_completion"
+    """Count the stored facts that a load would update, by their status before and after."""
+    dated = delivered_orders(delivery).where(F.isnotnull("order_created_date"))
+    versions = delivered_facts(dated, star.dimensions).withColumnsRenamed(
+        {"order_status": "new_status", "order_completion_date": "new_completion"}
     )
-    old, new = (f"array_position(array({literals(STATUSES)}), {s}_status)" for s in ("old", "new"))
+    completion_changed = ~F.equal_null("order_completion_date", "new_completion")
+    stages = F.lit(list(STATUSES))
+    old_stage = F.array_position(stages, F.col("old_status"))
+    new_stage = F.array_position(stages, F.col("new_status"))
     return (
         star.facts_with(Lookup(versions, FACT.key))
-        .groupBy(*exprs("order_status AS old_status", "new_status"))
-        .agg(
-            *exprs(
-                "count(*) AS facts",
-                "count_if(NOT (order_completion_date <=> new_completion)) AS completion_changed",
-            )
-        )
-        .selectExpr("*", f"coalesce({new} BETWEEN 1 AND {old} - 1, false) AS backwards")
+        .groupBy(F.col("order_status").alias("old_status"), "new_status")
+        .agg(F.count("*").alias("facts"), F.count_if(completion_changed).alias("completion_changed"))
+        .withColumn("backwards", F.coalesce(new_stage.between(1, old_stage - 1), F.lit(False)))
     )
 
 
@@ -142,40 +162,54 @@ def vanished_orders(delivery: Delivery, star: Star, since: date) -> DataFrame:
     incomplete key cannot be, and are left out.
     """
     identity = [*DIMENSION_KEYS, "order_created_date"]
-    recent = f"order_created_date >= {literal(since)}"
+    recent = F.col("order_created_date") >= date_literal(since)
+    recent_months = F.col("report_period") >= f"{since:%Y-%m}"
     delivered = delivered_orders(delivery, identity).where(recent).distinct()
-    stored = star.where(f"report_period >= '{since:%Y-%m}' AND {recent}").orders(*DIMENSION_KEYS)
-    vanished = look_up(
-        stored.where(none_null(identity)),
-        Lookup(delivered, identity, "left_anti"),
-        spread=["order_id"],
-        costly=True,
+    stored = star.where(recent_months & recent).orders(*DIMENSION_KEYS).where(none_null(identity))
+    vanished = look_up(stored, Lookup(delivered, identity, "left_anti"), spread=[FACT.id], costly=True)
+    return vanished.select(
+        "order_id", "customer_id", "order_created_date", "order_status", "product_price"
     )
-    return vanished.select("order_id", "customer_id", "order_created_date", "order_status", "product_price")
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the natural keys that the sources deliver with conflicting attributes."""
+    """Find the natural keys that the sources deliver with conflicting attributes.
+
+    The load settles these by rule, but the rule may pick the wrong variant. ``effect`` is what a
+    strict merge would do: fail on a stored key, or insert twins of a new one.
+    """
     return key_conflicts(Delivery.from_folder(spark, data_dir), read_dimensions(spark, data_dir))
 
 
 def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the dimension values that the next load will overwrite."""
+    """Record the dimension values that the next load will overwrite, with their replacements.
+
+    The dimensions keep no history, so this is the only trace of the old values.
+    """
     return attribute_changes(Delivery.from_folder(spark, data_dir), read_dimensions(spark, data_dir))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many customers, craftsmen and products each source shares or adds."""
+    """Count the customers, craftsmen and products by which sources, and the warehouse, know them.
+
+    This shows what a source really adds, as opposed to what it merely repeats.
+    """
     return key_overlap(Delivery.from_folder(spark, data_dir), read_dimensions(spark, data_dir))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the status changes of the next load."""
+    """Preview how the next load moves stored orders between statuses.
+
+    A move is ``backwards`` if it returns to an earlier stage, a sign of an outdated extract.
+    """
     return status_transitions(Delivery.from_folder(spark, data_dir), Star.read(spark, data_dir))
 
 
 def orders_missing_from_sources(
     spark: SparkSession, data_dir: str, since: date = SOURCES_COMPLETE_SINCE
 ) -> DataFrame:
-    """List the orders that were deleted at their source, which a load never notices."""
+    """List the stored orders that were deleted at their source, which a load never notices.
+
+    ``since`` is the day from which the sources are expected to hold every order.
+    """
     return vanished_orders(Delivery.from_folder(spark, data_dir), Star.read(spark, data_dir), since)

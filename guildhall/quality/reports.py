@@ -3,53 +3,51 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import RUN_DATE, WATERMARK
-from guildhall.functions.expressions import any_null, exprs
-from guildhall.functions.money import total
-from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, customer_figures
+from guildhall.functions.columns import all_of
+from guildhall.functions.money import amount, total
+from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, customer_report, is_sound
 from guildhall.marts.store import ReportMart
-from guildhall.operators.joins import Lookup
+from guildhall.operators.frames import union_all
 from guildhall.plans.refresh import rebuild_report
-from guildhall.schemas import DIMENSIONS
+from guildhall.quality.warehouse import facts_with_missing_links
 from guildhall.warehouse.star import Star
 
 
 def reconcile_report(mart: ReportMart, star: Star) -> DataFrame:
     """Per month, set the facts against what the mart and its quarantine hold.
 
-    In a current mart, the facts equal the orphaned, quarantined and reported ones together, and
-    ``rounding_gap``, the reported sales that neither money column shows, is under one unit per row.
+    ``sales`` comes from the warehouse, less what is quarantined, and the booked money from the
+    mart. Their difference is therefore a real check, not the mart compared with itself.
     """
-    found = {dimension: f"{dimension.name}_found" for dimension in DIMENSIONS}
-    lookups = (
-        Lookup(star.dimension(d, ["product_price"]).selectExpr("*", f"true AS {flag}"), [d.id], "left")
-        for d, flag in found.items()
+    orphaned = F.col("missing") != ""
+    facts = facts_with_missing_links(star, "product_price").select(
+        "report_period",
+        orphaned.alias("orphaned"),
+        F.when(~orphaned, F.col("product_price")).alias("sales"),
     )
-    orphaned = any_null(found.values())
-    facts = star.facts_with(*lookups).selectExpr(
-        "report_period", f"{orphaned} AS orphaned", f"IF({orphaned}, NULL, product_price) AS sales"
+    quarantined = mart.quarantine().select(
+        "report_period", F.col("count_order").alias("quarantined"), (-F.col("sales")).alias("sales")
     )
-    quarantined = mart.quarantine.read().selectExpr(
-        "report_period", "count_order AS quarantined", "-sales AS sales"
-    )
-    reported = mart.rows.read().selectExpr(
-        "report_period", "count_order AS reported", "customer_money + platform_money AS booked"
-    )
-    measures = exprs(
-        "count(orphaned) AS facts",
-        "count_if(orphaned) AS orphaned_facts",
-        "coalesce(sum(quarantined), 0) AS quarantined_facts",
-        "coalesce(sum(reported), 0) AS reported_facts",
-        "count(reported) AS mart_rows",
-        f"{total('sales')} AS sales",
-        f"CAST({total('sales')} - {total('booked')} AS DECIMAL(22, 2)) AS rounding_gap",
+    reported = mart.rows().select(
+        "report_period",
+        F.col("count_order").alias("reported"),
+        (F.col("customer_money") + F.col("platform_money")).alias("booked"),
     )
     return (
-        facts.unionByName(quarantined, allowMissingColumns=True)
-        .unionByName(reported, allowMissingColumns=True)
+        union_all([facts, quarantined, reported], fill_missing=True)
         .groupBy("report_period")
-        .agg(*measures)
+        .agg(
+            F.count("orphaned").alias("facts"),
+            F.count_if("orphaned").alias("orphaned_facts"),
+            F.coalesce(F.sum("quarantined"), F.lit(0)).alias("quarantined_facts"),
+            F.coalesce(F.sum("reported"), F.lit(0)).alias("reported_facts"),
+            F.count("reported").alias("mart_rows"),
+            total("sales").alias("sales"),
+            amount(total("sales") - total("booked")).alias("rounding_gap"),
+        )
     )
 
 
@@ -59,36 +57,45 @@ def report_drift(stored: DataFrame, star: Star) -> DataFrame:
     A row is 'missing', 'outdated', or 'surplus' if a rebuild would no longer have it.
     """
     cell = CUSTOMER_REPORT.cell
-    sides = {"stored": stored, "fresh": customer_figures(star).where("null_columns = ''")}
-    old, new = (
-        rows.selectExpr(*cell, *(f"{name} AS {side}_{name}" for name in KEY_FIGURES))
-        for side, rows in sides.items()
+
+    def side(prefix: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*cell, *(F.col(name).alias(f"{prefix}_{name}") for name in KEY_FIGURES))
+
+    fresh = customer_report(star).where(is_sound())
+    pairs = [(f"stored_{name}", f"fresh_{name}") for name in KEY_FIGURES]
+    drift = (
+        F.when(F.isnull("stored_count_order"), "missing")
+        .when(F.isnull("fresh_count_order"), "surplus")
+        .otherwise("outdated")
     )
     return (
-        old.join(new, cell, "full")
-        .where(" OR ".join(f"NOT (stored_{name} <=> fresh_{name})" for name in KEY_FIGURES))
-        .selectExpr(
-            *cell,
-            """CASE WHEN stored_count_order IS NULL THEN 'missing'
-                    WHEN fresh_count_order IS NULL THEN 'surplus'
-                    ELSE 'outdated' END AS drift""",
-            *(f"{side}_{name}" for name in KEY_FIGURES for side in sides),
-        )
+        side("stored", stored)
+        .join(side("fresh", fresh), cell, "full")
+        .where(~all_of(F.equal_null(*pair) for pair in pairs))
+        .select(*cell, drift.alias("drift"), *(name for pair in pairs for name in pair))
     )
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the folder's customer mart, or a newly written one if it has none."""
+    """Prove per month that every fact is reported, quarantined or orphaned, and the money adds up.
+
+    The folder's customer mart is audited, or a newly written one if it has none. In a current mart
+    ``rounding_gap``, the sales that neither money column shows, is under one unit per row.
+    """
     star, mart = Star.read(spark, data_dir), ReportMart(spark, data_dir, CUSTOMER_REPORT)
-    if not mart.rows.exists:
+    if not mart.cells.exists:
         mart = ReportMart.trial(spark, CUSTOMER_REPORT)
         rebuild_report(mart, star, RUN_DATE)
     return reconcile_report(mart, star)
 
 
 def report_drift_audit(spark: SparkSession, data_dir: str, watermark: date = WATERMARK) -> DataFrame:
-    """Audit the folder's customer mart or, if it has none, the report as of the watermark."""
+    """List the customer report's rows that a rebuild would add or change.
+
+    The folder's customer mart is audited or, if it has none, the report as of the watermark. Right
+    after a refresh the list is empty.
+    """
     star, mart = Star.read(spark, data_dir), ReportMart(spark, data_dir, CUSTOMER_REPORT)
-    if mart.rows.exists:
-        return report_drift(mart.rows.read(), star)
-    return report_drift(customer_figures(star.facts_until(watermark)).where("null_columns = ''"), star)
+    if mart.cells.exists:
+        return report_drift(mart.rows(), star)
+    return report_drift(customer_report(star.facts_until(watermark)).where(is_sound()), star)

@@ -247,3 +247,13 @@ LEFT JOIN ({customer_mart_of(EARLIER_ORDERS)}) s USING (customer_id, report_peri
 WHERE (s.count_order, s.count_order_done, s.customer_money)
       IS DISTINCT FROM (f.count_order, f.count_order_done, f.customer_money)
 """
+
+ORPHANED_FACTS = f"""
+SELECT order_id, {FACT_KEY}, order_status, product_price,
+       concat_ws(',',
+           if(craftsman_id IN (SELECT craftsman_id FROM d_craftsman), NULL, 'craftsman'),
+           if(customer_id IN (SELECT customer_id FROM d_customer), NULL, 'customer'),
+           if(product_id IN (SELECT product_id FROM d_product), NULL, 'product')) AS missing
+FROM f_order LEFT JOIN d_product USING (product_id)
+WHERE order_id NOT IN (SELECT order_id FROM ({ORDERS}))
+"""

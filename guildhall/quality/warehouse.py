@@ -1,109 +1,138 @@
 """Audits of the stored star schema."""
 
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from guildhall.functions.dates import ORDER_MONTH, month_number, period_of
-from guildhall.functions.expressions import any_null, exprs, labels_where, literal, literals
+from guildhall.functions.columns import any_null, labels_where, sum_where
+from guildhall.functions.dates import month_number, order_month, period_of
+from guildhall.operators.frames import union_all
+from guildhall.operators.joins import Lookup
 from guildhall.schemas import DIMENSIONS, FACT, STATUSES, Entity
 from guildhall.warehouse.star import Star, read_table
 
-ORDER_RULES = {
-    "no_created_date": "order_created_date IS NULL",
-    "unknown_status": f"order_status IS NULL OR order_status NOT IN ({literals(STATUSES)})",
-    "done_without_completion": "order_status = 'done' AND order_completion_date IS NULL",
-    "completion_without_done": "order_completion_date IS NOT NULL AND NOT order_status <=> 'done'",
-    "completed_before_created": "order_completion_date < order_created_date",
-}
+
+def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the breaches of the keys, not-null rules and links that Parquet doesn't enforce.
+
+    There is a row for every table and rule, zeros included, so that a missing row is never taken
+    for a passed check.
+    """
+    star = Star.read(spark, data_dir)
+    tables = {**star.dimensions, FACT: star.facts}
+    findings = [_key_findings(rows, entity) for entity, rows in tables.items()]
+    table_size = F.max("rows_checked").over(Window.partitionBy("table_name"))
+    return union_all([*findings, _link_findings(star)], fill_missing=True).select(
+        "table_name", "rule", table_size.alias("rows_checked"), "violations"
+    )
 
 
-def _findings(rows: DataFrame, counts: dict[tuple[str, str], str], rows_checked: str) -> DataFrame:
-    """One row per table and rule, from aggregates that are computed in one pass."""
-    entries = ", ".join(
-        f"struct({literal(table)} AS table_name, {literal(rule)} AS rule, {count} AS violations)"
+def _findings(rows: DataFrame, counts: Mapping[tuple[str, str], Column], *shared: Column) -> DataFrame:
+    """One row per table and rule, from aggregates that are all computed in one pass."""
+    entries = (
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), count.alias("violations"))
         for (table, rule), count in counts.items()
     )
-    totals = rows.selectExpr(f"array({entries}) AS entries", f"{rows_checked} AS rows_checked")
-    return totals.selectExpr("inline(entries)", "rows_checked")
+    totals = rows.agg(F.array(*entries).alias("entries"), *shared)
+    return totals.select("*", F.inline("entries")).drop("entries")
 
 
 def _key_findings(rows: DataFrame, entity: Entity) -> DataFrame:
-    keyless = f"count_if({any_null(entity.key)})"
+    size, keyless = F.count("*"), F.count_if(any_null(entity.key))
     counts = {
-        "duplicate_id": f"count(*) - count(DISTINCT {entity.id})",
+        "duplicate_id": size - F.count_distinct(entity.id),
         "null_key": keyless,
-        "duplicate_key": f"count(*) - {keyless} - count(DISTINCT {', '.join(entity.key)})",
+        "duplicate_key": size - keyless - F.count_distinct(*entity.key),
     }
     if entity is not FACT:
-        counts["null_attribute"] = f"count_if({any_null(entity.attributes)})"
-    return _findings(rows, {(entity.table, rule): count for rule, count in counts.items()}, "count(*)")
+        counts["null_attribute"] = F.count_if(any_null(entity.attributes))
+    by_rule = {(entity.table, rule): count for rule, count in counts.items()}
+    return _findings(rows, by_rule, size.alias("rows_checked"))
 
 
 def _link_findings(star: Star) -> DataFrame:
     """Count each id's facts and dimension rows together, which needs no join."""
-    ids = ", ".join(dimension.id for dimension in DIMENSIONS)
-    used = star.facts.selectExpr(f"posexplode(array({ids})) AS (link, id)", "1 AS facts", "0 AS members")
-    listed = (star.dimensions[d].selectExpr(str(n), d.id, "0", "1") for n, d in enumerate(DIMENSIONS))
+    ids = F.array(*(dimension.id for dimension in DIMENSIONS))
+    mentions = [star.facts.select(F.posexplode(ids).alias("link", "id"), F.lit(True).alias("by_fact"))]
+    for link, dimension in enumerate(DIMENSIONS):
+        listed = star.dimensions[dimension].select(F.lit(link), dimension.id, F.lit(False))
+        mentions.append(listed.toDF("link", "id", "by_fact"))
     per_id = (
-        reduce(DataFrame.union, listed, used)
+        union_all(mentions)
         .groupBy("link", "id")
-        .agg(*exprs("sum(facts) AS facts", "sum(members) AS members"))
+        .agg(F.count_if("by_fact").alias("facts"), F.count_if(~F.col("by_fact")).alias("members"))
     )
+    unused, dangling = F.col("facts") == 0, F.col("members") == 0
     counts = {}
     for link, dimension in enumerate(DIMENSIONS):
-        unused = f"sum(members) FILTER (WHERE link = {link} AND facts = 0)"
-        dangling = f"sum(facts) FILTER (WHERE link = {link} AND members = 0)"
-        counts[dimension.table, "unused"] = f"coalesce({unused}, 0)"
-        counts[FACT.table, f"missing_{dimension.name}"] = f"coalesce({dangling}, 0)"
-    return _findings(per_id, counts, "NULL")
+        of_link = F.col("link") == link
+        counts[dimension.table, "unused"] = sum_where(of_link & unused, "members")
+        counts[FACT.table, f"missing_{dimension.name}"] = sum_where(of_link & dangling, "facts")
+    return _findings(per_id, counts)
 
 
-def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the breaches of every key, not-null and link rule of the four tables, zeros included."""
-    star = Star.read(spark, data_dir)
-    tables = {**star.dimensions, FACT: star.facts}
-    keys = (_key_findings(rows, entity) for entity, rows in tables.items())
-    return reduce(DataFrame.union, keys, _link_findings(star)).selectExpr(
-        "table_name",
-        "rule",
-        "max(rows_checked) OVER (PARTITION BY table_name) AS rows_checked",
-        "violations",
+def facts_with_missing_links(star: Star, *columns: str) -> DataFrame:
+    """All facts with some dimension columns; ``missing`` lists the dimensions that lack their row."""
+    lookups, absent = [], {}
+    for dimension in sorted(DIMENSIONS, key=lambda entity: entity.name):
+        flag = f"_has_{dimension.name}"
+        members = star.dimension(dimension, columns).withColumn(flag, F.lit(True))
+        lookups.append(Lookup(members, [dimension.id], "left"))
+        absent[dimension.name] = F.isnull(flag)
+    missing = F.concat_ws(",", *(F.when(is_absent, name) for name, is_absent in absent.items()))
+    return star.facts_with(*lookups).select(*star.facts.columns, *columns, missing.alias("missing"))
+
+
+def orphaned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the facts that point to a deleted dimension row, which every report leaves out.
+
+    ``missing`` names the dimensions at fault, and ``product_price`` is the unreported sale if the
+    product is still known.
+    """
+    facts = facts_with_missing_links(Star.read(spark, data_dir), "product_price")
+    return facts.where(F.col("missing") != "").select(
+        FACT.id, *FACT.key, "order_status", "product_price", "missing"
     )
 
 
 def order_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per fact and rule that its dates and status break. Such facts skew the reports."""
-    return read_table(spark, data_dir, FACT).selectExpr(
-        "order_id",
-        f"explode({labels_where(ORDER_RULES)}) AS rule",
-        "order_status",
-        "order_created_date",
-        "order_completion_date",
-    )
+    """List the facts whose dates and status distort the reports' counts or medians.
+
+    There is one row per fact and broken ``rule``. Statuses compare exactly, as in the reports.
+    """
+    status = F.col("order_status")
+    created, completed = F.col("order_created_date"), F.col("order_completion_date")
+    rules = {
+        "no_created_date": created.isNull(),
+        "unknown_status": status.isNull() | ~status.isin(*STATUSES),
+        "done_without_completion": (status == "done") & completed.isNull(),
+        "completion_without_done": completed.isNotNull() & ~status.eqNullSafe("done"),
+        "completed_before_created": completed < created,
+    }
+    rule = F.explode(labels_where(rules)).alias("rule")
+    return read_table(spark, data_dir, FACT).select("order_id", rule, status, created, completed)
 
 
 def late_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per report month, how many facts were last written how many months later.
+    """Count, per report month, the facts that were last written so many months later.
 
     ``settled_share`` is the part of the month's facts that was final by then, which tells how long
     to wait before trusting a month's figures.
     """
-    lateness = f"{month_number('load_dttm')} - {month_number('order_created_date')} AS months_late"
-    measures = exprs(
-        "count(*) AS facts",
-        "count(DISTINCT customer_id) AS customers",
-        "max(datediff(load_dttm, order_created_date)) AS max_days_late",
-    )
-    so_far = "sum(facts) OVER (PARTITION BY month ORDER BY months_late)"
-    return (
+    months_late = month_number("load_dttm") - month_number("order_created_date")
+    lateness = (
         read_table(spark, data_dir, FACT)
-        .where("order_created_date IS NOT NULL")
-        .groupBy(*exprs(f"{ORDER_MONTH} AS month", lateness))
-        .agg(*measures)
-        .selectExpr(
-            f"{period_of('month')} AS report_period",
-            "* EXCEPT (month)",
-            f"{so_far} / sum(facts) OVER (PARTITION BY month) AS settled_share",
+        .where(F.isnotnull("order_created_date"))
+        .groupBy(order_month().alias("month"), months_late.alias("months_late"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.max(F.datediff("load_dttm", "order_created_date")).alias("max_days_late"),
         )
     )
+    month = Window.partitionBy("month")
+    settled = F.sum("facts").over(month.orderBy("months_late")) / F.sum("facts").over(month)
+    return lateness.select(
+        period_of("month").alias("report_period"), "*", settled.alias("settled_share")
+    ).drop("month")

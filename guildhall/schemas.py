@@ -52,13 +52,17 @@ OPEN_STATUSES = STATUSES[:-1]
 
 @dataclass(frozen=True)
 class Entity:
-    """A warehouse table: rows are recognised by ``key`` and a load overwrites ``attributes``."""
+    """A warehouse table: rows are recognised by ``key`` and a load overwrites ``attributes``.
+
+    A large table is stored by the month of its ``month_column``, which must be part of the key.
+    """
 
     name: str
     table: str
     key: tuple[str, ...]
     attributes: tuple[str, ...]
     schema: StructType = field(compare=False, repr=False)
+    month_column: str | None = None
 
     @property
     def id(self) -> str:
@@ -110,11 +114,9 @@ FACT = Entity(
         **PROGRESS_COLUMNS,
         load_dttm=STAMP,
     ),
+    month_column="order_created_date",
 )
 
-# The customer ids retired by merging twins, each with its successor and the time of the merge.
-MERGED_CUSTOMERS = layout(customer_id=LONG, kept_id=LONG, load_dttm=STAMP)
-
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 ENTITIES = (*DIMENSIONS, FACT)
 DIMENSION_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.key)

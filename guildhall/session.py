@@ -25,11 +25,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent steps together, so that one's last tasks don't leave the cluster idle.
+    """Run independent steps together, so that one's last tasks don't leave the cluster idle.
 
     Every step runs to its end before the first failure, if any, is raised.
     """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+    steps = list(steps)
+    if len(steps) < 2:
+        return [step() for step in steps]
+    # Each wrapping copies the caller's job group and pool. Threads must not share one such copy.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

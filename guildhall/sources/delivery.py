@@ -89,6 +89,11 @@ class Delivery:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables are read in."""
+        return self[self.sources[0].orders].sparkSession
+
     def only(self, *sources: Source) -> Self:
         """The same extract, narrowed to some of its sources."""
         return type(self)(self._open, sources)

@@ -1,27 +1,34 @@
 """Unifying the differently shaped sources into one table of staged orders."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import exprs
-from guildhall.operators.joins import HotKeys, Lookup, look_up, needs_shuffle
+from guildhall.operators.frames import union_all
+from guildhall.operators.joins import Lookup, look_up
+from guildhall.operators.sizing import is_small
+from guildhall.operators.skew import HotKeys
 from guildhall.schemas import STAGED_ORDER
-from guildhall.sources.delivery import SOURCE_TABLES, Delivery, Source
+from guildhall.session import concurrently
+from guildhall.sources.delivery import Delivery, Source
 from guildhall.storage.table import publish
 
 
 def link_orders(orders: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Join raw order rows to their partners; each result stands for ``copies`` raw rows.
 
-    No salt can spread exact copies of a row, so they are counted into one before any shuffle.
+    No salt can spread exact copies of a row. If one order was delivered very often, copies are
+    therefore counted into one row before they reach a join.
     """
-    if needs_shuffle(orders, lookups):
-        counted = orders.groupBy(*orders.columns).agg(*exprs("count(*) AS copies"))
+    hot_keys = HotKeys(orders)
+    if is_small(orders) or hot_keys.of(["order_id"]) is None:
+        counted, spread = orders.withColumn("copies", F.lit(1).cast("bigint")), ["order_id"]
     else:
-        counted = orders.selectExpr("*", "1L AS copies")
-    return look_up(counted, *lookups, spread=orders.columns, hot_keys=HotKeys(orders))
+        counted = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
+        spread = orders.columns
+    return look_up(counted, *lookups, spread=spread, hot_keys=hot_keys)
 
 
 def source_orders(delivery: Delivery, source: Source, columns: Sequence[str]) -> DataFrame:
@@ -30,22 +37,28 @@ def source_orders(delivery: Delivery, source: Source, columns: Sequence[str]) ->
     An order without all its partners is dropped, and one whose partner is listed in several
     variants comes once for each.
     """
-    needed = {*columns, *(column for link in source.links for column in link.on)}
+    needed = {"order_id", *columns, *(name for link in source.links for name in link.on)}
 
+    # Unused columns go first, so that they don't keep apart the rows that ``distinct`` could fold.
     def pruned(table: str) -> DataFrame:
-        return delivery[table].selectExpr(*(n for n in SOURCE_TABLES[table].names if n in needed))
+        return delivery[table].drop(*set(delivery[table].columns) - needed)
 
     lookups = [
         Lookup(pruned(link.table) if link.unique_ids else pruned(link.table).distinct(), link.on)
         for link in source.links
     ]
-    return link_orders(pruned(source.orders), lookups).selectExpr(*columns)
+    return link_orders(pruned(source.orders), lookups).select(*columns)
+
+
+def per_source(delivery: Delivery, build: Callable[[Delivery, Source], DataFrame]) -> DataFrame:
+    """The union of one table per source. They are planned side by side, as each samples its keys."""
+    steps = (partial(build, delivery, source) for source in delivery.sources)
+    return union_all(concurrently(delivery.spark, steps))
 
 
 def delivered_orders(delivery: Delivery, columns: Sequence[str] | None = None) -> DataFrame:
     """The orders of all sources, still with repeats, for steps that group them anyway."""
-    columns = columns or STAGED_ORDER.names
-    return reduce(DataFrame.union, (source_orders(delivery, s, columns) for s in delivery.sources))
+    return per_source(delivery, partial(source_orders, columns=columns or STAGED_ORDER.names))
 
 
 def staged_orders(delivery: Delivery) -> DataFrame:
@@ -56,7 +69,9 @@ def staged_orders(delivery: Delivery) -> DataFrame:
 def unify_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the staging table by the distinct orders of all four sources, and return it.
 
-    Values are not cleaned: rows that differ only in case or spacing both stay.
+    Each source's tables are joined into the layout of the wide one, so that everything downstream
+    deals with a single shape. Values are not cleaned: ids stay those of the source, and rows that
+    differ only in case or spacing both stay.
     """
     staged = staged_orders(Delivery.from_folder(spark, data_dir))
     return publish(staged, "staged_orders", output_dir)

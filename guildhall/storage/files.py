@@ -22,11 +22,12 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The names in this folder or in one below it."""
+        """The names in this folder or in one below it, hidden ones aside."""
         if not self.has(subfolder):
             return []
         entries = self._files.listStatus(self._child(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

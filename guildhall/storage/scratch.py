@@ -1,14 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from guildhall.functions.expressions import exprs
+from guildhall.functions.columns import named
 from guildhall.storage.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -16,17 +17,19 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="guildhall-"))
+    temporary = tempfile.TemporaryDirectory(prefix="guildhall-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``."""
+    """A new path under ``spark.checkpoint.dir``. A local session may leave that setting unset."""
     folder = OwnFolder(spark, _shared_folder(spark), f"guildhall-{label}")
     if (made := _scope.get()) is not None:
         made.append(folder)
@@ -50,23 +53,31 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_measured(rows: DataFrame, path: str, *measures: str) -> dict[str, Any]:
-    """Write rows to a new folder and compute aggregates over them in the same pass."""
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], None], measures: Mapping[str, Column]
+) -> dict[str, Any]:
+    """Write rows, and return aggregates over them that were computed in the same pass.
+
+    The aggregates are taken in the stage that writes, where Spark counts a retried task once.
+    """
     if not measures:
-        rows.write.parquet(path)
+        write(rows)
         return {}
     observation = Observation()
-    rows.observe(observation, *exprs(*measures)).write.parquet(path)
+    write(rows.observe(observation, *named(measures)))
     return observation.get
 
 
 def materialize_measured(
-    rows: DataFrame, *measures: str, spark: SparkSession | None = None
+    rows: DataFrame, spark: SparkSession | None = None, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also return aggregates over the rows."""
+    """Like ``materialize``, and also return named aggregates over the rows.
+
+    The rows are read back in ``spark`` if that is given, else in their own session.
+    """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
-    measured = write_measured(rows, path, *measures)
+    measured = write_measured(rows, lambda observed: observed.write.parquet(path), measures)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 

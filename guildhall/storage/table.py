@@ -1,22 +1,24 @@
-"""Parquet tables that are replaced all at once.
+"""Parquet tables that change all at once: write, then check, then publish.
 
-A write goes to a new folder. It becomes visible when a small, numbered file under ``_versions``
-lists that folder, so readers never see half of one and a failed job leaves no trace in the table.
+A write goes to a new folder. It becomes visible only when a small, numbered file under
+``_versions`` lists that folder. Readers therefore never see half a write, a job may replace a table
+that it is reading, and a failed job leaves the table as it was.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from copy import copy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from guildhall.functions.dates import UNDATED, distinct_periods, in_periods
-from guildhall.operators.frames import conform, from_values
+from guildhall.functions.dates import UNDATED, in_periods, period_of
+from guildhall.operators.frames import conform, no_rows
 from guildhall.operators.sizing import input_bytes
 from guildhall.schemas import TEXT
 from guildhall.storage.files import Folder
@@ -25,39 +27,47 @@ from guildhall.storage.scratch import scratch_folder, write_measured
 # Below this size, a folder per month would only scatter a table over tiny files.
 PARTITION_ABOVE_BYTES = 256 << 20
 
+# Appends are gathered into one folder once a month, or a small table, has more than this.
+_MAX_FOLDERS = 32
+
+_PERIOD = "report_period"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published the table after this one had read it."""
+    """Another job published the table after this one had opened it."""
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One state of a table: its folders, and small facts that are published along with them."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     partitioned: bool = False
-    changes: str | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
-class ChangeSet:
-    """Written rows, each with an ``action``, that are ready to be applied to a table."""
+class Draft:
+    """A version that is written but not published, and the aggregates over its new rows."""
+
+    version: Version
+    totals: dict[str, Any] = field(default_factory=dict)
 
-    rows: DataFrame
-    folder: str
-    periods: list[str]
-    totals: dict[str, Any]
+    def with_properties(self, **properties: Any) -> Self:
+        """The same draft, to be published with some more facts."""
+        version = replace(self.version, properties=self.version.properties | properties)
+        return replace(self, version=version)
 
 
 class Table:
-    """One table, as it was when opened plus whatever is written through this object.
+    """One table, as it was when opened plus whatever is published through this object.
 
-    ``period`` is an expression for a row's report period. With it, a table larger than
-    ``partition_above`` bytes is stored by month, and a change rewrites only the months it touches.
-    Every write takes ``properties``: small facts that are published together with the rows and
-    stay until they are set again.
+    Args:
+        month_column: ``report_period`` or a date column. With it, a table that is larger than
+            ``partition_above`` bytes is stored by month, so that a change can spare most months.
+        split_by: A column whose values are kept in separate subfolders.
     """
 
     def __init__(
@@ -65,19 +75,30 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        period: str | None = None,
+        month_column: str | None = None,
         partition_above: int = PARTITION_ABOVE_BYTES,
+        split_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._period = period
+        self._month_column = month_column
         self._partition_above = partition_above
-        self._head = self._load(self._latest_number())
+        self._split_by = split_by
+        self._head = self._load(_latest_number(self._folder))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self | None:
+        """A table in the layout that it was published with; None if the path holds no table."""
+        folder = Folder(spark, path)
+        if not (number := _latest_number(folder)):
+            return None
+        entry = json.loads(folder.read_text(_version_file(number)))
+        return cls(spark, path, StructType.fromJson(entry["schema"]), **entry["layout"])
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
+        """The number of versions published so far."""
         return self._head.number
 
     @property
@@ -92,7 +113,7 @@ class Table:
 
     @property
     def properties(self) -> dict[str, Any]:
-        """The facts published with the rows."""
+        """The facts published with the rows. Each stays until it is set again."""
         return self._head.properties
 
     @property
@@ -100,160 +121,170 @@ class Table:
         """The Parquet folders that make up the table, for readers outside this library."""
         return [self._locate(name) for name in self._head.folders]
 
-    def at(self, version: int) -> Self:
-        """The table as it was after an earlier write."""
-        earlier = copy(self)
-        earlier._head = self._load(version)
-        return earlier
+    def at(self, version: int | Draft) -> Self:
+        """The table as it was in an earlier version, or as it will be once a draft is published."""
+        other = copy(self)
+        other._head = version.version if isinstance(version, Draft) else self._load(version)
+        return other
 
     def scan(self) -> DataFrame:
         """The rows with their ``report_period``; a filter on it skips the other months' files."""
         if not self.folders:
-            return self._with_period(from_values(self.spark, self.schema, []))
+            return self._with_period(no_rows(self.spark, self.schema))
         if not self.partitioned:
             return self._with_period(self.spark.read.schema(self.schema).parquet(*self.folders))
-        schema = self._schema_with("report_period")
+        schema = self._schema_with_period()
         reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
-        return reader.parquet(*self.folders).selectExpr(*schema.names)
+        return reader.parquet(*self.folders).select(*schema.names)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or all rows, in the declared columns."""
         rows = self.scan() if periods is None else self.scan().where(in_periods(periods))
-        return rows if "report_period" in self.schema.names else rows.drop("report_period")
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that lie in the same months as ``rows``."""
-        if not self.partitioned:
-            return self.read()
-        return self.read(rows.selectExpr(distinct_periods(self._period)).first()[0])
-
-    def changes(self, since: int) -> DataFrame:
-        """The change sets applied after a version: the table's columns and ``action``."""
-        versions = (self._load(number + 1) for number in range(since, self.version))
-        paths = [self._locate(version.changes) for version in versions if version.changes]
-        schema = self._schema_with("action")
-        if not paths:
-            return from_values(self.spark, schema, [])
-        return self.spark.read.schema(schema).parquet(*paths)
+        return rows if _PERIOD in self.schema.names else rows.drop(_PERIOD)
 
     def create(self, **properties: Any) -> None:
         """Make the table exist without rows, dropping any that it had."""
-        self._publish([], False, properties)
-
-    def adopt(self, paths: Collection[str]) -> None:
-        """Start the table from existing Parquet files, which are neither copied nor changed."""
-        if self.exists:
-            raise FileExistsError(f"{self._folder.uri} is a table already")
-        self._publish([Folder(self.spark, path).uri for path in paths], False, {})
+        self.publish(self._next([], partitioned=False), **properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Replace all rows."""
-        partitioned = self._is_large(rows)
-        self._publish(self._write(rows, partitioned), partitioned, properties)
+        self.publish(self.draft(rows), **properties)
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows."""
-        if self._period and not self.partitioned:
-            everything = self.read().union(conform(rows, self.schema))
-            if self._is_large(everything):
-                return self.replace(everything, **properties)
-        added = self._write(rows, self.partitioned)
-        self._publish(self._head.folders + added, self.partitioned, properties)
-
-    def stage(self, changes: DataFrame, *totals: str) -> ChangeSet:
-        """Write planned changes beside the table, with aggregates over them, publishing nothing."""
-        name = f"changes-{self.version + 1}-{uuid4().hex}"
-        periods = f"{distinct_periods(self._period or 'NULL')} AS periods"
-        measured = write_measured(changes, self._locate(name), periods, *totals)
-        rows = self.spark.read.schema(changes.schema).parquet(self._locate(name))
-        return ChangeSet(rows, name, list(measured.pop("periods")), measured)
-
-    def rewrite(
-        self,
-        periods: Collection[str],
-        edit: Callable[[DataFrame], DataFrame],
-        cause: ChangeSet | None = None,
-        **properties: Any,
-    ) -> None:
-        """Pass the rows of some periods through ``edit``, and record the change set behind it.
-
-        ``edit`` may be handed rows of other periods too, and must leave those as they are.
-        """
-        if not periods:
-            folders, partitioned = self._head.folders, self.partitioned
+        added, _ = self._write(rows, self.partitioned, {})
+        self.publish(self._next(self._head.folders + added, self.partitioned), **properties)
+        self._tidy()
+
+    def scope_of(self, periods: Collection[str] | None) -> Collection[str] | None:
+        """What to read and draft anew in order to change some periods; None is the whole table."""
+        return periods if self.partitioned else None
+
+    def draft(
+        self, rows: DataFrame, scope: Collection[str] | None = None, /, **measures: Column
+    ) -> Draft:
+        """Write the rows that are to replace those of a ``scope_of``, without publishing them."""
+        if scope is None:
+            kept, partitioned = [], self._is_large(rows)
         elif self.partitioned:
-            kept = [name for name in self._head.folders if _period_in(name) not in periods]
-            folders, partitioned = kept + self._write(edit(self.read(periods)), True), True
+            kept = [name for name in self._head.folders if _period_in(name) not in scope]
+            partitioned = True
         else:
-            rows = edit(self.read())
-            partitioned = self._is_large(rows)
-            folders = self._write(rows, partitioned)
-        self._publish(folders, partitioned, properties, cause and cause.folder)
+            raise ValueError(f"{self._folder.uri} is not stored by month")
+        added, totals = self._write(rows, partitioned, measures)
+        return Draft(self._next(kept + added, partitioned).version, totals)
+
+    def draft_adoption(self, paths: Collection[str]) -> Draft:
+        """A first version made of existing Parquet files, which are neither copied nor changed."""
+        if self.exists:
+            raise FileExistsError(f"{self._folder.uri} is a table already")
+        return self._next([Folder(self.spark, path).uri for path in paths], partitioned=False)
+
+    def publish(self, draft: Draft, **properties: Any) -> None:
+        """Make a draft the table's current version, unless another has been published since."""
+        head = draft.with_properties(**properties).version
+        entry = {
+            "version": asdict(head),
+            "schema": self.schema.jsonValue(),
+            "layout": {"month_column": self._month_column, "split_by": self._split_by},
+        }
+        try:
+            self._folder.publish_text(_version_file(head.number), json.dumps(entry, indent=1))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self._folder.uri} changed while in use") from error
+        self._head = head
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The written folders that none of the latest versions needs. They are never removed here."""
+        numbers = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
+        used = {name for number in numbers for name in self._load(number).folders}
+        writes = (name for name in self._folder.names() if name.startswith("write="))
+        unused = []
+        for write in (name for name in writes if name not in used):
+            months = set(self._months_of(write))
+            unused += sorted(months - used) if months & used else [write]
+        return [self._locate(name) for name in unused]
+
+    def _next(self, folders: list[str], partitioned: bool) -> Draft:
+        return Draft(Version(self.version + 1, folders, partitioned, dict(self.properties)))
+
+    def _load(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self._folder.read_text(_version_file(number)))["version"])
+
+    def _write(
+        self, rows: DataFrame, partitioned: bool, measures: Mapping[str, Column]
+    ) -> tuple[list[str], dict[str, Any]]:
+        # Named like a partition, so that Spark reads months from several writes as one table.
+        name = f"write=v{self.version + 1}-{uuid4().hex}"
+        schema, subfolders = self.schema, [self._split_by] if self._split_by else []
+        if partitioned:
+            # Rebalancing gathers small months into few files and splits large ones over many tasks.
+            rows = self._with_period(rows).hint("rebalance", _PERIOD)
+            schema, subfolders = self._schema_with_period(), [_PERIOD, *subfolders]
+
+        def write(observed: DataFrame) -> None:
+            conform(observed, schema).write.parquet(self._locate(name), partitionBy=subfolders)
+
+        totals = write_measured(rows, write, measures)
+        folders = self._months_of(name) if partitioned else [name]
+        return folders, totals
+
+    def _tidy(self) -> None:
+        """Gather what many appends have scattered, and go over to months once the table is large."""
+        if self.partitioned:
+            counts = Counter(map(_period_in, self._head.folders))
+            if scattered := [period for period, count in counts.items() if count > _MAX_FOLDERS]:
+                self.publish(self.draft(self.read(scattered), scattered))
+        elif len(self.folders) > _MAX_FOLDERS or (self._month_column and self._is_large(self.read())):
+            self.replace(self.read().hint("rebalance"))
 
     def _is_large(self, rows: DataFrame) -> bool:
-        return self._period is not None and input_bytes(rows) >= self._partition_above
+        return self._month_column is not None and input_bytes(rows) >= self._partition_above
 
-    def _schema_with(self, column: str) -> StructType:
-        if column in self.schema.names:
-            return self.schema
-        return StructType([*self.schema, StructField(column, TEXT)])
+    def _months_of(self, write: str) -> list[str]:
+        names = self._folder.names(write)
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        if self._period in (None, "report_period"):
+        if self._month_column in (None, _PERIOD):
             return rows
-        return rows.selectExpr("*", f"{self._period} AS report_period")
+        return rows.withColumn(_PERIOD, period_of(self._month_column))
+
+    def _schema_with_period(self) -> StructType:
+        if _PERIOD in self.schema.names:
+            return self.schema
+        return StructType([*self.schema, StructField(_PERIOD, TEXT)])
 
     def _locate(self, name: str) -> str:
         return name if ":/" in name else f"{self._folder.uri}/{name}"
 
-    def _write(self, rows: DataFrame, partitioned: bool) -> list[str]:
-        # Named like a partition, so that Spark reads months from several writes as one table.
-        name = f"write=v{self.version + 1}-{uuid4().hex}"
-        rows = conform(rows, self.schema)
-        if not partitioned:
-            rows.write.parquet(self._locate(name))
-            return [name]
-        # Rebalancing gathers small months into few files and splits large ones over many tasks.
-        by_month = self._with_period(rows).hint("rebalance", "report_period")
-        by_month.write.partitionBy("report_period").parquet(self._locate(name))
-        months = (month for month in self._folder.names(name) if month.startswith("report_period="))
-        return [f"{name}/{month}" for month in months]
-
-    def _latest_number(self) -> int:
-        names = self._folder.names("_versions")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-
-    def _load(self, number: int) -> _Version:
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
-
-    def _publish(
-        self, folders: list[str], partitioned: bool, properties: dict, changes: str | None = None
-    ) -> None:
-        head = _Version(
-            self.version + 1, folders, partitioned, changes, {**self.properties, **properties}
-        )
-        try:
-            self._folder.publish_text(_version_file(head.number), json.dumps(asdict(head), indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._folder.uri} changed while in use") from error
-        self._head = head
-
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:08}.json"
 
 
+def _latest_number(table: Folder) -> int:
+    """The last version, found by halving: a stream leaves too many to list them on every open."""
+    present, absent = 0, 1
+    while table.has(_version_file(absent)):
+        present, absent = absent, 2 * absent
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        present, absent = (middle, absent) if table.has(_version_file(middle)) else (present, middle)
+    return present
+
+
 def _period_in(folder: str) -> str:
     period = unquote(folder.rpartition("=")[2])
     return UNDATED if period == _NULL_PARTITION else period
 
 
 def publish(rows: DataFrame, name: str, folder: str | None, by_month: bool = False) -> DataFrame:
-    """Replace the table ``name`` in ``folder`` (a scratch folder if none) and read it back."""
+    """Replace the table ``name`` in ``folder`` (a scratch folder if None) and read it back."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, 'output')}/{name}"
-    table = Table(spark, path, rows.schema, "report_period" if by_month else None, 0)
+    table = Table(spark, path, rows.schema, _PERIOD if by_month else None, partition_above=0)
     table.replace(rows)
     return table.read()

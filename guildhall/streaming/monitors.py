@@ -3,26 +3,31 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType
 
-from guildhall.functions.dates import ORDER_PERIOD, in_periods
-from guildhall.functions.expressions import exprs, literal, literals
+from guildhall.functions.dates import date_literal, in_periods, order_period
 from guildhall.functions.money import total
 from guildhall.schemas import AMOUNT, DATE, LONG, OPEN_STATUSES, PRICE, TEXT, layout
 from guildhall.sources.delivery import SOURCE_TABLES, SRC2, SRC3
 from guildhall.storage.scratch import scratch_folder
 from guildhall.storage.table import Table
-from guildhall.streaming.runner import ORDER_PERIODS, Arrivals, append_unseen
+from guildhall.streaming.runner import Arrivals, append_unseen, order_periods
 
 SALE = layout(order_id=LONG, order_created_date=DATE, product_type=TEXT, product_price=PRICE)
 DAILY_SALES = layout(
     order_created_date=DATE, product_type=TEXT, count_order=LONG, sales=AMOUNT, max_price=PRICE
 )
 OPEN_ORDERS = layout(
-    order_id=LONG, stage=TEXT, order_created_date=DATE, age_days=IntegerType(), overdue=BooleanType()
+    order_id=LONG,
+    stage=TEXT,
+    order_created_date=DATE,
+    age_days=IntegerType(),
+    overdue=BooleanType(),
 )
 
+CLOSING_STATUSES = ("done", "cancelled")
 OVERDUE_AFTER_DAYS = 30
 
 
@@ -42,18 +47,22 @@ def start_daily_sales(arrivals: Arrivals, folder: str) -> StreamingQuery:
     The distinct sales are kept in a table, from which the months that a batch touches are summed
     anew. Nothing is added up twice that way, even if a batch is replayed.
     """
-    sales = Table(arrivals.spark, f"{folder}/counted_sales", SALE, ORDER_PERIOD)
+    sales = Table(arrivals.spark, f"{folder}/counted_sales", SALE, "order_created_date")
     summary = daily_sales(arrivals.spark, folder)
-    measures = ("count(*) AS count_order", f"{total()} AS sales", "max(product_price) AS max_price")
 
     def update(batch: DataFrame, periods: list[str]) -> None:
         append_unseen(sales, batch, batch, periods)
-        fresh = sales.read(periods).groupBy("order_created_date", "product_type").agg(*exprs(*measures))
-        summary.replace(summary.read().where(f"NOT {in_periods(periods, ORDER_PERIOD)}").union(fresh))
+        fresh = sales.read(periods).groupBy("order_created_date", "product_type").agg(
+            F.count("*").alias("count_order"),
+            total().alias("sales"),
+            F.max("product_price").alias("max_price"),
+        )
+        untouched = summary.read().where(~in_periods(periods, order_period()))
+        summary.replace(untouched.unionByName(fresh))
 
     orders = arrivals.read(SRC3.orders, SOURCE_TABLES[SRC3.orders])
-    dated = orders.where("order_created_date IS NOT NULL").select(*SALE.names)
-    return arrivals.start(dated, f"{folder}/_streams/daily_sales", update, [ORDER_PERIODS])
+    dated = orders.where(F.isnotnull("order_created_date")).select(*SALE.names)
+    return arrivals.start(dated, f"{folder}/_streams/daily_sales", update, periods=order_periods())
 
 
 def start_open_orders(arrivals: Arrivals, folder: str) -> StreamingQuery:
@@ -64,46 +73,54 @@ def start_open_orders(arrivals: Arrivals, folder: str) -> StreamingQuery:
     reopen them. Ages are counted to the latest creation date that the stream has brought.
     """
     table = open_orders(arrivals.spark, folder)
-    stages = f"array({literals(OPEN_STATUSES)})"
-    closes = "order_status IN ('done', 'cancelled') OR order_completion_date IS NOT NULL"
-    progress = exprs(
-        f"coalesce(max(array_position({stages}, order_status)), 0) AS stage_no",
-        f"count_if({closes}) > 0 AS closed",
-        "min(order_created_date) AS order_created_date",
-        "max(order_created_date) AS latest_date",
-    )
+    stages, status = F.lit(list(OPEN_STATUSES)), F.col("order_status")
 
     def update(orders: DataFrame, latest: date | None) -> None:
-        stored_today = table.properties.get("today")
-        today = max(filter(None, [latest, stored_today and date.fromisoformat(stored_today)]), default=None)
-        still_open = orders.where("stage_no > 0 AND NOT closed").selectExpr(
-            "order_id", f"element_at({stages}, int(stage_no)) AS stage", "order_created_date"
+        if stored := table.properties.get("today"):
+            latest = max(date.fromisoformat(stored), latest or date.min)
+        still_open = orders.where((F.col("stage_no") > 0) & ~F.col("closed")).select(
+            "order_id", F.element_at(stages, F.col("stage_no")).alias("stage"), "order_created_date"
         )
         untouched = table.read().join(orders, "order_id", "left_anti").select(*still_open.columns)
-        age = f"datediff({literal(today)}, order_created_date)"
-        listing = untouched.union(still_open).selectExpr(
-            "*", f"{age} AS age_days", f"coalesce({age} > {OVERDUE_AFTER_DAYS}, false) AS overdue"
+        age = F.datediff(date_literal(latest), "order_created_date")
+        listing = untouched.unionByName(still_open).withColumns(
+            {"age_days": age, "overdue": F.coalesce(age > OVERDUE_AFTER_DAYS, F.lit(False))}
         )
-        table.replace(listing, today=today and today.isoformat())
+        table.replace(listing, today=latest and latest.isoformat())
 
+    closes = status.isin(*CLOSING_STATUSES) | F.isnotnull("order_completion_date")
     versions = arrivals.read(SRC2.orders, SOURCE_TABLES[SRC2.orders])
-    return arrivals.start(
-        versions.groupBy("order_id").agg(*progress),
-        f"{folder}/_streams/open_orders",
-        update,
-        ["max(latest_date) AS latest"],
+    progress = versions.groupBy("order_id").agg(
+        F.max(F.array_position(stages, status)).cast("int").alias("stage_no"),
+        (F.count_if(closes) > 0).alias("closed"),
+        F.min("order_created_date").alias("order_created_date"),
+        F.max("order_created_date").alias("latest_date"),
     )
+    checkpoint = f"{folder}/_streams/open_orders"
+    return arrivals.start(progress, checkpoint, update, latest=F.max("latest_date"))
+
 
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the third source's orders into a summary per day and category, and return it.
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the third source's orders into a new summary per day and category, and return it."""
-    folder = scratch_folder(spark, "stream")
+    It shows today's sales without waiting for the nightly load. Called again with the same
+    ``output_dir``, the stream goes on where it stopped.
+    """
+    folder = output_dir or scratch_folder(spark, "stream")
     start_daily_sales(Arrivals(spark, data_dir), folder).awaitTermination()
     return daily_sales(spark, folder).read()
 
 
-def stream_open_order_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the second source's orders, and return those still open, flagging the overdue ones."""
-    folder = scratch_folder(spark, "stream")
+def stream_open_order_tracker(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the second source's orders, and return those still open, flagging the overdue ones.
+
+    ``stage`` is the furthest status seen. Called again with the same ``output_dir``, the stream
+    goes on where it stopped, with all orders remembered.
+    """
+    folder = output_dir or scratch_folder(spark, "stream")
     start_open_orders(Arrivals(spark, data_dir), folder).awaitTermination()
     return open_orders(spark, folder).read()

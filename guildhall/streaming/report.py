@@ -1,15 +1,20 @@
 """Keeping a monthly report current from a stream of facts."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from guildhall.functions.dates import ORDER_PERIOD
-from guildhall.functions.expressions import exprs, struct_of
+from guildhall.functions.dates import order_period
 from guildhall.marts.reports import CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.schemas import FACT
+from guildhall.session import concurrently
+from guildhall.storage.scratch import scratch_folder
 from guildhall.storage.table import Table
-from guildhall.streaming.runner import ORDER_PERIODS, Arrivals
+from guildhall.streaming.runner import Arrivals, order_periods
 from guildhall.warehouse.star import Star, read_dimensions
 
 
@@ -21,27 +26,38 @@ def start_report(arrivals: Arrivals, mart: ReportMart, dimensions_dir: str) -> S
     on, the latest stamp counts. A quarantined cell enters the mart once a later fact makes it sound.
     """
     spark, report = arrivals.spark, mart.report
-    received = Table(spark, f"{mart.folder}/{report.name}_facts", FACT.schema, ORDER_PERIOD)
+    received = Table(spark, f"{mart.folder}/{report.name}_facts", FACT.schema, FACT.month_column)
     mart.create()
 
     def recompute(batch: DataFrame, periods: list[str]) -> None:
-        received.append(batch)
-        cells = batch.selectExpr(report.owner.id, f"{ORDER_PERIOD} AS report_period").distinct()
-        star = Star.of(received.scan(), read_dimensions(spark, dimensions_dir)).within(cells, periods)
-        latest = (
-            star.facts.groupBy(FACT.id)
-            .agg(*exprs(f"max({struct_of(['load_dttm', *FACT.columns, 'report_period'])}) AS latest"))
-            .select(FACT.id, "latest.*")
-        )
-        fresh = report.build(Star(latest, star.dimensions, star.hot_keys))
-        mart.apply(mart.stage(fresh, mart.cells(periods)))
-
+        arrived = batch.withColumn("report_period", order_period())
+        star = Star.of(received.scan().unionByName(arrived), read_dimensions(spark, dimensions_dir))
+        earlier = replace(star, facts=received.scan())
+        earlier = earlier.within(arrived.select(*report.cell).distinct(), periods)
+        facts = _latest_versions(earlier.facts.unionByName(arrived))
+        fresh = report.build(replace(star, facts=facts))
+        steps = (partial(mart.draft_merge, fresh, periods), partial(received.append, batch))
+        draft, _ = concurrently(spark, steps)
+        mart.cells.publish(draft)
+
+    checkpoint = f"{mart.folder}/_streams/{report.name}"
     facts = arrivals.read(FACT.table, FACT.schema)
-    return arrivals.start(facts, f"{mart.folder}/_streams/{report.name}", recompute, [ORDER_PERIODS])
+    return arrivals.start(facts, checkpoint, recompute, periods=order_periods())
+
 
+def _latest_versions(facts: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("load_dttm", *FACT.columns, "report_period"))
+    return facts.groupBy(FACT.id).agg(latest.alias("latest")).select(FACT.id, "latest.*")
 
-def stream_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the facts of a folder into an empty customer mart, and return the mart."""
-    mart = ReportMart.trial(spark, CUSTOMER_REPORT)
+
+def stream_customer_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the facts of a folder into a customer mart, and return the mart.
+
+    It ends up equal to a rebuild, in whatever order and batches the facts arrive. Called again
+    with the same ``output_dir``, the stream goes on where it stopped.
+    """
+    mart = ReportMart(spark, output_dir or scratch_folder(spark, "stream"), CUSTOMER_REPORT)
     start_report(Arrivals(spark, data_dir), mart, data_dir).awaitTermination()
-    return mart.rows.read()
+    return mart.rows()

@@ -1,23 +1,27 @@
 """What the streaming jobs share: reading arriving files, and running a handler on each batch."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import ORDER_PERIOD, distinct_periods
+from guildhall.functions.dates import distinct_periods, order_period
 from guildhall.operators.joins import Lookup, join, look_up
 from guildhall.storage.scratch import materialize_measured, scratch_scope
 from guildhall.storage.table import Table
 
-ORDER_PERIODS = f"{distinct_periods(ORDER_PERIOD)} AS periods"
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
+# State never expires in these streams, so it belongs on disk rather than on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = Lock()
 
 
@@ -47,23 +51,19 @@ class Arrivals:
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
     def start(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        handle: Callable[..., None],
-        measures: Sequence[str] = (),
+        self, stream: DataFrame, checkpoint: str, handle: Callable[..., None], **measures: Column
     ) -> StreamingQuery:
         """Call ``handle(batch, **measures)`` for each batch that has rows.
 
-        The batch is written down first, so the handler may read it often. After a failure Spark
-        hands the same batch over again; handlers must make that harmless.
+        The batch is written down first, so the handler may read it often, and the aggregates in
+        ``measures`` are taken on the way. After a failure Spark hands the same batch over again;
+        handlers must make that harmless.
         """
 
-        def run(batch: DataFrame, _: Any) -> None:
+        def run(batch: DataFrame, _batch_id: int) -> None:
             with scratch_scope():
-                rows, measured = materialize_measured(
-                    batch, "count(*) AS size", *measures, spark=self.spark
-                )
+                # Read back in the caller's session: a stream's own has adaptive execution off.
+                rows, measured = materialize_measured(batch, self.spark, size=F.count("*"), **measures)
                 if measured.pop("size"):
                     handle(rows, **measured)
 
@@ -75,20 +75,11 @@ class Arrivals:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset, just long enough for a starting query to copy it.
-
-    State never expires here, so it belongs on disk rather than on the executors' heap.
-    """
-    settings = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    """Fill in what the session leaves unset, just long enough for a starting query to copy it."""
     with _starting:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, settings[name])
+            spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             yield
         finally:
@@ -96,6 +87,11 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def order_periods() -> Column:
+    """A measure for the months in which a batch's orders were created."""
+    return distinct_periods(order_period())
+
+
 def append_unseen(table: Table, rows: DataFrame, batch: DataFrame, periods: Collection[str]) -> None:
     """Append the distinct rows, derived from a batch of orders, that a table doesn't hold yet.
 

@@ -1,47 +1,59 @@
 """Staging the orders of all four sources as they arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from guildhall.functions.dates import ORDER_PERIOD
-from guildhall.functions.expressions import literal
+from guildhall.operators.frames import conform, union_all
 from guildhall.schemas import STAGED_ORDER
 from guildhall.sources.delivery import SOURCE_TABLES, SOURCES, Delivery
 from guildhall.sources.staging import delivered_orders
 from guildhall.storage.scratch import scratch_folder
 from guildhall.storage.table import Table
-from guildhall.streaming.runner import ORDER_PERIODS, Arrivals, append_unseen
+from guildhall.streaming.runner import Arrivals, append_unseen, order_periods
+
+_STREAMED_TABLES = [source.orders for source in SOURCES]
 
 
 def arrived_orders(spark: SparkSession, folder: str) -> Table:
     """The staging table that the stream fills."""
-    return Table(spark, f"{folder}/arrived_orders", STAGED_ORDER, ORDER_PERIOD)
+    return Table(spark, f"{folder}/arrived_orders", STAGED_ORDER, "order_created_date")
 
 
 def start_staging(arrivals: Arrivals, folder: str) -> StreamingQuery:
-    """Complete arriving orders from their sources' other tables, and append each distinct row once."""
-    spark, table = arrivals.spark, arrived_orders(arrivals.spark, folder)
-    streamed = [source.orders for source in SOURCES]
-    streams = (
-        arrivals.read(name, SOURCE_TABLES[name]).selectExpr("*", f"{literal(name)} AS origin")
-        for name in streamed
-    )
-    orders = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+    """Complete arriving orders from their sources' other tables, and append each distinct row once.
+
+    The four order tables form one stream, so that the staging table has a single writer. The other
+    tables are read anew for each batch.
+    """
+    table = arrived_orders(arrivals.spark, folder)
 
     def stage(batch: DataFrame, periods: list[str]) -> None:
-        static = Delivery.from_folder(spark, arrivals.folder)
-        delivery = Delivery(
-            lambda name: batch.where(f"origin = {literal(name)}") if name in streamed else static[name]
-        )
-        append_unseen(table, delivered_orders(delivery), batch, periods)
+        static = Delivery.from_folder(arrivals.spark, arrivals.folder)
+
+        def open_table(name: str) -> DataFrame:
+            if name not in _STREAMED_TABLES:
+                return static[name]
+            return conform(batch.where(F.col("origin") == name), SOURCE_TABLES[name])
+
+        append_unseen(table, delivered_orders(Delivery(open_table)), batch, periods)
+
+    streams = (
+        arrivals.read(name, SOURCE_TABLES[name]).withColumn("origin", F.lit(name))
+        for name in _STREAMED_TABLES
+    )
+    orders = union_all(streams, fill_missing=True)
+    return arrivals.start(orders, f"{folder}/_streams/staging", stage, periods=order_periods())
 
-    return arrivals.start(orders, f"{folder}/_streams/staging", stage, [ORDER_PERIODS])
 
+def stream_source_staging(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the four order tables into a staging table, and return it.
 
-def stream_source_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the four order tables of a folder into a new staging table, and return it."""
-    folder = scratch_folder(spark, "stream")
+    It ends up equal to the batch staging, however far apart an order's repeats arrive. Called
+    again with the same ``output_dir``, the stream goes on where it stopped.
+    """
+    folder = output_dir or scratch_folder(spark, "stream")
     start_staging(Arrivals(spark, data_dir), folder).awaitTermination()
     return arrived_orders(spark, folder).read()

@@ -5,23 +5,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.functions.dates import ORDER_PERIOD
-from guildhall.functions.expressions import any_null, exprs, none_null, nulls_last, struct_of
+from guildhall.functions.columns import any_null, none_null, smallest
 from guildhall.operators.merge import pick_winners
 from guildhall.schemas import CUSTOMER, FACT, STAGED_ORDER
 from guildhall.session import concurrently
 from guildhall.sources.delivery import SOURCE_TABLES, SRC1, SRC2
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table
-from guildhall.streaming.runner import ORDER_PERIODS, Arrivals, append_unseen
-from guildhall.warehouse.facts import ORDER_VERSION, resolve_ids
+from guildhall.streaming.runner import Arrivals, append_unseen, order_periods
+from guildhall.warehouse.facts import order_version, resolve_ids
 from guildhall.warehouse.store import Warehouse
 
-_ALL_KEYED = "CAST(NULL AS BOOLEAN) AS _keyless"
+_FACT_VERSION = StructType([FACT.schema[name] for name in FACT.columns])
 
 
 def start_customer_upsert(
@@ -32,78 +32,92 @@ def start_customer_upsert(
     The stream's state holds every customer's best row, and each batch merges those it touched,
     stamped by ``clock``. Ties go to the smallest attributes; orders without a full key are skipped.
     """
-    preference = struct_of(nulls_last(["order_age", *CUSTOMER.attributes]))
+
+    def merge(winners: DataFrame) -> None:
+        warehouse.merge(CUSTOMER, winners, clock())
+
     orders = (
         arrivals.read(SRC2.orders, SOURCE_TABLES[SRC2.orders])
         .where(none_null(CUSTOMER.key))
-        .selectExpr(*CUSTOMER.columns, "-unix_date(order_created_date) AS order_age", _ALL_KEYED)
-    )
-    return arrivals.start(
-        pick_winners(orders, CUSTOMER, f"min({preference})"),
-        f"{warehouse.folder}/_streams/customers",
-        lambda winners: warehouse.merge(CUSTOMER, winners, clock()),
+        .withColumn("order_age", -F.unix_date("order_created_date"))
     )
+    best_rows = pick_winners(orders, CUSTOMER, smallest(["order_age", *CUSTOMER.attributes]))
+    return arrivals.start(best_rows, f"{warehouse.folder}/_streams/customers", merge)
 
 
 def unplaced_orders(warehouse: Warehouse) -> Table:
     """The streamed orders that gave no fact, being undated or of an unknown party."""
-    return warehouse.table("unplaced_orders", STAGED_ORDER, ORDER_PERIOD)
+    return warehouse.side_table("unplaced_orders", STAGED_ORDER, "order_created_date")
 
 
 def start_fact_upsert(
     arrivals: Arrivals, warehouse: Warehouse, clock: Callable[[], datetime]
 ) -> StreamingQuery:
-    """Merge arriving orders into the facts, unless the stream has brought a later version before.
-
-    The versions merged so far are noted in a table, after the merge: a batch that fails in between
-    is merged again, to the same effect.
-    """
-    noted = StructType([FACT.schema[name] for name in FACT.columns])
-    merged_versions = warehouse.table("streamed_versions", noted, ORDER_PERIOD)
-
-    def merge(placed: DataFrame, periods: list[str]) -> None:
-        keys = placed.select(*FACT.key).distinct()
-        earlier = merged_versions.read(periods).join(keys, list(FACT.key), "left_semi")
-        advances = materialize(
-            placed.selectExpr(*FACT.key, f"{ORDER_VERSION} AS version", "false AS merged")
-            .union(earlier.selectExpr(*FACT.key, ORDER_VERSION, "true"))
-            .groupBy(*FACT.key)
-            .agg(*exprs("max(struct(version, merged)) AS best"))
-            .where("NOT best.merged")
-            .selectExpr(*FACT.key, "best.version.*", _ALL_KEYED)
-        )
-        warehouse.merge(FACT, advances, clock())
-        merged_versions.append(advances)
+    """Merge arriving orders into the facts, unless the stream has brought a later version before."""
 
     def handle(batch: DataFrame, periods: list[str]) -> None:
-        whole_row = f"{struct_of(STAGED_ORDER.names)} AS delivered"
+        whole_row = F.struct(*STAGED_ORDER.names).alias("delivered")
+        resolved = resolve_ids(batch.distinct(), warehouse.dimensions(), [whole_row], "left")
+        is_unplaced = any_null(FACT.key)
         resolved = materialize(
-            resolve_ids(batch.distinct(), warehouse.dimensions(), [whole_row], "left").selectExpr(
-                *FACT.columns, f"IF({any_null(FACT.key)}, delivered, NULL) AS unplaced"
-            )
+            resolved.select(*FACT.columns, F.when(is_unplaced, F.col("delivered")).alias("unplaced"))
         )
-        unplaced = resolved.where(any_null(FACT.key)).select("unplaced.*")
+        unplaced = resolved.where(is_unplaced).select("unplaced.*")
         steps = (
-            partial(merge, resolved.where(none_null(FACT.key)), periods),
+            partial(_merge_advances, warehouse, resolved.where(~is_unplaced), periods, clock()),
             partial(append_unseen, unplaced_orders(warehouse), unplaced, unplaced, periods),
         )
         concurrently(arrivals.spark, steps)
 
+    checkpoint = f"{warehouse.folder}/_streams/facts"
     orders = arrivals.read(SRC1.orders, SOURCE_TABLES[SRC1.orders])
-    return arrivals.start(orders, f"{warehouse.folder}/_streams/facts", handle, [ORDER_PERIODS])
+    return arrivals.start(orders, checkpoint, handle, periods=order_periods())
+
+
+def _merge_advances(
+    warehouse: Warehouse, orders: DataFrame, periods: list[str], load_time: datetime
+) -> None:
+    """Merge the versions that are later than any that the stream has merged for their key.
+
+    The merged versions are noted in a table, after the merge: a batch that fails in between is
+    merged again, to the same effect.
+    """
+    noted = warehouse.side_table("streamed_versions", _FACT_VERSION, FACT.month_column)
+    keys = orders.select(*FACT.key).distinct()
+    earlier = noted.read(periods).join(keys, list(FACT.key), "left_semi")
+    arrived = orders.select(*FACT.columns).withColumn("merged", F.lit(False))
+    advances = materialize(
+        arrived.unionByName(earlier.withColumn("merged", F.lit(True)))
+        .groupBy(*FACT.key)
+        .agg(F.max(F.struct(order_version().alias("version"), "merged")).alias("best"))
+        .where(~F.col("best.merged"))
+        .select(*FACT.key, "best.version.*")
+    )
+    warehouse.merge(FACT, advances, load_time, periods=periods)
+    noted.append(advances)
 
 
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Stream the second source into a trial of the customer dimension; return it with actions."""
+    """Stream the second source's orders into a trial of the customer dimension, and return it.
+
+    An old order that arrives late never brings back an old address. Each row's ``action`` compares
+    it with the dimension before the stream.
+    """
     warehouse = Warehouse.trial(spark, data_dir, [CUSTOMER])
     start_customer_upsert(Arrivals(spark, data_dir), warehouse, lambda: load_time).awaitTermination()
     return warehouse.with_actions(CUSTOMER)
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Stream the first source into a trial of the fact table; return it with each row's action."""
+def stream_fact_upsert(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Stream the first source's orders into a trial of the fact table, and return it.
+
+    An outdated version that arrives late changes nothing. Orders that are undated or of an unknown
+    party go to a side table. Each row's ``action`` compares it with the table before the stream.
+    """
     warehouse = Warehouse.trial(spark, data_dir)
     start_fact_upsert(Arrivals(spark, data_dir), warehouse, lambda: load_time).awaitTermination()
     return warehouse.with_actions(FACT)

@@ -1,20 +1,24 @@
 """Repairing the duplicates that merges without a unique key have left in the warehouse.
 
-Both jobs stamp the surviving row, which is how the next report refresh learns of them.
+Every repair stamps the surviving row, which is how the next report refresh learns of it, and keeps
+a record of what it removed. A repair that was interrupted can simply be run again.
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.functions.expressions import exprs, literal, none_null, struct_of
+from guildhall.functions.columns import none_null
+from guildhall.functions.dates import distinct_periods, order_period, stamp_literal
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.schemas import CUSTOMER, FACT, LONG, Entity
-from guildhall.storage.scratch import materialize, scratch_scope
-from guildhall.storage.table import ChangeSet, Table
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, LONG, PRODUCT, Entity
+from guildhall.session import concurrently
+from guildhall.storage.scratch import materialize_measured, scratch_scope
+from guildhall.storage.table import Table
 from guildhall.warehouse.store import Warehouse
 
 REMOVED_FACTS = StructType([*FACT.schema, StructField("kept_id", LONG)])
@@ -22,104 +26,157 @@ REMOVED_FACTS = StructType([*FACT.schema, StructField("kept_id", LONG)])
 
 def removed_facts(warehouse: Warehouse) -> Table:
     """The facts removed as copies, each with the id of the fact that was kept."""
-    return warehouse.table("removed_facts", REMOVED_FACTS)
-
-
-def _repeated(rows: DataFrame, entity: Entity, *choices: str) -> DataFrame:
-    """The rows that share a complete natural key, with ``copies`` and aggregates of their set."""
-    keyed = rows.where(none_null(entity.key))
-    sets = keyed.groupBy(*entity.key).agg(*exprs("count(*) AS copies", *choices))
-    repeated = materialize(sets.where("copies > 1"))
-    return look_up(keyed, Lookup(repeated, entity.key), spread=[entity.id])
-
-
-def _record(table: Table, rows: DataFrame, id_column: str) -> None:
-    """Add rows to a side table, except those that an interrupted run has put there."""
-    table.append(rows.join(table.read(), id_column, "left_anti"))
+    return warehouse.side_table("removed_facts", REMOVED_FACTS)
 
 
 @scratch_scope()
-def remove_duplicate_facts(warehouse: Warehouse, load_time: datetime) -> ChangeSet:
+def remove_duplicate_facts(warehouse: Warehouse, load_time: datetime) -> None:
     """Keep one fact per natural key: the furthest version, and of equal ones the lowest id."""
-    last_id = warehouse.last_id(FACT)
-    best = struct_of([*FACT.attributes, "~order_id AS inverted_id"])
-    copies = _repeated(warehouse[FACT].read(), FACT, f"~max({best}).inverted_id AS kept_id")
-    changes = warehouse.stage(
-        FACT,
-        copies.selectExpr(
-            FACT.id,
-            *FACT.columns,
-            f"IF(order_id = kept_id, {literal(load_time)}, load_dttm) AS load_dttm",
-            "IF(order_id = kept_id, 'update', 'delete') AS action",
-            "kept_id",
-            "copies",
-        ),
+    facts = warehouse[FACT]
+    # Flipping an id's bits reverses the order of ids and, unlike negating it, cannot overflow.
+    preference = F.struct(*FACT.attributes, F.bitwise_not(FACT.id))
+    copies, found = materialize_measured(
+        _repeated(facts.read(), FACT, F.max_by(FACT.id, preference).alias("kept_id")),
+        periods=distinct_periods(order_period()),
     )
-    _record(removed_facts(warehouse), changes.rows.where("action = 'delete'"), FACT.id)
-    warehouse.apply(FACT, changes, last_id)
-    return changes
+    if not found["periods"]:
+        return
+    scope = facts.scope_of(found["periods"])
+    cleaned = _survivors(facts.read(scope), copies.select(FACT.id, "kept_id"), FACT, load_time)
+    steps = (
+        partial(facts.draft_load, cleaned, scope),
+        partial(_record_removed, removed_facts(warehouse), copies, FACT),
+    )
+    draft, _ = concurrently(warehouse.spark, steps)
+    facts.publish(draft)
 
 
 @scratch_scope()
-def merge_customer_twins(warehouse: Warehouse, load_time: datetime) -> tuple[ChangeSet, ChangeSet]:
-    """Fold customers with one natural key into their lowest id, with the newest attributes.
+def merge_twins(warehouse: Warehouse, dimension: Entity, load_time: datetime) -> None:
+    """Fold the rows of a dimension that share a natural key into one, and repoint their facts.
 
-    Facts move before their old customer disappears, so none dangles if the job stops midway.
-    Returns the changes to the customers and to the facts.
+    The lowest id survives, with the attributes of the twin that was written last. Facts move
+    before their old row disappears, so none dangles if the job stops midway.
     """
-    last_ids = {entity: warehouse.last_id(entity) for entity in (CUSTOMER, FACT)}
-    newest = struct_of(["load_dttm", CUSTOMER.id, *CUSTOMER.attributes])
-    twins = _repeated(
-        warehouse[CUSTOMER].read(), CUSTOMER, "min(customer_id) AS kept_id", f"max({newest}) AS newest"
+    members, facts = warehouse[dimension], warehouse[FACT]
+    newest = F.max(F.struct("load_dttm", dimension.id, *dimension.attributes)).alias("newest")
+    repeated = _repeated(members.read(), dimension, F.min(dimension.id).alias("kept_id"), newest)
+    twins, found = materialize_measured(
+        repeated.select(dimension.id, "kept_id", "newest"), rows=F.count("*")
+    )
+    if not found["rows"]:
+        return
+
+    newest_values = {name: F.col("newest")[name] for name in dimension.attributes}
+    cleaned = _survivors(members.read(), twins, dimension, load_time, **newest_values)
+    successors = twins.where(_is_removed(dimension)).drop("newest")
+    marked = look_up(facts.read(), Lookup(successors, [dimension.id], "left"), spread=[FACT.id])
+    repointed = marked.withColumns(
+        {dimension.id: F.coalesce("kept_id", dimension.id), "action": _action()}
     )
-    customers = warehouse.stage(
-        CUSTOMER,
-        twins.selectExpr(
-            CUSTOMER.id,
-            *CUSTOMER.key,
-            *(f"newest.{name}" for name in CUSTOMER.attributes),
-            f"{literal(load_time)} AS load_dttm",
-            "IF(customer_id = kept_id, 'update', 'delete') AS action",
-            "kept_id",
-            "copies",
-        ),
+    id_map = twins.withColumn("load_dttm", stamp_literal(load_time))
+    steps = (
+        partial(facts.draft_load, repointed),
+        partial(members.draft_load, cleaned),
+        partial(_record_removed, warehouse.merged_ids(dimension), id_map, dimension),
     )
-    retired = customers.rows.where("action = 'delete'")
-    _record(warehouse.merged_customers, retired, CUSTOMER.id)
+    facts_draft, members_draft, _ = concurrently(warehouse.spark, steps)
+    facts.publish(facts_draft)
+    members.publish(members_draft)
+
+
+def _repeated(rows: DataFrame, entity: Entity, *choices: Column) -> DataFrame:
+    """The rows that share a complete natural key, each with some aggregates over its set."""
+    keyed = rows.where(none_null(entity.key))
+    sets = keyed.groupBy(*entity.key).agg(F.count("*").alias("copies"), *choices)
+    return look_up(keyed, Lookup(sets.where(F.col("copies") > 1), entity.key), spread=[entity.id])
+
+
+def _is_removed(entity: Entity) -> Column:
+    return F.col(entity.id) != F.coalesce("kept_id", entity.id)
+
+
+def _action() -> Column:
+    return F.when(F.isnull("kept_id"), "keep").otherwise("update")
+
+
+def _survivors(
+    stored: DataFrame, repeated: DataFrame, entity: Entity, load_time: datetime, **values: Column
+) -> DataFrame:
+    """The stored rows with only the kept one of each set, which takes ``values`` and a new stamp."""
+    values["load_dttm"] = stamp_literal(load_time)
+    updates = {
+        name: F.when(F.isnull("kept_id"), F.col(name)).otherwise(value)
+        for name, value in values.items()
+    }
+    marked = stored.join(repeated, entity.id, "left")
+    return marked.where(~_is_removed(entity)).withColumns({**updates, "action": _action()})
+
+
+def _record_removed(table: Table, repeated: DataFrame, entity: Entity) -> None:
+    """Add the removed rows to a side table, except those that an interrupted run put there."""
+    table.append(repeated.where(_is_removed(entity)).join(table.read(), entity.id, "left_anti"))
+
 
-    successors = Lookup(retired.select(CUSTOMER.id, "kept_id"), [CUSTOMER.id])
-    moved = look_up(warehouse[FACT].read(), successors, spread=[FACT.id])
-    repointed = moved.withColumns({CUSTOMER.id: F.col("kept_id"), "action": F.lit("update")})
-    facts = warehouse.stage(FACT, repointed)
-    warehouse.apply(FACT, facts, last_ids[FACT])
-    warehouse.apply(CUSTOMER, customers, last_ids[CUSTOMER])
-    return customers, facts
+def _set_sizes(removed: Table, entity: Entity, name: str) -> DataFrame:
+    """Per kept id, how many rows were folded into it, itself included."""
+    kept = F.col("kept_id").alias(entity.id)
+    return removed.read().groupBy(kept).agg((F.count("*") + 1).alias(name))
 
 
 def duplicate_fact_cleanup(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The fact table without duplicates; ``copies`` is the number of rows that each fact had."""
+    """Remove the facts that are stored twice, and so count twice, and return the cleaned table.
+
+    ``copies`` is the number of rows that each fact had. Undated facts have no key and all stay.
+    """
     warehouse = Warehouse.trial(spark, data_dir, [FACT])
-    kept = remove_duplicate_facts(warehouse, load_time).rows.where("action = 'update'")
-    facts = warehouse[FACT].read().join(kept.select(FACT.id, "copies"), FACT.id, "left")
-    return facts.fillna({"copies": 1})
+    remove_duplicate_facts(warehouse, load_time)
+    sizes = _set_sizes(removed_facts(warehouse), FACT, "copies")
+    facts = warehouse[FACT].read().drop("load_no")
+    return facts.join(sizes, FACT.id, "left").fillna({"copies": 1})
+
+
+def _trial_twin_merge(
+    spark: SparkSession, data_dir: str, dimension: Entity, load_time: datetime
+) -> DataFrame:
+    warehouse = Warehouse.trial(spark, data_dir, [dimension, FACT])
+    merge_twins(warehouse, dimension, load_time)
+    sizes = _set_sizes(warehouse.merged_ids(dimension), dimension, "merged_rows")
+    moved = F.count_if(F.col("action") == "update").alias("facts_moved")
+    facts = warehouse.with_actions(FACT).groupBy(dimension.id).agg(F.count("*").alias("facts"), moved)
+    members = warehouse[dimension].read().drop("load_no")
+    counted = members.join(sizes, dimension.id, "left").join(facts, dimension.id, "left")
+    return counted.fillna({"merged_rows": 1, "facts": 0, "facts_moved": 0})
 
 
 def customer_twin_merge(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The customer dimension without twins, with the rows and facts that each customer took in."""
-    warehouse = Warehouse.trial(spark, data_dir, [CUSTOMER, FACT])
-    customers, facts = merge_customer_twins(warehouse, load_time)
-    counts = (
-        warehouse[FACT]
-        .read()
-        .selectExpr(CUSTOMER.id, "1L AS copies", "1 AS facts", "0 AS moved")
-        .union(facts.rows.selectExpr(CUSTOMER.id, "1L", "0", "1"))
-        .union(customers.rows.selectExpr(CUSTOMER.id, "copies", "0", "0"))
-        .groupBy(CUSTOMER.id)
-        .agg(*exprs("max(copies) AS merged_rows", "sum(facts) AS facts", "sum(moved) AS facts_moved"))
-    )
-    merged = warehouse[CUSTOMER].read().join(counts, CUSTOMER.id, "left")
-    return merged.fillna({"merged_rows": 1, "facts": 0, "facts_moved": 0})
+    """Merge the customers that share a name and email, whose spend the report splits in two.
+
+    Returns the cleaned dimension. ``merged_rows`` is the number of rows that a customer had,
+    ``facts`` the number of their facts now, and ``facts_moved`` those that came from a twin.
+    """
+    return _trial_twin_merge(spark, data_dir, CUSTOMER, load_time)
+
+
+def craftsman_twin_merge(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Merge the craftsmen that share a name and email, whose earnings the report splits in two.
+
+    Returns the cleaned dimension with the same counts as ``customer_twin_merge``.
+    """
+    return _trial_twin_merge(spark, data_dir, CRAFTSMAN, load_time)
+
+
+def product_twin_merge(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Merge the products that share a name, description and price, so that each has one category.
+
+    Returns the cleaned dimension with the same counts as ``customer_twin_merge``.
+    """
+    return _trial_twin_merge(spark, data_dir, PRODUCT, load_time)

@@ -3,10 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.functions.expressions import exprs, literal, none_null, nulls_last, struct_of
-from guildhall.operators.merge import pick_winners, unless_keyed
+from guildhall.functions.columns import none_null, smallest
+from guildhall.operators.merge import keyless_identity, pick_winners
 from guildhall.operators.numbering import running_totals
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, PRODUCT, Entity
 from guildhall.sources.delivery import Delivery
@@ -19,36 +20,36 @@ def delivered_members(orders: DataFrame, dimension: Entity) -> DataFrame:
     """What the orders say about a dimension, with one row per natural key.
 
     Sources carry no change times, so conflicting variants are settled by value: the smallest
-    attributes win, and any value beats a null. The choice is thus the same on every run.
+    attributes win, and any value beats a null. The choice is thus the same on every run. Variants
+    with an incomplete key cannot be told to be the same member, and all stay.
     """
-    variants = orders.selectExpr(
-        *dimension.columns, unless_keyed(dimension.key, dimension.attributes)
-    )
-    return pick_winners(variants, dimension, f"min({struct_of(nulls_last(dimension.attributes))})")
+    identity = keyless_identity(dimension.key, dimension.attributes)
+    variants = orders.select(*dimension.columns, identity)
+    return pick_winners(variants, dimension, smallest(dimension.attributes))
 
 
 def key_index(rows: DataFrame, dimension: Entity) -> DataFrame:
-    """Each complete natural key of a dimension with its lowest id and ``<name>_rows``, its count."""
+    """Each complete natural key of a dimension, with its lowest id and its count ``<name>_rows``."""
     return (
         rows.where(none_null(dimension.key))
         .groupBy(*dimension.key)
-        .agg(*exprs(f"min({dimension.id}) AS {dimension.id}", f"count(*) AS {dimension.name}_rows"))
+        .agg(F.min(dimension.id).alias(dimension.id), F.count("*").alias(f"{dimension.name}_rows"))
     )
 
 
 def number_new_products(orders: DataFrame, products: DataFrame, last_id: int) -> DataFrame:
     """The complete product keys that aren't stored yet, numbered in key order without gaps."""
     key = PRODUCT.key
-    new = (
-        orders.selectExpr(*key, "false AS stored")
-        .union(products.selectExpr(*key, "true AS stored"))
+    delivered = orders.select(*key, F.lit(False).alias("stored"))
+    new_keys = (
+        delivered.unionByName(products.select(*key, F.lit(True).alias("stored")))
         .where(none_null(key))
         .groupBy(*key)
-        .agg(*exprs("bool_or(stored) AS stored"))
-        .where("NOT stored")
+        .agg(F.bool_or("stored").alias("stored"))
+        .where(~F.col("stored"))
     )
-    numbered, _ = running_totals(new, key, {"position": "1"})
-    return numbered.selectExpr(f"{literal(last_id)} + position AS product_id", *key)
+    numbered, _ = running_totals(new_keys, key, {"position": F.lit(1)})
+    return numbered.select((last_id + F.col("position")).alias("product_id"), *key)
 
 
 def _trial_upsert(
@@ -57,35 +58,44 @@ def _trial_upsert(
     dimension: Entity,
     load_time: datetime,
     only_changed: bool = False,
-) -> Warehouse:
+) -> DataFrame:
     warehouse = Warehouse.trial(spark, data_dir, [dimension])
     orders = delivered_orders(Delivery.from_folder(spark, data_dir), dimension.columns)
     warehouse.merge(dimension, delivered_members(orders, dimension), load_time, only_changed)
-    return warehouse
+    return warehouse.with_actions(dimension)
 
 
 def craftsman_dimension_upsert(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The craftsman dimension after merging all sources by name and email, with each row's action."""
-    return _trial_upsert(spark, data_dir, CRAFTSMAN, load_time).with_actions(CRAFTSMAN)
+    """Merge the craftsmen of all sources into their dimension, and return all of it.
+
+    A craftsman is known by name and email; a delivery overwrites address and birthday. Each row's
+    ``action`` is 'insert', 'update' or 'keep'.
+    """
+    return _trial_upsert(spark, data_dir, CRAFTSMAN, load_time)
 
 
 def product_dimension_upsert(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The product dimension after merging all sources, with each row's action.
+    """Merge the products of all sources into their dimension, and return all of it.
 
-    The price is part of the key, so old orders keep the price that they were placed at.
+    A delivery overwrites the category. The price is part of the key, so a new price makes a new
+    product and old orders keep the price that they were placed at. Each row has its ``action``.
     """
-    return _trial_upsert(spark, data_dir, PRODUCT, load_time).with_actions(PRODUCT)
+    return _trial_upsert(spark, data_dir, PRODUCT, load_time)
 
 
 def customer_dimension_upsert(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The customer dimension after merging all sources by name and email, with each row's action."""
-    return _trial_upsert(spark, data_dir, CUSTOMER, load_time).with_actions(CUSTOMER)
+    """Merge the customers of all sources into their dimension, and return all of it.
+
+    A customer is known by name and email; a delivery overwrites address and birthday. Each row's
+    ``action`` is 'insert', 'update' or 'keep'.
+    """
+    return _trial_upsert(spark, data_dir, CUSTOMER, load_time)
 
 
 def customer_upsert_changed_only(
@@ -96,14 +106,18 @@ def customer_upsert_changed_only(
     A new stamp makes the next refresh recompute a customer's whole history, so sparing the
     redelivered ones keeps that refresh small.
     """
-    warehouse = _trial_upsert(spark, data_dir, CUSTOMER, load_time, only_changed=True)
-    return warehouse[CUSTOMER].changes(since=1)
+    merged = _trial_upsert(spark, data_dir, CUSTOMER, load_time, only_changed=True)
+    return merged.where(F.col("action") != "keep")
 
 
 def new_product_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive, repeatable ids for the delivered products that the warehouse lacks."""
-    products, facts = (read_table(spark, data_dir, entity) for entity in (PRODUCT, FACT))
-    used_ids = products.select(PRODUCT.id).union(facts.select(PRODUCT.id))
-    last_id = used_ids.selectExpr("coalesce(max(product_id), 0)").first()[0]
+    """Give consecutive, repeatable ids to the delivered products that the warehouse lacks.
+
+    The ids follow the order of name, description and price, and continue above every product id
+    that the dimension or a fact has used. They suit systems that expect a sequence without gaps.
+    """
+    products, facts = read_table(spark, data_dir, PRODUCT), read_table(spark, data_dir, FACT)
+    used_ids = products.select(PRODUCT.id).unionByName(facts.select(PRODUCT.id))
+    last_id = used_ids.agg(F.max(PRODUCT.id)).first()[0] or 0
     orders = delivered_orders(Delivery.from_folder(spark, data_dir), PRODUCT.key)
     return number_new_products(orders, products, last_id)

@@ -1,77 +1,83 @@
-"""Turning staged orders into facts: finding their warehouse ids and their latest version."""
+"""Turning delivered orders into facts: finding their warehouse ids and their latest version."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.functions.expressions import struct_of
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.merge import pick_winners, unless_keyed
+from guildhall.operators.merge import keyless_identity, pick_winners
 from guildhall.schemas import (
+    CRAFTSMAN,
+    CUSTOMER,
     DIMENSION_KEYS,
-    DIMENSIONS,
     FACT,
+    PRODUCT,
     PROGRESS_COLUMNS,
     STAGED_ORDER,
     Entity,
 )
 from guildhall.sources.delivery import Delivery
-from guildhall.sources.staging import staged_orders
+from guildhall.sources.staging import delivered_orders, staged_orders
 from guildhall.storage.table import publish
 from guildhall.warehouse.dimensions import key_index
 from guildhall.warehouse.star import read_dimensions
 from guildhall.warehouse.store import Warehouse
 
-# Of several versions of an order, the one completed last counts, then the greatest status.
-ORDER_VERSION = struct_of(FACT.attributes)
+# Products come first, so that their long descriptions pass through one shuffle at most.
+_LOOKUP_ORDER = (PRODUCT, CRAFTSMAN, CUSTOMER)
+
+
+def order_version() -> Column:
+    """How far an order has got. Of two versions the greater counts: later completion, then status."""
+    return F.struct(*FACT.attributes)
 
 
 def resolve_ids(
     orders: DataFrame,
     dimensions: Mapping[Entity, DataFrame],
-    carry: Sequence[str] = (),
+    carry: Sequence[Column | str] = (),
     how: str = "inner",
     costly: bool = True,
 ) -> DataFrame:
-    """Swap the source ids of distinct staged orders for warehouse ids, found by natural key.
+    """Swap the source ids of staged orders for warehouse ids, found by natural key.
 
     A key that is stored several times resolves to its lowest id, so no order is multiplied. The
     result has ``source_order_id``, the order's dates and status, the three ids, the number of
-    stored rows behind each, and the expressions in ``carry``.
+    stored rows behind each, and the columns in ``carry``. Orders that come straight from a table
+    are not ``costly``.
     """
-    narrow = orders.selectExpr(
-        "order_id AS source_order_id", *PROGRESS_COLUMNS, *DIMENSION_KEYS, *carry
-    )
-    lookups = (Lookup(key_index(dimensions[d], d), d.key, how) for d in DIMENSIONS)
+    source_id = F.col("order_id").alias("source_order_id")
+    narrow = orders.select(source_id, *PROGRESS_COLUMNS, *DIMENSION_KEYS, *carry)
+    lookups = (Lookup(key_index(dimensions[d], d), d.key, how) for d in _LOOKUP_ORDER)
     spread = ["source_order_id", *PROGRESS_COLUMNS]
     return look_up(narrow, *lookups, spread=spread, costly=costly).drop(*DIMENSION_KEYS)
 
 
-def latest_versions(resolved: DataFrame) -> DataFrame:
-    """One row per fact key, holding the version of the order that counts."""
-    return pick_winners(resolved, FACT, f"max({ORDER_VERSION})")
-
-
 def delivered_facts(
-    staged: DataFrame, dimensions: Mapping[Entity, DataFrame], costly: bool = True
+    orders: DataFrame, dimensions: Mapping[Entity, DataFrame], costly: bool = True
 ) -> DataFrame:
-    """The staged orders as facts, ready to merge. Each undated order is a fact of its own."""
-    undated = unless_keyed(["order_created_date"], STAGED_ORDER.names)
-    return latest_versions(resolve_ids(staged, dimensions, [undated], costly=costly))
+    """Orders in the staged layout as facts that are ready to merge: the latest version per key.
+
+    Each distinct undated order is a fact of its own. Repeated rows make no difference.
+    """
+    undated = keyless_identity(["order_created_date"], STAGED_ORDER.names)
+    resolved = resolve_ids(orders, dimensions, [undated], costly=costly)
+    return pick_winners(resolved, FACT, F.max(order_version()))
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the fact staging table by the staged orders whose three keys are stored already.
 
-    ``combinations`` is the number of rows that a plain join would have made of the order.
+    Each order gets the lowest matching warehouse ids. ``combinations`` is the number of rows that
+    a plain join would have made of it; anything above 1 points to twins in a dimension.
     """
     staged = staged_orders(Delivery.from_folder(spark, data_dir))
-    resolved = resolve_ids(staged, read_dimensions(spark, data_dir)).selectExpr(
-        "source_order_id",
-        *FACT.columns,
-        "product_rows * craftsman_rows * customer_rows AS combinations",
+    combinations = F.col("product_rows") * F.col("craftsman_rows") * F.col("customer_rows")
+    resolved = resolve_ids(staged, read_dimensions(spark, data_dir)).select(
+        "source_order_id", *FACT.columns, combinations.alias("combinations")
     )
     return publish(resolved, "staged_facts", output_dir)
 
@@ -79,8 +85,12 @@ def fact_key_lookup(spark: SparkSession, data_dir: str, output_dir: str | None =
 def order_fact_upsert(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The fact table after merging the orders of known parties only, with each row's action."""
-    warehouse = Warehouse.trial(spark, data_dir)
-    staged = staged_orders(Delivery.from_folder(spark, data_dir))
-    warehouse.merge(FACT, delivered_facts(staged, warehouse.dimensions()), load_time)
+    """Merge the orders of known parties into the fact table, and return all of it.
+
+    The dimensions stay as they are, so orders of a new customer, craftsman or product wait for the
+    next full load. Each row's ``action`` is 'insert', 'update' or 'keep'.
+    """
+    warehouse = Warehouse.trial(spark, data_dir, [FACT])
+    orders = delivered_orders(Delivery.from_folder(spark, data_dir))
+    warehouse.merge(FACT, delivered_facts(orders, read_dimensions(spark, data_dir)), load_time)
     return warehouse.with_actions(FACT)

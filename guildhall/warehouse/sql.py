@@ -140,20 +140,29 @@ UNION ALL
 SELECT *, 1 FROM f_order WHERE order_created_date IS NULL
 """
 
-CUSTOMER_TWIN_MERGE = f"""
-WITH twins AS (
-    SELECT *, coalesce((
-        SELECT min(customer_id) FROM d_customer t
-        WHERE t.customer_name = c.customer_name AND t.customer_email = c.customer_email
-    ), customer_id) AS kept_id
-    FROM d_customer c
-), taken_in AS (
-    SELECT kept_id, count(DISTINCT customer_id) AS merged_rows, count(order_id) AS facts,
-           count(order_id) FILTER (customer_id != kept_id) AS facts_moved
-    FROM twins LEFT JOIN f_order USING (customer_id) GROUP BY kept_id
-)
-SELECT kept_id AS customer_id, customer_name, customer_address, customer_birthday, customer_email,
-       if(merged_rows > 1, {LOADED}, t.load_dttm) AS load_dttm, merged_rows, facts, facts_moved
-FROM twins t JOIN taken_in USING (kept_id)
-QUALIFY row_number() OVER (PARTITION BY kept_id ORDER BY t.load_dttm DESC, t.customer_id DESC) = 1
-"""
+
+def _merged_twins(dimension: Entity) -> str:
+    same_key = " AND ".join(f"t.{name} = d.{name}" for name in dimension.key)
+    return f"""
+    WITH twins AS (
+        SELECT *, coalesce(
+            (SELECT min({dimension.id}) FROM {dimension.table} t WHERE {same_key}), {dimension.id}
+        ) AS kept_id
+        FROM {dimension.table} d
+    ), taken_in AS (
+        SELECT kept_id, count(DISTINCT {dimension.id}) AS merged_rows, count(order_id) AS facts,
+               count(order_id) FILTER ({dimension.id} != kept_id) AS facts_moved
+        FROM twins LEFT JOIN f_order USING ({dimension.id}) GROUP BY kept_id
+    )
+    SELECT kept_id AS {dimension.id}, {", ".join(dimension.schema.names[1:-1])},
+           if(merged_rows > 1, {LOADED}, t.load_dttm) AS load_dttm, merged_rows, facts, facts_moved
+    FROM twins t JOIN taken_in USING (kept_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY kept_id ORDER BY t.load_dttm DESC, t.{dimension.id} DESC
+    ) = 1
+    """
+
+
+CUSTOMER_TWIN_MERGE = _merged_twins(CUSTOMER)
+CRAFTSMAN_TWIN_MERGE = _merged_twins(CRAFTSMAN)
+PRODUCT_TWIN_MERGE = _merged_twins(PRODUCT)

@@ -5,17 +5,33 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
-
-from guildhall.functions.dates import COMPLETION_DAYS, ORDER_PERIOD, in_periods, midnight
-from guildhall.functions.expressions import exprs, literal
-from guildhall.operators.joins import HotKeys, Lookup, look_up
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from guildhall.functions.dates import (
+    completion_days,
+    in_periods,
+    midnight,
+    order_period,
+    stamp_literal,
+)
+from guildhall.operators.joins import Lookup, look_up
+from guildhall.operators.sizing import is_small
+from guildhall.operators.skew import HotKeys
 from guildhall.schemas import DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
 from guildhall.storage.table import Table, publish
 
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
-LATEST_DIMENSION_STAMP = f"greatest({', '.join(DIMENSION_STAMPS)})"
-LATEST_STAMP = f"greatest(load_dttm, {', '.join(DIMENSION_STAMPS)})"
+
+
+def latest_dimension_stamp() -> Column:
+    """When the last of an order's three dimension rows was written."""
+    return F.greatest(*DIMENSION_STAMPS)
+
+
+def latest_stamp() -> Column:
+    """When the last of an order's four rows, its fact included, was written."""
+    return F.greatest("load_dttm", *DIMENSION_STAMPS)
 
 
 def read_table(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
@@ -23,19 +39,24 @@ def read_table(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
 
     Facts come with their ``report_period``.
     """
-    period = ORDER_PERIOD if entity is FACT else None
-    table = Table(spark, f"{folder}/{entity.table}", entity.schema, period)
+    table = Table(spark, f"{folder}/{entity.table}", entity.schema, entity.month_column)
     if table.exists:
         return table.scan()
     rows = spark.read.schema(entity.schema).parquet(f"{folder}/{entity.table}.parquet")
-    return rows.selectExpr("*", f"{period} AS report_period") if period else rows
+    return rows.withColumn("report_period", order_period()) if entity is FACT else rows
+
+
+def read_dimensions(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
+    """The three dimensions in a folder."""
+    return {dimension: read_table(spark, folder, dimension) for dimension in DIMENSIONS}
 
 
 @dataclass(frozen=True)
 class Star:
     """Facts and their dimensions. An *order* is a fact whose three dimension rows all exist.
 
-    ``retired`` holds, per dimension, the ids that a cleanup removed and the ``load_dttm`` of that.
+    ``hot_keys`` are those of the whole fact table, and are shared by all narrowed stars.
+    ``retired`` holds, per dimension, the ids that a twin merge removed, with its ``load_dttm``.
     """
 
     facts: DataFrame
@@ -53,21 +74,21 @@ class Star:
         """The four tables in a folder."""
         return cls.of(read_table(spark, folder, FACT), read_dimensions(spark, folder))
 
-    def where(self, condition: str) -> Self:
+    def where(self, condition: Column) -> Self:
         """Only the facts that meet a condition."""
         return replace(self, facts=self.facts.where(condition))
 
     def dated(self) -> Self:
         """Only the facts with a creation date."""
-        return self.where("order_created_date IS NOT NULL")
+        return self.where(F.isnotnull("order_created_date"))
 
     def facts_until(self, day: date) -> Self:
         """Only the facts that had been loaded when a day began, with today's dimensions."""
-        return self.where(f"load_dttm <= {literal(midnight(day))}")
+        return self.where(F.col("load_dttm") <= stamp_literal(midnight(day)))
 
     def before(self, day: date) -> Self:
         """Only the rows, of all four tables, that were last written before a day."""
-        earlier = f"load_dttm < {literal(midnight(day))}"
+        earlier = F.col("load_dttm") < stamp_literal(midnight(day))
         dimensions = {entity: rows.where(earlier) for entity, rows in self.dimensions.items()}
         return replace(self.where(earlier), dimensions=dimensions)
 
@@ -76,8 +97,20 @@ class Star:
         wanted = Lookup(cells, cells.columns, "left_semi", nulls_match=True)
         return replace(self, facts=self.where(in_periods(periods)).facts_with(wanted))
 
+    def split_hot(self, dimension: Entity) -> tuple[Self, Self | None]:
+        """The facts of a dimension's ordinary members, and those of its hot ones if there are any.
+
+        All facts of an ordinary member fit comfortably into one task.
+        """
+        hot = None if is_small(self.facts) else self.hot_keys.of([dimension.id])
+        if hot is None:
+            return self, None
+        ordinary = self.facts.join(hot, dimension.id, "left_anti")
+        crowded = self.facts.join(hot, dimension.id, "left_semi")
+        return replace(self, facts=ordinary), replace(self, facts=crowded)
+
     def facts_with(self, *lookups: Lookup) -> DataFrame:
-        """The facts joined to any tables keyed by fact columns."""
+        """The facts joined to any tables that are keyed by fact columns."""
         return look_up(self.facts, *lookups, spread=[FACT.id], hot_keys=self.hot_keys)
 
     def orders(self, *columns: str, unchecked: Entity | None = None) -> DataFrame:
@@ -89,46 +122,49 @@ class Star:
         return self.facts_with(*(Lookup(self.dimension(d, columns), [d.id]) for d in joined))
 
     def totals_per(
-        self, owner: Entity, *measures: str, by: Sequence[str] = (), columns: Sequence[str] = ()
+        self,
+        owner: Entity,
+        *measures: Column,
+        by: Sequence[Column | str] = (),
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         """Aggregate the orders per row of one dimension and ``by``.
 
         That dimension is joined after aggregating, so its busiest member is a few rows by then,
         and its ``columns`` never travel with the facts. Those of the others serve the measures.
         """
-        orders = self.orders(*columns, unchecked=owner)
-        totals = orders.groupBy(*exprs(owner.id, *by)).agg(*exprs(*measures))
+        totals = self.orders(*columns, unchecked=owner).groupBy(owner.id, *by).agg(*measures)
         return totals.join(self.dimension(owner, columns), owner.id)
 
     def dimension(self, entity: Entity, columns: Collection[str] = ()) -> DataFrame:
-        """A dimension's id and whichever of the columns it has."""
-        picked = [name for name in entity.columns if name in columns]
-        if entity.stamp in columns:
-            picked.append(f"load_dttm AS {entity.stamp}")
-        return self.dimensions[entity].selectExpr(entity.id, *picked)
-
-
-def read_dimensions(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]:
-    """The three dimensions in a folder."""
-    return {dimension: read_table(spark, folder, dimension) for dimension in DIMENSIONS}
+        """A dimension's id and whichever of the columns it has, its ``stamp`` included."""
+        picked = [name for name in (*entity.columns, entity.stamp) if name in columns]
+        rows = self.dimensions[entity].withColumnRenamed("load_dttm", entity.stamp)
+        return rows.select(entity.id, *picked)
 
 
 def facts_with_products(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The facts whose product exists, with some product columns. The other links aren't checked."""
-    products = read_table(spark, folder, PRODUCT).selectExpr(PRODUCT.id, *columns)
-    return look_up(read_table(spark, folder, FACT), Lookup(products, [PRODUCT.id]), spread=[FACT.id])
+    """The facts whose product exists, with some product columns. Other links aren't checked."""
+    products = Lookup(read_table(spark, folder, PRODUCT).select(PRODUCT.id, *columns), [PRODUCT.id])
+    return look_up(read_table(spark, folder, FACT), products, spread=[FACT.id])
 
 
 def wide_orders(star: Star) -> DataFrame:
     """Every order with all attributes of its dimensions, its duration and its latest stamp."""
-    return star.orders(*STAGED_ORDER.names, *DIMENSION_STAMPS).selectExpr(
+    return star.orders(*STAGED_ORDER.names, *DIMENSION_STAMPS).select(
         *STAGED_ORDER.names,
         "report_period",
-        f"{COMPLETION_DAYS} AS diff_order_date",
-        f"{LATEST_STAMP} AS last_load_dttm",
+        completion_days().alias("diff_order_date"),
+        latest_stamp().alias("last_load_dttm"),
     )
 
 
-def order_star_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the warehouse as one wide table, partitioned by month, for join-free reporting."""
+def order_star_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the warehouse as one wide table, partitioned by month, for reporting without joins.
+
+    There is a row for each fact that has all three dimension rows, with its ``report_period``, its
+    days to completion (``diff_order_date``) and the latest of its four stamps.
+    """
     return publish(wide_orders(Star.read(spark, data_dir)), "order_star", output_dir, by_month=True)

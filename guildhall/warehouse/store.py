@@ -1,25 +1,28 @@
-"""The stored warehouse: its tables, its id sequences, and merging into it."""
+"""The stored warehouse: its tables, and merging into them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import ORDER_PERIOD
-from guildhall.functions.expressions import exprs
-from guildhall.operators.merge import ACTION_COUNTS, apply_changes, label_actions, plan_merge
-from guildhall.schemas import CUSTOMER, DIMENSIONS, ENTITIES, FACT, MERGED_CUSTOMERS, Entity
+from guildhall.operators.frames import union_all
+from guildhall.operators.merge import upsert
+from guildhall.schemas import DIMENSIONS, ENTITIES, FACT, LONG, STAMP, Entity, layout
 from guildhall.storage.scratch import scratch_folder
-from guildhall.storage.table import PARTITION_ABOVE_BYTES, ChangeSet, Table
+from guildhall.storage.table import PARTITION_ABOVE_BYTES, Table
+from guildhall.storage.tracked import TrackedTable
 from guildhall.warehouse.star import Star
 
 
 class Warehouse:
-    """A folder holding the four tables and their side tables. It takes one writer at a time."""
+    """A folder holding the four tables and their side tables. It takes one writer at a time.
+
+    ``warehouse[CUSTOMER]`` is the table of an entity.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, partition_above: int = PARTITION_ABOVE_BYTES
@@ -27,7 +30,17 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self._partition_above = partition_above
-        self._tables: dict[str, Table] = {}
+        self._side_tables: dict[str, Table] = {}
+        self._tables = {
+            entity: TrackedTable(
+                spark,
+                f"{folder}/{entity.table}",
+                entity.schema,
+                month_column=entity.month_column,
+                partition_above=partition_above,
+            )
+            for entity in ENTITIES
+        }
 
     @classmethod
     def trial(
@@ -36,40 +49,51 @@ class Warehouse:
         """A warehouse in scratch space that starts from the tables of a folder and spares them."""
         return cls(spark, scratch_folder(spark, "warehouse")).adopt(data_dir, entities)
 
-    def __getitem__(self, entity: Entity) -> Table:
-        return self.table(entity.table, entity.schema, ORDER_PERIOD if entity is FACT else None)
-
-    def table(self, name: str, schema: StructType, period: str | None = None) -> Table:
-        """Any table in the warehouse's folder."""
-        if name not in self._tables:
-            path = f"{self.folder}/{name}"
-            opened = Table(self.spark, path, schema, period, self._partition_above)
-            self._tables.setdefault(name, opened)
-        return self._tables[name]
+    def __getitem__(self, entity: Entity) -> TrackedTable:
+        return self._tables[entity]
 
     @property
     def exists(self) -> bool:
         """Whether all four tables do."""
-        return all(self[entity].exists for entity in ENTITIES)
+        return all(table.exists for table in self._tables.values())
 
-    @property
-    def merged_customers(self) -> Table:
-        """The map from the customer ids that a twin merge removed to those that it kept."""
-        return self.table("merged_customers", MERGED_CUSTOMERS)
+    def side_table(self, name: str, schema: StructType, month_column: str | None = None) -> Table:
+        """Any other table in the warehouse's folder."""
+        if name not in self._side_tables:
+            path = f"{self.folder}/{name}"
+            opened = Table(self.spark, path, schema, month_column, self._partition_above)
+            self._side_tables.setdefault(name, opened)
+        return self._side_tables[name]
+
+    def merged_ids(self, dimension: Entity) -> Table:
+        """The map from the ids that twin merges removed to those that they kept."""
+        schema = layout(**{dimension.id: LONG}, kept_id=LONG, load_dttm=STAMP)
+        return self.side_table(f"merged_{dimension.name}_ids", schema)
 
     def create(self) -> Self:
         """Create, empty, those of the four tables that don't exist."""
-        for entity in ENTITIES:
-            if not self[entity].exists:
-                self[entity].create()
+        for table in self._tables.values():
+            if not table.exists:
+                table.create()
         return self
 
     def adopt(self, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Self:
-        """Start tables from another warehouse's files or from ``<table>.parquet``, without copying."""
+        """Start tables from another warehouse's files or from ``<table>.parquet``, without copying.
+
+        Each id sequence starts above the highest id in any adopted table. Facts may point to
+        deleted dimension rows, and a new member under such an id would inherit a stranger's orders.
+        """
         origin = Warehouse(self.spark, data_dir)
+        drafts = {}
         for entity in entities:
             plain = [f"{data_dir}/{entity.table}.parquet"]
-            self[entity].adopt(origin[entity].folders if origin[entity].exists else plain)
+            files = origin[entity].folders if origin[entity].exists else plain
+            drafts[entity] = self[entity].draft_adoption(files)
+        rows = union_all((self[e].at(draft).read() for e, draft in drafts.items()), fill_missing=True)
+        counters = ["load_no", *(entity.id for entity in entities)]
+        highest = rows.agg(*(F.greatest(F.max(c), F.lit(0)).alias(c) for c in counters)).first()
+        for entity, draft in drafts.items():
+            self[entity].publish(draft, last_id=highest[entity.id], last_load=highest["load_no"])
         return self
 
     def dimensions(self) -> dict[Entity, DataFrame]:
@@ -78,21 +102,9 @@ class Warehouse:
 
     def star(self) -> Star:
         """The four tables as they are now."""
-        star = Star.of(self[FACT].scan(), self.dimensions())
-        merged = self.merged_customers
-        return replace(star, retired={CUSTOMER: merged.read()}) if merged.exists else star
-
-    def last_id(self, entity: Entity) -> int:
-        """The highest id ever used in a table.
-
-        Facts may point to deleted dimension rows. Those ids count as used, or a new member would
-        inherit a stranger's orders. Once a table was written here, it remembers the answer.
-        """
-        if "last_id" in self[entity].properties:
-            return self[entity].properties["last_id"]
-        ids = (self[holder].read().select(entity.id) for holder in {entity, FACT})
-        highest = reduce(DataFrame.union, ids).selectExpr(f"max({entity.id})").first()[0]
-        return max(highest or 0, 0)
+        id_maps = {dimension: self.merged_ids(dimension) for dimension in DIMENSIONS}
+        retired = {dimension: ids.read() for dimension, ids in id_maps.items() if ids.exists}
+        return replace(Star.of(self[FACT].scan(), self.dimensions()), retired=retired)
 
     def merge(
         self,
@@ -100,38 +112,19 @@ class Warehouse:
         winners: DataFrame,
         load_time: datetime,
         only_changed: bool = False,
+        periods: Collection[str] | None = None,
         **properties: Any,
-    ) -> ChangeSet:
-        """Upsert one row per natural key into a table, and return what changed."""
-        last_id = self.last_id(entity)
-        stored = self[entity].read_around(winners)
-        planned = plan_merge(stored, winners, entity, last_id, load_time, only_changed)
-        changes = self.stage(entity, planned)
-        self.apply(entity, changes, last_id, **properties)
-        return changes
-
-    def stage(self, entity: Entity, changes: DataFrame) -> ChangeSet:
-        """Write down changes to a table without applying them."""
-        return self[entity].stage(changes, *ACTION_COUNTS, f"max({entity.id}) AS highest_id")
-
-    def apply(self, entity: Entity, changes: ChangeSet, last_id: int, **properties: Any) -> None:
-        """Publish a table with staged changes applied, with their counts and the id sequence."""
-        self[entity].rewrite(
-            changes.periods,
-            lambda stored: apply_changes(stored, changes.rows, entity.id),
-            changes,
-            last_id=max(last_id, changes.totals["highest_id"] or 0),
-            inserted=changes.totals["inserted"],
-            updated=changes.totals["updated"],
-            **properties,
-        )
-
-    def with_actions(self, entity: Entity, since: int = 1) -> DataFrame:
-        """A table with an ``action`` per row: insert, update or keep, compared with a version."""
+    ) -> None:
+        """Upsert one row per natural key into a table, and publish it with ``properties``.
+
+        ``periods`` are the months that the winners lie in, if known. The other months of a table
+        that is stored by month are then neither read nor written.
+        """
         table = self[entity]
-        changes = table.changes(since)
-        if table.version > since + 1:
-            changes = changes.groupBy(entity.id).agg(
-                *exprs("IF(bool_or(action = 'insert'), 'insert', 'update') AS action")
-            )
-        return label_actions(table.read(), changes, entity.id)
+        scope = table.scope_of(periods)
+        merged = upsert(table.read(scope), winners, entity, table.last_id, load_time, only_changed)
+        table.publish(table.draft_load(merged, scope), **properties)
+
+    def with_actions(self, entity: Entity) -> DataFrame:
+        """A table with an ``action`` per row that compares it with the table's first version."""
+        return self[entity].with_actions(since=1)

@@ -35,7 +35,7 @@ def test_two_nights(spark, tmp_path, capsys):
     main(["nightly", sources, warehouse, "--load-time", "2024-01-12T03:00", "--only-changed"])
 
     for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT):
-        rows = ReportMart(spark, warehouse, report).rows.read()
+        rows = ReportMart(spark, warehouse, report).rows()
         figures = values(rows, "count_order", "count_order_done", f"{report.owner.name}_money")
         assert figures == [(2, 1, Decimal(18))]
     capsys.readouterr()

@@ -56,7 +56,7 @@ def test_loading_only_changes_makes_a_redelivery_change_nothing(spark, hostile_d
 
 def test_a_load_that_fails_in_one_dimension_is_resumed_without_doubling_the_others(prepare, monkeypatch):
     delivery, warehouse = prepare([order(1, customer_name="new"), order(2, craftsman_email=None)])
-    monkeypatch.setattr(warehouse[CUSTOMER], "rewrite", lambda *_, **__: 1 / 0)
+    monkeypatch.setattr(warehouse[CUSTOMER], "publish", lambda *_, **__: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         load_warehouse(delivery, warehouse, MONDAY)
 
@@ -89,4 +89,4 @@ def test_removed_duplicates_are_kept_aside_and_their_ids_stay_used(prepare):
     kept = values(warehouse[FACT].read(), "order_id", "order_completion_date", "load_dttm")
     assert kept == [(11, date(2024, 1, 12), MONDAY), (12, None, OLD)]
     assert values(removed_facts(warehouse).read(), "order_id", "kept_id") == [(10, 11), (99, 11)]
-    assert warehouse.last_id(FACT) == 99
+    assert warehouse[FACT].last_id == 99

@@ -6,15 +6,17 @@ from itertools import accumulate, pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from guildhall.functions.expressions import literal
+from guildhall.functions.dates import date_literal, stamp_literal
 from guildhall.operators.components import connected_components
 from guildhall.operators.constraints import ConstraintError, require_valid, same_rows
 from guildhall.operators.frames import from_values
 from guildhall.operators.fuzzy import close_pairs
-from guildhall.operators.joins import Lookup, fan_out, join, look_up
-from guildhall.operators.numbering import fill_ids, running_totals, sequence_within, values_at_ranks
-from guildhall.schemas import LONG, TEXT, layout
+from guildhall.operators.joins import Lookup, full_join, join, look_up
+from guildhall.operators.merge import upsert
+from guildhall.operators.numbering import running_totals, sequence_within, values_at_ranks, with_new_ids
+from guildhall.schemas import CUSTOMER, DATE, LONG, PRICE, STAMP, TEXT, layout
 from tests.support import values
 
 
@@ -24,9 +26,13 @@ def skewed(cluster_like):
     return cluster_like.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
 
 
-def test_literals_survive_the_parser(spark):
-    samples = ["it's \\ a\nname", 2**40, -0.5, Decimal("-0.05"), date(1, 1, 1), datetime(2024, 3, 10, 2, 30)]
-    assert list(spark.range(1).selectExpr(*map(literal, samples)).first()) == samples
+def test_constants_keep_their_values_in_any_time_zone(cluster_like):
+    # The stamp lies in the hour that the session's zone skips in spring.
+    day, stamp = date(1, 1, 1), datetime(2024, 3, 10, 2, 30)
+    samples = ("it's \\ a\nname", 2**40, Decimal("-0.05"), day, stamp)
+    schema = layout(text=TEXT, number=LONG, price=PRICE, day=DATE, stamp=STAMP)
+    assert values(from_values(cluster_like, schema, [samples])) == [samples]
+    assert values(cluster_like.range(1).select(date_literal(day), stamp_literal(stamp))) == [(day, stamp)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -44,23 +50,43 @@ def test_a_hot_key_is_spread_over_the_tasks(cluster_like):
     assert max(values(sizes, "count")) < (9000 * 0.6,)
 
 
-def test_fan_out_keeps_each_unmatched_row_once(cluster_like, skewed):
-    unique = from_values(cluster_like, layout(key=LONG), [(7,), (4,), (5,), (None,)])
-    assert values(fan_out(unique, skewed, ["key"]), "key", "id") == values(unique.join(skewed, "key", "left"))
+@pytest.mark.parametrize("spread", ["id", "key"], ids=["all salts used", "most salts unused"])
+def test_a_salted_full_join_keeps_each_unmatched_row_once(cluster_like, skewed, spread):
+    unique = from_values(cluster_like, layout(key=LONG, label=TEXT), zip((7, 4, 5, None), "abcd"))
+    assert values(full_join(skewed, unique, ["key"], [spread])) == values(skewed.join(unique, "key", "full"))
 
 
 def test_new_ids_are_unique_and_independent_of_row_order(cluster_like):
-    rows = cluster_like.range(2000).selectExpr("id AS key", "IF(id < 100, id, NULL) AS id")
-    numbered = values(fill_ids(rows, "id", 500, ["key"]))
-    new_ids = {new_id for _, new_id in numbered[100:]}
-    assert numbered[:100] == [(n, n) for n in range(100)]
+    rows = cluster_like.range(100, 2000).selectExpr("id AS key")
+    numbered = values(with_new_ids(rows, "id", 500, ["key"]))
+    new_ids = {new_id for _, new_id in numbered}
     assert len(new_ids) == 1900 and 500 < min(new_ids) and max(new_ids) < 500 + 2 * 1900
-    assert numbered == values(fill_ids(rows.repartition(5), "id", 500, ["key"]))
+    assert numbered == values(with_new_ids(rows.repartition(5), "id", 500, ["key"]))
+
+
+def test_an_upsert_keeps_stored_ids_and_updates_every_copy_of_a_hot_key(cluster_like):
+    def customers(ids, address):
+        return cluster_like.range(*ids).selectExpr(
+            "id AS customer_id",
+            "string(IF(id % 3 = 0, 0, id)) AS customer_name",
+            f"'{address}' AS customer_address",
+            "date(NULL) AS customer_birthday",
+            "'shared@mail.test' AS customer_email",
+            "TIMESTAMP_NTZ '2024-01-01' AS load_dttm",
+        )
+
+    winners = customers((8998, 9003), "new").select(*CUSTOMER.columns)
+    merged = upsert(customers((0, 9000), "old"), winners, CUSTOMER, 20_000, datetime(2025, 1, 1))
+    rows = values(merged, "customer_id", "customer_address", "action")
+    delivered = {*range(0, 9000, 3), 8998, 8999}
+    assert rows[:9000] == [(n, "new", "update") if n in delivered else (n, "old", "keep") for n in range(9000)]
+    assert [(new_id > 20_000, action) for new_id, _, action in rows[9000:]] == [(True, "insert")] * 2
 
 
 def test_running_totals_continue_across_ranges(cluster_like):
     rows = cluster_like.range(1000).selectExpr("-id AS key", "CAST(id % 7 - 2.5 AS DECIMAL(9, 2)) AS amount")
-    totalled, grand_totals = running_totals(rows, ["key"], {"place": "1", "so_far": "amount"})
+    amounts = {"place": F.lit(1), "so_far": F.col("amount")}
+    totalled, grand_totals = running_totals(rows, ["key"], amounts)
     expected = list(enumerate(accumulate(amount for _, amount in values(rows)), start=1))
     assert [row[1:] for row in values(totalled, "key", "place", "so_far")] == expected
     assert tuple(grand_totals.values()) == expected[-1]
@@ -74,7 +100,7 @@ def test_a_group_may_span_several_ranges(cluster_like):
 
 
 def test_values_at_ranks_are_exact_among_ties(cluster_like):
-    found = values_at_ranks(cluster_like.range(100), ["id DIV 10", "-id"], [1, 10, 11, 100])
+    found = values_at_ranks(cluster_like.range(100), [F.expr("id DIV 10"), -F.col("id")], [1, 10, 11, 100])
     assert found == [[0, 0, 1, 9], [-99, -90, -89, 0]]
 
 

@@ -10,11 +10,11 @@ from guildhall.marts.delta import changed_orders
 from guildhall.marts.reports import CUSTOMER_REPORT, customer_report
 from guildhall.marts.store import ReportMart
 from guildhall.operators.constraints import ConstraintError
-from guildhall.operators.sizing import is_small
+from guildhall.operators.sizing import is_broadcast, is_small
 from guildhall.plans.refresh import rebuild_report, refresh_report, restate_report, resume_refresh, update_mart
 from guildhall.quality.reports import report_drift
 from guildhall.schemas import CUSTOMER
-from guildhall.warehouse.cleanup import merge_customer_twins
+from guildhall.warehouse.cleanup import merge_twins
 from guildhall.warehouse.star import Star
 from guildhall.warehouse.store import Warehouse
 from tests.support import craftsman, customer, fact, product, values, write_tables
@@ -68,7 +68,7 @@ def test_a_refresh_keeps_ids_and_moves_rows_in_and_out_of_quarantine(star_of, op
     facts = [fact(n, customer_id=n) for n in (1, 2, 3)] + [fact(4, "2023-03-03", customer_id=3)]
     before = star_of(facts, [customer(1), customer(2, customer_email=None), customer(3)])
     rebuild_report(open_mart(), before, BUILT, as_of=BUILT)
-    built = open_mart().rows
+    built = open_mart()
 
     customers = [customer(1, customer_address=None, load_dttm=LATER), customer(2, load_dttm=LATER), customer(3)]
     after = star_of([*facts, fact(5, customer_id=3, load_dttm=LATER)], customers)
@@ -76,11 +76,11 @@ def test_a_refresh_keeps_ids_and_moves_rows_in_and_out_of_quarantine(star_of, op
 
     mart = open_mart()
     assert (outcome.rows_inserted, outcome.rows_updated, outcome.rows_quarantined) == (1, 1, 1)
-    assert values(mart.rows.read(), "customer_id", "count_order") == [(2, 1), (3, 1), (3, 2)]
-    assert values(mart.quarantine.read(), "customer_id", "null_columns") == [(1, "customer_address")]
-    ids = [values(table.read().where("customer_id = 3"), "report_period", "id") for table in (built, mart.rows)]
+    assert values(mart.rows(), "customer_id", "count_order") == [(2, 1), (3, 1), (3, 2)]
+    assert values(mart.quarantine(), "customer_id", "null_columns") == [(1, "customer_address")]
+    ids = [values(state.rows().where("customer_id = 3"), "report_period", "id") for state in (built, mart)]
     assert ids[0] == ids[1]
-    assert [folder[-7:] for folder in mart.rows.folders if folder in built.folders] == ["2023-03"]
+    assert [folder[-7:] for folder in mart.cells.folders if folder in built.cells.folders] == ["2023-03"]
     assert values(mart.log.read()) == [(1, BUILT), (2, LATER.date())]
 
 
@@ -88,7 +88,7 @@ def test_a_refresh_keeps_ids_and_moves_rows_in_and_out_of_quarantine(star_of, op
 def test_a_refresh_stopped_before_its_log_entry_is_logged_once(star_of, open_mart, recovery):
     star = star_of([fact(1, load_dttm=LATER)], [customer(1, load_dttm=LATER)])
     update_mart(open_mart(), star, TODAY)
-    written = values(open_mart().rows.read())
+    written = values(open_mart().rows())
     assert len(written) == 1 and values(open_mart().log.read()) == []
 
     if recovery == "resume":
@@ -96,7 +96,7 @@ def test_a_refresh_stopped_before_its_log_entry_is_logged_once(star_of, open_mar
     else:
         refresh_report(open_mart(), star, TODAY)
     assert not resume_refresh(open_mart())
-    assert values(open_mart().rows.read()) == written
+    assert values(open_mart().rows()) == written
     assert values(open_mart().log.read()) == [(1, LATER.date())]
 
 
@@ -104,11 +104,11 @@ def test_restating_drops_vanished_rows_in_its_range_only(star_of, open_mart):
     facts = [fact(month, f"2024-0{month}-01") for month in (1, 2, 3)]
     mart, thinned = open_mart(), star_of(facts[2:])
     rebuild_report(mart, star_of(facts), TODAY)
-    march = values(mart.rows.read(["2024-03"]))
+    march = values(mart.rows(["2024-03"]))
     restate_report(mart, thinned, "2024-02", "2024-03")
 
-    assert values(mart.rows.read(["2024-02", "2024-03"])) == march
-    assert values(report_drift(mart.rows.read(), thinned), "report_period", "drift") == [("2024-01", "surplus")]
+    assert values(mart.rows(["2024-02", "2024-03"])) == march
+    assert values(report_drift(mart.rows(), thinned), "report_period", "drift") == [("2024-01", "surplus")]
     assert values(open_mart().log.read()) == [(1, date(2024, 1, 1))]
 
 
@@ -117,7 +117,7 @@ def test_a_rebuild_that_breaks_a_constraint_spares_the_old_mart(star_of, open_ma
     demanding = replace(CUSTOMER_REPORT, nullable=())
     with pytest.raises(ConstraintError, match="median_time_order_completed"):
         rebuild_report(open_mart(demanding), star_of([fact(1), fact(2)]), TODAY)
-    assert values(open_mart().rows.read(), "count_order") == [(1,)]
+    assert values(open_mart().rows(), "count_order") == [(1,)]
 
 
 def test_the_refresh_after_a_twin_merge_counts_no_order_twice(spark, tmp_path, open_mart):
@@ -130,21 +130,22 @@ def test_the_refresh_after_a_twin_merge_counts_no_order_twice(spark, tmp_path, o
     )
     warehouse, mart = Warehouse.trial(spark, folder), open_mart()
     rebuild_report(mart, warehouse.star(), BUILT, as_of=BUILT)
-    merge_customer_twins(warehouse, LATER)
+    merge_twins(warehouse, CUSTOMER, LATER)
     refresh_report(mart, warehouse.star(), TODAY)
-    assert values(warehouse.merged_customers.read()) == [(2, 1, LATER)]
-    assert values(mart.rows.read(), "customer_id", "count_order") == [(1, 2)]
+    assert values(warehouse.merged_ids(CUSTOMER).read()) == [(2, 1, LATER)]
+    assert values(mart.rows(), "customer_id", "count_order") == [(1, 2)]
 
 
 def test_sifting_by_changed_ids_finds_each_changed_order_once(spark, tmp_path):
     customers = [customer(n) for n in range(1, 3000)] + [customer(5000, load_dttm=LATER)]
     facts = [fact(1), fact(2, load_dttm=LATER), fact(3, customer_id=5000), fact(4, product_id=2)]
     facts += [fact(5, customer_id=5000, product_id=2, load_dttm=LATER), fact(6, product_id=2, craftsman_id=9)]
+    facts += [fact(n, customer_id=n) for n in range(7, 2000)]
     products = [product(1), product(2, load_dttm=LATER)]
     tables = {"f_order": facts, "d_customer": customers, "d_craftsman": [craftsman(1)], "d_product": products}
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
     star = Star.read(session, write_tables(tmp_path, **tables))
 
-    assert not is_small(star.dimension(CUSTOMER))
+    assert not is_small(star.facts) and not is_broadcast(star.dimension(CUSTOMER))
     assert values(changed_orders(star, datetime(2024, 6, 1)), "order_id") == [(2,), (3,), (4,), (5,)]

@@ -36,7 +36,8 @@ def test_a_rewrite_touches_only_its_months_and_spares_open_readers(spark, open_t
     table = open_table()
     table.replace(from_values(spark, SCHEMA, ROWS))
     reader, folders = table.read(), table.folders
-    table.rewrite(["2024-02", UNDATED], lambda rows: rows.where("n > 0").selectExpr("report_period", "-n AS n"))
+    scope = table.scope_of(["2024-02", UNDATED])
+    table.publish(table.draft(table.read(scope).where("n > 0").selectExpr("report_period", "-n AS n"), scope))
 
     assert values(open_table().read()) == [("2024-01", 1), ("2024-02", -2)]
     assert [folder[-7:] for folder in table.folders if folder in folders] == ["2024-01"]

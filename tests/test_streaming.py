@@ -40,7 +40,7 @@ def _into_warehouse(start, entity):
 def _into_mart(arrivals, folder):
     mart = ReportMart(arrivals.spark, folder, CUSTOMER_REPORT)
     report.start_report(arrivals, mart, folder).awaitTermination()
-    return mart.rows.read()
+    return mart.rows()
 
 
 STREAMS = {
