@@ -11,7 +11,7 @@ from guildhall.defaults import WATERMARK
 from guildhall.functions.columns import any_of, sum_where
 from guildhall.functions.dates import midnight, stamp_literal
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.sizing import is_broadcast, is_small
+from guildhall.operators.sizing import is_broadcast, is_shuffled
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, Entity
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
@@ -24,8 +24,7 @@ def changed_orders(star: Star, since: datetime) -> DataFrame:
     A condition across four tables cannot be pushed into any scan. So where the joins would have to
     shuffle the facts, the unchanged ones are first sifted out where they are read.
     """
-    stamped = (star.dimension(dimension, DIMENSION_STAMPS) for dimension in DIMENSIONS)
-    if not (is_small(star.facts) or all(map(is_broadcast, stamped))):
+    if any(is_shuffled(star.facts, star.dimension(d, DIMENSION_STAMPS)) for d in DIMENSIONS):
         star = _without_untouched_facts(star, since)
     return star.orders(*DIMENSION_STAMPS).where(latest_stamp() > stamp_literal(since))
 

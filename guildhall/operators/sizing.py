@@ -25,6 +25,11 @@ def is_broadcast(table: DataFrame) -> bool:
     return estimate <= _threshold(table.sparkSession)
 
 
+def is_shuffled(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether joining the rows to a table would move a large number of them between tasks."""
+    return not (is_small(rows) or is_broadcast(table))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return spark._jconf.numShufflePartitions()

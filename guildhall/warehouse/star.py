@@ -16,7 +16,7 @@ from guildhall.functions.dates import (
     stamp_literal,
 )
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.sizing import is_small
+from guildhall.operators.sizing import is_shuffled, is_small
 from guildhall.operators.skew import HotKeys
 from guildhall.schemas import DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
 from guildhall.storage.table import Table, publish
@@ -95,7 +95,9 @@ class Star:
     def within(self, cells: DataFrame, periods: Collection[str]) -> Self:
         """Only the facts that match a row of ``cells``, all of which lie in ``periods``."""
         wanted = Lookup(cells, cells.columns, "left_semi", nulls_match=True)
-        return replace(self, facts=self.where(in_periods(periods)).facts_with(wanted))
+        facts = self.where(in_periods(periods)).facts_with(wanted)
+        # A report reads its facts more than once, which must not repeat a shuffle of all of them.
+        return replace(self, facts=materialize(facts) if is_shuffled(self.facts, cells) else facts)
 
     def split_hot(self, dimension: Entity) -> tuple[Self, Self | None]:
         """The facts of a dimension's ordinary members, and those of its hot ones if there are any.
