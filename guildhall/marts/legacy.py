@@ -25,7 +25,7 @@ from guildhall.functions.money import mean_price, net_of_fee, platform_fee
 from guildhall.marts.reports import CUSTOMER_REPORT, STATUS_COUNTS, customer_report, top_masters
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import AMOUNT, FACT
-from guildhall.storage.scratch import materialize, materialize_measured
+from guildhall.storage.scratch import materialize, materialize_measured, reusable
 from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_dimension_stamp, latest_stamp
 
 _CELL = CUSTOMER_REPORT.cell
@@ -87,7 +87,7 @@ def legacy_run(
         hot_keys=star.hot_keys,
     )
     read = orders.where(~is_new | _is_changed(watermark)).select(*star.facts.columns)
-    figures = customer_report(replace(star, facts=materialize(read)))
+    figures = customer_report(replace(star, facts=reusable(read)))
 
     # An update gave all rows of a cell any one of the tied categories; the first stands in for it.
     same_for_all = F.array_repeat(F.col("categories")[0], F.col("mart_rows").cast("int"))

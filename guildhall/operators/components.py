@@ -4,6 +4,9 @@ In each pass every node merges into whichever of itself and its neighbours has t
 That removes a constant share of the nodes on average, so even long chains take a logarithmic number
 of passes, each over a smaller graph than the last; finished components drop out. See Boegeholz,
 Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+
+The first pass goes by the nodes' own order instead of a hash. That finishes at once every component
+in which all nodes touch the smallest, as most do when links were made by ``min``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +49,8 @@ def _contract(graph: DataFrame, seed: int) -> DataFrame:
     """The distinct edges with the parents of both ends; ``is_first`` marks one edge per node."""
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     parents = graph.groupBy("node").agg(
         F.least(F.min(ranked("other")), ranked("node"))["node"].alias("parent"),

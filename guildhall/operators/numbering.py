@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from guildhall.functions.columns import named
 from guildhall.operators.frames import from_values
 from guildhall.operators.sizing import shuffle_partitions
-from guildhall.storage.scratch import materialize
+from guildhall.storage.scratch import materialize_measured
 
 _LANES_PER_PARTITION = 8
 
@@ -38,7 +38,7 @@ def running_totals(
     and every range then counts on from the sum of those before it. What is collected and broadcast
     is one row per shuffle partition.
     """
-    ranged = _in_sorted_ranges(rows, order)
+    ranged, ranges = _in_sorted_ranges(rows, order)
     sums = ranged.groupBy("_range").agg(
         *named({f"_{name}": F.sum(amount) for name, amount in amounts.items()})
     )
@@ -53,7 +53,8 @@ def running_totals(
         name: F.col(f"_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
     offsets = F.broadcast(from_values(rows.sparkSession, sums.schema, starts))
-    return ranged.join(offsets, "_range").select(*rows.columns, *named(totals)), reached
+    one_per_task = ranged.repartitionById(ranges, "_range")
+    return one_per_task.join(offsets, "_range").select(*rows.columns, *named(totals)), reached
 
 
 def sequence_within(
@@ -65,7 +66,7 @@ def sequence_within(
     must not be null. A group that spans several sorted ranges hands its count and its last value
     from each range to the next.
     """
-    ranged = _in_sorted_ranges(rows, [*group, *order])
+    ranged, ranges = _in_sorted_ranges(rows, [*group, *order])
     across_ranges = Window.partitionBy(*group).orderBy("_range")
     handovers = (
         ranged.groupBy("_range", *group)
@@ -81,8 +82,9 @@ def sequence_within(
     within_range = Window.partitionBy(*group, "_range").orderBy(*order)
     number = F.row_number().over(within_range)
     previous = F.when(number == 1, F.col("_last")).otherwise(F.lag(value).over(within_range))
+    one_per_task = ranged.repartitionById(ranges, "_range")
     # Only the first group of a range can have begun earlier: at most one row per partition.
-    return ranged.join(F.broadcast(handovers), ["_range", *group], "left").select(
+    return one_per_task.join(F.broadcast(handovers), ["_range", *group], "left").select(
         *rows.columns,
         (F.coalesce("_before", F.lit(0)) + number).alias("position"),
         previous.alias("previous"),
@@ -111,9 +113,11 @@ def values_at_ranks(
     return [[by_rank.get((number, rank)) for rank in ranks] for number in range(len(series))]
 
 
-def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The rows with a ``_range`` that rises with their order.
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with a ``_range`` that rises with their order, and the number of ranges.
 
     Spark draws new range bounds on each evaluation, so the result is written down once.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    written, ranges = materialize_measured(ranged, last=F.max("_range"))
+    return written, (ranges["last"] or 0) + 1

@@ -108,7 +108,7 @@ def update_mart(
     if not delta["orders"]:
         return RefreshOutcome(report.name, run_date, watermark, watermark_logged=run_date)
 
-    fresh = report.build(star.within(cells.select(*report.cell), delta["periods"]))
+    fresh = report.build(star.where(in_periods(delta["periods"])).within(cells.select(*report.cell)))
     draft = mart.draft_merge(fresh, delta["periods"])
     due_entry = {"id": mart.loads_logged + 1, "date": delta["stamp"].isoformat()}
     mart.cells.publish(draft, due_entry=due_entry)
@@ -150,7 +150,7 @@ def resume_refresh(mart: ReportMart) -> bool:
 def restate_report(mart: ReportMart, star: Star, first: str, last: str) -> None:
     """Recompute the periods from ``first`` to ``last`` (yyyy-MM). Others and the log stay as is."""
     periods = period_range(first, last)
-    fresh = mart.report.build(star.where(in_periods(periods)))
+    fresh = mart.report.build(star.months(periods))
     mart.cells.publish(mart.draft_merge(fresh, periods, drop_stale=True))
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a shuffled join skip its two sorts once all partitions of one side prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One refresh generates more than the default 100 classes, so streams would recompile every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every Column would double the time that planning takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

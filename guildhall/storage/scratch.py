@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from guildhall.functions.columns import named
+from guildhall.operators.sizing import is_small
 from guildhall.storage.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -88,3 +89,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner its true size.
     """
     return materialize_measured(rows)[0]
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that may be read several times: materialized, unless recomputing them costs less."""
+    return rows if is_small(rows) else materialize(rows)

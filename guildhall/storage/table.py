@@ -86,6 +86,7 @@ class Table:
         self._partition_above = partition_above
         self._split_by = split_by
         self._head = self._load(_latest_number(self._folder))
+        self._opened: tuple[Version | None, DataFrame | None] = None, None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self | None:
@@ -129,13 +130,11 @@ class Table:
 
     def scan(self) -> DataFrame:
         """The rows with their ``report_period``; a filter on it skips the other months' files."""
-        if not self.folders:
-            return self._with_period(no_rows(self.spark, self.schema))
-        if not self.partitioned:
-            return self._with_period(self.spark.read.schema(self.schema).parquet(*self.folders))
-        schema = self._schema_with_period()
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
-        return reader.parquet(*self.folders).select(*schema.names)
+        # Opening lists all files, which takes long for a large table, so it is done once per version.
+        head, rows = self._opened
+        if head is not self._head:
+            head, rows = self._opened = self._head, self._open_files()
+        return rows
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or all rows, in the declared columns."""
@@ -213,6 +212,15 @@ class Table:
             return Version()
         return Version(**json.loads(self._folder.read_text(_version_file(number)))["version"])
 
+    def _open_files(self) -> DataFrame:
+        if not self.folders:
+            return self._with_period(no_rows(self.spark, self.schema))
+        if not self.partitioned:
+            return self._with_period(self.spark.read.schema(self.schema).parquet(*self.folders))
+        schema = self._schema_with_period()
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
+        return reader.parquet(*self.folders).select(*schema.names)
+
     def _write(
         self, rows: DataFrame, partitioned: bool, measures: Mapping[str, Column]
     ) -> tuple[list[str], dict[str, Any]]:

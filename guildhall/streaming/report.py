@@ -1,6 +1,5 @@
 """Keeping a monthly report current from a stream of facts."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from guildhall.marts.reports import CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.schemas import FACT
 from guildhall.session import concurrently
-from guildhall.storage.scratch import scratch_folder
+from guildhall.storage.scratch import reusable, scratch_folder
 from guildhall.storage.table import Table
 from guildhall.streaming.runner import Arrivals, order_periods
 from guildhall.warehouse.star import Star, read_dimensions
@@ -31,11 +30,11 @@ def start_report(arrivals: Arrivals, mart: ReportMart, dimensions_dir: str) -> S
 
     def recompute(batch: DataFrame, periods: list[str]) -> None:
         arrived = batch.withColumn("report_period", order_period())
-        star = Star.of(received.scan().unionByName(arrived), read_dimensions(spark, dimensions_dir))
-        earlier = replace(star, facts=received.scan())
-        earlier = earlier.within(arrived.select(*report.cell).distinct(), periods)
-        facts = _latest_versions(earlier.facts.unionByName(arrived))
-        fresh = report.build(replace(star, facts=facts))
+        dimensions = read_dimensions(spark, dimensions_dir)
+        months = Star.of(received.scan(), dimensions).months(periods)
+        earlier = months.within(arrived.select(*report.cell).distinct()).facts
+        facts = reusable(_latest_versions(earlier.unionByName(arrived)))
+        fresh = report.build(Star.of(facts, dimensions))
         steps = (partial(mart.draft_merge, fresh, periods), partial(received.append, batch))
         draft, _ = concurrently(spark, steps)
         mart.cells.publish(draft)

@@ -19,6 +19,7 @@ from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.sizing import is_shuffled, is_small
 from guildhall.operators.skew import HotKeys
 from guildhall.schemas import DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table, publish
 
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
@@ -55,7 +56,7 @@ def read_dimensions(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]
 class Star:
     """Facts and their dimensions. An *order* is a fact whose three dimension rows all exist.
 
-    ``hot_keys`` are those of the whole fact table, and are shared by all narrowed stars.
+    ``hot_keys`` are those of the fact table; a narrowed star shares them with the one it came from.
     ``retired`` holds, per dimension, the ids that a twin merge removed, with its ``load_dttm``.
     """
 
@@ -92,10 +93,14 @@ class Star:
         dimensions = {entity: rows.where(earlier) for entity, rows in self.dimensions.items()}
         return replace(self.where(earlier), dimensions=dimensions)
 
-    def within(self, cells: DataFrame, periods: Collection[str]) -> Self:
-        """Only the facts that match a row of ``cells``, all of which lie in ``periods``."""
-        wanted = Lookup(cells, cells.columns, "left_semi", nulls_match=True)
-        facts = self.where(in_periods(periods)).facts_with(wanted)
+    def months(self, periods: Collection[str]) -> Self:
+        """Only the facts of some periods. Not even the search for hot keys reads the others."""
+        facts = self.facts.where(in_periods(periods))
+        return replace(self, facts=facts, hot_keys=HotKeys(facts))
+
+    def within(self, cells: DataFrame) -> Self:
+        """Only the facts that equal a row of ``cells`` in its columns."""
+        facts = self.facts_with(Lookup(cells, cells.columns, "left_semi", nulls_match=True))
         # A report reads its facts more than once, which must not repeat a shuffle of all of them.
         return replace(self, facts=materialize(facts) if is_shuffled(self.facts, cells) else facts)
 
