@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.functions.columns import folded, none_null
-from guildhall.functions.dates import date_literal, real_birthday
+from guildhall.functions.dates import PLACEHOLDER_DATE, date_literal, real_birthday
 from guildhall.identity.lineage import source_accounts
 from guildhall.operators.components import connected_components
 from guildhall.operators.fuzzy import close_pairs
 from guildhall.operators.joins import Lookup, look_up
+from guildhall.operators.numbering import with_new_ids
 from guildhall.schemas import CUSTOMER, CUSTOMER_COLUMNS
 from guildhall.sources.delivery import EXTERNAL, Delivery
-from guildhall.storage.scratch import materialize
+from guildhall.storage.scratch import materialize, reusable
 from guildhall.warehouse.star import read_table
 
 _ACCOUNT = ["source", "customer_id"]
@@ -71,32 +72,33 @@ def resolve_persons(accounts: DataFrame) -> DataFrame:
             real_birthday("customer_birthday").alias("birthday"),
         ).distinct()
     )
-    members = materialize(connected_components(_links(profiles)))
+    nodes = materialize(with_new_ids(profiles.select(*_ACCOUNT).distinct(), "node", 0, _ACCOUNT))
+    components = connected_components(_links(look_up(profiles, Lookup(nodes, _ACCOUNT))))
+    labelled = nodes.join(components, "node", "left")
+    members = materialize(labelled.select(*_ACCOUNT, F.coalesce("component", "node").alias("component")))
     persons = members.groupBy("component").agg(
-        F.min("node").alias("person"), F.count("*").alias("accounts")
+        F.min(F.struct(*_ACCOUNT)).alias("person"), F.count("*").alias("accounts")
     )
-    linked = look_up(members, Lookup(persons, ["component"])).select("node.*", "person", "accounts")
-    everyone = profiles.select(*_ACCOUNT).distinct()
-    return everyone.join(linked, _ACCOUNT, "left").select(
+    return look_up(members, Lookup(persons, ["component"])).select(
         *_ACCOUNT,
-        F.coalesce("person.source", "source").alias("person_source"),
-        F.coalesce("person.customer_id", "customer_id").alias("person_customer_id"),
-        F.coalesce("accounts", F.lit(1)).alias("accounts"),
+        F.col("person.source").alias("person_source"),
+        F.col("person.customer_id").alias("person_customer_id"),
+        "accounts",
     )
 
 
 def _links(profiles: DataFrame) -> DataFrame:
-    """Edges from each account to the smallest one that shares a clue with it.
+    """Edges from each account's ``node`` to the smallest one that shares a clue with it.
 
-    That connects the holders of a clue just as well as all pairs of them would.
+    That connects the holders of a clue just as well as all pairs of them would. A clue is a text
+    and a day. Emails take the placeholder day, so that none is ever taken for a name.
     """
-    by_email = F.struct(F.col("email").alias("text"), date_literal(None).alias("birthday"))
-    by_name = F.struct(F.col("name").alias("text"), "birthday")
-    both = F.array(F.when(F.isnotnull("email"), by_email), F.when(none_null(["name", "birthday"]), by_name))
-    clues = profiles.select(F.struct(*_ACCOUNT).alias("node"), F.explode(both).alias("clue"))
-    clues = clues.where(F.isnotnull("clue"))
-    holders = clues.groupBy("clue").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    return look_up(clues, Lookup(holders.where(F.col("holders") > 1), ["clue"]))
+    by_email = F.struct(F.col("email").alias("text"), date_literal(PLACEHOLDER_DATE).alias("day"))
+    by_name = F.struct(F.col("name").alias("text"), F.col("birthday").alias("day"))
+    clue = ["text", "day"]
+    clues = reusable(profiles.select("node", F.inline(F.array(by_email, by_name))).where(none_null(clue)))
+    holders = clues.groupBy(*clue).agg(F.min("node").alias("other"), F.count("*").alias("holders"))
+    return look_up(clues, Lookup(holders.where(F.col("holders") > 1), clue), spread=["node"])
 
 
 def external_customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from guildhall.defaults import TRAINING_CUTOFF
 from guildhall.functions.dates import date_literal
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.numbering import sequence_within
+from guildhall.operators.sizing import shuffle_partitions
 from guildhall.storage.scratch import materialize
 from guildhall.warehouse.star import Star
 
@@ -93,7 +94,7 @@ def _walks(bought: DataFrame, charts: DataFrame, places: int) -> DataFrame:
         look_up(tastes, lengths, spread=["customer_id"], costly=True)
         .select("customer_id", "depth", F.explode(needed).alias("chart"))
         .withColumn("start", F.explode(starts))
-        .repartition("customer_id", "start")
+        .repartition(shuffle_partitions(bought.sparkSession), "customer_id", "start")
         .select("customer_id", "chart", F.explode(positions).alias("position"))
     )
 

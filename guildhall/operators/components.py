@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(node, other)`` with a ``component``.
 
     The label is one of the component's nodes. Nodes that are linked only to themselves are left
-    out. Nodes may be of any type that Spark can order.
+    out. Nodes are whole numbers, which Spark aggregates without sorting and hashes without ties.
     """
     both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
     graph = materialize(edges.where(F.col("node") != F.col("other")).select(both_ways))
@@ -48,14 +48,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(graph: DataFrame, seed: int) -> DataFrame:
     """The distinct edges with the parents of both ends; ``is_first`` marks one edge per node."""
 
-    def ranked(end: str) -> Column:
-        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+    def rank(end: str) -> Column:
+        return F.xxhash64(F.lit(seed), end) if seed else F.col(end)
 
-    parents = graph.groupBy("node").agg(
-        F.least(F.min(ranked("other")), ranked("node"))["node"].alias("parent"),
-        F.min("other").alias("first_other"),
-    )
+    neighbour_wins = F.min(rank("other")) < rank("node")
+    parent = F.when(neighbour_wins, F.min_by("other", rank("other"))).otherwise(F.col("node"))
+    parents = graph.groupBy("node").agg(parent.alias("parent"), F.min("other").alias("first_other"))
     edges = look_up(
         graph.distinct(),
         Lookup(parents, ["node"]),

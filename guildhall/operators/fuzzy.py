@@ -45,9 +45,10 @@ def close_pairs(
         for kept in combinations(range(piece_count), _MATCHING_PIECES)
     ]
     probes = _signatures(left, block, texts[0], piece_count, _alignments(piece_count, limit))
-    index = _signatures(right, block, texts[1], piece_count, cuts)
+    # Spark's size estimates overlook that rows were multiplied, and would broadcast far too much.
+    index = _signatures(right, block, texts[1], piece_count, cuts).hint("merge")
     return (
-        look_up(probes, Lookup(index, [*block, "_signature"]))
+        look_up(probes, Lookup(index, ["_signature", *block]))
         .drop("_signature")
         .withColumn("distance", F.levenshtein(*texts, threshold=limit))
         .where(F.col("distance") >= 0)

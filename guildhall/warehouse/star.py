@@ -18,12 +18,15 @@ from guildhall.functions.dates import (
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.sizing import is_shuffled, is_small
 from guildhall.operators.skew import HotKeys
-from guildhall.schemas import DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table, publish
 
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 
+# Products come last, because their descriptions make the widest rows.
+_JOIN_ORDER = (CUSTOMER, CRAFTSMAN, PRODUCT)
+
 
 def latest_dimension_stamp() -> Column:
     """When the last of an order's three dimension rows was written."""
@@ -118,14 +121,16 @@ class Star:
 
     def facts_with(self, *lookups: Lookup) -> DataFrame:
         """The facts joined to any tables that are keyed by fact columns."""
-        return look_up(self.facts, *lookups, spread=[FACT.id], hot_keys=self.hot_keys)
+        # Broadcast tables come last, so that their columns pass through no other join's shuffle.
+        ordered = sorted(lookups, key=lambda lookup: not is_shuffled(self.facts, lookup.table))
+        return look_up(self.facts, *ordered, spread=[FACT.id], hot_keys=self.hot_keys)
 
     def orders(self, *columns: str, unchecked: Entity | None = None) -> DataFrame:
         """The orders, with all fact columns and the named dimension columns and stamps.
 
         The dimension ``unchecked`` is not joined; the caller does that after aggregating.
         """
-        joined = (dimension for dimension in DIMENSIONS if dimension is not unchecked)
+        joined = (dimension for dimension in _JOIN_ORDER if dimension is not unchecked)
         return self.facts_with(*(Lookup(self.dimension(d, columns), [d.id]) for d in joined))
 
     def totals_per(

@@ -8,7 +8,8 @@ from guildhall.catalog import JOBS
 from guildhall.cli import main
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
-from tests.support import add_file, customer, order, values, write_tables
+from guildhall.plans.upkeep import register_views
+from tests.support import add_file, craftsman, customer, fact, order, product, values, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -41,3 +42,31 @@ def test_two_nights(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["run", "report_reconciliation", warehouse])
     assert "|2024-01|2|0|0|2|1|20.00|0.00|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_reports_equal_a_rebuild_after_all_twins_and_copies_are_removed(spark, tmp_path, capsys):
+    stored = write_tables(
+        tmp_path / "in",
+        d_customer=[customer(1), customer(1, customer_id=2)],
+        d_craftsman=[craftsman(1), craftsman(1, craftsman_id=2)],
+        d_product=[product(1), product(1, kind="soap", product_id=2)],
+        f_order=[fact(1), fact(2, customer_id=2, product_id=2), fact(3, "2024-02-02", craftsman_id=2)],
+    )
+    warehouse = str(tmp_path / "warehouse")
+    main(["init", warehouse, "--adopt", stored])
+    main(["rebuild", warehouse, "--date", "2024-03-01"])
+    main(["deduplicate", warehouse, "--load-time", "2024-03-02T05:00+02:00"])
+    main(["refresh", warehouse, "--date", "2024-03-02"])
+    main(["summarise", warehouse])
+
+    views = register_views(spark, warehouse)
+    assert {"f_order", "removed_facts", "customer_report_quarantine", "sales_by_month"} <= set(views)
+    for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT):
+        figures = values(spark.table(report.name), *report.cell, "count_order", "top_product_category")
+        assert figures == [(1, "2024-01", 1, "soap"), (1, "2024-02", 1, "soap")]
+    capsys.readouterr()
+    main(["sql", warehouse, "SELECT max(load_dttm) FROM f_order"])
+    assert "2024-03-02 03:00:00" in capsys.readouterr().out
+    main(["unused", warehouse, "--keep", "1"])
+    unused = capsys.readouterr().out.split()
+    assert unused and all(f"{warehouse}/" in folder for folder in unused)

@@ -72,7 +72,8 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, hostile_dir, tm
         row | future if (row["order_created_date"] or date.min) >= CHURN_CUTOFF else row
         for row in tables["f_order"]
     ]
-    first, second = (values(model(spark, folder)) for folder in (hostile_dir, write_tables(tmp_path, **tables)))
+    folders = hostile_dir, write_tables(tmp_path, **tables)
+    first, second = (values(model(spark, folder)) for folder in folders)
     assert first != second
     assert [(row[0], row[2]) for row in first] == [(row[0], row[2]) for row in second]
 

@@ -19,8 +19,13 @@ def test_a_tie_doubles_a_row_and_the_doubled_row_doubles_the_next_inflation(spar
         d_customer=[customer(1, **midnight_stamp)],
         d_craftsman=[craftsman(1)],
         d_product=[product(1, "100", "toys"), product(2, "50", "soap")],
-        f_order=[fact(1), fact(2, product_id=2), fact(3, **later), fact(4, "2024-03-04", product_id=2, **later)]
-        + [fact(5, **later)],
+        f_order=[
+            fact(1),
+            fact(2, product_id=2),
+            fact(3, **later),
+            fact(4, "2024-03-04", product_id=2, **later),
+            fact(5, **later),
+        ],
     )
     mart = customer_report_refresh_legacy(spark, folder, [date(2024, 3, 1), date(2024, 4, 1)])
     assert values(mart, "report_period", "copy_no", "factor", "true_count_order", *FIGURES) == [

@@ -79,7 +79,8 @@ def test_an_upsert_keeps_stored_ids_and_updates_every_copy_of_a_hot_key(cluster_
     merged = upsert(customers((0, 9000), "old"), winners, CUSTOMER, 20_000, datetime(2025, 1, 1))
     rows = values(merged, "customer_id", "customer_address", "action")
     delivered = {*range(0, 9000, 3), 8998, 8999}
-    assert rows[:9000] == [(n, "new", "update") if n in delivered else (n, "old", "keep") for n in range(9000)]
+    expected = [(n, "new", "update") if n in delivered else (n, "old", "keep") for n in range(9000)]
+    assert rows[:9000] == expected
     assert [(new_id > 20_000, action) for new_id, _, action in rows[9000:]] == [(True, "insert")] * 2
 
 
@@ -142,7 +143,11 @@ def test_no_close_pair_is_missed(spark, limit):
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [([(1, "a"), (1, "b")], "repeats"), ([(1, "a"), (2, None)], "name is null"), ([(None, "a")], "id is null")],
+    [
+        ([(1, "a"), (1, "b")], "repeats"),
+        ([(1, "a"), (2, None)], "name is null"),
+        ([(None, "a")], "id is null"),
+    ],
 )
 def test_broken_constraints_are_named(spark, rows, complaint):
     with pytest.raises(ConstraintError, match=complaint):

@@ -11,7 +11,13 @@ from guildhall.marts.reports import CUSTOMER_REPORT, customer_report
 from guildhall.marts.store import ReportMart
 from guildhall.operators.constraints import ConstraintError
 from guildhall.operators.sizing import is_broadcast, is_small
-from guildhall.plans.refresh import rebuild_report, refresh_report, restate_report, resume_refresh, update_mart
+from guildhall.plans.refresh import (
+    rebuild_report,
+    refresh_report,
+    restate_report,
+    resume_refresh,
+    update_mart,
+)
 from guildhall.quality.reports import report_drift
 from guildhall.schemas import CUSTOMER
 from guildhall.warehouse.cleanup import merge_twins
@@ -70,8 +76,8 @@ def test_a_refresh_keeps_ids_and_moves_rows_in_and_out_of_quarantine(star_of, op
     rebuild_report(open_mart(), before, BUILT, as_of=BUILT)
     built = open_mart()
 
-    customers = [customer(1, customer_address=None, load_dttm=LATER), customer(2, load_dttm=LATER), customer(3)]
-    after = star_of([*facts, fact(5, customer_id=3, load_dttm=LATER)], customers)
+    customers = [customer(1, customer_address=None, load_dttm=LATER), customer(2, load_dttm=LATER)]
+    after = star_of([*facts, fact(5, customer_id=3, load_dttm=LATER)], [*customers, customer(3)])
     outcome = refresh_report(open_mart(), after, TODAY)
 
     mart = open_mart()

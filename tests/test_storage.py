@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from guildhall.functions.dates import UNDATED
 from guildhall.operators.frames import from_values
@@ -55,6 +56,40 @@ def test_a_table_is_split_by_month_once_it_outgrows_the_limit(spark, open_table)
     assert values(grown.read([UNDATED])) == ROWS[:1]
 
 
+def test_a_draft_can_be_checked_before_anyone_else_sees_it(spark, open_table):
+    table = open_table()
+    table.replace(from_values(spark, SCHEMA, ROWS[:1]))
+    draft = table.draft(from_values(spark, SCHEMA, ROWS), highest=F.max("n"))
+    assert (values(table.at(draft).read()), draft.totals) == (ROWS, {"highest": 2})
+    assert values(table.read()) == values(open_table().read()) == ROWS[:1]
+
+
+@pytest.mark.parametrize("above", [0, 1 << 30], ids=["by month", "whole"])
+def test_many_appends_are_gathered_into_few_folders(spark, open_table, monkeypatch, above):
+    monkeypatch.setattr("guildhall.storage.table._MAX_FOLDERS", 2)
+    table = open_table(above)
+    for number in range(5):
+        table.append(from_values(spark, SCHEMA, [("2024-01", number)]), appended=number)
+        assert len(table.folders) <= 2
+    assert values(open_table().read(), "n") == [(number,) for number in range(5)]
+    assert open_table().properties == {"appended": 4}
+
+
+def test_only_folders_that_no_kept_version_needs_are_listed_as_unused(spark, open_table):
+    table = open_table()
+    table.replace(from_values(spark, SCHEMA, ROWS))
+    first = table.folders
+    table.publish(table.draft(table.read(["2024-02"]), ["2024-02"]))
+    assert table.unused_folders(keep_versions=2) == []
+    assert table.unused_folders(keep_versions=1) == [folder for folder in first if folder.endswith("2024-02")]
+
+
+def test_a_table_can_be_opened_without_knowing_its_layout(spark, open_table, tmp_path):
+    open_table().replace(from_values(spark, SCHEMA, ROWS))
+    assert values(Table.open(spark, str(tmp_path / "with space")).read()) == ROWS
+    assert Table.open(spark, str(tmp_path)) is None
+
+
 def test_the_second_of_two_writers_is_refused(open_table):
     first, second = open_table(), open_table()
     first.create(writer="first")

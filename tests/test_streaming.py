@@ -98,7 +98,9 @@ def test_stored_tables_end_up_as_if_all_came_at_once(runs, hostile_dir, stream,
     [("customers", CUSTOMER, sql.STREAMED_CUSTOMERS), ("facts", FACT, sql.STREAMED_FACTS)],
     ids=["customers", "facts"],
 )
-def test_upserts_end_up_as_if_all_came_at_once_and_keep_their_ids(runs, hostile_dir, stream, entity, expected):
+def test_upserts_end_up_as_if_all_came_at_once_and_keep_their_ids(
+    runs, hostile_dir, stream, entity, expected
+):
     _, halfway, final = runs[stream].result()
     without_new_ids = ((None if row[-1] == "insert" else row[0], *row[1:]) for row in final)
     assert_same_rows(without_new_ids, duck(hostile_dir).sql(expected).fetchall())
