@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -122,13 +123,15 @@ def _deliver(result: DataFrame, name: str, options: Options) -> None:
         result.show(50, truncate=40)
 
 
-@_command("init", "warehouse", "--adopt")
+@_command("init", "warehouse", "--adopt", "--reports")
 def _init(spark: SparkSession, options: Options) -> None:
-    """Create a warehouse, empty or from existing files."""
+    """Create a warehouse, empty or from existing files, with empty report marts."""
     warehouse = Warehouse(spark, options.warehouse)
     if options.adopt:
         warehouse.adopt(options.adopt)
     warehouse.create()
+    for mart in _marts(spark, options):
+        mart.create()
 
 
 @_command("land", "sources", "zone", "--date")
@@ -298,5 +301,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for job in AREAS.get(options.area, JOBS.values()):
             print(f"{job.__name__:33}{_summary(job)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("guildhall").setLevel(logging.INFO)
     with scratch_scope():
         options.action(build_session(), options)

@@ -10,7 +10,6 @@ from guildhall.functions.columns import any_null
 from guildhall.functions.dates import stamp_literal
 from guildhall.operators.joins import Lookup, full_join, look_up
 from guildhall.operators.numbering import with_new_ids
-from guildhall.operators.skew import HotKeys
 from guildhall.schemas import Entity
 
 
@@ -82,4 +81,4 @@ def _identity(rows: DataFrame, entity: Entity) -> list[str]:
 def _without_stored_keyless(winners: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     keyless = stored.where(any_null(entity.key)).select(*entity.columns)
     known = Lookup(keyless.distinct(), entity.columns, "left_anti", nulls_match=True)
-    return look_up(winners, known, hot_keys=HotKeys(keyless))
+    return look_up(winners, known, costly=True)

@@ -4,6 +4,7 @@ Hot keys are spotted in a sample. The sample only steers where rows are processe
 part in every result, whatever the sample shows.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from guildhall.operators.sizing import shuffle_partitions
 from guildhall.storage.scratch import materialize_measured, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 _SAMPLE_FRACTION = 0.01
 # Fewer sightings than this are chance, and mean a few hundred rows at most.
 _MIN_SIGHTINGS = 5
@@ -51,6 +54,7 @@ class HotKeys:
         hot_from = max(int(slice_size) + 1, _MIN_SIGHTINGS)
         if seen["most"] < hot_from:
             return None
+        logger.info("the hottest %s has about %.0f%% of the rows", key, 100 * seen["most"] / seen["total"])
         salts = F.ceil(F.col("count") / slice_size).alias("_salts")
         hot = sightings.where(F.col("count") >= hot_from).select(*key, salts)
         return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))

@@ -4,6 +4,7 @@ Spark has no transaction across tables. Instead each table is published together
 of the staging table that went into it, so a stopped load can tell which steps are left.
 """
 
+import logging
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -43,6 +44,8 @@ from guildhall.warehouse.dimensions import delivered_members
 from guildhall.warehouse.facts import delivered_facts
 from guildhall.warehouse.store import Warehouse
 
+logger = logging.getLogger(__name__)
+
 REJECTED_ORDERS = StructType([*STAGED_ORDER, *layout(reasons=TEXT, load_dttm=STAMP)])
 
 
@@ -74,9 +77,12 @@ def load_warehouse(
             MERGE would, instead of picking a variant.
     """
     resume_load(warehouse)
-    if staging_table(warehouse).properties.get("load") != _identify(delivery, load_time):
-        stage_delivery(delivery, warehouse, load_time, only_changed, strict)
-        resume_load(warehouse)
+    if staging_table(warehouse).properties.get("load") == _identify(delivery, load_time):
+        logger.warning("the load of %s was staged before; its sources are not read again", load_time)
+        return
+    stage_delivery(delivery, warehouse, load_time, only_changed, strict)
+    load_dimensions(warehouse)
+    load_facts(warehouse)
 
 
 def resume_load(warehouse: Warehouse) -> None:

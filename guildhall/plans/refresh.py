@@ -4,6 +4,7 @@ A refresh recomputes whole cells, never adds to them, and writes its log entry l
 again after a failure at any point is therefore harmless.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 from datetime import date, datetime, timedelta
@@ -29,6 +30,8 @@ from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize_measured, scratch_scope
 from guildhall.warehouse.star import Star, latest_dimension_stamp
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RefreshOutcome:
@@ -105,6 +108,7 @@ def update_mart(
         orders=F.sum("orders"),
         stamp=F.max("stamp").cast("date"),
     )
+    logger.info("%s: %d orders changed since %s", report.name, delta["orders"] or 0, since)
     if not delta["orders"]:
         return RefreshOutcome(report.name, run_date, watermark, watermark_logged=run_date)
 

@@ -1,15 +1,15 @@
 """Parquet tables that change all at once: write, then check, then publish.
 
-A write goes to a new folder. It becomes visible only when a small, numbered file under
-``_versions`` lists that folder. Readers therefore never see half a write, a job may replace a table
-that it is reading, and a failed job leaves the table as it was.
+Spark writes each change to a new folder, which becomes visible only when a version file lists it.
+Readers therefore never see half a write, a job may replace a table that it is reading, and a failed
+job leaves the table as it was. Plain ``mode("overwrite")`` gives none of the three.
 """
 
-import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Mapping
 from copy import copy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,31 +23,20 @@ from guildhall.operators.sizing import input_bytes
 from guildhall.schemas import TEXT
 from guildhall.storage.files import Folder
 from guildhall.storage.scratch import scratch_folder, write_measured
+from guildhall.storage.versions import Version, latest_version, read_version, write_version
+
+logger = logging.getLogger(__name__)
 
 # Below this size, a folder per month would only scatter a table over tiny files.
 PARTITION_ABOVE_BYTES = 256 << 20
 
-# Appends are gathered into one folder once a month, or a small table, has more than this.
+# Appends are gathered into one folder when a month, or a small table, has more folders than this.
 _MAX_FOLDERS = 32
 
 _PERIOD = "report_period"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published the table after this one had opened it."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its folders, and small facts that are published along with them."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    partitioned: bool = False
-    properties: dict[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Draft:
     """A version that is written but not published, and the aggregates over its new rows."""
@@ -56,9 +45,8 @@ class Draft:
     totals: dict[str, Any] = field(default_factory=dict)
 
     def with_properties(self, **properties: Any) -> Self:
-        """The same draft, to be published with some more facts."""
-        version = replace(self.version, properties=self.version.properties | properties)
-        return replace(self, version=version)
+        """The same draft, to be published with some more properties."""
+        return replace(self, version=replace(self.version, properties=self.version.properties | properties))
 
 
 class Table:
@@ -85,17 +73,15 @@ class Table:
         self._month_column = month_column
         self._partition_above = partition_above
         self._split_by = split_by
-        self._head = self._load(_latest_number(self._folder))
-        self._opened: tuple[Version | None, DataFrame | None] = None, None
+        self._move_to(latest_version(self._folder))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self | None:
         """A table in the layout that it was published with; None if the path holds no table."""
-        folder = Folder(spark, path)
-        if not (number := _latest_number(folder)):
+        if not (layout := latest_version(Folder(spark, path)).layout):
             return None
-        entry = json.loads(folder.read_text(_version_file(number)))
-        return cls(spark, path, StructType.fromJson(entry["schema"]), **entry["layout"])
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, path, schema, layout["month_column"], split_by=layout["split_by"])
 
     @property
     def version(self) -> int:
@@ -125,16 +111,15 @@ class Table:
     def at(self, version: int | Draft) -> Self:
         """The table as it was in an earlier version, or as it will be once a draft is published."""
         other = copy(self)
-        other._head = version.version if isinstance(version, Draft) else self._load(version)
+        other._move_to(version.version if isinstance(version, Draft) else read_version(self._folder, version))
         return other
 
     def scan(self) -> DataFrame:
         """The rows with their ``report_period``; a filter on it skips the other months' files."""
         # Opening lists all files, which takes long for a large table, so it is done once per version.
-        head, rows = self._opened
-        if head is not self._head:
-            head, rows = self._opened = self._head, self._open_files()
-        return rows
+        if self._rows is None:
+            self._rows = self._open_files()
+        return self._rows
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or all rows, in the declared columns."""
@@ -143,7 +128,7 @@ class Table:
 
     def create(self, **properties: Any) -> None:
         """Make the table exist without rows, dropping any that it had."""
-        self.publish(self._next([], partitioned=False), **properties)
+        self.publish(self._draft_of([], partitioned=False), **properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Replace all rows."""
@@ -151,66 +136,63 @@ class Table:
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows."""
-        added, _ = self._write(rows, self.partitioned, {})
-        self.publish(self._next(self._head.folders + added, self.partitioned), **properties)
+        added, _ = self._write(rows, self.partitioned, measures={})
+        self.publish(self._draft_of(self._head.folders + added, self.partitioned), **properties)
         self._tidy()
 
     def scope_of(self, periods: Collection[str] | None) -> Collection[str] | None:
         """What to read and draft anew in order to change some periods; None is the whole table."""
         return periods if self.partitioned else None
 
-    def draft(
-        self, rows: DataFrame, scope: Collection[str] | None = None, /, **measures: Column
-    ) -> Draft:
-        """Write the rows that are to replace those of a ``scope_of``, without publishing them."""
+    def draft(self, rows: DataFrame, scope: Collection[str] | None = None, /, **measures: Column) -> Draft:
+        """Write the rows that are to replace those of a ``scope_of``, without publishing them.
+
+        ``measures`` are aggregates over the rows, computed in the same pass.
+        """
         if scope is None:
             kept, partitioned = [], self._is_large(rows)
         elif self.partitioned:
-            kept = [name for name in self._head.folders if _period_in(name) not in scope]
-            partitioned = True
+            kept, partitioned = [name for name in self._head.folders if _period_in(name) not in scope], True
         else:
             raise ValueError(f"{self._folder.uri} is not stored by month")
         added, totals = self._write(rows, partitioned, measures)
-        return Draft(self._next(kept + added, partitioned).version, totals)
+        return replace(self._draft_of(kept + added, partitioned), totals=totals)
 
     def draft_adoption(self, paths: Collection[str]) -> Draft:
         """A first version made of existing Parquet files, which are neither copied nor changed."""
         if self.exists:
             raise FileExistsError(f"{self._folder.uri} is a table already")
-        return self._next([Folder(self.spark, path).uri for path in paths], partitioned=False)
+        return self._draft_of([Folder(self.spark, path).uri for path in paths], partitioned=False)
 
     def publish(self, draft: Draft, **properties: Any) -> None:
         """Make a draft the table's current version, unless another has been published since."""
-        head = draft.with_properties(**properties).version
-        entry = {
-            "version": asdict(head),
-            "schema": self.schema.jsonValue(),
-            "layout": {"month_column": self._month_column, "split_by": self._split_by},
-        }
-        try:
-            self._folder.publish_text(_version_file(head.number), json.dumps(entry, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._folder.uri} changed while in use") from error
-        self._head = head
+        version = draft.with_properties(**properties).version
+        write_version(self._folder, version)
+        self._move_to(version)
+        logger.info("published version %d of %s %s", version.number, self._folder.uri, draft.totals or "")
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The written folders that none of the latest versions needs. They are never removed here."""
         numbers = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
-        used = {name for number in numbers for name in self._load(number).folders}
-        writes = (name for name in self._folder.names() if name.startswith("write="))
+        used = {name for number in numbers for name in read_version(self._folder, number).folders}
         unused = []
-        for write in (name for name in writes if name not in used):
-            months = set(self._months_of(write))
-            unused += sorted(months - used) if months & used else [write]
+        for write in self._folder.names():
+            if write.startswith("write=") and write not in used:
+                months = set(self._months_of(write))
+                unused += sorted(months - used) if months & used else [write]
         return [self._locate(name) for name in unused]
 
-    def _next(self, folders: list[str], partitioned: bool) -> Draft:
-        return Draft(Version(self.version + 1, folders, partitioned, dict(self.properties)))
+    def _move_to(self, version: Version) -> None:
+        self._head = version
+        self._rows: DataFrame | None = None
 
-    def _load(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._folder.read_text(_version_file(number)))["version"])
+    def _draft_of(self, folders: list[str], partitioned: bool) -> Draft:
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "month_column": self._month_column,
+            "split_by": self._split_by,
+        }
+        return Draft(Version(self.version + 1, folders, partitioned, layout, self.properties))
 
     def _open_files(self) -> DataFrame:
         if not self.folders:
@@ -226,7 +208,8 @@ class Table:
     ) -> tuple[list[str], dict[str, Any]]:
         # Named like a partition, so that Spark reads months from several writes as one table.
         name = f"write=v{self.version + 1}-{uuid4().hex}"
-        schema, subfolders = self.schema, [self._split_by] if self._split_by else []
+        schema = self.schema
+        subfolders = [self._split_by] if self._split_by else []
         if partitioned:
             # Rebalancing gathers small months into few files and splits large ones over many tasks.
             rows = self._with_period(rows).hint("rebalance", _PERIOD)
@@ -245,15 +228,14 @@ class Table:
             counts = Counter(map(_period_in, self._head.folders))
             if scattered := [period for period, count in counts.items() if count > _MAX_FOLDERS]:
                 self.publish(self.draft(self.read(scattered), scattered))
-        elif len(self.folders) > _MAX_FOLDERS or (self._month_column and self._is_large(self.read())):
+        elif len(self.folders) > _MAX_FOLDERS or self._is_large(self.read()):
             self.replace(self.read().hint("rebalance"))
 
     def _is_large(self, rows: DataFrame) -> bool:
         return self._month_column is not None and input_bytes(rows) >= self._partition_above
 
     def _months_of(self, write: str) -> list[str]:
-        names = self._folder.names(write)
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
+        return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{_PERIOD}=")]
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         if self._month_column in (None, _PERIOD):
@@ -266,24 +248,10 @@ class Table:
         return StructType([*self.schema, StructField(_PERIOD, TEXT)])
 
     def _locate(self, name: str) -> str:
+        """The full path of a folder. Adopted ones lie elsewhere, and are listed in full already."""
         return name if ":/" in name else f"{self._folder.uri}/{name}"
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:08}.json"
-
-
-def _latest_number(table: Folder) -> int:
-    """The last version, found by halving: a stream leaves too many to list them on every open."""
-    present, absent = 0, 1
-    while table.has(_version_file(absent)):
-        present, absent = absent, 2 * absent
-    while absent - present > 1:
-        middle = (present + absent) // 2
-        present, absent = (middle, absent) if table.has(_version_file(middle)) else (present, middle)
-    return present
-
-
 def _period_in(folder: str) -> str:
     period = unquote(folder.rpartition("=")[2])
     return UNDATED if period == _NULL_PARTITION else period

@@ -13,7 +13,8 @@ from guildhall.operators.frames import from_values
 from guildhall.schemas import LONG, TEXT, layout
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize, scratch_folder, scratch_scope
-from guildhall.storage.table import ConcurrentWriteError, Table, publish
+from guildhall.storage.table import Table, publish
+from guildhall.storage.versions import ConcurrentWriteError
 from tests.support import values
 
 SCHEMA = layout(report_period=TEXT, n=LONG)
