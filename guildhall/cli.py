@@ -14,7 +14,7 @@ from guildhall.catalog import AREAS, JOBS
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.marts.summaries import refresh_summaries
-from guildhall.plans.load import load_summary, load_warehouse, resume_load
+from guildhall.plans.load import has_unfinished_load, load_summary, load_warehouse, resume_load
 from guildhall.plans.nightly import run_night
 from guildhall.plans.refresh import (
     outcome_table,
@@ -112,6 +112,14 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
+def _settled_warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    """The warehouse, unless it is half loaded: a watermark taken then could skip the missing facts."""
+    warehouse = _warehouse(spark, options)
+    if has_unfinished_load(warehouse):
+        raise SystemExit(f"{options.warehouse} has an unfinished load; the resume command finishes it")
+    return warehouse
+
+
 def _marts(spark: SparkSession, options: Options) -> list[ReportMart]:
     return [ReportMart(spark, options.warehouse, _REPORTS[name]) for name in options.reports]
 
@@ -174,7 +182,7 @@ def _load(spark: SparkSession, options: Options) -> None:
 @_command("rebuild", "warehouse", "--date", "--reports")
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Drop report marts and fill them from the whole warehouse."""
-    star = _warehouse(spark, options).star()
+    star = _settled_warehouse(spark, options).star()
     for mart in _marts(spark, options):
         rebuild_report(mart, star, options.date)
 
@@ -182,7 +190,7 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
 @_command("refresh", "warehouse", "--date", "--reports")
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Update report marts from what changed since their watermarks."""
-    star = _warehouse(spark, options).star()
+    star = _settled_warehouse(spark, options).star()
     outcomes = [refresh_report(mart, star, options.date) for mart in _marts(spark, options)]
     outcome_table(spark, outcomes).show()
 
@@ -190,7 +198,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 @_command("restate", "warehouse", "first", "last", "--reports")
 def _restate(spark: SparkSession, options: Options) -> None:
     """Recompute a range of months in report marts."""
-    star = _warehouse(spark, options).star()
+    star = _settled_warehouse(spark, options).star()
     for mart in _marts(spark, options):
         restate_report(mart, star, options.first, options.last)
 
@@ -220,13 +228,13 @@ def _resume(spark: SparkSession, options: Options) -> None:
 @_command("summarise", "warehouse")
 def _summarise(spark: SparkSession, options: Options) -> None:
     """Refresh the two stored sales summaries."""
-    refresh_summaries(_warehouse(spark, options).star(), options.warehouse)
+    refresh_summaries(_settled_warehouse(spark, options).star(), options.warehouse)
 
 
 @_command("deduplicate", "warehouse", "--load-time")
 def _deduplicate(spark: SparkSession, options: Options) -> None:
     """Merge twin dimension rows, then remove duplicate facts, keeping a record of both."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _settled_warehouse(spark, options)
     for dimension in DIMENSIONS:
         merge_twins(warehouse, dimension, options.load_time)
     remove_duplicate_facts(warehouse, options.load_time)

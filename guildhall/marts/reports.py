@@ -2,13 +2,12 @@
 
 A report has one row per *cell*: an owner (a customer or a craftsman) and a month of order creation.
 
-Most cells have a few orders, which aggregating before the shuffle would not shrink, while a hot
-owner's cells may have billions. The two kinds are therefore computed apart, with the same measures:
-the orders of ordinary owners are gathered in one shuffle, and those of hot owners are combined where
-they are read.
+Most cells have a few orders, which aggregating before the shuffle would not shrink, while a hot cell
+may have billions. The two kinds are therefore computed apart, with the same measures: the orders of
+ordinary cells are gathered in one shuffle, and those of hot cells are combined where they are read.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,6 @@ from pyspark.sql.types import DecimalType, StructType
 from guildhall.functions.columns import labels_where
 from guildhall.functions.dates import UNDATED, completion_days, period_key
 from guildhall.functions.money import amount, mean_price, net_of_fee, platform_fee
-from guildhall.operators.frames import union_all
-from guildhall.operators.sizing import is_small
 from guildhall.schemas import (
     CRAFTSMAN,
     CRAFTSMAN_COLUMNS,
@@ -88,24 +85,24 @@ def customer_report(star: Star) -> DataFrame:
     craftsman with most orders, the lowest id on a tie. ``load_dttm`` is the latest stamp of the
     dimension rows involved.
     """
-    ordinary, hot = star.split_hot(CUSTOMER)
-    parts = [_gathered_totals(ordinary, CUSTOMER, _top_master_of_small_cell())]
+    ordinary, hot = star.split_hot([CUSTOMER.id, "report_period"])
+    totals = _gathered_totals(ordinary, CUSTOMER, _top_master_of_small_cell())
     if hot:
-        masters = top_masters(hot)
-        parts.append(_combined_totals(hot, CUSTOMER).join(masters, _cell(CUSTOMER), "left"))
+        hot_totals = _combined_totals(hot, CUSTOMER).join(top_masters(hot), _cell(CUSTOMER), "left")
+        totals = totals.unionByName(hot_totals)
 
     faults = {name: F.isnull(name) for name in (*CUSTOMER.columns, "customer_money")}
     faults["top_product_category"] = F.col("typed_orders") == 0
-    return _describe(parts, star, CUSTOMER, faults)
+    return _describe(totals, star, CUSTOMER, faults)
 
 
 def craftsman_report(star: Star) -> DataFrame:
     """Per craftsman and month: earnings, order counts, median days and best-selling category."""
-    ordinary, hot = star.split_hot(CRAFTSMAN)
-    parts = [_gathered_totals(ordinary, CRAFTSMAN)]
+    ordinary, hot = star.split_hot([CRAFTSMAN.id, "report_period"])
+    totals = _gathered_totals(ordinary, CRAFTSMAN)
     if hot:
-        parts.append(_combined_totals(hot, CRAFTSMAN))
-    return _describe(parts, star, CRAFTSMAN, faults={})
+        totals = totals.unionByName(_combined_totals(hot, CRAFTSMAN))
+    return _describe(totals, star, CRAFTSMAN, faults={})
 
 
 def top_masters(star: Star) -> DataFrame:
@@ -168,11 +165,8 @@ def _measures() -> list[Column]:
 
 
 def _gathered_totals(star: Star, owner: Entity, *more_measures: Column) -> DataFrame:
-    """Cell totals from one shuffle of the orders themselves, for ordinary owners only."""
-    # Gathering by owner also serves the join with the owners. Small tables are not checked for
-    # hot owners, and spread better by cell.
-    gather_by = _cell(owner) if is_small(star.facts) else [owner.id]
-    orders = _cell_orders(star, owner).repartition(*gather_by)
+    """Cell totals from one shuffle of the orders themselves. No cell may be hot."""
+    orders = _cell_orders(star, owner).repartition(*_cell(owner))
     return orders.groupBy(*_cell(owner)).agg(*_measures(), *more_measures)
 
 
@@ -181,13 +175,11 @@ def _combined_totals(star: Star, owner: Entity) -> DataFrame:
     return _cell_orders(star, owner).groupBy(*_cell(owner)).agg(*_measures())
 
 
-def _describe(
-    parts: Iterable[DataFrame], star: Star, owner: Entity, faults: Mapping[str, Column]
-) -> DataFrame:
+def _describe(totals: DataFrame, star: Star, owner: Entity, faults: Mapping[str, Column]) -> DataFrame:
     """Add the owner's attributes, the money columns and ``null_columns`` to cell totals."""
     owners = star.dimension(owner, [*owner.columns, owner.stamp])
     money, sales = f"{owner.name}_money", F.col("sales")
-    cells = union_all(totals.join(owners, owner.id) for totals in parts).withColumns(
+    cells = totals.join(owners, owner.id).withColumns(
         {
             "report_period": F.nullif("cell_period", F.lit(UNDATED)),
             money: net_of_fee(sales),

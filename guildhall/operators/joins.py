@@ -76,7 +76,7 @@ def full_join(
     rows: DataFrame, unique: DataFrame, on: Sequence[str], spread: Sequence[str]
 ) -> DataFrame:
     """The full outer join of possibly skewed rows with a table that has each key at most once."""
-    hot = None if is_small(rows) else HotKeys(rows).of(on)
+    hot = HotKeys(rows).of(on)
     if hot is None:
         return rows.join(unique, list(on), "full")
     dealt = _deal(rows, on, hot, spread).withColumn("_dealt", F.lit(True))

@@ -7,6 +7,9 @@ every job plans as it would for huge tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Far below the broadcast threshold, because copies of one row compress to almost nothing.
+_TINY_BYTES = 512 << 10
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the tables that the rows are computed from."""
@@ -15,10 +18,15 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little data that skew among them cannot hurt."""
+    """Whether the rows come from no more data than Spark would broadcast."""
     return input_bytes(rows) <= _threshold(rows.sparkSession)
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task would be through with all the rows before a job could look for their skew."""
+    return input_bytes(rows) <= min(_TINY_BYTES, _threshold(rows.sparkSession))
+
+
 def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast this side of a join of its own accord."""
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.operators.sizing import shuffle_partitions
+from guildhall.operators.sizing import is_tiny, shuffle_partitions
 from guildhall.storage.scratch import materialize_measured, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ class HotKeys:
         """
         key = tuple(key)
         if key not in self._found:
-            self._found[key] = self._find(key)
+            self._found[key] = None if is_tiny(self._rows) else self._find(key)
         return self._found[key]
 
     @scratch_scope()

@@ -87,11 +87,18 @@ def load_warehouse(
 
 def resume_load(warehouse: Warehouse) -> None:
     """Do whatever steps the latest load still lacks. Only the warehouse itself is read."""
-    if staging_table(warehouse).exists:
+    if has_unfinished_load(warehouse):
+        logger.info("resuming the load of %s", _load_time(staging_table(warehouse)))
         load_dimensions(warehouse)
         load_facts(warehouse)
 
 
+def has_unfinished_load(warehouse: Warehouse) -> bool:
+    """Whether a load was staged but has not reached all its tables."""
+    tables = [rejects_table(warehouse), *(warehouse[entity] for entity in ENTITIES)]
+    return staging_table(warehouse).exists and not all(_is_loaded(warehouse, table) for table in tables)
+
+
 @scratch_scope()
 def stage_delivery(
     delivery: Delivery,

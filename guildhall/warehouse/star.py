@@ -15,8 +15,8 @@ from guildhall.functions.dates import (
     order_period,
     stamp_literal,
 )
-from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.sizing import is_shuffled, is_small
+from guildhall.operators.joins import Lookup, join, look_up
+from guildhall.operators.sizing import is_shuffled
 from guildhall.operators.skew import HotKeys
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
 from guildhall.storage.scratch import materialize
@@ -107,16 +107,16 @@ class Star:
         # A report reads its facts more than once, which must not repeat a shuffle of all of them.
         return replace(self, facts=materialize(facts) if is_shuffled(self.facts, cells) else facts)
 
-    def split_hot(self, dimension: Entity) -> tuple[Self, Self | None]:
-        """The facts of a dimension's ordinary members, and those of its hot ones if there are any.
+    def split_hot(self, key: Sequence[str]) -> tuple[Self, Self | None]:
+        """The facts with an ordinary value of some columns, and those with a hot one, if any.
 
-        All facts of an ordinary member fit comfortably into one task.
+        All facts of one ordinary value fit comfortably into a task.
         """
-        hot = None if is_small(self.facts) else self.hot_keys.of([dimension.id])
+        hot = self.hot_keys.of(key)
         if hot is None:
             return self, None
-        ordinary = self.facts.join(hot, dimension.id, "left_anti")
-        crowded = self.facts.join(hot, dimension.id, "left_semi")
+        ordinary = join(self.facts, hot, key, "left_anti", nulls_match=True)
+        crowded = join(self.facts, hot, key, "left_semi", nulls_match=True)
         return replace(self, facts=ordinary), replace(self, facts=crowded)
 
     def facts_with(self, *lookups: Lookup) -> DataFrame:

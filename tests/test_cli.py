@@ -1,5 +1,6 @@
 """The command line, through the first days of a warehouse."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,10 @@ from guildhall.catalog import JOBS
 from guildhall.cli import main
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
+from guildhall.plans.load import stage_delivery
 from guildhall.plans.upkeep import register_views
+from guildhall.sources.delivery import Delivery
+from guildhall.warehouse.store import Warehouse
 from tests.support import add_file, craftsman, customer, fact, order, product, values, write_tables
 
 
@@ -23,6 +27,17 @@ def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
         main(["refresh", str(tmp_path), "--date", "2025-01-01"])
 
 
+def test_a_half_loaded_warehouse_is_not_reported_on_until_the_load_is_resumed(spark, tmp_path):
+    sources, folder = write_tables(tmp_path / "in", src1_orders_wide=[order(1)]), str(tmp_path / "warehouse")
+    stage_delivery(Delivery.from_folder(spark, sources), Warehouse(spark, folder), datetime(2024, 2, 1))
+    refresh = ["refresh", folder, "--date", "2024-02-01", "--reports", "customer"]
+    with pytest.raises(SystemExit, match="unfinished load"):
+        main(refresh)
+    main(["resume", folder])
+    main(refresh)
+    assert values(ReportMart(spark, folder, CUSTOMER_REPORT).rows(), "count_order") == [(1,)]
+
+
 def test_two_nights(spark, tmp_path, capsys):
     sources = write_tables(tmp_path / "in", src1_orders_wide=[order(1)])
     zone, warehouse = str(tmp_path / "zone"), str(tmp_path / "warehouse")

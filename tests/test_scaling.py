@@ -68,7 +68,7 @@ def test_only_frequent_keys_are_hot_and_the_hotter_gets_more_salts(cluster_like)
     assert HotKeys(rows).of(["id"]) is None
 
 
-def test_hot_and_ordinary_customers_get_the_same_figures(spark, cluster_like, tmp_path):
+def test_hot_and_ordinary_cells_get_the_same_figures(spark, cluster_like, tmp_path):
     # Ties are frequent, and craftsman ids span the whole range, so that their order matters.
     random, ids = Random(3), [-(2**63), -17, -2, 0, 9, 10, 255, 2**63 - 1]
     facts = [
@@ -90,7 +90,7 @@ def test_hot_and_ordinary_customers_get_the_same_figures(spark, cluster_like, tm
     )
     for session, is_split in ((spark, False), (cluster_like, True)):
         star = Star.read(session, folder)
-        assert (star.split_hot(CUSTOMER)[1] is not None) == is_split
+        assert (star.split_hot(CUSTOMER_REPORT.cell)[1] is not None) == is_split
         rows = customer_report(star).where("null_columns = ''").select(CUSTOMER_REPORT.schema.names[1:])
         assert_same_rows(rows.collect(), duck(folder).sql(CUSTOMER_MART).fetchall())
 
