@@ -152,3 +152,10 @@ JOIN active a ON a.product_type IS NOT DISTINCT FROM m.product_type
              AND date_diff('month', a.month, m.month) BETWEEN 0 AND 11
 GROUP BY ALL
 """
+
+PRICES_AND_DAYS = """
+SELECT product_type, product_price, order_completion_date - order_created_date
+FROM f_order JOIN d_product USING (product_id)
+"""
+
+FACT_LINKS = "SELECT customer_id, craftsman_id, product_id FROM f_order"

@@ -2,7 +2,7 @@
 
 A one-call job is a function of ``(spark, data_dir)``, with defaults for anything else, that returns
 a DataFrame. It only reads ``data_dir``: whatever it stores goes to scratch space, or to its
-``output_dir`` if it takes one.
+``output_dir``, where the next call finds it again.
 """
 
 from collections.abc import Callable

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, period_key
+from guildhall.functions.money import amount
 from guildhall.marts.reports import Report
 from guildhall.operators.constraints import ConstraintError, first_null, require_valid
 from guildhall.operators.frames import from_values, no_rows
@@ -54,10 +55,14 @@ class ReportMart:
 
     @classmethod
     def trial(
-        cls, spark: SparkSession, report: Report, partition_above: int = PARTITION_ABOVE_BYTES
+        cls,
+        spark: SparkSession,
+        report: Report,
+        folder: str | None = None,
+        partition_above: int = PARTITION_ABOVE_BYTES,
     ) -> Self:
-        """A mart in scratch space."""
-        return cls(spark, scratch_folder(spark, "mart"), report, partition_above)
+        """A mart apart from any warehouse: in ``folder``, or else in scratch space."""
+        return cls(spark, folder or scratch_folder(spark, "mart"), report, partition_above)
 
     def create(self) -> None:
         """Create, empty, the tables that don't exist."""
@@ -76,7 +81,7 @@ class ReportMart:
     def quarantine(self) -> DataFrame:
         """The refused rows, with their ``null_columns`` and their ``sales``."""
         refused = self.cells.read().where(F.col("section") == "quarantine")
-        return refused.drop("id", "section", "load_no")
+        return refused.withColumn("sales", amount("sales")).drop("id", "section", "load_no")
 
     def watermark(self) -> date:
         """The latest date in the load log. Rows stamped after its midnight may be unreported."""

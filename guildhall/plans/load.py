@@ -184,7 +184,7 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
     def summary(entity: Entity) -> DataFrame:
         table = warehouse[entity]
         before = table.at(table.version - 1).read().select(F.lit("before").alias("action"))
-        after = table.with_actions(since=table.version - 1).select("action")
+        after = table.with_actions().select("action")
         action = F.col("action")
         return before.unionByName(after).select(
             F.lit(entity.table).alias("table_name"),
@@ -201,7 +201,7 @@ def load_summary_by_month(warehouse: Warehouse) -> DataFrame:
     """Per month of order creation, right after a load: what was staged and what became of it."""
     facts, customers = warehouse[FACT], warehouse[CUSTOMER]
     prices = Lookup(warehouse[PRODUCT].read().select(PRODUCT.id, "product_price"), [PRODUCT.id])
-    written = facts.with_actions(since=facts.version - 1).where(F.col("action") != "keep")
+    written = facts.with_actions().where(F.col("action") != "keep")
     priced = look_up(written, prices, spread=[FACT.id])
     staged = staging_table(warehouse).read()
     staged = staged.select("order_created_date", any_null(DIMENSION_KEYS).alias("rejected"))
@@ -223,14 +223,14 @@ def load_summary_by_month(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load all four sources into a trial of the stored warehouse, and return its facts.
 
     Each fact is shown with the natural keys of its customer, craftsman and product, which are null
-    where it points to a deleted row. ``load_warehouse`` does the same to a lasting warehouse.
+    where it points to a deleted row. Rejected orders go to the side table ``rejected_orders``.
     """
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
     load_warehouse(Delivery.from_folder(spark, data_dir), warehouse, load_time)
     star, parties = warehouse.star(), (CUSTOMER, CRAFTSMAN, PRODUCT)
     facts = star.facts_with(*(Lookup(star.dimension(d, d.key), [d.id], "left") for d in parties))
@@ -239,26 +239,26 @@ def warehouse_load(
 
 
 def warehouse_first_load(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Create an empty warehouse, fill it from all four sources, and return its orders.
 
     Each written fact is shown with its written dimension rows, all under new surrogate ids.
     """
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse")).create()
+    warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "warehouse")).create()
     load_warehouse(Delivery.from_folder(spark, data_dir), warehouse, load_time)
     return warehouse.star().orders(*STAGED_ORDER.names).select(*STAGED_ORDER.names, "load_dttm")
 
 
 def external_source_load(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load only the external source into a trial of the warehouse, and show by month what it adds.
 
     A new source brings its whole history, so it also changes months that were long since reported.
     Rows that it doesn't deliver stay untouched.
     """
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
     load_warehouse(Delivery.from_folder(spark, data_dir).only(EXTERNAL), warehouse, load_time)
     return load_summary_by_month(warehouse)
 

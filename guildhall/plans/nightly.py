@@ -36,15 +36,16 @@ def run_night(
 
 
 def nightly_load_and_report(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Run a whole night on a trial of the warehouse, and return the refreshed customer report.
 
-    The mart is first built from the stored tables, as yesterday would have left it. After the load
-    only the customer months that it touched are recomputed, yet the result equals a rebuild.
+    A missing mart is first built from the stored tables, as yesterday would have left it. After the
+    load only the customer months that it touched are recomputed, yet the result equals a rebuild.
     """
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
     mart = ReportMart(spark, warehouse.folder, CUSTOMER_REPORT)
-    rebuild_report(mart, warehouse.star(), load_time.date())
+    if not mart.cells.exists:
+        rebuild_report(mart, warehouse.star(), load_time.date())
     run_night(Delivery.from_folder(spark, data_dir), warehouse, [mart], load_time)
     return mart.rows().select(*CUSTOMER_COLUMNS, "report_period", *KEY_FIGURES)

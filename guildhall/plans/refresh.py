@@ -154,60 +154,81 @@ def resume_refresh(mart: ReportMart) -> bool:
 def restate_report(mart: ReportMart, star: Star, first: str, last: str) -> None:
     """Recompute the periods from ``first`` to ``last`` (yyyy-MM). Others and the log stay as is."""
     periods = period_range(first, last)
-    fresh = mart.report.build(star.months(periods))
+    # Facts that aren't stored by month can still skip row groups by their dates.
+    start, end = (F.lit(f"{period}-01").cast("date") for period in (periods[0], periods[-1]))
+    in_range = star.where(F.col("order_created_date").between(start, F.last_day(end)))
+    fresh = mart.report.build(in_range.months(periods))
     mart.cells.publish(mart.draft_merge(fresh, periods, drop_stale=True))
 
 
-def _mart_as_of(star: Star, report: Report, watermark: date) -> ReportMart:
-    """A trial mart in the state in which a refresh up to the watermark would have left it."""
-    mart = ReportMart.trial(star.facts.sparkSession, report)
-    rebuild_report(mart, star, watermark, as_of=watermark)
+def _starting_mart(star: Star, report: Report, watermark: date, folder: str | None = None) -> ReportMart:
+    """The folder's mart or, if there is none, one as a refresh up to the watermark would have left it."""
+    mart = ReportMart.trial(star.facts.sparkSession, report, folder)
+    if not mart.cells.exists:
+        rebuild_report(mart, star, watermark, as_of=watermark)
     return mart
 
 
-def _trial_refresh(star: Star, report: Report, watermark: date) -> DataFrame:
-    mart = _mart_as_of(star, report, watermark)
+def _refreshed_rows(mart: ReportMart, star: Star, run_date: date) -> DataFrame:
     start = mart.cells.version
-    refresh_report(mart, star, RUN_DATE)
+    refresh_report(mart, star, run_date)
     return mart.rows_with_actions(since=start)
 
 
-def customer_report_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_report_rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Create the monthly customer mart and its log from the whole warehouse, and return the mart.
 
     This is how a mart is started, or started over after its rules have changed. Rows that lack a
     required value go to the quarantine instead.
     """
-    mart = ReportMart.trial(spark, CUSTOMER_REPORT)
-    rebuild_report(mart, Star.read(spark, data_dir), RUN_DATE)
+    mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir)
+    rebuild_report(mart, Star.read(spark, data_dir), run_date)
     return mart.rows()
 
 
 def customer_report_refresh(
-    spark: SparkSession, data_dir: str, watermark: date = WATERMARK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    watermark: date = WATERMARK,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Store the customer mart as of a watermark, refresh it from what changed since, and return it.
+    """Refresh the monthly customer mart from what changed since its logged watermark, and return it.
 
     Only the customer months with a changed order are recomputed, yet the result equals a rebuild.
-    Each row's ``action`` is 'insert', 'update' or 'keep'.
+    Each row's ``action`` is 'insert', 'update' or 'keep'. A mart in ``output_dir`` is never dropped;
+    if there is none, one is first stored from the facts loaded up to ``watermark``.
     """
-    return _trial_refresh(Star.read(spark, data_dir), CUSTOMER_REPORT, watermark)
+    star = Star.read(spark, data_dir)
+    mart = _starting_mart(star, CUSTOMER_REPORT, watermark, output_dir)
+    return _refreshed_rows(mart, star, run_date)
 
 
 def craftsman_report_refresh(
-    spark: SparkSession, data_dir: str, watermark: date = WATERMARK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    watermark: date = WATERMARK,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Store the craftsman mart as of a watermark, refresh it from what changed since, and return it.
+    """Refresh the monthly craftsman mart from what changed since its logged watermark, and return it.
 
-    It has its own load log. Unlike the customer mart it admits null attributes, since a craftsman
-    has earned their money whether or not their address is known. Each row has its ``action``.
+    It works like ``customer_report_refresh``, with a load log of its own. Unlike the customer mart
+    it admits null attributes: a craftsman has earned their money whether or not their address is known.
     """
-    refreshed = _trial_refresh(Star.read(spark, data_dir), CRAFTSMAN_REPORT, watermark)
-    return refreshed.drop("id", "load_dttm")
+    star = Star.read(spark, data_dir)
+    mart = _starting_mart(star, CRAFTSMAN_REPORT, watermark, output_dir)
+    return _refreshed_rows(mart, star, run_date).drop("id", "load_dttm")
 
 
 def report_refresh_status(
-    spark: SparkSession, data_dir: str, watermark: date = WATERMARK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    watermark: date = WATERMARK,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Refresh both marts from a watermark, and return the status row that each run gives monitoring.
 
@@ -216,7 +237,7 @@ def report_refresh_status(
     star = Star.read(spark, data_dir)
 
     def refresh(report: Report) -> RefreshOutcome:
-        return refresh_report(_mart_as_of(star, report, watermark), star, RUN_DATE)
+        return refresh_report(_starting_mart(star, report, watermark, output_dir), star, run_date)
 
     steps = (partial(refresh, report) for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT))
     return outcome_table(spark, concurrently(spark, steps))
@@ -231,7 +252,7 @@ def customer_report_refresh_restart(
     gains exactly one entry.
     """
     star = Star.read(spark, data_dir)
-    stopped = _mart_as_of(star, CUSTOMER_REPORT, watermark)
+    stopped = _starting_mart(star, CUSTOMER_REPORT, watermark)
     update_mart(stopped, star, RUN_DATE)
 
     reopened = ReportMart(spark, stopped.folder, CUSTOMER_REPORT)
@@ -258,18 +279,21 @@ def report_load_log_history(
 def report_period_restate(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     first: str = "2023-10",
     last: str = "2024-03",
     built_on: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Store the customer mart as of an old date, recompute a range of months, and return all of it.
+    """Recompute a range of months in the stored customer mart, and return all of it.
 
     This corrects closed months on demand. The other months stay as they were, even if outdated, and
-    so does the watermark. ``restated`` marks the rows in the range.
+    so does the watermark. ``restated`` marks the rows in the range. If ``output_dir`` has no mart,
+    one is first stored from the facts loaded up to ``built_on``.
     """
     star = Star.read(spark, data_dir)
-    mart = ReportMart.trial(spark, CUSTOMER_REPORT, partition_above=0)
-    rebuild_report(mart, star, built_on, as_of=built_on)
+    mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir, partition_above=0)
+    if not mart.cells.exists:
+        rebuild_report(mart, star, built_on, as_of=built_on)
     restate_report(mart, star, first, last)
     restated = F.col("report_period").between(first, last).alias("restated")
     return mart.rows().select(*CUSTOMER_REPORT.cell, *KEY_FIGURES, restated)

@@ -55,9 +55,12 @@ class TrackedTable(Table):
             updated=draft.totals["updated"],
         )
 
-    def with_actions(self, since: int) -> DataFrame:
-        """The rows, each with what befell it after version ``since``: insert, update or keep."""
-        earlier = self.at(since)
+    def with_actions(self, since: int | None = None) -> DataFrame:
+        """The rows, each with an ``action`` that is 'insert', 'update' or 'keep'.
+
+        It compares the row with version ``since``, by default the version before the current one.
+        """
+        earlier = self.at(self.version - 1 if since is None else since)
         action = (
             F.when(F.col(self.id_column) > earlier.last_id, "insert")
             .when(F.col("load_no") > earlier.last_load, "update")

@@ -11,7 +11,7 @@ from guildhall.marts.reports import CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.schemas import FACT
 from guildhall.session import concurrently
-from guildhall.storage.scratch import reusable, scratch_folder
+from guildhall.storage.scratch import reusable
 from guildhall.storage.table import Table
 from guildhall.streaming.runner import Arrivals, order_periods
 from guildhall.warehouse.star import Star, read_dimensions
@@ -57,6 +57,6 @@ def stream_customer_report(
     It ends up equal to a rebuild, in whatever order and batches the facts arrive. Called again
     with the same ``output_dir``, the stream goes on where it stopped.
     """
-    mart = ReportMart(spark, output_dir or scratch_folder(spark, "stream"), CUSTOMER_REPORT)
+    mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir)
     start_report(Arrivals(spark, data_dir), mart, data_dir).awaitTermination()
     return mart.rows()

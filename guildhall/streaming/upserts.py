@@ -98,26 +98,28 @@ def _merge_advances(
 
 
 def stream_customer_upsert(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Stream the second source's orders into a trial of the customer dimension, and return it.
 
     An old order that arrives late never brings back an old address. Each row's ``action`` compares
-    it with the dimension before the stream.
+    it with the dimension before the stream. Called again with the same ``output_dir``, the stream
+    goes on where it stopped.
     """
-    warehouse = Warehouse.trial(spark, data_dir, [CUSTOMER])
+    warehouse = Warehouse.trial(spark, data_dir, [CUSTOMER], output_dir)
     start_customer_upsert(Arrivals(spark, data_dir), warehouse, lambda: load_time).awaitTermination()
-    return warehouse.with_actions(CUSTOMER)
+    return warehouse[CUSTOMER].with_actions(since=1)
 
 
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Stream the first source's orders into a trial of the fact table, and return it.
 
     An outdated version that arrives late changes nothing. Orders that are undated or of an unknown
     party go to a side table. Each row's ``action`` compares it with the table before the stream.
+    Called again with the same ``output_dir``, the stream goes on where it stopped.
     """
-    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
     start_fact_upsert(Arrivals(spark, data_dir), warehouse, lambda: load_time).awaitTermination()
-    return warehouse.with_actions(FACT)
+    return warehouse[FACT].with_actions(since=1)

@@ -125,13 +125,13 @@ def _set_sizes(removed: Table, entity: Entity, name: str) -> DataFrame:
 
 
 def duplicate_fact_cleanup(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Remove the facts that are stored twice, and so count twice, and return the cleaned table.
 
     ``copies`` is the number of rows that each fact had. Undated facts have no key and all stay.
     """
-    warehouse = Warehouse.trial(spark, data_dir, [FACT])
+    warehouse = Warehouse.trial(spark, data_dir, [FACT], output_dir)
     remove_duplicate_facts(warehouse, load_time)
     sizes = _set_sizes(removed_facts(warehouse), FACT, "copies")
     facts = warehouse[FACT].read().drop("load_no")
@@ -139,44 +139,49 @@ def duplicate_fact_cleanup(
 
 
 def _trial_twin_merge(
-    spark: SparkSession, data_dir: str, dimension: Entity, load_time: datetime
+    spark: SparkSession, data_dir: str, output_dir: str | None, dimension: Entity, load_time: datetime
 ) -> DataFrame:
-    warehouse = Warehouse.trial(spark, data_dir, [dimension, FACT])
+    warehouse = Warehouse.trial(spark, data_dir, [dimension, FACT], output_dir)
+    start = warehouse[FACT].version
     merge_twins(warehouse, dimension, load_time)
     sizes = _set_sizes(warehouse.merged_ids(dimension), dimension, "merged_rows")
-    moved = F.count_if(F.col("action") == "update").alias("facts_moved")
-    facts = warehouse.with_actions(FACT).groupBy(dimension.id).agg(F.count("*").alias("facts"), moved)
+    facts = (
+        warehouse[FACT]
+        .with_actions(since=start)
+        .groupBy(dimension.id)
+        .agg(F.count("*").alias("facts"), F.count_if(F.col("action") == "update").alias("facts_moved"))
+    )
     members = warehouse[dimension].read().drop("load_no")
     counted = members.join(sizes, dimension.id, "left").join(facts, dimension.id, "left")
     return counted.fillna({"merged_rows": 1, "facts": 0, "facts_moved": 0})
 
 
 def customer_twin_merge(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the customers that share a name and email, whose spend the report splits in two.
 
     Returns the cleaned dimension. ``merged_rows`` is the number of rows that a customer had,
     ``facts`` the number of their facts now, and ``facts_moved`` those that came from a twin.
     """
-    return _trial_twin_merge(spark, data_dir, CUSTOMER, load_time)
+    return _trial_twin_merge(spark, data_dir, output_dir, CUSTOMER, load_time)
 
 
 def craftsman_twin_merge(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the craftsmen that share a name and email, whose earnings the report splits in two.
 
     Returns the cleaned dimension with the same counts as ``customer_twin_merge``.
     """
-    return _trial_twin_merge(spark, data_dir, CRAFTSMAN, load_time)
+    return _trial_twin_merge(spark, data_dir, output_dir, CRAFTSMAN, load_time)
 
 
 def product_twin_merge(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the products that share a name, description and price, so that each has one category.
 
     Returns the cleaned dimension with the same counts as ``customer_twin_merge``.
     """
-    return _trial_twin_merge(spark, data_dir, PRODUCT, load_time)
+    return _trial_twin_merge(spark, data_dir, output_dir, PRODUCT, load_time)

@@ -55,58 +55,59 @@ def number_new_products(orders: DataFrame, products: DataFrame, last_id: int) ->
 def _trial_upsert(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None,
     dimension: Entity,
     load_time: datetime,
     only_changed: bool = False,
 ) -> DataFrame:
-    warehouse = Warehouse.trial(spark, data_dir, [dimension])
+    warehouse = Warehouse.trial(spark, data_dir, [dimension], output_dir)
     orders = delivered_orders(Delivery.from_folder(spark, data_dir), dimension.columns)
     warehouse.merge(dimension, delivered_members(orders, dimension), load_time, only_changed)
-    return warehouse.with_actions(dimension)
+    return warehouse[dimension].with_actions()
 
 
 def craftsman_dimension_upsert(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the craftsmen of all sources into their dimension, and return all of it.
 
     A craftsman is known by name and email; a delivery overwrites address and birthday. Each row's
     ``action`` is 'insert', 'update' or 'keep'.
     """
-    return _trial_upsert(spark, data_dir, CRAFTSMAN, load_time)
+    return _trial_upsert(spark, data_dir, output_dir, CRAFTSMAN, load_time)
 
 
 def product_dimension_upsert(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the products of all sources into their dimension, and return all of it.
 
     A delivery overwrites the category. The price is part of the key, so a new price makes a new
     product and old orders keep the price that they were placed at. Each row has its ``action``.
     """
-    return _trial_upsert(spark, data_dir, PRODUCT, load_time)
+    return _trial_upsert(spark, data_dir, output_dir, PRODUCT, load_time)
 
 
 def customer_dimension_upsert(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the customers of all sources into their dimension, and return all of it.
 
     A customer is known by name and email; a delivery overwrites address and birthday. Each row's
     ``action`` is 'insert', 'update' or 'keep'.
     """
-    return _trial_upsert(spark, data_dir, CUSTOMER, load_time)
+    return _trial_upsert(spark, data_dir, output_dir, CUSTOMER, load_time)
 
 
 def customer_upsert_changed_only(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge customers, stamping only those that really differ, and return just these rows.
 
     A new stamp makes the next refresh recompute a customer's whole history, so sparing the
     redelivered ones keeps that refresh small.
     """
-    merged = _trial_upsert(spark, data_dir, CUSTOMER, load_time, only_changed=True)
+    merged = _trial_upsert(spark, data_dir, output_dir, CUSTOMER, load_time, only_changed=True)
     return merged.where(F.col("action") != "keep")
 
 

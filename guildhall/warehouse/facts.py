@@ -83,14 +83,14 @@ def fact_key_lookup(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def order_fact_upsert(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Merge the orders of known parties into the fact table, and return all of it.
 
     The dimensions stay as they are, so orders of a new customer, craftsman or product wait for the
     next full load. Each row's ``action`` is 'insert', 'update' or 'keep'.
     """
-    warehouse = Warehouse.trial(spark, data_dir, [FACT])
+    warehouse = Warehouse.trial(spark, data_dir, [FACT], output_dir)
     orders = delivered_orders(Delivery.from_folder(spark, data_dir))
     warehouse.merge(FACT, delivered_facts(orders, read_dimensions(spark, data_dir)), load_time)
-    return warehouse.with_actions(FACT)
+    return warehouse[FACT].with_actions()

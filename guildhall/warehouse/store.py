@@ -44,10 +44,19 @@ class Warehouse:
 
     @classmethod
     def trial(
-        cls, spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        entities: Sequence[Entity] = ENTITIES,
+        folder: str | None = None,
     ) -> Self:
-        """A warehouse in scratch space that starts from the tables of a folder and spares them."""
-        return cls(spark, scratch_folder(spark, "warehouse")).adopt(data_dir, entities)
+        """A warehouse that starts from some tables of ``data_dir`` and leaves those as they are.
+
+        It lies in ``folder``, or else in scratch space. Tables that are there already are kept.
+        """
+        warehouse = cls(spark, folder or scratch_folder(spark, "warehouse"))
+        missing = [entity for entity in entities if not warehouse[entity].exists]
+        return warehouse.adopt(data_dir, missing) if missing else warehouse
 
     def __getitem__(self, entity: Entity) -> TrackedTable:
         return self._tables[entity]
@@ -124,7 +133,3 @@ class Warehouse:
         scope = table.scope_of(periods)
         merged = upsert(table.read(scope), winners, entity, table.last_id, load_time, only_changed)
         table.publish(table.draft_load(merged, scope), **properties)
-
-    def with_actions(self, entity: Entity) -> DataFrame:
-        """A table with an ``action`` per row that compares it with the table's first version."""
-        return self[entity].with_actions(since=1)

@@ -6,13 +6,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from guildhall.analytics.sql import BUYING_PROFILES
 from guildhall.defaults import CHURN_CUTOFF, TRAINING_CUTOFF
 from guildhall.learning.categories import product_type_imputation
 from guildhall.learning.churn import customer_churn_model
 from guildhall.learning.completion import completion_days_model
 from guildhall.learning.recommendations import craftsman_recommendations
 from guildhall.learning.segments import customer_segments
+from guildhall.learning.sql import CUSTOMERS_TO_SEGMENT, PRODUCTS_TO_PREDICT
 from guildhall.warehouse.sql import DATED_ORDERS
 from tests.hostile import hostile_tables
 from tests.support import assert_same_rows, craftsman, customer, duck, fact, product, values, write_tables
@@ -24,7 +24,7 @@ def sample(data_root):
 
 
 def _orders(folder, columns):
-    return duck(folder).sql(f"SELECT order_created_date, {columns} FROM ({DATED_ORDERS})").fetchall()
+    return duck(folder).sql(DATED_ORDERS).select(f"order_created_date, {columns}").fetchall()
 
 
 def test_completion_days_beat_the_median_by_a_fifth(spark, sample):
@@ -39,8 +39,7 @@ def test_completion_days_beat_the_median_by_a_fifth(spark, sample):
 
 def test_held_out_categories_are_mostly_right(spark, sample):
     rows = product_type_imputation(spark, sample).collect()
-    wanted = "SELECT product_id, product_type FROM d_product WHERE product_type IS NULL OR product_id % 5 = 0"
-    assert_same_rows((row[:2] for row in rows), duck(sample).sql(wanted).fetchall())
+    assert_same_rows((row[:2] for row in rows), duck(sample).sql(PRODUCTS_TO_PREDICT).fetchall())
     assert all(row.predicted_type is not None for row in rows)
     assert np.mean([row.actual_type == row.predicted_type for row in rows if row.actual_type]) > 0.7
 
@@ -80,8 +79,7 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, hostile_dir, tm
 
 def test_segments_are_tight_and_ordered_by_spend(spark, sample):
     rows = customer_segments(spark, sample).collect()
-    profiles = f"SELECT customer_id, count_order, spend, recency_days FROM ({BUYING_PROFILES})"
-    assert_same_rows((row[:4] for row in rows), duck(sample).sql(profiles).fetchall())
+    assert_same_rows((row[:4] for row in rows), duck(sample).sql(CUSTOMERS_TO_SEGMENT).fetchall())
     _, orders, spend, recency, segment = np.array(rows, dtype=float).T
     points = np.column_stack([np.log1p(orders), np.log1p(spend), recency])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from guildhall.analytics.sketches import approx_active_customers, approx_hot_keys, approx_order_percentiles
-from guildhall.analytics.sql import EXACT_ACTIVE_CUSTOMERS
+from guildhall.analytics.sql import EXACT_ACTIVE_CUSTOMERS, FACT_LINKS, PRICES_AND_DAYS
 from tests.support import duck
 
 
@@ -24,10 +24,7 @@ def test_active_customers_are_within_five_percent(spark, folder):
 
 def test_percentiles_are_real_values_within_one_point_of_their_rank(spark, folder):
     measured = defaultdict(list)
-    for category, price, days in duck(folder).sql(
-        "SELECT product_type, product_price, order_completion_date - order_created_date"
-        " FROM f_order JOIN d_product USING (product_id)"
-    ).fetchall():
+    for category, price, days in duck(folder).sql(PRICES_AND_DAYS).fetchall():
         for measure, value in (("price", price), ("days", days)):
             if value is not None:
                 measured[category, measure].append(value)
@@ -42,7 +39,7 @@ def test_percentiles_are_real_values_within_one_point_of_their_rank(spark, folde
 
 
 def test_hot_keys_are_all_found_and_none_is_cold(spark, folder):
-    facts = duck(folder).sql("SELECT customer_id, craftsman_id, product_id FROM f_order")
+    facts = duck(folder).sql(FACT_LINKS)
     counts = Counter(key for row in facts.fetchall() for key in zip(facts.columns, row))
     total = counts.total() // 3
     rows = approx_hot_keys(spark, folder).collect()

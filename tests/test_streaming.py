@@ -32,7 +32,7 @@ def _into_table(start, table):
 def _into_warehouse(start, entity):
     def run(arrivals, folder):
         start(arrivals, Warehouse(arrivals.spark, folder), lambda: LOAD_TIME).awaitTermination()
-        return Warehouse(arrivals.spark, folder).with_actions(entity)
+        return Warehouse(arrivals.spark, folder)[entity].with_actions(since=1)
 
     return run
 
