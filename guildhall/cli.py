@@ -77,6 +77,7 @@ _ARGUMENTS = {
     "--only": {"nargs": "+", "choices": _SOURCE_NAMES, "default": _SOURCE_NAMES},
     "--only-changed": {"action": "store_true", "help": "don't restamp rows that are merely repeated"},
     "--strict": {"action": "store_true", "help": "refuse conflicting variants of a stored row"},
+    "--exact": {"action": "store_true", "help": "refresh from the last reported stamp, not its date"},
     "--reports": {"nargs": "+", "choices": _REPORTS, "default": list(_REPORTS)},
     "--interval": {"help": 'keep running, with a batch this often, such as "1 minute"'},
     "--keep": {"type": int, "default": 7, "help": "the number of versions that stay readable"},
@@ -187,11 +188,12 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
         rebuild_report(mart, star, options.date)
 
 
-@_command("refresh", "warehouse", "--date", "--reports")
+@_command("refresh", "warehouse", "--date", "--reports", "--exact")
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Update report marts from what changed since their watermarks."""
     star = _settled_warehouse(spark, options).star()
-    outcomes = [refresh_report(mart, star, options.date) for mart in _marts(spark, options)]
+    marts = _marts(spark, options)
+    outcomes = [refresh_report(mart, star, options.date, exact=options.exact) for mart in marts]
     outcome_table(spark, outcomes).show()
 
 
@@ -203,7 +205,7 @@ def _restate(spark: SparkSession, options: Options) -> None:
         restate_report(mart, star, options.first, options.last)
 
 
-@_command("nightly", *_LOAD_ARGUMENTS, "--reports")
+@_command("nightly", *_LOAD_ARGUMENTS, "--reports", "--exact")
 def _nightly(spark: SparkSession, options: Options) -> None:
     """Load a delivery, then refresh the report marts."""
     outcomes = run_night(
@@ -213,6 +215,7 @@ def _nightly(spark: SparkSession, options: Options) -> None:
         options.load_time,
         options.only_changed,
         options.strict,
+        options.exact,
     )
     outcome_table(spark, outcomes).show()
 

@@ -1,14 +1,14 @@
 """A stored report: its rows, the rows that it refused, and its load log."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, period_key
+from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, midnight, period_key
 from guildhall.functions.money import amount
 from guildhall.marts.reports import Report
 from guildhall.operators.constraints import ConstraintError, first_null, require_valid
@@ -88,6 +88,11 @@ class ReportMart:
         latest = self.log.read().orderBy(F.desc("load_dttm")).first()
         return latest["load_dttm"] if latest else PLACEHOLDER_DATE
 
+    def exact_watermark(self) -> datetime:
+        """The latest stamp that is known to be reported. It is published together with the rows."""
+        stamp = self.cells.properties.get("reported_until")
+        return datetime.fromisoformat(stamp) if stamp else midnight(PLACEHOLDER_DATE)
+
     @property
     def loads_logged(self) -> int:
         """The number of entries in the load log."""
@@ -154,7 +159,7 @@ class ReportMart:
             scope,
             quarantined=F.count_if(F.col("action") == "quarantine"),
             recomputed=F.count_if("recomputed"),
-            latest_stamp=F.max("load_dttm").cast("date"),
+            latest_stamp=F.max("load_dttm"),
             null_column=F.max(F.when(F.col("section") == "mart", first_null(self.report.not_null))),
         )
         if column := draft.totals["null_column"]:

@@ -24,14 +24,16 @@ def run_night(
     load_time: datetime,
     only_changed: bool = False,
     strict: bool = False,
+    exact: bool = False,
 ) -> list[RefreshOutcome]:
     """Load a delivery and refresh the marts. After a failure, call it again with the same time.
 
-    The refreshes read this load even if a logged watermark lies at or beyond its stamp.
+    The refreshes read this load even if a logged watermark lies at or beyond its stamp. The options
+    are those of ``load_warehouse`` and ``refresh_report``.
     """
     load_warehouse(delivery, warehouse, load_time, only_changed, strict)
     star = warehouse.star()
-    refreshes = (partial(refresh_report, mart, star, load_time.date(), load_time) for mart in marts)
+    refreshes = (partial(refresh_report, mart, star, load_time.date(), load_time, exact) for mart in marts)
     return concurrently(warehouse.spark, refreshes)
 
 

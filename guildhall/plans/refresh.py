@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 from datetime import date, datetime, timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from guildhall.operators.frames import from_values
 from guildhall.schemas import DATE, LONG, TEXT, layout
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize_measured, scratch_scope
-from guildhall.warehouse.star import Star, latest_dimension_stamp
+from guildhall.warehouse.star import Star, latest_dimension_stamp, latest_stamp
 
 logger = logging.getLogger(__name__)
 
@@ -68,59 +69,59 @@ def rebuild_report(mart: ReportMart, star: Star, run_date: date, as_of: date | N
     refresh takes over from there. The old mart stays until the new rows have passed their checks.
     """
     draft = mart.draft_rebuild(mart.report.build(star.facts_until(as_of) if as_of else star))
+    reported_until = midnight(as_of) if as_of else draft.totals["latest_stamp"]
     mart.clear_log()
-    mart.cells.publish(draft, due_entry=None)
-    mart.log_load(as_of or draft.totals["latest_stamp"] or run_date)
+    mart.cells.publish(draft, due_entry=None, reported_until=reported_until and reported_until.isoformat())
+    mart.log_load(reported_until.date() if reported_until else run_date)
 
 
 def refresh_report(
-    mart: ReportMart, star: Star, run_date: date, including: datetime | None = None
+    mart: ReportMart, star: Star, run_date: date, including: datetime | None = None, exact: bool = False
 ) -> RefreshOutcome:
     """Bring a mart up to date from what changed since its watermark, and log the load.
 
     The log gets the date of the latest dimension stamp among the changed orders, or the run date
-    if there are none. Rows stamped at ``including`` or later are read whatever the log says. The
-    mart and its log are created if absent, and never dropped.
+    if there are none. The mart and its log are created if absent, and never dropped.
+
+    Args:
+        including: Rows with this stamp or a later one are read whatever the watermark says.
+        exact: Go on from the latest stamp reported rather than from the logged date's midnight, and
+            so don't redo the previous load. This needs every load to have a later stamp than the last.
     """
-    outcome = update_mart(mart, star, run_date, including)
+    outcome = update_mart(mart, star, run_date, including, exact)
     mart.log_load(outcome.watermark_logged)
     return outcome
 
 
 @scratch_scope()
 def update_mart(
-    mart: ReportMart, star: Star, run_date: date, including: datetime | None = None
+    mart: ReportMart, star: Star, run_date: date, including: datetime | None = None, exact: bool = False
 ) -> RefreshOutcome:
     """All of a refresh but its log entry: recompute the cells that have a changed order."""
     report = mart.report
     mart.create()
-    watermark = mart.watermark()
-    since = midnight(watermark)
-    if including:
-        since = min(since, including - timedelta(microseconds=1))
+    watermark = mart.exact_watermark() if exact else midnight(mart.watermark())
+    since = min(watermark, including - timedelta(microseconds=1)) if including else watermark
     _drop_retired_owners(mart, star, since)
 
-    changed = changed_orders(star, since).groupBy(*report.cell)
-    cells, delta = materialize_measured(
-        changed.agg(F.count("*").alias("orders"), F.max(latest_dimension_stamp()).alias("stamp")),
-        periods=distinct_periods(),
-        dated_cells=F.count("report_period"),
-        orders=F.sum("orders"),
-        stamp=F.max("stamp").cast("date"),
-    )
+    cells, delta = _changed_cells(star, report, since)
     logger.info("%s: %d orders changed since %s", report.name, delta["orders"] or 0, since)
     if not delta["orders"]:
-        return RefreshOutcome(report.name, run_date, watermark, watermark_logged=run_date)
+        return RefreshOutcome(report.name, run_date, watermark.date(), watermark_logged=run_date)
 
-    fresh = report.build(star.where(in_periods(delta["periods"])).within(cells.select(*report.cell)))
+    fresh = report.build(star.where(in_periods(delta["periods"])).within(cells))
     draft = mart.draft_merge(fresh, delta["periods"])
-    due_entry = {"id": mart.loads_logged + 1, "date": delta["stamp"].isoformat()}
-    mart.cells.publish(draft, due_entry=due_entry)
+    next_watermark = delta["dimension_stamp"].date()
+    mart.cells.publish(
+        draft,
+        due_entry={"id": mart.loads_logged + 1, "date": next_watermark.isoformat()},
+        reported_until=delta["any_stamp"].isoformat(),
+    )
     return RefreshOutcome(
         report.name,
         run_date,
-        watermark,
-        watermark_logged=delta["stamp"],
+        watermark_used=watermark.date(),
+        watermark_logged=next_watermark,
         delta_orders=delta["orders"],
         cells_new=delta["dated_cells"] - draft.totals["recomputed"],
         cells_again=draft.totals["recomputed"],
@@ -130,6 +131,28 @@ def update_mart(
     )
 
 
+def _changed_cells(star: Star, report: Report, since: datetime) -> tuple[DataFrame, dict[str, Any]]:
+    """The cells with a changed order, and a summary of those orders."""
+    per_cell = (
+        changed_orders(star, since)
+        .groupBy(*report.cell)
+        .agg(
+            F.count("*").alias("orders"),
+            F.max(latest_dimension_stamp()).alias("dimension_stamp"),
+            F.max(latest_stamp()).alias("any_stamp"),
+        )
+    )
+    cells, summary = materialize_measured(
+        per_cell,
+        periods=distinct_periods(),
+        dated_cells=F.count("report_period"),
+        orders=F.sum("orders"),
+        dimension_stamp=F.max("dimension_stamp"),
+        any_stamp=F.max("any_stamp"),
+    )
+    return cells.select(*report.cell), summary
+
+
 def _drop_retired_owners(mart: ReportMart, star: Star, since: datetime) -> None:
     """Remove the cells of merged twins. Their orders come back under the surviving id."""
     if (merged_ids := star.retired.get(mart.report.owner)) is not None:

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from guildhall.functions.dates import midnight
 from guildhall.marts.delta import changed_orders
 from guildhall.marts.reports import CUSTOMER_REPORT, customer_report
 from guildhall.marts.store import ReportMart
@@ -106,6 +107,17 @@ def test_a_refresh_stopped_before_its_log_entry_is_logged_once(star_of, open_mar
     assert values(open_mart().log.read()) == [(1, LATER.date())]
 
 
+def test_an_exact_refresh_skips_the_last_load_and_misses_none_after_an_idle_run(star_of, open_mart):
+    star = star_of([fact(1), fact(2, load_dttm=LATER)])
+    rebuild_report(open_mart(), star_of([fact(1)]), BUILT)
+    assert [refresh_report(open_mart(), star, TODAY, exact=True).delta_orders for _ in range(2)] == [1, 0]
+
+    # The idle run logged today's date, and this load is stamped at that very midnight.
+    grown = star_of([fact(1), fact(2, load_dttm=LATER), fact(3, load_dttm=midnight(TODAY))])
+    assert refresh_report(open_mart(), grown, TODAY, exact=True).delta_orders == 1
+    assert values(open_mart().rows(), "count_order") == [(3,)]
+
+
 def test_restating_drops_vanished_rows_in_its_range_only(star_of, open_mart):
     facts = [fact(month, f"2024-0{month}-01") for month in (1, 2, 3)]
     mart, thinned = open_mart(), star_of(facts[2:])
