@@ -1,6 +1,7 @@
 """What keeps the core jobs fast and whole on large tables: their plans, hot keys and retries."""
 
 import re
+from collections import Counter
 from datetime import datetime
 from random import Random
 from threading import Barrier
@@ -9,9 +10,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from guildhall.analytics.products import top_craftsmen_by_category
+from guildhall.learning.recommendations import craftsman_recommendations
 from guildhall.marts.reports import CUSTOMER_REPORT, craftsman_report, customer_report
 from guildhall.marts.sql import CUSTOMER_MART
 from guildhall.operators.merge import upsert
+from guildhall.operators.numbering import running_totals, sequence_within
 from guildhall.operators.skew import HotKeys
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.session import concurrently
@@ -52,6 +56,20 @@ def test_large_tables_are_never_broadcast_or_gathered_in_one_task(cluster_like,
         assert set(broadcast) <= {"LocalTableScan"}
 
 
+@pytest.mark.parametrize("job", [top_craftsmen_by_category, craftsman_recommendations])
+def test_top_lists_are_cut_in_each_task_before_the_shuffle(spark, hostile_dir, plan_of, job):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, hostile_dir)))
+
+
+def test_global_numbering_gives_each_sorted_range_its_own_task(cluster_like, plan_of):
+    rows = cluster_like.range(900).selectExpr("id", "0 AS team")
+    totalled, _ = running_totals(rows, ["id"], {"place": F.lit(1)})
+    for numbered in (totalled, sequence_within(rows, ["team"], ["id"], "id")):
+        assert "SinglePartition" not in plan_of(numbered)
+        sizes = Counter(row[-1] for row in values(numbered, "*", "spark_partition_id()"))
+        assert len(sizes) == 3 and max(sizes.values()) < 450
+
+
 def test_a_month_filter_skips_the_files_of_other_months(spark, tmp_path, plan_of):
     folder = write_tables(tmp_path / "in", f_order=[fact(1, "2024-01-10"), fact(2, "2024-02-10")])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), partition_above=0).adopt(folder)
