@@ -23,6 +23,7 @@ from guildhall.defaults import REFRESH_DATES, WATERMARK
 from guildhall.functions.dates import PLACEHOLDER_DATE, date_literal, midnight, stamp_literal
 from guildhall.functions.money import mean_price, net_of_fee, platform_fee
 from guildhall.marts.reports import CUSTOMER_REPORT, STATUS_COUNTS, customer_report, top_masters
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import AMOUNT, FACT
 from guildhall.storage.scratch import materialize, materialize_measured, reusable
@@ -31,21 +32,19 @@ from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_dimension_st
 _CELL = CUSTOMER_REPORT.cell
 
 
-def legacy_cells(star: Star, watermark: date, mart: DataFrame | None = None) -> DataFrame:
+def legacy_cells(star: Star, watermark: date, stored: DataFrame | None = None) -> DataFrame:
     """Every cell of the customers with a changed order, as one legacy run sees it.
 
-    ``mart_rows`` counts the cell's rows in ``mart``; without a mart, a cell is taken to have one
-    if it had orders at the watermark. ``factor`` and ``categories`` are those of its customer.
+    ``stored`` lists the mart's cells with their number of ``mart_rows``. Without it, a cell is taken to
+    have one row if it had orders at the watermark. ``factor`` and ``categories`` are the customer's.
     """
     # A customer has one row per month and category here, which makes windows per customer safe.
     counts = _counts_per_category(star, watermark)
-    if mart is None:
+    if stored is None:
         existed = F.bool_or("existed").over(Window.partitionBy(*_CELL))
         counts = counts.repartition("customer_id").withColumn("mart_rows", existed.cast("bigint"))
     else:
-        stored = mart.groupBy(*_CELL).agg(F.count("*").alias("mart_rows"))
-        counts = counts.join(stored, _CELL, "left").fillna({"mart_rows": 0})
-        counts = counts.repartition("customer_id")
+        counts = counts.join(stored, _CELL, "left").fillna({"mart_rows": 0}).repartition("customer_id")
 
     customer = Window.partitionBy("customer_id")
     category = Window.partitionBy("customer_id", "product_type")
@@ -70,58 +69,70 @@ def legacy_cells(star: Star, watermark: date, mart: DataFrame | None = None) ->
     )
 
 
-def legacy_run(
-    star: Star, watermark: date, mart: DataFrame | None, run_date: date
-) -> tuple[DataFrame, date]:
-    """The mart after one legacy refresh, and the watermark that the run logs."""
+def legacy_writes(star: Star, run_dates: Sequence[date]) -> DataFrame:
+    """What successive legacy runs write to an empty mart, as one row per run and written cell.
+
+    ``categories`` has an entry for each mart row of the cell. ``read_since`` is set for an insert,
+    which read only the orders changed after that time, and is null for an update, which read all.
+    """
     is_new = F.col("mart_rows") == 0
     is_written = F.when(is_new, F.col("changed_orders")).otherwise(F.col("factor")) > 0
-    touched, measured = materialize_measured(
-        legacy_cells(star, watermark, mart).where(is_written),
-        latest=F.max("changed_stamp").cast("date"),
-    )
+    # An update gave all rows of a cell any one of the tied categories; the first stands in for it.
+    same_for_all = F.array_repeat(F.col("categories")[0], F.col("mart_rows").cast("int"))
+
+    runs, stored, watermark = [], None, PLACEHOLDER_DATE
+    for run_date in run_dates:
+        written, logged = materialize_measured(
+            legacy_cells(star.before(run_date), watermark, stored).where(is_written),
+            day=F.max("changed_stamp").cast("date"),
+        )
+        runs.append(
+            written.select(
+                *_CELL,
+                date_literal(run_date).alias("written_on"),
+                F.when(is_new, stamp_literal(midnight(watermark))).alias("read_since"),
+                F.when(is_new, 1).otherwise(F.col("factor")).alias("factor"),
+                F.when(is_new, F.col("categories")).otherwise(same_for_all).alias("categories"),
+                "true_count_order",
+            )
+        )
+        inserts = union_all(runs).where(F.isnotnull("read_since"))
+        stored = inserts.select(*_CELL, F.size("categories").alias("mart_rows"))
+        watermark = max(watermark, logged["day"] or run_date)
+    return union_all(runs)
+
+
+def legacy_mart(star: Star, run_dates: Sequence[date]) -> DataFrame:
+    """The mart that legacy runs leave. Only each cell's last write shows, so only that is computed."""
+    if not run_dates or list(run_dates) != sorted(set(run_dates)):
+        raise ValueError("the run dates must rise, and there must be at least one")
+    write = F.struct("written_on", "read_since", "factor", "categories", "true_count_order")
+    latest = legacy_writes(star, run_dates).groupBy(*_CELL).agg(F.max(write).alias("write"))
+    last_writes = materialize(latest.select(*_CELL, "write.*"))
+
     orders = look_up(
         star.orders(*DIMENSION_STAMPS),
-        Lookup(touched.select(*_CELL, "mart_rows"), _CELL),
+        Lookup(last_writes.select(*_CELL, "written_on", "read_since"), _CELL),
         spread=[FACT.id],
         hot_keys=star.hot_keys,
     )
-    read = orders.where(~is_new | _is_changed(watermark)).select(*star.facts.columns)
-    figures = customer_report(replace(star, facts=reusable(read)))
+    was_visible = latest_stamp() < F.col("written_on").cast("timestamp_ntz")
+    was_read = was_visible & (F.isnull("read_since") | (latest_stamp() > F.col("read_since")))
+    read_facts = reusable(orders.where(was_read).select(*star.facts.columns))
+    true_figures = customer_report(replace(star, facts=read_facts)).drop("top_product_category")
 
-    # An update gave all rows of a cell any one of the tied categories; the first stands in for it.
-    same_for_all = F.array_repeat(F.col("categories")[0], F.col("mart_rows").cast("int"))
-    category_per_row = F.when(is_new, F.col("categories")).otherwise(same_for_all)
-    effects = touched.select(
-        *_CELL,
-        "true_count_order",
-        F.when(is_new, 1).otherwise(F.col("factor")).alias("factor"),
-        F.posexplode(category_per_row).alias("copy", "top_product_category"),
-    )
     inflated = {
         "customer_money": net_of_fee(_inflated_sales(), precision=30),
         "platform_money": platform_fee(_inflated_sales()),
         **{name: F.col(name) * F.col("factor") for name in ("count_order", *STATUS_COUNTS)},
     }
-    written = (
-        figures.drop("top_product_category")
-        .join(effects, _CELL)
+    return (
+        true_figures.join(last_writes, _CELL)
         .withColumns(inflated)
-        .select(
-            *CUSTOMER_REPORT.schema.names[1:],
-            (F.col("copy") + 1).alias("copy_no"),
-            "factor",
-            "true_count_order",
-            date_literal(run_date).alias("written_on"),
-        )
+        .select("*", F.posexplode("categories").alias("position", "top_product_category"))
+        .withColumn("copy_no", F.col("position") + 1)
+        .select(*CUSTOMER_REPORT.schema.names[1:], "copy_no", "factor", "true_count_order", "written_on")
     )
-    if mart is not None:
-        written = written.unionByName(mart.join(touched, _CELL, "left_anti"))
-    return materialize(written), measured["latest"] or run_date
-
-
-def _is_changed(watermark: date) -> Column:
-    return latest_stamp() > stamp_literal(midnight(watermark))
 
 
 def _inflated_sales() -> Column:
@@ -129,14 +140,15 @@ def _inflated_sales() -> Column:
 
 
 def _counts_per_category(star: Star, watermark: date) -> DataFrame:
-    changed = _is_changed(watermark)
+    since = stamp_literal(midnight(watermark))
+    changed = latest_stamp() > since
     orders = star.dated().orders("product_type", "product_price", *DIMENSION_STAMPS)
     return orders.groupBy(*_CELL, "product_type").agg(
         F.count("*").alias("orders"),
         F.count_if(changed).alias("changed"),
         F.sum("product_price").alias("sales"),
         F.count("product_price").alias("priced_orders"),
-        (F.min("load_dttm") <= stamp_literal(midnight(watermark))).alias("existed"),
+        (F.min("load_dttm") <= since).alias("existed"),
         F.max(F.when(changed, latest_dimension_stamp())).alias("changed_stamp"),
     )
 
@@ -150,13 +162,7 @@ def customer_report_refresh_legacy(
     run wrote it last, its ``copy_no`` within the cell, its ``factor`` and its true order count,
     which together explain any figure in an old mart.
     """
-    if not run_dates:
-        raise ValueError("at least one run date is needed")
-    star, mart, watermark = Star.read(spark, data_dir), None, PLACEHOLDER_DATE
-    for run_date in run_dates:
-        mart, logged = legacy_run(star.before(run_date), watermark, mart, run_date)
-        watermark = max(watermark, logged)
-    return mart
+    return legacy_mart(Star.read(spark, data_dir), run_dates)
 
 
 def legacy_report_insert_rows(

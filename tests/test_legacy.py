@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from guildhall.functions.dates import midnight
 from guildhall.marts.legacy import customer_report_refresh_legacy
 from guildhall.warehouse.sql import DATED_ORDERS
@@ -66,7 +68,9 @@ def _simulate(orders: list[dict], run_dates: list[date]) -> list[tuple]:
     return [(*cell, *row) for cell, rows in mart.items() for row in rows]
 
 
-def test_the_replay_equals_the_simulation(spark, hostile_dir):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_the_replay_equals_the_simulation(request, session, hostile_dir):
+    spark = request.getfixturevalue(session)
     run_dates = [date(2024, 1, 2), date(2024, 12, 2), date(2025, 1, 2)]
     relation = duck(hostile_dir).sql(DATED_ORDERS)
     orders = [dict(zip(relation.columns, row)) for row in relation.fetchall()]
