@@ -1 +1 @@
-"""DataFrame building blocks that know nothing of the marketplace."""
+"""General DataFrame building blocks, free of business rules."""

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, picked by name, in its order and types. None may be missing."""
-    if missing := set(schema.names) - {name.lower() for name in rows.columns}:
+    # On its own, ``to`` would quietly fill a missing column with nulls.
+    if missing := set(map(str.lower, schema.names)) - set(map(str.lower, rows.columns)):
         raise ValueError(f"missing columns: {sorted(missing)}")
     return rows.to(schema)
 

@@ -61,9 +61,9 @@ def merge_twins(warehouse: Warehouse, dimension: Entity, load_time: datetime) ->
     members, facts = warehouse[dimension], warehouse[FACT]
     newest = F.max(F.struct("load_dttm", dimension.id, *dimension.attributes)).alias("newest")
     repeated = _repeated(members.read(), dimension, F.min(dimension.id).alias("kept_id"), newest)
-    twins, found = materialize_measured(
-        repeated.select(dimension.id, "kept_id", "newest"), rows=F.count("*")
-    )
+    # Only the survivor carries the attributes, or a large set would repeat them in every row.
+    if_kept = F.when(~_is_removed(dimension), F.col("newest")).alias("newest")
+    twins, found = materialize_measured(repeated.select(dimension.id, "kept_id", if_kept), rows=F.count("*"))
     if not found["rows"]:
         return
 

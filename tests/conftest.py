@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from guildhall.session import build_session
+from guildhall.storage.scratch import scratch_scope
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 
@@ -39,6 +40,12 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture(autouse=True)
+def tidy_scratch():
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
