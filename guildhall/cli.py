@@ -102,7 +102,7 @@ def _delivery(spark: SparkSession, options: Options) -> Delivery:
     if options.snapshot:
         delivery = LandingZone(spark, options.sources).snapshot(options.snapshot)
     else:
-        delivery = Delivery.from_folder(spark, options.sources)
+        delivery = Delivery.from_checked_folder(spark, options.sources)
     return delivery.only(*(source for source in SOURCES if source.name in options.only))
 
 

@@ -108,10 +108,12 @@ def stage_delivery(
     strict: bool = False,
 ) -> None:
     """Step 1: write the staged orders, and with them all that the later steps need to know."""
+    staging = staging_table(warehouse)
+    if staging.exists and load_time < _load_time(staging):
+        raise ValueError(f"the last load was at {_load_time(staging)}; reports would miss an earlier one")
     warehouse.create()
     if strict:
         require_unambiguous(delivery, warehouse.star())
-    staging = staging_table(warehouse)
     draft = staging.draft(staged_orders(delivery), periods=distinct_periods(order_period()))
     staging.publish(
         draft,

@@ -32,7 +32,8 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
 def unused_folders(spark: SparkSession, folder: str, keep_versions: int) -> list[str]:
     """The folders that none of the latest versions of any table needs, for a retention job.
 
-    A write that is still under way counts as unused, so ask while no job is running.
+    A write that is still under way counts as unused, so ask while no job is running. Trials that
+    were started from an older version of this warehouse are not taken into account either.
     """
     if keep_versions < 1:
         raise ValueError("the current version must be kept")

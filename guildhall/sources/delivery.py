@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildhall.operators.constraints import require_schema
 from guildhall.operators.frames import conform
 from guildhall.schemas import (
     CRAFTSMAN_COLUMNS,
@@ -105,6 +106,20 @@ class Delivery:
             lambda name: spark.read.schema(SOURCE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
         )
 
+    @classmethod
+    def from_checked_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """Like ``from_folder``, but a table whose files have other columns or types cannot be opened.
+
+        A declared schema reads a missing column as nulls, which a load would write over stored values.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            rows = spark.read.parquet(f"{folder}/{name}.parquet")
+            require_schema(rows, SOURCE_TABLES[name], name)
+            return conform(rows, SOURCE_TABLES[name])
+
+        return cls(open_table)
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Self:
         """Catalog tables or views; ``names`` lists those that are called differently there."""

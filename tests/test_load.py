@@ -82,6 +82,24 @@ def test_a_strict_load_refuses_two_variants_of_a_stored_row(prepare, variant):
     assert not staging_table(warehouse).exists
 
 
+def test_a_backdated_load_is_refused(prepare):
+    delivery, warehouse = prepare([order(1)])
+    load_warehouse(delivery, warehouse, TUESDAY)
+    with pytest.raises(ValueError, match="earlier"):
+        load_warehouse(delivery, warehouse, MONDAY)
+    assert values(warehouse[FACT].read(), "load_dttm") == [(TUESDAY,)]
+
+
+def test_a_renamed_source_column_stops_the_load_instead_of_blanking_stored_values(spark, prepare, tmp_path):
+    delivery, warehouse = prepare([order(1)])
+    drifted = delivery[SRC1.orders].withColumnRenamed("customer_address", "address")
+    drifted.write.parquet(str(tmp_path / "drifted" / f"{SRC1.orders}.parquet"))
+    checked = Delivery.from_checked_folder(spark, str(tmp_path / "drifted")).only(SRC1)
+    with pytest.raises(ConstraintError, match="customer_address"):
+        load_warehouse(checked, warehouse, MONDAY)
+    assert values(warehouse[CUSTOMER].read(), "customer_address") == [("1 Test Street",)]
+
+
 def test_removed_duplicates_are_kept_aside_and_their_ids_stay_used(prepare):
     _, warehouse = prepare([], [fact(10), fact(11, completed="2024-01-12"), fact(99), fact(12, None)])
     remove_duplicate_facts(warehouse, MONDAY)
