@@ -1,16 +1,19 @@
 """Run the warehouse's jobs from the command line. Dates and times are ISO 8601, in UTC."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from guildhall.catalog import AREAS, JOBS
+from guildhall.catalog import AREAS, JOBS, Job
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.marts.summaries import refresh_summaries
@@ -25,6 +28,8 @@ from guildhall.plans.refresh import (
 )
 from guildhall.plans.upkeep import register_views, unused_folders
 from guildhall.quality import deliveries, preview
+from guildhall.quality.reports import report_drift
+from guildhall.quality.warehouse import constraint_breaches
 from guildhall.schemas import DIMENSIONS
 from guildhall.session import build_session
 from guildhall.sources.database import SourceDatabase, extract_sources
@@ -80,6 +85,7 @@ _ARGUMENTS = {
     "--exact": {"action": "store_true", "help": "refresh from the last reported stamp, not its date"},
     "--reports": {"nargs": "+", "choices": _REPORTS, "default": list(_REPORTS)},
     "--interval": {"help": 'keep running, with a batch this often, such as "1 minute"'},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "arguments of the job"},
     "--keep": {"type": int, "default": 7, "help": "the number of versions that stay readable"},
 }
 _READ_ARGUMENTS = ("sources", "warehouse", "--snapshot", "--only")
@@ -228,6 +234,20 @@ def _resume(spark: SparkSession, options: Options) -> None:
         resume_refresh(mart)
 
 
+@_command("audit", "warehouse")
+def _audit(spark: SparkSession, options: Options) -> None:
+    """Store audit_* tables, and fail if an id repeats or the customer report differs from a rebuild."""
+    folder, star = options.warehouse, _settled_warehouse(spark, options).star()
+    mart = ReportMart(spark, folder, CUSTOMER_REPORT)
+    breaches = publish(constraint_breaches(star), "audit_constraints", folder).where(F.col("violations") > 0)
+    drifted_rows = publish(report_drift(mart.rows(), star), "audit_report_drift", folder).count()
+    breaches.show(50)
+    if not breaches.where(F.col("rule") == "duplicate_id").isEmpty():
+        raise SystemExit("a surrogate id repeats")
+    if drifted_rows:
+        raise SystemExit(f"{drifted_rows} rows of the customer report differ from a rebuild")
+
+
 @_command("summarise", "warehouse")
 def _summarise(spark: SparkSession, options: Options) -> None:
     """Refresh the two stored sales summaries."""
@@ -282,10 +302,29 @@ def _unused(spark: SparkSession, options: Options) -> None:
         print(folder)
 
 
-@_command("run", "job", "data", "--output")
+def _job_arguments(job: Job, settings: Sequence[str]) -> dict[str, Any]:
+    """Read NAME=VALUE settings as arguments of a job, each in the type of its default."""
+    parsers = {
+        int: int,
+        date: date.fromisoformat,
+        datetime: _utc_time,
+        tuple: lambda text: [date.fromisoformat(day) for day in text.split(",")],
+    }
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    arguments = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise SystemExit(f"{job.__name__} takes no {name}; it takes: {', '.join(defaults) or 'nothing'}")
+        arguments[name] = parsers.get(type(defaults[name]), str)(text)
+    return arguments
+
+
+@_command("run", "job", "data", "--set", "--output")
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a one-call job on a folder, leaving that folder as it is."""
-    _deliver(JOBS[options.job](spark, options.data), options.job, options)
+    job = JOBS[options.job]
+    _deliver(job(spark, options.data, **_job_arguments(job, options.set)), options.job, options)
 
 
 def _summary(function: Callable) -> str:

@@ -46,7 +46,7 @@ def customer_crosswalk(delivery: Delivery, customers: DataFrame) -> DataFrame:
 def order_crosswalk(delivery: Delivery, star: Star) -> DataFrame:
     """Per source order and fact key that it has, the lowest stored fact and the number of them."""
 
-    def tagged(_: Delivery, source: Source) -> DataFrame:
+    def tagged(source: Source) -> DataFrame:
         orders = source_orders(delivery, source, [*ORDER_COLUMNS, *DIMENSION_KEYS])
         return orders.withColumn("source", F.lit(source.name))
 

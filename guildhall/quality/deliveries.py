@@ -1,6 +1,7 @@
 """Judging a delivery by itself: which of its orders a load would lose, and where every row goes."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def rejected_orders(delivery: Delivery) -> DataFrame:
     A row is lost if it lacks a partner in its source, or if, with all its partners, one of the
     three natural keys is incomplete.
     """
-    reasons = per_source(delivery, _rejection_reasons)
+    reasons = per_source(delivery, partial(_rejection_reasons, delivery))
     return reasons.groupBy("source", "order_id", "reason").agg(F.sum("copies").alias("order_rows"))
 
 
@@ -66,7 +67,7 @@ def reconcile_delivery(delivery: Delivery) -> DataFrame:
     """
     fate = F.col("fate")
     is_joined = ~fate.isin("raw", "orphan")
-    counted = [_fates(delivery), per_source(delivery, _raw_count)]
+    counted = [_fates(delivery), per_source(delivery, partial(_raw_count, delivery))]
     return (
         union_all(counted, fill_missing=True)
         .groupBy("source")
@@ -120,7 +121,7 @@ def _fates(delivery: Delivery) -> DataFrame:
         .otherwise("loadable")
     )
     return (
-        per_source(delivery, _traced)
+        per_source(delivery, partial(_traced, delivery))
         .groupBy("orphan", *STAGED_ORDER.names)
         .agg(rows_per_source.alias("counts"))
         .select("*", F.posexplode("counts").alias("position", "rows"))

@@ -122,7 +122,7 @@ def key_overlap(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) -> D
     def seen_in(place: str, rows: DataFrame) -> DataFrame:
         return rows.select(*_MEMBER, F.lit(place).alias("place"))
 
-    def delivered(_: Delivery, source: Source) -> DataFrame:
+    def delivered(source: Source) -> DataFrame:
         orders = source_orders(delivery, source, _MEMBER_COLUMNS)
         return seen_in(source.name, members.of_orders(orders))
 

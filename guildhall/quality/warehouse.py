@@ -19,7 +19,11 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row for every table and rule, zeros included, so that a missing row is never taken
     for a passed check.
     """
-    star = Star.read(spark, data_dir)
+    return constraint_breaches(Star.read(spark, data_dir))
+
+
+def constraint_breaches(star: Star) -> DataFrame:
+    """Per table and rule, the number of rows checked and of ``violations``."""
     tables = {**star.dimensions, FACT: star.facts}
     findings = [_key_findings(rows, entity) for entity, rows in tables.items()]
     table_size = F.max("rows_checked").over(Window.partitionBy("table_name"))

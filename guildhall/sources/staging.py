@@ -50,15 +50,15 @@ def source_orders(delivery: Delivery, source: Source, columns: Sequence[str]) ->
     return link_orders(pruned(source.orders), lookups).select(*columns)
 
 
-def per_source(delivery: Delivery, build: Callable[[Delivery, Source], DataFrame]) -> DataFrame:
+def per_source(delivery: Delivery, build: Callable[[Source], DataFrame]) -> DataFrame:
     """The union of one table per source. They are planned side by side, as each samples its keys."""
-    steps = (partial(build, delivery, source) for source in delivery.sources)
+    steps = (partial(build, source) for source in delivery.sources)
     return union_all(concurrently(delivery.spark, steps))
 
 
 def delivered_orders(delivery: Delivery, columns: Sequence[str] | None = None) -> DataFrame:
     """The orders of all sources, still with repeats, for steps that group them anyway."""
-    return per_source(delivery, partial(source_orders, columns=columns or STAGED_ORDER.names))
+    return per_source(delivery, partial(source_orders, delivery, columns=columns or STAGED_ORDER.names))
 
 
 def staged_orders(delivery: Delivery) -> DataFrame:

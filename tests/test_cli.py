@@ -12,10 +12,18 @@ from guildhall.marts.store import ReportMart
 from guildhall.plans.load import stage_delivery
 from guildhall.plans.upkeep import register_views
 from guildhall.sources.delivery import Delivery
+from guildhall.storage.table import Table
 from guildhall.warehouse.store import Warehouse
 from tests.support import add_file, craftsman, customer, fact, order, product, values, write_tables
 
 
+@pytest.fixture
+def stored(tmp_path):
+    """A folder whose four warehouse tables hold one order."""
+    parties = {"d_customer": [customer(1)], "d_craftsman": [craftsman(1)], "d_product": [product(1)]}
+    return write_tables(tmp_path / "stored", f_order=[fact(1)], **parties)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listing = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -38,6 +46,24 @@ def test_a_half_loaded_warehouse_is_not_reported_on_until_the_load_is_resumed(sp
     assert values(ReportMart(spark, folder, CUSTOMER_REPORT).rows(), "count_order") == [(1,)]
 
 
+def test_a_job_takes_its_dates_from_the_command_line(spark, stored, tmp_path):
+    command = ["run", "report_delta", stored, "--output", str(tmp_path)]
+    for watermark, changed in (("2023-12-31", [(1,)]), ("2024-01-02", [])):
+        main([*command, "--set", f"watermark={watermark}"])
+        assert values(Table.open(spark, f"{tmp_path}/report_delta").read(), "order_id") == changed
+    with pytest.raises(SystemExit, match="it takes: watermark"):
+        main([*command, "--set", "cutoff=2024-01-01"])
+
+
+def test_the_audit_fails_until_the_report_is_current(spark, stored, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    main(["init", warehouse, "--adopt", stored])
+    with pytest.raises(SystemExit, match="1 rows of the customer report differ"):
+        main(["audit", warehouse])
+    main(["refresh", warehouse, "--date", "2024-02-01", "--reports", "customer"])
+    main(["audit", warehouse])
+
+
 def test_two_nights(spark, tmp_path, capsys):
     sources = write_tables(tmp_path / "in", src1_orders_wide=[order(1)])
     zone, warehouse = str(tmp_path / "zone"), str(tmp_path / "warehouse")
@@ -60,7 +86,7 @@ def test_two_nights(spark, tmp_path, capsys):
 
 
 def test_reports_equal_a_rebuild_after_all_twins_and_copies_are_removed(spark, tmp_path, capsys):
-    stored = write_tables(
+    with_twins = write_tables(
         tmp_path / "in",
         d_customer=[customer(1), customer(1, customer_id=2)],
         d_craftsman=[craftsman(1), craftsman(1, craftsman_id=2)],
@@ -68,7 +94,7 @@ def test_reports_equal_a_rebuild_after_all_twins_and_copies_are_removed(spark, t
         f_order=[fact(1), fact(2, customer_id=2, product_id=2), fact(3, "2024-02-02", craftsman_id=2)],
     )
     warehouse = str(tmp_path / "warehouse")
-    main(["init", warehouse, "--adopt", stored])
+    main(["init", warehouse, "--adopt", with_twins])
     main(["rebuild", warehouse, "--date", "2024-03-01"])
     main(["deduplicate", warehouse, "--load-time", "2024-03-02T05:00+02:00"])
     main(["refresh", warehouse, "--date", "2024-03-02"])
