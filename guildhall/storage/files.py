@@ -39,11 +39,15 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a small text file appear all at once, refusing to replace one."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Make a small file appear all at once, refusing to replace one."""
         parent, _, _ = name.rpartition("/")
         draft = self._child(f"{parent}/.draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):

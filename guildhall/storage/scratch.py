@@ -16,7 +16,8 @@ from guildhall.storage.files import OwnFolder
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -30,8 +31,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. A local session may leave that setting unset."""
-    folder = OwnFolder(spark, _shared_folder(spark), f"guildhall-{label}")
+    """A new path in the shared folder."""
+    folder = OwnFolder(spark, shared_folder(spark), f"guildhall-{label}")
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.uri
