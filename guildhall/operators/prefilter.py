@@ -6,6 +6,7 @@ be broadcast. More keys only let more strangers through; a row with a partner al
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +46,14 @@ def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     possible, others = split_possible(rows, table, on)
     joined = possible.join(table, list(on), how)
     return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _place(key: Sequence[Column]) -> tuple[Column, Column]:
+    """The number of a key's word, and its bits in that."""
+    hashed = F.xxhash64(*key)
+    # Shifting a 64-bit number takes only the six lowest bits of the distance.
+    bits = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, shift).cast("int"))
+        for shift in _BIT_SHIFTS
+    )
+    return hashed.bitwiseAND(_WORDS - 1), reduce(Column.bitwiseOR, bits)
