@@ -39,6 +39,14 @@ class Words:
         codes = np.delete(encoded.indices.to_numpy(), empty)
         return cls(encoded.dictionary, codes, bounds - np.searchsorted(empty, bounds))
 
+    def __getitem__(self, text: int) -> np.ndarray:
+        return self.codes[self.bounds[text] : self.bounds[text + 1]]
+
+    def coded_like(self, other: "Words") -> "Words":
+        """The same words by the codes of another vocabulary; -1 stands for those that it lacks."""
+        places = pc.index_in(self.vocabulary, other.vocabulary).fill_null(-1).to_numpy()
+        return Words(other.vocabulary, places[self.codes], self.bounds)
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -55,6 +63,27 @@ class Words:
         return np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
 
 
+class InvertedIndex:
+    """From 64-bit hashes to all their entries, each of which has a value in every field."""
+
+    def __init__(self, hashes: np.ndarray, *fields: np.ndarray):
+        order = np.argsort(hashes)
+        self._hashes, self._fields = hashes[order], [field[order] for field in fields]
+        # A sparse table of the hashes' first bits turns away most strangers without a search.
+        bits = max(16, len(hashes).bit_length() + 4)
+        self._shift = 64 - bits
+        self._occupied = np.zeros(1 << bits, bool)
+        self._occupied[hashes >> self._shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each entry of the given hashes: which of them it belongs to, and then its fields."""
+        asked = np.flatnonzero(self._occupied[hashes >> self._shift])
+        first = np.searchsorted(self._hashes, hashes[asked])
+        hits = np.searchsorted(self._hashes, hashes[asked], side="right") - first
+        entries = ranges(first, hits)
+        return np.repeat(asked, hits), *(field[entries] for field in self._fields)
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
