@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from guildhall.schemas import AMOUNT
+from guildhall.schemas import AMOUNT, PRICE
 
 # The platform's cut of every sale.
 PLATFORM_RATE = Decimal("0.1")
@@ -21,9 +21,9 @@ def total(value: Column | str = "product_price") -> Column:
     return amount(F.sum(value))
 
 
-def net_of_fee(sales: Column, precision: int = 15) -> Column:
-    """Sales less the platform's fee, to the cent; null if the result needs more digits."""
-    return (sales * (1 - PLATFORM_RATE)).try_cast(f"decimal({precision}, 2)")
+def net_of_fee(sales: Column, precision: int = AMOUNT.precision) -> Column:
+    """Sales less the platform's fee, to the cent."""
+    return (sales * (1 - PLATFORM_RATE)).cast(f"decimal({precision}, 2)")
 
 
 def platform_fee(sales: Column) -> Column:
@@ -33,7 +33,14 @@ def platform_fee(sales: Column) -> Column:
 
 def mean_price(sales: str, priced_orders: str) -> Column:
     """The mean price, to the cent. Unlike ``avg``, the division isn't cut to six places first."""
-    return F.try_divide(sales, priced_orders).try_cast("decimal(10, 2)")
+    return F.try_divide(sales, priced_orders).cast(PRICE)
+
+
+def narrowed(column: str, precision: int) -> Column:
+    """A sum of money in fewer digits. One that doesn't fit is an error, also outside ANSI mode."""
+    narrow = F.col(column).try_cast(f"decimal({precision}, 2)")
+    complaint = F.format_string(f"{column} is %s, which needs more than {precision} digits", column)
+    return F.when(narrow.isNull() & F.isnotnull(column), F.raise_error(complaint)).otherwise(narrow)
 
 
 def share(part: Column, whole: Column) -> Column:

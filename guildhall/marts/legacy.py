@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from guildhall.defaults import REFRESH_DATES, WATERMARK
 from guildhall.functions.dates import PLACEHOLDER_DATE, date_literal, midnight, stamp_literal
 from guildhall.functions.money import mean_price, net_of_fee, platform_fee
-from guildhall.marts.reports import CUSTOMER_REPORT, STATUS_COUNTS, customer_report, top_masters
+from guildhall.marts.reports import CUSTOMER_REPORT, STATUS_COUNTS, customer_report, for_readers, top_masters
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import AMOUNT, FACT
@@ -178,7 +178,7 @@ def legacy_report_insert_rows(
     recent = star.where(F.col("load_dttm") > stamp_literal(midnight(watermark)))
     masters = top_masters(recent).withColumnRenamed("cell_period", "report_period")
     new_cells = legacy_cells(star, watermark).where(F.col("mart_rows") == 0)
-    return new_cells.join(masters, _CELL).select(
+    rows = new_cells.join(masters, _CELL).select(
         *_CELL,
         F.explode("categories").alias("top_product_category"),
         F.col("true_count_order").alias("count_order"),
@@ -186,6 +186,7 @@ def legacy_report_insert_rows(
         platform_fee(F.col("sales")).alias("platform_money"),
         "top_master",
     )
+    return for_readers(rows)
 
 
 def legacy_report_update_rows(
@@ -196,12 +197,12 @@ def legacy_report_update_rows(
     ``count_order`` and ``customer_money`` are ``factor`` times too high. The mean price is right.
     """
     affected = legacy_cells(Star.read(spark, data_dir), watermark).where(F.col("factor") > 0)
-    return affected.select(
+    return for_readers(affected.withColumn("avg_price_order", mean_price("sales", "priced_orders"))).select(
         *_CELL,
         F.explode("categories").alias("top_product_category"),
         "factor",
         "true_count_order",
         (F.col("true_count_order") * F.col("factor")).alias("count_order"),
         net_of_fee(_inflated_sales(), precision=30).alias("customer_money"),
-        mean_price("sales", "priced_orders").alias("avg_price_order"),
+        "avg_price_order",
     )

@@ -16,13 +16,15 @@ from pyspark.sql.types import DecimalType, StructType
 
 from guildhall.functions.columns import labels_where
 from guildhall.functions.dates import UNDATED, completion_days, period_key
-from guildhall.functions.money import amount, mean_price, net_of_fee, platform_fee
+from guildhall.functions.money import amount, mean_price, narrowed, net_of_fee, platform_fee
 from guildhall.schemas import (
+    AMOUNT,
     CRAFTSMAN,
     CRAFTSMAN_COLUMNS,
     CUSTOMER,
     CUSTOMER_COLUMNS,
     LONG,
+    PRICE,
     STAMP,
     STATUSES,
     TEXT,
@@ -38,11 +40,14 @@ STATUS_COUNTS = (*_COUNTED_STATUSES, "count_order_not_done")
 # The measures by which two states of the customer report are compared.
 KEY_FIGURES = ("count_order", "count_order_done", "customer_money")
 
-_MONEY = DecimalType(15, 2)
+# Marts store any sum and any mean. The jobs that hand rows to readers give them this many digits.
+MONEY_DIGITS = 15
+_READERS_DIGITS = {"customer_money": MONEY_DIGITS, "craftsman_money": MONEY_DIGITS, "avg_price_order": 10}
+
 _SHARED_COLUMNS = {
     "platform_money": LONG,
     "count_order": LONG,
-    "avg_price_order": DecimalType(10, 2),
+    "avg_price_order": PRICE,
     "median_time_order_completed": DecimalType(10, 1),
     "top_product_category": TEXT,
 }
@@ -67,6 +72,11 @@ class Report:
         """The columns that identify a row."""
         return [self.owner.id, "report_period"]
 
+    @property
+    def money(self) -> str:
+        """The column with the owner's share of the sales."""
+        return f"{self.owner.name}_money"
+
     @property
     def not_null(self) -> list[str]:
         """The columns that always have a value in the mart."""
@@ -78,6 +88,11 @@ def is_sound() -> Column:
     return F.col("null_columns") == ""
 
 
+def for_readers(rows: DataFrame) -> DataFrame:
+    """Report rows with their money in the types that readers expect. A value that doesn't fit is an error."""
+    return rows.withColumns({name: narrowed(name, n) for name, n in _READERS_DIGITS.items() if name in rows.columns})
+
+
 def customer_report(star: Star) -> DataFrame:
     """Per customer and month: money, order counts, median days to completion and favourites.
 
@@ -188,8 +203,7 @@ def _describe(totals: DataFrame, star: Star, owner: Entity, faults: Mapping[str,
             "load_dttm": F.greatest("partner_stamp", owner.stamp),
         }
     )
-    too_large = {name: F.isnull(name) & sales.isNotNull() for name in (money, "avg_price_order")}
-    faults = {**too_large, "report_period": F.isnull("report_period"), **faults}
+    faults = {"report_period": F.isnull("report_period"), **faults}
     names = labels_where({name: faults[name] for name in sorted(faults)})
     return cells.withColumn("null_columns", F.concat_ws(",", names))
 
@@ -200,7 +214,7 @@ CUSTOMER_REPORT = Report(
     schema=layout(
         id=LONG,
         **CUSTOMER_COLUMNS,
-        customer_money=_MONEY,
+        customer_money=AMOUNT,
         **_SHARED_COLUMNS,
         top_master=TEXT,
         **dict.fromkeys(STATUS_COUNTS, LONG),
@@ -217,7 +231,7 @@ CRAFTSMAN_REPORT = Report(
     schema=layout(
         id=LONG,
         **CRAFTSMAN_COLUMNS,
-        craftsman_money=_MONEY,
+        craftsman_money=AMOUNT,
         **_SHARED_COLUMNS,
         **dict.fromkeys(STATUS_COUNTS, LONG),
         report_period=TEXT,
@@ -231,6 +245,8 @@ CRAFTSMAN_REPORT = Report(
     build=craftsman_report,
 )
 
+REPORTS = (CUSTOMER_REPORT, CRAFTSMAN_REPORT)
+
 
 def report_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES
+from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, for_readers
 from guildhall.marts.store import ReportMart
 from guildhall.plans.load import load_warehouse
 from guildhall.plans.refresh import RefreshOutcome, rebuild_report, refresh_report
@@ -50,4 +50,4 @@ def nightly_load_and_report(
     if not mart.cells.exists:
         rebuild_report(mart, warehouse.star(), load_time.date())
     run_night(Delivery.from_folder(spark, data_dir), warehouse, [mart], load_time)
-    return mart.rows().select(*CUSTOMER_COLUMNS, "report_period", *KEY_FIGURES)
+    return for_readers(mart.rows().select(*CUSTOMER_COLUMNS, "report_period", *KEY_FIGURES))

@@ -23,7 +23,7 @@ from guildhall.functions.dates import (
     stamp_literal,
 )
 from guildhall.marts.delta import changed_orders
-from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT, KEY_FIGURES, Report
+from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT, KEY_FIGURES, REPORTS, Report, for_readers
 from guildhall.marts.store import ReportMart
 from guildhall.operators.frames import from_values
 from guildhall.schemas import DATE, LONG, TEXT, layout
@@ -195,7 +195,7 @@ def _starting_mart(star: Star, report: Report, watermark: date, folder: str | No
 def _refreshed_rows(mart: ReportMart, star: Star, run_date: date) -> DataFrame:
     start = mart.cells.version
     refresh_report(mart, star, run_date)
-    return mart.rows_with_actions(since=start)
+    return for_readers(mart.rows_with_actions(since=start))
 
 
 def customer_report_rebuild(
@@ -208,7 +208,7 @@ def customer_report_rebuild(
     """
     mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir)
     rebuild_report(mart, Star.read(spark, data_dir), run_date)
-    return mart.rows()
+    return for_readers(mart.rows())
 
 
 def customer_report_refresh(
@@ -262,7 +262,7 @@ def report_refresh_status(
     def refresh(report: Report) -> RefreshOutcome:
         return refresh_report(_starting_mart(star, report, watermark, output_dir), star, run_date)
 
-    steps = (partial(refresh, report) for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT))
+    steps = (partial(refresh, report) for report in REPORTS)
     return outcome_table(spark, concurrently(spark, steps))
 
 
@@ -281,7 +281,7 @@ def customer_report_refresh_restart(
     reopened = ReportMart(spark, stopped.folder, CUSTOMER_REPORT)
     if not resume_refresh(reopened):
         refresh_report(reopened, star, RUN_DATE)
-    return reopened.rows().select("id", *CUSTOMER_REPORT.cell, *KEY_FIGURES)
+    return for_readers(reopened.rows().select("id", *CUSTOMER_REPORT.cell, *KEY_FIGURES))
 
 
 def report_load_log_history(
@@ -319,4 +319,4 @@ def report_period_restate(
         rebuild_report(mart, star, built_on, as_of=built_on)
     restate_report(mart, star, first, last)
     restated = F.col("report_period").between(first, last).alias("restated")
-    return mart.rows().select(*CUSTOMER_REPORT.cell, *KEY_FIGURES, restated)
+    return for_readers(mart.rows().select(*CUSTOMER_REPORT.cell, *KEY_FIGURES, restated))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from guildhall.defaults import RUN_DATE, WATERMARK
 from guildhall.functions.columns import all_of
 from guildhall.functions.money import amount, total
-from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, customer_report, is_sound
+from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, customer_report, for_readers, is_sound
 from guildhall.marts.store import ReportMart
 from guildhall.operators.frames import union_all
 from guildhall.plans.refresh import rebuild_report
@@ -59,7 +59,8 @@ def report_drift(stored: DataFrame, star: Star) -> DataFrame:
     cell = CUSTOMER_REPORT.cell
 
     def side(prefix: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*cell, *(F.col(name).alias(f"{prefix}_{name}") for name in KEY_FIGURES))
+        figures = for_readers(rows.select(*cell, *KEY_FIGURES))
+        return figures.withColumnsRenamed({name: f"{prefix}_{name}" for name in KEY_FIGURES})
 
     fresh = customer_report(star).where(is_sound())
     pairs = [(f"stored_{name}", f"fresh_{name}") for name in KEY_FIGURES]

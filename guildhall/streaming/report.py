@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from guildhall.functions.dates import order_period
-from guildhall.marts.reports import CUSTOMER_REPORT
+from guildhall.marts.reports import CUSTOMER_REPORT, for_readers
 from guildhall.marts.store import ReportMart
 from guildhall.schemas import FACT
 from guildhall.session import concurrently
@@ -59,4 +59,4 @@ def stream_customer_report(
     """
     mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir)
     start_report(Arrivals(spark, data_dir), mart, data_dir).awaitTermination()
-    return mart.rows()
+    return for_readers(mart.rows())
