@@ -13,8 +13,6 @@ from guildhall.schemas import CUSTOMER
 from guildhall.storage.scratch import materialize_measured
 from guildhall.warehouse.star import Star
 
-# With fewer examples of either outcome than this, a fitted model would be mostly noise.
-_MIN_EXAMPLES = 10
 # Orders are counted over these numbers of recent months, and over all time.
 _RECENT_MONTHS = (3, 12)
 # The last digits of a weight depend on the order in which tasks finish, so they are dropped.
@@ -27,6 +25,8 @@ def predict_churn(star: Star, cutoff: date, months: int = 3) -> DataFrame:
     A logistic regression learns from the same question asked that many months earlier, whose answer
     was known by the cutoff. Its features are the days since the last and the first order and the
     order counts. Later orders only feed ``churned``, the outcome to judge the prediction by.
+
+    No fit exists unless both outcomes occurred. Everyone then gets the smoothed past churn rate.
     """
     today = date_literal(cutoff)
     earlier, later = F.add_months(today, -months), F.add_months(today, months)
@@ -43,11 +43,10 @@ def predict_churn(star: Star, cutoff: date, months: int = 3) -> DataFrame:
         left=F.count_if(is_example & F.col("past_churned")),
         stayed=F.count_if(is_example & ~F.col("past_churned")),
     )
-    if min(examples.values()) < _MIN_EXAMPLES:
-        # Even odds for someone who has already been silent for as long as the forecast reaches.
-        log_odds = F.col("habits")[0] - F.log1p(F.datediff(later, today))
-    else:
+    if all(examples.values()):
         log_odds = _fitted_log_odds(customers.where(is_example))
+    else:
+        log_odds = F.log(F.lit((examples["left"] + 1) / (examples["stayed"] + 1)))
     probability = 1 / (1 + F.exp(-log_odds))
     return customers.select("customer_id", "churned", probability.alias("churn_probability"))
 
