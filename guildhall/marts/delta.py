@@ -1,8 +1,6 @@
 """Finding what changed in the warehouse since a report was last refreshed."""
 
-from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,40 +8,47 @@ from pyspark.sql import functions as F
 from guildhall.defaults import WATERMARK
 from guildhall.functions.columns import any_of, sum_where
 from guildhall.functions.dates import midnight, stamp_literal
+from guildhall.marts.reports import CUSTOMER_REPORT, Report
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.sizing import is_broadcast, is_shuffled
-from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, Entity
-from guildhall.session import concurrently
-from guildhall.storage.scratch import materialize
+from guildhall.operators.prefilter import sift, split_possible_by_any
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, PRODUCT
+from guildhall.storage.scratch import reusable
 from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_stamp
 
 
-def changed_orders(star: Star, since: datetime) -> DataFrame:
-    """The orders, with all four stamps, of which the fact or a dimension row is newer than a time.
+def around_changes(star: Star, report: Report, since: datetime) -> Star:
+    """All facts of the cells in which a fact or a dimension row is newer than a time, and of a few others.
 
-    A condition across four tables cannot be pushed into any scan. So where the joins would have to
-    shuffle the facts, the unchanged ones are first sifted out where they are read.
+    A condition across four tables cannot be pushed into any scan, and joining them would shuffle
+    every fact. Bloom filters of the changed ids, and then of the cells, sift the facts where they
+    lie instead. They have a fixed size, so this works however many rows of a dimension have changed.
     """
-    if any(is_shuffled(star.facts, star.dimension(d, DIMENSION_STAMPS)) for d in DIMENSIONS):
-        star = _without_untouched_facts(star, since)
-    return star.orders(*DIMENSION_STAMPS).where(latest_stamp() > stamp_literal(since))
-
-
-def _without_untouched_facts(star: Star, since: datetime) -> Star:
-    """Sift the facts by the changed dimension ids, provided that those are few enough to broadcast."""
     newer = F.col("load_dttm") > stamp_literal(since)
-    flags = {dimension: f"_{dimension.name}_changed" for dimension in DIMENSIONS}
+    changed_members = {dimension.id: rows.where(newer) for dimension, rows in star.dimensions.items()}
+    touched, _ = split_possible_by_any(star.facts, changed_members, newer)
+    return star.focused_on(sift(star.facts, touched, report.cell))
+
 
-    def changed_ids(dimension: Entity) -> Lookup:
-        changed = star.dimensions[dimension].where(newer)
-        ids = materialize(changed.select(dimension.id, F.lit(True).alias(flags[dimension])))
-        return Lookup(ids, [dimension.id], "left")
+def changed_cells(star: Star, report: Report, since: datetime) -> DataFrame:
+    """The built rows of just the cells with an order whose fact or dimension row is newer than a time.
 
-    lookups = concurrently(star.facts.sparkSession, (partial(changed_ids, d) for d in DIMENSIONS))
-    if not all(is_broadcast(lookup.table) for lookup in lookups):
-        return star
-    touched = star.facts_with(*lookups).where(newer | any_of(map(F.col, flags.values())))
-    return replace(star, facts=touched.drop(*flags.values()))
+    Each also has the number of such ``changed_orders``, the latest stamp of their dimension rows
+    (``dimension_stamp``), and the latest of all their stamps (``any_stamp``).
+    """
+    limit, owner_stamp = stamp_literal(since), F.col(report.owner.stamp)
+    stamp_without_owner = F.greatest("load_dttm", "partner_stamp")
+    built = report.build(
+        around_changes(star, report, since),
+        F.count_if(stamp_without_owner > limit).alias("changed_orders"),
+        F.max(F.when(stamp_without_owner > limit, F.col("partner_stamp"))).alias("dimension_stamp"),
+        F.max(stamp_without_owner).alias("any_stamp"),
+    )
+    # The owner is joined after aggregating. If it has changed, so have all its orders.
+    of_all = {"changed_orders": F.col("count_order"), "dimension_stamp": F.col("load_dttm")}
+    columns = {name: F.when(owner_stamp > limit, value).otherwise(F.col(name)) for name, value in of_all.items()}
+    columns["dimension_stamp"] = F.greatest(columns["dimension_stamp"], owner_stamp)
+    columns["any_stamp"] = F.greatest("any_stamp", owner_stamp)
+    return built.withColumns(columns).where(F.col("changed_orders") > 0)
 
 
 def report_delta(spark: SparkSession, data_dir: str, watermark: date = WATERMARK) -> DataFrame:
@@ -52,15 +57,13 @@ def report_delta(spark: SparkSession, data_dir: str, watermark: date = WATERMARK
     This is the work of the next refresh. ``cell_exists`` tells whether the customer's month had
     orders loaded by then, that is, whether its report row will be updated rather than inserted.
     """
-    star, since = Star.read(spark, data_dir), stamp_literal(midnight(watermark))
-    reported = star.dated().facts_until(watermark)
-    cells = reported.totals_per(CUSTOMER, F.count("*").alias("earlier"), by=["report_period"])
-    orders = look_up(
-        changed_orders(star, midnight(watermark)),
-        Lookup(cells, [CUSTOMER.id, "report_period"], "left"),
-        spread=[FACT.id],
-        hot_keys=star.hot_keys,
-    )
+    star = around_changes(Star.read(spark, data_dir), CUSTOMER_REPORT, midnight(watermark))
+    since, cell = stamp_literal(midnight(watermark)), CUSTOMER_REPORT.cell
+    nearby = reusable(star.orders(*DIMENSION_STAMPS))
+    reported = nearby.where(F.isnotnull("report_period") & (F.col("load_dttm") <= since))
+    cells = reported.groupBy(*cell).agg(F.count("*").alias("earlier"))
+    changed = nearby.where(latest_stamp() > since)
+    orders = look_up(changed, Lookup(cells, cell, "left"), spread=[FACT.id], hot_keys=star.hot_keys)
     parties = (CUSTOMER, CRAFTSMAN, PRODUCT)
     return orders.select(
         "order_id",

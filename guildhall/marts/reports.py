@@ -58,25 +58,37 @@ class Report:
     """A report's stored layout and how to compute it.
 
     ``build`` gives every column but ``id``, and also ``sales`` and ``null_columns``. The latter
-    names the faults that keep a row out of the mart, and is empty for a sound row.
+    names the faults that keep a row out of the mart, and is empty for a sound row. Further aggregates
+    over a cell's orders may be passed after the star.
     """
 
     name: str
     owner: Entity
     schema: StructType
     nullable: tuple[str, ...]
-    build: Callable[[Star], DataFrame]
+    build: Callable[..., DataFrame]
 
     @property
     def cell(self) -> list[str]:
         """The columns that identify a row."""
         return [self.owner.id, "report_period"]
 
+    @property
+    def catalog_name(self) -> str:
+        """The name under which other tools know the mart."""
+        return f"{self.name}_datamart"
+
     @property
     def money(self) -> str:
         """The column with the owner's share of the sales."""
         return f"{self.owner.name}_money"
 
+    @property
+    def measures(self) -> list[str]:
+        """The columns that are computed from a cell's orders."""
+        others = {"id", *self.cell, *self.owner.columns, "load_dttm"}
+        return [name for name in self.schema.names if name not in others]
+
     @property
     def not_null(self) -> list[str]:
         """The columns that always have a value in the mart."""
@@ -93,7 +105,7 @@ def for_readers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: narrowed(name, n) for name, n in _READERS_DIGITS.items() if name in rows.columns})
 
 
-def customer_report(star: Star) -> DataFrame:
+def customer_report(star: Star, *more_measures: Column) -> DataFrame:
     """Per customer and month: money, order counts, median days to completion and favourites.
 
     ``customer_money`` is what the customer spent less the platform's fee. ``top_master`` names the
@@ -101,22 +113,21 @@ def customer_report(star: Star) -> DataFrame:
     dimension rows involved.
     """
     ordinary, hot = star.split_hot([CUSTOMER.id, "report_period"])
-    totals = _gathered_totals(ordinary, CUSTOMER, _top_master_of_small_cell())
+    totals = _gathered_totals(ordinary, CUSTOMER, _top_master_of_small_cell(), *more_measures)
     if hot:
-        hot_totals = _combined_totals(hot, CUSTOMER).join(top_masters(hot), _cell(CUSTOMER), "left")
-        totals = totals.unionByName(hot_totals)
+        totals = totals.unionByName(_combined_totals_with_master(hot, *more_measures))
 
     faults = {name: F.isnull(name) for name in (*CUSTOMER.columns, "customer_money")}
     faults["top_product_category"] = F.col("typed_orders") == 0
     return _describe(totals, star, CUSTOMER, faults)
 
 
-def craftsman_report(star: Star) -> DataFrame:
+def craftsman_report(star: Star, *more_measures: Column) -> DataFrame:
     """Per craftsman and month: earnings, order counts, median days and best-selling category."""
     ordinary, hot = star.split_hot([CRAFTSMAN.id, "report_period"])
-    totals = _gathered_totals(ordinary, CRAFTSMAN)
+    totals = _gathered_totals(ordinary, CRAFTSMAN, *more_measures)
     if hot:
-        totals = totals.unionByName(_combined_totals(hot, CRAFTSMAN))
+        totals = totals.unionByName(_combined_totals(hot, CRAFTSMAN, *more_measures))
     return _describe(totals, star, CRAFTSMAN, faults={})
 
 
@@ -125,16 +136,21 @@ def top_masters(star: Star) -> DataFrame:
 
     A cell may have any number of craftsmen, so they are counted as rows rather than in a buffer.
     """
-    most_orders = F.min(F.struct(-F.col("count"), "craftsman_id", "craftsman_name"))
     return (
         _cell_orders(star, CUSTOMER)
         .groupBy(*_cell(CUSTOMER), "craftsman_id", "craftsman_name")
         .count()
         .groupBy(*_cell(CUSTOMER))
-        .agg(F.coalesce(most_orders["craftsman_name"], F.lit("")).alias("top_master"))
+        .agg(_top_master(F.col("count")))
     )
 
 
+def _top_master(orders: Column) -> Column:
+    """An aggregate over the rows of a cell's craftsmen. Rows without a craftsman don't compete."""
+    standing = F.when(F.isnotnull("craftsman_id"), F.struct(-orders, "craftsman_id", "craftsman_name"))
+    return F.coalesce(F.min(standing)["craftsman_name"], F.lit("")).alias("top_master")
+
+
 def _top_master_of_small_cell() -> Column:
     """``top_masters`` as a single aggregate, whose buffer holds a count per craftsman of the cell."""
     # ``mode`` miscounts structs when it merges buffers, so id and name are packed into one text.
@@ -185,9 +201,24 @@ def _gathered_totals(star: Star, owner: Entity, *more_measures: Column) -> DataF
     return orders.groupBy(*_cell(owner)).agg(*_measures(), *more_measures)
 
 
-def _combined_totals(star: Star, owner: Entity) -> DataFrame:
+def _combined_totals(star: Star, owner: Entity, *more_measures: Column) -> DataFrame:
     """Cell totals for which each task shuffles one row per cell, however many orders it read."""
-    return _cell_orders(star, owner).groupBy(*_cell(owner)).agg(*_measures())
+    return _cell_orders(star, owner).groupBy(*_cell(owner)).agg(*_measures(), *more_measures)
+
+
+def _combined_totals_with_master(star: Star, *more_measures: Column) -> DataFrame:
+    """``_combined_totals`` and ``top_masters`` of customers, from one pass over their orders."""
+    cell = _cell(CUSTOMER)
+    per_master = [*cell, "craftsman_id", "craftsman_name"]
+    whole_cell = F.any_value(F.when(F.isnull("craftsman_id"), F.col("totals")), ignoreNulls=True)
+    return (
+        _cell_orders(star, CUSTOMER)
+        .groupingSets([cell, per_master], *per_master)
+        .agg(F.struct(*_measures(), *more_measures).alias("totals"))
+        .groupBy(*cell)
+        .agg(whole_cell.alias("totals"), _top_master(F.col("totals.count_order")))
+        .select(*cell, "totals.*", "top_master")
+    )
 
 
 def _describe(totals: DataFrame, star: Star, owner: Entity, faults: Mapping[str, Column]) -> DataFrame:

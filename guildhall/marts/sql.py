@@ -52,6 +52,11 @@ def customer_mart_of(orders: str) -> str:
     """
 
 
+def craftsman_mart_of(orders: str) -> str:
+    """The rows of the craftsman mart over some orders, without ids."""
+    return f"SELECT * EXCLUDE (top_master) FROM ({report_of(orders, 'craftsman')}) WHERE report_period IS NOT NULL"
+
+
 EARLIER_ORDERS = f"SELECT * FROM ({ORDERS}) WHERE fact_stamp <= {WATERMARK}"
 CUSTOMER_MART = customer_mart_of(ORDERS)
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, midnight, period_key
+from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, midnight
 from guildhall.functions.money import amount
-from guildhall.marts.reports import Report
+from guildhall.marts.reports import Report, is_sound
 from guildhall.operators.constraints import ConstraintError, first_null, require_valid
-from guildhall.operators.frames import from_values, no_rows
+from guildhall.operators.frames import from_values, union_all
+from guildhall.operators.joins import join
+from guildhall.operators.merge import set_aside
 from guildhall.operators.numbering import with_new_ids
 from guildhall.schemas import AMOUNT, DATE, LONG, TEXT, layout
 from guildhall.storage.scratch import scratch_folder
@@ -109,7 +111,7 @@ class ReportMart:
 
     def draft_rebuild(self, fresh: DataFrame) -> Draft:
         """Write built rows as a whole new mart, and check that their ids are unique."""
-        draft = self._draft(no_rows(self.spark, self.cells.schema), fresh, scope=None)
+        draft = self._draft(self._numbered(self._content(fresh)).withColumn("recomputed", F.lit(False)))
         require_valid(_reported(self.cells.at(draft).read()), primary_key=["id"])
         return draft
 
@@ -119,45 +121,50 @@ class ReportMart:
         """Write the mart with built rows, all in ``periods``, in place of their stored cells.
 
         Rows keep their ids. With ``drop_stale``, the other cells of these periods are dropped.
+        ``fresh`` is read several times. Stored cells that it cannot replace are never shuffled.
         """
-        scope = self.cells.scope_of(periods)
-        return self._draft(self.cells.read(scope), fresh, scope, periods if drop_stale else ())
+        scope, cell, fresh = self.cells.scope_of(periods), self.report.cell, self._content(fresh)
+        possible, untouched = set_aside(self.cells.read(scope), fresh, cell)
+        kept = join(possible, fresh.select(*cell), cell, "left_anti", nulls_match=True)
+        if drop_stale:
+            kept, untouched = (rows.where(~in_periods(periods)) for rows in (kept, untouched))
+
+        before = possible.select(*cell, "id", F.isnotnull("report_period").alias("recomputed"))
+        paired, is_new = join(fresh, before, cell, "left", nulls_match=True), is_sound() & F.isnull("id")
+        parts = (
+            kept.withColumn("action", F.lit("keep")),
+            paired.where(~is_new).withColumn("action", F.lit("update")),
+            self._numbered(paired.where(is_new)),
+        )
+        return self._draft(union_all(parts, fill_missing=True), scope, untouched)
 
     def drop_owners(self, ids: DataFrame) -> None:
         """Remove all cells of the listed owners."""
-        self.cells.replace(self.cells.read().join(ids, self.report.owner.id, "left_anti"))
+        owner = [self.report.owner.id]
+        possible, untouched = set_aside(self.cells.read(), ids, owner)
+        self.cells.publish(self.cells.draft(possible.join(ids, owner, "left_anti"), None, untouched))
+
+    def _content(self, fresh: DataFrame) -> DataFrame:
+        return fresh.select(*self.report.schema.names[1:], "null_columns", "sales", F.lit(None).alias("load_no"))
+
+    def _numbered(self, new: DataFrame) -> DataFrame:
+        return with_new_ids(new, "id", self.cells.last_id, self.report.cell).withColumn("action", F.lit("insert"))
 
     def _draft(
-        self,
-        stored: DataFrame,
-        fresh: DataFrame,
-        scope: Collection[str] | None,
-        cleared: Collection[str] = (),
+        self, cells: DataFrame, scope: Collection[str] | None = None, untouched: DataFrame | None = None
     ) -> Draft:
-        """Merge by cell, write the result, and fail if it breaks a not-null rule."""
-        paired = self._pair(stored, fresh)
-        old, new = F.col("old"), F.col("new")
-        if cleared:
-            paired = paired.where(new.isNotNull() | ~in_periods(cleared, "cell_period"))
-        sound = F.coalesce(new["null_columns"], old["null_columns"]) == ""
-        action = (
-            F.when(new.isNull(), "keep")
-            .when(~sound, "quarantine")
-            .when(F.isnull("id"), "insert")
-            .otherwise("update")
-        )
-        merged = paired.select(
-            F.when(sound, F.coalesce("id", "new_id")).alias("id"),
-            F.when(sound, "mart").otherwise("quarantine").alias("section"),
-            F.coalesce(new, old).alias("content"),
-            (old["report_period"].isNotNull() & new.isNotNull()).alias("recomputed"),
-            action.alias("action"),
-            "load_no",
-        )
+        """Sort cells into mart and quarantine, write them, and fail if they break a not-null rule."""
+        action = F.col("action")
+        placed = {
+            "id": F.when(is_sound(), F.col("id")),
+            "section": F.when(is_sound(), "mart").otherwise("quarantine"),
+            "action": F.when(is_sound() | (action == "keep"), action).otherwise("quarantine"),
+        }
         draft = self.cells.draft_load(
-            merged.select("*", "content.*").drop("content"),
+            cells.withColumns(placed),
             scope,
-            quarantined=F.count_if(F.col("action") == "quarantine"),
+            untouched,
+            quarantined=F.count_if(action == "quarantine"),
             recomputed=F.count_if("recomputed"),
             latest_stamp=F.max("load_dttm"),
             null_column=F.max(F.when(F.col("section") == "mart", first_null(self.report.not_null))),
@@ -166,16 +173,6 @@ class ReportMart:
             raise ConstraintError(f"{column} is null in a row of {self.report.name}")
         return draft
 
-    def _pair(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Per cell, its ``old`` and ``new`` content, its stored ``id``, and a spare ``new_id``."""
-        owner_id = self.report.owner.id
-        cell = [owner_id, "cell_period"]
-        period = period_key().alias("cell_period")
-        content = F.struct(*self.report.schema.names[1:], "null_columns", "sales")
-        old = stored.select(owner_id, period, content.alias("old"), "id", "load_no")
-        new = fresh.select(owner_id, period, content.alias("new"))
-        return old.join(with_new_ids(new, "new_id", self.cells.last_id, cell), cell, "full")
-
 
 def _reported(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("section") == "mart").drop(*_BOOKKEEPING.names)

@@ -1,10 +1,14 @@
 """Stored sales summaries of the whole marketplace. Each refresh replaces a summary whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import completion_days, order_month, period_of
 from guildhall.functions.money import platform_fee, share, total
+from guildhall.schemas import CUSTOMER
+from guildhall.session import concurrently
 from guildhall.storage.table import publish
 from guildhall.warehouse.star import Star
 
@@ -14,36 +18,49 @@ BY_CATEGORY = "sales_by_category"
 
 def monthly_sales(star: Star) -> DataFrame:
     """Per month: orders, distinct customers and craftsmen, sales, fee and mean days to complete."""
-    status = F.col("order_status")
-    orders = star.dated().orders("product_price")
-    months = orders.groupBy(order_month().alias("month")).agg(
+    status, days = F.col("order_status"), completion_days()
+    pairs = star.dated().totals_per(
+        CUSTOMER,
         F.count("*").alias("count_order"),
         F.count_if(status == "done").alias("count_order_done"),
         F.count_if(status != "done").alias("count_order_not_done"),
+        total().alias("sales"),
+        F.sum(days).alias("days"),
+        F.count(days).alias("completed"),
+        by=[order_month().alias("month"), "craftsman_id"],
+        columns=["product_price"],
+    )
+    months = pairs.groupBy("month").agg(
+        *(F.sum(name).alias(name) for name in ("count_order", "count_order_done", "count_order_not_done")),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("craftsman_id").alias("craftsmen"),
-        total().alias("sales"),
-        platform_fee(total()).alias("platform_money"),
-        F.avg(completion_days()).alias("avg_days_to_complete"),
+        total("sales").alias("sales"),
+        platform_fee(total("sales")).alias("platform_money"),
+        F.try_divide(F.sum("days"), F.sum("completed")).alias("avg_days_to_complete"),
     )
     return months.select(period_of("month").alias("report_period"), "*").drop("month")
 
 
 def category_sales(star: Star) -> DataFrame:
     """Orders, customers and sales per month and category, per month, and in total."""
-    orders = star.dated().orders("product_type", "product_price")
-    orders = orders.select(order_month().alias("month"), "product_type", "customer_id", "product_price")
+    purchases = star.dated().totals_per(
+        CUSTOMER,
+        F.count("*").alias("orders"),
+        total().alias("sales"),
+        by=[order_month().alias("month"), "product_type"],
+        columns=["product_type", "product_price"],
+    )
     # A rollup of no rows has no total. One row that counts for nothing makes sure of it.
-    nothing = orders.sparkSession.range(1, numPartitions=1).drop("id")
+    nothing = purchases.sparkSession.range(1, numPartitions=1).drop("id")
     level = F.when(F.grouping_id() == 0, "type").when(F.grouping_id() == 1, "month").otherwise("total")
     levels = (
-        orders.unionByName(nothing, allowMissingColumns=True)
+        purchases.unionByName(nothing, allowMissingColumns=True)
         .rollup("month", "product_type")
         .agg(
             level.alias("level"),
-            F.count("customer_id").alias("count_order"),
+            F.zeroifnull(F.sum("orders")).alias("count_order"),
             F.count_distinct("customer_id").alias("customers"),
-            total().alias("sales"),
+            total("sales").alias("sales"),
         )
         .where((F.col("count_order") > 0) | (F.col("level") == "total"))
     )
@@ -61,8 +78,8 @@ def category_sales(star: Star) -> DataFrame:
 
 def refresh_summaries(star: Star, folder: str) -> None:
     """Replace both summaries in a folder, from one state of the warehouse."""
-    publish(monthly_sales(star), BY_MONTH, folder)
-    publish(category_sales(star), BY_CATEGORY, folder)
+    summaries = {BY_MONTH: monthly_sales(star), BY_CATEGORY: category_sales(star)}
+    concurrently(star.facts.sparkSession, (partial(publish, rows, name, folder) for name, rows in summaries.items()))
 
 
 def sales_summary_by_month(

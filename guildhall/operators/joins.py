@@ -7,7 +7,6 @@ that key's partner rows are copied once per salt. Other keys are neither salted
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from guildhall.functions.columns import all_of
 from guildhall.operators.sizing import is_broadcast, is_small
 from guildhall.operators.skew import HotKeys
-from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
 
 
@@ -58,8 +56,7 @@ def look_up(
     if shuffled and costly:
         rows = materialize(rows)
     hot_keys = hot_keys or HotKeys(rows)
-    probes = [partial(hot_keys.of, lookup.on) for lookup in shuffled]
-    hot = dict(zip(shuffled, concurrently(rows.sparkSession, probes), strict=True))
+    hot = dict(zip(shuffled, hot_keys.of_each(lookup.on for lookup in shuffled), strict=True))
 
     for lookup in lookups:
         if hot.get(lookup) is None:
@@ -72,21 +69,6 @@ def look_up(
     return rows
 
 
-def full_join(
-    rows: DataFrame, unique: DataFrame, on: Sequence[str], spread: Sequence[str]
-) -> DataFrame:
-    """The full outer join of possibly skewed rows with a table that has each key at most once."""
-    hot = HotKeys(rows).of(on)
-    if hot is None:
-        return rows.join(unique, list(on), "full")
-    dealt = _deal(rows, on, hot, spread).withColumn("_dealt", F.lit(True))
-    copied = _copy_per_salt(Lookup(unique, on), hot)
-    # A hot key is known to have rows, so a copy whose salt met none of them is not a new key.
-    spare_copy = F.isnull("_dealt") & F.isnotnull("_salts")
-    joined = dealt.join(copied, [*on, "_salt"], "full")
-    return joined.where(~spare_copy).drop("_salt", "_salts", "_dealt")
-
-
 def _deal(rows: DataFrame, on: Sequence[str], hot: DataFrame, spread: Sequence[str]) -> DataFrame:
     # A hash rather than a random number, so that a retried task sends each row the same way.
     salt = F.coalesce(F.pmod(F.xxhash64(*spread), F.col("_salts")), F.lit(0))

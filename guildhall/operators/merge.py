@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.functions.columns import any_null
+from guildhall.functions.columns import any_null, none_null
 from guildhall.functions.dates import stamp_literal
-from guildhall.operators.joins import Lookup, full_join, look_up
+from guildhall.operators.frames import union_all
+from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.numbering import with_new_ids
+from guildhall.operators.prefilter import split_possible
+from guildhall.operators.sizing import is_small
 from guildhall.schemas import Entity
 
 
@@ -29,6 +33,18 @@ def pick_winners(rows: DataFrame, entity: Entity, best: Column) -> DataFrame:
     return rows.groupBy(*identity).agg(best.alias("best")).select(*identity, *attributes)
 
 
+class Merged(NamedTuple):
+    """A table after a merge: the rows that went through it, with their ``action``, and those that went by."""
+
+    touched: DataFrame
+    untouched: DataFrame
+
+
+def set_aside(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that an arriving one may match, and those that can skip the merge and its shuffles."""
+    return (stored, stored.limit(0)) if is_small(stored) else split_possible(stored, arriving, key)
+
+
 def upsert(
     stored: DataFrame,
     winners: DataFrame,
@@ -36,42 +52,32 @@ def upsert(
     last_id: int,
     load_time: datetime,
     only_changed: bool = False,
-) -> DataFrame:
-    """Merge the result of ``pick_winners`` into stored rows, adding each row's ``action``.
+) -> Merged:
+    """Merge the result of ``pick_winners``, which is read several times, into stored rows.
 
     A winner overwrites the attributes of every stored row with its key ('update'), or else gets an
     id above ``last_id`` ('insert'). Both are stamped with ``load_time``; other rows stay ('keep').
     As in SQL, an incomplete key matches nothing. With ``only_changed``, a winner that a stored row
     already equals causes no change, whether or not its key is complete.
     """
+    key, attributes, stamp = list(entity.key), F.struct(*entity.attributes), stamp_literal(load_time)
+    keyed, keyless = winners.where(none_null(key)), winners.where(any_null(key))
     if only_changed:
-        winners = _without_stored_keyless(winners, stored, entity)
-    numbered = with_new_ids(winners, "_new_id", last_id, _identity(winners, entity))
-
-    # Rows that can match nothing are joined on their own id too, or they would crowd one task.
-    def apart(id_column: str) -> Column:
-        return F.when(any_null(entity.key), F.col(id_column)).otherwise(0).alias("_apart")
-
-    attributes = F.struct(*entity.attributes)
-    paired = full_join(
-        stored.select("*", apart(entity.id)),
-        numbered.select(*entity.key, apart("_new_id"), "_new_id", attributes.alias("_delivered")),
-        on=[*entity.key, "_apart"],
-        spread=[entity.id],
-    )
-
-    delivered, is_new = F.col("_delivered"), F.isnull(entity.id)
-    is_written = delivered.isNotNull()
-    if only_changed:
-        is_written &= is_new | (delivered != attributes)
-    new_values = {name: delivered[name] for name in entity.attributes}
-    new_values["load_dttm"] = stamp_literal(load_time)
-    columns = {
-        name: F.when(is_written, value).otherwise(F.col(name)) for name, value in new_values.items()
-    }
-    columns[entity.id] = F.coalesce(entity.id, "_new_id")
-    columns["action"] = F.when(is_new, "insert").when(is_written, "update").otherwise("keep")
-    return paired.withColumns(columns).select(*stored.columns, "action")
+        keyless = _without_stored_keyless(keyless, stored, entity)
+    possible, untouched = set_aside(stored, keyed, key)
+
+    delivered = F.col("_delivered")
+    is_written = delivered.isNotNull() & (delivered != attributes) if only_changed else delivered.isNotNull()
+    new_values = {name: delivered[name] for name in entity.attributes} | {"load_dttm": stamp}
+    columns = {name: F.when(is_written, value).otherwise(F.col(name)) for name, value in new_values.items()}
+    columns["action"] = F.when(is_written, "update").otherwise("keep")
+    overwriting = Lookup(keyed.select(*key, attributes.alias("_delivered")), key, "left")
+    compared = look_up(possible, overwriting, spread=[entity.id]).withColumns(columns)
+
+    new = keyed.join(possible.select(*key).distinct(), key, "left_anti").unionByName(keyless)
+    inserted = with_new_ids(new, entity.id, last_id, _identity(winners, entity))
+    inserted = inserted.withColumns({"load_dttm": stamp, "action": F.lit("insert")})
+    return Merged(union_all([compared, inserted], fill_missing=True).select(*stored.columns, "action"), untouched)
 
 
 def _identity(rows: DataFrame, entity: Entity) -> list[str]:
@@ -81,4 +87,4 @@ def _identity(rows: DataFrame, entity: Entity) -> list[str]:
 def _without_stored_keyless(winners: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     keyless = stored.where(any_null(entity.key)).select(*entity.columns)
     known = Lookup(keyless.distinct(), entity.columns, "left_anti", nulls_match=True)
-    return look_up(winners, known, costly=True)
+    return look_up(winners, known)

@@ -20,8 +20,9 @@ def with_new_ids(
     """Give each row a unique id above ``last_id``. No two rows may have the same ``identity``.
 
     Rows are hashed into n lanes, and lane i hands out the ids i, i + n, i + 2n and so on. Lanes
-    need nothing from each other, so one pass is enough; the price is a few gaps at the end. The
-    ids don't depend on row order or partitioning, so a retried task repeats them.
+    need nothing from each other, so one pass is enough. The price is gaps: the sequence moves on by
+    n times the rows of the fullest lane. The ids depend on the session's shuffle partitions, which
+    set n, but not on how the rows arrive, so a retried task repeats them.
     """
     lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))

@@ -5,20 +5,21 @@ word. The filter is a table of at most ``_WORDS`` rows however many keys there a
 be broadcast. More keys only let more strangers through; a row with a partner always passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildhall.operators.sizing import is_shuffled
+from guildhall.functions.columns import any_of
+from guildhall.operators.sizing import is_broadcast, is_shuffled
 
 # Lets about one stranger in thirty through at 16 million keys.
 _WORDS = 1 << 21
 _BIT_SHIFTS = (40, 46, 52, 58)
 
 
-def mark_possible(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def _mark_possible(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that is false only where ``keys`` surely lacks the row's key."""
     # Equal numbers of different types hash differently.
     slot, mask = _place([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
@@ -31,10 +32,29 @@ def mark_possible(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
 
 def split_possible(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among ``keys``, and all the others. Neither part is shuffled."""
-    marked = mark_possible(rows, keys, on, "_possible")
+    marked = _mark_possible(rows, keys, on, "_possible")
     return marked.where("_possible").drop("_possible"), marked.where("NOT _possible").drop("_possible")
 
 
+def split_possible_by_any(rows: DataFrame, keys: Mapping[str, DataFrame], *conditions: Column) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_possible``, for rows that may match in any of some columns, or meet any of the conditions."""
+    flags = [f"_possible_{name}" for name in keys]
+    for (name, values), flag in zip(keys.items(), flags, strict=True):
+        rows = _mark_possible(rows, values, [name], flag)
+    possible = any_of([*conditions, *map(F.col, flags)])
+    return rows.where(possible).drop(*flags), rows.where(~possible).drop(*flags)
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is among ``keys``, nulls included, and all rows of a few other keys."""
+    return split_possible(rows, keys, on)[0]
+
+
+def sift_lookup(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of a table that some rows may join, or all of it if it is small enough to broadcast."""
+    return table if is_broadcast(table) else sift(table, rows, on)
+
+
 def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join that shuffles only the rows which may have a partner.
 

@@ -5,13 +5,14 @@ part in every result, whatever the sample shows.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from threading import Lock
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.operators.sizing import is_tiny, shuffle_partitions
-from guildhall.storage.scratch import materialize_measured, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -23,11 +24,17 @@ _SLICES_PER_TASK = 8
 
 
 class HotKeys:
-    """The hot keys of one table, looked for on first use and remembered."""
+    """The hot keys of one table, looked for on first use and remembered.
 
-    def __init__(self, rows: DataFrame):
+    A key is a list of columns. The ``expected`` ones are looked for along with the first that is
+    asked for, so that one pass over the table serves them all.
+    """
+
+    def __init__(self, rows: DataFrame, expected: Iterable[Sequence[str]] = ()):
         self._rows = rows
-        self._found: dict[tuple[str, ...], DataFrame | None] = {}
+        self._expected = set(map(frozenset, expected))
+        self._found: dict[frozenset[str], DataFrame | None] = {}
+        self._searching = Lock()
 
     def of(self, key: Sequence[str]) -> DataFrame | None:
         """The hot values of some columns with the ``_salts`` that each needs; None if none is hot.
@@ -35,26 +42,36 @@ class HotKeys:
         The result is collected and marked for broadcast. That is safe because each hot key fills
         more than a slice: there are fewer of them than slices, however large the table is.
         """
-        key = tuple(key)
-        if key not in self._found:
-            self._found[key] = None if is_tiny(self._rows) else self._find(key)
-        return self._found[key]
+        return self.of_each([key])[0]
+
+    def of_each(self, keys: Iterable[Sequence[str]]) -> list[DataFrame | None]:
+        """Like ``of``, for several keys in at most one pass."""
+        wanted = list(map(frozenset, keys))
+        with self._searching:
+            if not self._found.keys() >= set(wanted):
+                missing = self._expected.union(wanted) - self._found.keys()
+                self._found |= dict.fromkeys(missing) | ({} if is_tiny(self._rows) else self._find(missing))
+        return [self._found[key] for key in wanted]
 
-    @scratch_scope()
-    def _find(self, key: Sequence[str]) -> DataFrame | None:
+    def _find(self, keys: set[frozenset[str]]) -> dict[frozenset[str], DataFrame]:
         spark = self._rows.sparkSession
-        sample = self._rows.select(*key).sample(_SAMPLE_FRACTION, seed=0)
-        sightings, seen = materialize_measured(
-            sample.groupBy(*key).count(), total=F.sum("count"), most=F.max("count")
-        )
-        if not seen["total"]:
-            return None
         slices = _SLICES_PER_TASK * shuffle_partitions(spark)
-        slice_size = seen["total"] / slices
-        hot_from = max(int(slice_size) + 1, _MIN_SIGHTINGS)
-        if seen["most"] < hot_from:
-            return None
-        logger.info("the hottest %s has about %.0f%% of the rows", key, 100 * seen["most"] / seen["total"])
-        salts = F.ceil(F.col("count") / slice_size).alias("_salts")
-        hot = sightings.where(F.col("count") >= hot_from).select(*key, salts)
-        return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
+        columns = sorted(frozenset().union(*keys))
+        # The set without columns counts the whole sample.
+        sightings = (
+            self._rows.select(*columns)
+            .sample(_SAMPLE_FRACTION, seed=0)
+            .groupingSets([[], *map(sorted, keys)], *columns)
+            .agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_sightings"))
+            .where(F.col("_sightings") >= _MIN_SIGHTINGS)
+        )
+        commonest = sightings.orderBy(F.desc("_sightings")).limit(1 + slices * len(keys)).toArrow()
+        slice_size = (pc.max(commonest["_sightings"]).as_py() or 0) / slices
+        salts, found = F.ceil(F.col("_sightings") / slice_size).alias("_salts"), {}
+        for key in keys:
+            left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in key)
+            hot = commonest.filter((pc.field("_left_out") == left_out) & (pc.field("_sightings") > slice_size))
+            if len(hot):
+                logger.info("%d values of %s are hot", len(hot), sorted(key))
+                found[key] = F.broadcast(spark.createDataFrame(hot, sightings.schema).select(*sorted(key), salts))
+        return found

@@ -9,27 +9,21 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 from datetime import date, datetime, timedelta
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.defaults import REFRESH_DATES, RUN_DATE, WATERMARK
-from guildhall.functions.dates import (
-    distinct_periods,
-    in_periods,
-    midnight,
-    period_range,
-    stamp_literal,
-)
-from guildhall.marts.delta import changed_orders
+from guildhall.functions.dates import distinct_periods, midnight, period_range, stamp_literal
+from guildhall.marts.delta import changed_cells
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT, KEY_FIGURES, REPORTS, Report, for_readers
 from guildhall.marts.store import ReportMart
 from guildhall.operators.frames import from_values
 from guildhall.schemas import DATE, LONG, TEXT, layout
 from guildhall.session import concurrently
-from guildhall.storage.scratch import materialize_measured, scratch_scope
-from guildhall.warehouse.star import Star, latest_dimension_stamp, latest_stamp
+from guildhall.storage.scratch import materialize, materialize_measured, scratch_scope
+from guildhall.warehouse.star import Star
+from guildhall.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -104,12 +98,18 @@ def update_mart(
     since = min(watermark, including - timedelta(microseconds=1)) if including else watermark
     _drop_retired_owners(mart, star, since)
 
-    cells, delta = _changed_cells(star, report, since)
+    fresh, delta = materialize_measured(
+        changed_cells(star, report, since),
+        periods=distinct_periods(),
+        dated_cells=F.count("report_period"),
+        orders=F.sum("changed_orders"),
+        dimension_stamp=F.max("dimension_stamp"),
+        any_stamp=F.max("any_stamp"),
+    )
     logger.info("%s: %d orders changed since %s", report.name, delta["orders"] or 0, since)
     if not delta["orders"]:
         return RefreshOutcome(report.name, run_date, watermark.date(), watermark_logged=run_date)
 
-    fresh = report.build(star.where(in_periods(delta["periods"])).within(cells))
     draft = mart.draft_merge(fresh, delta["periods"])
     next_watermark = delta["dimension_stamp"].date()
     mart.cells.publish(
@@ -131,28 +131,6 @@ def update_mart(
     )
 
 
-def _changed_cells(star: Star, report: Report, since: datetime) -> tuple[DataFrame, dict[str, Any]]:
-    """The cells with a changed order, and a summary of those orders."""
-    per_cell = (
-        changed_orders(star, since)
-        .groupBy(*report.cell)
-        .agg(
-            F.count("*").alias("orders"),
-            F.max(latest_dimension_stamp()).alias("dimension_stamp"),
-            F.max(latest_stamp()).alias("any_stamp"),
-        )
-    )
-    cells, summary = materialize_measured(
-        per_cell,
-        periods=distinct_periods(),
-        dated_cells=F.count("report_period"),
-        orders=F.sum("orders"),
-        dimension_stamp=F.max("dimension_stamp"),
-        any_stamp=F.max("any_stamp"),
-    )
-    return cells.select(*report.cell), summary
-
-
 def _drop_retired_owners(mart: ReportMart, star: Star, since: datetime) -> None:
     """Remove the cells of merged twins. Their orders come back under the surviving id."""
     if (merged_ids := star.retired.get(mart.report.owner)) is not None:
@@ -180,10 +158,26 @@ def restate_report(mart: ReportMart, star: Star, first: str, last: str) -> None:
     # Facts that aren't stored by month can still skip row groups by their dates.
     start, end = (F.lit(f"{period}-01").cast("date") for period in (periods[0], periods[-1]))
     in_range = star.where(F.col("order_created_date").between(start, F.last_day(end)))
-    fresh = mart.report.build(in_range.months(periods))
+    fresh = materialize(mart.report.build(in_range.months(periods)))
     mart.cells.publish(mart.draft_merge(fresh, periods, drop_stale=True))
 
 
+def open_marts(warehouse: Warehouse, run_date: date, reports: Sequence[Report] = REPORTS) -> list[ReportMart]:
+    """The marts in a warehouse's folder. Those that it lacks are built from the warehouse as it is."""
+    marts, star = [ReportMart(warehouse.spark, warehouse.folder, report) for report in reports], warehouse.star()
+    missing = (mart for mart in marts if not mart.cells.exists)
+    concurrently(warehouse.spark, (partial(rebuild_report, mart, star, run_date) for mart in missing))
+    return marts
+
+
+def refresh_marts(
+    marts: Sequence[ReportMart], star: Star, load_time: datetime, exact: bool = False
+) -> list[RefreshOutcome]:
+    """Refresh marts side by side after a write, which they read even if a watermark lies beyond its stamp."""
+    refreshes = (partial(refresh_report, mart, star, load_time.date(), load_time, exact) for mart in marts)
+    return concurrently(star.facts.sparkSession, refreshes)
+
+
 def _starting_mart(star: Star, report: Report, watermark: date, folder: str | None = None) -> ReportMart:
     """The folder's mart or, if there is none, one as a refresh up to the watermark would have left it."""
     mart = ReportMart.trial(star.facts.sparkSession, report, folder)

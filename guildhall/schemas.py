@@ -55,6 +55,7 @@ class Entity:
     """A warehouse table: rows are recognised by ``key`` and a load overwrites ``attributes``.
 
     A large table is stored by the month of its ``month_column``, which must be part of the key.
+    Without one, it is stored in hash buckets of the key.
     """
 
     name: str

@@ -3,10 +3,11 @@
 import atexit
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from guildhall.functions.columns import named
@@ -35,15 +36,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = OwnFolder(spark, shared_folder(spark), f"guildhall-{label}")
     if (made := _scope.get()) is not None:
         made.append(folder)
+    else:
+        atexit.register(_remove_at_exit, folder)
     return folder.uri
 
 
+def _remove_at_exit(folder: OwnFolder) -> None:
+    # The JVM may have gone first.
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block once it ends.
 
-    Wrap work whose results end up in published tables. Folders made outside any scope stay,
-    because a lazy DataFrame may still read them.
+    Wrap work whose results end up in published tables. Folders made outside any scope stay
+    until the process ends, because a lazy DataFrame may still read them.
     """
     made: list[OwnFolder] = []
     token = _scope.set(made)

@@ -6,34 +6,37 @@ job leaves the table as it was. Plain ``mode("overwrite")`` gives none of the th
 """
 
 import logging
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from guildhall.functions.dates import UNDATED, in_periods, period_of
-from guildhall.operators.frames import conform, no_rows
+from guildhall.functions.dates import UNDATED, distinct_periods, in_periods, period_of
+from guildhall.operators.frames import conform, no_rows, union_all
 from guildhall.operators.sizing import input_bytes
 from guildhall.schemas import TEXT
-from guildhall.storage.files import Folder
+from guildhall.storage.files import Folder, OwnFolder
 from guildhall.storage.scratch import scratch_folder, write_measured
 from guildhall.storage.versions import Version, latest_version, read_version, write_version
 
 logger = logging.getLogger(__name__)
 
-# Below this size, a folder per month would only scatter a table over tiny files.
+# Below this size, a folder per month or bucket would only scatter a table over tiny files.
 PARTITION_ABOVE_BYTES = 256 << 20
 
 # Appends are gathered into one folder when a month, or a small table, has more folders than this.
 _MAX_FOLDERS = 32
 
+_KEY_BUCKETS = 64
+
 _PERIOD = "report_period"
+_BUCKET = "key_bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -56,6 +59,7 @@ class Table:
         month_column: ``report_period`` or a date column. With it, a table that is larger than
             ``partition_above`` bytes is stored by month, so that a change can spare most months.
         split_by: A column whose values are kept in separate subfolders.
+        bucket_by: For a table without months, key columns whose hash buckets take the months' place.
     """
 
     def __init__(
@@ -66,6 +70,7 @@ class Table:
         month_column: str | None = None,
         partition_above: int = PARTITION_ABOVE_BYTES,
         split_by: str | None = None,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema
@@ -73,6 +78,9 @@ class Table:
         self._month_column = month_column
         self._partition_above = partition_above
         self._split_by = split_by
+        self._bucket_by = list(bucket_by)
+        self._part = _BUCKET if bucket_by else _PERIOD
+        self._own_writes: list[OwnFolder] = []
         self._move_to(latest_version(self._folder))
 
     @classmethod
@@ -80,8 +88,7 @@ class Table:
         """A table in the layout that it was published with; None if the path holds no table."""
         if not (layout := latest_version(Folder(spark, path)).layout):
             return None
-        schema = StructType.fromJson(layout["schema"])
-        return cls(spark, path, schema, layout["month_column"], split_by=layout["split_by"])
+        return cls(spark, path, **layout | {"schema": StructType.fromJson(layout["schema"])})
 
     @property
     def version(self) -> int:
@@ -95,7 +102,7 @@ class Table:
 
     @property
     def partitioned(self) -> bool:
-        """Whether the table is stored by month at present."""
+        """Whether the table is stored by month, or by bucket, at present."""
         return self._head.partitioned
 
     @property
@@ -115,16 +122,18 @@ class Table:
         return other
 
     def scan(self) -> DataFrame:
-        """The rows with their ``report_period``; a filter on it skips the other months' files."""
-        # Opening lists all files, which takes long for a large table, so it is done once per version.
-        if self._rows is None:
-            self._rows = self._open_files()
-        return self._rows
+        """The rows with any ``report_period``; a filter on it skips the other months' files."""
+        return self._rows_with_parts().drop(_BUCKET)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given periods or buckets, or all rows, in the declared columns."""
+        rows = self._rows_with_parts()
+        rows = rows if parts is None else rows.where(in_periods(parts, self._part))
+        return rows if self._part in self.schema.names else rows.drop(self._part)
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given periods, or all rows, in the declared columns."""
-        rows = self.scan() if periods is None else self.scan().where(in_periods(periods))
-        return rows if _PERIOD in self.schema.names else rows.drop(_PERIOD)
+    def parts_touched(self) -> Column:
+        """An aggregate that lists the periods, or buckets, that some rows belong in."""
+        return distinct_periods(self._part_of_row())
 
     def create(self, **properties: Any) -> None:
         """Make the table exist without rows, dropping any that it had."""
@@ -136,33 +145,43 @@ class Table:
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows."""
-        added, _ = self._write(rows, self.partitioned, measures={})
+        added, _ = self._write(rows, None, self.partitioned, measures={})
         self.publish(self._draft_of(self._head.folders + added, self.partitioned), **properties)
         self._tidy()
 
-    def scope_of(self, periods: Collection[str] | None) -> Collection[str] | None:
-        """What to read and draft anew in order to change some periods; None is the whole table."""
-        return periods if self.partitioned else None
+    def scope_of(self, parts: Collection[str] | None) -> Collection[str] | None:
+        """What to read and draft anew in order to change some periods or buckets; None is the whole table."""
+        return parts if self.partitioned else None
 
-    def draft(self, rows: DataFrame, scope: Collection[str] | None = None, /, **measures: Column) -> Draft:
+    def draft(
+        self,
+        rows: DataFrame,
+        scope: Collection[str] | None = None,
+        untouched: DataFrame | None = None,
+        /,
+        **measures: Column,
+    ) -> Draft:
         """Write the rows that are to replace those of a ``scope_of``, without publishing them.
 
-        ``measures`` are aggregates over the rows, computed in the same pass.
+        ``untouched`` are further rows, straight from the table, which are written where they are
+        read instead of being shuffled. ``measures`` are aggregates over both, from the same pass.
         """
         if scope is None:
             kept, partitioned = [], self._is_large(rows)
         elif self.partitioned:
-            kept, partitioned = [name for name in self._head.folders if _period_in(name) not in scope], True
+            kept, partitioned = [name for name in self._head.folders if _part_in(name) not in scope], True
         else:
-            raise ValueError(f"{self._folder.uri} is not stored by month")
-        added, totals = self._write(rows, partitioned, measures)
+            raise ValueError(f"{self._folder.uri} is stored in one piece")
+        added, totals = self._write(rows, untouched, partitioned, measures)
         return replace(self._draft_of(kept + added, partitioned), totals=totals)
 
-    def draft_adoption(self, paths: Collection[str]) -> Draft:
-        """A first version made of existing Parquet files, which are neither copied nor changed."""
+    def draft_adoption(self, origin: "Table | str") -> Draft:
+        """A first version made of another table's files, or of a Parquet path. Nothing is copied or changed."""
         if self.exists:
             raise FileExistsError(f"{self._folder.uri} is a table already")
-        return self._draft_of([Folder(self.spark, path).uri for path in paths], partitioned=False)
+        if isinstance(origin, Table):
+            return self._draft_of(origin.folders, origin.partitioned)
+        return self._draft_of([Folder(self.spark, origin).uri], partitioned=False)
 
     def publish(self, draft: Draft, **properties: Any) -> None:
         """Make a draft the table's current version, unless another has been published since."""
@@ -178,10 +197,16 @@ class Table:
         unused = []
         for write in self._folder.names():
             if write.startswith("write=") and write not in used:
-                months = set(self._months_of(write))
-                unused += sorted(months - used) if months & used else [write]
+                parts = set(self._parts_of(write))
+                unused += sorted(parts - used) if parts & used else [write]
         return [self._locate(name) for name in unused]
 
+    def forget_replaced_writes(self) -> None:
+        """Remove the files that were written through this very object and are no longer current."""
+        for write in self._own_writes:
+            if not any(folder.startswith(write.uri) for folder in self.folders):
+                write.remove()
+
     def _move_to(self, version: Version) -> None:
         self._head = version
         self._rows: DataFrame | None = None
@@ -191,70 +216,86 @@ class Table:
             "schema": self.schema.jsonValue(),
             "month_column": self._month_column,
             "split_by": self._split_by,
+            "bucket_by": self._bucket_by,
         }
         return Draft(Version(self.version + 1, folders, partitioned, layout, self.properties))
 
+    def _rows_with_parts(self) -> DataFrame:
+        # Opening lists all files, which takes long for a large table, so it is done once per version.
+        if self._rows is None:
+            self._rows = self._open_files()
+        return self._rows
+
     def _open_files(self) -> DataFrame:
         if not self.folders:
-            return self._with_period(no_rows(self.spark, self.schema))
+            return self._with_part(no_rows(self.spark, self.schema))
         if not self.partitioned:
-            return self._with_period(self.spark.read.schema(self.schema).parquet(*self.folders))
-        schema = self._schema_with_period()
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
-        return reader.parquet(*self.folders).select(*schema.names)
+            return self._with_part(self.spark.read.schema(self.schema).parquet(*self.folders))
+        # Adopted folders lie under another table's root.
+        schema, by_root = self._schema_with_part(), defaultdict(list)
+        for folder in self.folders:
+            by_root[folder.rpartition("/write=")[0]].append(folder)
+        readings = (self.spark.read.schema(schema).option("basePath", root).parquet(*by_root[root]) for root in by_root)
+        return union_all(rows.select(*schema.names) for rows in readings)
 
     def _write(
-        self, rows: DataFrame, partitioned: bool, measures: Mapping[str, Column]
+        self, rows: DataFrame, untouched: DataFrame | None, partitioned: bool, measures: Mapping[str, Column]
     ) -> tuple[list[str], dict[str, Any]]:
         # Named like a partition, so that Spark reads months from several writes as one table.
-        name = f"write=v{self.version + 1}-{uuid4().hex}"
+        target = OwnFolder(self.spark, self._folder.uri, f"write=v{self.version + 1}")
+        self._own_writes.append(target)
         schema = self.schema
         subfolders = [self._split_by] if self._split_by else []
         if partitioned:
             # Rebalancing gathers small months into few files and splits large ones over many tasks.
-            rows = self._with_period(rows).hint("rebalance", _PERIOD)
-            schema, subfolders = self._schema_with_period(), [_PERIOD, *subfolders]
+            rows = self._with_part(rows).hint("rebalance", self._part)
+            schema, subfolders = self._schema_with_part(), [self._part, *subfolders]
+        if untouched is not None:
+            rows = rows.unionByName(self._with_part(untouched), allowMissingColumns=True)
 
         def write(observed: DataFrame) -> None:
-            conform(observed, schema).write.parquet(self._locate(name), partitionBy=subfolders)
+            conform(observed, schema).write.parquet(target.uri, partitionBy=subfolders)
 
-        totals = write_measured(rows, write, measures)
-        folders = self._months_of(name) if partitioned else [name]
-        return folders, totals
+        totals, name = write_measured(rows, write, measures), target.uri.rpartition("/")[2]
+        return self._parts_of(name) if partitioned else [name], totals
 
     def _tidy(self) -> None:
         """Gather what many appends have scattered, and go over to months once the table is large."""
         if self.partitioned:
-            counts = Counter(map(_period_in, self._head.folders))
-            if scattered := [period for period, count in counts.items() if count > _MAX_FOLDERS]:
+            counts = Counter(map(_part_in, self._head.folders))
+            if scattered := [part for part, count in counts.items() if count > _MAX_FOLDERS]:
                 self.publish(self.draft(self.read(scattered), scattered))
         elif len(self.folders) > _MAX_FOLDERS or self._is_large(self.read()):
             self.replace(self.read().hint("rebalance"))
 
     def _is_large(self, rows: DataFrame) -> bool:
-        return self._month_column is not None and input_bytes(rows) >= self._partition_above
+        return bool(self._month_column or self._bucket_by) and input_bytes(rows) >= self._partition_above
+
+    def _parts_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{self._part}=")]
 
-    def _months_of(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{_PERIOD}=")]
+    def _part_of_row(self) -> Column:
+        if self._bucket_by:
+            key = (F.col(name).cast(self.schema[name].dataType) for name in self._bucket_by)
+            return F.pmod(F.hash(*key), F.lit(_KEY_BUCKETS)).cast(TEXT)
+        return F.col(_PERIOD) if self._month_column == _PERIOD else period_of(self._month_column)
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        if self._month_column in (None, _PERIOD):
-            return rows
-        return rows.withColumn(_PERIOD, period_of(self._month_column))
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._part, self._part_of_row()) if self._month_column or self._bucket_by else rows
 
-    def _schema_with_period(self) -> StructType:
-        if _PERIOD in self.schema.names:
+    def _schema_with_part(self) -> StructType:
+        if self._part in self.schema.names:
             return self.schema
-        return StructType([*self.schema, StructField(_PERIOD, TEXT)])
+        return StructType([*self.schema, StructField(self._part, TEXT)])
 
     def _locate(self, name: str) -> str:
         """The full path of a folder. Adopted ones lie elsewhere, and are listed in full already."""
         return name if ":/" in name else f"{self._folder.uri}/{name}"
 
 
-def _period_in(folder: str) -> str:
-    period = unquote(folder.rpartition("=")[2])
-    return UNDATED if period == _NULL_PARTITION else period
+def _part_in(folder: str) -> str:
+    part = unquote(folder.rpartition("=")[2])
+    return UNDATED if part == _NULL_PARTITION else part
 
 
 def publish(rows: DataFrame, name: str, folder: str | None, by_month: bool = False) -> DataFrame:

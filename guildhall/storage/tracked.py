@@ -33,7 +33,12 @@ class TrackedTable(Table):
         return self.properties.get("last_load", 0)
 
     def draft_load(
-        self, rows: DataFrame, scope: Collection[str] | None = None, /, **measures: Column
+        self,
+        rows: DataFrame,
+        scope: Collection[str] | None = None,
+        untouched: DataFrame | None = None,
+        /,
+        **measures: Column,
     ) -> Draft:
         """Like ``draft``, for rows that carry an ``action``: 'keep', 'insert', 'update' or other.
 
@@ -43,6 +48,7 @@ class TrackedTable(Table):
         draft = self.draft(
             rows.withColumn("load_no", F.when(action == "keep", F.col("load_no")).otherwise(load_no)),
             scope,
+            untouched,
             inserted=F.count_if(action == "insert"),
             updated=F.count_if(action == "update"),
             highest_id=F.max(self.id_column),

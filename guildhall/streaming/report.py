@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from guildhall.functions.dates import order_period
 from guildhall.marts.reports import CUSTOMER_REPORT, for_readers
 from guildhall.marts.store import ReportMart
+from guildhall.operators.prefilter import sift
 from guildhall.schemas import FACT
 from guildhall.session import concurrently
-from guildhall.storage.scratch import reusable
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table
 from guildhall.streaming.runner import Arrivals, order_periods
 from guildhall.warehouse.star import Star, read_dimensions
@@ -30,11 +31,9 @@ def start_report(arrivals: Arrivals, mart: ReportMart, dimensions_dir: str) -> S
 
     def recompute(batch: DataFrame, periods: list[str]) -> None:
         arrived = batch.withColumn("report_period", order_period())
-        dimensions = read_dimensions(spark, dimensions_dir)
-        months = Star.of(received.scan(), dimensions).months(periods)
-        earlier = months.within(arrived.select(*report.cell).distinct()).facts
-        facts = reusable(_latest_versions(earlier.unionByName(arrived)))
-        fresh = report.build(Star.of(facts, dimensions))
+        months = Star.of(received.scan(), read_dimensions(spark, dimensions_dir)).months(periods)
+        earlier = sift(months.facts, arrived, report.cell)
+        fresh = materialize(report.build(months.focused_on(_latest_versions(earlier.unionByName(arrived)))))
         steps = (partial(mart.draft_merge, fresh, periods), partial(received.append, batch))
         draft, _ = concurrently(spark, steps)
         mart.cells.publish(draft)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from guildhall.defaults import LOAD_TIME
 from guildhall.functions.columns import any_null, none_null, smallest
 from guildhall.operators.merge import pick_winners
+from guildhall.operators.prefilter import sift, sift_lookup
 from guildhall.schemas import CUSTOMER, FACT, STAGED_ORDER
 from guildhall.session import concurrently
 from guildhall.sources.delivery import SOURCE_TABLES, SRC1, SRC2
@@ -57,7 +58,8 @@ def start_fact_upsert(
 
     def handle(batch: DataFrame, periods: list[str]) -> None:
         whole_row = F.struct(*STAGED_ORDER.names).alias("delivered")
-        resolved = resolve_ids(batch.distinct(), warehouse.dimensions(), [whole_row], "left")
+        dimensions = {d: sift_lookup(rows, batch, d.key) for d, rows in warehouse.dimensions().items()}
+        resolved = resolve_ids(batch.distinct(), dimensions, [whole_row], "left")
         is_unplaced = any_null(FACT.key)
         resolved = materialize(
             resolved.select(*FACT.columns, F.when(is_unplaced, F.col("delivered")).alias("unplaced"))
@@ -83,8 +85,7 @@ def _merge_advances(
     merged again, to the same effect.
     """
     noted = warehouse.side_table("streamed_versions", _FACT_VERSION, FACT.month_column)
-    keys = orders.select(*FACT.key).distinct()
-    earlier = noted.read(periods).join(keys, list(FACT.key), "left_semi")
+    earlier = sift(noted.read(periods), orders, FACT.key)
     arrived = orders.select(*FACT.columns).withColumn("merged", F.lit(False))
     advances = materialize(
         arrived.unionByName(earlier.withColumn("merged", F.lit(True)))
@@ -93,7 +94,7 @@ def _merge_advances(
         .where(~F.col("best.merged"))
         .select(*FACT.key, "best.version.*")
     )
-    warehouse.merge(FACT, advances, load_time, periods=periods)
+    warehouse.merge(FACT, advances, load_time)
     noted.append(advances)
 
 

@@ -4,6 +4,7 @@ Every repair stamps the surviving row, which is how the next report refresh lear
 a record of what it removed. A repair that was interrupted can simply be run again.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from guildhall.defaults import LOAD_TIME
-from guildhall.functions.columns import none_null
+from guildhall.functions.columns import any_of, none_null
 from guildhall.functions.dates import distinct_periods, order_period, stamp_literal
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, LONG, PRODUCT, Entity
+from guildhall.operators.merge import Merged, set_aside
+from guildhall.operators.prefilter import split_possible_by_any
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, LONG, PRODUCT, Entity
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize_measured, scratch_scope
-from guildhall.storage.table import Table
+from guildhall.storage.table import Draft, Table
 from guildhall.warehouse.store import Warehouse
 
 REMOVED_FACTS = StructType([*FACT.schema, StructField("kept_id", LONG)])
@@ -29,6 +32,12 @@ def removed_facts(warehouse: Warehouse) -> Table:
     return warehouse.side_table("removed_facts", REMOVED_FACTS)
 
 
+def deduplicate(warehouse: Warehouse, load_time: datetime) -> None:
+    """Merge the twins of all dimensions, and then the facts that are, or have thereby become, copies."""
+    merge_twins(warehouse, DIMENSIONS, load_time)
+    remove_duplicate_facts(warehouse, load_time)
+
+
 @scratch_scope()
 def remove_duplicate_facts(warehouse: Warehouse, load_time: datetime) -> None:
     """Keep one fact per natural key: the furthest version, and of equal ones the lowest id."""
@@ -44,7 +53,7 @@ def remove_duplicate_facts(warehouse: Warehouse, load_time: datetime) -> None:
     scope = facts.scope_of(found["periods"])
     cleaned = _survivors(facts.read(scope), copies.select(FACT.id, "kept_id"), FACT, load_time)
     steps = (
-        partial(facts.draft_load, cleaned, scope),
+        partial(facts.draft_load, cleaned.touched, scope, cleaned.untouched),
         partial(_record_removed, removed_facts(warehouse), copies, FACT),
     )
     draft, _ = concurrently(warehouse.spark, steps)
@@ -52,37 +61,55 @@ def remove_duplicate_facts(warehouse: Warehouse, load_time: datetime) -> None:
 
 
 @scratch_scope()
-def merge_twins(warehouse: Warehouse, dimension: Entity, load_time: datetime) -> None:
-    """Fold the rows of a dimension that share a natural key into one, and repoint their facts.
+def merge_twins(warehouse: Warehouse, dimensions: Sequence[Entity], load_time: datetime) -> None:
+    """Fold the rows of each dimension that share a natural key into one, and repoint their facts.
 
-    The lowest id survives, with the attributes of the twin that was written last. Facts move
-    before their old row disappears, so none dangles if the job stops midway.
+    The lowest id survives, with the attributes of the twin that was written last. Facts move in one
+    write and before their old rows disappear, so none dangles if the job stops midway.
     """
-    members, facts = warehouse[dimension], warehouse[FACT]
+    spark, facts = warehouse.spark, warehouse[FACT]
+    searches = concurrently(spark, (partial(_twins, warehouse[d].read(), d) for d in dimensions))
+    twins = {dimension: rows for dimension, rows in zip(dimensions, searches, strict=True) if rows is not None}
+    if not twins:
+        return
+
+    def draft_members(dimension: Entity) -> Draft:
+        members, id_map = warehouse[dimension], twins[dimension].withColumn("load_dttm", stamp_literal(load_time))
+        _record_removed(warehouse.merged_ids(dimension), id_map, dimension)
+        newest_values = {name: F.col("newest")[name] for name in dimension.attributes}
+        cleaned = _survivors(members.read(), twins[dimension], dimension, load_time, **newest_values)
+        return members.draft_load(cleaned.touched, None, cleaned.untouched)
+
+    repointed = _repointed(facts.read(), twins, load_time)
+    draft_facts = partial(facts.draft_load, repointed.touched, None, repointed.untouched)
+    drafts = concurrently(spark, [draft_facts, *(partial(draft_members, dimension) for dimension in twins)])
+    for entity, draft in zip([FACT, *twins], drafts, strict=True):
+        warehouse[entity].publish(draft)
+
+
+def _twins(members: DataFrame, dimension: Entity) -> DataFrame | None:
+    """The ids of the rows that have a twin, each with its ``kept_id``; None if there are none."""
     newest = F.max(F.struct("load_dttm", dimension.id, *dimension.attributes)).alias("newest")
-    repeated = _repeated(members.read(), dimension, F.min(dimension.id).alias("kept_id"), newest)
+    repeated = _repeated(members, dimension, F.min(dimension.id).alias("kept_id"), newest)
     # Only the survivor carries the attributes, or a large set would repeat them in every row.
     if_kept = F.when(~_is_removed(dimension), F.col("newest")).alias("newest")
     twins, found = materialize_measured(repeated.select(dimension.id, "kept_id", if_kept), rows=F.count("*"))
-    if not found["rows"]:
-        return
+    return twins if found["rows"] else None
 
-    newest_values = {name: F.col("newest")[name] for name in dimension.attributes}
-    cleaned = _survivors(members.read(), twins, dimension, load_time, **newest_values)
-    successors = twins.where(_is_removed(dimension)).drop("newest")
-    marked = look_up(facts.read(), Lookup(successors, [dimension.id], "left"), spread=[FACT.id])
-    repointed = marked.withColumns(
-        {dimension.id: F.coalesce("kept_id", dimension.id), "action": _action()}
-    )
-    id_map = twins.withColumn("load_dttm", stamp_literal(load_time))
-    steps = (
-        partial(facts.draft_load, repointed),
-        partial(members.draft_load, cleaned),
-        partial(_record_removed, warehouse.merged_ids(dimension), id_map, dimension),
-    )
-    facts_draft, members_draft, _ = concurrently(warehouse.spark, steps)
-    facts.publish(facts_draft)
-    members.publish(members_draft)
+
+def _repointed(facts: DataFrame, twins: Mapping[Entity, DataFrame], load_time: datetime) -> Merged:
+    """The facts with the kept id in place of each removed one, and a new stamp where that was so."""
+    successors = {
+        dimension.id: rows.where(_is_removed(dimension)).select(dimension.id, F.col("kept_id").alias(f"kept_{dimension.id}"))
+        for dimension, rows in twins.items()
+    }
+    possible, untouched = split_possible_by_any(facts, successors)
+    marked = look_up(possible, *(Lookup(ids, [link], "left") for link, ids in successors.items()), spread=[FACT.id])
+    has_moved = any_of(F.isnotnull(f"kept_{link}") for link in successors)
+    columns = {link: F.coalesce(f"kept_{link}", link) for link in successors}
+    columns["load_dttm"] = F.when(has_moved, stamp_literal(load_time)).otherwise(F.col("load_dttm"))
+    columns["action"] = F.when(has_moved, "update").otherwise("keep")
+    return Merged(marked.withColumns(columns), untouched)
 
 
 def _repeated(rows: DataFrame, entity: Entity, *choices: Column) -> DataFrame:
@@ -96,21 +123,19 @@ def _is_removed(entity: Entity) -> Column:
     return F.col(entity.id) != F.coalesce("kept_id", entity.id)
 
 
-def _action() -> Column:
-    return F.when(F.isnull("kept_id"), "keep").otherwise("update")
-
-
 def _survivors(
     stored: DataFrame, repeated: DataFrame, entity: Entity, load_time: datetime, **values: Column
-) -> DataFrame:
+) -> Merged:
     """The stored rows with only the kept one of each set, which takes ``values`` and a new stamp."""
     values["load_dttm"] = stamp_literal(load_time)
     updates = {
         name: F.when(F.isnull("kept_id"), F.col(name)).otherwise(value)
         for name, value in values.items()
     }
-    marked = stored.join(repeated, entity.id, "left")
-    return marked.where(~_is_removed(entity)).withColumns({**updates, "action": _action()})
+    updates["action"] = F.when(F.isnull("kept_id"), "keep").otherwise("update")
+    possible, untouched = set_aside(stored, repeated, [entity.id])
+    marked = possible.join(repeated, entity.id, "left")
+    return Merged(marked.where(~_is_removed(entity)).withColumns(updates), untouched)
 
 
 def _record_removed(table: Table, repeated: DataFrame, entity: Entity) -> None:
@@ -143,7 +168,7 @@ def _trial_twin_merge(
 ) -> DataFrame:
     warehouse = Warehouse.trial(spark, data_dir, [dimension, FACT], output_dir)
     start = warehouse[FACT].version
-    merge_twins(warehouse, dimension, load_time)
+    merge_twins(warehouse, [dimension], load_time)
     sizes = _set_sizes(warehouse.merged_ids(dimension), dimension, "merged_rows")
     facts = (
         warehouse[FACT]

@@ -15,10 +15,12 @@ from guildhall.functions.dates import (
     order_period,
     stamp_literal,
 )
+from guildhall.operators.frames import conform
 from guildhall.operators.joins import Lookup, join, look_up
+from guildhall.operators.prefilter import sift_lookup
 from guildhall.operators.sizing import is_shuffled
 from guildhall.operators.skew import HotKeys
-from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, STAGED_ORDER, Entity
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, ENTITIES, FACT, PRODUCT, STAGED_ORDER, Entity
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table, publish
 
@@ -27,6 +29,11 @@ DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 # Products come last, because their descriptions make the widest rows.
 _JOIN_ORDER = (CUSTOMER, CRAFTSMAN, PRODUCT)
 
+_JOINED_AND_GROUPED_BY = (
+    *([dimension.id] for dimension in DIMENSIONS),
+    *([owner.id, "report_period"] for owner in (CUSTOMER, CRAFTSMAN)),
+)
+
 
 def latest_dimension_stamp() -> Column:
     """When the last of an order's three dimension rows was written."""
@@ -43,9 +50,8 @@ def read_table(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
 
     Facts come with their ``report_period``.
     """
-    table = Table(spark, f"{folder}/{entity.table}", entity.schema, entity.month_column)
-    if table.exists:
-        return table.scan()
+    if table := Table.open(spark, f"{folder}/{entity.table}"):
+        return table.scan().drop("load_no")
     rows = spark.read.schema(entity.schema).parquet(f"{folder}/{entity.table}.parquet")
     return rows.withColumn("report_period", order_period()) if entity is FACT else rows
 
@@ -55,6 +61,11 @@ def read_dimensions(spark: SparkSession, folder: str) -> dict[Entity, DataFrame]
     return {dimension: read_table(spark, folder, dimension) for dimension in DIMENSIONS}
 
 
+def merged_ids_name(dimension: Entity) -> str:
+    """The side table that maps the ids which twin merges removed to those that they kept."""
+    return f"merged_{dimension.name}_ids"
+
+
 @dataclass(frozen=True)
 class Star:
     """Facts and their dimensions. An *order* is a fact whose three dimension rows all exist.
@@ -71,12 +82,22 @@ class Star:
     @classmethod
     def of(cls, facts: DataFrame, dimensions: Mapping[Entity, DataFrame]) -> Self:
         """A star of the given tables. The facts need a ``report_period``."""
-        return cls(facts, dimensions, HotKeys(facts))
+        return cls(facts, dimensions, HotKeys(facts, _JOINED_AND_GROUPED_BY))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        """The four tables in a folder."""
-        return cls.of(read_table(spark, folder, FACT), read_dimensions(spark, folder))
+        """The four tables in a folder, with the ids that were retired there."""
+        id_maps = {d: Table.open(spark, f"{folder}/{merged_ids_name(d)}") for d in DIMENSIONS}
+        retired = {dimension: table.read() for dimension, table in id_maps.items() if table}
+        return replace(cls.of(read_table(spark, folder, FACT), read_dimensions(spark, folder)), retired=retired)
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, schema: str) -> Self:
+        """The four tables of a schema in the session's catalog, with any maps of retired ids there."""
+        tables = {entity: conform(spark.table(f"{schema}.{entity.table}"), entity.schema) for entity in ENTITIES}
+        id_maps = {dimension: f"{schema}.{merged_ids_name(dimension)}" for dimension in DIMENSIONS}
+        retired = {d: spark.table(name) for d, name in id_maps.items() if spark.catalog.tableExists(name)}
+        return replace(cls.of(tables.pop(FACT).withColumn("report_period", order_period()), tables), retired=retired)
 
     def where(self, condition: Column) -> Self:
         """Only the facts that meet a condition."""
@@ -99,13 +120,13 @@ class Star:
     def months(self, periods: Collection[str]) -> Self:
         """Only the facts of some periods. Not even the search for hot keys reads the others."""
         facts = self.facts.where(in_periods(periods))
-        return replace(self, facts=facts, hot_keys=HotKeys(facts))
+        return replace(self, facts=facts, hot_keys=HotKeys(facts, _JOINED_AND_GROUPED_BY))
 
-    def within(self, cells: DataFrame) -> Self:
-        """Only the facts that equal a row of ``cells`` in its columns."""
-        facts = self.facts_with(Lookup(cells, cells.columns, "left_semi", nulls_match=True))
-        # A report reads its facts more than once, which must not repeat a shuffle of all of them.
-        return replace(self, facts=materialize(facts) if is_shuffled(self.facts, cells) else facts)
+    def focused_on(self, facts: DataFrame) -> Self:
+        """A star of a few facts, which are written down, and of the dimension rows that they may need."""
+        facts = materialize(facts)
+        dimensions = {entity: sift_lookup(rows, facts, [entity.id]) for entity, rows in self.dimensions.items()}
+        return replace(self.of(facts, dimensions), retired=self.retired)
 
     def split_hot(self, key: Sequence[str]) -> tuple[Self, Self | None]:
         """The facts with an ordinary value of some columns, and those with a hot one, if any.

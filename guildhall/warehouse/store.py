@@ -1,7 +1,6 @@
 """The stored warehouse: its tables, and merging into them."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any, Self
 
@@ -12,10 +11,11 @@ from pyspark.sql.types import StructType
 from guildhall.operators.frames import union_all
 from guildhall.operators.merge import upsert
 from guildhall.schemas import DIMENSIONS, ENTITIES, FACT, LONG, STAMP, Entity, layout
-from guildhall.storage.scratch import scratch_folder
+from guildhall.storage.files import Folder
+from guildhall.storage.scratch import materialize_measured, scratch_folder, scratch_scope
 from guildhall.storage.table import PARTITION_ABOVE_BYTES, Table
 from guildhall.storage.tracked import TrackedTable
-from guildhall.warehouse.star import Star
+from guildhall.warehouse.star import Star, merged_ids_name, read_table
 
 
 class Warehouse:
@@ -38,6 +38,7 @@ class Warehouse:
                 entity.schema,
                 month_column=entity.month_column,
                 partition_above=partition_above,
+                bucket_by=() if entity.month_column else entity.key,
             )
             for entity in ENTITIES
         }
@@ -77,7 +78,7 @@ class Warehouse:
     def merged_ids(self, dimension: Entity) -> Table:
         """The map from the ids that twin merges removed to those that they kept."""
         schema = layout(**{dimension.id: LONG}, kept_id=LONG, load_dttm=STAMP)
-        return self.side_table(f"merged_{dimension.name}_ids", schema)
+        return self.side_table(merged_ids_name(dimension), schema)
 
     def create(self) -> Self:
         """Create, empty, those of the four tables that don't exist."""
@@ -89,20 +90,25 @@ class Warehouse:
     def adopt(self, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> Self:
         """Start tables from another warehouse's files or from ``<table>.parquet``, without copying.
 
-        Each id sequence starts above the highest id in any adopted table. Facts may point to
-        deleted dimension rows, and a new member under such an id would inherit a stranger's orders.
+        Each id sequence starts above every id that was ever used there or that a fact points to,
+        whether or not the facts are adopted too. They may point to deleted dimension rows, and a
+        new member under such an id would inherit a stranger's orders.
         """
         origin = Warehouse(self.spark, data_dir)
-        drafts = {}
-        for entity in entities:
-            plain = [f"{data_dir}/{entity.table}.parquet"]
-            files = origin[entity].folders if origin[entity].exists else plain
-            drafts[entity] = self[entity].draft_adoption(files)
-        rows = union_all((self[e].at(draft).read() for e, draft in drafts.items()), fill_missing=True)
+        sources = {e: origin[e] if origin[e].exists else f"{data_dir}/{e.table}.parquet" for e in entities}
+        drafts = {entity: self[entity].draft_adoption(source) for entity, source in sources.items()}
+        tables = [self[FACT].read(), *(self[entity].at(draft).read() for entity, draft in drafts.items())]
+        if FACT not in drafts and (origin[FACT].exists or Folder(self.spark, data_dir).has(f"{FACT.table}.parquet")):
+            tables.append(read_table(self.spark, data_dir, FACT))
         counters = ["load_no", *(entity.id for entity in entities)]
+        rows = union_all(tables, fill_missing=True)
         highest = rows.agg(*(F.greatest(F.max(c), F.lit(0)).alias(c) for c in counters)).first()
+
         for entity, draft in drafts.items():
-            self[entity].publish(draft, last_id=highest[entity.id], last_load=highest["load_no"])
+            if entity in DIMENSIONS and origin.merged_ids(entity).exists and not self.merged_ids(entity).exists:
+                self.merged_ids(entity).publish(self.merged_ids(entity).draft_adoption(origin.merged_ids(entity)))
+            last_id = max(highest[entity.id], origin[entity].last_id)
+            self[entity].publish(draft, last_id=last_id, last_load=highest["load_no"])
         return self
 
     def dimensions(self) -> dict[Entity, DataFrame]:
@@ -111,25 +117,19 @@ class Warehouse:
 
     def star(self) -> Star:
         """The four tables as they are now."""
-        id_maps = {dimension: self.merged_ids(dimension) for dimension in DIMENSIONS}
-        retired = {dimension: ids.read() for dimension, ids in id_maps.items() if ids.exists}
-        return replace(Star.of(self[FACT].scan(), self.dimensions()), retired=retired)
+        return Star.read(self.spark, self.folder)
 
+    @scratch_scope()
     def merge(
-        self,
-        entity: Entity,
-        winners: DataFrame,
-        load_time: datetime,
-        only_changed: bool = False,
-        periods: Collection[str] | None = None,
-        **properties: Any,
+        self, entity: Entity, winners: DataFrame, load_time: datetime, only_changed: bool = False, **properties: Any
     ) -> None:
         """Upsert one row per natural key into a table, and publish it with ``properties``.
 
-        ``periods`` are the months that the winners lie in, if known. The other months of a table
-        that is stored by month are then neither read nor written.
+        Of a large table, only the months or buckets that the winners fall in are read and written,
+        and only the rows that a winner may match are shuffled.
         """
         table = self[entity]
-        scope = table.scope_of(periods)
-        merged = upsert(table.read(scope), winners, entity, table.last_id, load_time, only_changed)
-        table.publish(table.draft_load(merged, scope), **properties)
+        winners, reach = materialize_measured(winners, parts=table.parts_touched())
+        scope = table.scope_of(reach["parts"])
+        touched, untouched = upsert(table.read(scope), winners, entity, table.last_id, load_time, only_changed)
+        table.publish(table.draft_load(touched, scope, untouched), **properties)

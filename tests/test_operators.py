@@ -13,9 +13,10 @@ from guildhall.operators.components import connected_components
 from guildhall.operators.constraints import ConstraintError, require_valid, same_rows
 from guildhall.operators.frames import from_values
 from guildhall.operators.fuzzy import close_pairs
-from guildhall.operators.joins import Lookup, full_join, join, look_up
+from guildhall.operators.joins import Lookup, join, look_up
 from guildhall.operators.merge import upsert
 from guildhall.operators.numbering import running_totals, sequence_within, values_at_ranks, with_new_ids
+from guildhall.operators.prefilter import sift, sparse_join
 from guildhall.schemas import CUSTOMER, DATE, LONG, PRICE, STAMP, TEXT, layout
 from tests.support import values
 
@@ -50,10 +51,20 @@ def test_a_hot_key_is_spread_over_the_tasks(cluster_like):
     assert max(values(sizes, "count")) < (9000 * 0.6,)
 
 
-@pytest.mark.parametrize("spread", ["id", "key"], ids=["all salts used", "most salts unused"])
-def test_a_salted_full_join_keeps_each_unmatched_row_once(cluster_like, skewed, spread):
-    unique = from_values(cluster_like, layout(key=LONG, label=TEXT), zip((7, 4, 5, None), "abcd"))
-    assert values(full_join(skewed, unique, ["key"], [spread])) == values(skewed.join(unique, "key", "full"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one(cluster_like, skewed, how):
+    table = cluster_like.range(40).selectExpr("int(nullif(id DIV 2, 0)) AS key", "id AS payload")
+    columns = skewed.join(table, "key", how).columns
+    assert values(sparse_join(skewed, table, ["key"], how), *columns) == values(skewed.join(table, "key", how))
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(1 << 21, 10), (4, 9000)], ids=["roomy", "overfull"])
+def test_a_prefilter_never_loses_a_key(cluster_like, monkeypatch, words, most_strangers):
+    monkeypatch.setattr("guildhall.operators.prefilter._WORDS", words)
+    rows = cluster_like.range(10_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("coalesce(key, 0) % 10 = 0")
+    passed = set(values(sift(rows, keys, ["key"])))
+    assert passed >= set(values(keys)) and len(passed) <= 1000 + most_strangers
 
 
 def test_new_ids_are_unique_and_independent_of_row_order(cluster_like):
@@ -76,7 +87,8 @@ def test_an_upsert_keeps_stored_ids_and_updates_every_copy_of_a_hot_key(cluster_
         )
 
     winners = customers((8998, 9003), "new").select(*CUSTOMER.columns)
-    merged = upsert(customers((0, 9000), "old"), winners, CUSTOMER, 20_000, datetime(2025, 1, 1))
+    touched, untouched = upsert(customers((0, 9000), "old"), winners, CUSTOMER, 20_000, datetime(2025, 1, 1))
+    merged = touched.unionByName(untouched.withColumn("action", F.lit("keep")))
     rows = values(merged, "customer_id", "customer_address", "action")
     delivered = {*range(0, 9000, 3), 8998, 8999}
     expected = [(n, "new", "update") if n in delivered else (n, "old", "keep") for n in range(9000)]

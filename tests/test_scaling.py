@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 from random import Random
 from threading import Barrier
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -49,11 +50,13 @@ def test_large_tables_are_never_broadcast_or_gathered_in_one_task(cluster_like,
     star = Star.read(cluster_like, hostile_dir)
     orders = delivered_orders(Delivery.from_folder(cluster_like, hostile_dir), CUSTOMER.columns)
     merged = upsert(star.dimensions[CUSTOMER], delivered_members(orders, CUSTOMER), CUSTOMER, 0, NOW)
-    for rows in (merged, customer_report(star), craftsman_report(star)):
+    for rows in (*merged, customer_report(star), craftsman_report(star)):
         plan = plan_of(rows)
         assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
-        broadcast = re.findall(r"BroadcastExchange \(\d+\)\n[ :]*\+- (\w+)", plan)
-        assert set(broadcast) <= {"LocalTableScan"}
+        # Hot keys are a local table, and a prefilter's words have their own column names.
+        for number, source in re.findall(r"BroadcastExchange \((\d+)\)\n[ :]*\+- (\w+)", plan):
+            is_prefilter = re.search(rf"\({number}\) BroadcastExchange\nInput \[2\]: \[_slot#\w+, _bits#", plan)
+            assert source == "LocalTableScan" or is_prefilter
 
 
 @pytest.mark.parametrize("job", [top_craftsmen_by_category, craftsman_recommendations])
@@ -86,7 +89,15 @@ def test_only_frequent_keys_are_hot_and_the_hotter_gets_more_salts(cluster_like)
     assert HotKeys(rows).of(["id"]) is None
 
 
-def test_hot_and_ordinary_cells_get_the_same_figures(spark, cluster_like, tmp_path):
+def test_one_pass_finds_the_hot_keys_of_both_reports(cluster_like, hostile_dir):
+    star = Star.read(cluster_like, hostile_dir)
+    with patch.object(HotKeys, "_find", autospec=True, side_effect=HotKeys._find) as search:
+        customer_report(star)
+        craftsman_report(star)
+    assert search.call_count == 1
+
+
+def test_hot_and_ordinary_cells_get_the_same_figures(spark, cluster_like, tmp_path, plan_of):
     # Ties are frequent, and craftsman ids span the whole range, so that their order matters.
     random, ids = Random(3), [-(2**63), -17, -2, 0, 9, 10, 255, 2**63 - 1]
     facts = [
@@ -110,6 +121,7 @@ def test_hot_and_ordinary_cells_get_the_same_figures(spark, cluster_like, tmp_pa
         star = Star.read(session, folder)
         assert (star.split_hot(CUSTOMER_REPORT.cell)[1] is not None) == is_split
         rows = customer_report(star).where("null_columns = ''").select(CUSTOMER_REPORT.schema.names[1:])
+        assert len(re.findall(r"Location: .*f_order", plan_of(rows))) == 1 + is_split
         assert_same_rows(rows.collect(), duck(folder).sql(CUSTOMER_MART).fetchall())
 
 
