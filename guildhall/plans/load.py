@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from guildhall.defaults import LOAD_TIME
 from guildhall.functions.columns import any_null, labels_where
-from guildhall.functions.dates import distinct_periods, order_period, stamp_literal
+from guildhall.functions.dates import order_period, stamp_literal
 from guildhall.functions.money import total
+from guildhall.operators.constraints import same_rows
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.quality.preview import require_unambiguous
@@ -68,7 +69,8 @@ def load_warehouse(
 ) -> None:
     """Load a delivery into a warehouse, creating the warehouse if need be.
 
-    A load is known by its time and its sources: asking for the latest one again only finishes it.
+    A load is known by its time and its sources: asking for the latest one again only finishes it,
+    and fails if the orders are no longer the same.
 
     Args:
         load_time: Stamps every row that the load writes.
@@ -78,7 +80,9 @@ def load_warehouse(
     """
     resume_load(warehouse)
     if staging_table(warehouse).properties.get("load") == _identify(delivery, load_time):
-        logger.warning("the load of %s was staged before; its sources are not read again", load_time)
+        if not same_rows(staging_table(warehouse).read(), staged_orders(delivery)):
+            raise ValueError(f"other orders were loaded at {load_time}; a new delivery needs a later load time")
+        logger.info("the load of %s is complete already", load_time)
         return
     stage_delivery(delivery, warehouse, load_time, only_changed, strict)
     load_dimensions(warehouse)
@@ -114,13 +118,7 @@ def stage_delivery(
     warehouse.create()
     if strict:
         require_unambiguous(delivery, warehouse.star())
-    draft = staging.draft(staged_orders(delivery), periods=distinct_periods(order_period()))
-    staging.publish(
-        draft,
-        load=_identify(delivery, load_time),
-        only_changed=only_changed,
-        periods=sorted(draft.totals["periods"]),
-    )
+    staging.replace(staged_orders(delivery), load=_identify(delivery, load_time), only_changed=only_changed)
 
 
 @scratch_scope()
@@ -163,7 +161,6 @@ def _merge_staged(warehouse: Warehouse, entity: Entity) -> None:
         winners,
         _load_time(staging),
         only_changed=staging.properties["only_changed"],
-        periods=staging.properties["periods"],
         staging_version=staging.version,
     )
 

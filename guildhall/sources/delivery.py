@@ -6,6 +6,7 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from guildhall.operators.constraints import require_schema
 from guildhall.operators.frames import conform
@@ -80,6 +81,17 @@ EXTERNAL = Source(
 SOURCES = (SRC1, SRC2, SRC3, EXTERNAL)
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files that must have the declared columns.
+
+    Merely reading with the schema would give nulls for a renamed column, which a load would then
+    write over stored values.
+    """
+    rows = spark.read.parquet(path, mergeSchema=True)
+    require_schema(rows, schema, path)
+    return conform(rows, schema)
+
+
 class Delivery:
     """One extract of some sources. ``delivery[name]`` opens a raw table on first use."""
 
@@ -101,24 +113,8 @@ class Delivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """The files or folders ``<table>.parquet``, read with their declared schemas."""
-        return cls(
-            lambda name: spark.read.schema(SOURCE_TABLES[name]).parquet(f"{folder}/{name}.parquet")
-        )
-
-    @classmethod
-    def from_checked_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Like ``from_folder``, but a table whose files have other columns or types cannot be opened.
-
-        A declared schema reads a missing column as nulls, which a load would write over stored values.
-        """
-
-        def open_table(name: str) -> DataFrame:
-            rows = spark.read.parquet(f"{folder}/{name}.parquet")
-            require_schema(rows, SOURCE_TABLES[name], name)
-            return conform(rows, SOURCE_TABLES[name])
-
-        return cls(open_table)
+        """The files or folders ``<table>.parquet``. One with other columns or types cannot be opened."""
+        return cls(lambda name: read_declared(spark, f"{folder}/{name}.parquet", SOURCE_TABLES[name]))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Self:

@@ -11,7 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from guildhall.functions.dates import distinct_periods, order_period
-from guildhall.operators.joins import Lookup, join, look_up
+from guildhall.operators.joins import join
+from guildhall.operators.prefilter import sift
+from guildhall.sources.delivery import read_declared
+from guildhall.storage.files import Folder
 from guildhall.storage.scratch import materialize_measured, scratch_scope
 from guildhall.storage.table import Table
 
@@ -40,7 +43,12 @@ class Arrivals:
     files_per_batch: int | None = None
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """A table as a stream with its declared schema."""
+        """A table as a stream. It must exist, and the files that it has so far must fit the schema."""
+        folder, name = Folder(self.spark, self.folder), f"{table}.parquet"
+        if not folder.has(name):
+            raise FileNotFoundError(f"{folder.uri} has no {name}; streams read arriving files, not a warehouse")
+        if any(not entry.startswith("_") for entry in folder.names(name)):
+            read_declared(self.spark, f"{self.folder}/{name}", schema)
         if self.files_per_batch:
             pace = {"maxFilesPerTrigger": self.files_per_batch}
         else:
@@ -48,7 +56,7 @@ class Arrivals:
         # Spark would otherwise skip files a week older than the newest, as after a late copy.
         reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **pace)
         # As a pattern, the name may match a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}}}")
 
     def start(
         self, stream: DataFrame, checkpoint: str, handle: Callable[..., None], **measures: Column
@@ -98,6 +106,5 @@ def append_unseen(table: Table, rows: DataFrame, batch: DataFrame, periods: Coll
     The table itself is the memory of what was seen. Only its rows with the batch's months and order
     ids are compared, and unlike a streaming ``dropDuplicates`` this folds copies before shuffling.
     """
-    order_ids = Lookup(batch.select("order_id").distinct(), ["order_id"], "left_semi")
-    seen = look_up(table.read(periods), order_ids)
+    seen = sift(table.read(periods), batch, ["order_id"])
     table.append(join(rows.distinct(), seen, rows.columns, "left_anti", nulls_match=True))

@@ -16,7 +16,7 @@ from guildhall.streaming import monitors, report, sql, staging, upserts
 from guildhall.streaming.runner import Arrivals
 from guildhall.warehouse.store import Warehouse
 from tests.hostile import hostile_tables
-from tests.support import add_file, assert_same_rows, duck, values, write_tables
+from tests.support import add_file, assert_same_rows, customer, duck, order, values, write_tables
 
 STREAMED = [FACT.table, *(source.orders for source in SOURCES)]
 
@@ -123,3 +123,24 @@ def test_the_report_ends_up_equal_to_a_rebuild_and_keeps_its_ids(runs, hostile_d
     cells_then, cells_now = ({row[0]: (row[1], row[-2]) for row in rows} for rows in (halfway, final))
     assert len(cells_now) == len(final)
     assert cells_now | cells_then == cells_now
+
+
+def test_a_stream_refuses_a_folder_without_its_table(spark, hostile_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path)).adopt(hostile_dir).folder
+    for job, folder in [(report.stream_customer_report, warehouse), (monitors.stream_daily_sales, f"{tmp_path}/typo")]:
+        with pytest.raises(FileNotFoundError, match="has no"):
+            job(spark, folder)
+
+
+def test_a_batch_of_one_customer_rewrites_one_bucket_of_a_large_dimension(spark, tmp_path):
+    arriving = [order(1, customer_address="moved")]
+    inbox = write_tables(tmp_path / "in", d_customer=map(customer, range(1, 500)), src2_orders_customers=arriving)
+    warehouse = Warehouse(spark, str(tmp_path / "out"), partition_above=0).adopt(inbox)
+    table = warehouse[CUSTOMER]
+    table.replace(table.read())
+    before = table.folders
+
+    upserts.start_customer_upsert(Arrivals(spark, inbox), warehouse, lambda: LOAD_TIME).awaitTermination()
+    assert len(table.folders) == len(before) > 50 and len(set(table.folders) - set(before)) == 1
+    assert values(table.read().where("customer_address = 'moved'"), "customer_id") == [(1,)]
+    assert table.read().count() == 499
