@@ -10,6 +10,8 @@ from guildhall.warehouse.star import read_table
 
 # Words are hashed into this many counters, which fixes the model's size per category.
 _FEATURES = 1 << 15
+# The model lives on the submitting machine, at 256 KB per category.
+MAX_CATEGORIES = 1000
 _SMOOTHING = 0.05
 _WORD = r"[\p{L}\p{M}]+"
 
@@ -18,8 +20,12 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to products, by naive Bayes over their words and price band.
 
     Only categories seen in training are predicted; without any training row the result is null.
+    More than ``MAX_CATEGORIES`` are refused, as the column is then free text rather than a category.
     """
-    if training.isEmpty():
+    known = training.select("product_type").distinct().count()
+    if known > MAX_CATEGORIES:
+        raise ValueError(f"product_type has {known} values; at most {MAX_CATEGORIES} can be learned")
+    if not known:
         return products.withColumn("predicted_type", F.lit(None).cast("string"))
     indexer = StringIndexer(inputCol="product_type", outputCol="label", stringOrderType="alphabetAsc")
     categories = indexer.fit(training)

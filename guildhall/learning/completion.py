@@ -15,6 +15,9 @@ from guildhall.warehouse.star import Star
 # Each effect is learned as if this many perfectly usual orders had been seen too.
 _PRIOR_ORDERS = 3
 
+_BYTES_PER_EFFECT = 32
+_BROADCAST_BYTES = 1 << 20
+
 
 def predict_completion(star: Star, cutoff: date) -> DataFrame:
     """Learn from the orders created before a day, and predict the duration of all later ones.
@@ -35,7 +38,13 @@ def predict_completion(star: Star, cutoff: date) -> DataFrame:
         level=F.try_divide(F.sum("log_days"), F.sum("orders")),
     )
     level = F.lit(overall["level"] or 0.0)
-    by_category = history.groupBy("product_type").agg(_effect(level).alias("category_effect"))
+    by_category, size = materialize_measured(
+        history.groupBy("product_type").agg(_effect(level).alias("category_effect")),
+        bytes=F.sum(F.zeroifnull(F.octet_length("product_type")) + _BYTES_PER_EFFECT),
+    )
+    # A shuffle by a handful of categories is uneven whatever their sizes.
+    if (size["bytes"] or 0) <= _BROADCAST_BYTES:
+        by_category = F.broadcast(by_category)
     categories = Lookup(by_category, ["product_type"], "left", nulls_match=True)
     by_craftsman = (
         look_up(history, categories)

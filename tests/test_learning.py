@@ -140,3 +140,17 @@ def test_models_cope_with_little_or_nothing_to_learn_from(spark, empty_dir, tmp_
     )
     assert [row[-1] is not None for row in model(spark, folder).collect()] == [True] * answers
     assert model(spark, empty_dir).isEmpty()
+
+
+def test_churn_is_fitted_to_however_few_examples(spark, tmp_path):
+    # Made up so that the customer who had been silent for longer is the one who came back.
+    dates = [(1, "2024-01-05"), (1, "2024-08-30"), (2, "2024-05-30")]
+    folder = write_tables(
+        tmp_path,
+        d_customer=[customer(1), customer(2)],
+        d_craftsman=[craftsman(1)],
+        d_product=[product(1)],
+        f_order=[fact(number, day, customer_id=buyer) for number, (buyer, day) in enumerate(dates)],
+    )
+    risks = dict(values(customer_churn_model(spark, folder), "customer_id", "churn_probability"))
+    assert risks[2] < 0.5
