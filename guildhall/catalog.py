@@ -13,7 +13,7 @@ from guildhall.analytics import customers, fulfilment, products, sketches
 from guildhall.identity import lineage, matching
 from guildhall.learning import categories, churn, completion, recommendations, segments
 from guildhall.marts import delta, favourites, legacy, reports, summaries
-from guildhall.plans import load, nightly, refresh
+from guildhall.plans import erasure, load, nightly, publication, refresh, repairs
 from guildhall.quality import deliveries, preview, profile
 from guildhall.quality import reports as report_audits
 from guildhall.quality import warehouse as warehouse_audits
@@ -52,6 +52,7 @@ AREAS: dict[str, list[Job]] = {
         refresh.report_load_log_history,
         refresh.report_period_restate,
         nightly.nightly_load_and_report,
+        nightly.nightly_load_and_all_reports,
         delta.report_delta,
         delta.report_affected_customers,
         reports.report_quarantine,
@@ -60,6 +61,7 @@ AREAS: dict[str, list[Job]] = {
         summaries.sales_summary_by_month,
         summaries.sales_summary_by_category,
         star.order_star_table,
+        publication.warehouse_catalog_publish,
     ],
     "Explaining legacy marts": [
         legacy.customer_report_refresh_legacy,
@@ -71,6 +73,7 @@ AREAS: dict[str, list[Job]] = {
         deliveries.rejected_source_orders,
         deliveries.load_reconciliation,
         preview.merge_key_conflicts,
+        preview.fact_key_conflicts,
         preview.dimension_change_log,
         preview.source_overlap,
         preview.order_status_transitions,
@@ -83,12 +86,16 @@ AREAS: dict[str, list[Job]] = {
         warehouse_audits.late_fact_loads,
         report_audits.report_reconciliation,
         report_audits.report_drift_audit,
+        report_audits.craftsman_report_drift_audit,
     ],
     "Repairs": [
         cleanup.duplicate_fact_cleanup,
         cleanup.customer_twin_merge,
         cleanup.craftsman_twin_merge,
         cleanup.product_twin_merge,
+        repairs.report_refresh_after_cleanup,
+        repairs.missing_dimension_repair,
+        erasure.customer_data_erasure,
     ],
     "Lineage and identity": [
         lineage.source_customer_crosswalk,

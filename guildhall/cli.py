@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from guildhall.catalog import AREAS, JOBS, Job
-from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
+from guildhall.marts.reports import CUSTOMER_REPORT, REPORTS
 from guildhall.marts.store import ReportMart
 from guildhall.marts.summaries import refresh_summaries
+from guildhall.plans.erasure import erase_customers, inactive_customers
 from guildhall.plans.load import has_unfinished_load, load_summary, load_warehouse, resume_load
 from guildhall.plans.nightly import run_night
+from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import (
     outcome_table,
     rebuild_report,
@@ -26,11 +28,11 @@ from guildhall.plans.refresh import (
     restate_report,
     resume_refresh,
 )
+from guildhall.plans.repairs import clean_and_refresh, repair_and_refresh
 from guildhall.plans.upkeep import register_views, unused_folders
 from guildhall.quality import deliveries, preview
 from guildhall.quality.reports import report_drift
 from guildhall.quality.warehouse import constraint_breaches
-from guildhall.schemas import DIMENSIONS
 from guildhall.session import build_session
 from guildhall.sources.database import SourceDatabase, extract_sources
 from guildhall.sources.delivery import SOURCES, Delivery
@@ -42,13 +44,12 @@ from guildhall.streaming.report import start_report
 from guildhall.streaming.runner import Arrivals
 from guildhall.streaming.staging import start_staging
 from guildhall.streaming.upserts import start_customer_upsert, start_fact_upsert
-from guildhall.warehouse.cleanup import merge_twins, remove_duplicate_facts
 from guildhall.warehouse.store import Warehouse
 
 type Options = argparse.Namespace
 type Action = Callable[[SparkSession, Options], None]
 
-_REPORTS = {report.owner.name: report for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT)}
+_REPORTS = {report.owner.name: report for report in REPORTS}
 _SOURCE_NAMES = [source.name for source in SOURCES]
 _STREAM_NAMES = ["staging", "customers", "facts", "report", "daily-sales", "open-orders"]
 
@@ -74,6 +75,9 @@ _ARGUMENTS = {
     "first": {"help": "the first period, as yyyy-MM"},
     "last": {"help": "the last period, as yyyy-MM"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
+    "target": {"help": "the folder for the files of the published tables"},
+    "--schema": {"default": "dwh", "help": "the catalog schema to publish in"},
+    "--inactive-since": {"type": date.fromisoformat, "required": True},
     "--output": {"help": "store the result in this folder instead of showing its first rows"},
     "--adopt": {"metavar": "FOLDER", "help": "start from the four <table>.parquet in this folder"},
     "--date": {"type": date.fromisoformat, "required": True},
@@ -108,7 +112,7 @@ def _delivery(spark: SparkSession, options: Options) -> Delivery:
     if options.snapshot:
         delivery = LandingZone(spark, options.sources).snapshot(options.snapshot)
     else:
-        delivery = Delivery.from_checked_folder(spark, options.sources)
+        delivery = Delivery.from_folder(spark, options.sources)
     return delivery.only(*(source for source in SOURCES if source.name in options.only))
 
 
@@ -170,6 +174,7 @@ def _check(spark: SparkSession, options: Options) -> None:
     findings = {
         "check_rejected_orders": deliveries.rejected_orders(delivery),
         "check_key_conflicts": preview.key_conflicts(delivery, star.dimensions),
+        "check_order_conflicts": preview.order_conflicts(delivery, star),
         "check_attribute_changes": preview.attribute_changes(delivery, star.dimensions),
         "check_status_transitions": preview.status_transitions(delivery, star),
     }
@@ -213,7 +218,7 @@ def _restate(spark: SparkSession, options: Options) -> None:
 
 @_command("nightly", *_LOAD_ARGUMENTS, "--reports", "--exact")
 def _nightly(spark: SparkSession, options: Options) -> None:
-    """Load a delivery, then refresh the report marts."""
+    """Load a delivery, then refresh the report marts and the sales summaries."""
     outcomes = run_night(
         _delivery(spark, options),
         _warehouse(spark, options),
@@ -234,18 +239,19 @@ def _resume(spark: SparkSession, options: Options) -> None:
         resume_refresh(mart)
 
 
-@_command("audit", "warehouse")
+@_command("audit", "warehouse", "--reports")
 def _audit(spark: SparkSession, options: Options) -> None:
-    """Store audit_* tables, and fail if an id repeats or the customer report differs from a rebuild."""
+    """Store audit_* tables, and fail if an id repeats or a report differs from a rebuild."""
     folder, star = options.warehouse, _settled_warehouse(spark, options).star()
-    mart = ReportMart(spark, folder, CUSTOMER_REPORT)
     breaches = publish(constraint_breaches(star), "audit_constraints", folder).where(F.col("violations") > 0)
-    drifted_rows = publish(report_drift(mart.rows(), star), "audit_report_drift", folder).count()
     breaches.show(50)
-    if not breaches.where(F.col("rule") == "duplicate_id").isEmpty():
-        raise SystemExit("a surrogate id repeats")
-    if drifted_rows:
-        raise SystemExit(f"{drifted_rows} rows of the customer report differ from a rebuild")
+    faults = [] if breaches.where(F.col("rule") == "duplicate_id").isEmpty() else ["a surrogate id repeats"]
+    for mart in _marts(spark, options):
+        drift = report_drift(mart.report, mart.rows(), star)
+        if drifted_rows := publish(drift, f"audit_{mart.report.name}_drift", folder).count():
+            faults.append(f"{drifted_rows} rows of the {mart.report.owner.name} report differ from a rebuild")
+    if faults:
+        raise SystemExit("; ".join(faults))
 
 
 @_command("summarise", "warehouse")
@@ -254,13 +260,32 @@ def _summarise(spark: SparkSession, options: Options) -> None:
     refresh_summaries(_settled_warehouse(spark, options).star(), options.warehouse)
 
 
-@_command("deduplicate", "warehouse", "--load-time")
+@_command("deduplicate", "warehouse", "--load-time", "--reports")
 def _deduplicate(spark: SparkSession, options: Options) -> None:
-    """Merge twin dimension rows, then remove duplicate facts, keeping a record of both."""
+    """Merge twin dimension rows and remove duplicate facts, keeping a record, then refresh the marts."""
+    clean_and_refresh(_settled_warehouse(spark, options), _marts(spark, options), options.load_time)
+
+
+@_command("repair", "warehouse", "--load-time", "--reports")
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Add placeholders for the deleted dimension rows that facts point to, then refresh the marts."""
+    repair_and_refresh(_settled_warehouse(spark, options), _marts(spark, options), options.load_time)
+
+
+@_command("erase", "warehouse", "--inactive-since")
+def _erase(spark: SparkSession, options: Options) -> None:
+    """Erase the personal data of inactive customers from their dimension and the customer mart."""
     warehouse = _settled_warehouse(spark, options)
-    for dimension in DIMENSIONS:
-        merge_twins(warehouse, dimension, options.load_time)
-    remove_duplicate_facts(warehouse, options.load_time)
+    mart = ReportMart(spark, warehouse.folder, CUSTOMER_REPORT)
+    erase_customers(warehouse, mart, inactive_customers(warehouse, options.inactive_since))
+
+
+@_command("publish", "warehouse", "target", "--schema", "--reports")
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Publish the warehouse, its marts and the sales summaries as tables of Spark's catalog."""
+    star, publisher = _settled_warehouse(spark, options).star(), Publisher(spark, options.schema, options.target)
+    publisher.publish_warehouse(star)
+    publisher.publish_reports(_marts(spark, options))
 
 
 def _start_stream(name: str, arrivals: Arrivals, warehouse: Warehouse) -> StreamingQuery:

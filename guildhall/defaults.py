@@ -14,4 +14,5 @@ WATERMARK = date(2024, 12, 1)
 REFRESH_DATES = (date(2024, 7, 1), WATERMARK, RUN_DATE, date(2025, 1, 2))
 SOURCES_COMPLETE_SINCE = date(2024, 9, 1)
 TRAINING_CUTOFF = date(2024, 7, 1)
+INACTIVE_SINCE = date(2023, 1, 1)
 CHURN_CUTOFF = date(2024, 9, 1)

@@ -1,19 +1,24 @@
-"""The whole night: load the warehouse, then refresh the reports from what the load changed."""
+"""The whole night: load the warehouse, then bring the reports up to date with what the load changed."""
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.defaults import LOAD_TIME
+from guildhall.functions.money import total
 from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, for_readers
 from guildhall.marts.store import ReportMart
+from guildhall.marts.summaries import BY_CATEGORY, BY_MONTH, refresh_summaries
+from guildhall.operators.frames import union_all
 from guildhall.plans.load import load_warehouse
-from guildhall.plans.refresh import RefreshOutcome, rebuild_report, refresh_report
+from guildhall.plans.refresh import RefreshOutcome, open_marts, refresh_marts
 from guildhall.schemas import CUSTOMER_COLUMNS
 from guildhall.session import concurrently
 from guildhall.sources.delivery import Delivery
+from guildhall.storage.table import Table
 from guildhall.warehouse.store import Warehouse
 
 
@@ -25,29 +30,61 @@ def run_night(
     only_changed: bool = False,
     strict: bool = False,
     exact: bool = False,
+    summaries: bool = True,
 ) -> list[RefreshOutcome]:
-    """Load a delivery and refresh the marts. After a failure, call it again with the same time.
+    """Load a delivery, then refresh the marts and the sales ``summaries`` from one state of the warehouse.
 
-    The refreshes read this load even if a logged watermark lies at or beyond its stamp. The options
-    are those of ``load_warehouse`` and ``refresh_report``.
+    After a failure, call it again with the same time. The other options are those of
+    ``load_warehouse`` and ``refresh_report``.
     """
     load_warehouse(delivery, warehouse, load_time, only_changed, strict)
     star = warehouse.star()
-    refreshes = (partial(refresh_report, mart, star, load_time.date(), load_time, exact) for mart in marts)
-    return concurrently(warehouse.spark, refreshes)
+    steps = [partial(refresh_marts, marts, star, load_time, exact)]
+    if summaries:
+        steps.append(partial(refresh_summaries, star, warehouse.folder))
+    return concurrently(warehouse.spark, steps)[0]
 
 
 def nightly_load_and_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run a whole night on a trial of the warehouse, and return the refreshed customer report.
+    """Load a trial of the warehouse, refresh its customer report, and return that.
 
     A missing mart is first built from the stored tables, as yesterday would have left it. After the
     load only the customer months that it touched are recomputed, yet the result equals a rebuild.
     """
     warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
-    mart = ReportMart(spark, warehouse.folder, CUSTOMER_REPORT)
-    if not mart.cells.exists:
-        rebuild_report(mart, warehouse.star(), load_time.date())
-    run_night(Delivery.from_folder(spark, data_dir), warehouse, [mart], load_time)
+    (mart,) = open_marts(warehouse, load_time.date(), [CUSTOMER_REPORT])
+    run_night(Delivery.from_folder(spark, data_dir), warehouse, [mart], load_time, summaries=False)
     return for_readers(mart.rows().select(*CUSTOMER_COLUMNS, "report_period", *KEY_FIGURES))
+
+
+def nightly_load_and_all_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load a trial of the warehouse, refresh both marts and both summaries, and total each by month.
+
+    The totals are read from the four stored reports, so one that was left behind stands out.
+    ``money`` is the sales in a summary, and the owners' share of them in a mart. Reports that
+    ``output_dir`` lacks are first built from the stored tables, as yesterday would have left them.
+    """
+    warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
+    by_month, by_category = (f"{warehouse.folder}/{name}" for name in (BY_MONTH, BY_CATEGORY))
+    preparations = [partial(open_marts, warehouse, load_time.date())]
+    if not Table.open(spark, by_month):
+        preparations.append(partial(refresh_summaries, warehouse.star(), warehouse.folder))
+    marts = concurrently(spark, preparations)[0]
+    run_night(Delivery.from_folder(spark, data_dir), warehouse, marts, load_time)
+
+    reports = {
+        "month": Table.open(spark, by_month).read(),
+        "category": Table.open(spark, by_category).read().where("level = 'type'"),
+        **{mart.report.owner.name: mart.rows().withColumnRenamed(mart.report.money, "sales") for mart in marts},
+    }
+    groups = union_all((rows.withColumn("report", F.lit(name)) for name, rows in reports.items()), fill_missing=True)
+    return groups.groupBy("report", "report_period").agg(
+        F.count("*").alias("row_count"),
+        F.sum("count_order").alias("count_order"),
+        F.sum("count_order_done").alias("count_order_done"),
+        total("sales").alias("money"),
+    )

@@ -3,11 +3,18 @@
 Ids that a job is free to choose are null here, or left out.
 """
 
-from guildhall.marts.sql import CUSTOMER_MART, EARLIER_ORDERS, WATERMARK, customer_mart_of, report_of
-from guildhall.schemas import DIMENSION_KEYS, DIMENSIONS, ENTITIES
+from guildhall.marts.sql import (
+    CUSTOMER_MART,
+    EARLIER_ORDERS,
+    SALES,
+    WATERMARK,
+    craftsman_mart_of,
+    customer_mart_of,
+)
+from guildhall.schemas import DIMENSION_KEYS, DIMENSIONS, ENTITIES, Entity
 from guildhall.sources.sql import JOINED_ORDERS, STAGED_COLUMNS, UNIFY_SOURCES
 from guildhall.warehouse.sql import (
-    DATED_ORDERS,
+    FACT_KEY,
     LATEST_VERSION_FIRST,
     LOADED,
     ORDERS,
@@ -104,7 +111,7 @@ def _with_actions(now: str, before: str, owner: str) -> str:
 REFRESHED_CUSTOMER_MART = _with_actions(CUSTOMER_MART, customer_mart_of(EARLIER_ORDERS), "customer")
 
 CRAFTSMAN_REPORT_REFRESH = _with_actions(
-    f"SELECT * EXCLUDE (top_master, load_dttm) FROM ({report_of(DATED_ORDERS, 'craftsman')})",
+    f"SELECT * EXCLUDE (load_dttm) FROM ({craftsman_mart_of(ORDERS)})",
     EARLIER_ORDERS,
     "craftsman",
 )
@@ -185,3 +192,117 @@ log0 AS (SELECT NULL::DATE AS watermark_logged WHERE false),
 {", ".join(_logged_run(n, day) for n, day in enumerate(_RUN_DATES, start=1))}
 FROM log{len(_RUN_DATES)}
 """
+
+
+_MARTS_OF = {"customer": customer_mart_of, "craftsman": craftsman_mart_of}
+_MART_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{owner}', report_period, count(*), sum(count_order)::BIGINT, sum(count_order_done)::BIGINT,
+           coalesce(sum({owner}_money), 0)::DECIMAL(22, 2)
+    FROM ({mart_of("FROM dated")}) GROUP BY report_period
+    """
+    for owner, mart_of in _MARTS_OF.items()
+)
+
+NIGHTLY_TOTALS = f"""
+{_with_loaded()},
+dated AS MATERIALIZED (FROM ({orders_of("new_order", "new")}) WHERE report_period IS NOT NULL)
+SELECT 'month' AS report, report_period, 1::BIGINT AS row_count, count(*) AS count_order,
+       count(*) FILTER (order_status = 'done') AS count_order_done, {SALES} AS money
+FROM dated GROUP BY report_period
+UNION ALL
+SELECT 'category', report_period, count(DISTINCT [product_type]), count(*), NULL, {SALES}
+FROM dated GROUP BY report_period
+UNION ALL {_MART_TOTALS}
+"""
+
+
+def _without_twins(d: Entity) -> str:
+    keyless = " OR ".join(f"{name} IS NULL" for name in d.key)
+    return f"""
+    map_{d.name} AS (
+        SELECT *, if({keyless}, {d.id}, min({d.id}) OVER (PARTITION BY {", ".join(d.key)})) AS kept_id
+        FROM {d.table}
+    ), clean_{d.name} AS (
+        SELECT DISTINCT ON (kept_id) * EXCLUDE (kept_id) REPLACE (kept_id AS {d.id})
+        FROM map_{d.name} m ORDER BY load_dttm DESC, m.{d.id} DESC
+    )"""
+
+
+MARTS_AFTER_CLEANUP = f"""
+WITH {", ".join(map(_without_twins, DIMENSIONS))}, repointed AS (
+    SELECT f.* REPLACE ({", ".join(f"map_{d.name}.kept_id AS {d.id}" for d in DIMENSIONS)})
+    FROM f_order f {" ".join(f"JOIN map_{d.name} ON f.{d.id} = map_{d.name}.{d.id}" for d in DIMENSIONS)}
+), clean_order AS (
+    FROM repointed
+    QUALIFY order_created_date IS NULL
+         OR row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY {LATEST_VERSION_FIRST}) = 1
+)
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{owner}' AS mart, {owner}_id AS person_id, report_period, {owner}_address AS person_address,
+           count_order, count_order_done, {owner}_money AS money, top_product_category
+    FROM ({mart_of(orders_of("clean_order", "clean"))})
+    """
+    for owner, mart_of in _MARTS_OF.items()
+)
+
+_WITH_PLACEHOLDERS = ", ".join(
+    f"""full_{d.name} AS (
+        FROM {d.table} UNION ALL BY NAME
+        SELECT DISTINCT {d.id}, {LOADED} AS load_dttm FROM f_order ANTI JOIN {d.table} USING ({d.id})
+    )"""
+    for d in DIMENSIONS
+)
+
+MARTS_WITH_PLACEHOLDERS = f"WITH {_WITH_PLACEHOLDERS}, orders AS ({orders_of(prefix='full')})" + " UNION ALL ".join(
+    f"""
+    SELECT '{owner}' AS mart, {owner}_id AS person_id, report_period, count_order, recovered_orders,
+           {owner}_money AS money
+    FROM ({mart_of("FROM orders")}) JOIN (
+        SELECT {owner}_id, report_period,
+               count(*) FILTER (order_id NOT IN (SELECT order_id FROM ({ORDERS}))) AS recovered_orders
+        FROM orders GROUP BY ALL
+    ) USING ({owner}_id, report_period)
+    """
+    for owner, mart_of in _MARTS_OF.items()
+)
+
+
+def _erased(column: str, stand_in: str = "'erased-' || customer_id") -> str:
+    return f"if(erased AND {column} IS NOT NULL, {stand_in}, {column}) AS {column}"
+
+
+ERASED_CUSTOMER_ROWS = f"""
+SELECT table_name, customer_id, report_period, {_erased("customer_name")}, {_erased("customer_address")},
+       {_erased("customer_birthday", "DATE '1900-01-01'")}, {_erased("customer_email")}, count_order, erased
+FROM (
+    SELECT 'd_customer' AS table_name, * FROM d_customer
+    UNION ALL BY NAME SELECT 'customer_report_datamart' AS table_name, * FROM ({CUSTOMER_MART})
+) JOIN (
+    SELECT customer_id, coalesce(max(order_created_date), c.load_dttm::DATE) < DATE '2023-01-01' AS erased
+    FROM d_customer c LEFT JOIN f_order USING (customer_id) GROUP BY customer_id, c.load_dttm
+) USING (customer_id)
+"""
+
+
+def _published_counts(number: int, facts: str) -> list[str]:
+    dated = f"FROM ({orders_of(f'({facts})')}) WHERE report_period IS NOT NULL"
+    given = {"f_order": facts} | {d.table: f"FROM {d.table}" for d in DIMENSIONS}
+    reports = {f"{owner}_report_datamart": mart_of(dated) for owner, mart_of in _MARTS_OF.items()} | {
+        "sales_summary_by_month": f"SELECT count(*) AS count_order {dated} GROUP BY report_period",
+        "sales_summary_by_category": f"SELECT count(*) AS count_order {dated} GROUP BY report_period, product_type",
+    }
+    return [
+        f"""
+        SELECT {number} AS publication, '{name}' AS table_name, count(*) AS row_count,
+               {"NULL" if name in given else "coalesce(sum(count_order), 0)"}::BIGINT AS count_order
+        FROM ({rows})
+        """
+        for name, rows in (given | reports).items()
+    ]
+
+
+PUBLISHED_COUNTS = " UNION ALL ".join(
+    _published_counts(1, f"FROM f_order WHERE load_dttm <= {WATERMARK}") + _published_counts(2, "FROM f_order")
+)

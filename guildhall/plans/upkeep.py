@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
+from guildhall.marts.reports import REPORTS
 from guildhall.marts.store import ReportMart
 from guildhall.storage.files import Folder
 from guildhall.storage.table import Table
@@ -20,7 +20,7 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     A mart gives two views: the report under its own name, and ``<name>_quarantine``.
     """
     views = {name: table.read() for name, table in stored_tables(spark, folder).items()}
-    for report in (CUSTOMER_REPORT, CRAFTSMAN_REPORT):
+    for report in REPORTS:
         if report.name in views:
             mart = ReportMart(spark, folder, report)
             views |= {report.name: mart.rows(), f"{report.name}_quarantine": mart.quarantine()}

@@ -17,16 +17,19 @@ from guildhall.functions.dates import date_literal
 from guildhall.operators.constraints import ConstraintError
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.schemas import DIMENSION_KEYS, DIMENSIONS, FACT, STATUSES, Entity
+from guildhall.operators.prefilter import sift
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSION_KEYS, DIMENSIONS, FACT, PRODUCT, STATUSES, Entity
 from guildhall.sources.delivery import Delivery, Source
-from guildhall.sources.staging import delivered_orders, per_source, source_orders
-from guildhall.warehouse.facts import delivered_facts, resolve_ids
+from guildhall.sources.staging import delivered_orders, per_source, source_orders, staged_orders
+from guildhall.storage.scratch import materialize
+from guildhall.warehouse.facts import delivered_facts, order_version, resolve_ids
 from guildhall.warehouse.star import Star, read_dimensions
 
 # A dimension's key and attribute columns fill these slots in order; the rest are null.
 _KEY_SLOTS = {"key_name": "string", "key_detail": "string", "key_price": "decimal(12, 2)"}
 _ATTRIBUTE_SLOTS = {"text_attribute": "string", "date_attribute": "date"}
 _MEMBER = ["table_name", *_KEY_SLOTS]
+_ORDER_IDENTITY = [*CUSTOMER.key, *CRAFTSMAN.key, *PRODUCT.key, "order_created_date"]
 _MEMBER_COLUMNS = [name for dimension in DIMENSIONS for name in dimension.columns]
 
 
@@ -68,16 +71,43 @@ def key_conflicts(delivery: Delivery, dimensions: Mapping[Entity, DataFrame]) ->
     """The natural keys delivered in several variants, and what a plain SQL MERGE would make of each."""
     members = _Members()
     variants = members.of_orders(delivered_orders(delivery, _MEMBER_COLUMNS)).distinct()
-    effect = F.when(F.col("stored_rows") > 0, "merge_error").otherwise("duplicate_insert")
     return (
         variants.unionByName(members.stored(dimensions), allowMissingColumns=True)
         .groupBy(*_MEMBER)
         .agg(F.count_if(F.isnull("row_id")).alias("variants"), F.count("row_id").alias("stored_rows"))
         .where(F.col("variants") > 1)
-        .withColumn("effect", effect)
+        .withColumn("effect", _strict_merge_effect("stored_rows"))
     )
 
 
+def order_conflicts(delivery: Delivery, star: Star) -> DataFrame:
+    """The orders, by natural keys and creation date, that are staged more than once."""
+    variants = (
+        staged_orders(delivery)
+        .where(none_null(_ORDER_IDENTITY))
+        .select(*_ORDER_IDENTITY, "order_id", order_version().alias("version"))
+    )
+    repeated = variants.groupBy(*_ORDER_IDENTITY).agg(
+        F.count("*").alias("staged_rows"),
+        F.count_distinct("order_id").alias("source_order_ids"),
+        F.count_distinct("version").alias("versions"),
+    )
+    repeated = materialize(repeated.where(F.col("staged_rows") > 1))
+
+    # The texts of the keys are joined only to the facts that could be among the repeated orders.
+    customers = sift(star.dimensions[CUSTOMER], repeated, CUSTOMER.key)
+    products = sift(star.dimensions[PRODUCT], repeated, PRODUCT.key)
+    facts = sift(sift(star.facts, customers, [CUSTOMER.id]), products, [PRODUCT.id])
+    orders = star.focused_on(sift(facts, repeated, ["order_created_date"])).orders(*DIMENSION_KEYS)
+    stored = orders.groupBy(*_ORDER_IDENTITY).agg(F.count("*").alias("stored_facts"))
+    counted = repeated.join(stored, _ORDER_IDENTITY, "left").fillna({"stored_facts": 0})
+    return counted.withColumn("effect", _strict_merge_effect("stored_facts"))
+
+
+def _strict_merge_effect(stored: str) -> Column:
+    return F.when(F.col(stored) > 0, "merge_error").otherwise("duplicate_insert")
+
+
 def require_unambiguous(delivery: Delivery, star: Star) -> None:
     """Fail if the delivery has more than one variant of a stored dimension row or fact."""
     if conflicts := key_conflicts(delivery, star.dimensions).where(F.col("stored_rows") > 0).count():
@@ -161,12 +191,12 @@ def vanished_orders(delivery: Delivery, star: Star, since: date) -> DataFrame:
     Orders are recognised by their three natural keys and their creation date. Those with an
     incomplete key cannot be, and are left out.
     """
-    identity = [*DIMENSION_KEYS, "order_created_date"]
     recent = F.col("order_created_date") >= date_literal(since)
     recent_months = F.col("report_period") >= f"{since:%Y-%m}"
-    delivered = delivered_orders(delivery, identity).where(recent).distinct()
-    stored = star.where(recent_months & recent).orders(*DIMENSION_KEYS).where(none_null(identity))
-    vanished = look_up(stored, Lookup(delivered, identity, "left_anti"), spread=[FACT.id], costly=True)
+    delivered = delivered_orders(delivery, _ORDER_IDENTITY).where(recent).distinct()
+    stored = star.where(recent_months & recent).orders(*DIMENSION_KEYS).where(none_null(_ORDER_IDENTITY))
+    undelivered = Lookup(delivered, _ORDER_IDENTITY, "left_anti")
+    vanished = look_up(stored, undelivered, spread=[FACT.id], costly=True)
     return vanished.select(
         "order_id", "customer_id", "order_created_date", "order_status", "product_price"
     )
@@ -181,6 +211,15 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(Delivery.from_folder(spark, data_dir), read_dimensions(spark, data_dir))
 
 
+def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders that the sources deliver more than once, whether or not their parties are stored.
+
+    ``versions`` counts their distinct completion dates and statuses, of which the load takes the
+    greatest. ``effect`` is what a strict merge would do: fail on a stored fact, or insert copies.
+    """
+    return order_conflicts(Delivery.from_folder(spark, data_dir), Star.read(spark, data_dir))
+
+
 def dimension_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the dimension values that the next load will overwrite, with their replacements.
 

@@ -1,14 +1,23 @@
-"""Audits of the stored customer report against the warehouse."""
+"""Audits of the stored reports against the warehouse."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.defaults import RUN_DATE, WATERMARK
-from guildhall.functions.columns import all_of
-from guildhall.functions.money import amount, total
-from guildhall.marts.reports import CUSTOMER_REPORT, KEY_FIGURES, customer_report, for_readers, is_sound
+from guildhall.functions.columns import labels_where
+from guildhall.functions.money import amount, narrowed, total
+from guildhall.marts.reports import (
+    CRAFTSMAN_REPORT,
+    CUSTOMER_REPORT,
+    KEY_FIGURES,
+    MONEY_DIGITS,
+    Report,
+    customer_report,
+    is_sound,
+)
 from guildhall.marts.store import ReportMart
 from guildhall.operators.frames import union_all
 from guildhall.plans.refresh import rebuild_report
@@ -51,32 +60,38 @@ def reconcile_report(mart: ReportMart, star: Star) -> DataFrame:
     )
 
 
-def report_drift(stored: DataFrame, star: Star) -> DataFrame:
-    """The rows in which a stored customer report differs from a rebuild, with both sides' figures.
+def report_drift(report: Report, stored: DataFrame, star: Star, measures: Sequence[str] = ()) -> DataFrame:
+    """The rows in which a stored report differs from a rebuild, in some measures or else in any.
 
-    A row is 'missing', 'outdated', or 'surplus' if a rebuild would no longer have it.
+    The ``drift`` is 'missing', 'outdated', or 'surplus' if a rebuild would no longer have the row.
+    An outdated row has its ``changed_columns``, and every row both sides' figures.
     """
-    cell = CUSTOMER_REPORT.cell
-
-    def side(prefix: str, rows: DataFrame) -> DataFrame:
-        figures = for_readers(rows.select(*cell, *KEY_FIGURES))
-        return figures.withColumnsRenamed({name: f"{prefix}_{name}" for name in KEY_FIGURES})
-
-    fresh = customer_report(star).where(is_sound())
-    pairs = [(f"stored_{name}", f"fresh_{name}") for name in KEY_FIGURES]
-    drift = (
-        F.when(F.isnull("stored_count_order"), "missing")
-        .when(F.isnull("fresh_count_order"), "surplus")
-        .otherwise("outdated")
-    )
+    measures = measures or report.measures
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*report.cell, F.struct(*measures).alias(name))
+
+    old, new = F.col("stored"), F.col("fresh")
+    drift = F.when(old.isNull(), "missing").when(new.isNull(), "surplus").otherwise("outdated")
+    changed = labels_where({name: ~F.equal_null(old[name], new[name]) for name in sorted(measures)})
     return (
         side("stored", stored)
-        .join(side("fresh", fresh), cell, "full")
-        .where(~all_of(F.equal_null(*pair) for pair in pairs))
-        .select(*cell, drift.alias("drift"), *(name for pair in pairs for name in pair))
+        .join(side("fresh", report.build(star).where(is_sound())), report.cell, "full")
+        .where(~F.equal_null(old, new))
+        .select(
+            *report.cell,
+            drift.alias("drift"),
+            F.when(drift == "outdated", F.concat_ws(",", changed)).alias("changed_columns"),
+            *(F.col(state)[name].alias(f"{state}_{name}") for name in measures for state in ("stored", "fresh")),
+        )
     )
 
 
+def _with_readers_money(drift: DataFrame, report: Report) -> DataFrame:
+    names = (f"stored_{report.money}", f"fresh_{report.money}")
+    return drift.withColumns({name: narrowed(name, MONEY_DIGITS) for name in names})
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove per month that every fact is reported, quarantined or orphaned, and the money adds up.
 
@@ -97,6 +112,20 @@ def report_drift_audit(spark: SparkSession, data_dir: str, watermark: date = WAT
     after a refresh the list is empty.
     """
     star, mart = Star.read(spark, data_dir), ReportMart(spark, data_dir, CUSTOMER_REPORT)
-    if mart.cells.exists:
-        return report_drift(mart.rows(), star)
-    return report_drift(customer_report(star.facts_until(watermark)).where(is_sound()), star)
+    stored = mart.rows() if mart.cells.exists else customer_report(star.facts_until(watermark)).where(is_sound())
+    drift = report_drift(CUSTOMER_REPORT, stored, star, KEY_FIGURES)
+    return _with_readers_money(drift, CUSTOMER_REPORT).drop("changed_columns")
+
+
+def craftsman_report_drift_audit(spark: SparkSession, data_dir: str, watermark: date = WATERMARK) -> DataFrame:
+    """List the craftsman report's rows that a rebuild would add or change, with the measures that differ.
+
+    The folder's craftsman mart is audited or, if it has none, one newly written as of the watermark.
+    """
+    star, mart = Star.read(spark, data_dir), ReportMart(spark, data_dir, CRAFTSMAN_REPORT)
+    if not mart.cells.exists:
+        mart = ReportMart.trial(spark, CRAFTSMAN_REPORT)
+        rebuild_report(mart, star, watermark, as_of=watermark)
+    drift = _with_readers_money(report_drift(CRAFTSMAN_REPORT, mart.rows(), star), CRAFTSMAN_REPORT)
+    shown = (f"{state}_{name}" for name in ("count_order", "craftsman_money") for state in ("stored", "fresh"))
+    return drift.select(*CRAFTSMAN_REPORT.cell, "drift", "changed_columns", *shown)

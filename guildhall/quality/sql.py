@@ -2,7 +2,8 @@
 
 from pyspark.sql.types import StructField
 
-from guildhall.marts.sql import CUSTOMER_MART, EARLIER_ORDERS, customer_mart_of
+from guildhall.marts.reports import CRAFTSMAN_REPORT
+from guildhall.marts.sql import CUSTOMER_MART, EARLIER_ORDERS, craftsman_mart_of, customer_mart_of
 from guildhall.schemas import DATE, DIMENSION_KEYS, DIMENSIONS, ENTITIES, FACT, TEXT, Entity
 from guildhall.sources.delivery import SOURCE_TABLES
 from guildhall.sources.sql import JOINED_ORDERS, STAGED_COLUMNS
@@ -110,6 +111,23 @@ MERGE_KEY_CONFLICTS = WITH_STAGED + " UNION ALL ".join(
     for d in DIMENSIONS
 )
 
+_ORDER_IDENTITY = """
+customer_name, customer_email, craftsman_name, craftsman_email, product_name, product_description,
+product_price, order_created_date
+"""
+
+FACT_KEY_CONFLICTS = f"""
+{WITH_STAGED}, repeated AS (
+    SELECT {_ORDER_IDENTITY}, count(*) AS staged_rows, count(DISTINCT order_id) AS source_order_ids,
+           count(DISTINCT (order_completion_date, order_status)) AS versions
+    FROM staged WHERE NOT {_any_null((*DIMENSION_KEYS, "order_created_date"))}
+    GROUP BY ALL HAVING staged_rows > 1
+)
+SELECT repeated.*, count(order_id) AS stored_facts,
+       if(count(order_id) > 0, 'merge_error', 'duplicate_insert') AS effect
+FROM repeated LEFT JOIN ({ORDERS}) USING ({_ORDER_IDENTITY}) GROUP BY ALL
+"""
+
 DIMENSION_CHANGE_LOG = WITH_STAGED + " UNION ALL ".join(
     f"""
     SELECT '{d.table}' AS table_name, {d.id} AS row_id, '{name}' AS column_name,
@@ -248,6 +266,20 @@ WHERE (s.count_order, s.count_order_done, s.customer_money)
       IS DISTINCT FROM (f.count_order, f.count_order_done, f.customer_money)
 """
 
+_CHANGED_MEASURES = ", ".join(
+    f"if(s.{name} IS DISTINCT FROM f.{name}, '{name}', NULL)" for name in sorted(CRAFTSMAN_REPORT.measures)
+)
+
+CRAFTSMAN_REPORT_DRIFT = f"""
+SELECT craftsman_id, report_period, if(s.count_order IS NULL, 'missing', 'outdated') AS drift,
+       if(drift = 'outdated', concat_ws(',', {_CHANGED_MEASURES}), NULL) AS changed_columns,
+       s.count_order AS stored_count_order, f.count_order AS fresh_count_order,
+       s.craftsman_money AS stored_craftsman_money, f.craftsman_money AS fresh_craftsman_money
+FROM ({craftsman_mart_of(ORDERS)}) f
+LEFT JOIN ({craftsman_mart_of(EARLIER_ORDERS)}) s USING (craftsman_id, report_period)
+WHERE changed_columns IS DISTINCT FROM ''
+"""
+
 ORPHANED_FACTS = f"""
 SELECT order_id, {FACT_KEY}, order_status, product_price,
        concat_ws(',',

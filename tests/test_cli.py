@@ -61,7 +61,9 @@ def test_the_audit_fails_until_the_report_is_current(spark, stored, tmp_path):
     with pytest.raises(SystemExit, match="1 rows of the customer report differ"):
         main(["audit", warehouse])
     main(["refresh", warehouse, "--date", "2024-02-01", "--reports", "customer"])
-    main(["audit", warehouse])
+    main(["audit", warehouse, "--reports", "customer"])
+    with pytest.raises(SystemExit, match="^1 rows of the craftsman report differ"):
+        main(["audit", warehouse])
 
 
 def test_two_nights(spark, tmp_path, capsys):

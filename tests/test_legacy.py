@@ -3,15 +3,27 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from statistics import median
 
 import pytest
 
 from guildhall.functions.dates import midnight
 from guildhall.marts.legacy import customer_report_refresh_legacy
+from guildhall.marts.reports import STATUS_COUNTS
+from guildhall.schemas import CUSTOMER, STATUSES
 from guildhall.warehouse.sql import DATED_ORDERS
 from tests.support import assert_same_rows, craftsman, customer, duck, fact, product, values, write_tables
 
 FIGURES = ("top_product_category", "count_order", "customer_money", "platform_money")
+OTHER_COLUMNS = (
+    *FIGURES[1:],
+    "avg_price_order",
+    "median_time_order_completed",
+    "top_master",
+    *STATUS_COUNTS,
+    "load_dttm",
+    *CUSTOMER.columns,
+)
 
 
 def test_a_tie_doubles_a_row_and_the_doubled_row_doubles_the_next_inflation(spark, tmp_path):
@@ -38,10 +50,24 @@ def test_a_tie_doubles_a_row_and_the_doubled_row_doubles_the_next_inflation(spar
 
 
 def _figures(orders: list[dict]) -> tuple:
+    """The values of ``OTHER_COLUMNS`` for some orders of one cell."""
     prices = [order["product_price"] for order in orders if order["product_price"] is not None]
-    parts = ((Decimal("0.9"), Decimal("0.01")), (Decimal("0.1"), Decimal(1)))
-    money = ((sum(prices) * rate).quantize(unit, ROUND_HALF_UP) if prices else None for rate, unit in parts)
-    return len(orders), *money
+    days = [order["days"] for order in orders if order["days"] is not None]
+    cent = Decimal("0.01")
+    parts = ((9, 10, cent), (1, 10, Decimal(1)), (1, len(prices), cent))
+    money = ((sum(prices) * part / whole).quantize(unit, ROUND_HALF_UP) if prices else None for part, whole, unit in parts)
+    statuses = Counter(order["order_status"] for order in orders)
+    masters = Counter((order["craftsman_id"], order["craftsman_name"] or "") for order in orders)
+    return (
+        len(orders),
+        *money,
+        Decimal(median(days)) if days else None,
+        min(masters, key=lambda master: (-masters[master], master))[1],
+        *(statuses[status] for status in STATUSES),
+        len(orders) - statuses["done"] - statuses[None],
+        max(order["dimension_stamp"] for order in orders),
+        *(orders[0][name] for name in CUSTOMER.columns),
+    )
 
 
 def _simulate(orders: list[dict], run_dates: list[date]) -> list[tuple]:
@@ -75,4 +101,5 @@ def test_the_replay_equals_the_simulation(request, session, hostile_dir):
     relation = duck(hostile_dir).sql(DATED_ORDERS)
     orders = [dict(zip(relation.columns, row)) for row in relation.fetchall()]
     mart = customer_report_refresh_legacy(spark, hostile_dir, run_dates)
-    assert_same_rows(values(mart, "customer_id", "report_period", *FIGURES), _simulate(orders, run_dates))
+    replayed = values(mart, "customer_id", "report_period", "top_product_category", *OTHER_COLUMNS)
+    assert_same_rows(replayed, _simulate(orders, run_dates))

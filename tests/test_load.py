@@ -5,12 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from guildhall.operators.constraints import ConstraintError
-from guildhall.plans.load import load_facts, load_warehouse, rejects_table, resume_load, staging_table
+from guildhall.plans.load import load_facts, load_warehouse, rejects_table, resume_load, staging_table, warehouse_load
+from guildhall.quality.preview import fact_key_conflicts
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, ENTITIES, FACT
 from guildhall.sources.delivery import SRC1, Delivery
-from guildhall.warehouse.cleanup import remove_duplicate_facts, removed_facts
+from guildhall.warehouse.cleanup import duplicate_fact_cleanup, remove_duplicate_facts, removed_facts
+from guildhall.warehouse.dimensions import customer_dimension_upsert
 from guildhall.warehouse.store import Warehouse
-from tests.support import OLD, craftsman, customer, fact, order, product, values, write_tables
+from tests.support import OLD, add_file, craftsman, customer, fact, order, product, values, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 3), datetime(2025, 1, 7, 3)
 
@@ -94,7 +96,7 @@ def test_a_renamed_source_column_stops_the_load_instead_of_blanking_stored_value
     delivery, warehouse = prepare([order(1)])
     drifted = delivery[SRC1.orders].withColumnRenamed("customer_address", "address")
     drifted.write.parquet(str(tmp_path / "drifted" / f"{SRC1.orders}.parquet"))
-    checked = Delivery.from_checked_folder(spark, str(tmp_path / "drifted")).only(SRC1)
+    checked = Delivery.from_folder(spark, str(tmp_path / "drifted")).only(SRC1)
     with pytest.raises(ConstraintError, match="customer_address"):
         load_warehouse(checked, warehouse, MONDAY)
     assert values(warehouse[CUSTOMER].read(), "customer_address") == [("1 Test Street",)]
@@ -108,3 +110,48 @@ def test_removed_duplicates_are_kept_aside_and_their_ids_stay_used(prepare):
     assert kept == [(11, date(2024, 1, 12), MONDAY), (12, None, OLD)]
     assert values(removed_facts(warehouse).read(), "order_id", "kept_id") == [(10, 11), (99, 11)]
     assert warehouse[FACT].last_id == 99
+
+
+def test_a_dangling_id_stays_unused_when_the_facts_were_adopted_first(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "in", f_order=[fact(10, customer_id=900)], src1_orders_wide=[order(1, customer_name="new")]
+    )
+    output = str(tmp_path / "out")
+    duplicate_fact_cleanup(spark, folder, output)
+    warehouse_load(spark, folder, output)
+    assert values(Warehouse(spark, output)[CUSTOMER].read(), "customer_id > 900") == [(True,)]
+
+
+def test_other_orders_under_a_used_load_time_are_refused(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "in", src1_orders_wide=[order(1)]), str(tmp_path / "out")
+    warehouse_load(spark, folder, output, MONDAY)
+    add_file(folder, SRC1.orders, [order(2, "2024-02-02")])
+    with pytest.raises(ValueError, match="later load time"):
+        warehouse_load(spark, folder, output, MONDAY)
+    assert warehouse_load(spark, folder, output, TUESDAY).count() == 2
+
+
+def test_one_drifted_file_among_sound_ones_stops_a_one_call_job(spark, tmp_path):
+    folder = write_tables(tmp_path, src1_orders_wide=[order(1)], d_customer=[customer(1)])
+    path = f"{folder}/{SRC1.orders}.parquet"
+    spark.read.parquet(path).withColumnRenamed("customer_address", "address").write.parquet(path, mode="append")
+    with pytest.raises(ConstraintError, match="address string"):
+        customer_dimension_upsert(spark, folder)
+
+
+def test_orders_delivered_twice_are_listed_with_what_a_strict_merge_would_do(spark, tmp_path):
+    orders = [order(1), order(1), order(1, completed="2024-01-12"), order(2)]
+    orders += [order(3, customer_name="new"), order(4, customer_name="new"), order(5, None), order(6, None)]
+    folder = write_tables(
+        tmp_path,
+        src1_orders_wide=[*orders, order(7, "2024-05-05")],
+        d_customer=[customer(1), customer(1, customer_id=2)],
+        d_craftsman=[craftsman(1)],
+        d_product=[product(1)],
+        f_order=[fact(1), fact(2, customer_id=2), fact(3, craftsman_id=9)],
+    )
+    figures = ("customer_name", "staged_rows", "source_order_ids", "versions", "stored_facts", "effect")
+    assert values(fact_key_conflicts(spark, folder), *figures) == [
+        ("customer 1", 3, 2, 2, 2, "merge_error"),
+        ("new", 2, 2, 1, 0, "duplicate_insert"),
+    ]

@@ -5,21 +5,24 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from guildhall.functions.dates import midnight
-from guildhall.marts.delta import changed_orders
-from guildhall.marts.reports import CUSTOMER_REPORT, customer_report
+from guildhall.marts.delta import report_delta
+from guildhall.marts.reports import CUSTOMER_REPORT, customer_report, report_quarantine
 from guildhall.marts.store import ReportMart
 from guildhall.operators.constraints import ConstraintError
 from guildhall.operators.sizing import is_broadcast, is_small
 from guildhall.plans.refresh import (
+    craftsman_report_refresh,
+    customer_report_refresh_restart,
     rebuild_report,
     refresh_report,
     restate_report,
     resume_refresh,
     update_mart,
 )
-from guildhall.quality.reports import report_drift
+from guildhall.quality.reports import craftsman_report_drift_audit, report_drift, report_drift_audit
 from guildhall.schemas import CUSTOMER
 from guildhall.warehouse.cleanup import merge_twins
 from guildhall.warehouse.star import Star
@@ -68,7 +71,28 @@ def test_figures_worked_out_by_hand(star_of):
     assert (february.customer_money, february.avg_price_order) == (Decimal("0.05"), Decimal("0.03"))
     assert (february.top_product_category, february.median_time_order_completed) == ("toys", None)
     assert march.null_columns == "customer_money,top_product_category"
-    assert april.null_columns == "avg_price_order"
+    assert (april.avg_price_order, april.null_columns) == (Decimal("9999999999.99"), "")
+
+
+def test_a_month_with_a_huge_order_is_reported_or_fails_loudly(spark, tmp_path):
+    parties = {"d_customer": [customer(1)], "d_craftsman": [craftsman(1)], "d_product": [product(1, "100000000")]}
+    folder = write_tables(tmp_path, f_order=[fact(1, load_dttm=datetime(2024, 12, 5))], **parties)
+    money = [(Decimal(90_000_000),)]
+    assert values(report_quarantine(spark, folder)) == []
+    assert values(customer_report_refresh_restart(spark, folder), "customer_money") == money
+    assert values(report_drift_audit(spark, folder), "fresh_customer_money") == money
+    with pytest.raises(SparkRuntimeException, match="avg_price_order is 100000000.00"):
+        craftsman_report_refresh(spark, folder).collect()
+
+
+def test_the_craftsman_audit_names_the_measures_that_differ(spark, tmp_path):
+    late = {"load_dttm": datetime(2024, 12, 5)}
+    parties = {"d_customer": [customer(1)], "d_craftsman": [craftsman(1)], "d_product": [product(1), product(2, None)]}
+    facts = [fact(1), fact(2, product_id=2, order_status=None, **late), fact(3, "2024-02-01"), fact(4, "2024-03-01", **late)]
+    assert values(craftsman_report_drift_audit(spark, write_tables(tmp_path, f_order=facts, **parties))) == [
+        (1, "2024-01", "outdated", "count_order", 1, 2, Decimal(9), Decimal(9)),
+        (1, "2024-03", "missing", None, None, 1, None, Decimal(9)),
+    ]
 
 
 def test_a_refresh_keeps_ids_and_moves_rows_in_and_out_of_quarantine(star_of, open_mart):
@@ -126,7 +150,8 @@ def test_restating_drops_vanished_rows_in_its_range_only(star_of, open_mart):
     restate_report(mart, thinned, "2024-02", "2024-03")
 
     assert values(mart.rows(["2024-02", "2024-03"])) == march
-    assert values(report_drift(mart.rows(), thinned), "report_period", "drift") == [("2024-01", "surplus")]
+    drift = report_drift(CUSTOMER_REPORT, mart.rows(), thinned)
+    assert values(drift, "report_period", "drift") == [("2024-01", "surplus")]
     assert values(open_mart().log.read()) == [(1, date(2024, 1, 1))]
 
 
@@ -148,7 +173,7 @@ def test_the_refresh_after_a_twin_merge_counts_no_order_twice(spark, tmp_path, o
     )
     warehouse, mart = Warehouse.trial(spark, folder), open_mart()
     rebuild_report(mart, warehouse.star(), BUILT, as_of=BUILT)
-    merge_twins(warehouse, CUSTOMER, LATER)
+    merge_twins(warehouse, [CUSTOMER], LATER)
     refresh_report(mart, warehouse.star(), TODAY)
     assert values(warehouse.merged_ids(CUSTOMER).read()) == [(2, 1, LATER)]
     assert values(mart.rows(), "customer_id", "count_order") == [(1, 2)]
@@ -163,7 +188,8 @@ def test_sifting_by_changed_ids_finds_each_changed_order_once(spark, tmp_path):
     tables = {"f_order": facts, "d_customer": customers, "d_craftsman": [craftsman(1)], "d_product": products}
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
-    star = Star.read(session, write_tables(tmp_path, **tables))
+    folder = write_tables(tmp_path, **tables)
+    star = Star.read(session, folder)
 
     assert not is_small(star.facts) and not is_broadcast(star.dimension(CUSTOMER))
-    assert values(changed_orders(star, datetime(2024, 6, 1)), "order_id") == [(2,), (3,), (4,), (5,)]
+    assert values(report_delta(session, folder, BUILT), "order_id") == [(2,), (3,), (4,), (5,)]
