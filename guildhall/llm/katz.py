@@ -20,11 +20,11 @@ context are spread over all shards, and every task has a bounded copy of the mos
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ from guildhall.llm.shards import (
     sum_by,
 )
 from guildhall.llm.tasks import map_texts
-from guildhall.llm.words import Words, hash_columns, places_in, ranges, windows
+from guildhall.llm.words import hash_columns, places_in, ranges, windows, word_hashes
 from guildhall.storage.files import Folder
 from guildhall.storage.scratch import materialize, scratch_folder
 
@@ -65,6 +65,7 @@ _CONTEXTS = "contexts"  # the words of a context, its total and backoff weight
 _ASKED = "asked"  # a doc_id or other fields of the asker, the words of an n-gram
 _SUMS = "sums"  # a doc_id or the words of a context, amounts to add up
 
+type _Shard = dict[str, np.ndarray]
 type _Batches = Iterator[pa.RecordBatch]
 type _Measure = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -82,6 +83,22 @@ def good_turing_discounts(frequencies: Sequence[int]) -> np.ndarray:
     return np.concatenate([[1], np.where((factors > 0) & (factors < 1), factors, 1), [1]])
 
 
+class _Entries:
+    """Columns of values, found by distinct columns of words."""
+
+    def __init__(self, words: np.ndarray, values: np.ndarray):
+        hashes = pd.Index(hash_columns(words))
+        # Among trillions of n-grams, two of one shard may have the same hash.
+        if not hashes.is_unique:
+            hashes, values = hashes.unique(), values[:, ~hashes.duplicated()]
+        self._index, self._values = hashes, np.pad(values, [(0, 0), (0, 1)])
+
+    def get(self, words: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+        """The values of each column of words."""
+        places = self._index.get_indexer(hash_columns(words))
+        return np.where(places < 0, default, self._values.take(places, axis=1))
+
+
 @dataclass(frozen=True)
 class _Level:
     """What every task knows about the n-grams of one order. Training fills it in step by step."""
@@ -90,7 +107,7 @@ class _Level:
     shards: int
     hot_contexts: np.ndarray
     discounts: np.ndarray | None = None
-    frequent: dict[str, np.ndarray] | None = None
+    frequent: _Shard | None = None
 
     def route(self, kind: str, grams: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         """Deal records to the shards that hold the counts of their n-grams."""
@@ -102,26 +119,35 @@ class _Level:
         """The counts after Good-Turing discounting."""
         return counts * self.discounts.take(counts, mode="clip")
 
-    def look_up(self, asked: np.ndarray, shard: dict[str, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def _frequent_entries(self) -> tuple[_Entries, _Entries]:
+        return self._entries(self.frequent)
+
+    def _entries(self, tables: _Shard) -> tuple[_Entries, _Entries]:
+        nothing = np.empty((self.order + 1, 0), np.int64)
+        seen, contexts = tables.get(_COUNTS, nothing), tables.get(_CONTEXTS, nothing)
+        return _Entries(seen[:-1], seen[-1:]), _Entries(contexts[:-2], contexts[-2:].view(float))
+
+    def look_up(self, asked: np.ndarray, shard: _Shard | None) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's count in a shard, or else among the frequent ones; and its factor.
 
         The factor is the probability if there is a count, and the context's backoff weight if not.
         """
         grams = asked[-self.order :]
-        nothing = np.empty((self.order + 1, 0), np.int64)
-        seen = (shard or self.frequent).get(_COUNTS, nothing)
-        contexts = np.hstack([part.get(_CONTEXTS, nothing) for part in (shard or {}, self.frequent)])
-        counts = np.append(seen[-1], 0)[places_in(hash_columns(seen[:-1]), hash_columns(grams))]
-        place = places_in(hash_columns(contexts[:-2]), hash_columns(grams[:-1]))
-        totals, weights = (np.append(field.view(float), 1)[place] for field in contexts[-2:])
+        seen, contexts = self._frequent_entries
+        # A hot context is stored in one shard but needed in all, and is always among the frequent.
+        figures = contexts.get(grams[:-1], 1)
+        if shard:
+            seen, contexts = self._entries(shard)
+            figures = contexts.get(grams[:-1], figures)
+        (counts,), (totals, weights) = seen.get(grams, 0), figures
         return counts, np.where(counts > 0, self.discounted(counts) / totals, weights)
 
-    def ask(self, asked: np.ndarray, use: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]) -> _Batches:
-        """Use the counts and factors of frequent n-grams at once, and send the others to their shards."""
+    def ask(self, asked: np.ndarray, use: Callable[..., pa.RecordBatch]) -> _Batches:
+        """Use frequent n-grams with their counts and factors at once; send the others to their shards."""
         counts, factors = self.look_up(asked, None)
-        known = counts > 0
-        yield use(asked[:, known], counts[known], factors[known])
-        rest = np.flatnonzero(~known)
+        known, rest = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+        yield use(asked.take(known, axis=1), counts[known], factors[known])
         asked = asked.take(rest[np.argsort(asked[-self.order, rest])], axis=1)
         yield self.route(_ASKED, asked[-self.order :], asked)
 
@@ -140,7 +166,7 @@ class KatzModel:
     def __init__(self, spark: SparkSession, folder: str, shards: int):
         self._spark, self._folder, self._shards = spark, folder, shards
         self._levels: list[_Level] = []
-        self._ranked_words = np.array([_BOUNDARY])
+        self._ranks = _Entries(*np.full((2, 1, 1), _BOUNDARY))
         self.tokens = self.distinct_tokens = 0
 
     @classmethod
@@ -196,7 +222,7 @@ class KatzModel:
     def _table(self, kind: str, order: int) -> DataFrame:
         return self._spark.read.schema(from_arrow_schema(SLICES)).parquet(self._path(kind, order))
 
-    def _visit(self, order: int, asked: DataFrame, work: Callable[[dict[str, np.ndarray]], _Batches]) -> DataFrame:
+    def _visit(self, order: int, asked: DataFrame, work: Callable[[_Shard], _Batches]) -> DataFrame:
         """Bring dealt records together with the shards of both tables of an order."""
         return gather([asked, self._table(_COUNTS, order), self._table(_CONTEXTS, order)], self._shards, work)
 
@@ -207,7 +233,7 @@ class KatzModel:
         """Open the tables of the next order, after making them if documents are given."""
         level = _Level(len(self._levels) + 1, self._shards, self._hot_contexts())
         if docs is not None:
-            counted = map_texts(docs, partial(_count, level, self._share(self._ranked_words)), SLICES)
+            counted = map_texts(docs, partial(_count, level, self._share(self._ranks)), SLICES)
             merged = gather([counted], self._shards, partial(_merge_counts, level))
             merged.write.parquet(self._path(_COUNTS, level.order))
 
@@ -239,7 +265,7 @@ class KatzModel:
             sums = map_slices(counts, lambda seen: [_context_sums(level, seen[::-1], None, np.zeros(seen.shape[1]))])
         return gather([sums], self._shards if self._levels else 1, partial(_normalise, level))
 
-    def _frequent(self, level: _Level, least: float) -> dict[str, np.ndarray]:
+    def _frequent(self, level: _Level, least: float) -> _Shard:
         def frequent_counts(seen: np.ndarray) -> _Batches:
             seen = seen[:, seen[-1] >= least]
             yield deal(_COUNTS, np.zeros_like(seen[0]), seen)
@@ -255,20 +281,20 @@ class KatzModel:
 
     def _rank_words(self, unigrams: np.ndarray) -> None:
         """Number the frequent words by rank from here on, which takes far less room than hashes."""
-        words = unigrams[0, np.lexsort([unigrams[0], -unigrams[1]])]
-        self._ranked_words = np.concatenate([[_BOUNDARY], words[words != _BOUNDARY]])
-        unigrams[0] = places_in(self._ranked_words, unigrams[0])
+        words = unigrams[:1, np.lexsort([unigrams[0], -unigrams[1], unigrams[0] != _BOUNDARY])]
+        self._ranks = _Entries(words, np.arange(words.size)[np.newaxis])
+        unigrams[:1] = self._ranks.get(unigrams[:1], _BOUNDARY)
 
     def _evaluate(self, docs: DataFrame, levels: list[_Level], names: list[str], measure: _Measure) -> DataFrame:
         """Add up, per document, a measure of the count and factor at each step of each token's backoff."""
         shared, order = self._share(levels), len(levels)
-        start = partial(_ask_tokens, shared, self._share(self._ranked_words), measure)
+        start = partial(_ask_tokens, shared, self._share(self._ranks), measure)
         dealt = map_texts(docs.where(F.isnotnull("doc_id")), start, SLICES)
         for reached in range(order, 0, -1):
             dealt = self._visit(reached, dealt, partial(_answer_or_back_off, shared, reached, measure))
         schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(names, pa.float64())})
 
-        def totals(shard: dict[str, np.ndarray]) -> _Batches:
+        def totals(shard: _Shard) -> _Batches:
             doc_ids, sums = _added_up(shard[_SUMS], 1)
             yield pa.record_batch([*doc_ids, *sums], schema=schema)
 
@@ -293,24 +319,22 @@ def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame
     )
 
 
-def _grams(texts: pa.Array, order: int, ranked_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _grams(texts: pa.Array, order: int, ranks: _Entries) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends in each token of the texts, and the number of tokens of each text."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = words.vocabulary_hashes() | _HASHED
-    ranks = places_in(ranked_words, hashes)
-    lengths = np.diff(words.bounds)
-    starts = words.bounds[:-1] + order * np.arange(len(texts))
-    padded = np.full(len(words.codes) + order * len(texts), _BOUNDARY)
-    padded[ranges(starts + order - 1, lengths)] = np.where(ranks < 0, hashes, ranks)[words.codes]
+    hashes, bounds = word_hashes(texts)
+    hashes |= _HASHED
+    lengths, starts = np.diff(bounds), bounds[:-1] + order * np.arange(len(texts))
+    padded = np.full(len(hashes) + order * len(texts), _BOUNDARY)
+    padded[ranges(starts + order - 1, lengths)] = ranks.get(hashes[np.newaxis], hashes)[0]
     return windows(padded, order).take(ranges(starts, lengths + 1), axis=1), lengths + 1
 
 
-def _count(level: _Level, ranked_words: Broadcast, _: pa.Array, texts: pa.Array) -> _Batches:
-    grams, _ = _grams(texts, level.order, ranked_words.value)
+def _count(level: _Level, ranks: Broadcast, _: pa.Array, texts: pa.Array) -> _Batches:
+    grams, _ = _grams(texts, level.order, ranks.value)
     return _merge_counts(level, {_COUNTS: np.vstack([grams, np.ones_like(grams[0])])})
 
 
-def _merge_counts(level: _Level, shard: dict[str, np.ndarray]) -> _Batches:
+def _merge_counts(level: _Level, shard: _Shard) -> _Batches:
     grams, counts = sum_by(shard[_COUNTS][:-1], shard[_COUNTS][-1:])
     yield level.route(_COUNTS, grams, np.vstack([grams, counts]))
 
@@ -341,7 +365,7 @@ def _ask_shorter(level: _Level, lower: Broadcast, seen: np.ndarray) -> _Batches:
     return lower.value.ask(np.roll(seen, 1, axis=0), partial(_context_sums, level))
 
 
-def _answer_shorter(level: _Level, lower: Broadcast, shard: dict[str, np.ndarray]) -> _Batches:
+def _answer_shorter(level: _Level, lower: Broadcast, shard: _Shard) -> _Batches:
     if _SUMS in shard:
         yield _deal_sums(*_added_up(shard[_SUMS], level.order - 1), level.shards)
     if _ASKED in shard:
@@ -355,7 +379,7 @@ def _context_sums(level: _Level, seen: np.ndarray, _: np.ndarray | None, shorter
     return _deal_sums(*sum_by(seen[1:-1], amounts), level.shards)
 
 
-def _normalise(level: _Level, shard: dict[str, np.ndarray]) -> _Batches:
+def _normalise(level: _Level, shard: _Shard) -> _Batches:
     contexts, (totals, freed, shorter) = _added_up(shard[_SUMS], level.order - 1)
     totals, freed = totals + (freed == 0), freed + (freed == 0)
     weights = freed / totals / (1 - shorter)
@@ -363,14 +387,14 @@ def _normalise(level: _Level, shard: dict[str, np.ndarray]) -> _Batches:
     yield deal(_CONTEXTS, shard_of(hash_columns(contexts), level.shards), records)
 
 
-def _ask_tokens(levels: Broadcast, ranked_words: Broadcast, measure: _Measure, doc_ids: pa.Array, texts: pa.Array) -> _Batches:
+def _ask_tokens(levels: Broadcast, ranks: Broadcast, measure: _Measure, doc_ids: pa.Array, texts: pa.Array) -> _Batches:
     level = levels.value[-1]
-    grams, lengths = _grams(texts, level.order, ranked_words.value)
+    grams, lengths = _grams(texts, level.order, ranks.value)
     asked = np.vstack([np.repeat(doc_ids.to_numpy(), lengths), grams])
     return level.ask(asked, partial(_document_sums, measure, level.shards))
 
 
-def _answer_or_back_off(levels: Broadcast, order: int, measure: _Measure, shard: dict[str, np.ndarray]) -> _Batches:
+def _answer_or_back_off(levels: Broadcast, order: int, measure: _Measure, shard: _Shard) -> _Batches:
     """One step of the recursion: every token gets its factor, and the unseen ones go an order down."""
     level = levels.value[order - 1]
     use = partial(_document_sums, measure, level.shards)

@@ -21,6 +21,7 @@ from guildhall.session import configured
 
 SLICES = pa.schema({"kind": pa.string(), "shard": pa.int32(), "records": pa.binary()})
 
+_LOW_BYTES = 3
 _SHARDS_PER_SPLIT = 4
 _SMALLEST_SHARE = 1 << 20
 # The most partitions that Spark can shuffle to.
@@ -47,8 +48,8 @@ def deal(kind: str, shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row for each shard that gets records. They keep their order, and pack best when sorted."""
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     shard, records = shard[order], records.take(order, axis=1)
-    starts = run_starts(shard[np.newaxis])
-    packed = [pack(part) for part in np.split(records, starts, axis=1)[1:]]
+    starts, compress = run_starts(shard[np.newaxis]), zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(_encode(part)) for part in np.split(records, starts, axis=1)[1:]]
     return pa.record_batch([[kind] * len(packed), shard[starts], packed], schema=SLICES)
 
 
@@ -75,7 +76,7 @@ def map_slices(
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch["records"]:
-                yield from work(unpack(packed.as_py()))
+                yield from work(_unpack([packed.as_py()]))
 
     return map_partitions(slices, each_slice, schema)
 
@@ -85,21 +86,32 @@ def by_kind(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
     parts = defaultdict(list)
     for batch in batches:
         for kind, packed in zip(batch["kind"].to_pylist(), batch["records"].to_pylist(), strict=True):
-            parts[kind].append(unpack(packed))
-    return {kind: np.hstack(parts.pop(kind)) for kind in list(parts)}
+            parts[kind].append(packed)
+    return {kind: _unpack(packed) for kind, packed in parts.items()}
 
 
-def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix. Equally significant bytes go together, so small numbers take little room."""
-    fields, count = records.shape
-    planes = np.ascontiguousarray(records, np.int64).view(np.uint8).reshape(fields, count, 8)
-    return bytes([fields]) + zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
+def _encode(records: np.ndarray) -> bytes:
+    """A matrix in a form that compresses well: equally significant bytes together, high ones only if used."""
+    numbers = records.astype("<i8").ravel()
+    octets, is_wide = numbers.view(np.uint8).reshape(-1, 8), numbers >> 8 * _LOW_BYTES != 0
+    parts = octets[:, :_LOW_BYTES].T, octets.compress(is_wide, axis=0)[:, _LOW_BYTES:].T
+    return b"".join(part.tobytes() for part in (np.array(records.shape, "<i4"), np.packbits(is_wide), *parts))
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The matrix that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view(np.int64)[:, :, 0]
+def _decode(encoded: bytes) -> np.ndarray:
+    fields, count = np.frombuffer(encoded, "<i4", 2).tolist()
+    size, content = fields * count, np.frombuffer(encoded, np.uint8, offset=8)
+    wide, content = np.flatnonzero(np.unpackbits(content, count=size)), content[ceil(size / 8) :]
+    octets = np.zeros((size, 8), np.uint8)
+    for byte in range(_LOW_BYTES):
+        octets[:, byte] = content[byte * size : (byte + 1) * size]
+    octets[wide, _LOW_BYTES:] = content[_LOW_BYTES * size :].reshape(8 - _LOW_BYTES, -1).T
+    return octets.view("<i8").reshape(fields, count)
+
+
+def _unpack(parts: list[bytes]) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return np.hstack([_decode(decompress(part)) for part in parts])
 
 
 def run_starts(keys: np.ndarray) -> np.ndarray:
@@ -112,12 +124,21 @@ def run_starts(keys: np.ndarray) -> np.ndarray:
 def sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of ``keys`` in order, and for each the sum of its columns of ``amounts``."""
     if len(keys):
-        order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+        order = _lexical_order(keys)
         keys, amounts = keys.take(order, axis=1), amounts.take(order, axis=1)
     starts = run_starts(keys)
     return keys.take(starts, axis=1), np.add.reduceat(amounts, starts, axis=1)
 
 
+def _lexical_order(keys: np.ndarray) -> np.ndarray:
+    """Like ``lexsort``, several times sooner: a quick sort is made stable by the positions in its keys."""
+    order = np.argsort(keys[-1])
+    for row in keys[-2::-1]:
+        _, ranks = np.unique(row[order], return_inverse=True)
+        order = order[np.sort(ranks << 32 | np.arange(len(order))) & 0xFFFFFFFF]
+    return order
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, Spark frees the shuffle files of each write as soon as it has succeeded."""
     return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -20,7 +20,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from guildhall.llm.shards import SLICES, deal, gather, run_starts, shard_count, shard_of, sum_by
 from guildhall.llm.tasks import map_texts
-from guildhall.llm.words import InvertedIndex, Words, bounds_of, hash_columns, windows
+from guildhall.llm.words import InvertedIndex, bounds_of, hash_columns, windows, word_hashes
 
 _SAMPLE_FRACTION = 0.01
 _COMMON_FROM_SIGHTINGS = 4
@@ -58,10 +57,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words lie between ASCII white space and have A-Z in lower case. A text with fewer words has one
     shingle of them all, and one without words has none.
     """
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = words.hashes()
+    hashes, bounds = word_hashes(texts)
     shingles, sets = hash_columns(windows(hashes, width)), []
-    for start, end in pairwise(words.bounds.tolist()):
+    for start, end in pairwise(bounds.tolist()):
         if end - start >= width:
             ordered = np.sort(shingles[start : end - width + 1])
             sets.append(ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])])

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from guildhall.llm.words import bounds_of, run_of
+from guildhall.llm.words import bytes_of, run_of
 
 # A part of a pattern that matches more strings than this is described by a query instead.
 _MOST_STRINGS = 16
@@ -49,9 +49,8 @@ class TrigramIndex:
 
     def __init__(self, texts: pa.Array, trigrams: Iterable[bytes]):
         self._all = np.arange(len(texts))
-        lowered = pc.ascii_lower(texts)
-        bounds = bounds_of(pc.binary_length(lowered).to_numpy())
-        content = np.append(np.frombuffer(lowered.buffers()[2] or b"", np.uint8, bounds[-1]), np.zeros(4, np.uint8))
+        content, bounds = bytes_of(pc.ascii_lower(texts))
+        content = np.append(content, np.zeros(4, np.uint8))
         codes = np.ndarray(bounds[-1], "<u4", content, strides=(1,)) & 0xFFFFFF
 
         is_wanted = np.zeros(1 << 24, bool)

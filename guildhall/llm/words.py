@@ -9,11 +9,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 SPACE = ord(" ")
 # 2 ** 64 divided by the golden ratio, as a signed number: the usual multiplier for hashing.
 _MULTIPLIER = np.int64(-0x61C8864680B583EB)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -47,20 +47,9 @@ class Words:
         places = pc.index_in(self.vocabulary, other.vocabulary).fill_null(-1).to_numpy()
         return Words(other.vocabulary, places[self.codes], self.bounds)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word in turn."""
-        return self.vocabulary_hashes()[self.codes]
-
     def spelled(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All words as one run of bytes, given those of each distinct word; and the words' bounds."""
-        words = spellings.cast(pa.large_binary()).take(self.codes)
-        bounds = bounds_of(pc.binary_length(words).to_numpy())
-        return np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+        return bytes_of(spellings.take(self.codes))
 
 
 class InvertedIndex:
@@ -84,6 +73,36 @@ class InvertedIndex:
         return np.repeat(asked, hits), *(field[entries] for field in self._fields)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each run between ASCII white space, with A-Z in lower case; and the texts' bounds."""
+    content, text_starts = bytes_of(pc.ascii_lower(texts))
+    content = np.insert(np.append(content, np.full(8, SPACE, np.uint8)), text_starts[:-1], SPACE)
+    in_word = (content != SPACE) & ((content < ord("\t")) | (content > ord("\r")))
+    starts, ends = (np.flatnonzero(np.diff(in_word)) + 1).reshape(-1, 2).T
+    bounds = np.searchsorted(starts, text_starts + np.arange(len(text_starts)))
+
+    # Words are read eight bytes at a time. Each chunk is scrambled with its distance from the word's end.
+    chunks = (ends - starts + 7) >> 3
+    firsts = bounds_of(chunks)
+    places = 8 * np.arange(firsts[-1]) + np.repeat(starts - 8 * firsts[:-1], chunks)
+    left = np.repeat(ends, chunks) - places
+    read = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))[places] & _FIRST_BYTES.take(left, mode="clip")
+    return np.add.reduceat(_scrambled(_scrambled(read) + left.view(np.uint64)), firsts[:-1]).view(np.int64), bounds
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        numbers *= _MULTIPLIER.view(np.uint64)
+        numbers ^= numbers >> 32
+    return numbers
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a newly made array of non-null texts, end to end, and the texts' bounds."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
