@@ -18,32 +18,33 @@ context are spread over all shards, and every task has a bounded copy of the mos
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from functools import partial
+from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from guildhall.llm.corpus import in_fold, read_table
-from guildhall.llm.shards import (
-    SLICES,
-    by_kind,
-    deal,
-    gather,
-    map_slices,
-    releasing_shuffles,
-    shard_count,
-    shard_of,
-    sum_by,
+from guildhall.llm.backoff import (
+    BOUNDARY,
+    CONTEXTS,
+    COUNTS,
+    Descent,
+    Level,
+    Measure,
+    Vocabulary,
+    Weighing,
+    good_turing_discounts,
 )
+from guildhall.llm.corpus import in_fold, read_table
+from guildhall.llm.shards import SLICES, Batches, Shard, Shards, by_kind, map_slices, releasing_shuffles
 from guildhall.llm.tasks import map_texts
-from guildhall.llm.words import hash_columns, places_in, ranges, windows, word_hashes
+from guildhall.llm.words import hash_columns
+from guildhall.operators.frames import union_all
 from guildhall.storage.files import Folder
 from guildhall.storage.scratch import materialize, scratch_folder
 
@@ -55,101 +56,7 @@ _FREQUENT_AT_LEAST = 16
 # A context is hot if it would fill more than this share of a shard.
 _HOT_SHARE = 1 / 8
 
-# Words are numbers: 0 before and after a text, the rank of a frequent word, else a hash with this bit.
-_BOUNDARY = 0
-_HASHED = 1 << 62
-
-# The kinds of records, and their fields. Floats travel as their bits.
-_COUNTS = "counts"  # the words of an n-gram, its count
-_CONTEXTS = "contexts"  # the words of a context, its total and backoff weight
-_ASKED = "asked"  # a doc_id or other fields of the asker, the words of an n-gram
-_SUMS = "sums"  # a doc_id or the words of a context, amounts to add up
-
-type _Shard = dict[str, np.ndarray]
-type _Batches = Iterator[pa.RecordBatch]
-type _Measure = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
-
-
-def good_turing_discounts(frequencies: Sequence[int]) -> np.ndarray:
-    """Katz's factor for each count r up to k + 1, given how many n-grams have each such count.
-
-    Where the frequencies are too irregular to give a factor between 0 and 1, it is 1.
-    """
-    n, k = np.array(frequencies, float), len(frequencies) - 2
-    r = np.arange(1, k + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        trusted = (k + 1) * n[k + 1] / n[1]
-        factors = ((r + 1) * n[r + 1] / (r * n[r]) - trusted) / (1 - trusted)
-    return np.concatenate([[1], np.where((factors > 0) & (factors < 1), factors, 1), [1]])
-
-
-class _Entries:
-    """Columns of values, found by distinct columns of words."""
-
-    def __init__(self, words: np.ndarray, values: np.ndarray):
-        hashes = pd.Index(hash_columns(words))
-        # Among trillions of n-grams, two of one shard may have the same hash.
-        if not hashes.is_unique:
-            hashes, values = hashes.unique(), values[:, ~hashes.duplicated()]
-        self._index, self._values = hashes, np.pad(values, [(0, 0), (0, 1)])
-
-    def get(self, words: np.ndarray, default: np.ndarray | int) -> np.ndarray:
-        """The values of each column of words."""
-        places = self._index.get_indexer(hash_columns(words))
-        return np.where(places < 0, default, self._values.take(places, axis=1))
-
-
-@dataclass(frozen=True)
-class _Level:
-    """What every task knows about the n-grams of one order. Training fills it in step by step."""
-
-    order: int
-    shards: int
-    hot_contexts: np.ndarray
-    discounts: np.ndarray | None = None
-    frequent: _Shard | None = None
-
-    def route(self, kind: str, grams: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-        """Deal records to the shards that hold the counts of their n-grams."""
-        contexts = hash_columns(grams[:-1])
-        hashes = np.where(places_in(self.hot_contexts, contexts) < 0, contexts, hash_columns(grams))
-        return deal(kind, shard_of(hashes, self.shards), records)
-
-    def discounted(self, counts: np.ndarray) -> np.ndarray:
-        """The counts after Good-Turing discounting."""
-        return counts * self.discounts.take(counts, mode="clip")
-
-    @cached_property
-    def _frequent_entries(self) -> tuple[_Entries, _Entries]:
-        return self._entries(self.frequent)
-
-    def _entries(self, tables: _Shard) -> tuple[_Entries, _Entries]:
-        nothing = np.empty((self.order + 1, 0), np.int64)
-        seen, contexts = tables.get(_COUNTS, nothing), tables.get(_CONTEXTS, nothing)
-        return _Entries(seen[:-1], seen[-1:]), _Entries(contexts[:-2], contexts[-2:].view(float))
-
-    def look_up(self, asked: np.ndarray, shard: _Shard | None) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's count in a shard, or else among the frequent ones; and its factor.
-
-        The factor is the probability if there is a count, and the context's backoff weight if not.
-        """
-        grams = asked[-self.order :]
-        seen, contexts = self._frequent_entries
-        # A hot context is stored in one shard but needed in all, and is always among the frequent.
-        figures = contexts.get(grams[:-1], 1)
-        if shard:
-            seen, contexts = self._entries(shard)
-            figures = contexts.get(grams[:-1], figures)
-        (counts,), (totals, weights) = seen.get(grams, 0), figures
-        return counts, np.where(counts > 0, self.discounted(counts) / totals, weights)
-
-    def ask(self, asked: np.ndarray, use: Callable[..., pa.RecordBatch]) -> _Batches:
-        """Use frequent n-grams with their counts and factors at once; send the others to their shards."""
-        counts, factors = self.look_up(asked, None)
-        known, rest = np.flatnonzero(counts), np.flatnonzero(counts == 0)
-        yield use(asked.take(known, axis=1), counts[known], factors[known])
-        asked = asked.take(rest[np.argsort(asked[-self.order, rest])], axis=1)
-        yield self.route(_ASKED, asked[-self.order :], asked)
+_LAYOUT_FILE = "model.json"
 
 
 class KatzModel:
@@ -163,14 +70,14 @@ class KatzModel:
         distinct_tokens: How many of them differ.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int):
+    def __init__(self, spark: SparkSession, folder: str, shards: Shards):
         self._spark, self._folder, self._shards = spark, folder, shards
-        self._levels: list[_Level] = []
-        self._ranks = _Entries(*np.full((2, 1, 1), _BOUNDARY))
+        self._levels: list[Level] = []
+        self._vocabulary = Vocabulary(np.empty((2, 0), np.int64))
         self.tokens = self.distinct_tokens = 0
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2, folder: str | None = None) -> "KatzModel":
+    def fit(cls, docs: DataFrame, order: int = 2, folder: str | None = None) -> Self:
         """Learn from the ``text`` of every row, and store the model in a new folder or scratch space.
 
         Repeated rows count each time, and a null text as an empty one. A model that was given no
@@ -178,128 +85,125 @@ class KatzModel:
         """
         if order < 1:
             raise ValueError("the order must be at least 1")
-        spark = docs.sparkSession
-        model = cls(spark, folder or scratch_folder(spark, "katz"), shard_count(docs))
+        spark, shards = docs.sparkSession, Shards.for_corpus(docs)
+        folder = folder or scratch_folder(spark, "katz")
+        model = cls(spark, folder, shards)
         with releasing_shuffles(spark):
             for _ in range(order):
-                model._add_level(docs)
-        Folder(spark, model._folder).publish_text("model.json", json.dumps({"order": order, "shards": model._shards}))
+                level = model._next_level()
+                model._store_counts(level, docs)
+                level = model._with_discounts(level)
+                model._store_contexts(level)
+                model._open(level)
+        Folder(spark, folder).publish_text(_LAYOUT_FILE, json.dumps({"order": order, "shards": asdict(shards)}))
         return model
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that ``fit`` stored in a folder."""
-        layout = json.loads(Folder(spark, folder).read_text("model.json"))
-        model = cls(spark, folder, layout["shards"])
+        layout = json.loads(Folder(spark, folder).read_text(_LAYOUT_FILE))
+        model = cls(spark, folder, Shards(**layout["shards"]))
         for _ in range(layout["order"]):
-            model._add_level(None)
+            model._open(model._with_discounts(model._next_level()))
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the log10 probability of the whole text with its end mark.
 
         A null or empty text is the end mark alone. Rows that share an id are added up as parts of
-        one document, and rows without an id are left out.
+        one document, and rows without an id are left out. No documents give no rows.
         """
-        return self._evaluate(docs, self._levels, ["score"], lambda _, factors: [np.log10(factors)])
+        return self._evaluate(docs, self._levels, ["score"], _katz_measure)
 
     def add_one_score(self, docs: DataFrame) -> DataFrame:
         """A baseline for ``score``: the log10 probability by add-one smoothed unigram counts.
 
         Beside ``base_score`` are the document's ``n_tokens``, and ``n_known`` of them seen in training.
         """
-        outcomes = self.tokens + self.distinct_tokens + 1
-
-        def measure(counts: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
-            return [np.ones(len(counts)), counts > 0, np.log10((counts + 1) / outcomes)]
-
+        measure = partial(_add_one_measure, self.tokens + self.distinct_tokens + 1)
         sums = self._evaluate(docs, self._levels[:1], ["n_tokens", "n_known", "base_score"], measure)
         return sums.withColumns({name: F.col(name).cast("long") for name in ("n_tokens", "n_known")})
 
-    def _path(self, kind: str, order: int) -> str:
-        return f"{self._folder}/{kind}/order={order}"
+    def _next_level(self) -> Level:
+        """The order above the highest so far. Hot are the start of a text, and the commonest n-grams below."""
+        hot = np.full((len(self._levels), 1), BOUNDARY)
+        for lower in self._levels[-1:]:
+            seen = lower.table(lower.frequent, COUNTS)
+            hot = np.hstack([hot, seen[:-1, seen[-1] > _HOT_SHARE * self.tokens / self._shards.count]])
+        return Level(len(self._levels) + 1, self._shards, hash_columns(hot))
 
-    def _table(self, kind: str, order: int) -> DataFrame:
-        return self._spark.read.schema(from_arrow_schema(SLICES)).parquet(self._path(kind, order))
+    def _store_counts(self, level: Level, docs: DataFrame) -> None:
+        vocabulary = self._spark.sparkContext.broadcast(self._vocabulary)
 
-    def _visit(self, order: int, asked: DataFrame, work: Callable[[_Shard], _Batches]) -> DataFrame:
-        """Bring dealt records together with the shards of both tables of an order."""
-        return gather([asked, self._table(_COUNTS, order), self._table(_CONTEXTS, order)], self._shards, work)
+        def count(_: pa.Array, texts: pa.Array) -> Batches:
+            grams, _ = vocabulary.value.grams(texts, level.order)
+            return level.count(grams, np.ones_like(grams[0]))
 
-    def _share(self, value: object) -> Broadcast:
-        return self._spark.sparkContext.broadcast(value)
+        def merge(shard: Shard) -> Batches:
+            return level.count(shard[COUNTS][:-1], shard[COUNTS][-1])
 
-    def _add_level(self, docs: DataFrame | None) -> None:
-        """Open the tables of the next order, after making them if documents are given."""
-        level = _Level(len(self._levels) + 1, self._shards, self._hot_contexts())
-        if docs is not None:
-            counted = map_texts(docs, partial(_count, level, self._share(self._ranks)), SLICES)
-            merged = gather([counted], self._shards, partial(_merge_counts, level))
-            merged.write.parquet(self._path(_COUNTS, level.order))
+        counts = self._shards.gather(map_texts(docs, count, SLICES), merge)
+        counts.write.parquet(self._path(COUNTS, level.order))
 
-        frequencies, tokens = _count_of_counts(self._table(_COUNTS, level.order))
-        level = replace(level, discounts=good_turing_discounts(frequencies[:-1]))
-        if docs is not None:
-            self._weigh_contexts(level).write.parquet(self._path(_CONTEXTS, level.order))
+    def _with_discounts(self, level: Level) -> Level:
+        beyond = _LARGEST_DISCOUNTED + 2
+        schema = pa.schema(dict.fromkeys(["tokens", *(f"n{count}" for count in range(beyond + 1))], pa.int64()))
 
-        level = replace(level, frequent=self._frequent(level, max(tokens * _FREQUENT_SHARE, _FREQUENT_AT_LEAST)))
+        def tally(seen: np.ndarray) -> Batches:
+            frequencies = np.bincount(np.minimum(seen[-1], beyond), minlength=beyond + 1)
+            yield pa.record_batch([[number] for number in (seen[-1].sum(), *frequencies)], schema=schema)
+
+        totals = map_slices(self._table(COUNTS, level.order), tally, schema).groupBy().sum().first()
+        tokens, *frequencies = (total or 0 for total in totals)
         if level.order == 1:
             self.tokens, self.distinct_tokens = tokens, sum(frequencies)
-            self._rank_words(level.frequent.get(_COUNTS, np.empty((2, 0), np.int64)))
-        self._levels.append(level)
-
-    def _hot_contexts(self) -> np.ndarray:
-        """The hashes of the next order's hot contexts: the start of a text, and the commonest n-grams."""
-        hot = np.full((len(self._levels), 1), _BOUNDARY)
-        if self._levels and (seen := self._levels[-1].frequent.get(_COUNTS)) is not None:
-            hot = np.hstack([hot, seen[:-1, seen[-1] > _HOT_SHARE * self.tokens / self._shards]])
-        return hash_columns(hot)
-
-    def _weigh_contexts(self, level: _Level) -> DataFrame:
-        counts = self._table(_COUNTS, level.order)
-        if self._levels:
-            lower = self._share(self._levels[-1])
-            asked = map_slices(counts, partial(_ask_shorter, level, lower))
-            sums = self._visit(level.order - 1, asked, partial(_answer_shorter, level, lower))
-        else:
-            sums = map_slices(counts, lambda seen: [_context_sums(level, seen[::-1], None, np.zeros(seen.shape[1]))])
-        return gather([sums], self._shards if self._levels else 1, partial(_normalise, level))
-
-    def _frequent(self, level: _Level, least: float) -> _Shard:
-        def frequent_counts(seen: np.ndarray) -> _Batches:
-            seen = seen[:, seen[-1] >= least]
-            yield deal(_COUNTS, np.zeros_like(seen[0]), seen)
-
-        def frequent_contexts(contexts: np.ndarray) -> _Batches:
-            is_hot = places_in(level.hot_contexts, hash_columns(contexts[:-2])) >= 0
-            contexts = contexts[:, is_hot | (contexts[-2].view(float) >= least)]
-            yield deal(_CONTEXTS, np.zeros_like(contexts[0]), contexts)
-
-        counts = map_slices(self._table(_COUNTS, level.order), frequent_counts)
-        contexts = map_slices(self._table(_CONTEXTS, level.order), frequent_contexts)
-        return by_kind(counts.union(contexts).toArrow().to_batches())
-
-    def _rank_words(self, unigrams: np.ndarray) -> None:
-        """Number the frequent words by rank from here on, which takes far less room than hashes."""
-        words = unigrams[:1, np.lexsort([unigrams[0], -unigrams[1], unigrams[0] != _BOUNDARY])]
-        self._ranks = _Entries(words, np.arange(words.size)[np.newaxis])
-        unigrams[:1] = self._ranks.get(unigrams[:1], _BOUNDARY)
-
-    def _evaluate(self, docs: DataFrame, levels: list[_Level], names: list[str], measure: _Measure) -> DataFrame:
-        """Add up, per document, a measure of the count and factor at each step of each token's backoff."""
-        shared, order = self._share(levels), len(levels)
-        start = partial(_ask_tokens, shared, self._share(self._ranks), measure)
-        dealt = map_texts(docs.where(F.isnotnull("doc_id")), start, SLICES)
-        for reached in range(order, 0, -1):
-            dealt = self._visit(reached, dealt, partial(_answer_or_back_off, shared, reached, measure))
-        schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(names, pa.float64())})
+        return replace(level, discounts=good_turing_discounts(frequencies[:beyond]))
+
+    def _store_contexts(self, level: Level) -> None:
+        lower = self._levels[-1] if self._levels else None
+        weighing = self._spark.sparkContext.broadcast(Weighing(level, lower))
+        sums = map_slices(self._table(COUNTS, level.order), lambda seen: weighing.value.ask(seen))
+        if lower:
+            sums = self._visit(lower.order, sums, lambda shard: weighing.value.answer(shard))
+        contexts = self._shards.gather(sums, lambda shard: weighing.value.normalise(shard))
+        contexts.write.parquet(self._path(CONTEXTS, level.order))
+
+    def _open(self, level: Level) -> None:
+        """Put a stored level to use, with a copy of its frequent n-grams and their contexts."""
+        least = max(self.tokens * _FREQUENT_SHARE, _FREQUENT_AT_LEAST)
+        picked = (
+            map_slices(self._table(kind, level.order), partial(level.pick_frequent, kind, least))
+            for kind in (COUNTS, CONTEXTS)
+        )
+        frequent = by_kind(union_all(picked).toArrow().to_batches())
+        if level.order == 1:
+            unigrams = level.table(frequent, COUNTS)
+            self._vocabulary = Vocabulary(unigrams)
+            unigrams[0] = self._vocabulary.numbers(unigrams[0])
+        self._levels.append(replace(level, frequent=frequent))
+
+    def _evaluate(self, docs: DataFrame, levels: Sequence[Level], names: list[str], measure: Measure) -> DataFrame:
+        descent = self._spark.sparkContext.broadcast(Descent(self._vocabulary, levels, measure))
 
-        def totals(shard: _Shard) -> _Batches:
-            doc_ids, sums = _added_up(shard[_SUMS], 1)
-            yield pa.record_batch([*doc_ids, *sums], schema=schema)
+        def step(order: int, shard: Shard) -> Batches:
+            return descent.value.step(order, shard)
 
+        dealt = map_texts(docs.where(F.isnotnull("doc_id")), lambda *batch: descent.value.start(*batch), SLICES)
+        for level in reversed(levels):
+            dealt = self._visit(level.order, dealt, partial(step, level.order))
+        schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(names, pa.float64())})
         with releasing_shuffles(self._spark):
-            return materialize(gather([dealt], self._shards, totals, schema))
+            return materialize(self._shards.gather(dealt, partial(Descent.finish, schema), schema))
+
+    def _visit(self, order: int, asked: DataFrame, work: Callable[[Shard], Batches]) -> DataFrame:
+        """Bring dealt records together with the shards of both tables of an order."""
+        return self._shards.gather(asked, work, tables=[self._table(kind, order) for kind in (COUNTS, CONTEXTS)])
+
+    def _table(self, kind: str, order: int) -> DataFrame:
+        return self._spark.read.schema(from_arrow_schema(SLICES)).parquet(self._path(kind, order))
+
+    def _path(self, kind: str, order: int) -> str:
+        return f"{self._folder}/{kind}/order={order}"
 
 
 def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
@@ -319,93 +223,9 @@ def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame
     )
 
 
-def _grams(texts: pa.Array, order: int, ranks: _Entries) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends in each token of the texts, and the number of tokens of each text."""
-    hashes, bounds = word_hashes(texts)
-    hashes |= _HASHED
-    lengths, starts = np.diff(bounds), bounds[:-1] + order * np.arange(len(texts))
-    padded = np.full(len(hashes) + order * len(texts), _BOUNDARY)
-    padded[ranges(starts + order - 1, lengths)] = ranks.get(hashes[np.newaxis], hashes)[0]
-    return windows(padded, order).take(ranges(starts, lengths + 1), axis=1), lengths + 1
-
-
-def _count(level: _Level, ranks: Broadcast, _: pa.Array, texts: pa.Array) -> _Batches:
-    grams, _ = _grams(texts, level.order, ranks.value)
-    return _merge_counts(level, {_COUNTS: np.vstack([grams, np.ones_like(grams[0])])})
-
-
-def _merge_counts(level: _Level, shard: _Shard) -> _Batches:
-    grams, counts = sum_by(shard[_COUNTS][:-1], shard[_COUNTS][-1:])
-    yield level.route(_COUNTS, grams, np.vstack([grams, counts]))
-
-
-def _count_of_counts(counts: DataFrame) -> tuple[list[int], int]:
-    """How many n-grams have each count up to k + 1, and how many a higher one; and all counts' sum."""
-    beyond = _LARGEST_DISCOUNTED + 2
-    schema = pa.schema(dict.fromkeys([*(f"n{count}" for count in range(beyond + 1)), "tokens"], pa.int64()))
-
-    def tally(seen: np.ndarray) -> _Batches:
-        frequencies = np.bincount(np.minimum(seen[-1], beyond), minlength=beyond + 1)
-        yield pa.record_batch([[number] for number in (*frequencies, seen[-1].sum())], schema=schema)
-
-    *frequencies, tokens = (total or 0 for total in map_slices(counts, tally, schema).groupBy().sum().first())
-    return frequencies, tokens
-
-
-def _added_up(sums: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:
-    return sum_by(sums[:key_fields], sums[key_fields:].view(float))
-
-
-def _deal_sums(keys: np.ndarray, sums: np.ndarray, shards: int) -> pa.RecordBatch:
-    return deal(_SUMS, shard_of(hash_columns(keys), shards), np.vstack([keys, sums.view(np.int64)]))
-
-
-def _ask_shorter(level: _Level, lower: Broadcast, seen: np.ndarray) -> _Batches:
-    """Ask what the order below makes of each seen n-gram. Its count goes along in front."""
-    return lower.value.ask(np.roll(seen, 1, axis=0), partial(_context_sums, level))
-
-
-def _answer_shorter(level: _Level, lower: Broadcast, shard: _Shard) -> _Batches:
-    if _SUMS in shard:
-        yield _deal_sums(*_added_up(shard[_SUMS], level.order - 1), level.shards)
-    if _ASKED in shard:
-        yield _context_sums(level, shard[_ASKED], *lower.value.look_up(shard[_ASKED], shard))
-
-
-def _context_sums(level: _Level, seen: np.ndarray, _: np.ndarray | None, shorter: np.ndarray) -> pa.RecordBatch:
-    """Per context: its followers' counts, what discounting frees, and their lower-order probability."""
-    counts = seen[0]
-    amounts = np.stack([counts, counts - level.discounted(counts), shorter])
-    return _deal_sums(*sum_by(seen[1:-1], amounts), level.shards)
-
-
-def _normalise(level: _Level, shard: _Shard) -> _Batches:
-    contexts, (totals, freed, shorter) = _added_up(shard[_SUMS], level.order - 1)
-    totals, freed = totals + (freed == 0), freed + (freed == 0)
-    weights = freed / totals / (1 - shorter)
-    records = np.vstack([contexts, np.stack([totals, weights]).view(np.int64)])
-    yield deal(_CONTEXTS, shard_of(hash_columns(contexts), level.shards), records)
-
-
-def _ask_tokens(levels: Broadcast, ranks: Broadcast, measure: _Measure, doc_ids: pa.Array, texts: pa.Array) -> _Batches:
-    level = levels.value[-1]
-    grams, lengths = _grams(texts, level.order, ranks.value)
-    asked = np.vstack([np.repeat(doc_ids.to_numpy(), lengths), grams])
-    return level.ask(asked, partial(_document_sums, measure, level.shards))
-
-
-def _answer_or_back_off(levels: Broadcast, order: int, measure: _Measure, shard: _Shard) -> _Batches:
-    """One step of the recursion: every token gets its factor, and the unseen ones go an order down."""
-    level = levels.value[order - 1]
-    use = partial(_document_sums, measure, level.shards)
-    if _SUMS in shard:
-        yield _deal_sums(*_added_up(shard[_SUMS], 1), level.shards)
-    if (asked := shard.get(_ASKED)) is not None:
-        counts, factors = level.look_up(asked, shard)
-        yield use(asked, counts, factors)
-        if order > 1:
-            yield from levels.value[order - 2].ask(np.delete(asked[:, counts == 0], 1, axis=0), use)
+def _katz_measure(_: np.ndarray, factors: np.ndarray) -> list[np.ndarray]:
+    return [np.log10(factors)]
 
 
-def _document_sums(measure: _Measure, shards: int, asked: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
-    return _deal_sums(*sum_by(asked[:1], np.stack(measure(counts, factors), dtype=float)), shards)
+def _add_one_measure(outcomes: int, counts: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
+    return [np.ones(len(counts)), counts > 0, np.log10((counts + 1) / outcomes)]

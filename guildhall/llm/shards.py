@@ -1,18 +1,25 @@
 """Shuffling one small record per token without paying for one Spark row per token.
 
 Records are the columns of an int64 matrix. A task compresses all that are bound for one shard into
-a single row, Spark shuffles those rows, and the task of that shard gets them back as one matrix.
+a single row, a *slice*. Spark shuffles the slices, and the shard's task gets one matrix back.
+
+Over very many shards a slice would hold only a few records. They then travel in two hops: first to
+a relay for a group of shards, which gathers the slices of many senders, and from there to the shard.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from math import ceil
+from dataclasses import dataclass
+from math import ceil, sqrt
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guildhall.llm.tasks import map_partitions
 from guildhall.operators.frames import union_all
@@ -21,59 +28,76 @@ from guildhall.session import configured
 
 SLICES = pa.schema({"kind": pa.string(), "shard": pa.int32(), "records": pa.binary()})
 
-_LOW_BYTES = 3
+# The records that one shard has received, by their kind.
+type Shard = dict[str, np.ndarray]
+type Batches = Iterator[pa.RecordBatch]
+
 _SHARDS_PER_SPLIT = 4
 _SMALLEST_SHARE = 1 << 20
+_MOST_DIRECT_SHARDS = 8192
 # The most partitions that Spark can shuffle to.
 _MOST_SHARDS = 1 << 24
 
+_RELAYED = "relayed "
+_LOW_BYTES = 3
 
-def shard_count(docs: DataFrame) -> int:
-    """Enough shards that each gets the tokens of a fraction of one file split."""
-    spark = docs.sparkSession
-    size = input_bytes(docs)
-    needed = ceil(_SHARDS_PER_SPLIT * size / spark._jconf.filesMaxPartitionBytes())
-    if needed > _MOST_SHARDS:
-        # Spark gives the largest possible size for a source that it cannot measure.
-        return shuffle_partitions(spark)
-    return max(1, needed, min(spark.sparkContext.defaultParallelism, ceil(size / _SMALLEST_SHARE)))
-
-
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each hash; a larger hash never has a smaller shard."""
-    return ((hashes >> 32) + (1 << 31)) * shards >> 32
-
-
-def deal(kind: str, shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that gets records. They keep their order, and pack best when sorted."""
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    shard, records = shard[order], records.take(order, axis=1)
-    starts, compress = run_starts(shard[np.newaxis]), zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(_encode(part)) for part in np.split(records, starts, axis=1)[1:]]
-    return pa.record_batch([[kind] * len(packed), shard[starts], packed], schema=SLICES)
-
-
-def gather(
-    sources: Sequence[DataFrame],
-    shards: int,
-    work: Callable[[dict[str, np.ndarray]], Iterable[pa.RecordBatch]],
-    schema: pa.Schema = SLICES,
-) -> DataFrame:
-    """Shuffle dealt rows, and call ``work`` with the records of each kind that one shard received."""
-
-    def one_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := by_kind(batches):
-            yield from work(received)
 
-    return map_partitions(union_all(sources).repartitionById(shards, "shard"), one_shard, schema)
+@dataclass(frozen=True)
+class Shards:
+    """A ``count`` of hash ranges, of which each ``group`` in a row share their relays if that is above 1."""
+
+    count: int
+    group: int = 1
+
+    @classmethod
+    def for_corpus(cls, docs: DataFrame) -> Self:
+        """Enough shards that each gets the tokens of a fraction of one file split."""
+        spark, size = docs.sparkSession, input_bytes(docs)
+        needed = ceil(_SHARDS_PER_SPLIT * size / spark._jconf.filesMaxPartitionBytes())
+        count = max(1, needed, min(spark.sparkContext.defaultParallelism, ceil(size / _SMALLEST_SHARE)))
+        if count > _MOST_SHARDS:
+            # Spark gives the largest possible size for a source that it cannot measure.
+            count = shuffle_partitions(spark)
+        return cls(count, 1 if count <= _MOST_DIRECT_SHARDS else ceil(sqrt(count)))
+
+    def deal(self, kind: str, hashes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Slices that take each record to the shard of its hash. Sorted records pack best."""
+        shard = ((hashes >> 32) + (1 << 31)) * self.count >> 32
+        if self.group == 1 or (shard == shard[:1]).all():
+            return _slices(kind, shard, records)
+        return _slices(_RELAYED + kind, shard - shard % self.group, np.vstack([records, shard]))
+
+    def gather(
+        self,
+        dealt: DataFrame,
+        work: Callable[[Shard], Iterable[pa.RecordBatch]],
+        schema: pa.Schema = SLICES,
+        tables: Sequence[DataFrame] = (),
+    ) -> DataFrame:
+        """Shuffle slices, and call ``work`` once for each shard that receives any.
+
+        ``tables`` are further slices, which the shards' own tasks have stored earlier.
+        """
+
+        def one_shard(batches: Batches) -> Batches:
+            if received := by_kind(batches):
+                yield from work(received)
+
+        if self.group > 1:
+            # The sender's number picks the relay, so that a retried task sends each record the same way.
+            relay = (F.col("shard") + F.spark_partition_id() % self.group) % self.count
+            at_relays = dealt.withColumn("relay", relay).repartitionById(self.count, "relay")
+            dealt = map_partitions(at_relays.drop("relay"), _forward, SLICES)
+        at_shards = union_all([dealt, *tables]).repartitionById(self.count, "shard")
+        return map_partitions(at_shards, one_shard, schema)
 
 
 def map_slices(
     slices: DataFrame, work: Callable[[np.ndarray], Iterable[pa.RecordBatch]], schema: pa.Schema = SLICES
 ) -> DataFrame:
-    """Call ``work`` with the records of each dealt row, where it lies."""
+    """Call ``work`` with the records of each slice, where it lies."""
 
-    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each_slice(batches: Batches) -> Batches:
         for batch in batches:
             for packed in batch["records"]:
                 yield from work(_unpack([packed.as_py()]))
@@ -81,8 +105,8 @@ def map_slices(
     return map_partitions(slices, each_slice, schema)
 
 
-def by_kind(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
-    """The records in some dealt rows, as one matrix for each kind."""
+def by_kind(batches: Iterable[pa.RecordBatch]) -> Shard:
+    """The records in some slices, as one matrix for each kind."""
     parts = defaultdict(list)
     for batch in batches:
         for kind, packed in zip(batch["kind"].to_pylist(), batch["records"].to_pylist(), strict=True):
@@ -90,6 +114,24 @@ def by_kind(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
     return {kind: _unpack(packed) for kind, packed in parts.items()}
 
 
+def _slices(kind: str, shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    shard, records = shard[order], records.take(order, axis=1)
+    starts, compress = run_starts(shard[np.newaxis]), zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(_encode(part)) for part in np.split(records, starts, axis=1)[1:]]
+    return pa.record_batch([[kind] * len(packed), shard[starts], packed], schema=SLICES)
+
+
+def _forward(batches: Batches) -> Batches:
+    relayed = []
+    for batch in batches:
+        is_relayed = pc.starts_with(batch["kind"], _RELAYED)
+        relayed.append(batch.filter(is_relayed))
+        yield batch.filter(pc.invert(is_relayed))
+    for kind, records in by_kind(relayed).items():
+        yield _slices(kind.removeprefix(_RELAYED), records[-1], records[:-1])
+
+
 def _encode(records: np.ndarray) -> bytes:
     """A matrix in a form that compresses well: equally significant bytes together, high ones only if used."""
     numbers = records.astype("<i8").ravel()

@@ -13,7 +13,6 @@ and anchor from the sample, and so never crowd a shard. Any order is right if al
 so the sample cannot change a result.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from guildhall.llm.shards import SLICES, deal, gather, run_starts, shard_count, shard_of, sum_by
+from guildhall.llm.shards import SLICES, Batches, Shard, Shards, run_starts, sum_by
 from guildhall.llm.tasks import map_texts
 from guildhall.llm.words import InvertedIndex, bounds_of, hash_columns, windows, word_hashes
 
@@ -80,17 +79,17 @@ def profile_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     ``commonness`` is the mean logarithm of how many documents hold the set's shingles. Of rows
     that share an id, the one with the largest set counts, and then that with the largest digest.
     """
-    shards = shard_count(docs)
+    shards = Shards.for_corpus(docs)
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
     posted = map_texts(docs, partial(_post, width, common, shards), SLICES)
-    counted = gather([posted], shards, partial(_count_holders, shards))
-    return gather([counted], shards, partial(_choose_anchors, threshold), _PROFILES)
+    counted = shards.gather(posted, partial(_count_holders, shards))
+    return shards.gather(counted, partial(_choose_anchors, threshold), _PROFILES)
 
 
 def _common_shingles(docs: DataFrame, width: int) -> InvertedIndex:
     """A bounded index from common shingles to their estimated holders and their anchor."""
 
-    def sightings(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    def sightings(doc_ids: pa.Array, texts: pa.Array) -> Batches:
         sets = shingle_sets(texts, width)
         yield pa.record_batch([np.concatenate(sets), np.repeat(doc_ids, list(map(len, sets)))], schema=_SIGHTINGS)
 
@@ -106,42 +105,47 @@ def _common_shingles(docs: DataFrame, width: int) -> InvertedIndex:
     return InvertedIndex(*(column.to_numpy() for column in commonest.toArrow().columns))
 
 
-def _to_documents(kind: str, records: np.ndarray, shards: int) -> pa.RecordBatch:
-    return deal(kind, shard_of(hash_columns(records[:1]), shards), records)
+def _to_documents(shards: Shards, kind: str, records: np.ndarray) -> pa.RecordBatch:
+    return shards.deal(kind, hash_columns(records[:1]), records)
 
 
-def _tallied(doc_ids: np.ndarray, holders: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return np.vstack(sum_by(np.stack([doc_ids, holders, anchors]), np.ones((1, len(doc_ids)), np.int64)))
+def _share(shards: Shards, doc_ids: np.ndarray, holders: np.ndarray, anchors: np.ndarray) -> pa.RecordBatch:
+    """Tell documents about their shared shingles, given one entry per shingle."""
+    tallies = sum_by(np.stack([doc_ids, holders, anchors]), np.ones((1, len(doc_ids)), np.int64))
+    return _to_documents(shards, _SHARED, np.vstack(tallies))
 
 
-def _post(width: int, common: Broadcast, shards: int, doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def _post(width: int, common: Broadcast, shards: Shards, doc_ids: pa.Array, texts: pa.Array) -> Batches:
     sets = shingle_sets(texts, width)
     sizes = list(map(len, sets))
-    yield _to_documents(_SETS, np.vstack([doc_ids, sizes, digests(sets)]), shards)
+    yield _to_documents(shards, _SETS, np.vstack([doc_ids, sizes, digests(sets)]))
 
     shingles, owners = np.concatenate(sets), np.repeat(doc_ids, sizes)
     found, holders, anchors = common.value.find(shingles)
-    yield _to_documents(_SHARED, _tallied(owners[found], holders, anchors), shards)
+    yield _share(shards, owners[found], holders, anchors)
 
-    shingles, owners = np.delete(shingles, found) >> _UNCOUNTED_BITS << _UNCOUNTED_BITS, np.delete(owners, found)
-    postings = np.stack([shingles, owners]).take(np.argsort(shingles), axis=1)
-    yield deal(_POSTINGS, shard_of(postings[0], shards), postings)
+    shingles = np.delete(shingles, found) >> _UNCOUNTED_BITS << _UNCOUNTED_BITS
+    postings = np.stack([shingles, np.delete(owners, found)]).take(np.argsort(shingles), axis=1)
+    yield shards.deal(_POSTINGS, postings[0], postings)
 
 
-def _count_holders(shards: int, shard: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _count_holders(shards: Shards, shard: Shard) -> Batches:
     if (postings := shard.pop(_POSTINGS, None)) is not None:
         postings = postings.take(np.argsort(postings[0]), axis=1)
         starts, owners = run_starts(postings[:1]), postings[1]
         holders, anchors = np.diff(starts, append=len(owners)), np.minimum.reduceat(owners, starts)
-        owners, anchors, holders = owners[np.repeat(holders > 1, holders)], anchors[holders > 1], holders[holders > 1]
-        yield _to_documents(_SHARED, _tallied(owners, np.repeat(holders, holders), np.repeat(anchors, holders)), shards)
+        is_shared = holders > 1
+        sharers = owners[np.repeat(is_shared, holders)]
+        holders, anchors = holders[is_shared], anchors[is_shared]
+        yield _share(shards, sharers, np.repeat(holders, holders), np.repeat(anchors, holders))
     for kind, records in shard.items():
-        yield _to_documents(kind, records, shards)
+        yield _to_documents(shards, kind, records)
 
 
-def _choose_anchors(threshold: Fraction, shard: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _choose_anchors(threshold: Fraction, shard: Shard) -> Batches:
     sets = shard[_SETS][:, np.lexsort(shard[_SETS][::-1])]
-    sets = sets[:, np.append(sets[0, 1:] != sets[0, :-1], True)]
+    is_last_of_id = np.append(sets[0, 1:] != sets[0, :-1], True)
+    sets = sets[:, is_last_of_id]
     doc_ids, sizes = sets[:2]
 
     shared = shard.get(_SHARED, np.empty((4, 0), np.int64))
@@ -149,13 +153,14 @@ def _choose_anchors(threshold: Fraction, shard: dict[str, np.ndarray]) -> Iterat
     doc, before = np.searchsorted(doc_ids, owners), bounds_of(counts)
     commonness = np.bincount(doc, counts * np.log(holders), len(doc_ids)) / np.maximum(sizes, 1)
 
-    # With so many shingles from here on, a set can share at most as many with any that it first meets here.
+    # With a set that it first meets at some shingle, a set can share only those from there on.
     overlap = before[np.searchsorted(owners, owners, side="right")] - before[:-1]
     part, whole = threshold.as_integer_ratio()
-    early = np.stack([doc, anchors, overlap * (part + whole) // part - sizes[doc]])[:, whole * overlap >= part * sizes[doc]]
-    early = early[:, np.lexsort([-early[2], early[1], early[0]])]
-    doc, anchors, reaches = early[:, run_starts(early[:2])]
-
-    offsets = bounds_of(np.bincount(doc, minlength=len(doc_ids)))
-    lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([anchors, reaches], type=_ANCHOR))
-    yield pa.record_batch([*sets, commonness, lists], schema=_PROFILES)
+    reaches = overlap * (part + whole) // part - sizes[doc]
+    early = np.flatnonzero(whole * overlap >= part * sizes[doc])
+    early = early[np.lexsort([-reaches[early], anchors[early], doc[early]])]
+    farthest = early[run_starts(np.stack([doc[early], anchors[early]]))]
+
+    offsets = bounds_of(np.bincount(doc[farthest], minlength=len(doc_ids)))
+    entries = pa.StructArray.from_arrays([anchors[farthest], reaches[farthest]], type=_ANCHOR)
+    yield pa.record_batch([*sets, commonness, pa.ListArray.from_arrays(offsets, entries)], schema=_PROFILES)

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from guildhall.llm.katz import KatzModel, good_turing_discounts, katz_scores
-from guildhall.llm.shards import by_kind, deal
+from guildhall.llm.shards import Shards, by_kind
 from guildhall.session import configured
 from tests.llm.support import documents, prose, table_rows
 
@@ -70,8 +70,8 @@ TRAINING = [" ".join(prose(seed, 100, 2000)) + " of the" * 25 for seed in range(
 @given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1)), min_size=1))
 def test_dealt_records_arrive_unchanged(records):
     matrix = np.array(records).T
-    arrived = by_kind([deal("test", matrix[0], matrix)])["test"]
-    assert list(map(tuple, arrived.T)) == sorted(records, key=lambda record: record[0])
+    arrived = by_kind([Shards(300).deal("test", matrix[1], matrix)])["test"]
+    assert sorted(map(tuple, arrived.T)) == sorted(records)
 
 
 def test_discounts_free_as_much_as_was_seen_once():
@@ -87,12 +87,15 @@ def test_the_definition_is_normalised(context):
     assert sum(probability((*context, word)) for word in outcomes) == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_over_several_shards_equal_the_definition(spark, order):
+@pytest.mark.parametrize(("order", "relayed"), [(1, False), (2, False), (3, False), (2, True)])
+def test_scores_over_several_shards_equal_the_definition(spark, monkeypatch, order, relayed):
+    if relayed:
+        monkeypatch.setattr("guildhall.llm.shards._MOST_DIRECT_SHARDS", 2)
     unseen = ["never seen before", "the of w1 of", " ".join(prose(99, 50_000, 3000))]
     rows = list(enumerate(TRAINING[50:] + unseen, -3))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
         model = KatzModel.fit(documents(spark, [(None, text) for text in TRAINING]), order)
+    assert model._shards.count > 2 and (model._shards.group > 1) == relayed
     scores = dict(model.score(documents(spark, rows)).collect())
     assert scores == pytest.approx(textbook_scores(TRAINING, rows, order), rel=1e-10)
 
