@@ -51,6 +51,7 @@ class Sensitivity:
     Attributes:
         min_similarity: A passage is a leak if it has this share of a verbatim copy's score,
         excerpt_words: or scores as much as this many words quoted verbatim.
+        phrase_words: Stock phrases get this long, so only a whole item can leak in so few words.
         min_words: Shorter items prove nothing and are skipped.
         rare_bits: The least surprisal of a rare n-gram's words.
         max_holders: An n-gram that more items of a block hold is template text, and not rare.
@@ -59,6 +60,7 @@ class Sensitivity:
 
     min_similarity: float = 0.45
     excerpt_words: int = 13
+    phrase_words: int = 7
     min_words: int = 6
     rare_bits: float = 24.0
     max_holders: int = 10
@@ -66,8 +68,8 @@ class Sensitivity:
 
     def min_score(self, item_words: int) -> int:
         """The score from which a passage is a leak of an item of some length."""
-        words = max(self.min_words, min(self.excerpt_words, self.min_similarity * item_words))
-        return ceil(MATCH * words)
+        words = min(self.excerpt_words, self.min_similarity * item_words)
+        return ceil(MATCH * max(words, min(self.phrase_words + 1, item_words)))
 
 
 class SeededItems:

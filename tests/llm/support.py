@@ -21,7 +21,7 @@ CLASHING = (
 def stored(spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable[tuple]) -> DataFrame:
     """Rows as a Parquet table of two files, with an extra column for each clashing name."""
     table = pa.Table.from_struct_array(pa.array(list(rows), pa.struct(schema)))
-    for name in CLASHING:
+    for name in sorted(set(CLASHING) - set(schema)):
         table = table.append_column(name, pa.repeat("extra", len(table)))
     folder = Path(scratch_folder(spark, "input").removeprefix("file:"))
     folder.mkdir(parents=True)

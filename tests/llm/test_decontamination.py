@@ -13,7 +13,7 @@ ITEMS = [prose(1000 + number, 40) for number in range(30)]
 
 def benchmark(spark, rows=None):
     rows = enumerate(map(" ".join, ITEMS)) if rows is None else rows
-    return stored(spark, {"id": pa.int64(), "text": pa.string()}, rows).drop("item_id").withColumnRenamed("id", "item_id")
+    return stored(spark, {"item_id": pa.int64(), "text": pa.string()}, rows)
 
 
 def planted(seed, passage, before=200):
@@ -50,6 +50,12 @@ def test_wording_that_all_items_share_is_no_leak(spark):
     assert values(find_leaks(docs, items), "doc_id", "item_id") == [(2, 9)]
 
 
+def test_a_stock_phrase_is_no_leak_of_a_short_item_unless_it_is_all_of_it(spark):
+    items = benchmark(spark, [(0, " ".join(ITEMS[0][:14])), (1, " ".join(ITEMS[1][:7]))])
+    docs = documents(spark, [(number, planted(number + 1, ITEMS[number][:7])) for number in range(2)])
+    assert values(find_leaks(docs, items), "doc_id", "item_id") == [(1, 1)]
+
+
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(cluster_like):
     item = " ".join(ITEMS[0])
     long = f"😀 {' '.join(prose(5, 600_000))} {item}"
