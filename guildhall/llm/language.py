@@ -8,7 +8,7 @@ show what belonging looks like, and under their second best what a foreign langu
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -60,14 +60,14 @@ class LanguageIdentifier:
     @classmethod
     def fit(
         cls, docs: DataFrame, order: int = 4, sample_bytes: int = 32 << 20, false_rejections: float = 0.001
-    ) -> "LanguageIdentifier":
+    ) -> Self:
         """Learn from the ``text`` and ``lang`` of the rows that have both.
 
         Args:
             sample_bytes: The bound on training. Each language gets an equal share of it, which a
                 repeatable random sample of whole documents fills on average.
             false_rejections: At most this share of the held-back texts is rejected. If the sample
-                is too small to hold any back, all scores are 0.5 and no text with letters is rejected.
+                is too small to hold any back, no text with letters is rejected.
         """
         with scratch_scope():
             sample = materialize(_sample(docs, sample_bytes))
@@ -80,8 +80,10 @@ class LanguageIdentifier:
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct for each text: ``lang``, its ``bits`` per character, ``score`` and ``rejected``.
 
-        The score is the calibrated chance that the text is in that language and not in one that
-        was never learned. Below 0.5 the text is rejected. Ties go to the language that sorts first.
+        A text is rejected if its calibrated chance of being in any learned language is below a half.
+        The score is that chance times the chance that the best language, not the runner-up, is
+        right. Ties go to the language that sorts first.
+
         A text that is null or has no letter, and any text if nothing was learned, is
         ``UNDETERMINED`` and rejected, with the score 0 and null bits. Texts are read whole.
         """
@@ -101,8 +103,9 @@ class LanguageIdentifier:
             return pa.repeat(unknown, len(texts))
         fits = self._fits(texts)
         margin = self.tolerance - self._excess(fits.length, fits.best, fits.bits)
-        scores = (1 + np.tanh(self.steepness * margin / 2)) / 2
-        columns = [pa.array(list(self.models)).take(fits.best), scores, scores < 0.5, fits.bits]
+        is_learned = _logistic(self.steepness * margin)
+        is_best = _logistic(np.log(2) * fits.length * (fits.second_bits - fits.bits))
+        columns = [pa.array(list(self.models)).take(fits.best), is_learned * is_best, is_learned < 0.5, fits.bits]
         has_letter = [any(map(str.isalpha, text)) for text in texts]
         return pc.if_else(has_letter, pa.StructArray.from_arrays(columns, type=_VERDICT), unknown)
 
@@ -121,7 +124,7 @@ class LanguageIdentifier:
         usual = np.array([self.usual_bits.get(lang, otherwise) for lang in self.models])
         return (bits - usual[model]) * np.sqrt(length / (length + _NOISY_LENGTH))
 
-    def _calibrated(self, held_back: DataFrame, false_rejections: float) -> "LanguageIdentifier":
+    def _calibrated(self, held_back: DataFrame, false_rejections: float) -> Self:
         """Fit a logistic curve between own and foreign excess, as for two normal distributions."""
         shared = held_back.sparkSession.sparkContext.broadcast(self)
 
@@ -155,6 +158,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
     # Copies of a text are held back together, or calibration would see texts that were trained on.
@@ -173,10 +180,12 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for lang in languages.unique():
             chosen = pc.equal(languages, lang)
             grams = CharacterGrams.of(texts.filter(chosen).to_pylist(), order)
-            is_held_back = np.repeat(held_back.filter(chosen).to_numpy(zero_copy_only=False), np.diff(grams.bounds))
+            lengths = np.diff(grams.bounds)
+            is_held_back = np.repeat(held_back.filter(chosen).to_numpy(zero_copy_only=False), lengths)
             spellings = np.ascontiguousarray(grams.distinct.T).view(f"U{order}").ravel()
-            counts = [np.bincount(codes, minlength=len(spellings)) for codes in (grams.codes, grams.codes[is_held_back])]
-            yield pa.record_batch([[lang.as_py()] * len(spellings), spellings, *counts], schema=_GRAM_COUNTS)
+            tally = partial(np.bincount, minlength=len(spellings))
+            counts = tally(grams.codes), tally(grams.codes[is_held_back])
+            yield pa.record_batch([pa.repeat(lang, len(spellings)), spellings, *counts], schema=_GRAM_COUNTS)
 
 
 def _estimate(grams: pa.Table, counts: pa.ChunkedArray, order: int) -> dict[str, KneserNey]:

@@ -67,7 +67,8 @@ def test_probabilities_sum_to_one(context):
 
 def test_known_languages_are_kept_and_all_else_is_rejected(spark):
     rows = [(seed, speech(lang, seed), lang) for lang in ("north", "south", "east") for seed in range(80)]
-    rows += [(None, speech("north", 0), "north"), (1, None, "north"), (2, "", "west"), (3, speech("unlearned", 1), None)]
+    rows += [(None, speech("north", 0), "north"), (1, None, "north"), (2, "", "west")]
+    rows += [(3, speech("unlearned", 1), None)]
     identifier = LanguageIdentifier.fit(labelled(spark, rows), sample_bytes=100_000)
 
     opens_otherwise = speech("north", 1, 2000) + " " + speech("south", 1, 5000) * 100
