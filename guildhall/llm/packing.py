@@ -35,6 +35,7 @@ _SEQUENCES = pa.schema(
         "pieces": pa.list_(_PIECE),
     }
 )
+_PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_BATCH = 512
 _SEQUENCES_PER_TASK = 1 << 33
 
@@ -153,15 +154,17 @@ def pack_sequences(
     return map_partitions(texts_of(docs).sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of the ids that lie at its place."""
-    width = TOKEN.itemsize
-    ids = F.substring("token_ids", (F.col("offset") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
-    return sequences.select("sequence_id", "size_class", "token_ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "size_class"
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the ``token_ids`` that lie at its place and their CRC-32."""
+    first_byte, size = ((F.col(name) * TOKEN.itemsize).cast("int") for name in ("offset", "length"))
+    return (
+        sequences.select("sequence_id", "size_class", "token_ids", F.inline("pieces"))
+        .withColumn("token_ids", F.substring("token_ids", first_byte + 1, size))
+        .withColumn("ids_crc32", F.crc32("token_ids"))
+        .select(*_PIECE_COLUMNS, "size_class", "token_ids")
     )
 
 
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return piece_manifest(pack_sequences(read_table(spark, data_dir, "documents")))
+    return pieces_of(pack_sequences(read_table(spark, data_dir, "documents"))).drop("token_ids")

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -23,21 +24,26 @@ BATCH_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on them."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied and _PACKAGE.is_dir():
+            # Not scratch space: an executor that joins later still has to fetch it.
+            folder = OwnFolder(spark, shared_folder(spark), "guildhall-code")
+            folder.publish_bytes("guildhall.zip", _zipped_package())
+            spark.sparkContext.addPyFile(f"{folder.uri}/guildhall.zip")
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    # Not scratch space: an executor that joins later still has to fetch it.
-    folder = OwnFolder(spark, shared_folder(spark), "guildhall-code")
-    folder.publish_bytes("guildhall.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/guildhall.zip")
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def map_partitions(

@@ -74,7 +74,8 @@ def test_every_kind_is_found_at_its_code_points(spark):
 def test_near_misses_overlaps_odd_rows_and_a_very_long_text(spark):
     digits, filler = MADE_UP["hex"], " ".join(prose(0, 600_000)) + " "
     near_misses = f"token=token: {'x' * 20} AKIA{'X' * 13} {digits[1:]} {digits.upper()} toKen={'x' * 20}"
-    rows = [(None, digits), (1, None), (2, ""), (2, ""), (3, near_misses), (4, f"secret={digits}"), (5, filler + digits)]
+    rows = [(None, digits), (1, None), (2, ""), (2, "")]
+    rows += [(3, near_misses), (4, f"secret={digits}"), (5, filler + digits)]
     assert spans_of(spark, rows) == [
         (None, [("hex", 0, 16)]),
         (1, []),
