@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 ``documents`` and ``benchmark``. All but the last return documents with the columns that they got.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.llm.corpus import read_table
@@ -11,8 +13,9 @@ from guildhall.llm.decontamination import without_leaks
 from guildhall.llm.jaccard import without_near_duplicates
 from guildhall.llm.language import LanguageIdentifier, in_known_languages
 from guildhall.llm.lines import without_repeated_lines
-from guildhall.llm.packing import pack_sequences, piece_manifest
-from guildhall.storage.scratch import materialize
+from guildhall.llm.packing import pack_sequences, pieces_of
+from guildhall.session import build_session
+from guildhall.storage.scratch import scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return piece_manifest(pack_sequences(docs))
+    """Pack the documents into sequences of 2,048 tokens, and list each piece with its place and token ids."""
+    return pieces_of(pack_sequences(docs))
 
 
 STAGES = [
@@ -53,5 +56,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark, "stage")
+        # What a stage wrote along the way is not needed once its result is stored.
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
