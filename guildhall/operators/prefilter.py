@@ -36,7 +36,9 @@ def split_possible(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple
     return marked.where("_possible").drop("_possible"), marked.where("NOT _possible").drop("_possible")
 
 
-def split_possible_by_any(rows: DataFrame, keys: Mapping[str, DataFrame], *conditions: Column) -> tuple[DataFrame, DataFrame]:
+def split_possible_by_any(
+    rows: DataFrame, keys: Mapping[str, DataFrame], *conditions: Column
+) -> tuple[DataFrame, DataFrame]:
     """Like ``split_possible``, for rows that may match in any of some columns, or meet any of the conditions."""
     flags = [f"_possible_{name}" for name in keys]
     for (name, values), flag in zip(keys.items(), flags, strict=True):

@@ -100,8 +100,8 @@ def _twins(members: DataFrame, dimension: Entity) -> DataFrame | None:
 def _repointed(facts: DataFrame, twins: Mapping[Entity, DataFrame], load_time: datetime) -> Merged:
     """The facts with the kept id in place of each removed one, and a new stamp where that was so."""
     successors = {
-        dimension.id: rows.where(_is_removed(dimension)).select(dimension.id, F.col("kept_id").alias(f"kept_{dimension.id}"))
-        for dimension, rows in twins.items()
+        d.id: rows.where(_is_removed(d)).select(d.id, F.col("kept_id").alias(f"kept_{d.id}"))
+        for d, rows in twins.items()
     }
     possible, untouched = split_possible_by_any(facts, successors)
     marked = look_up(possible, *(Lookup(ids, [link], "left") for link, ids in successors.items()), spread=[FACT.id])

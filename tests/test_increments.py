@@ -23,17 +23,20 @@ CUSTOMERS, FACTS = 1000, 24_000
 
 def history():
     """Two facts for each customer and month."""
-    return [fact(n, f"2023-{n // 2 // CUSTOMERS + 1:02}-0{n % 2 + 1}", customer_id=n // 2 % CUSTOMERS) for n in range(FACTS)]
+    days = [f"2023-{month:02}-{day:02}" for month in range(1, 13) for day in (1, 2)]
+    return [fact(n, days[n // CUSTOMERS], customer_id=n % CUSTOMERS) for n in range(FACTS)]
 
 
-def parties(**changes):
-    return {"d_customer": map(customer, range(CUSTOMERS)), "d_craftsman": [craftsman(1)], "d_product": [product(1)]} | changes
+def folder_with(tmp_path, **tables):
+    customers = map(customer, range(CUSTOMERS))
+    parties = {"d_customer": customers, "d_craftsman": [craftsman(1)], "d_product": [product(1)]}
+    return write_tables(tmp_path / "in", **parties | tables)
 
 
 def test_a_refresh_shuffles_a_fraction_of_what_a_rebuild_does(cluster_like, tmp_path):
     customers = [customer(n, load_dttm=LATER) if n % 50 == 0 else customer(n) for n in range(CUSTOMERS)]
     late = [fact(FACTS + month, f"2023-{month:02}-20", load_dttm=LATER) for month in range(1, 13)]
-    star = Star.read(cluster_like, write_tables(tmp_path / "in", f_order=history() + late, **parties(d_customer=customers)))
+    star = Star.read(cluster_like, folder_with(tmp_path, f_order=history() + late, d_customer=customers))
     mart = ReportMart(cluster_like, str(tmp_path), CUSTOMER_REPORT, partition_above=0)
 
     rebuilt = shuffled_by(cluster_like, lambda: rebuild_report(mart, star, BUILT, as_of=BUILT))
@@ -44,7 +47,7 @@ def test_a_refresh_shuffles_a_fraction_of_what_a_rebuild_does(cluster_like, tmp_
 
 def test_a_small_delivery_does_not_shuffle_the_fact_table(cluster_like, tmp_path):
     orders = [order(month, f"2023-{month:02}-0{month % 3 + 1}", "2024-01-01") for month in range(1, 13)]
-    folder = write_tables(tmp_path / "in", f_order=history(), src1_orders_wide=orders, **parties())
+    folder = folder_with(tmp_path, f_order=history(), src1_orders_wide=orders)
     warehouse = Warehouse(cluster_like, str(tmp_path), partition_above=0).adopt(folder)
     delivery = Delivery.from_folder(cluster_like, folder).only(SRC1)
 
@@ -59,7 +62,7 @@ def test_a_small_delivery_does_not_shuffle_the_fact_table(cluster_like, tmp_path
 @pytest.mark.parametrize("session", ["spark", "cluster_like"])
 def test_a_trial_keeps_the_months_of_the_warehouse_that_it_starts_from(request, session, tmp_path):
     spark, facts = request.getfixturevalue(session), [fact(1), fact(2, "2023-05-01"), fact(3, None)]
-    folder = write_tables(tmp_path / "in", f_order=facts, src1_orders_wide=[order(1, completed="2024-01-12")], **parties())
+    folder = folder_with(tmp_path, f_order=facts, src1_orders_wide=[order(1, completed="2024-01-12")])
     origin = Warehouse(spark, folder, partition_above=0).adopt(folder)[FACT]
     origin.replace(origin.read())
 

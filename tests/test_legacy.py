@@ -55,12 +55,12 @@ def _figures(orders: list[dict]) -> tuple:
     days = [order["days"] for order in orders if order["days"] is not None]
     cent = Decimal("0.01")
     parts = ((9, 10, cent), (1, 10, Decimal(1)), (1, len(prices), cent))
-    money = ((sum(prices) * part / whole).quantize(unit, ROUND_HALF_UP) if prices else None for part, whole, unit in parts)
+    money = ((sum(prices) * part / whole).quantize(unit, ROUND_HALF_UP) for part, whole, unit in parts)
     statuses = Counter(order["order_status"] for order in orders)
     masters = Counter((order["craftsman_id"], order["craftsman_name"] or "") for order in orders)
     return (
         len(orders),
-        *money,
+        *(money if prices else [None] * len(parts)),
         Decimal(median(days)) if days else None,
         min(masters, key=lambda master: (-masters[master], master))[1],
         *(statuses[status] for status in STATUSES),

@@ -88,7 +88,8 @@ def test_a_month_with_a_huge_order_is_reported_or_fails_loudly(spark, tmp_path):
 def test_the_craftsman_audit_names_the_measures_that_differ(spark, tmp_path):
     late = {"load_dttm": datetime(2024, 12, 5)}
     parties = {"d_customer": [customer(1)], "d_craftsman": [craftsman(1)], "d_product": [product(1), product(2, None)]}
-    facts = [fact(1), fact(2, product_id=2, order_status=None, **late), fact(3, "2024-02-01"), fact(4, "2024-03-01", **late)]
+    facts = [fact(1), fact(2, product_id=2, order_status=None, **late)]
+    facts += [fact(3, "2024-02-01"), fact(4, "2024-03-01", **late)]
     assert values(craftsman_report_drift_audit(spark, write_tables(tmp_path, f_order=facts, **parties))) == [
         (1, "2024-01", "outdated", "count_order", 1, 2, Decimal(9), Decimal(9)),
         (1, "2024-03", "missing", None, None, 1, None, Decimal(9)),

@@ -73,12 +73,14 @@ def test_placeholders_bring_orders_back_once(spark, folders):
     given, output = folders(f_order=[fact(1), fact(2, product_id=7), fact(3, customer_id=8)])
     expected = [("craftsman", 1, "2024-01", 3, 2, Decimal(18)), ("customer", 1, "2024-01", 2, 1, Decimal(9))]
     assert [values(missing_dimension_repair(spark, given, output)) for _ in range(2)] == [expected] * 2
-    assert values(Warehouse(spark, output)[PRODUCT].read(), "product_id", "product_name") == [(1, "product 1"), (7, None)]
+    products = Warehouse(spark, output)[PRODUCT].read()
+    assert values(products, "product_id", "product_name") == [(1, "product 1"), (7, None)]
     assert values(ReportMart(spark, output, CUSTOMER_REPORT).quarantine(), "customer_id") == [(8,)]
 
 
 def test_erased_values_are_in_no_file_that_the_job_wrote(spark, folders):
-    customers = [customer(1), customer(2, customer_address=None), customer(3), customer(4, load_dttm=datetime(2022, 1, 1))]
+    customers = [customer(1), customer(2, customer_address=None), customer(3)]
+    customers += [customer(4, load_dttm=datetime(2022, 1, 1))]
     facts = [fact(1, "2022-12-31"), fact(2, "2022-05-05", customer_id=2), fact(3, "2023-01-01", customer_id=3)]
     given, output = folders(d_customer=customers, f_order=facts)
     shown = ("customer_id", "customer_address", "customer_birthday", "count_order", "erased")
@@ -98,7 +100,10 @@ def test_erased_values_are_in_no_file_that_the_job_wrote(spark, folders):
 def test_names_show_the_latest_whole_publication(spark, folders, tmp_path):
     given, folder = folders(f_order=[fact(1), fact(2, product_id=7)])
     publish = ["publish", folder, str(tmp_path / "it's published"), "--schema", "shop", "--reports", "customer"]
-    query = "SELECT r.count_order, s.count_order FROM shop.customer_report_datamart r JOIN shop.sales_summary_by_month s USING (report_period)"
+    query = """
+        SELECT r.count_order, s.count_order
+        FROM shop.customer_report_datamart r JOIN shop.sales_summary_by_month s USING (report_period)
+    """
     main(["init", folder, "--adopt", given])
     main(["refresh", folder, "--date", "2024-02-01", "--reports", "customer"])
     main(publish)
