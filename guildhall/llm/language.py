@@ -31,6 +31,8 @@ _FITS = pa.schema(
     {"length": pa.int64(), "best": pa.int64(), "bits": pa.float64(), "second": pa.int64(), "second_bits": pa.float64()}
 )
 
+# Smaller than other batches, as there are several 64-bit numbers for every character.
+_BATCH_BYTES = 1 << 20
 _CALIBRATION_FOLDS = 5
 # At this length, chance moves a text's bits per character as much as its style does.
 _NOISY_LENGTH = 50
@@ -91,8 +93,8 @@ class LanguageIdentifier:
         shared = spark.sparkContext.broadcast(self)
 
         def judge(texts: pa.Array) -> pa.Array:
-            parts = (shared.value.verdicts(texts[part].fill_null("").to_pylist()) for part in bounded_slices(texts))
-            return pa.concat_arrays([pa.array([], _VERDICT), *parts])
+            parts = (texts[part].fill_null("").to_pylist() for part in bounded_slices(texts, _BATCH_BYTES))
+            return pa.concat_arrays([pa.array([], _VERDICT), *map(shared.value.verdicts, parts)])
 
         return F.arrow_udf(judge, from_arrow_type(_VERDICT))(text)
 

@@ -73,12 +73,14 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
             yield batch[part].columns
 
 
-def bounded_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts; a run exceeds ``BATCH_BYTES`` by less than its last text."""
+def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts; a run exceeds the limit in bytes by less than its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    run = (np.cumsum(sizes) - sizes) // BATCH_BYTES
-    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(texts)]):
+        yield slice(start, end)
+    # Workers live on for later stages, and Arrow would keep what it has freed from their numpy code.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_of_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -1,17 +1,19 @@
 """Turning batches of text into token ids with a ``tokenizers`` file."""
 
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from guildhall.llm.words import Words, bounds_of
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 20
+_MEMORY = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_MEMORY_BYTES = 40 << 20
 _WORDS_PER_CALL = 2048
 
 
@@ -27,7 +29,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = by_word
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -35,24 +37,30 @@ class Encoder:
             encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             return [np.array(encoding.ids, TOKEN) for encoding in encodings]
         words = Words.of(texts)
-        spelled, bounds = words.spelled(self._ids_of(words.vocabulary.to_numpy(zero_copy_only=False)))
+        spelled, bounds = words.spelled(self._ids_of(words.vocabulary.cast(pa.large_string())))
         return [spelled[start:end].view(TOKEN) for start, end in pairwise(bounds[words.bounds].tolist())]
 
-    def _ids_of(self, vocabulary: np.ndarray) -> pa.Array:
-        ids = np.fromiter(map(self._remembered.get, vocabulary), object, len(vocabulary))
-        new = np.flatnonzero(np.equal(ids, None))
-        for places in map(list, batched(new.tolist(), _WORDS_PER_CALL)):
-            ids[places] = np.fromiter(self._tokenize(vocabulary[places].tolist()), object, len(places))
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each distinct word, as bytes."""
+        places = pc.index_in(self._memory["word"], vocabulary)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
+        is_new[known] = False
+        new = vocabulary.filter(is_new)
+        calls = (self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        learned = pa.Table.from_batches(calls, _MEMORY)
+
+        ids = pa.concat_tables([self._memory.filter(places.is_valid()), learned])["ids"].combine_chunks()
         # Frequent words turn up early, so a memory that has filled up holds the ones that matter.
-        room = _REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update(islice(zip(vocabulary[new], ids[new], strict=True), room))
-        return pa.array(ids, pa.large_binary())
+        if self._memory.nbytes < _MEMORY_BYTES:
+            self._memory = pa.concat_tables([self._memory, learned])
+        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _tokenize(self, words: pa.Array) -> pa.RecordBatch:
+        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        return [ids[start:end] for start, end in pairwise(bounds_of(counts * TOKEN.itemsize).tolist())]
+        buffers = map(pa.py_buffer, (bounds_of(counts * TOKEN.itemsize), np.array(encoding.ids, TOKEN)))
+        ids = pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
+        return pa.record_batch([words, ids], schema=_MEMORY)
 
 
 @lru_cache(maxsize=1)
