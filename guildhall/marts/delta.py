@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from guildhall.defaults import WATERMARK
 from guildhall.functions.columns import sum_where
-from guildhall.functions.dates import midnight, stamp_literal
+from guildhall.functions.dates import distinct_periods, midnight, stamp_literal
 from guildhall.marts.reports import CUSTOMER_REPORT, Report
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.prefilter import sift, split_possible_by_any
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, PRODUCT
-from guildhall.storage.scratch import reusable
+from guildhall.storage.scratch import materialize_measured, reusable
 from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_stamp
 
 
@@ -26,7 +26,8 @@ def around_changes(star: Star, report: Report, since: datetime) -> Star:
     newer = F.col("load_dttm") > stamp_literal(since)
     changed_members = {dimension.id: rows.where(newer) for dimension, rows in star.dimensions.items()}
     touched, _ = split_possible_by_any(star.facts, changed_members, newer)
-    return star.focused_on(sift(star.facts, touched, report.cell))
+    cells, found = materialize_measured(touched.select(*report.cell), periods=distinct_periods())
+    return star.focused_on(sift(star.months(found["periods"]).facts, cells, report.cell))
 
 
 def changed_cells(star: Star, report: Report, since: datetime) -> DataFrame:

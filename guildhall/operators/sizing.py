@@ -43,5 +43,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most input that the session gives one task to read."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def _threshold(spark: SparkSession) -> int:
     return max(spark._jconf.autoBroadcastJoinThreshold(), 0)

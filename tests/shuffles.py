@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Shuffled(NamedTuple):
     rows: int
     size: int
+    spilled: int
 
 
 def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
@@ -31,5 +32,9 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
             log.stop()
         with Path(folder, "work").open() as events:
             ends = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-    writes = [end["Task Metrics"]["Shuffle Write Metrics"] for end in ends if "Task Metrics" in end]
-    return Shuffled(*(sum(write[f"Shuffle {unit} Written"] for write in writes) for unit in ("Records", "Bytes")))
+    tasks = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+    return Shuffled(
+        rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        size=sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        spilled=sum(task["Disk Bytes Spilled"] for task in tasks),
+    )
