@@ -86,8 +86,9 @@ class LanguageIdentifier:
         The score is that chance times the chance that the best language, not the runner-up, is
         right. Ties go to the language that sorts first.
 
-        A text that is null or has no letter, and any text if nothing was learned, is
-        ``UNDETERMINED`` and rejected, with the score 0 and null bits. Texts are read whole.
+        A text that is null or has no letter is ``UNDETERMINED`` and rejected, with the score 0 and
+        null bits. If nothing was learned, other texts are undetermined too, but there is no ground
+        to reject them. Texts are read whole, and each row is judged by itself.
         """
         ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
@@ -100,16 +101,16 @@ class LanguageIdentifier:
 
     def verdicts(self, texts: list[str]) -> pa.StructArray:
         """What ``identify`` gives, for a batch of texts."""
-        unknown = pa.scalar((UNDETERMINED, 0.0, True, None), _VERDICT)
+        letterless = pa.scalar((UNDETERMINED, 0.0, True, None), _VERDICT)
+        has_letter = [any(map(str.isalpha, text)) for text in texts]
         if not self.models:
-            return pa.repeat(unknown, len(texts))
+            return pc.if_else(has_letter, pa.scalar((UNDETERMINED, 0.0, False, None), _VERDICT), letterless)
         fits = self._fits(texts)
         margin = self.tolerance - self._excess(fits.length, fits.best, fits.bits)
         is_learned = _logistic(self.steepness * margin)
         is_best = _logistic(np.log(2) * fits.length * (fits.second_bits - fits.bits))
         columns = [pa.array(list(self.models)).take(fits.best), is_learned * is_best, is_learned < 0.5, fits.bits]
-        has_letter = [any(map(str.isalpha, text)) for text in texts]
-        return pc.if_else(has_letter, pa.StructArray.from_arrays(columns, type=_VERDICT), unknown)
+        return pc.if_else(has_letter, pa.StructArray.from_arrays(columns, type=_VERDICT), letterless)
 
     def _fits(self, texts: list[str]) -> _Fits:
         grams = CharacterGrams.of(texts, self.order)

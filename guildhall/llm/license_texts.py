@@ -1,5 +1,7 @@
 """The wordings by which common public licenses are granted, under their SPDX identifiers."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -27,13 +29,20 @@ _NAMES = [
     ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("AGPL-3.0", "the GNU Affero General Public License, version 3", "Affero 3"),
     ("CC0-1.0", "CC0 1.0 Universal", "CC0"),
-    *(
-        (f"CC-{terms}-{version}", f"CC {terms} {version}", f"CC {terms} {version}")
-        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-        for version in ("3.0", "4.0")
-    ),
 ]
 
+# The Creative Commons terms, and the combinations and versions in common use.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_LICENSES = list(product(["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"], ["3.0", "4.0"]))
+
+
+def _creative_commons_names() -> Iterator[tuple[str, str, str]]:
+    for terms, version in _CC_LICENSES:
+        identifier, spelled = f"CC-{terms}-{version}", "-".join(_CC_TERMS[term] for term in terms.split("-"))
+        yield identifier, f"CC {terms} {version}", f"CC {terms} {version}"
+        yield identifier, f"a Creative Commons {spelled} {version}", f"{spelled} {version}"
+
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -77,7 +86,7 @@ _GNU_FAMILY = [
     ("AGPL-3.0", "Affero", "3"),
 ]
 
-TEMPLATES = (
+_WORDINGS = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved"),
     Template("MIT", _MIT, "sublicense"),
     Template("ISC", _ISC, "fee"),
@@ -92,7 +101,15 @@ TEMPLATES = (
     ),
     *(
         Template(identifier, f"{verb} under {name}", key_words)
-        for identifier, name, key_words in _NAMES
+        for identifier, name, key_words in (*_NAMES, *_creative_commons_names())
         for verb in ("Licensed", "Released", "Distributed")
     ),
 )
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(
+        Template(identifier, f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}")
+        for identifier in dict.fromkeys(wording.license for wording in _WORDINGS)
+    ),
+)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from guildhall.llm.tasks import map_partitions
 from guildhall.operators.frames import union_all
-from guildhall.operators.sizing import input_bytes, shuffle_partitions
+from guildhall.operators.sizing import input_bytes, shuffle_partitions, split_bytes
 from guildhall.session import configured
 
 SLICES = pa.schema({"kind": pa.string(), "shard": pa.int32(), "records": pa.binary()})
@@ -53,7 +53,7 @@ class Shards:
     def for_corpus(cls, docs: DataFrame) -> Self:
         """Enough shards that each gets the tokens of a fraction of one file split."""
         spark, size = docs.sparkSession, input_bytes(docs)
-        needed = ceil(_SHARDS_PER_SPLIT * size / spark._jconf.filesMaxPartitionBytes())
+        needed = ceil(_SHARDS_PER_SPLIT * size / split_bytes(spark))
         count = max(1, needed, min(spark.sparkContext.defaultParallelism, ceil(size / _SMALLEST_SHARE)))
         if count > _MOST_SHARDS:
             # Spark gives the largest possible size for a source that it cannot measure.

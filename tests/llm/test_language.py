@@ -94,7 +94,8 @@ def test_a_single_language_still_rejects_other_scripts(spark):
 def test_ties_and_no_training(spark):
     twins = LanguageIdentifier.fit(labelled(spark, [(1, "same text", "b"), (1, "same text", "a")]))
     assert twins.verdicts(["same"])[0]["lang"].as_py() == "a"
-    assert LanguageIdentifier.fit(labelled(spark, [])).verdicts(["text"])[0]["lang"].as_py() == "und"
+    clueless = LanguageIdentifier.fit(labelled(spark, [])).verdicts(["text", "42"]).to_pylist()
+    assert [(verdict["lang"], verdict["rejected"]) for verdict in clueless] == [("und", False), ("und", True)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
