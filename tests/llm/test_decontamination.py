@@ -52,7 +52,7 @@ def test_wording_that_all_items_share_is_no_leak(spark):
 
 def test_a_stock_phrase_is_no_leak_of_a_short_item_unless_it_is_all_of_it(spark):
     items = benchmark(spark, [(0, " ".join(ITEMS[0][:14])), (1, " ".join(ITEMS[1][:7]))])
-    docs = documents(spark, [(number, planted(number + 1, ITEMS[number][:7])) for number in range(2)])
+    docs = documents(spark, enumerate(map(" ".join, [ITEMS[0][:7], ITEMS[1][:7], prose(2, 9000)])))
     assert values(find_leaks(docs, items), "doc_id", "item_id") == [(1, 1)]
 
 
