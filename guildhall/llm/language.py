@@ -25,7 +25,7 @@ from guildhall.storage.scratch import materialize, scratch_scope
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
-_VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "bits": pa.float64()})
+_GUESS = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "bits": pa.float64()})
 _GRAM_COUNTS = pa.schema({"lang": pa.string(), "gram": pa.string(), "count": pa.int64(), "held_back": pa.int64()})
 _FITS = pa.schema(
     {"length": pa.int64(), "best": pa.int64(), "bits": pa.float64(), "second": pa.int64(), "second_bits": pa.float64()}
@@ -88,29 +88,29 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is ``UNDETERMINED`` and rejected, with the score 0 and
         null bits. If nothing was learned, other texts are undetermined too, but there is no ground
-        to reject them. Texts are read whole, and each row is judged by itself.
+        to reject them. Texts are read whole, and each row is treated by itself.
         """
         ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def guess(texts: pa.Array) -> pa.Array:
             parts = (texts[part].fill_null("").to_pylist() for part in bounded_slices(texts, _BATCH_BYTES))
-            return pa.concat_arrays([pa.array([], _VERDICT), *map(shared.value.verdicts, parts)])
+            return pa.concat_arrays([pa.array([], _GUESS), *map(shared.value.guesses, parts)])
 
-        return F.arrow_udf(judge, from_arrow_type(_VERDICT))(text)
+        return F.arrow_udf(guess, from_arrow_type(_GUESS))(text)
 
-    def verdicts(self, texts: list[str]) -> pa.StructArray:
+    def guesses(self, texts: list[str]) -> pa.StructArray:
         """What ``identify`` gives, for a batch of texts."""
-        letterless = pa.scalar((UNDETERMINED, 0.0, True, None), _VERDICT)
+        letterless = pa.scalar((UNDETERMINED, 0.0, True, None), _GUESS)
         has_letter = [any(map(str.isalpha, text)) for text in texts]
         if not self.models:
-            return pc.if_else(has_letter, pa.scalar((UNDETERMINED, 0.0, False, None), _VERDICT), letterless)
+            return pc.if_else(has_letter, pa.scalar((UNDETERMINED, 0.0, False, None), _GUESS), letterless)
         fits = self._fits(texts)
         margin = self.tolerance - self._excess(fits.length, fits.best, fits.bits)
         is_learned = _logistic(self.steepness * margin)
         is_best = _logistic(np.log(2) * fits.length * (fits.second_bits - fits.bits))
         columns = [pa.array(list(self.models)).take(fits.best), is_learned * is_best, is_learned < 0.5, fits.bits]
-        return pc.if_else(has_letter, pa.StructArray.from_arrays(columns, type=_VERDICT), letterless)
+        return pc.if_else(has_letter, pa.StructArray.from_arrays(columns, type=_GUESS), letterless)
 
     def _fits(self, texts: list[str]) -> _Fits:
         grams = CharacterGrams.of(texts, self.order)
@@ -156,9 +156,9 @@ def in_known_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language by models learned from two thirds; the rest is ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
-    verdict = LanguageIdentifier.fit(docs.where(~held_out)).identify(spark, "text")
-    judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
+    guess = LanguageIdentifier.fit(docs.where(~held_out)).identify(spark, "text")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from guildhall.storage.scratch import scratch_folder
 
 # Names that the operators use themselves, given to extra columns of their input.
 CLASHING = (
-    "row lines dropped position text_hash n_lines count score verdict held_back shard kind records spans "
+    "row lines dropped position text_hash n_lines count score guess held_back shard kind records spans "
     "representative n_shingles component_id item_id start end offset tile vector turns layout _slot _salt"
 ).split()
 

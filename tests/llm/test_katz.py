@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from guildhall.llm.katz import KatzModel, good_turing_discounts, katz_scores
+from guildhall.llm.backoff import good_turing_discounts
+from guildhall.llm.katz import KatzModel, katz_scores
 from guildhall.llm.shards import Shards, by_kind
 from guildhall.session import configured
 from tests.llm.support import documents, prose, table_rows
+from tests.support import values
 
 END = None
 
@@ -100,6 +102,14 @@ def test_scores_over_several_shards_equal_the_definition(spark, monkeypatch, ord
     assert scores == pytest.approx(textbook_scores(TRAINING, rows, order), rel=1e-10)
 
 
+def test_a_context_with_half_of_all_n_grams_is_spread_over_the_shards(spark, tmp_path):
+    texts = [" ".join(f"the u{doc_id}x{number}" for number in range(200)) for doc_id in range(100)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        KatzModel.fit(documents(spark, enumerate(texts)), folder=str(tmp_path))
+    sizes = [size for (size,) in values(spark.read.parquet(f"{tmp_path}/counts/order=2"), "length(records)")]
+    assert len(sizes) > 4 and max(sizes) < 1.3 * min(sizes)
+
+
 def test_a_loaded_model_scores_odd_rows(spark, tmp_path):
     training = ["a b", "a b", "b"]
     KatzModel.fit(documents(spark, enumerate(training)), folder=str(tmp_path))

@@ -74,8 +74,8 @@ def test_known_languages_are_kept_and_all_else_is_rejected(spark):
     opens_otherwise = speech("north", 1, 2000) + " " + speech("south", 1, 5000) * 100
     texts = [speech("north", -1).upper(), speech("east", -1, 4), opens_otherwise, speech("unlearned", 0), "汉字" * 40]
     docs = documents(spark, enumerate([*texts, None, "", "123 -- 4.5"]))
-    verdicts = docs.select("doc_id", identifier.identify(spark, "text").alias("v")).select("doc_id", "v.*")
-    _, languages, scores, rejected, _ = zip(*values(verdicts))
+    guesses = docs.select("doc_id", identifier.identify(spark, "text").alias("v")).select("doc_id", "v.*")
+    _, languages, scores, rejected, _ = zip(*values(guesses))
     assert languages[:3] == ("north", "east", "south") and languages[5:] == ("und",) * 3
     assert set(languages[3:5]) <= {"north", "south", "east"}
     assert rejected == (False,) * 3 + (True,) * 5
@@ -88,14 +88,14 @@ def test_known_languages_are_kept_and_all_else_is_rejected(spark):
 
 def test_a_single_language_still_rejects_other_scripts(spark):
     identifier = LanguageIdentifier.fit(labelled(spark, [(seed, speech("north", seed), "north") for seed in range(40)]))
-    assert identifier.verdicts([speech("north", -1), speech("east", 0)]).field("rejected").to_pylist() == [False, True]
+    assert identifier.guesses([speech("north", -1), speech("east", 0)]).field("rejected").to_pylist() == [False, True]
 
 
 def test_ties_and_no_training(spark):
     twins = LanguageIdentifier.fit(labelled(spark, [(1, "same text", "b"), (1, "same text", "a")]))
-    assert twins.verdicts(["same"])[0]["lang"].as_py() == "a"
-    clueless = LanguageIdentifier.fit(labelled(spark, [])).verdicts(["text", "42"]).to_pylist()
-    assert [(verdict["lang"], verdict["rejected"]) for verdict in clueless] == [("und", False), ("und", True)]
+    assert twins.guesses(["same"])[0]["lang"].as_py() == "a"
+    clueless = LanguageIdentifier.fit(labelled(spark, [])).guesses(["text", "42"]).to_pylist()
+    assert [(guess["lang"], guess["rejected"]) for guess in clueless] == [("und", False), ("und", True)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
