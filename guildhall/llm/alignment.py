@@ -15,15 +15,29 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A wider cluster of seeds is aligned in overlapping bands, to bound the matrix.
 _WIDEST_CLUSTER = 1024
+# So many words of a pattern beyond its outermost seeds count as being around them.
+_EXTENSION = 128
+
+
+class Hits(NamedTuple):
+    """Seeds that were found: in which text and at which word, of which pattern and word, and their weights."""
+
+    texts: np.ndarray
+    text_places: np.ndarray
+    patterns: np.ndarray
+    pattern_places: np.ndarray
+    weights: np.ndarray
 
 
 class Band(NamedTuple):
-    """The diagonals on which a text may hold a pattern."""
+    """The diagonals ``low`` to ``high``, on which a text has seeds around the words ``first:last`` of a pattern."""
 
     text: int
     pattern: int
     low: int
     high: int
+    first: int
+    last: int
 
 
 class Alignment(NamedTuple):
@@ -35,36 +49,45 @@ class Alignment(NamedTuple):
     matched: list[int]
 
 
-def candidate_bands(hits: np.ndarray, margins: np.ndarray, needed: np.ndarray) -> Iterator[Band]:
+def candidate_bands(hits: Hits, margins: np.ndarray, needed: np.ndarray) -> Iterator[Band]:
     """The bands around clusters of seeds, by text and pattern.
 
     Args:
-        hits: A column for each seed found: text, pattern, diagonal and weight.
         margins: By pattern, how many diagonals insertions and deletions may lead away from a seed.
         needed: By pattern, the weight that a cluster must have.
     """
-    texts, patterns, diagonals, weights = hits[:, np.lexsort(hits[2::-1])]
+    order = np.lexsort([hits.text_places - hits.pattern_places, hits.patterns, hits.texts])
+    texts, text_places, patterns, places, weights = (field[order] for field in hits)
+    diagonals = text_places - places
     opens = np.ones(len(texts), bool)
     opens[1:] = (np.diff(texts) != 0) | (np.diff(patterns) != 0) | (np.diff(diagonals) > margins[patterns[1:]])
-    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    strong = np.add.reduceat(weights, firsts) >= needed[patterns[firsts]]
-    for first, last in zip(firsts[strong], lasts[strong], strict=True):
-        text, pattern, highest = int(texts[first]), int(patterns[first]), int(diagonals[last])
-        margin = int(margins[pattern])
-        for low in range(diagonals[first], highest + 1, _WIDEST_CLUSTER):
-            yield Band(text, pattern, low - margin, min(low + _WIDEST_CLUSTER, highest) + margin)
+    starts, ends = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1)) + 1
+    strong = np.add.reduceat(weights, starts) >= needed[patterns[starts]]
 
+    for start, end in zip(starts[strong], ends[strong], strict=True):
+        text, pattern, highest = int(texts[start]), int(patterns[start]), int(diagonals[end - 1])
+        margin, seeded = int(margins[pattern]), places[start:end].tolist()
+        first, last = max(min(seeded) - _EXTENSION, 0), max(seeded) + _EXTENSION
+        for low in range(diagonals[start], highest + 1, _WIDEST_CLUSTER):
+            yield Band(text, pattern, low - margin, min(low + _WIDEST_CLUSTER, highest) + margin, first, last)
 
-def local_alignments(pattern: np.ndarray, text: np.ndarray, low: int, high: int, min_score: int) -> Iterator[Alignment]:
-    """Smith-Waterman on the diagonals ``low`` to ``high``: the best alignment, then the best of the rest.
+
+def local_alignments(pattern: np.ndarray, text: np.ndarray, band: Band, min_score: int) -> Iterator[Alignment]:
+    """Smith-Waterman within a band: the best alignment, then the best in the rest of the text, and so on.
 
     The pattern's words are numbers from 0 up; -1 in the text matches nothing. Of equal scores, the
     one that ends earliest in the pattern, and then in the text, comes first.
     """
-    width = high - low + 1
+    seeded, width = pattern[band.first : band.last], band.high - band.low + 1
+    # Chance seeds of a long pattern are dismissed by its words around them.
+    if len(seeded) == len(pattern) or any(_align(seeded, text, band.first + band.low, width, min_score)):
+        yield from _align(pattern, text, band.low, width, min_score)
+
+
+def _align(pattern: np.ndarray, text: np.ndarray, origin: int, width: int, min_score: int) -> Iterator[Alignment]:
     region = np.full(len(pattern) + width - 1, -1)
-    inside = text[max(low, 0) : max(low + len(region), 0)]
-    region[max(-low, 0) :][: len(inside)] = inside
+    inside = text[max(origin, 0) : max(origin + len(region), 0)]
+    region[max(-origin, 0) :][: len(inside)] = inside
     while True:
         equal = windows(region, width).T == pattern[:, np.newaxis]
         if MATCH * np.count_nonzero(equal.any(axis=1)) < max(min_score, 1):
@@ -72,7 +95,7 @@ def local_alignments(pattern: np.ndarray, text: np.ndarray, low: int, high: int,
         score, start, end, matched = _trace_back(_score_matrix(equal), equal)
         if score < min_score:
             return
-        yield Alignment(score, low + start, low + end, matched)
+        yield Alignment(score, origin + start, origin + end, matched)
         region[start:end] = -1
 
 

@@ -3,7 +3,7 @@
 Rare n-grams of the items are the seeds. Wherever a document has some close together, the passage is
 aligned with the item word by word, and the alignment's score decides. Case and punctuation are ignored.
 
-An n-gram is rare if few items share it and, by the corpus's own word counts, its words would seldom
+An n-gram is rare if the benchmark seldom uses it and, by the corpus's own word counts, its words would seldom
 meet by chance. Counting the n-gram itself would hide the very items that have leaked most often.
 
 The benchmark is indexed in blocks of bounded size, which are broadcast in turn. Documents are read
@@ -13,7 +13,7 @@ twice per block and never shuffled, so copies and common passages cannot crowd a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.llm.alignment import MATCH, Alignment, candidate_bands, local_alignments
+from guildhall.llm.alignment import MATCH, Alignment, Band, Hits, candidate_bands, local_alignments
 from guildhall.llm.corpus import read_table, texts_of, without
 from guildhall.llm.tasks import batch_of_rows, map_partitions, map_texts, text_batches
 from guildhall.llm.words import InvertedIndex, Words, fold, hash_columns, run_of, windows, word_spans
@@ -54,7 +54,7 @@ class Sensitivity:
         phrase_words: Stock phrases get this long, so only a whole item can leak in so few words.
         min_words: Shorter items prove nothing and are skipped.
         rare_bits: The least surprisal of a rare n-gram's words.
-        max_holders: An n-gram that more items of a block hold is template text, and not rare.
+        max_uses: An n-gram that the items of a block use more often is template text, and not rare.
         min_seeds: Every item also gets its rarest n-grams of each length as seeds, this many.
     """
 
@@ -63,7 +63,7 @@ class Sensitivity:
     phrase_words: int = 7
     min_words: int = 6
     rare_bits: float = 24.0
-    max_holders: int = 10
+    max_uses: int = 10
     min_seeds: int = 4
 
     def min_score(self, item_words: int) -> int:
@@ -99,29 +99,32 @@ class SeededItems:
         starts, items, grams = starts[whole], items[whole], grams[:, whole]
         hashes, bits = hash_columns(grams), surprisals[grams].sum(axis=0)
 
-        held, holders = np.unique(np.unique(np.stack([hashes, items]), axis=1)[0], return_counts=True)
-        is_template = holders[np.searchsorted(held, hashes)] > self._rules.max_holders
+        _, gram, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        is_template = uses[gram] > self._rules.max_uses
         rank = np.empty_like(starts)
         rank[np.lexsort([-bits, is_template, items])] = starts - bounds[items]
         is_seed = (~is_template & (bits >= self._rules.rare_bits)) | (rank < self._rules.min_seeds)
         return InvertedIndex(hashes[is_seed], items[is_seed], (starts - bounds[items])[is_seed])
 
-    def _best_alignments(self, words: Words) -> Iterator[tuple[int, int, Alignment]]:
-        words, hits = words.coded_like(self._items), []
+    def _candidates(self, words: Words) -> Iterator[Band]:
+        found = []
         for length, seeds in self._seeds.items():
             starts, items, places = seeds.find(hash_columns(windows(words.codes, length)))
-            texts = run_of(words.bounds, starts)
-            weights = np.full_like(starts, _SEED_WEIGHTS[length])
-            found = np.stack([texts, items, starts - words.bounds[texts] - places, weights])
-            hits.append(found[:, starts + length <= words.bounds[texts + 1]])
-
+            texts, weights = run_of(words.bounds, starts), np.full_like(starts, _SEED_WEIGHTS[length])
+            hits = np.stack(Hits(texts, starts - words.bounds[texts], items, places, weights))
+            found.append(hits[:, starts + length <= words.bounds[texts + 1]])
         margins = np.clip(self._lengths // 2, _NARROWEST_MARGIN, _WIDEST_MARGIN)
-        candidates = candidate_bands(np.hstack(hits), margins, np.full_like(margins, _NEEDED_WEIGHT))
-        for (text, item), bands in groupby(candidates, key=lambda band: band[:2]):
-            pattern, min_score = self._items[item], self._rules.min_score(self._lengths[item])
-            aligned = (local_alignments(pattern, words[text], band.low, band.high, min_score) for band in bands)
-            if passages := [best for alignments in aligned for best in islice(alignments, 1)]:
-                yield text, item, max(passages, key=lambda passage: passage.score)
+        return candidate_bands(Hits(*np.hstack(found)), margins, np.full_like(margins, _NEEDED_WEIGHT))
+
+    def _best_alignments(self, words: Words) -> Iterator[tuple[int, int, Alignment]]:
+        words = words.coded_like(self._items)
+        for (text, item), bands in groupby(self._candidates(words), key=lambda band: (band.text, band.pattern)):
+            best = None
+            for band in bands:
+                to_beat = best.score + 1 if best else self._rules.min_score(self._lengths[item])
+                best = next(local_alignments(self._items[item], words[text], band, to_beat), best)
+            if best:
+                yield text, item, best
 
 
 def find_leaks(

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from guildhall.llm.alignment import MATCH, MISMATCH, Alignment, Band, candidate_bands, local_alignments
+from guildhall.llm.alignment import MATCH, MISMATCH, Alignment, Band, Hits, candidate_bands, local_alignments
 from guildhall.llm.corpus import read_table
 from guildhall.llm.license_texts import TEMPLATES, Template
 from guildhall.llm.tasks import batch_of_rows, map_texts
@@ -99,19 +99,19 @@ class LicenseScanner:
         found, templates, template_places = self._index.find(hashes)
         places = run_of(word_starts, starts[found])
         texts = run_of(words.bounds, places)
-        hits = np.stack([texts, templates, places - words.bounds[texts] - template_places, np.ones_like(texts)])
+        hits = Hits(texts, places - words.bounds[texts], templates, template_places, np.ones_like(texts))
         return candidate_bands(hits, self._margins, self._needed)
 
     def _matches(self, text: np.ndarray, bands: Iterable[Band]) -> Iterator[tuple[int, Alignment]]:
-        for _, template, low, high in bands:
-            pattern, key_words = self._words[template], set(self._key_words[template].tolist())
-            if not key_words.issubset(text[max(low, 0) : high + len(pattern)].tolist()):
+        for band in bands:
+            pattern, key_words = self._words[band.pattern], set(self._key_words[band.pattern].tolist())
+            if not key_words.issubset(text[max(band.low, 0) : band.high + len(pattern)].tolist()):
                 continue
             needed = ceil(self._min_coverage * len(pattern))
             min_score = MATCH * needed + MISMATCH * (len(pattern) - needed)
-            for found in local_alignments(pattern, text, low, high, min_score):
+            for found in local_alignments(pattern, text, band, min_score):
                 if len(found.matched) >= needed and key_words.issubset(pattern[found.matched].tolist()):
-                    yield template, found
+                    yield band.pattern, found
 
     def _without_overlaps(self, matches: Iterable[tuple[int, Alignment]]) -> list[tuple[int, Alignment]]:
         def merit(match: tuple[int, Alignment]) -> tuple[int, ...]:

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from guildhall.llm.alignment import GAP, MATCH, MISMATCH, Band, candidate_bands, local_alignments
+from guildhall.llm.alignment import GAP, MATCH, MISMATCH, Band, Hits, candidate_bands, local_alignments
 
 WORDS = st.lists(st.integers(0, 3), min_size=1, max_size=25)
 
@@ -23,19 +23,20 @@ def best_score(pattern, text, low, high):
 
 @given(WORDS, WORDS, st.integers(-30, 30), st.integers(0, 60))
 def test_the_best_alignment_in_a_band(pattern, text, low, width):
-    found = list(local_alignments(np.array(pattern), np.array(text), low, low + width, 1))
+    found = list(local_alignments(np.array(pattern), np.array(text), Band(0, 0, low, low + width, 0, 99), 1))
     assert max((alignment.score for alignment in found), default=0) == best_score(pattern, text, low, low + width)
     for score, start, end, matched in found[:1]:
         assert (pattern[matched[0]], pattern[matched[-1]]) == (text[start], text[end - 1])
         assert best_score(pattern[matched[0] : matched[-1] + 1], text[start:end], -99, 99) >= score
 
 
-def test_later_alignments_find_further_copies():
-    found = local_alignments(np.array([1, 2, 3]), np.array([1, 2, 3, -1, 1, 2, -1, 3]), -2, 8, 5)
-    assert [alignment[:3] for alignment in found] == [(6, 0, 3), (5, 4, 8)]
+def test_later_alignments_find_further_copies_of_part_of_a_pattern():
+    pattern, text = np.array([7, 7, 1, 2, 3]), np.array([1, 2, 3, -1, 1, 2, -1, 3])
+    found = local_alignments(pattern, text, Band(0, 0, -4, 6, 1, 99), 5)
+    assert list(found) == [(6, 0, 3, [2, 3, 4]), (5, 4, 8, [2, 3, 4])]
 
 
 def test_only_clusters_of_enough_weight_become_bands():
-    hits = np.array([[0, 0, 12, 1], [0, 0, 10, 1], [0, 0, 90, 1], [1, 0, 11, 1], [1, 1, 11, 2]]).T
-    bands = candidate_bands(hits, margins=np.array([3, 5]), needed=np.array([2, 2]))
-    assert list(bands) == [Band(0, 0, 7, 15), Band(1, 1, 6, 16)]
+    seeds = [(0, 512, 0, 500, 1), (0, 210, 0, 200, 1), (0, 90, 0, 0, 1), (1, 11, 0, 0, 1), (1, 11, 1, 0, 2)]
+    bands = candidate_bands(Hits(*np.array(seeds).T), margins=np.array([3, 5]), needed=np.array([2, 2]))
+    assert list(bands) == [Band(0, 0, 7, 15, 72, 628), Band(1, 1, 6, 16, 0, 128)]

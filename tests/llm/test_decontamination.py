@@ -72,6 +72,14 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(cluster_like):
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id", "score") == [(n, "extra") for n in (1, 2, 5)]
 
 
+def test_very_long_and_monotonous_items(spark):
+    long = prose(3, 20_000)
+    items = benchmark(spark, [(0, " ".join(long)), (1, "ha " * 500)])
+    docs = documents(spark, [(0, planted(1, long)), (1, "ha " * 100_000), (2, planted(2, long[15_000:15_030]))])
+    found = values(find_leaks(docs, items), "doc_id", "item_id", "similarity = 1")
+    assert found == [(0, 0, True), (1, 1, True), (2, 0, False)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).collect() == []
     assert find_leaks(documents(spark, [(1, "some text")]), benchmark(spark, [])).collect() == []
