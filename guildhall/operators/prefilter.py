@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildhall.functions.columns import any_of
-from guildhall.operators.sizing import is_broadcast, is_shuffled
+from guildhall.operators.sizing import input_bytes, is_broadcast, is_shuffled, is_small
 
 # Lets about one stranger in thirty through at 16 million keys.
 _WORDS = 1 << 21
@@ -23,6 +23,8 @@ def _mark_possible(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: st
     """Add a boolean column that is false only where ``keys`` surely lacks the row's key."""
     # Equal numbers of different types hash differently.
     slot, mask = _place([F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    # One task combines the keys of a small table without a shuffle.
+    keys = keys.coalesce(1) if is_small(keys) else keys
     words = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))
     slot, mask = _place([F.col(name) for name in on])
     possible = F.coalesce(F.col("_bits").bitwiseAND(mask) == mask, F.lit(False))
@@ -53,8 +55,8 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def sift_lookup(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The part of a table that some rows may join, or all of it if it is small enough to broadcast."""
-    return table if is_broadcast(table) else sift(table, rows, on)
+    """The part of a table that some stored rows may join; all of it if that would save little."""
+    return table if is_broadcast(table) or input_bytes(table) <= input_bytes(rows) else sift(table, rows, on)
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

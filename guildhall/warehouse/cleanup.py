@@ -20,7 +20,7 @@ from guildhall.operators.merge import Merged, set_aside
 from guildhall.operators.prefilter import split_possible_by_any
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, LONG, PRODUCT, Entity
 from guildhall.session import concurrently
-from guildhall.storage.scratch import materialize_measured, scratch_scope
+from guildhall.storage.scratch import materialize_measured, reusable, scratch_scope
 from guildhall.storage.table import Draft, Table
 from guildhall.warehouse.store import Warehouse
 
@@ -115,8 +115,9 @@ def _repointed(facts: DataFrame, twins: Mapping[Entity, DataFrame], load_time: d
 def _repeated(rows: DataFrame, entity: Entity, *choices: Column) -> DataFrame:
     """The rows that share a complete natural key, each with some aggregates over its set."""
     keyed = rows.where(none_null(entity.key))
-    sets = keyed.groupBy(*entity.key).agg(F.count("*").alias("copies"), *choices)
-    return look_up(keyed, Lookup(sets.where(F.col("copies") > 1), entity.key), spread=[entity.id])
+    sets = reusable(keyed.groupBy(*entity.key).agg(F.count("*").alias("copies"), *choices).where("copies > 1"))
+    possible, _ = set_aside(keyed, sets, entity.key)
+    return look_up(possible, Lookup(sets, entity.key), spread=[entity.id])
 
 
 def _is_removed(entity: Entity) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from guildhall.defaults import LOAD_TIME
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.merge import keyless_identity, pick_winners
+from guildhall.operators.prefilter import sift_lookup
+from guildhall.operators.sizing import is_broadcast
 from guildhall.schemas import (
     CRAFTSMAN,
     CUSTOMER,
@@ -21,6 +23,7 @@ from guildhall.schemas import (
 )
 from guildhall.sources.delivery import Delivery
 from guildhall.sources.staging import delivered_orders, staged_orders
+from guildhall.storage.scratch import materialize
 from guildhall.storage.table import publish
 from guildhall.warehouse.dimensions import key_index
 from guildhall.warehouse.star import read_dimensions
@@ -51,9 +54,10 @@ def resolve_ids(
     """
     source_id = F.col("order_id").alias("source_order_id")
     narrow = orders.select(source_id, *PROGRESS_COLUMNS, *DIMENSION_KEYS, *carry)
-    lookups = (Lookup(key_index(dimensions[d], d), d.key, how) for d in _LOOKUP_ORDER)
-    spread = ["source_order_id", *PROGRESS_COLUMNS]
-    return look_up(narrow, *lookups, spread=spread, costly=costly).drop(*DIMENSION_KEYS)
+    if costly and not all(map(is_broadcast, dimensions.values())):
+        narrow = materialize(narrow)
+    lookups = (Lookup(key_index(sift_lookup(dimensions[d], narrow, d.key), d), d.key, how) for d in _LOOKUP_ORDER)
+    return look_up(narrow, *lookups, spread=["source_order_id", *PROGRESS_COLUMNS]).drop(*DIMENSION_KEYS)
 
 
 def delivered_facts(
