@@ -61,20 +61,27 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 4, sample_bytes: int = 32 << 20, false_rejections: float = 0.001
+        cls,
+        docs: DataFrame,
+        order: int = 4,
+        sample_bytes: int = 32 << 20,
+        max_grams: int = 1 << 21,
+        false_rejections: float = 0.001,
     ) -> Self:
         """Learn from the ``text`` and ``lang`` of the rows that have both.
 
         Args:
             sample_bytes: The bound on training. Each language gets an equal share of it, which a
                 repeatable random sample of whole documents fills on average.
+            max_grams: The bound on the models: together they know the commonest n-grams, this many.
             false_rejections: At most this share of the held-back texts is rejected. If the sample
                 is too small to hold any back, no text with letters is rejected.
         """
         with scratch_scope():
             sample = materialize(_sample(docs, sample_bytes))
             by_batch = map_partitions(sample.drop("doc_id"), partial(_count_grams, order), _GRAM_COUNTS)
-            counts = by_batch.groupBy("lang", "gram").sum().toDF(*_GRAM_COUNTS.names).toArrow()
+            totals = by_batch.groupBy("lang", "gram").sum().toDF(*_GRAM_COUNTS.names)
+            counts = totals.orderBy(F.desc("count"), "lang", "gram").limit(max_grams).toArrow()
             trial = cls(order, _estimate(counts, pc.subtract(counts["count"], counts["held_back"]), order))
             calibrated = trial._calibrated(sample.where("held_back"), false_rejections) if trial.models else trial
         return replace(calibrated, models=_estimate(counts, counts["count"], order))
