@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -39,11 +39,10 @@ def good_turing_discounts(frequencies: Sequence[int]) -> np.ndarray:
 
 
 class _Entries:
-    """Columns of values, found by distinct columns of words."""
+    """Columns of values, found by the hashes of columns of words. Of equal hashes the first counts."""
 
     def __init__(self, words: np.ndarray, values: np.ndarray):
         hashes = pd.Index(hash_columns(words))
-        # Among trillions of n-grams, two of one shard may have the same hash.
         if not hashes.is_unique:
             hashes, values = hashes.unique(), values[:, ~hashes.duplicated()]
         self._index, self._values = hashes, np.pad(values, [(0, 0), (0, 1)])
@@ -100,15 +99,17 @@ class Level:
         is_hot = places_in(self.hot_contexts, contexts) >= 0
         return self.shards.deal(kind, np.where(is_hot, hash_columns(grams), contexts), records)
 
-    def pick_frequent(self, kind: str, least: float, records: np.ndarray) -> Batches:
-        """The counts, or the contexts, that occur at least so often. Hot contexts always do."""
+    def deal_table(self, kind: str, records: np.ndarray) -> Batches:
+        """Deal stored counts or contexts to the shards in which this level looks for them."""
         if kind == COUNTS:
-            picked = records[:, records[-1] >= least]
-            yield self.route(kind, picked[:-1], picked)
+            yield self.route(kind, records[:-1], records)
         else:
-            hashes = hash_columns(records[:-2])
-            is_picked = (records[-2].view(float) >= least) | (places_in(self.hot_contexts, hashes) >= 0)
-            yield self.shards.deal(kind, hashes[is_picked], records[:, is_picked])
+            yield self.shards.deal(kind, hash_columns(records[:-2]), records)
+
+    def pick(self, kind: str, least: float, wanted: np.ndarray, records: np.ndarray) -> Batches:
+        """The stored counts or contexts that occur at least so often, or whose hash is wanted."""
+        words, sizes = (records[:-1], records[-1]) if kind == COUNTS else (records[:-2], records[-2].view(float))
+        return self.deal_table(kind, records[:, (sizes >= least) | (places_in(wanted, hash_columns(words)) >= 0)])
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         """The counts after Good-Turing discounting."""
@@ -117,7 +118,8 @@ class Level:
     def look_up(self, asked: np.ndarray, shard: Shard | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's count in a shard, or else among the frequent ones; and its *factor*.
 
-        The factor is the probability if there is a count, and the context's backoff weight if not.
+        The factor is the probability if the count is above 0, and else the context's backoff weight.
+        An n-gram that is not among the frequent ones has the count -1, as only its shard can tell.
         """
         grams = asked[-self.order :]
         seen, contexts = self._frequent_entries
@@ -126,14 +128,14 @@ class Level:
         if shard:
             seen, contexts = self._entries(shard)
             figures = contexts.get(grams[:-1], figures)
-        (counts,), (totals, weights) = seen.get(grams, 0), figures
+        (counts,), (totals, weights) = seen.get(grams, 0 if shard else -1), figures
         return counts, np.where(counts > 0, self.discounted(counts) / totals, weights)
 
-    def ask(self, asked: np.ndarray, use: Callable[..., pa.RecordBatch]) -> Batches:
+    def ask(self, asked: np.ndarray, use: Callable[..., Batches]) -> Batches:
         """Use frequent n-grams with their counts and factors at once; send the others to their shards."""
         counts, factors = self.look_up(asked)
-        known, rest = np.flatnonzero(counts), np.flatnonzero(counts == 0)
-        yield use(asked.take(known, axis=1), counts[known], factors[known])
+        known, rest = np.flatnonzero(counts >= 0), np.flatnonzero(counts < 0)
+        yield from use(asked.take(known, axis=1), counts[known], factors[known])
         asked = asked.take(rest[np.argsort(asked[-self.order, rest])], axis=1)
         yield self.route(_ASKED, asked[-self.order :], asked)
 
@@ -159,27 +161,26 @@ class Weighing:
         if self.lower:
             yield from self.lower.ask(asked, self._context_sums)
         else:
-            yield self._context_sums(asked, *np.zeros((2, asked.shape[1])))
+            yield from self._context_sums(asked, *np.zeros((2, asked.shape[1])))
 
     def answer(self, shard: Shard) -> Batches:
         """In a shard of the order below, look up what was asked."""
         if _SUMS in shard:
             yield _deal_sums(self.level.shards, *_added_up(shard[_SUMS], self.level.order - 1))
         if _ASKED in shard:
-            yield self._context_sums(shard[_ASKED], *self.lower.look_up(shard[_ASKED], shard))
+            yield from self._context_sums(shard[_ASKED], *self.lower.look_up(shard[_ASKED], shard))
 
     def normalise(self, shard: Shard) -> Batches:
         """In the contexts' own shard, turn their sums into totals and backoff weights."""
         contexts, (totals, freed, lower_probability) = _added_up(shard[_SUMS], self.level.order - 1)
         totals, freed = totals + (freed == 0), freed + (freed == 0)
         figures = np.stack([totals, freed / totals / (1 - lower_probability)])
-        records = np.vstack([contexts, figures.view(np.int64)])
-        yield self.level.shards.deal(CONTEXTS, hash_columns(contexts), records)
+        return self.level.deal_table(CONTEXTS, np.vstack([contexts, figures.view(np.int64)]))
 
-    def _context_sums(self, asked: np.ndarray, _: np.ndarray, lower_probability: np.ndarray) -> pa.RecordBatch:
+    def _context_sums(self, asked: np.ndarray, _: np.ndarray, lower_probability: np.ndarray) -> Batches:
         counts, contexts = asked[0], asked[1:-1]
         amounts = np.stack([counts, counts - self.level.discounted(counts), lower_probability])
-        return _deal_sums(self.level.shards, *sum_by(contexts, amounts))
+        yield _deal_sums(self.level.shards, *sum_by(contexts, amounts))
 
 
 @dataclass(frozen=True)
@@ -194,19 +195,15 @@ class Descent:
         """Ask the highest order about every token. Its doc_id goes along in front."""
         grams, lengths = self.vocabulary.grams(texts, len(self.levels))
         asked = np.vstack([np.repeat(doc_ids.to_numpy(), lengths), grams])
-        return self.levels[-1].ask(asked, self._document_sums)
+        return self._ask(len(self.levels), asked)
 
     def step(self, order: int, shard: Shard) -> Batches:
-        """One step of the recursion: every token gets its factor, and the unseen ones go an order down."""
+        """In a shard of one order, look up what was asked."""
         level = self.levels[order - 1]
         if _SUMS in shard:
             yield _deal_sums(level.shards, *_added_up(shard[_SUMS], 1))
-        if (asked := shard.get(_ASKED)) is not None:
-            counts, factors = level.look_up(asked, shard)
-            yield self._document_sums(asked, counts, factors)
-            if order > 1:
-                shortened = np.delete(asked[:, counts == 0], 1, axis=0)
-                yield from self.levels[order - 2].ask(shortened, self._document_sums)
+        if _ASKED in shard:
+            yield from self._use(order, shard[_ASKED], *level.look_up(shard[_ASKED], shard))
 
     @staticmethod
     def finish(schema: pa.Schema, shard: Shard) -> Batches:
@@ -214,9 +211,15 @@ class Descent:
         doc_ids, sums = _added_up(shard[_SUMS], 1)
         yield pa.record_batch([*doc_ids, *sums], schema=schema)
 
-    def _document_sums(self, asked: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
+    def _ask(self, order: int, asked: np.ndarray) -> Batches:
+        return self.levels[order - 1].ask(asked, partial(self._use, order))
+
+    def _use(self, order: int, asked: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> Batches:
+        """One step of the recursion: every token gets its factor, and the unseen ones go an order down."""
         amounts = np.stack(self.measure(counts, factors), dtype=float)
-        return _deal_sums(self.levels[0].shards, *sum_by(asked[:1], amounts))
+        yield _deal_sums(self.levels[0].shards, *sum_by(asked[:1], amounts))
+        if order > 1:
+            yield from self._ask(order - 1, np.delete(asked[:, counts == 0], 1, axis=0))
 
 
 def _added_up(sums: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:

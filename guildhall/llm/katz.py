@@ -15,10 +15,14 @@ Each order has a table of counts and a table of contexts, sharded by context. No
 Scoring sends each token to its shard of the highest order, and from there one order down for as long
 as its n-gram is unseen. Two things keep frequent words from crowding a shard: the followers of a hot
 context are spread over all shards, and every task has a bounded copy of the most frequent n-grams.
+
+The texts to be scored may be far more than those learned from, and have other frequent words. The
+tables are therefore dealt to as many shards as those texts need, and a sample of them tells what else
+is hot. That steers where a token is looked up, and never what is found.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
 from typing import Self
@@ -41,7 +45,7 @@ from guildhall.llm.backoff import (
     good_turing_discounts,
 )
 from guildhall.llm.corpus import in_fold, read_table
-from guildhall.llm.shards import SLICES, Batches, Shard, Shards, by_kind, map_slices, releasing_shuffles
+from guildhall.llm.shards import SLICES, Batches, Shard, Shards, by_kind, map_slices, releasing_shuffles, sum_by
 from guildhall.llm.tasks import map_texts
 from guildhall.llm.words import hash_columns
 from guildhall.operators.frames import union_all
@@ -53,8 +57,9 @@ _LARGEST_DISCOUNTED = 5
 # An n-gram is frequent if it has this share of all tokens, so there are at most 2 ** 21 per order.
 _FREQUENT_SHARE = 2.0**-21
 _FREQUENT_AT_LEAST = 16
-# A context is hot if it would fill more than this share of a shard.
+# A context, or an n-gram to be scored, is hot if it would fill more than this share of a shard.
 _HOT_SHARE = 1 / 8
+_SAMPLE_FRACTION = 0.01
 
 _LAYOUT_FILE = "model.json"
 
@@ -91,7 +96,8 @@ class KatzModel:
         with releasing_shuffles(spark):
             for _ in range(order):
                 level = model._next_level()
-                model._store_counts(level, docs)
+                counts = shards.gather(model._dealt_counts(level, docs), partial(_merge_counts, level))
+                counts.write.parquet(model._path(COUNTS, level.order))
                 level = model._with_discounts(level)
                 model._store_contexts(level)
                 model._open(level)
@@ -107,43 +113,41 @@ class KatzModel:
             model._open(model._with_discounts(model._next_level()))
         return model
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, baseline: bool = False) -> DataFrame:
         """``doc_id`` and ``score``, the log10 probability of the whole text with its end mark.
 
+        With ``baseline`` there are also the document's ``n_tokens``, the ``n_known`` of them that were
+        seen in training, and ``base_score``, their log10 probability by add-one smoothed unigram counts.
+
         A null or empty text is the end mark alone. Rows that share an id are added up as parts of
         one document, and rows without an id are left out. No documents give no rows.
         """
-        return self._evaluate(docs, self._levels, ["score"], _katz_measure)
-
-    def add_one_score(self, docs: DataFrame) -> DataFrame:
-        """A baseline for ``score``: the log10 probability by add-one smoothed unigram counts.
-
-        Beside ``base_score`` are the document's ``n_tokens``, and ``n_known`` of them seen in training.
-        """
+        docs = docs.where(F.isnotnull("doc_id"))
+        levels = self._levels_for(docs)
+        scores = self._evaluate(docs, levels, ["score"], _katz_measure)
+        if not baseline:
+            return scores
         measure = partial(_add_one_measure, self.tokens + self.distinct_tokens + 1)
-        sums = self._evaluate(docs, self._levels[:1], ["n_tokens", "n_known", "base_score"], measure)
-        return sums.withColumns({name: F.col(name).cast("long") for name in ("n_tokens", "n_known")})
+        sums = self._evaluate(docs, levels[:1], ["n_tokens", "n_known", "base_score"], measure)
+        whole_numbers = {name: F.col(name).cast("long") for name in ("n_tokens", "n_known")}
+        return sums.withColumns(whole_numbers).join(scores, "doc_id")
 
     def _next_level(self) -> Level:
-        """The order above the highest so far. Hot are the start of a text, and the commonest n-grams below."""
-        hot = np.full((len(self._levels), 1), BOUNDARY)
+        """The order above the highest so far, whose hot contexts are the commonest n-grams of that."""
+        hot = np.empty((0, 0), np.int64)
         for lower in self._levels[-1:]:
             seen = lower.table(lower.frequent, COUNTS)
-            hot = np.hstack([hot, seen[:-1, seen[-1] > _HOT_SHARE * self.tokens / self._shards.count]])
-        return Level(len(self._levels) + 1, self._shards, hash_columns(hot))
+            hot = seen[:-1, seen[-1] > _HOT_SHARE * self.tokens / self._shards.count]
+        return Level(len(self._levels) + 1, self._shards, _context_hashes(hot))
 
-    def _store_counts(self, level: Level, docs: DataFrame) -> None:
+    def _dealt_counts(self, level: Level, docs: DataFrame) -> DataFrame:
         vocabulary = self._spark.sparkContext.broadcast(self._vocabulary)
 
         def count(_: pa.Array, texts: pa.Array) -> Batches:
             grams, _ = vocabulary.value.grams(texts, level.order)
             return level.count(grams, np.ones_like(grams[0]))
 
-        def merge(shard: Shard) -> Batches:
-            return level.count(shard[COUNTS][:-1], shard[COUNTS][-1])
-
-        counts = self._shards.gather(map_texts(docs, count, SLICES), merge)
-        counts.write.parquet(self._path(COUNTS, level.order))
+        return map_texts(docs, count, SLICES)
 
     def _with_discounts(self, level: Level) -> Level:
         beyond = _LARGEST_DISCOUNTED + 2
@@ -164,40 +168,63 @@ class KatzModel:
         weighing = self._spark.sparkContext.broadcast(Weighing(level, lower))
         sums = map_slices(self._table(COUNTS, level.order), lambda seen: weighing.value.ask(seen))
         if lower:
-            sums = self._visit(lower.order, sums, lambda shard: weighing.value.answer(shard))
+            with_tables = sums.union(self._dealt_tables(lower))
+            sums = self._shards.gather(with_tables, lambda shard: weighing.value.answer(shard))
         contexts = self._shards.gather(sums, lambda shard: weighing.value.normalise(shard))
         contexts.write.parquet(self._path(CONTEXTS, level.order))
 
     def _open(self, level: Level) -> None:
-        """Put a stored level to use, with a copy of its frequent n-grams and their contexts."""
-        least = max(self.tokens * _FREQUENT_SHARE, _FREQUENT_AT_LEAST)
-        picked = (
-            map_slices(self._table(kind, level.order), partial(level.pick_frequent, kind, least))
-            for kind in (COUNTS, CONTEXTS)
-        )
-        frequent = by_kind(union_all(picked).toArrow().to_batches())
+        """Put a stored level to use."""
+        frequent = self._frequent(level, np.empty((level.order, 0), np.int64))
         if level.order == 1:
-            unigrams = level.table(frequent, COUNTS)
-            self._vocabulary = Vocabulary(unigrams)
-            unigrams[0] = self._vocabulary.numbers(unigrams[0])
+            self._vocabulary = Vocabulary(frequent[COUNTS])
+            frequent[COUNTS][0] = self._vocabulary.numbers(frequent[COUNTS][0])
         self._levels.append(replace(level, frequent=frequent))
 
+    def _frequent(self, level: Level, hot: np.ndarray) -> Shard:
+        """A copy of a level's frequent n-grams and of some hot ones, seen or not, with the contexts they need."""
+        least = max(self.tokens * _FREQUENT_SHARE, _FREQUENT_AT_LEAST)
+        wanted = {COUNTS: hash_columns(hot), CONTEXTS: np.append(level.hot_contexts, hash_columns(hot[:-1]))}
+        picks = (
+            map_slices(self._table(kind, level.order), partial(level.pick, kind, least, hashes))
+            for kind, hashes in wanted.items()
+        )
+        picked = by_kind(union_all(picks).toArrow().to_batches())
+        # Of two entries for an n-gram the first counts, so the 0 holds only for those never seen.
+        counts = np.hstack([level.table(picked, COUNTS), np.pad(hot, [(0, 1), (0, 0)])])
+        counts[0] = self._vocabulary.numbers(counts[0])
+        return picked | {COUNTS: counts}
+
+    def _levels_for(self, docs: DataFrame) -> list[Level]:
+        """The levels with enough shards for some texts, and prepared for what is hot in those."""
+        shards = max(self._shards, Shards.for_corpus(docs), key=lambda candidate: candidate.count)
+        sample, levels, hot = docs.sample(_SAMPLE_FRACTION, seed=0), [], np.empty((0, 0), np.int64)
+        for stored in self._levels:
+            hot_contexts = np.union1d(stored.hot_contexts, _context_hashes(hot))
+            level = Level(stored.order, shards, hot_contexts, stored.discounts)
+            crowding = shards.gather(self._dealt_counts(level, sample), partial(_crowding, level))
+            hot = level.table(by_kind(crowding.toArrow().to_batches()), COUNTS)[:-1]
+            levels.append(replace(level, frequent=self._frequent(level, hot)))
+        return levels
+
     def _evaluate(self, docs: DataFrame, levels: Sequence[Level], names: list[str], measure: Measure) -> DataFrame:
         descent = self._spark.sparkContext.broadcast(Descent(self._vocabulary, levels, measure))
+        shards = levels[0].shards
 
         def step(order: int, shard: Shard) -> Batches:
             return descent.value.step(order, shard)
 
-        dealt = map_texts(docs.where(F.isnotnull("doc_id")), lambda *batch: descent.value.start(*batch), SLICES)
+        dealt = map_texts(docs, lambda doc_ids, texts: descent.value.start(doc_ids, texts), SLICES)
         for level in reversed(levels):
-            dealt = self._visit(level.order, dealt, partial(step, level.order))
+            dealt = shards.gather(dealt.union(self._dealt_tables(level)), partial(step, level.order))
         schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(names, pa.float64())})
         with releasing_shuffles(self._spark):
-            return materialize(self._shards.gather(dealt, partial(Descent.finish, schema), schema))
+            return materialize(shards.gather(dealt, partial(Descent.finish, schema), schema))
 
-    def _visit(self, order: int, asked: DataFrame, work: Callable[[Shard], Batches]) -> DataFrame:
-        """Bring dealt records together with the shards of both tables of an order."""
-        return self._shards.gather(asked, work, tables=[self._table(kind, order) for kind in (COUNTS, CONTEXTS)])
+    def _dealt_tables(self, level: Level) -> DataFrame:
+        deal_table = replace(level, frequent={}).deal_table
+        tables = (map_slices(self._table(kind, level.order), partial(deal_table, kind)) for kind in (COUNTS, CONTEXTS))
+        return union_all(tables)
 
     def _table(self, kind: str, order: int) -> DataFrame:
         return self._spark.read.schema(from_arrow_schema(SLICES)).parquet(self._path(kind, order))
@@ -210,8 +237,7 @@ def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame
     """Score all documents with a model learned from six sevenths of them; the rest is ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
     model = KatzModel.fit(docs.where(~held_out), order)
-    scores = model.add_one_score(docs).join(model.score(docs), "doc_id")
-    return scores.select(
+    return model.score(docs, baseline=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -223,6 +249,22 @@ def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame
     )
 
 
+def _context_hashes(hot: np.ndarray) -> np.ndarray:
+    """The hashes of some hot contexts, and of the start of a text, which always counts as hot."""
+    return hash_columns(np.hstack([np.full((len(hot), 1), BOUNDARY), hot]))
+
+
+def _merge_counts(level: Level, shard: Shard) -> Batches:
+    return level.count(shard[COUNTS][:-1], shard[COUNTS][-1])
+
+
+def _crowding(level: Level, shard: Shard) -> Batches:
+    """The few n-grams that have a large share of their shard."""
+    grams, (counts,) = sum_by(shard[COUNTS][:-1], shard[COUNTS][-1:])
+    is_hot = counts >= max(_HOT_SHARE * counts.sum(), _FREQUENT_AT_LEAST)
+    return level.count(grams[:, is_hot], counts[is_hot])
+
+
 def _katz_measure(_: np.ndarray, factors: np.ndarray) -> list[np.ndarray]:
     return [np.log10(factors)]
 

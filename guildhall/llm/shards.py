@@ -8,7 +8,7 @@ a relay for a group of shards, which gathers the slices of many senders, and fro
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from math import ceil, sqrt
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.llm.tasks import map_partitions
-from guildhall.operators.frames import union_all
 from guildhall.operators.sizing import input_bytes, shuffle_partitions, split_bytes
 from guildhall.session import configured
 
@@ -68,16 +67,9 @@ class Shards:
         return _slices(_RELAYED + kind, shard - shard % self.group, np.vstack([records, shard]))
 
     def gather(
-        self,
-        dealt: DataFrame,
-        work: Callable[[Shard], Iterable[pa.RecordBatch]],
-        schema: pa.Schema = SLICES,
-        tables: Sequence[DataFrame] = (),
+        self, dealt: DataFrame, work: Callable[[Shard], Iterable[pa.RecordBatch]], schema: pa.Schema = SLICES
     ) -> DataFrame:
-        """Shuffle slices, and call ``work`` once for each shard that receives any.
-
-        ``tables`` are further slices, which the shards' own tasks have stored earlier.
-        """
+        """Shuffle slices, and call ``work`` once for each shard that receives any."""
 
         def one_shard(batches: Batches) -> Batches:
             if received := by_kind(batches):
@@ -88,8 +80,7 @@ class Shards:
             relay = (F.col("shard") + F.spark_partition_id() % self.group) % self.count
             at_relays = dealt.withColumn("relay", relay).repartitionById(self.count, "relay")
             dealt = map_partitions(at_relays.drop("relay"), _forward, SLICES)
-        at_shards = union_all([dealt, *tables]).repartitionById(self.count, "shard")
-        return map_partitions(at_shards, one_shard, schema)
+        return map_partitions(dealt.repartitionById(self.count, "shard"), one_shard, schema)
 
 
 def map_slices(

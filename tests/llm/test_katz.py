@@ -7,6 +7,7 @@ from functools import cache
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -110,6 +111,20 @@ def test_a_context_with_half_of_all_n_grams_is_spread_over_the_shards(spark, tmp
     assert len(sizes) > 4 and max(sizes) < 1.3 * min(sizes)
 
 
+def test_a_small_model_scores_a_larger_corpus_that_unseen_phrases_flood(spark, monkeypatch):
+    monkeypatch.setattr("guildhall.llm.katz._SAMPLE_FRACTION", 0.5)
+    training = [*TRAINING[:20], "rarely seen"]
+    model = KatzModel.fit(documents(spark, enumerate(training)))
+    rows = [(seed, " ".join(prose(seed, 60)) + " buy now rarely seen" * 20) for seed in range(300)]
+    docs = documents(spark, rows)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "48k"}):
+        levels, scores = model._levels_for(docs), dict(model.score(docs).collect())
+    assert scores == pytest.approx(textbook_scores(training, rows, 2), rel=1e-10)
+    assert levels[0].shards.count > 2 * model._shards.count
+    flood, _ = model._vocabulary.grams(pa.array(["buy now rarely seen"]), 2)
+    assert levels[1].look_up(flood[:, 1:-1])[0].tolist() == [0, 0, 1]
+
+
 def test_a_loaded_model_scores_odd_rows(spark, tmp_path):
     training = ["a b", "a b", "b"]
     KatzModel.fit(documents(spark, enumerate(training)), folder=str(tmp_path))
@@ -120,7 +135,7 @@ def test_a_loaded_model_scores_odd_rows(spark, tmp_path):
 def test_no_training_and_nothing_to_score(spark):
     model = KatzModel.fit(documents(spark, []))
     assert dict(model.score(documents(spark, [(1, "any text")])).collect()) == {1: 0}
-    assert model.add_one_score(documents(spark, [])).collect() == []
+    assert model.score(documents(spark, []), baseline=True).collect() == []
 
 
 def test_the_job_on_the_sample_corpus(spark, data_root):
