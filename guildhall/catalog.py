@@ -21,7 +21,7 @@ from guildhall.sources import landing, staging
 from guildhall.streaming import monitors, upserts
 from guildhall.streaming import report as streamed_report
 from guildhall.streaming import staging as streamed_staging
-from guildhall.warehouse import cleanup, dimensions, facts, star
+from guildhall.warehouse import cleanup, dimensions, facts, history, star
 
 type Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,7 @@ AREAS: dict[str, list[Job]] = {
         dimensions.product_dimension_upsert,
         dimensions.customer_dimension_upsert,
         dimensions.customer_upsert_changed_only,
+        history.customer_dimension_history,
         dimensions.new_product_key_assignment,
         facts.fact_key_lookup,
         facts.order_fact_upsert,

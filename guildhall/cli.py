@@ -33,6 +33,7 @@ from guildhall.plans.upkeep import register_views, unused_folders
 from guildhall.quality import deliveries, preview
 from guildhall.quality.reports import report_drift
 from guildhall.quality.warehouse import constraint_breaches
+from guildhall.schemas import DIMENSIONS
 from guildhall.session import build_session
 from guildhall.sources.database import SourceDatabase, extract_sources
 from guildhall.sources.delivery import SOURCES, Delivery
@@ -44,6 +45,7 @@ from guildhall.streaming.report import start_report
 from guildhall.streaming.runner import Arrivals
 from guildhall.streaming.staging import start_staging
 from guildhall.streaming.upserts import start_customer_upsert, start_fact_upsert
+from guildhall.warehouse.history import record_versions
 from guildhall.warehouse.store import Warehouse
 
 type Options = argparse.Namespace
@@ -272,6 +274,14 @@ def _repair(spark: SparkSession, options: Options) -> None:
     repair_and_refresh(_settled_warehouse(spark, options), _marts(spark, options), options.load_time)
 
 
+@_command("history", "warehouse")
+def _history(spark: SparkSession, options: Options) -> None:
+    """Add the dimension rows that have changed since the last call to the d_*_history tables."""
+    warehouse = _settled_warehouse(spark, options)
+    for dimension in DIMENSIONS:
+        record_versions(warehouse, dimension)
+
+
 @_command("erase", "warehouse", "--inactive-since")
 def _erase(spark: SparkSession, options: Options) -> None:
     """Erase the personal data of inactive customers from their dimension and the customer mart."""

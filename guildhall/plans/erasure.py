@@ -19,6 +19,7 @@ from guildhall.schemas import CUSTOMER, CUSTOMER_COLUMNS, FACT
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import Table
+from guildhall.warehouse.history import history_table
 from guildhall.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def inactive_customers(warehouse: Warehouse, since: date) -> DataFrame:
 
 
 def erase_customers(warehouse: Warehouse, mart: ReportMart, ids: DataFrame) -> None:
-    """Overwrite some customers' attributes in the dimension, the customer mart and its quarantine.
+    """Overwrite some customers' attributes in the dimension, its history, the customer mart and its quarantine.
 
     Names, addresses and emails become 'erased-' and the id, and birthdays the placeholder date.
     Nulls stay null, so no report row enters or leaves the quarantine. Stamps stay too, so the next
@@ -42,7 +43,8 @@ def erase_customers(warehouse: Warehouse, mart: ReportMart, ids: DataFrame) -> N
     Replaced files are removed if this run wrote them. Those of earlier runs are only reported, and
     are for the retention job to remove, as are landed extracts and staged or rejected orders.
     """
-    concurrently(warehouse.spark, (partial(_erase, table, ids) for table in (warehouse[CUSTOMER], mart.cells)))
+    tables = (warehouse[CUSTOMER], history_table(warehouse, CUSTOMER), mart.cells)
+    concurrently(warehouse.spark, (partial(_erase, table, ids) for table in tables if table.exists))
 
 
 def _erase(table: Table, ids: DataFrame) -> None:

@@ -113,6 +113,21 @@ FROM (
 )
 """
 
+CUSTOMER_VERSIONS = f"""
+WITH changed AS (
+    SELECT * EXCLUDE (action) FROM ({MERGED_CUSTOMERS}) m
+    WHERE NOT EXISTS (
+        FROM d_customer d WHERE d.customer_id = m.customer_id
+        AND (d.customer_address, d.customer_birthday) IS NOT DISTINCT FROM (m.customer_address, m.customer_birthday)
+    )
+)
+SELECT * EXCLUDE (load_dttm), 1 AS version, load_dttm AS valid_from,
+       (SELECT c.load_dttm FROM changed c WHERE c.customer_id = d.customer_id) AS valid_to
+FROM d_customer d
+UNION ALL
+SELECT * EXCLUDE (load_dttm), if(customer_id IS NULL, 1, 2), load_dttm, NULL FROM changed
+"""
+
 NEW_PRODUCT_KEY_ASSIGNMENT = f"""
 {WITH_STAGED}, used AS (SELECT product_id FROM d_product UNION SELECT product_id FROM f_order)
 SELECT (SELECT coalesce(max(product_id), 0) FROM used)

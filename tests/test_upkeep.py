@@ -17,11 +17,12 @@ from guildhall.plans.nightly import nightly_load_and_all_reports
 from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import craftsman_report_refresh, customer_report_refresh
 from guildhall.plans.repairs import missing_dimension_repair, report_refresh_after_cleanup
-from guildhall.schemas import PRODUCT
+from guildhall.schemas import CUSTOMER, PRODUCT
 from guildhall.warehouse.cleanup import customer_twin_merge, duplicate_fact_cleanup
+from guildhall.warehouse.history import customer_dimension_history, versions
 from guildhall.warehouse.star import Star
 from guildhall.warehouse.store import Warehouse
-from tests.support import craftsman, customer, fact, order, product, values, write_tables
+from tests.support import OLD, craftsman, customer, fact, order, product, values, write_tables
 
 
 @pytest.fixture
@@ -97,6 +98,23 @@ def test_erased_values_are_in_no_file_that_the_job_wrote(spark, folders):
     assert {row.get("customer_name") for row in stored} == {None, "erased-1", "erased-2", "customer 3", "erased-4"}
 
 
+def test_a_history_has_a_version_for_each_move_and_is_erased_too(spark, folders, tmp_path):
+    given, folder = folders(f_order=[fact(1, "2022-01-01")])
+    main(["init", folder, "--adopt", given])
+    nights = [datetime(2025, 1, day) for day in (1, 2, 3)]
+    for night, address in zip(nights, ["moved", "moved", "1 Test Street"]):
+        inbox = write_tables(tmp_path / str(night.day), src1_orders_wide=[order(1, customer_address=address)])
+        history = customer_dimension_history(spark, inbox, folder, night)
+    assert values(history, "version", "customer_address", "valid_from", "valid_to") == [
+        (1, "1 Test Street", OLD, nights[0]),
+        (2, "moved", nights[0], nights[2]),
+        (3, "1 Test Street", nights[2], None),
+    ]
+    main(["history", folder])
+    main(["erase", folder, "--inactive-since", "2023-01-01"])
+    assert values(versions(Warehouse(spark, folder), CUSTOMER), "customer_address") == [("erased-1",)] * 3
+
+
 def test_names_show_the_latest_whole_publication(spark, folders, tmp_path):
     given, folder = folders(f_order=[fact(1), fact(2, product_id=7)])
     publish = ["publish", folder, str(tmp_path / "it's published"), "--schema", "shop", "--reports", "customer"]
