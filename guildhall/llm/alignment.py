@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from guildhall.llm.words import windows
+from guildhall.llm.arrays import windows
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 

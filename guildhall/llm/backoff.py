@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from guildhall.llm.shards import Batches, Shard, Shards, sum_by
-from guildhall.llm.words import hash_columns, places_in, ranges, windows, word_hashes
+from guildhall.llm.arrays import hash_columns, places_in, ranges, sum_by, windows
+from guildhall.llm.shards import Batches, Shard, Shards
+from guildhall.llm.words import word_hashes
 
 # Words are numbers: 0 before and after a text, the rank of a frequent word, else a hash with this bit.
 BOUNDARY = 0

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.llm.alignment import MATCH, Alignment, Band, Hits, candidate_bands, local_alignments
+from guildhall.llm.arrays import InvertedIndex, hash_columns, run_of, windows
 from guildhall.llm.corpus import read_table, texts_of, without
 from guildhall.llm.tasks import batch_of_rows, map_partitions, map_texts, text_batches
-from guildhall.llm.words import InvertedIndex, Words, fold, hash_columns, run_of, windows, word_spans
+from guildhall.llm.words import Words, fold, word_spans
 from guildhall.operators.frames import union_all
 from guildhall.storage.scratch import materialize
 

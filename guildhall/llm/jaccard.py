@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from guildhall.llm.arrays import bounds_of
 from guildhall.llm.corpus import read_table, texts_of, without
 from guildhall.llm.shards import releasing_shuffles
 from guildhall.llm.shingles import digests, profile_sets, shingle_sets
 from guildhall.llm.tasks import batch_of_rows, map_partitions, text_batches
-from guildhall.llm.words import bounds_of
 from guildhall.operators.components import connected_components
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.prefilter import sparse_join

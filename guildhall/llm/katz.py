@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from guildhall.llm.arrays import hash_columns, sum_by
 from guildhall.llm.backoff import (
     BOUNDARY,
     CONTEXTS,
@@ -45,9 +46,8 @@ from guildhall.llm.backoff import (
     good_turing_discounts,
 )
 from guildhall.llm.corpus import in_fold, read_table
-from guildhall.llm.shards import SLICES, Batches, Shard, Shards, by_kind, map_slices, releasing_shuffles, sum_by
+from guildhall.llm.shards import SLICES, Batches, Shard, Shards, by_kind, map_slices, releasing_shuffles
 from guildhall.llm.tasks import map_texts
-from guildhall.llm.words import hash_columns
 from guildhall.operators.frames import union_all
 from guildhall.storage.files import Folder
 from guildhall.storage.scratch import materialize, scratch_folder

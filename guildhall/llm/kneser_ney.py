@@ -9,8 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from guildhall.llm.shards import sum_by
-from guildhall.llm.words import SPACE, bounds_of, code_points, folding, hash_columns, ranges, windows
+from guildhall.llm.arrays import bounds_of, hash_columns, ranges, sum_by, windows
+from guildhall.llm.words import SPACE, code_points, folding
 
 # Below the unigrams, all code points are equally likely.
 CODE_POINTS = 0x110000

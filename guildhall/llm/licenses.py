@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from guildhall.llm.alignment import MATCH, MISMATCH, Alignment, Band, Hits, candidate_bands, local_alignments
+from guildhall.llm.arrays import InvertedIndex, hash_columns, run_of, windows
 from guildhall.llm.corpus import read_table
 from guildhall.llm.license_texts import TEMPLATES, Template
 from guildhall.llm.tasks import batch_of_rows, map_texts
-from guildhall.llm.words import InvertedIndex, Words, fold, hash_columns, run_of, windows, word_spans
+from guildhall.llm.words import Words, fold, word_spans
 
 _GRAM_BYTES = 12
 _WINDOW = 6

@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildhall.llm.arrays import run_starts
 from guildhall.llm.tasks import map_partitions
 from guildhall.operators.sizing import input_bytes, shuffle_partitions, split_bytes
 from guildhall.session import configured
@@ -147,31 +148,6 @@ def _unpack(parts: list[bytes]) -> np.ndarray:
     return np.hstack([_decode(decompress(part)) for part in parts])
 
 
-def run_starts(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal columns starts."""
-    is_start = np.ones(keys.shape[1], bool)
-    is_start[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-    return np.flatnonzero(is_start)
-
-
-def sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns of ``keys`` in order, and for each the sum of its columns of ``amounts``."""
-    if len(keys):
-        order = _lexical_order(keys)
-        keys, amounts = keys.take(order, axis=1), amounts.take(order, axis=1)
-    starts = run_starts(keys)
-    return keys.take(starts, axis=1), np.add.reduceat(amounts, starts, axis=1)
-
-
-def _lexical_order(keys: np.ndarray) -> np.ndarray:
-    """Like ``lexsort``, several times sooner: a quick sort is made stable by the positions in its keys."""
-    order = np.argsort(keys[-1])
-    for row in keys[-2::-1]:
-        _, ranks = np.unique(row[order], return_inverse=True)
-        order = order[np.sort(ranks << 32 | np.arange(len(order))) & 0xFFFFFFFF]
-    return order
-
-
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, Spark frees the shuffle files of each write as soon as it has succeeded."""
     return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from guildhall.llm.shards import SLICES, Batches, Shard, Shards, run_starts, sum_by
+from guildhall.llm.arrays import InvertedIndex, bounds_of, hash_columns, run_starts, sum_by, windows
+from guildhall.llm.shards import SLICES, Batches, Shard, Shards
 from guildhall.llm.tasks import map_texts
-from guildhall.llm.words import InvertedIndex, bounds_of, hash_columns, windows, word_hashes
+from guildhall.llm.words import word_hashes
 
 _SAMPLE_FRACTION = 0.01
 _COMMON_FROM_SIGHTINGS = 4

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from guildhall.llm.words import Words, bounds_of
+from guildhall.llm.arrays import bounds_of
+from guildhall.llm.words import Words
 
 TOKEN = np.dtype("<u4")
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from guildhall.llm.words import bytes_of, run_of
+from guildhall.llm.arrays import bytes_of, run_of
 
 # A part of a pattern that matches more strings than this is described by a query instead.
 _MOST_STRINGS = 16

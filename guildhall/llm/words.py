@@ -1,8 +1,7 @@
-"""Words, n-grams and their hashes for a batch of texts, as flat arrays."""
+"""The words and characters of a batch of texts, as flat arrays."""
 
 import sys
 import unicodedata
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -10,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from guildhall.llm.arrays import bounds_of, bytes_of, scrambled
+
 SPACE = ord(" ")
-# 2 ** 64 divided by the golden ratio, as a signed number: the usual multiplier for hashing.
-_MULTIPLIER = np.int64(-0x61C8864680B583EB)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -52,27 +51,6 @@ class Words:
         return bytes_of(spellings.take(self.codes))
 
 
-class InvertedIndex:
-    """From 64-bit hashes to all their entries, each of which has a value in every field."""
-
-    def __init__(self, hashes: np.ndarray, *fields: np.ndarray):
-        order = np.argsort(hashes)
-        self._hashes, self._fields = hashes[order], [field[order] for field in fields]
-        # A sparse table of the hashes' first bits turns away most strangers without a search.
-        bits = max(16, len(hashes).bit_length() + 4)
-        self._shift = 64 - bits
-        self._occupied = np.zeros(1 << bits, bool)
-        self._occupied[hashes >> self._shift] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each entry of the given hashes: which of them it belongs to, and then its fields."""
-        asked = np.flatnonzero(self._occupied[hashes >> self._shift])
-        first = np.searchsorted(self._hashes, hashes[asked])
-        hits = np.searchsorted(self._hashes, hashes[asked], side="right") - first
-        entries = ranges(first, hits)
-        return np.repeat(asked, hits), *(field[entries] for field in self._fields)
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run between ASCII white space, with A-Z in lower case; and the texts' bounds."""
     content, text_starts = bytes_of(pc.ascii_lower(texts))
@@ -87,57 +65,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     places = 8 * np.arange(firsts[-1]) + np.repeat(starts - 8 * firsts[:-1], chunks)
     left = np.repeat(ends, chunks) - places
     read = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))[places] & _FIRST_BYTES.take(left, mode="clip")
-    return np.add.reduceat(_scrambled(_scrambled(read) + left.view(np.uint64)), firsts[:-1]).view(np.int64), bounds
-
-
-def _scrambled(numbers: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        numbers *= _MULTIPLIER.view(np.uint64)
-        numbers ^= numbers >> 32
-    return numbers
-
-
-def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a newly made array of non-null texts, end to end, and the texts' bounds."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy())
-    return np.frombuffer(texts.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
-
-
-def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Where each of some consecutive runs starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def run_of(bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The number of the run that holds each place."""
-    return np.searchsorted(bounds, places, side="right") - 1
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges with these starts and lengths, end to end."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
-
-
-def windows(values: np.ndarray, width: int) -> np.ndarray:
-    """A view whose column i is ``values[i:i + width]``."""
-    if len(values) < width:
-        return np.empty((width, 0), values.dtype)
-    return np.lib.stride_tricks.sliding_window_view(values, width).T
-
-
-def hash_columns(matrix: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each column of whole numbers. Its high bits are the best mixed."""
-    hashes = np.ones(matrix.shape[1], np.int64)
-    for row in matrix:
-        hashes += row
-        hashes *= _MULTIPLIER
-    return hashes
-
-
-def places_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted number is among the known ones, or -1."""
-    return pc.index_in(pa.array(wanted), pa.array(known)).fill_null(-1).to_numpy()
+    return np.add.reduceat(scrambled(scrambled(read) + left.view(np.uint64)), firsts[:-1]).view(np.int64), bounds
 
 
 def code_points(text: str) -> np.ndarray:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from guildhall.llm.shards import sum_by
+from guildhall.llm.arrays import sum_by
 from guildhall.llm.tasks import bounded_slices
 from guildhall.llm.words import Words, fold, word_hashes, word_spans
 
