@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from guildhall.llm.arrays import hash_columns, places_in, ranges, sum_by, windows
+from guildhall.llm.arrays import hash_columns, places_in, ranges, run_starts, sum_by, windows
 from guildhall.llm.shards import Batches, Shard, Shards
 from guildhall.llm.words import word_hashes
 
@@ -19,9 +19,11 @@ _HASHED = 1 << 62
 # The kinds of records, and their fields. Floats travel as their bits.
 COUNTS = "counts"  # the words of an n-gram, its count
 CONTEXTS = "contexts"  # the words of a context, its total, its backoff weight
-_ASKED = "asked"  # whatever the asker needs back, the words of an n-gram
 _SUMS = "sums"  # a doc_id or the words of a context, amounts to add up
 
+# An n-gram's *factor* is its probability if it has a count, and else its context's backoff weight.
+# What to do with some questions, given their counts and factors.
+type Use = Callable[[np.ndarray, np.ndarray, np.ndarray], Batches]
 # From the counts and factors of some tokens to the amounts that each adds to its document.
 type Measure = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -51,7 +53,9 @@ class _Entries:
     def get(self, words: np.ndarray, default: np.ndarray | int) -> np.ndarray:
         """The values of each column of words."""
         places = self._index.get_indexer(hash_columns(words))
-        return np.where(places < 0, default, self._values.take(places, axis=1))
+        values = self._values.take(places, axis=1, mode="clip")
+        np.copyto(values, default, where=places < 0)
+        return values
 
 
 class Vocabulary:
@@ -72,7 +76,8 @@ class Vocabulary:
         lengths, starts = np.diff(bounds), bounds[:-1] + order * np.arange(len(texts))
         padded = np.full(len(hashes) + order * len(texts), BOUNDARY)
         padded[ranges(starts + order - 1, lengths)] = self.numbers(hashes | _HASHED)
-        return windows(padded, order).take(ranges(starts, lengths + 1), axis=1), lengths + 1
+        firsts = ranges(starts, lengths + 1)
+        return np.stack([words.take(firsts) for words in windows(padded, order)]), lengths + 1
 
 
 @dataclass(frozen=True)
@@ -85,6 +90,11 @@ class Level:
     discounts: np.ndarray | None = None
     frequent: Shard = field(default_factory=dict)
 
+    @property
+    def question(self) -> str:
+        """The kind of record that has whatever the asker needs back, and then an n-gram of this order."""
+        return f"question {self.order}"
+
     def table(self, shard: Shard, kind: str) -> np.ndarray:
         """A shard's counts or contexts, even if it has none."""
         return shard.get(kind, np.empty((self.order + 1, 0), np.int64))
@@ -116,29 +126,36 @@ class Level:
         """The counts after Good-Turing discounting."""
         return counts * self.discounts.take(counts, mode="clip")
 
-    def look_up(self, asked: np.ndarray, shard: Shard | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's count in a shard, or else among the frequent ones; and its *factor*.
+    def ask(self, asked: np.ndarray, use: Use) -> Batches:
+        """Use frequent n-grams with their counts and factors at once; send the others to their shards."""
+        seen, _ = self._frequent_entries
+        (counts,) = seen.get(asked[-self.order :], -1)
+        known, rest = np.flatnonzero(counts >= 0), np.flatnonzero(counts < 0)
+        answered, counts = asked.take(known, axis=1), counts[known]
+        yield from use(answered, counts, self._factors(answered, counts))
+        yield self.send(asked.take(rest[np.argsort(asked[-self.order, rest])], axis=1))
 
-        The factor is the probability if the count is above 0, and else the context's backoff weight.
-        An n-gram that is not among the frequent ones has the count -1, as only its shard can tell.
-        """
-        grams = asked[-self.order :]
-        seen, contexts = self._frequent_entries
-        # A hot context is stored in one shard but needed in all, and is always among the frequent.
-        figures = contexts.get(grams[:-1], 1)
-        if shard:
+    def send(self, asked: np.ndarray) -> pa.RecordBatch:
+        """Deal questions to the shards that can answer them."""
+        return self.route(self.question, asked[-self.order :], asked)
+
+    def answer(self, shard: Shard, use: Use) -> Batches:
+        """Use the n-grams that a shard was asked about, with their counts and factors."""
+        if (asked := shard.get(self.question)) is not None:
             seen, contexts = self._entries(shard)
-            figures = contexts.get(grams[:-1], figures)
-        (counts,), (totals, weights) = seen.get(grams, 0 if shard else -1), figures
-        return counts, np.where(counts > 0, self.discounted(counts) / totals, weights)
+            (counts,) = seen.get(asked[-self.order :], 0)
+            yield from use(asked, counts, self._factors(asked, counts, contexts))
 
-    def ask(self, asked: np.ndarray, use: Callable[..., Batches]) -> Batches:
-        """Use frequent n-grams with their counts and factors at once; send the others to their shards."""
-        counts, factors = self.look_up(asked)
-        known, rest = np.flatnonzero(counts >= 0), np.flatnonzero(counts < 0)
-        yield from use(asked.take(known, axis=1), counts[known], factors[known])
-        asked = asked.take(rest[np.argsort(asked[-self.order, rest])], axis=1)
-        yield self.route(_ASKED, asked[-self.order :], asked)
+    def _factors(self, asked: np.ndarray, counts: np.ndarray, stored: _Entries | None = None) -> np.ndarray:
+        starts = run_starts(asked[-self.order : -1])
+        contexts = asked[-self.order : -1].take(starts, axis=1)
+        # A hot context is stored in one shard but needed in all, and is always among the frequent.
+        _, frequent = self._frequent_entries
+        figures = frequent.get(contexts, 1)
+        if stored:
+            figures = stored.get(contexts, figures)
+        totals, weights = np.repeat(figures, np.diff(starts, append=len(counts)), axis=1)
+        return np.where(counts > 0, self.discounted(counts) / totals, weights)
 
     @cached_property
     def _frequent_entries(self) -> tuple[_Entries, _Entries]:
@@ -168,8 +185,7 @@ class Weighing:
         """In a shard of the order below, look up what was asked."""
         if _SUMS in shard:
             yield _deal_sums(self.level.shards, *_added_up(shard[_SUMS], self.level.order - 1))
-        if _ASKED in shard:
-            yield from self._context_sums(shard[_ASKED], *self.lower.look_up(shard[_ASKED], shard))
+        yield from self.lower.answer(shard, self._context_sums)
 
     def normalise(self, shard: Shard) -> Batches:
         """In the contexts' own shard, turn their sums into totals and backoff weights."""
@@ -199,12 +215,12 @@ class Descent:
         return self._ask(len(self.levels), asked)
 
     def step(self, order: int, shard: Shard) -> Batches:
-        """In a shard of one order, look up what was asked."""
-        level = self.levels[order - 1]
+        """In a shard of one order, answer its questions, and pass on sums and those for lower orders."""
+        *lower, level = self.levels[:order]
         if _SUMS in shard:
             yield _deal_sums(level.shards, *_added_up(shard[_SUMS], 1))
-        if _ASKED in shard:
-            yield from self._use(order, shard[_ASKED], *level.look_up(shard[_ASKED], shard))
+        yield from (early.send(shard[early.question]) for early in lower if early.question in shard)
+        yield from level.answer(shard, partial(self._use, order))
 
     @staticmethod
     def finish(schema: pa.Schema, shard: Shard) -> Batches:

@@ -45,7 +45,7 @@ from guildhall.llm.backoff import (
     Weighing,
     good_turing_discounts,
 )
-from guildhall.llm.corpus import in_fold, read_table
+from guildhall.llm.corpus import in_fold, read_table, texts_of
 from guildhall.llm.shards import SLICES, Batches, Shard, Shards, by_kind, map_slices, releasing_shuffles
 from guildhall.llm.tasks import map_texts
 from guildhall.operators.frames import union_all
@@ -60,6 +60,8 @@ _FREQUENT_AT_LEAST = 16
 # A context, or an n-gram to be scored, is hot if it would fill more than this share of a shard.
 _HOT_SHARE = 1 / 8
 _SAMPLE_FRACTION = 0.01
+# Most single words are counted or looked up where they are read, so they need fewer shards.
+_UNIGRAM_SHARE = 1 / 4
 
 _LAYOUT_FILE = "model.json"
 
@@ -96,7 +98,7 @@ class KatzModel:
         with releasing_shuffles(spark):
             for _ in range(order):
                 level = model._next_level()
-                counts = shards.gather(model._dealt_counts(level, docs), partial(_merge_counts, level))
+                counts = level.shards.gather(model._dealt_counts(level, docs), partial(_merge_counts, level))
                 counts.write.parquet(model._path(COUNTS, level.order))
                 level = model._with_discounts(level)
                 model._store_contexts(level)
@@ -128,16 +130,17 @@ class KatzModel:
         if not baseline:
             return scores
         measure = partial(_add_one_measure, self.tokens + self.distinct_tokens + 1)
-        sums = self._evaluate(docs, levels[:1], ["n_tokens", "n_known", "base_score"], measure)
+        unigrams = replace(levels[0], shards=levels[0].shards.scaled(_UNIGRAM_SHARE))
+        sums = self._evaluate(docs, [unigrams], ["n_tokens", "n_known", "base_score"], measure)
         whole_numbers = {name: F.col(name).cast("long") for name in ("n_tokens", "n_known")}
         return sums.withColumns(whole_numbers).join(scores, "doc_id")
 
     def _next_level(self) -> Level:
         """The order above the highest so far, whose hot contexts are the commonest n-grams of that."""
-        hot = np.empty((0, 0), np.int64)
-        for lower in self._levels[-1:]:
-            seen = lower.table(lower.frequent, COUNTS)
-            hot = seen[:-1, seen[-1] > _HOT_SHARE * self.tokens / self._shards.count]
+        if not self._levels:
+            return Level(1, self._shards.scaled(_UNIGRAM_SHARE), _context_hashes(np.empty((0, 0), np.int64)))
+        seen = self._levels[-1].frequent[COUNTS]
+        hot = seen[:-1, seen[-1] > _HOT_SHARE * self.tokens / self._shards.count]
         return Level(len(self._levels) + 1, self._shards, _context_hashes(hot))
 
     def _dealt_counts(self, level: Level, docs: DataFrame) -> DataFrame:
@@ -164,13 +167,13 @@ class KatzModel:
         return replace(level, discounts=good_turing_discounts(frequencies[:beyond]))
 
     def _store_contexts(self, level: Level) -> None:
-        lower = self._levels[-1] if self._levels else None
+        lower = replace(self._levels[-1], shards=level.shards) if self._levels else None
         weighing = self._spark.sparkContext.broadcast(Weighing(level, lower))
         sums = map_slices(self._table(COUNTS, level.order), lambda seen: weighing.value.ask(seen))
         if lower:
             with_tables = sums.union(self._dealt_tables(lower))
-            sums = self._shards.gather(with_tables, lambda shard: weighing.value.answer(shard))
-        contexts = self._shards.gather(sums, lambda shard: weighing.value.normalise(shard))
+            sums = level.shards.gather(with_tables, lambda shard: weighing.value.answer(shard))
+        contexts = level.shards.gather(sums, lambda shard: weighing.value.normalise(shard))
         contexts.write.parquet(self._path(CONTEXTS, level.order))
 
     def _open(self, level: Level) -> None:
@@ -185,8 +188,9 @@ class KatzModel:
         """A copy of a level's frequent n-grams and of some hot ones, seen or not, with the contexts they need."""
         least = max(self.tokens * _FREQUENT_SHARE, _FREQUENT_AT_LEAST)
         wanted = {COUNTS: hash_columns(hot), CONTEXTS: np.append(level.hot_contexts, hash_columns(hot[:-1]))}
+        pick = replace(level, shards=Shards(1)).pick
         picks = (
-            map_slices(self._table(kind, level.order), partial(level.pick, kind, least, hashes))
+            map_slices(self._table(kind, level.order), partial(pick, kind, least, hashes))
             for kind, hashes in wanted.items()
         )
         picked = by_kind(union_all(picks).toArrow().to_batches())
@@ -198,15 +202,28 @@ class KatzModel:
     def _levels_for(self, docs: DataFrame) -> list[Level]:
         """The levels with enough shards for some texts, and prepared for what is hot in those."""
         shards = max(self._shards, Shards.for_corpus(docs), key=lambda candidate: candidate.count)
-        sample, levels, hot = docs.sample(_SAMPLE_FRACTION, seed=0), [], np.empty((0, 0), np.int64)
+        sample = materialize(texts_of(docs).sample(_SAMPLE_FRACTION, seed=0))
+        levels, hot = [], np.empty((0, 0), np.int64)
         for stored in self._levels:
             hot_contexts = np.union1d(stored.hot_contexts, _context_hashes(hot))
             level = Level(stored.order, shards, hot_contexts, stored.discounts)
-            crowding = shards.gather(self._dealt_counts(level, sample), partial(_crowding, level))
-            hot = level.table(by_kind(crowding.toArrow().to_batches()), COUNTS)[:-1]
+            hot = self._hot_grams(level, sample)
             levels.append(replace(level, frequent=self._frequent(level, hot)))
         return levels
 
+    def _hot_grams(self, level: Level, sample: DataFrame) -> np.ndarray:
+        """The n-grams that would have a large share of their shard, going by a sample: a few per shard."""
+        sampled = replace(level, shards=level.shards.scaled(_SAMPLE_FRACTION))
+        share = _HOT_SHARE * sampled.shards.count / level.shards.count
+
+        def crowding(shard: Shard) -> Batches:
+            grams, (counts,) = sum_by(shard[COUNTS][:-1], shard[COUNTS][-1:])
+            is_hot = counts >= max(share * counts.sum(), _FREQUENT_AT_LEAST)
+            return sampled.count(grams[:, is_hot], counts[is_hot])
+
+        hot = sampled.shards.gather(self._dealt_counts(sampled, sample), crowding)
+        return level.table(by_kind(hot.toArrow().to_batches()), COUNTS)[:-1]
+
     def _evaluate(self, docs: DataFrame, levels: Sequence[Level], names: list[str], measure: Measure) -> DataFrame:
         descent = self._spark.sparkContext.broadcast(Descent(self._vocabulary, levels, measure))
         shards = levels[0].shards
@@ -258,13 +275,6 @@ def _merge_counts(level: Level, shard: Shard) -> Batches:
     return level.count(shard[COUNTS][:-1], shard[COUNTS][-1])
 
 
-def _crowding(level: Level, shard: Shard) -> Batches:
-    """The few n-grams that have a large share of their shard."""
-    grams, (counts,) = sum_by(shard[COUNTS][:-1], shard[COUNTS][-1:])
-    is_hot = counts >= max(_HOT_SHARE * counts.sum(), _FREQUENT_AT_LEAST)
-    return level.count(grams[:, is_hot], counts[is_hot])
-
-
 def _katz_measure(_: np.ndarray, factors: np.ndarray) -> list[np.ndarray]:
     return [np.log10(factors)]
 

@@ -10,7 +10,7 @@ a relay for a group of shards, which gathers the slices of many senders, and fro
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, sqrt
 from typing import Self
 
@@ -44,10 +44,10 @@ _LOW_BYTES = 3
 
 @dataclass(frozen=True)
 class Shards:
-    """A ``count`` of hash ranges, of which each ``group`` in a row share their relays if that is above 1."""
+    """A ``count`` of hash ranges. Records reach them through relays if they are more than ``most_direct``."""
 
     count: int
-    group: int = 1
+    most_direct: int = _MOST_DIRECT_SHARDS
 
     @classmethod
     def for_corpus(cls, docs: DataFrame) -> Self:
@@ -58,7 +58,16 @@ class Shards:
         if count > _MOST_SHARDS:
             # Spark gives the largest possible size for a source that it cannot measure.
             count = shuffle_partitions(spark)
-        return cls(count, 1 if count <= _MOST_DIRECT_SHARDS else ceil(sqrt(count)))
+        return cls(count, _MOST_DIRECT_SHARDS)
+
+    def scaled(self, share: float) -> Self:
+        """Enough shards for a share of the records."""
+        return replace(self, count=ceil(self.count * share))
+
+    @property
+    def group(self) -> int:
+        """How many shards in a row share their relays; 1 if there are no relays."""
+        return 1 if self.count <= self.most_direct else ceil(sqrt(self.count))
 
     def deal(self, kind: str, hashes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         """Slices that take each record to the shard of its hash. Sorted records pack best."""

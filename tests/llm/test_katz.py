@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from guildhall.llm.backoff import good_turing_discounts
+from guildhall.llm.backoff import COUNTS, good_turing_discounts
 from guildhall.llm.katz import KatzModel, katz_scores
 from guildhall.llm.shards import Shards, by_kind
 from guildhall.session import configured
@@ -122,7 +122,16 @@ def test_a_small_model_scores_a_larger_corpus_that_unseen_phrases_flood(spark, m
     assert scores == pytest.approx(textbook_scores(training, rows, 2), rel=1e-10)
     assert levels[0].shards.count > 2 * model._shards.count
     flood, _ = model._vocabulary.grams(pa.array(["buy now rarely seen"]), 2)
-    assert levels[1].look_up(flood[:, 1:-1])[0].tolist() == [0, 0, 1]
+    copied = {(first, second): count for first, second, count in levels[1].frequent[COUNTS].T[::-1]}
+    assert [copied[first, second] for first, second in flood.T[1:-1]] == [0, 0, 1]
+
+
+def test_a_hot_unseen_pair_may_back_off_to_a_word_that_only_its_shard_knows(spark, monkeypatch):
+    training, rows = ["a b", "rare"], [(1, "new rare a b")]
+    model = KatzModel.fit(documents(spark, enumerate(training)))
+    pairs, _ = model._vocabulary.grams(pa.array(["new rare"]), 2)
+    monkeypatch.setattr(model, "_hot_grams", lambda level, _: pairs[:, 1:2] if level.order == 2 else pairs[:1, :0])
+    assert dict(model.score(documents(spark, rows)).collect()) == pytest.approx(textbook_scores(training, rows, 2))
 
 
 def test_a_loaded_model_scores_odd_rows(spark, tmp_path):
