@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from guildhall.llm.corpus import in_fold, read_table
 from guildhall.llm.kneser_ney import CODE_POINTS, CharacterGrams, KneserNey, cross_entropies
-from guildhall.llm.tasks import bounded_slices, map_partitions, map_texts, ship_package, text_batches
+from guildhall.llm.tasks import bounded_slices, map_partitions, map_texts, prepare_workers, text_batches
 from guildhall.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -97,7 +97,7 @@ class LanguageIdentifier:
         null bits. If nothing was learned, other texts are undetermined too, but there is no ground
         to reject them. Texts are read whole, and each row is treated by itself.
         """
-        ship_package(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def guess(texts: pa.Array) -> pa.Array:

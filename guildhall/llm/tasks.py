@@ -21,14 +21,19 @@ from guildhall.storage.scratch import shared_folder
 
 # Array code needs some tens of bytes for each byte of text that it works on.
 BATCH_BYTES = 2 << 20
+# An executor holds several copies of each batch that it sends to Python, all outside its heap.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 2 * BATCH_BYTES
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep Arrow batches small unless the session sets their size."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     with _supplying:
         if spark.sparkContext not in _supplied and _PACKAGE.is_dir():
             # Not scratch space: an executor that joins later still has to fetch it.
@@ -50,7 +55,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(schema))
 
 
