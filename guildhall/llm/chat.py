@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from guildhall.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
+_FIXED_WIDTH, _CHARACTER_BYTES = "UTF-32", 4
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -53,18 +55,14 @@ class ChatTemplate:
             is_trained = turn["role"] == self.trained_role
             return F.struct(head.alias("head"), self.escape(turn["text"]).alias("body"), is_trained.alias("trained"))
 
-        def progress(reached: Column, spans: Column) -> Column:
-            return F.struct(reached.alias("reached"), spans.alias("spans"))
-
-        def advance(so_far: Column, turn: Column) -> Column:
-            start = so_far["reached"] + F.length(turn["head"])
-            end = start + F.length(turn["body"])
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            return progress(end + len(self.closing), F.when(turn["trained"], longer).otherwise(so_far["spans"]))
+        def span(turn: Column, reached: Column) -> Column:
+            end = reached - len(self.closing)
+            return F.when(turn["trained"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
 
         texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(self.closing)))
-        outset = progress(F.lit(0), F.array().cast("array<struct<start:int,end:int>>"))
-        columns = {"formatted": F.array_join(texts, ""), "loss_spans": F.aggregate("turns", outset, advance)["spans"]}
+        lengths = F.transform("turns", lambda turn: F.length(turn["head"]) + F.length(turn["body"]) + len(self.closing))
+        spans = F.array_compact(F.zip_with("turns", _running_totals(lengths, F.array_size("turns")), span))
+        columns = {"formatted": F.array_join(texts, ""), "loss_spans": spans}
         return conversations.withColumn("turns", F.transform("turns", written)).withColumns(columns).drop("turns")
 
     def read(self, formatted: Column) -> Column:
@@ -79,7 +77,15 @@ class ChatTemplate:
 
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped."""
-        texts = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+
+        def cut(encoded: Column, span: Column) -> Column:
+            # The character before the span is decoded too, or a leading byte order mark would be lost.
+            first, size = (span["start"] - 1) * _CHARACTER_BYTES, (span["end"] - span["start"] + 1) * _CHARACTER_BYTES
+            return F.substr(F.decode(encoded.substr(first + 1, size), _FIXED_WIDTH), F.lit(2))
+
+        # In UTF-8, each span would have to be sought from the start of the text.
+        encoded_once = F.array(F.encode(formatted, _FIXED_WIDTH))
+        texts = F.transform(encoded_once, lambda encoded: F.transform(loss_spans, lambda span: cut(encoded, span)))[0]
         return self.unescape(F.array_join(texts, ""))
 
 
@@ -126,3 +132,13 @@ def audit_formatting(chats: DataFrame, template: ChatTemplate = ChatTemplate())
         "formatted_chars",
         "layout",
     )
+
+
+def _running_totals(numbers: Column, size: Column) -> Column:
+    """Each of ``size`` numbers plus all before it. Doubling strides avoid copying the array once per number."""
+
+    def add_earlier(totals: Column, step: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - stride), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.greatest(size, F.lit(1))).cast("int")), numbers, add_earlier)

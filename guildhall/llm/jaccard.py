@@ -9,9 +9,12 @@
    that the sets don't share, which bounds their overlap from above (Sandes, Teodoro and Melo,
    "Bitmap filter", 2017). Only the pairs that pass are intersected, as sorted arrays.
 
-To form classes, pairs that are already connected need no comparing. A lane of several blocks is
-therefore first compared with its most typical set, and those linked to that never meet each other.
-A large group of near copies then costs in proportion to its size.
+To form classes, pairs that are already connected need no comparing. In a lane of many blocks, a set is
+*settled* once it is known to be connected with the lane's *pivot*, its most typical set, and *open*
+until then. Settled sets never meet each other. Open sets meet the pivot, then one block of settled
+sets, then four, and so on, and drop out at their first link. Only what is still open after that meets
+the whole lane. A large group of near copies thus costs about in proportion to its size, even if no
+one text is similar to most of it.
 """
 
 from collections.abc import Iterator
@@ -30,17 +33,23 @@ from guildhall.llm.shards import releasing_shuffles
 from guildhall.llm.shingles import digests, profile_sets, shingle_sets
 from guildhall.llm.tasks import batch_of_rows, map_partitions, text_batches
 from guildhall.operators.components import connected_components
+from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.prefilter import sparse_join
 from guildhall.storage.scratch import materialize, materialize_measured
 
 _DIGEST = ["digest_high", "digest_low"]
 _LANE = ["anchor", "band"]
+_SEAT = [*_LANE, "doc_id", "n_shingles", "commonness", "guest"]
+_ENDS = ["doc_id", "other_id"]
 _ARRAYS = pa.schema({"doc_id": pa.int64(), "shingles": pa.binary()})
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
 # Bands are slightly wider than they must be, so that rounding never parts similar sizes by two.
 _BAND_SLACK = 1.001
+# So few open blocks can meet their whole lane for about the price of another round.
+_FEW_BLOCKS = 2
+_FAN_GROWTH = 4
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -102,10 +111,10 @@ class JaccardJoin:
         """Per document: ``doc_id``, ``n_shingles``, and the smallest id that links reach, ``component_id``."""
         with releasing_shuffles(docs.sparkSession):
             members, seats, arrays, most_blocks = self._prepare(docs)
-            links = self._compare(_tiles(seats.where("blocks = 1"), F.lit(1)), arrays)
+            links = self._compare(_tiles(seats.where("blocks = 1"), F.lit(1)), arrays).select(*_ENDS)
             if most_blocks > 1:
                 links = links.union(self._span_large_lanes(seats.where("blocks > 1"), arrays))
-            labels = materialize(connected_components(links.select("doc_id", "other_id").toDF("node", "other")))
+            labels = materialize(connected_components(links.toDF("node", "other")))
             smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
             named = look_up(labels, Lookup(smallest, ["component"]))
             linked = materialize(named.select(F.col("node").alias("representative"), "component_id"))
@@ -128,7 +137,7 @@ class JaccardJoin:
         return members, seats, materialize(arrays), largest["blocks"] or 0
 
     def _seats(self, sets: DataFrame) -> DataFrame:
-        """Each set in the lanes where it may have a partner, with the lane's ``blocks`` and ``pivot``."""
+        """Each set in the lanes where it may have a partner, with the lane's ``blocks``."""
         home = F.floor(F.log(_BAND_SLACK / self.threshold, "n_shingles"))
         seats = sets.select("doc_id", "n_shingles", "digest_low", "commonness", F.inline("anchors"))
         seats = seats.withColumn("band", F.explode(F.array(home, home + 1))).withColumn("guest", F.col("band") > home)
@@ -137,28 +146,49 @@ class JaccardJoin:
             .agg(
                 ((F.count("*") > 1) & ~F.bool_and("guest")).alias("has_pairs"),
                 F.min("n_shingles").alias("smallest"),
-                self._blocks().alias("blocks"),
-                F.max_by("doc_id", "commonness").alias("pivot"),
+                self._blocks(F.lit(True)).alias("blocks"),
             )
             .where("has_pairs")
         )
         seated = look_up(seats, Lookup(materialize(lanes), _LANE), spread=["doc_id"]).where("reach >= smallest")
-        return seated.select(*_LANE, "blocks", "pivot", "doc_id", "n_shingles", "digest_low", "guest")
+        return seated.select(*_SEAT, "blocks", "digest_low")
 
-    def _blocks(self) -> Column:
-        return F.ceil(F.greatest(F.count("*") / self.block_sets, F.sum("n_shingles") / self.block_shingles))
+    def _blocks(self, counted: Column) -> Column:
+        shingles = F.sum(F.when(counted, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(counted) / self.block_sets, shingles / self.block_shingles))
 
     def _span_large_lanes(self, seats: DataFrame, arrays: DataFrame) -> DataFrame:
-        """Enough links to connect what is connected: those to each lane's pivot, then those of the rest."""
-        around_pivot = _tiles(seats, F.lit(1), settled=F.col("doc_id") != F.col("pivot"))
-        spokes = materialize(self._compare(around_pivot, arrays).distinct())
-
-        reached = spokes.select(F.col("doc_id").alias("pivot"), F.col("other_id").alias("doc_id"), "similarity")
-        settled = F.isnotnull("similarity") | (F.col("doc_id") == F.col("pivot"))
-        seats = materialize(seats.join(reached, ["pivot", "doc_id"], "left").withColumn("settled", settled))
-        rest = seats.where("NOT settled").groupBy(*_LANE).agg(self._blocks().alias("open_blocks"))
-        unfinished = look_up(seats, Lookup(rest, _LANE), spread=["doc_id"])
-        return spokes.union(self._compare(_tiles(unfinished, F.col("open_blocks"), F.col("settled")), arrays))
+        """Pairs of ids that are enough to connect what the links of some lanes connect."""
+        seats, most_blocks = self._unfinished(seats.withColumns({"settled": F.lit(False), "pivot": F.col("doc_id")}))
+        found, open_blocks = [], most_blocks
+        for seed, fan in enumerate(_fans(most_blocks)):
+            if open_blocks <= _FEW_BLOCKS:
+                break
+            found.append(materialize(self._compare(_probes(seats, fan, seed), arrays).select(*_ENDS).distinct()))
+            reached = found[-1].toDF("doc_id", "pivot").withColumn("reached", F.lit(True))
+            # Settled sets that have now met every open one have nothing left to connect.
+            needed = seats.where(~F.col("settled") | (F.col("blocks") > fan)).join(reached, ["doc_id", "pivot"], "left")
+            marked = needed.withColumn("settled", F.col("settled") | F.isnotnull("reached"))
+            seats, open_blocks = self._unfinished(materialize(marked))
+        rest = self._compare(_tiles(seats, F.col("open_blocks"), F.col("settled")), arrays)
+        return union_all([*found, rest.select(*_ENDS)])
+
+    def _unfinished(self, seats: DataFrame) -> tuple[DataFrame, int]:
+        """The seats of the lanes that have open sets, and the most open blocks of a lane.
+
+        Each seat gets its lane's ``open_blocks``, settled ``blocks`` and ``pivot``. A lane without
+        settled sets gets a new pivot.
+        """
+        settled = F.col("settled")
+        most_typical = F.max_by("doc_id", "commonness")
+        lanes = seats.groupBy(*_LANE).agg(
+            self._blocks(~settled).alias("open_blocks"),
+            F.greatest(self._blocks(settled), F.lit(1)).alias("blocks"),
+            F.coalesce(F.max(F.when(settled, F.col("pivot"))), most_typical).alias("pivot"),
+        )
+        lanes, largest = materialize_measured(lanes.where("open_blocks > 0"), blocks=F.max("open_blocks"))
+        seats = look_up(seats.select(*_SEAT, "settled"), Lookup(lanes, _LANE), spread=["doc_id"])
+        return seats.withColumn("settled", settled | (F.col("doc_id") == F.col("pivot"))), largest["blocks"] or 0
 
     def _arrays(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
@@ -175,15 +205,15 @@ class JaccardJoin:
         def links(tile: pa.Table) -> pa.Table:
             return pa.table(batch_of_rows(list(self._tile_links(tile, every_link)), _LINKS))
 
-        filled = tiles.join(arrays, "doc_id")
+        filled = tiles.join(arrays, "doc_id").drop("doc_id")
         return filled.groupBy(*_LANE, "row", "column").applyInArrow(links, from_arrow_schema(_LINKS))
 
     def _tile_links(self, tile: pa.Table, every_link: bool) -> Iterator[tuple[int, int, float]]:
-        """The links from the sets in a tile's row to those in its column."""
-        tile = tile.sort_by([("in_row", "descending"), ("doc_id", "ascending")])
-        ids, guest, in_row = (tile[name].to_numpy() for name in ("doc_id", "guest", "in_row"))
+        """The links from the sets in a tile's row to those in its column, by the ids that they stand for."""
+        tile = tile.sort_by([("in_row", "descending"), ("stands_for", "ascending")])
+        ids, guest, in_row = (tile[name].to_numpy() for name in ("stands_for", "guest", "in_row"))
         sets = [np.frombuffer(shingles, np.int64) for shingles in tile["shingles"].to_pylist()]
-        sizes, signatures, groups = np.array(list(map(len, sets))), bitmaps(sets), np.arange(len(sets))
+        sizes, signatures, groups = np.array(list(map(len, sets))), bitmaps(sets), ids.copy()
         in_column = in_row if tile["row"][0] == tile["column"][0] else ~in_row
         part, whole = self._ratio.as_integer_ratio()
 
@@ -223,12 +253,44 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tiles(seats: DataFrame, open_blocks: Column, settled: Column | None = None) -> DataFrame:
     """Copy each seat to the tiles of its block.
 
-    Open blocks meet all blocks. The ``settled`` seats get further blocks, which meet only the open ones.
+    Open blocks meet all blocks. The ``settled`` seats get further blocks, which meet only the open
+    ones, and stand for their pivot.
     """
-    block, met = F.pmod(F.xxhash64("doc_id"), open_blocks), open_blocks
+    block, met, stands_for = F.pmod(F.xxhash64("doc_id"), open_blocks), open_blocks, F.col("doc_id")
     if settled is not None:
         block = F.when(settled, open_blocks + F.pmod(F.xxhash64("doc_id"), "blocks")).otherwise(block)
         met = F.when(settled, open_blocks).otherwise(open_blocks + F.col("blocks"))
+        stands_for = F.when(settled, F.col("pivot")).otherwise(stands_for)
     paired = seats.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     row, column = F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")
-    return paired.select(*_LANE, row, column, "doc_id", "guest", F.expr("block <= other").alias("in_row"))
+    in_row = F.expr("block <= other").alias("in_row")
+    return paired.select(*_LANE, row, column, "doc_id", stands_for.alias("stands_for"), "guest", in_row)
+
+
+def _fans(most_blocks: int) -> Iterator[int]:
+    """For each round, how many settled blocks an open one meets. In the first, only the pivot is settled."""
+    yield (fan := 1)
+    while fan < most_blocks:
+        yield fan
+        fan *= _FAN_GROWTH
+
+
+def _probes(seats: DataFrame, fan: int, seed: int) -> DataFrame:
+    """Tiles in which each open block meets ``fan`` settled blocks, or all if there are no more.
+
+    The settled blocks take turns, and those whose turn doesn't come are not shuffled. Guests meet
+    each other too, since any link settles a set.
+    """
+    settled, draw, met = F.col("settled"), F.xxhash64(F.lit(seed), "doc_id"), F.least("blocks", F.lit(fan))
+    first = F.when(settled, F.pmod(draw, "blocks")).otherwise(F.pmod(draw, "open_blocks") * met)
+    end = F.when(settled, F.col("open_blocks") * met).otherwise(first + met)
+    rows = F.sequence(first, end - 1, F.when(settled, F.col("blocks")).otherwise(1))
+    return seats.where(first < end).select(
+        *_LANE,
+        F.explode(rows).alias("row"),
+        F.lit(-1).alias("column"),
+        "doc_id",
+        F.when(settled, F.col("pivot")).otherwise(F.col("doc_id")).alias("stands_for"),
+        F.lit(False).alias("guest"),
+        (~settled).alias("in_row"),
+    )

@@ -97,3 +97,16 @@ def test_turn_rows_with_nulls_ties_and_repeats(spark):
 
 def test_no_records(spark):
     assert audit_formatting(format_chats(records(spark, []))).collect() == []
+
+
+def test_the_mask_of_short_and_very_long_conversations(spark):
+    def turns(count):
+        return [(("user", "assistant")[number % 2], f"\ufeff😀 {'é' * (number % 50)}") for number in range(count)]
+
+    counts = [*range(1, 19), 30_000]
+    chats = format_chats(records(spark, [messages(turns(count)) for count in counts]))
+    chats = chats.withColumn("masked", ChatTemplate().masked_text(F.col("formatted"), F.col("loss_spans")))
+    for count, chat in zip(counts, sorted(chats.collect()), strict=True):
+        said = [text for role, text in turns(count) if role == "assistant"]
+        assert [chat.formatted[start:end] for start, end in chat.loss_spans] == said
+        assert chat.masked == "".join(said)

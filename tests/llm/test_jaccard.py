@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from guildhall.llm import shingles
 from guildhall.llm.jaccard import JaccardJoin, bitmaps, near_duplicate_classes, overlaps, without_near_duplicates
 from tests.llm.support import documents, prose, table_rows
+from tests.shuffles import shuffled_by
 from tests.support import values
 
 HASHES = st.sets(st.integers(-(2**63), 2**63 - 1), max_size=50)
@@ -58,6 +59,17 @@ def tangled_corpus():
     return list(enumerate(map(" ".join, texts), -20))
 
 
+def loose_copies(copies, seed=0):
+    """Made-up copies of one text with two words replaced in each, so that most pairs just miss the threshold."""
+    draw, texts = random.Random(seed), []
+    for copy in range(copies):
+        words = [f"s{seed}w{place}" for place in range(150)]
+        for place in draw.sample(range(5, 145), 2):
+            words[place] = f"c{copy}"
+        texts.append(" ".join(words))
+    return texts
+
+
 @given(HASHES.filter(bool), HASHES, HASHES)
 def test_differing_bits_never_exceed_differing_shingles(shared, left, right):
     one, other = shared | left, shared | right
@@ -72,6 +84,20 @@ def test_classes_with_small_blocks_and_common_shingles(cluster_like, monkeypatch
     assert values(JaccardJoin(block_sets=16).classes(documents(cluster_like, rows))) == all_classes(rows)
 
 
+@pytest.mark.parametrize("copies", [14, 25, 120])
+def test_groups_without_a_centre_keep_their_parts_and_loners(spark, copies):
+    rows = list(enumerate(text for seed in range(4) for text in loose_copies(copies, seed)))
+    assert values(JaccardJoin(block_sets=3).classes(documents(spark, rows))) == all_classes(rows)
+
+
+def test_a_group_without_a_centre_costs_about_in_proportion_to_its_size(spark):
+    def cost(copies):
+        docs = documents(spark, enumerate(loose_copies(copies)))
+        return shuffled_by(spark, lambda: JaccardJoin(block_sets=32).classes(docs)).size
+
+    assert cost(2400) < 5 * cost(600)
+
+
 @pytest.mark.parametrize("threshold, width", [("0.8", 5), ("0.5", 2)])
 def test_pairs_lose_no_link_between_different_texts(spark, threshold, width):
     rows = tangled_corpus()
