@@ -6,7 +6,8 @@ of passes, each over a smaller graph than the last; finished components drop out
 Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 
 The first pass goes by the nodes' own order instead of a hash. That finishes at once every component
-in which all nodes touch the smallest, as most do when links were made by ``min``.
+in which all nodes touch the smallest, as most do when links were made by ``min``. In every second pass,
+a node with a single neighbour merges into that, so a star takes three passes however large it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,9 @@ def _contract(graph: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), end) if seed else F.col(end)
 
     neighbour_wins = F.min(rank("other")) < rank("node")
+    # Not in every pass, or two nodes that have only each other would swap names for ever.
+    if seed % 2:
+        neighbour_wins |= F.min("other") == F.max("other")
     parent = F.when(neighbour_wins, F.min_by("other", rank("other"))).otherwise(F.col("node"))
     parents = graph.groupBy("node").agg(parent.alias("parent"), F.min("other").alias("first_other"))
     edges = look_up(

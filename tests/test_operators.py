@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildhall.functions.dates import date_literal, stamp_literal
+from guildhall.operators import components
 from guildhall.operators.components import connected_components
 from guildhall.operators.constraints import ConstraintError, require_valid, same_rows
 from guildhall.operators.frames import from_values
@@ -127,6 +128,14 @@ def test_components_follow_long_chains_and_stars(spark):
     assert sorted(map(sorted, groups.values())) == [[-2, -1], list(range(300)), list(range(1000, 1100))]
 
 
+def test_a_large_star_takes_three_passes(spark, monkeypatch):
+    seeds, contract = [], components._contract
+    monkeypatch.setattr(components, "_contract", lambda graph, seed: seeds.append(seed) or contract(graph, seed))
+    labels = connected_components(spark.range(20_000).selectExpr("id AS node", "15000L AS other"))
+    assert [size for _, size in labels.groupBy("component").count().collect()] == [20_000]
+    assert len(seeds) <= 3
+
+
 def _edit_distance(left: str, right: str) -> int:
     costs = list(range(len(right) + 1))
     for row, a in enumerate(left, start=1):
