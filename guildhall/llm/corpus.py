@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.prefilter import sparse_join
 from guildhall.storage.scratch import materialize
 
+_FIRST_STAND_IN = 1 << 62
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -27,7 +30,36 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the unwanted. Most that stay are never shuffled."""
-    ids = materialize(unwanted.select("doc_id"))
-    return sparse_join(boxed(docs), ids, ["doc_id"], "left_anti").select("row.*")
+def boxed_by_content(docs: DataFrame) -> DataFrame:
+    """Like ``boxed``, but ``doc_id`` is a stand-in, which only rows with the same id and text share."""
+    return boxed(docs).withColumn("doc_id", _stand_in())
+
+
+def boxed_uniquely(docs: DataFrame) -> DataFrame:
+    """Like ``boxed``, with one row for each id and text, under a ``doc_id`` that is unique and not null.
+
+    That is the row's own id, unless it has none or another text took it; then it is a stand-in above
+    all usual ids. Only the rows with a null or repeated id are shuffled.
+    """
+    rows = boxed(docs)
+    unfit = materialize(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    if unfit.isEmpty():
+        return rows
+    named, nameless = rows.where(F.isnotnull("doc_id")), rows.where(F.isnull("doc_id"))
+    doubtful = sparse_join(named, unfit, ["doc_id"], "left_semi").union(nameless)
+    one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    distinct = materialize(doubtful.groupBy("doc_id", _stand_in().alias("stand_in")).agg(one_row))
+    owners = distinct.groupBy("doc_id").agg(F.min("stand_in").alias("owner"))
+    marked = look_up(distinct, Lookup(owners, ["doc_id"], "left"), spread=["stand_in"])
+    doc_id = F.when(F.col("stand_in") == F.col("owner"), F.col("doc_id")).otherwise(F.col("stand_in"))
+    return materialize(sparse_join(named, unfit, ["doc_id"], "left_anti").union(marked.select(doc_id, "row")))
+
+
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Unbox the rows whose ``doc_id`` is not among the unwanted. Most that stay are never shuffled."""
+    ids = materialize(unwanted.select("doc_id").distinct())
+    return sparse_join(rows, ids, ["doc_id"], "left_anti").select("row.*")
+
+
+def _stand_in() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.isnull("row.text"), "row.text"), 2) + _FIRST_STAND_IN

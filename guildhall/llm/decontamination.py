@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from guildhall.llm.alignment import MATCH, Alignment, Band, Hits, candidate_bands, local_alignments
 from guildhall.llm.arrays import InvertedIndex, hash_columns, run_of, windows
-from guildhall.llm.corpus import read_table, texts_of, without
+from guildhall.llm.corpus import boxed_by_content, read_table, texts_of, without
 from guildhall.llm.tasks import batch_of_rows, map_partitions, map_texts, text_batches
 from guildhall.llm.words import Words, fold, word_spans
 from guildhall.operators.frames import union_all
@@ -150,10 +150,10 @@ def find_leaks(
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity = Sensitivity()) -> DataFrame:
     """The documents that leak no item, with their own columns.
 
-    Rows that share an id stay or go together. Rows without an id cannot be cleared, and go.
+    Every row is judged by its own text, also if its id is null or repeated.
     """
-    named = docs.where(F.isnotnull("doc_id"))
-    return without(named, find_leaks(named, benchmark, rules))
+    rows = boxed_by_content(docs)
+    return without(rows, find_leaks(rows.select("doc_id", "row.text"), benchmark, rules))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from guildhall.llm.arrays import bounds_of
-from guildhall.llm.corpus import read_table, texts_of, without
+from guildhall.llm.corpus import boxed_uniquely, read_table, texts_of, without
 from guildhall.llm.shards import releasing_shuffles
 from guildhall.llm.shingles import digests, profile_sets, shingle_sets
 from guildhall.llm.tasks import batch_of_rows, map_partitions, text_batches
@@ -240,9 +240,11 @@ class JaccardJoin:
 def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The document with the smallest id of each class, with its own columns.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Every row is judged by its own text, also if its id is null or repeated. A repeated row stays once
+    at most. Rows without an id, and further texts under one id, rank after all others.
     """
-    return without(docs, join.classes(docs).where("doc_id != component_id"))
+    rows = boxed_uniquely(docs)
+    return without(rows, join.classes(rows.select("doc_id", "row.text")).where("doc_id != component_id"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

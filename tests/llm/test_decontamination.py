@@ -72,6 +72,13 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(cluster_like):
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id", "score") == [(n, "extra") for n in (1, 2, 5)]
 
 
+def test_clean_rows_stay_whatever_their_id(cluster_like):
+    item = "what is the tallest tower on the made up island of zorn"
+    clean = [(None, "a clean text"), (1, "another one"), (1, "another one"), (2, None)]
+    docs = documents(cluster_like, [*clean, (None, item), (1, item), (3, item), (3, item)])
+    assert values(without_leaks(docs, benchmark(cluster_like, [(0, item)])), "doc_id", "text") == clean
+
+
 def test_very_long_and_monotonous_items(spark):
     long = prose(3, 20_000)
     items = benchmark(spark, [(0, " ".join(long)), (1, "ha " * 500)])

@@ -60,11 +60,11 @@ def tangled_corpus():
 
 
 def loose_copies(copies, seed=0):
-    """Made-up copies of one text with two words replaced in each, so that most pairs just miss the threshold."""
+    """Made-up copies of one text with two words replaced in each, which link only if they share such a place."""
     draw, texts = random.Random(seed), []
     for copy in range(copies):
         words = [f"s{seed}w{place}" for place in range(150)]
-        for place in draw.sample(range(5, 145), 2):
+        for place in draw.sample(range(5, 145, 5), 2):
             words[place] = f"c{copy}"
         texts.append(" ".join(words))
     return texts
@@ -84,9 +84,9 @@ def test_classes_with_small_blocks_and_common_shingles(cluster_like, monkeypatch
     assert values(JaccardJoin(block_sets=16).classes(documents(cluster_like, rows))) == all_classes(rows)
 
 
-@pytest.mark.parametrize("copies", [14, 25, 120])
-def test_groups_without_a_centre_keep_their_parts_and_loners(spark, copies):
-    rows = list(enumerate(text for seed in range(4) for text in loose_copies(copies, seed)))
+def test_groups_without_a_centre_keep_their_parts_and_loners(spark):
+    groups = (loose_copies(copies, seed) for seed, copies in enumerate([5, 10, 14, 18, 25, 40, 120] * 2))
+    rows = list(enumerate(text for group in groups for text in group))
     assert values(JaccardJoin(block_sets=3).classes(documents(spark, rows))) == all_classes(rows)
 
 
@@ -120,10 +120,18 @@ def test_odd_rows_the_exact_threshold_and_very_long_texts(spark):
 
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
-    docs = documents(spark, [(None, "a"), (1, "a"), (2, "A"), (3, "b")])
+    docs = documents(spark, [(1, "a"), (2, "A"), (3, "b")])
     kept = without_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert values(kept, "doc_id", "component_id") == [(None, "extra"), (1, "extra"), (3, "extra")]
+    assert values(kept, "doc_id", "component_id") == [(1, "extra"), (3, "extra")]
+
+
+def test_one_row_of_each_class_stays_where_ids_are_null_or_repeated(cluster_like):
+    kept = [(None, "c"), (1, "a"), (2, "b"), (3, "d"), (3, "e"), (4, None)]
+    copies = [(None, "a"), (None, "c"), (2, "A"), (4, None), *[(1, "a")] * 500]
+    docs = documents(cluster_like, kept + copies)
+    found = without_near_duplicates(docs)
+    assert found.dtypes == docs.dtypes and values(found, "doc_id", "text") == kept
 
 
 def test_no_documents(spark):
