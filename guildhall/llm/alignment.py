@@ -72,15 +72,25 @@ def candidate_bands(hits: Hits, margins: np.ndarray, needed: np.ndarray) -> Iter
             yield Band(text, pattern, low - margin, min(low + _WIDEST_CLUSTER, highest) + margin, first, last)
 
 
-def local_alignments(pattern: np.ndarray, text: np.ndarray, band: Band, min_score: int) -> Iterator[Alignment]:
+def covering_bands(text: int, pattern: int, text_words: int, pattern_words: int, margin: int) -> Iterator[Band]:
+    """Overlapping bands that hold every diagonal of a text and a pattern."""
+    for low in range(-pattern_words, text_words, _WIDEST_CLUSTER):
+        yield Band(text, pattern, low - margin, min(low + _WIDEST_CLUSTER, text_words) + margin, 0, pattern_words)
+
+
+def local_alignments(
+    pattern: np.ndarray, text: np.ndarray, band: Band, min_score: int, seeded_score: int | None = None
+) -> Iterator[Alignment]:
     """Smith-Waterman within a band: the best alignment, then the best in the rest of the text, and so on.
 
     The pattern's words are numbers from 0 up; -1 in the text matches nothing. Of equal scores, the
-    one that ends earliest in the pattern, and then in the text, comes first.
+    one that ends earliest in the pattern, and then in the text, comes first. The words around the
+    seeds must reach ``seeded_score`` by themselves, which by default is all of ``min_score``.
     """
     seeded, width = pattern[band.first : band.last], band.high - band.low + 1
+    seeded_score = seeded_score or min_score
     # Chance seeds of a long pattern are dismissed by its words around them.
-    if len(seeded) == len(pattern) or any(_align(seeded, text, band.first + band.low, width, min_score)):
+    if len(seeded) == len(pattern) or any(_align(seeded, text, band.first + band.low, width, seeded_score)):
         yield from _align(pattern, text, band.low, width, min_score)
 
 

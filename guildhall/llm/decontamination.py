@@ -3,8 +3,12 @@
 Rare n-grams of the items are the seeds. Wherever a document has some close together, the passage is
 aligned with the item word by word, and the alignment's score decides. Case and punctuation are ignored.
 
-An n-gram is rare if the benchmark seldom uses it and, by the corpus's own word counts, its words would seldom
-meet by chance. Counting the n-gram itself would hide the very items that have leaked most often.
+An n-gram is rare if, by the corpus's own word counts, its words would seldom meet by chance. Counting the
+n-gram itself would hide the very items that have leaked most often.
+
+A rare n-gram is a seed however many items share it. Shared wording that is a large part of an item, such as a
+reading text with many questions, counts as the item's own. A smaller part, such as an instruction, is template
+text: it adds to a passage's similarity, but quoting it alone is no leak. Equal items are aligned once.
 
 The benchmark is indexed in blocks of bounded size, which are broadcast in turn. Documents are read
 twice per block and never shuffled, so copies and common passages cannot crowd a task.
@@ -13,7 +17,7 @@ twice per block and never shuffled, so copies and common passages cannot crowd a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -22,8 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildhall.llm.alignment import MATCH, Alignment, Band, Hits, candidate_bands, local_alignments
-from guildhall.llm.arrays import InvertedIndex, hash_columns, run_of, windows
+from guildhall.llm.alignment import MATCH, Alignment, Band, Hits, candidate_bands, covering_bands, local_alignments
+from guildhall.llm.arrays import InvertedIndex, bounds_of, hash_columns, ranges, run_of, run_starts, windows
 from guildhall.llm.corpus import boxed_by_content, read_table, texts_of, without
 from guildhall.llm.tasks import batch_of_rows, map_partitions, map_texts, text_batches
 from guildhall.llm.words import Words, fold, word_spans
@@ -37,12 +41,17 @@ _LEAKS = pa.schema(
         **dict.fromkeys(["start", "end"], pa.int64()),
     }
 )
+_ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 _WORD_COUNTS = pa.schema({"word": pa.int64(), "count": pa.int64()})
+_GRAM_COUNTS = pa.schema({"gram": pa.int64(), "count": pa.int64()})
 
 # The weight of a seed by its number of words. A passage needs one triple, or two pairs.
 _SEED_WEIGHTS = {2: 1, 3: 2}
 _NEEDED_WEIGHT = 2
 _NARROWEST_MARGIN, _WIDEST_MARGIN = 16, 256
+# A shared passage multiplies hits and rows, so a task works through them in portions of these sizes.
+_HITS_AT_ONCE = 1 << 19
+_ROWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,7 +64,8 @@ class Sensitivity:
         phrase_words: Stock phrases get this long, so only a whole item can leak in so few words.
         min_words: Shorter items prove nothing and are skipped.
         rare_bits: The least surprisal of a rare n-gram's words.
-        max_uses: An n-gram that the items of a block use more often is template text, and not rare.
+        max_uses: An n-gram that more of the benchmark's distinct items use is template text, and no excerpt
+            by itself. Items that share ``min_similarity`` of an item's wording count as one use.
         min_seeds: Every item also gets its rarest n-grams of each length as seeds, this many.
     """
 
@@ -67,63 +77,84 @@ class Sensitivity:
     max_uses: int = 10
     min_seeds: int = 4
 
-    def min_score(self, item_words: int) -> int:
-        """The score from which a passage is a leak of an item of some length."""
-        words = min(self.excerpt_words, self.min_similarity * item_words)
+    def min_score(self, item_words: int, excerpts: bool = True) -> int:
+        """The score from which a passage is a leak of an item of some length, with or without the excerpt rule."""
+        words = min(self.excerpt_words if excerpts else item_words, self.min_similarity * item_words)
         return ceil(MATCH * max(words, min(self.phrase_words + 1, item_words)))
 
 
+class Grams:
+    """Some distinct n-grams, numbered by the order of their hashes."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes)
+        self._index = InvertedIndex(self.hashes, np.arange(len(self.hashes)))
+
+    def find(self, words: Words, length: int) -> np.ndarray:
+        """A column for each occurrence of those with some length: the n-gram's number, the text and the place."""
+        starts, grams = self._index.find(hash_columns(windows(words.codes, length)))
+        texts = run_of(words.bounds, starts)
+        # A triple that starts with an unknown word has the hash of a pair.
+        whole = (starts + length <= words.bounds[texts + 1]) & (words.codes[starts] >= 0)
+        return np.stack([grams, texts, starts - words.bounds[texts]])[:, whole]
+
+
 class SeededItems:
-    """A block of benchmark items with an index of their rare n-grams."""
+    """A block of distinct benchmark items, each with all its ids, and an index of their rare n-grams."""
 
-    def __init__(self, item_ids: list[int | None], items: Words, surprisals: np.ndarray, rules: Sensitivity):
+    def __init__(self, item_ids: list[list[int | None]], items: Words, seeds: np.ndarray, rules: Sensitivity):
         self._item_ids, self._items, self._rules = item_ids, items, rules
         self._lengths = np.diff(items.bounds)
-        self._seeds = {length: self._index(length, surprisals) for length in _SEED_WEIGHTS}
+        self._margins = np.clip(self._lengths // 2, _NARROWEST_MARGIN, _WIDEST_MARGIN)
+        self._grams = Grams(seeds[0])
+        self._seeds = np.vstack([np.searchsorted(self._grams.hashes, seeds[0]), seeds[1:]], dtype=np.int32)
 
-    def leaks(self, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    def leaks(self, doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """The best passage of each text for each item that it leaks."""
-        folded, rows = fold(texts), []
+        for rows in batched(self._rows(doc_ids, fold(texts)), _ROWS_AT_ONCE):
+            yield batch_of_rows(list(rows), _LEAKS)
+
+    def _rows(self, doc_ids: pa.Array, folded: pa.Array) -> Iterator[tuple]:
         for text, found in groupby(self._best_alignments(Words.of(folded)), key=lambda leak: leak[0]):
             doc_id, spans = doc_ids[text].as_py(), word_spans(folded[text].as_py())
             for _, item, best in found:
                 similarity = best.score / (MATCH * self._lengths[item])
                 start, end = spans[best.start, 0], spans[best.end - 1, 1]
-                rows.append((doc_id, self._item_ids[item], best.score, len(best.matched), similarity, start, end))
-        return batch_of_rows(rows, _LEAKS)
-
-    def _index(self, length: int, surprisals: np.ndarray) -> InvertedIndex:
-        bounds, grams = self._items.bounds, windows(self._items.codes, length)
-        starts = np.arange(grams.shape[1])
-        items = run_of(bounds, starts)
-        whole = (starts + length <= bounds[items + 1]) & (self._lengths[items] >= self._rules.min_words)
-        starts, items, grams = starts[whole], items[whole], grams[:, whole]
-        hashes, bits = hash_columns(grams), surprisals[grams].sum(axis=0)
-
-        _, gram, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        is_template = uses[gram] > self._rules.max_uses
-        rank = np.empty_like(starts)
-        rank[np.lexsort([-bits, is_template, items])] = starts - bounds[items]
-        is_seed = (~is_template & (bits >= self._rules.rare_bits)) | (rank < self._rules.min_seeds)
-        return InvertedIndex(hashes[is_seed], items[is_seed], (starts - bounds[items])[is_seed])
-
-    def _candidates(self, words: Words) -> Iterator[Band]:
-        found = []
-        for length, seeds in self._seeds.items():
-            starts, items, places = seeds.find(hash_columns(windows(words.codes, length)))
-            texts, weights = run_of(words.bounds, starts), np.full_like(starts, _SEED_WEIGHTS[length])
-            hits = np.stack(Hits(texts, starts - words.bounds[texts], items, places, weights))
-            found.append(hits[:, starts + length <= words.bounds[texts + 1]])
-        margins = np.clip(self._lengths // 2, _NARROWEST_MARGIN, _WIDEST_MARGIN)
-        return candidate_bands(Hits(*np.hstack(found)), margins, np.full_like(margins, _NEEDED_WEIGHT))
+                for item_id in self._item_ids[item]:
+                    yield doc_id, item_id, best.score, len(best.matched), similarity, start, end
+
+    def _candidates(self, words: Words) -> Iterator[tuple[Band, bool]]:
+        """The bands to align, those of a text and an item together; and if each has more than template seeds."""
+        found = np.hstack([self._grams.find(words, length) for length in _SEED_WEIGHTS])
+        found = found[:, np.argsort(found[0])]
+        counts = np.bincount(found[0], minlength=len(self._grams.hashes))
+        seeds = self._seeds[:, counts[self._seeds[0]] > 0]
+        item_starts = run_starts(seeds[1:2])
+        portions = bounds_of(counts[seeds[0]])[item_starts] // _HITS_AT_ONCE
+        for first, last in pairwise([*item_starts[run_starts(portions[np.newaxis])], seeds.shape[1]]):
+            portion, is_own = seeds[:-1, first:last], seeds[-1, first:last] == 0
+            bands = {} if is_own.all() else dict.fromkeys(self._bands(words, found, portion), False)
+            yield from sorted((bands | dict.fromkeys(self._bands(words, found, portion[:, is_own]), True)).items())
+
+    def _bands(self, words: Words, found: np.ndarray, seeds: np.ndarray) -> Iterator[Band]:
+        grams, items = seeds[:2]
+        firsts = np.searchsorted(found[0], grams)
+        counts = np.searchsorted(found[0], grams, side="right") - firsts
+        # A monotonous item hits a monotonous text on every diagonal, which takes less to align than to list.
+        for item in np.flatnonzero(np.bincount(items, counts) > max(_HITS_AT_ONCE, found.shape[1])).tolist():
+            counts[items == item] = 0
+            for text in np.unique(found[1, np.isin(found[0], grams[items == item])]).tolist():
+                yield from covering_bands(text, item, len(words[text]), self._lengths[item], self._margins[item])
+        hits = Hits(*found[1:, ranges(firsts, counts)], *np.repeat(seeds[1:], counts, axis=1))
+        yield from candidate_bands(hits, self._margins, np.full_like(self._margins, _NEEDED_WEIGHT))
 
     def _best_alignments(self, words: Words) -> Iterator[tuple[int, int, Alignment]]:
         words = words.coded_like(self._items)
-        for (text, item), bands in groupby(self._candidates(words), key=lambda band: (band.text, band.pattern)):
-            best = None
-            for band in bands:
-                to_beat = best.score + 1 if best else self._rules.min_score(self._lengths[item])
-                best = next(local_alignments(self._items[item], words[text], band, to_beat), best)
+        for (text, item), bands in groupby(self._candidates(words), key=lambda each: (each[0].text, each[0].pattern)):
+            best, least = None, self._rules.min_score(self._lengths[item])
+            for band, excerpts in bands:
+                to_beat = max(best.score + 1 if best else 0, self._rules.min_score(self._lengths[item], excerpts))
+                best = next(local_alignments(self._items[item], words[text], band, to_beat, least), best)
             if best:
                 yield text, item, best
 
@@ -141,10 +172,13 @@ def find_leaks(
     document is reported each time, a repeated item once. Null ids are carried along. If either
     table is empty, so is the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.isnotnull("text")).distinct()
-    blocks = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return union_all(_leaks_of_block(docs, items.where(block == number).toArrow(), rules) for number in range(blocks))
+    items = materialize(_distinct_items(benchmark))
+    size = items.agg(F.sum(F.octet_length("text") + 8 * F.size("ids"))).first()[0] or 0
+    blocks = max(1, ceil(size / block_bytes))
+    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    return union_all(
+        _leaks_of_block(docs, items, items.where(block == number).toArrow(), rules) for number in range(blocks)
+    )
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity = Sensitivity()) -> DataFrame:
@@ -161,15 +195,81 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def _leaks_of_block(docs: DataFrame, block: pa.Table, rules: Sensitivity) -> DataFrame:
-    items = Words.of(fold(block["text"]))
-    seeded = SeededItems(block["item_id"].to_pylist(), items, _surprisals(docs, items), rules)
-    shared = docs.sparkSession.sparkContext.broadcast(seeded)
-    leaks = materialize(map_texts(docs, lambda doc_ids, texts: [shared.value.leaks(doc_ids, texts)], _LEAKS))
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct sequence of words in the benchmark as ``text``, with the ``ids`` of the items that have it."""
+
+    def plain(item_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([item_ids, [" ".join(text.split()) for text in fold(texts).to_pylist()]], schema=_ITEMS)
+
+    items = map_texts(benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text"), plain, _ITEMS)
+    # The struct keeps null ids in the list.
+    ids = F.collect_list(F.struct("item_id"))["item_id"]
+    return items.where(F.col("text") != "").distinct().groupBy("text").agg(ids.alias("ids"))
+
+
+def _leaks_of_block(docs: DataFrame, benchmark: DataFrame, block: pa.Table, rules: Sensitivity) -> DataFrame:
+    items = Words.of(block["text"].combine_chunks().cast(pa.large_string()))
+    seeds = _seeds(items, _surprisals(docs, items), *_uses(benchmark, items), rules)
+    shared = docs.sparkSession.sparkContext.broadcast(SeededItems(block["ids"].to_pylist(), items, seeds, rules))
+    leaks = materialize(map_texts(docs, lambda doc_ids, texts: shared.value.leaks(doc_ids, texts), _LEAKS))
     shared.destroy()
     return leaks
 
 
+def _seeds(items: Words, surprisals: np.ndarray, grams: Grams, uses: np.ndarray, rules: Sensitivity) -> np.ndarray:
+    """A column for each seed, by item: its hash, item, place and weight, and whether it is template text."""
+    sharing, seeds = _items_sharing(items, grams, uses, rules.min_similarity), []
+    for length, weight in _SEED_WEIGHTS.items():
+        numbers, owners, places = grams.find(items, length)
+        bits = surprisals[windows(items.codes, length)[:, items.bounds[owners] + places]].sum(axis=0)
+        is_template = uses[numbers] - sharing[owners] + 1 > rules.max_uses
+        is_seed = bits >= rules.rare_bits
+        # Also an item's rarest n-grams: of all, of those outside templates, and of those that few items have.
+        for put_last in (np.zeros_like(is_seed), is_template, uses[numbers] > rules.max_uses):
+            is_seed[np.lexsort([-bits, put_last, owners])[places < rules.min_seeds]] = True
+        is_seed &= np.diff(items.bounds)[owners] >= rules.min_words
+        fields = grams.hashes[numbers], owners, places, np.full_like(places, weight), is_template
+        seeds.append(np.stack([field[is_seed] for field in fields]))
+    seeds = np.hstack(seeds)
+    return seeds[:, np.argsort(seeds[1])]
+
+
+def _items_sharing(items: Words, grams: Grams, uses: np.ndarray, share: float) -> np.ndarray:
+    """For each item the most uses such that triples with at least so many cover some share of its words."""
+    length, sizes = max(_SEED_WEIGHTS), np.diff(items.bounds)
+    numbers, owners, places = grams.find(items, length)
+    by_word = np.ones(len(items.codes), np.int64)
+    for offset in range(length):
+        np.maximum.at(by_word, items.bounds[owners] + places + offset, uses[numbers])
+    falling = by_word[np.lexsort([-by_word, np.repeat(np.arange(len(sizes)), sizes)])]
+    return falling[items.bounds[:-1] + np.clip(np.ceil(share * sizes).astype(np.int64), 1, sizes) - 1]
+
+
+def _uses(benchmark: DataFrame, items: Words) -> tuple[Grams, np.ndarray]:
+    """The n-grams of a block's items, and how many texts of the whole benchmark have each."""
+    grams = Grams(np.hstack([hash_columns(windows(items.codes, length)) for length in _SEED_WEIGHTS]))
+    shared = benchmark.sparkSession.sparkContext.broadcast((items, grams))
+    by_task = map_partitions(benchmark.select("text"), partial(_count_uses, shared), _GRAM_COUNTS)
+    totals = by_task.groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") > 1).toArrow()
+    shared.destroy()
+    uses = np.ones(len(grams.hashes), np.int64)
+    uses[totals["gram"].to_numpy()] = totals["count"].to_numpy()
+    return grams, uses
+
+
+def _count_uses(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts have each of a block's n-grams."""
+    items, grams = block.value
+    counts = np.zeros(len(grams.hashes), np.int64)
+    for (texts,) in text_batches(batches):
+        words = Words.of(texts.cast(pa.large_string())).coded_like(items)
+        for length in _SEED_WEIGHTS:
+            numbers, owners, _ = grams.find(words, length)
+            counts += np.bincount(np.unique(numbers * len(texts) + owners) // len(texts), minlength=len(counts))
+    seen = np.flatnonzero(counts)
+    yield pa.record_batch([seen, counts[seen]], schema=_GRAM_COUNTS)
+
+
 def _surprisals(docs: DataFrame, items: Words) -> np.ndarray:
     """For each distinct word of the items, minus log2 of its smoothed share of all the corpus's words."""
     shared = docs.sparkSession.sparkContext.broadcast(items)

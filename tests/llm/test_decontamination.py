@@ -3,8 +3,9 @@
 import random
 
 import pyarrow as pa
+import pytest
 
-from guildhall.llm.decontamination import benchmark_leaks, find_leaks, without_leaks
+from guildhall.llm.decontamination import Sensitivity, benchmark_leaks, find_leaks, without_leaks
 from tests.llm.support import documents, prose, stored, table_rows
 from tests.support import values
 
@@ -50,6 +51,52 @@ def test_wording_that_all_items_share_is_no_leak(spark):
     assert values(find_leaks(docs, items), "doc_id", "item_id") == [(2, 9)]
 
 
+def numbered(stem, count):
+    return [f"{stem}x{place}" for place in range(count)]
+
+
+@pytest.mark.parametrize("questions", [10, 11, 40])
+def test_a_shared_reading_text_leaks_all_its_questions(spark, questions):
+    reading = prose(77, 59)
+    items = benchmark(spark, [(n, " ".join(reading + numbered(f"q{n}", 8))) for n in range(questions)])
+    docs = documents(spark, [(1, planted(1, reading)), (2, planted(2, reading[20:45])), (3, planted(3, [], 9000))])
+    expected = [(doc_id, n, score) for doc_id, score in [(1, 118), (2, 50)] for n in range(questions)]
+    assert values(find_leaks(docs, items), "doc_id", "item_id", "score") == expected
+    assert values(without_leaks(docs, items), "doc_id") == [(3,)]
+
+
+def test_one_text_under_many_ids_leaks_under_each(spark):
+    ids = [None, *range(11)]
+    items = benchmark(spark, [(item_id, " ".join(numbered("a", 90)) + "!" * n) for n, item_id in enumerate(ids)])
+    docs = documents(spark, [(1, planted(1, numbered("a", 90)[40:55], 9000))])
+    assert values(find_leaks(docs, items), "item_id", "score") == [(item_id, 30) for item_id in ids]
+
+
+def test_an_instruction_before_shared_readings_is_no_leak_in_any_block(spark):
+    instruction, readings = numbered("i", 16), [numbered("a", 59), numbered("b", 59)]
+    rows = [(n, " ".join(instruction + readings[n % 2] + numbered(f"q{n}", 8))) for n in range(22)]
+    docs = documents(spark, [(1, planted(1, instruction, 9000)), (2, planted(2, readings[0]))])
+    for block_bytes in (1 << 20, 3000):
+        found = find_leaks(docs, benchmark(spark, rows), block_bytes=block_bytes)
+        assert values(found, "doc_id", "item_id") == [(2, n) for n in range(0, 22, 2)]
+
+
+def test_template_text_seeds_a_copy_whose_other_words_are_scattered(spark):
+    template = numbered("t", 200)
+    items = benchmark(spark, [(n, " ".join(template + numbered(f"q{n}", 400))) for n in range(12)])
+    scattered = [word if place % 2 else "other" for place, word in enumerate(numbered("q5", 400))]
+    docs = documents(spark, [(1, planted(1, template + scattered, 9000))])
+    assert values(find_leaks(docs, items), "item_id", "score") == [(5, 600)]
+
+
+def test_more_hits_than_a_task_lists_at_once(spark):
+    reading = numbered("r", 150)
+    rows = [*((n, " ".join([*reading, f"q{n}"])) for n in range(60)), (60, "ha " * 500)]
+    docs = documents(spark, [*((n, " ".join(reading)) for n in range(64)), (64, "ha " * 20_000)])
+    found = values(find_leaks(docs, benchmark(spark, rows), Sensitivity(rare_bits=0)), "doc_id", "item_id", "score")
+    assert found == [*((doc_id, n, 300) for doc_id in range(64) for n in range(60)), (64, 60, 1000)]
+
+
 def test_a_stock_phrase_is_no_leak_of_a_short_item_unless_it_is_all_of_it(spark):
     items = benchmark(spark, [(0, " ".join(ITEMS[0][:14])), (1, " ".join(ITEMS[1][:7]))])
     docs = documents(spark, enumerate(map(" ".join, [ITEMS[0][:7], ITEMS[1][:7], prose(2, 9000)])))
