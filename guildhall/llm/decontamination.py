@@ -2,6 +2,7 @@
 
 Rare n-grams of the items are the seeds. Wherever a document has some close together, the passage is
 aligned with the item word by word, and the alignment's score decides. Case and punctuation are ignored.
+In scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
 
 An n-gram is rare if, by the corpus's own word counts, its words would seldom meet by chance. Counting the
 n-gram itself would hide the very items that have leaked most often.
@@ -30,7 +31,7 @@ from guildhall.llm.alignment import MATCH, Alignment, Band, Hits, candidate_band
 from guildhall.llm.arrays import InvertedIndex, bounds_of, hash_columns, ranges, run_of, run_starts, windows
 from guildhall.llm.corpus import boxed_by_content, read_table, texts_of, without
 from guildhall.llm.tasks import batch_of_rows, map_partitions, map_texts, text_batches
-from guildhall.llm.words import Words, fold, word_spans
+from guildhall.llm.words import Words, fold, spaced, spaced_word_spans
 from guildhall.operators.frames import union_all
 from guildhall.storage.scratch import materialize
 
@@ -115,8 +116,8 @@ class SeededItems:
             yield batch_of_rows(list(rows), _LEAKS)
 
     def _rows(self, doc_ids: pa.Array, folded: pa.Array) -> Iterator[tuple]:
-        for text, found in groupby(self._best_alignments(Words.of(folded)), key=lambda leak: leak[0]):
-            doc_id, spans = doc_ids[text].as_py(), word_spans(folded[text].as_py())
+        for text, found in groupby(self._best_alignments(Words.of(spaced(folded))), key=lambda leak: leak[0]):
+            doc_id, spans = doc_ids[text].as_py(), spaced_word_spans(folded[text].as_py())
             for _, item, best in found:
                 similarity = best.score / (MATCH * self._lengths[item])
                 start, end = spans[best.start, 0], spans[best.end - 1, 1]
@@ -199,7 +200,8 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     """Each distinct sequence of words in the benchmark as ``text``, with the ``ids`` of the items that have it."""
 
     def plain(item_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch([item_ids, [" ".join(text.split()) for text in fold(texts).to_pylist()]], schema=_ITEMS)
+        joined = [" ".join(text.split()) for text in spaced(fold(texts)).to_pylist()]
+        yield pa.record_batch([item_ids, joined], schema=_ITEMS)
 
     items = map_texts(benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text"), plain, _ITEMS)
     # The struct keeps null ids in the list.
@@ -285,6 +287,6 @@ def _count_words(items: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
     """How often a task saw each of the items' words, numbered from 1; all others count as word 0."""
     counts = np.zeros(len(items.value.vocabulary) + 1, np.int64)
     for _, texts in text_batches(batches):
-        counts += np.bincount(Words.of(fold(texts)).coded_like(items.value).codes + 1, minlength=len(counts))
+        counts += np.bincount(Words.of(spaced(fold(texts))).coded_like(items.value).codes + 1, minlength=len(counts))
     seen = np.flatnonzero(counts)
     yield pa.record_batch([seen, counts[seen]], schema=_WORD_COUNTS)

@@ -14,6 +14,10 @@ from guildhall.llm.arrays import bounds_of, bytes_of, scrambled
 SPACE = ord(" ")
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham".split()
+# A character of those scripts or a long-vowel sign of kana, with its marks.
+_UNSPACED = "[" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS) + r"ーｰ]\pM*"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -92,3 +96,15 @@ def word_spans(folded: str) -> np.ndarray:
     """The start and end of each word of a folded text, in code points."""
     inside = code_points(folded) != SPACE
     return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+
+
+def spaced(folded: pa.Array) -> pa.Array:
+    """Folded texts in which each character of a script that is written without spaces is a word."""
+    return pc.replace_substring_regex(folded, _UNSPACED, r" \0 ")
+
+
+def spaced_word_spans(folded: str) -> np.ndarray:
+    """The start and end in a folded text of each word that ``spaced`` makes of it."""
+    starts, ends = word_spans(spaced(pa.array([folded]))[0].as_py()).T
+    places, bounds = np.flatnonzero(code_points(folded) != SPACE), bounds_of(ends - starts)
+    return np.column_stack([places[bounds[:-1]], places[bounds[1:] - 1] + 1])

@@ -97,6 +97,17 @@ def test_more_hits_than_a_task_lists_at_once(spark):
     assert found == [*((doc_id, n, 300) for doc_id in range(64) for n in range(60)), (64, 60, 1000)]
 
 
+def test_items_in_scripts_without_spaces_are_found_verbatim_and_edited(spark):
+    # These questions and the edit are made up for the test.
+    items = ["佐恩岛上最高的塔是哪一座，它建于哪一年", "ゾーン島でいちばん高いタワーはどれですか", "หอคอยใดสูงที่สุดบนเกาะซอร์น"]
+    texts = [*(f"😀 前言{item}结束" for item in items), items[0].replace("高", "矮"), "今年岛上的天气很好"]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert values(found, "doc_id", "item_id", "similarity = 1", "start", "end") == [
+        *((n, n, True, 4, 4 + len(item)) for n, item in enumerate(items)),
+        (3, 0, False, 0, len(items[0])),
+    ]
+
+
 def test_a_stock_phrase_is_no_leak_of_a_short_item_unless_it_is_all_of_it(spark):
     items = benchmark(spark, [(0, " ".join(ITEMS[0][:14])), (1, " ".join(ITEMS[1][:7]))])
     docs = documents(spark, enumerate(map(" ".join, [ITEMS[0][:7], ITEMS[1][:7], prose(2, 9000)])))
