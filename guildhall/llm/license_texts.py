@@ -4,13 +4,23 @@ from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
+from guildhall.llm import license_terms
+
 
 class Template(NamedTuple):
-    """One wording of a license. A passage must match all ``key_words``, which set it apart from others."""
+    """One wording of a license. A passage must match all ``key_words``, which set it apart from others.
+
+    ``opening`` is a start of the text that grants the license even where the rest is left out.
+    """
 
     license: str
     text: str
     key_words: str = ""
+    opening: str = ""
+
+
+def _continued(identifier: str, opening: str, rest: str, key_words: str = "") -> Template:
+    return Template(identifier, f"{opening} {rest}", key_words, opening)
 
 
 # How one-line notices name each license: identifier, name, and the words that must not differ.
@@ -50,13 +60,30 @@ copies of the Software, and to permit persons to whom the Software is furnished
 following conditions: The above copyright notice and this permission notice shall be included in all copies
 or substantial portions of the Software."""
 
+_MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
 copies."""
 
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
 except in compliance with the License. You may obtain a copy of the License at"""
 
+_APACHE_REST = """http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License."""
+
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must retain the
 above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary
@@ -66,17 +93,42 @@ documentation and/or other materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
 of the MPL was not distributed with this file, You can obtain one at"""
 
+_MOZILLA_REST = """http://mozilla.org/MPL/2.0."""
+
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to
 copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
 compiled binary, for any purpose, commercial or non-commercial, and by any means."""
 
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the
+public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR
+ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+https://unlicense.org."""
+
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {kind} General Public License as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
+_GNU_REST = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} General Public
+License for more details. You should have received a copy of the GNU {kind} General Public License along with this
+program. If not, see https://www.gnu.org/licenses."""
+
 # The GNU licenses that share that header: identifier, kind and version.
 _GNU_FAMILY = [
     ("GPL-2.0", "", "2"),
@@ -88,15 +140,30 @@ _GNU_FAMILY = [
 
 _WORDINGS = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved"),
-    Template("MIT", _MIT, "sublicense"),
-    Template("ISC", _ISC, "fee"),
-    Template("Apache-2.0", _APACHE, "Apache 2"),
-    Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse"),
-    Template("MPL-2.0", _MOZILLA, "Mozilla 2"),
-    Template("Unlicense", _UNLICENSE, "unencumbered"),
+    _continued("MIT", _MIT, _MIT_REST, "sublicense"),
+    _continued("ISC", _ISC, _ISC_REST, "fee notice"),
+    _continued("Apache-2.0", _APACHE, _APACHE_REST, "Apache 2"),
+    _continued("BSD-2-Clause", _BSD_TWO_CLAUSES, _BSD_REST),
+    _continued("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", _BSD_REST, "endorse"),
+    _continued("MPL-2.0", _MOZILLA, _MOZILLA_REST, "Mozilla 2"),
+    _continued("Unlicense", _UNLICENSE, _UNLICENSE_REST, "unencumbered"),
+    Template("Apache-2.0", license_terms.APACHE_2, "Apache"),
+    Template("BSL-1.0", license_terms.BOOST_1, "transmit"),
+    Template("CC0-1.0", license_terms.CC0_1, "CC0"),
+    Template("EPL-2.0", license_terms.EPL_2, "Eclipse Secondary"),
+    Template("MPL-2.0", license_terms.MPL_2, "Mozilla Secondary"),
+    # The GNU licenses share most of their text and name each other, so rarer words tell them apart.
+    Template("GPL-2.0", license_terms.GPL_2, "GNU interactively"),
+    Template("GPL-3.0", license_terms.GPL_3, "GNU threatened"),
+    Template("LGPL-2.1", license_terms.LGPL_2_1, "GNU Lesser"),
+    Template("LGPL-3.0", license_terms.LGPL_3, "GNU Lesser"),
     *(
-        Template(f"{identifier}-or-later", _GNU.format(kind=kind, version=version), f"GNU {kind} {version} later")
+        _continued(
+            f"{identifier}-or-later",
+            _GNU.format(kind=kind, version=version),
+            _GNU_REST.format(kind=kind),
+            f"GNU {kind} {version} later",
+        )
         for identifier, kind, version in _GNU_FAMILY
     ),
     *(

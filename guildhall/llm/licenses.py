@@ -6,6 +6,7 @@ is aligned with it word by word, which tells how much of the template it covers
 The templates are a fixed list, so documents are scanned where they lie, without a shuffle.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
@@ -27,7 +28,7 @@ _WINDOW = 6
 # Two texts that share this many bytes of letters and digits in a row share a fingerprint.
 GUARANTEED_BYTES = _GRAM_BYTES + _WINDOW - 1
 
-# The share of a template's fingerprints that makes a passage a candidate.
+# The share of the fingerprints of a template's opening that makes a passage a candidate.
 _CANDIDATE_SHARE = 0.15
 _NARROWEST_MARGIN = 4
 
@@ -71,14 +72,17 @@ class LicenseScanner:
         self._words = Words.of(fold(pa.array([template.text for template in templates])))
         key_words = Words.of(fold(pa.array([template.key_words for template in templates])))
         self._key_words = key_words.coded_like(self._words)
+        openings = Words.of(fold(pa.array([template.opening or template.text for template in templates])))
+        self._opening_words = np.diff(openings.bounds)
 
         hashes, starts, word_starts = winnow(self._words)
         places = run_of(word_starts, starts)
         owners = run_of(self._words.bounds, places)
-        fingerprints = np.bincount(owners, minlength=len(templates))
+        places -= self._words.bounds[owners]
+        fingerprints = np.bincount(owners[places < self._opening_words[owners]], minlength=len(templates))
         if not fingerprints.all():
             raise ValueError(f"a template needs at least {GUARANTEED_BYTES} letters and digits")
-        self._index = InvertedIndex(hashes, owners, places - self._words.bounds[owners])
+        self._index = InvertedIndex(hashes, owners, places)
         self._needed = np.maximum(1, np.floor(_CANDIDATE_SHARE * fingerprints))
         self._margins = np.maximum(_NARROWEST_MARGIN, np.diff(self._words.bounds) // 4)
 
@@ -108,10 +112,12 @@ class LicenseScanner:
             pattern, key_words = self._words[band.pattern], set(self._key_words[band.pattern].tolist())
             if not key_words.issubset(text[max(band.low, 0) : band.high + len(pattern)].tolist()):
                 continue
-            needed = ceil(self._min_coverage * len(pattern))
-            min_score = MATCH * needed + MISMATCH * (len(pattern) - needed)
+            opening = int(self._opening_words[band.pattern])
+            needed = {words: ceil(self._min_coverage * words) for words in (opening, len(pattern))}
+            min_score = min(MATCH * least + MISMATCH * (words - least) for words, least in needed.items())
             for found in local_alignments(pattern, text, band, min_score):
-                if len(found.matched) >= needed and key_words.issubset(pattern[found.matched].tolist()):
+                covered = any(bisect_left(found.matched, words) >= least for words, least in needed.items())
+                if covered and key_words.issubset(pattern[found.matched].tolist()):
                     yield band.pattern, found
 
     def _without_overlaps(self, matches: Iterable[tuple[int, Alignment]]) -> list[tuple[int, Alignment]]:
@@ -134,6 +140,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     ``matched_words`` their number. Case, punctuation and line breaks are ignored. Where passages
     overlap, the best score wins, then the shorter template, then the one listed first.
 
+    A passage needs ``min_coverage`` of a template or of its opening. A license that lacks its
+    disclaimer is thus still found, with its coverage of the whole text.
+
     Documents without a notice, and null and empty texts, have no row. Texts are scanned to their
     end. Each input row is scanned by itself, also if its id is null or repeated.
     """

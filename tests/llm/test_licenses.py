@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from guildhall.llm import license_terms
 from guildhall.llm.license_texts import TEMPLATES, Template
 from guildhall.llm.licenses import GUARANTEED_BYTES, find_licenses, license_notices, winnow
 from guildhall.llm.words import Words
@@ -13,6 +14,11 @@ from tests.support import values
 
 LETTERS = st.text("abcde", max_size=40)
 MIT = next(template.text for template in TEMPLATES if template.license == "MIT")
+DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
 
 
 def fingerprints(*texts):
@@ -51,6 +57,21 @@ def test_edited_notices_report_their_coverage(spark):
     assert found == [(1, "MIT", 1), (2, "MIT", pytest.approx(1 - changed)), (3, "MIT", 1)]
 
 
+def test_coverage_and_spans_refer_to_the_whole_license(spark):
+    grant = MIT.partition(" THE SOFTWARE IS PROVIDED")[0]
+    expected = [
+        (f"{grant} {DISCLAIMER}", "MIT", 1),
+        (grant, "MIT", pytest.approx(87 / 163)),
+        (license_terms.CC0_1, "CC0-1.0", 1),
+        (license_terms.EPL_2, "EPL-2.0", 1),
+        (license_terms.BOOST_1, "BSL-1.0", 1),
+    ]
+    found = find_licenses(documents(spark, enumerate(text for text, *_ in expected)))
+    assert values(found, "doc_id", "license", "coverage", "start", "end") == [
+        (number, name, coverage, 0, len(text) - 1) for number, (text, name, coverage) in enumerate(expected)
+    ]
+
+
 def test_odd_rows_and_many_notices_in_a_very_long_text(spark):
     notice = "All rights reserved. "
     long = " ".join(prose(0, 600_000)) + " " + notice * 1500
