@@ -52,6 +52,26 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*labels))
 
 
+def median_of_sorted(numbers: Column) -> Column:
+    """The interpolated median of a sorted array without nulls; null if it is empty."""
+    lower, upper = (F.get(numbers, F.shiftright(F.size(numbers) - back, 1)) for back in (1, 0))
+    return (lower.cast("double") + upper) / 2
+
+
+def commonest_of_sorted(values: Column) -> Column:
+    """The commonest value of a sorted array without nulls, the first on a tie; null if it is empty."""
+
+    def step(best: Column, position: Column) -> Column:
+        is_longer_run = F.get(values, position) == F.get(values, position - best["length"])
+        return F.when(is_longer_run, run(position, best["length"] + 1)).otherwise(best)
+
+    def run(end: Column, length: Column) -> Column:
+        return F.struct(end.alias("end"), length.alias("length"))
+
+    longest = F.aggregate(F.sequence(F.lit(1), F.size(values) - 1), run(F.lit(0), F.lit(1)), step)
+    return F.get(values, F.when(F.size(values) > 2, longest["end"]).otherwise(0))
+
+
 def folded(text: str) -> Column:
     """Text as it is compared when matching people: lower case, without outer spaces."""
     return F.lower(F.trim(text))

@@ -1,5 +1,6 @@
 """Finding what changed in the warehouse since a report was last refreshed."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,15 @@ def changed_cells(star: Star, report: Report, since: datetime) -> DataFrame:
     """The built rows of just the cells with an order whose fact or dimension row is newer than a time.
 
     Each also has the number of such ``changed_orders``, the latest stamp of their dimension rows
-    (``dimension_stamp``), and the latest of all their stamps (``any_stamp``).
+    (``dimension_stamp``), and the latest of all their stamps (``any_stamp``). The star need hold
+    no more than ``around_changes`` gives.
     """
     limit, owner_stamp = stamp_literal(since), F.col(report.owner.stamp)
     stamp_without_owner = F.greatest("load_dttm", "partner_stamp")
+    # An older stamp of a fact decides nothing, and a null is cheaper to shuffle.
+    facts = star.facts.withColumn("load_dttm", F.when(F.col("load_dttm") > limit, F.col("load_dttm")))
     built = report.build(
-        around_changes(star, report, since),
+        replace(star, facts=facts),
         F.count_if(stamp_without_owner > limit).alias("changed_orders"),
         F.max(F.when(stamp_without_owner > limit, F.col("partner_stamp"))).alias("dimension_stamp"),
         F.max(stamp_without_owner).alias("any_stamp"),

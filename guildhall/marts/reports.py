@@ -2,21 +2,24 @@
 
 A report has one row per *cell*: an owner (a customer or a craftsman) and a month of order creation.
 
-Most cells have a few orders, which aggregating before the shuffle would not shrink, while a hot cell
+Most cells have a few orders, which aggregating before the shuffle would not shrink, while a hot owner
 may have billions. The two kinds are therefore computed apart, with the same measures: the orders of
-ordinary cells are gathered in one shuffle, and those of hot cells are combined where they are read.
+ordinary owners are gathered in one shuffle, and those of hot owners are combined where they are read.
+That shuffle is by owner, so the owner's attributes join the cells where they are, and the wide
+finished rows are never shuffled.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from guildhall.functions.columns import labels_where
+from guildhall.functions.columns import commonest_of_sorted, median_of_sorted
 from guildhall.functions.dates import UNDATED, completion_days, period_key
 from guildhall.functions.money import amount, mean_price, narrowed, net_of_fee, platform_fee
+from guildhall.operators.frames import union_all
 from guildhall.schemas import (
     AMOUNT,
     CRAFTSMAN,
@@ -94,6 +97,16 @@ class Report:
         """The columns that always have a value in the mart."""
         return [name for name in self.schema.names if name not in self.nullable]
 
+    def annotate(self, star: Star, notes: DataFrame) -> Star:
+        """A star from which ``build`` also gives each cell its row of ``notes``, as the struct ``note``.
+
+        The notes travel with the owner, one per month, which spares the built rows a join by cell.
+        """
+        note = F.struct(period_key().alias("cell_period"), *notes.drop(*self.cell).columns)
+        per_owner = notes.repartition(self.owner.id).groupBy(self.owner.id).agg(F.collect_list(note).alias("notes"))
+        owners = star.dimensions[self.owner].join(per_owner, self.owner.id, "left")
+        return replace(star, dimensions={**star.dimensions, self.owner: owners})
+
 
 def is_sound() -> Column:
     """Whether a built row may enter its mart."""
@@ -112,10 +125,10 @@ def customer_report(star: Star, *more_measures: Column) -> DataFrame:
     craftsman with most orders, the lowest id on a tie. ``load_dttm`` is the latest stamp of the
     dimension rows involved.
     """
-    ordinary, hot = star.split_hot([CUSTOMER.id, "report_period"])
-    totals = _gathered_totals(ordinary, CUSTOMER, _top_master_of_small_cell(), *more_measures)
+    ordinary, hot = star.split_hot([CUSTOMER.id])
+    totals = [_gathered_totals_with_master(ordinary, *more_measures)]
     if hot:
-        totals = totals.unionByName(_combined_totals_with_master(hot, *more_measures))
+        totals.append(_combined_totals_with_master(hot, *more_measures))
 
     faults = {name: F.isnull(name) for name in (*CUSTOMER.columns, "customer_money")}
     faults["top_product_category"] = F.col("typed_orders") == 0
@@ -124,10 +137,10 @@ def customer_report(star: Star, *more_measures: Column) -> DataFrame:
 
 def craftsman_report(star: Star, *more_measures: Column) -> DataFrame:
     """Per craftsman and month: earnings, order counts, median days and best-selling category."""
-    ordinary, hot = star.split_hot([CRAFTSMAN.id, "report_period"])
-    totals = _gathered_totals(ordinary, CRAFTSMAN, *more_measures)
+    ordinary, hot = star.split_hot([CRAFTSMAN.id])
+    totals = [_gathered_totals(ordinary, CRAFTSMAN, *more_measures)]
     if hot:
-        totals = totals.unionByName(_combined_totals(hot, CRAFTSMAN, *more_measures))
+        totals.append(_combined_totals(hot, CRAFTSMAN, *more_measures))
     return _describe(totals, star, CRAFTSMAN, faults={})
 
 
@@ -151,15 +164,6 @@ def _top_master(orders: Column) -> Column:
     return F.coalesce(F.min(standing)["craftsman_name"], F.lit("")).alias("top_master")
 
 
-def _top_master_of_small_cell() -> Column:
-    """``top_masters`` as a single aggregate, whose buffer holds a count per craftsman of the cell."""
-    # ``mode`` miscounts structs when it merges buffers, so id and name are packed into one text.
-    # With its sign bit flipped, an id's sixteen hex digits sort as the id does.
-    id_digits = F.lpad(F.hex(F.col("craftsman_id").bitwiseXOR(-(2**63))), 16, "0")
-    favourite = F.mode(F.concat_ws("", id_digits, "craftsman_name"), deterministic=True)
-    return F.substr(favourite, F.lit(16 + 1)).alias("top_master")
-
-
 def _cell(owner: Entity) -> list[str]:
     # Unlike ``report_period``, ``cell_period`` is never null, so cells can be joined on it.
     return [owner.id, "cell_period"]
@@ -169,36 +173,55 @@ def _cell_orders(star: Star, owner: Entity) -> DataFrame:
     """The orders with all that the measures read. The owner's dimension is not joined yet."""
     partner_stamps = [stamp for stamp in DIMENSION_STAMPS if stamp != owner.stamp]
     columns = ("product_price", "product_type", "craftsman_name", *partner_stamps)
-    return star.orders(*columns, unchecked=owner).withColumns(
-        {
-            "cell_period": period_key(),
-            "days": completion_days(),
-            "partner_stamp": F.greatest(*partner_stamps),
-        }
-    )
+    # Worked out before the joins, whose shuffles then carry neither the dates nor the status's text.
+    status_no = F.array_position(F.lit(list(STATUSES)), F.col("order_status"))
+    facts = star.facts.withColumns({"cell_period": period_key(), "status_no": status_no, "days": completion_days()})
+    orders = replace(star, facts=facts).orders(*columns, unchecked=owner)
+    return orders.withColumn("partner_stamp", F.greatest(*partner_stamps))
 
 
-def _measures() -> list[Column]:
-    status = F.col("order_status")
+def _sums() -> list[Column]:
+    has_status = {status: F.col("status_no") == number for number, status in enumerate(STATUSES, start=1)}
     return [
         F.count("*").alias("count_order"),
         F.sum("product_price").alias("sales"),
         F.count("product_price").alias("priced_orders"),
         F.count("product_type").alias("typed_orders"),
-        # These two keep a count per distinct duration or category, never the orders themselves.
-        F.median("days").cast("decimal(10, 1)").alias("median_time_order_completed"),
-        F.mode("product_type", deterministic=True).alias("top_product_category"),
-        *(F.count_if(status == value).alias(name) for name, value in _COUNTED_STATUSES.items()),
+        *(F.count_if(has_status[status]).alias(name) for name, status in _COUNTED_STATUSES.items()),
         # An order without a status counts neither as done nor as not done.
-        F.count_if(status != "done").alias("count_order_not_done"),
+        F.count_if(~has_status["done"]).alias("count_order_not_done"),
         F.max("partner_stamp").alias("partner_stamp"),
     ]
 
 
+def _measures() -> list[Column]:
+    return [
+        *_sums(),
+        # These two keep a count per distinct duration or category, never the orders themselves.
+        F.median("days").alias("median_days"),
+        F.mode("product_type", deterministic=True).alias("top_product_category"),
+    ]
+
+
 def _gathered_totals(star: Star, owner: Entity, *more_measures: Column) -> DataFrame:
-    """Cell totals from one shuffle of the orders themselves. No cell may be hot."""
-    orders = _cell_orders(star, owner).repartition(*_cell(owner))
-    return orders.groupBy(*_cell(owner)).agg(*_measures(), *more_measures)
+    """Cell totals from one shuffle of the orders themselves. No owner may be hot."""
+    # For the few orders of a cell, a sorted list costs far less than the buffers of ``median`` and ``mode``.
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("days", "product_type"))
+    orders = _cell_orders(star, owner).repartition(owner.id)
+    return (
+        orders.groupBy(*_cell(owner))
+        .agg(*_sums(), *lists, *more_measures)
+        .withColumn("median_days", median_of_sorted(F.col("days")))
+        .withColumn("top_product_category", commonest_of_sorted(F.col("product_type")))
+        .drop("days", "product_type")
+    )
+
+
+def _gathered_totals_with_master(star: Star, *more_measures: Column) -> DataFrame:
+    """``_gathered_totals`` and ``top_masters`` of customers, from the same shuffle."""
+    masters = F.sort_array(F.collect_list(F.struct("craftsman_id", "craftsman_name"))).alias("masters")
+    favourite = F.coalesce(commonest_of_sorted(F.col("masters"))["craftsman_name"], F.lit(""))
+    return _gathered_totals(star, CUSTOMER, masters, *more_measures).withColumn("top_master", favourite).drop("masters")
 
 
 def _combined_totals(star: Star, owner: Entity, *more_measures: Column) -> DataFrame:
@@ -221,13 +244,24 @@ def _combined_totals_with_master(star: Star, *more_measures: Column) -> DataFram
     )
 
 
-def _describe(totals: DataFrame, star: Star, owner: Entity, faults: Mapping[str, Column]) -> DataFrame:
-    """Add the owner's attributes, the money columns and ``null_columns`` to cell totals."""
-    owners = star.dimension(owner, [*owner.columns, owner.stamp])
+def _with_owners(totals: DataFrame, star: Star, owner: Entity) -> DataFrame:
+    """Add the owner's attributes and stamp to cell totals, and the ``note`` if the star is annotated."""
+    owners = star.dimensions[owner]
+    if "notes" not in owners.columns:
+        return totals.join(star.dimension(owner, [*owner.columns, owner.stamp]), owner.id)
+    owners = owners.select(owner.id, *owner.columns, F.col("load_dttm").alias(owner.stamp), "notes")
+    position = F.array_position("notes.cell_period", F.col("cell_period")).cast("int")
+    return totals.join(owners, owner.id).withColumn("note", F.get("notes", position - 1)).drop("notes")
+
+
+def _describe(totals: Sequence[DataFrame], star: Star, owner: Entity, faults: Mapping[str, Column]) -> DataFrame:
+    """Add the owner's attributes, the money columns and ``null_columns`` to the parts of the cell totals."""
     money, sales = f"{owner.name}_money", F.col("sales")
-    cells = totals.join(owners, owner.id).withColumns(
+    # Joined part by part, as their union would no longer count as partitioned by owner.
+    cells = union_all(_with_owners(part, star, owner) for part in totals).withColumns(
         {
             "report_period": F.nullif("cell_period", F.lit(UNDATED)),
+            "median_time_order_completed": F.col("median_days").cast("decimal(10, 1)"),
             money: net_of_fee(sales),
             "platform_money": platform_fee(sales),
             "avg_price_order": mean_price("sales", "priced_orders"),
@@ -235,8 +269,8 @@ def _describe(totals: DataFrame, star: Star, owner: Entity, faults: Mapping[str,
         }
     )
     faults = {"report_period": F.isnull("report_period"), **faults}
-    names = labels_where({name: faults[name] for name in sorted(faults)})
-    return cells.withColumn("null_columns", F.concat_ws(",", names))
+    names = (F.when(faults[name], name) for name in sorted(faults))
+    return cells.withColumn("null_columns", F.concat_ws(",", *names))
 
 
 CUSTOMER_REPORT = Report(

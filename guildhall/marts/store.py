@@ -4,22 +4,25 @@ from collections.abc import Collection
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guildhall.functions.dates import PLACEHOLDER_DATE, in_periods, midnight
+from guildhall.functions.dates import PLACEHOLDER_DATE, distinct_periods, in_periods, midnight
 from guildhall.functions.money import amount
 from guildhall.marts.reports import Report, is_sound
 from guildhall.operators.constraints import ConstraintError, first_null, require_valid
 from guildhall.operators.frames import from_values, union_all
 from guildhall.operators.joins import join
 from guildhall.operators.merge import set_aside
-from guildhall.operators.numbering import with_new_ids
+from guildhall.operators.numbering import with_ids_in_place, with_new_ids
+from guildhall.operators.prefilter import sift, sift_lookup
+from guildhall.operators.sizing import is_small
 from guildhall.schemas import AMOUNT, DATE, LONG, TEXT, layout
-from guildhall.storage.scratch import scratch_folder
+from guildhall.storage.scratch import materialize, scratch_folder
 from guildhall.storage.table import PARTITION_ABOVE_BYTES, Draft, Table
 from guildhall.storage.tracked import TrackedTable
+from guildhall.warehouse.star import Star
 
 LOAD_LOG = layout(id=LONG, load_dttm=DATE)
 
@@ -52,6 +55,7 @@ class ReportMart:
             month_column="report_period",
             partition_above=partition_above,
             split_by="section",
+            gather=False,
         )
         self.log = Table(spark, f"{folder}/{report.name}_load_log", LOAD_LOG)
 
@@ -115,22 +119,31 @@ class ReportMart:
         require_valid(_reported(self.cells.at(draft).read()), primary_key=["id"])
         return draft
 
+    def with_stored_ids(self, star: Star) -> Star:
+        """A star whose built rows know the ids that their cells have here, as ``draft_merge`` needs."""
+        periods = star.facts.agg(distinct_periods()).first()[0] if self.cells.partitioned else None
+        ids = self.cells.read(periods).select(*self.report.cell, "id")
+        return self.report.annotate(star, sift_lookup(ids, star.facts, self.report.cell))
+
     def draft_merge(
         self, fresh: DataFrame, periods: Collection[str], drop_stale: bool = False
     ) -> Draft:
-        """Write the mart with built rows, all in ``periods``, in place of their stored cells.
+        """Write the mart with rows built ``with_stored_ids``, all in ``periods``, in place of their stored cells.
 
         Rows keep their ids. With ``drop_stale``, the other cells of these periods are dropped.
-        ``fresh`` is read several times. Stored cells that it cannot replace are never shuffled.
+        ``fresh`` is read several times. Of a large mart, little but the keys of the cells is shuffled.
         """
-        scope, cell, fresh = self.cells.scope_of(periods), self.report.cell, self._content(fresh)
-        possible, untouched = set_aside(self.cells.read(scope), fresh, cell)
-        kept = join(possible, fresh.select(*cell), cell, "left_anti", nulls_match=True)
+        scope = self.cells.scope_of(periods)
+        stored = self.cells.read(scope)
         if drop_stale:
-            kept, untouched = (rows.where(~in_periods(periods)) for rows in (kept, untouched))
-
-        before = possible.select(*cell, "id", F.isnotnull("report_period").alias("recomputed"))
-        paired, is_new = join(fresh, before, cell, "left", nulls_match=True), is_sound() & F.isnull("id")
+            kept, untouched = stored.limit(0), stored.where(~in_periods(periods))
+        else:
+            possible, untouched = set_aside(stored, fresh, self.report.cell)
+            kept = self._not_replaced(possible, fresh)
+
+        recomputed = F.isnotnull("note") & F.isnotnull("report_period")
+        paired = self._content(fresh, F.col("note.id"), recomputed.alias("recomputed"))
+        is_new = is_sound() & F.isnull("id")
         parts = (
             kept.withColumn("action", F.lit("keep")),
             paired.where(~is_new).withColumn("action", F.lit("update")),
@@ -144,11 +157,24 @@ class ReportMart:
         possible, untouched = set_aside(self.cells.read(), ids, owner)
         self.cells.publish(self.cells.draft(possible.join(ids, owner, "left_anti"), None, untouched))
 
-    def _content(self, fresh: DataFrame) -> DataFrame:
-        return fresh.select(*self.report.schema.names[1:], "null_columns", "sales", F.lit(None).alias("load_no"))
+    def _not_replaced(self, possible: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The strangers that a prefilter let through. They are told by their keys, and only then fetched."""
+        cell = self.report.cell
+        if is_small(possible):
+            return join(possible, fresh.select(*cell), cell, "left_anti", nulls_match=True)
+        strangers = materialize(join(possible.select(*cell), fresh.select(*cell), cell, "left_anti", nulls_match=True))
+        fetched = join(sift(possible, strangers, cell), strangers, cell, "left_semi", nulls_match=True)
+        return fetched.hint("rebalance", "report_period")
+
+    def _content(self, fresh: DataFrame, *more: Column) -> DataFrame:
+        return fresh.select(*self.report.schema.names[1:], "null_columns", "sales", F.lit(None).alias("load_no"), *more)
 
     def _numbered(self, new: DataFrame) -> DataFrame:
-        return with_new_ids(new, "id", self.cells.last_id, self.report.cell).withColumn("action", F.lit("insert"))
+        if is_small(new):
+            numbered = with_new_ids(new, "id", self.cells.last_id, self.report.cell)
+        else:
+            numbered = with_ids_in_place(new, "id", self.cells.last_id)
+        return numbered.withColumn("action", F.lit("insert"))
 
     def _draft(
         self, cells: DataFrame, scope: Collection[str] | None = None, untouched: DataFrame | None = None

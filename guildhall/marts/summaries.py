@@ -1,5 +1,6 @@
 """Stored sales summaries of the whole marketplace. Each refresh replaces a summary whole."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from guildhall.functions.dates import completion_days, order_month, period_of
 from guildhall.functions.money import platform_fee, share, total
-from guildhall.schemas import CUSTOMER
+from guildhall.operators.frames import union_all
+from guildhall.operators.joins import Lookup
+from guildhall.schemas import CRAFTSMAN, CUSTOMER, PRODUCT
 from guildhall.session import concurrently
 from guildhall.storage.table import publish
 from guildhall.warehouse.star import Star
@@ -18,48 +21,77 @@ BY_CATEGORY = "sales_by_category"
 
 def monthly_sales(star: Star) -> DataFrame:
     """Per month: orders, distinct customers and craftsmen, sales, fee and mean days to complete."""
+    return _monthly_sales(_between_known_people(star))
+
+
+def category_sales(star: Star) -> DataFrame:
+    """Orders, customers and sales per month and category, per month, and in total."""
+    return _category_sales(_between_known_people(star))
+
+
+def both_summaries(star: Star) -> tuple[DataFrame, DataFrame]:
+    """``monthly_sales`` and ``category_sales``, for which the links to people are checked once."""
+    known = _between_known_people(star)
+    return _monthly_sales(known), _category_sales(known)
+
+
+def _between_known_people(star: Star) -> Star:
+    """The dated facts whose customer and craftsman exist, with their ``month``."""
+    known = star.dated().linked_to(CUSTOMER, CRAFTSMAN)
+    return replace(known, facts=known.facts.withColumn("month", order_month()))
+
+
+def _monthly_sales(star: Star) -> DataFrame:
+    # Each figure is reduced by its own key. A key for all of them would be nearly as fine as the orders.
+    orders = star.linked_to(PRODUCT).facts
     status, days = F.col("order_status"), completion_days()
-    pairs = star.dated().totals_per(
-        CUSTOMER,
+    counts = orders.groupBy("month").agg(
         F.count("*").alias("count_order"),
         F.count_if(status == "done").alias("count_order_done"),
         F.count_if(status != "done").alias("count_order_not_done"),
-        total().alias("sales"),
-        F.sum(days).alias("days"),
-        F.count(days).alias("completed"),
-        by=[order_month().alias("month"), "craftsman_id"],
-        columns=["product_price"],
+        F.try_divide(F.sum(days), F.count(days)).alias("avg_days_to_complete"),
     )
-    months = pairs.groupBy("month").agg(
-        *(F.sum(name).alias(name) for name in ("count_order", "count_order_done", "count_order_not_done")),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("craftsman_id").alias("craftsmen"),
+    customers = orders.groupBy("month").agg(F.count_distinct(CUSTOMER.id).alias("customers"))
+    craftsmen = orders.groupBy("month").agg(F.count_distinct(CRAFTSMAN.id).alias("craftsmen"))
+    sales = _with_products(star, "product_price").groupBy("month").agg(total().alias("sales"))
+
+    counted = ("count_order", "count_order_done", "count_order_not_done", "customers", "craftsmen")
+    months = union_all([counts, customers, craftsmen, sales], fill_missing=True).groupBy("month").agg(
+        *(F.max(name).alias(name) for name in counted),
         total("sales").alias("sales"),
         platform_fee(total("sales")).alias("platform_money"),
-        F.try_divide(F.sum("days"), F.sum("completed")).alias("avg_days_to_complete"),
+        F.max("avg_days_to_complete").alias("avg_days_to_complete"),
     )
     return months.select(period_of("month").alias("report_period"), "*").drop("month")
 
 
-def category_sales(star: Star) -> DataFrame:
-    """Orders, customers and sales per month and category, per month, and in total."""
-    purchases = star.dated().totals_per(
-        CUSTOMER,
-        F.count("*").alias("orders"),
-        total().alias("sales"),
-        by=[order_month().alias("month"), "product_type"],
-        columns=["product_type", "product_price"],
+def _with_products(star: Star, *columns: str) -> DataFrame:
+    return star.facts_with(Lookup(star.dimension(PRODUCT, columns), [PRODUCT.id]))
+
+
+def _category_sales(star: Star) -> DataFrame:
+    orders = _with_products(star, "product_type", "product_price")
+    kinds = ["month", "product_type"]
+    amounts = orders.groupBy(*kinds).agg(F.count(CUSTOMER.id).alias("orders"), total().alias("sales"))
+    # A customer has one row per month and category here. One of them stands for the customer in each subtotal.
+    purchases = orders.select(CUSTOMER.id, *kinds).distinct()
+    month_before = F.lag("month").over(Window.partitionBy(CUSTOMER.id).orderBy("month"))
+    buyers = purchases.withColumn("before", month_before).groupBy(*kinds).agg(
+        F.count("*").alias("of_type"),
+        F.count_if(~F.equal_null("before", "month")).alias("of_month"),
+        F.count_if(F.isnull("before")).alias("of_total"),
     )
     # A rollup of no rows has no total. One row that counts for nothing makes sure of it.
-    nothing = purchases.sparkSession.range(1, numPartitions=1).drop("id")
-    level = F.when(F.grouping_id() == 0, "type").when(F.grouping_id() == 1, "month").otherwise("total")
+    nothing = orders.sparkSession.range(1, numPartitions=1).drop("id")
+    is_type, is_month = F.grouping_id() == 0, F.grouping_id() == 1
+    customers = F.when(is_type, F.sum("of_type")).when(is_month, F.sum("of_month")).otherwise(F.sum("of_total"))
     levels = (
-        purchases.unionByName(nothing, allowMissingColumns=True)
-        .rollup("month", "product_type")
+        union_all([amounts, buyers, nothing], fill_missing=True)
+        .rollup(*kinds)
         .agg(
-            level.alias("level"),
+            F.when(is_type, "type").when(is_month, "month").otherwise("total").alias("level"),
             F.zeroifnull(F.sum("orders")).alias("count_order"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.zeroifnull(customers).alias("customers"),
             total("sales").alias("sales"),
         )
         .where((F.col("count_order") > 0) | (F.col("level") == "total"))
@@ -78,7 +110,7 @@ def category_sales(star: Star) -> DataFrame:
 
 def refresh_summaries(star: Star, folder: str) -> None:
     """Replace both summaries in a folder, from one state of the warehouse."""
-    summaries = {BY_MONTH: monthly_sales(star), BY_CATEGORY: category_sales(star)}
+    summaries = dict(zip((BY_MONTH, BY_CATEGORY), both_summaries(star), strict=True))
     concurrently(star.facts.sparkSession, (partial(publish, rows, name, folder) for name, rows in summaries.items()))
 
 

@@ -12,6 +12,8 @@ from guildhall.operators.sizing import shuffle_partitions
 from guildhall.storage.scratch import materialize_measured
 
 _LANES_PER_PARTITION = 8
+# The bits of ``monotonically_increasing_id`` that count the rows of a task.
+_ROW_BITS = (1 << 33) - 1
 
 
 def with_new_ids(
@@ -30,6 +32,17 @@ def with_new_ids(
     return rows.withColumn(id_column, last_id + 1 + lane + lanes * turn)
 
 
+def with_ids_in_place(rows: DataFrame, id_column: str, last_id: int) -> DataFrame:
+    """Like ``with_new_ids``, but each task is a lane, so that no row is shuffled.
+
+    A retried task may hand out its ids in another order. The result must therefore be written
+    once, with no shuffle in between, so that a retry replaces all of the task's rows.
+    """
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    return rows.coalesce(lanes).withColumn(id_column, lanes * turn + F.spark_partition_id() + last_id + 1)
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, int | Decimal]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from guildhall.defaults import REFRESH_DATES, RUN_DATE, WATERMARK
 from guildhall.functions.dates import distinct_periods, midnight, period_range, stamp_literal
-from guildhall.marts.delta import changed_cells
+from guildhall.marts.delta import around_changes, changed_cells
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT, KEY_FIGURES, REPORTS, Report, for_readers
 from guildhall.marts.store import ReportMart
 from guildhall.operators.frames import from_values
@@ -99,7 +99,7 @@ def update_mart(
     _drop_retired_owners(mart, star, since)
 
     fresh, delta = materialize_measured(
-        changed_cells(star, report, since),
+        changed_cells(mart.with_stored_ids(around_changes(star, report, since)), report, since),
         periods=distinct_periods(),
         dated_cells=F.count("report_period"),
         orders=F.sum("changed_orders"),
@@ -158,7 +158,7 @@ def restate_report(mart: ReportMart, star: Star, first: str, last: str) -> None:
     # Facts that aren't stored by month can still skip row groups by their dates.
     start, end = (F.lit(f"{period}-01").cast("date") for period in (periods[0], periods[-1]))
     in_range = star.where(F.col("order_created_date").between(start, F.last_day(end)))
-    fresh = materialize(mart.report.build(in_range.months(periods)))
+    fresh = materialize(mart.report.build(mart.with_stored_ids(in_range.months(periods))))
     mart.cells.publish(mart.draft_merge(fresh, periods, drop_stale=True))
 
 

@@ -14,6 +14,9 @@ from guildhall.functions.columns import named
 from guildhall.operators.sizing import is_small
 from guildhall.storage.files import OwnFolder
 
+# Spark's default, Snappy, leaves ids and text much larger.
+COMPRESSION = "zstd"
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -88,7 +91,7 @@ def materialize_measured(
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
-    measured = write_measured(rows, lambda observed: observed.write.parquet(path), measures)
+    measured = write_measured(rows, lambda observed: observed.write.parquet(path, compression=COMPRESSION), measures)
     return spark.read.schema(rows.schema).parquet(path), measured
 
 

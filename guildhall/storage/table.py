@@ -19,10 +19,10 @@ from pyspark.sql.types import StructField, StructType
 
 from guildhall.functions.dates import UNDATED, distinct_periods, in_periods, period_of
 from guildhall.operators.frames import conform, no_rows, union_all
-from guildhall.operators.sizing import input_bytes
+from guildhall.operators.sizing import input_bytes, is_small
 from guildhall.schemas import TEXT
 from guildhall.storage.files import Folder, OwnFolder
-from guildhall.storage.scratch import scratch_folder, write_measured
+from guildhall.storage.scratch import COMPRESSION, scratch_folder, write_measured
 from guildhall.storage.versions import Version, latest_version, read_version, write_version
 
 logger = logging.getLogger(__name__)
@@ -60,6 +60,8 @@ class Table:
             ``partition_above`` bytes is stored by month, so that a change can spare most months.
         split_by: A column whose values are kept in separate subfolders.
         bucket_by: For a table without months, key columns whose hash buckets take the months' place.
+        gather: Shuffle new rows by month or bucket, for the fewest files. Without it each task writes
+            a file per month, which suits rows that are too wide to be worth a shuffle.
     """
 
     def __init__(
@@ -71,6 +73,7 @@ class Table:
         partition_above: int = PARTITION_ABOVE_BYTES,
         split_by: str | None = None,
         bucket_by: Sequence[str] = (),
+        gather: bool = True,
     ):
         self.spark = spark
         self.schema = schema
@@ -79,6 +82,7 @@ class Table:
         self._partition_above = partition_above
         self._split_by = split_by
         self._bucket_by = list(bucket_by)
+        self._gather = gather
         self._part = _BUCKET if bucket_by else _PERIOD
         self._own_writes: list[OwnFolder] = []
         self._move_to(latest_version(self._folder))
@@ -247,14 +251,15 @@ class Table:
         schema = self.schema
         subfolders = [self._split_by] if self._split_by else []
         if partitioned:
+            rows = self._with_part(rows)
             # Rebalancing gathers small months into few files and splits large ones over many tasks.
-            rows = self._with_part(rows).hint("rebalance", self._part)
+            rows = rows.hint("rebalance", self._part) if self._gather or is_small(rows) else rows
             schema, subfolders = self._schema_with_part(), [self._part, *subfolders]
         if untouched is not None:
             rows = rows.unionByName(self._with_part(untouched), allowMissingColumns=True)
 
         def write(observed: DataFrame) -> None:
-            conform(observed, schema).write.parquet(target.uri, partitionBy=subfolders)
+            conform(observed, schema).write.parquet(target.uri, partitionBy=subfolders, compression=COMPRESSION)
 
         totals, name = write_measured(rows, write, measures), target.uri.rpartition("/")[2]
         return self._parts_of(name) if partitioned else [name], totals
@@ -264,7 +269,8 @@ class Table:
         if self.partitioned:
             counts = Counter(map(_part_in, self._head.folders))
             if scattered := [part for part, count in counts.items() if count > _MAX_FOLDERS]:
-                self.publish(self.draft(self.read(scattered), scattered))
+                rows = self._with_part(self.read(scattered))
+                self.publish(self.draft(rows if self._gather else rows.hint("rebalance", self._part), scattered))
         elif len(self.folders) > _MAX_FOLDERS or self._is_large(self.read()):
             self.replace(self.read().hint("rebalance"))
 

@@ -33,7 +33,8 @@ def start_report(arrivals: Arrivals, mart: ReportMart, dimensions_dir: str) -> S
         arrived = batch.withColumn("report_period", order_period())
         months = Star.of(received.scan(), read_dimensions(spark, dimensions_dir)).months(periods)
         earlier = sift(months.facts, arrived, report.cell)
-        fresh = materialize(report.build(months.focused_on(_latest_versions(earlier.unionByName(arrived)))))
+        touched = months.focused_on(_latest_versions(earlier.unionByName(arrived)))
+        fresh = materialize(report.build(mart.with_stored_ids(touched)))
         steps = (partial(mart.draft_merge, fresh, periods), partial(received.append, batch))
         draft, _ = concurrently(spark, steps)
         mart.cells.publish(draft)

@@ -26,8 +26,9 @@ from guildhall.storage.table import Table, publish
 
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 
-# Products come last, because their descriptions make the widest rows.
-_JOIN_ORDER = (CUSTOMER, CRAFTSMAN, PRODUCT)
+# A join leaves the orders of a product together. Going on to its craftsman keeps most of them so,
+# and the product's columns then compress to little. Going on to the customer would scatter them.
+_JOIN_CYCLE = (PRODUCT, CRAFTSMAN, CUSTOMER)
 
 _JOINED_AND_GROUPED_BY = (
     *([dimension.id] for dimension in DIMENSIONS),
@@ -151,9 +152,29 @@ class Star:
 
         The dimension ``unchecked`` is not joined; the caller does that after aggregating.
         """
-        joined = (dimension for dimension in _JOIN_ORDER if dimension is not unchecked)
+        start = _JOIN_CYCLE.index(unchecked) if unchecked else 0
+        joined = (d for d in _JOIN_CYCLE[start:] + _JOIN_CYCLE[:start] if d is not unchecked)
         return self.facts_with(*(Lookup(self.dimension(d, columns), [d.id]) for d in joined))
 
+    def linked_to(self, *dimensions: Entity) -> Self:
+        """The facts as inner joins to some dimensions would leave them, without any of their columns.
+
+        Only distinct ids are shuffled, to find those that a large dimension doesn't hold exactly
+        once. They are few in a healthy warehouse, and Spark then broadcasts them to the facts.
+        """
+        linked = self
+        for dimension in dimensions:
+            members, key = self.dimension(dimension), [dimension.id]
+            if not is_shuffled(self.facts, members):
+                linked = replace(linked, facts=linked.facts.join(members, key))
+                continue
+            ids = self.facts.select(*key, F.lit(0).alias("_rows")).union(members.select(*key, F.lit(1)))
+            irregular = materialize(ids.groupBy(*key).agg(F.sum("_rows").alias("_rows")).where("_rows != 1"))
+            marked = linked.where(F.isnotnull(dimension.id)).facts_with(Lookup(irregular, key, "left"))
+            matches = F.explode(F.array_repeat(F.lit(0), F.coalesce("_rows", F.lit(1)).cast("int")))
+            linked = replace(linked, facts=marked.withColumn("_match", matches).drop("_rows", "_match"))
+        return linked
+
     def totals_per(
         self,
         owner: Entity,
