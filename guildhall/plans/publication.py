@@ -15,14 +15,14 @@ from pyspark.sql.types import IntegerType
 from guildhall.defaults import RUN_DATE, WATERMARK
 from guildhall.marts.reports import REPORTS
 from guildhall.marts.store import ReportMart
-from guildhall.marts.summaries import category_sales, monthly_sales
+from guildhall.marts.summaries import both_summaries
 from guildhall.operators.constraints import require_schema
 from guildhall.operators.frames import conform, from_values, union_all
 from guildhall.plans.refresh import rebuild_report
 from guildhall.schemas import ENTITIES, FACT, LONG, TEXT, layout
 from guildhall.session import concurrently
 from guildhall.storage.files import Folder, OwnFolder
-from guildhall.storage.scratch import scratch_scope, shared_folder
+from guildhall.storage.scratch import COMPRESSION, scratch_scope, shared_folder
 from guildhall.warehouse.star import Star, merged_ids_name
 
 BY_MONTH = "sales_summary_by_month"
@@ -46,7 +46,7 @@ class Publisher:
     def publish_reports(self, marts: Sequence[ReportMart]) -> None:
         """Publish some marts as they are, and both sales summaries of the published warehouse."""
         star = Star.from_catalog(self._spark, self._schema)
-        summaries = {BY_MONTH: monthly_sales(star), BY_CATEGORY: category_sales(star)}
+        summaries = dict(zip((BY_MONTH, BY_CATEGORY), both_summaries(star), strict=True))
         self._publish({mart.report.catalog_name: mart.rows() for mart in marts} | summaries)
 
     def _publish(self, tables: Mapping[str, DataFrame]) -> None:
@@ -57,7 +57,7 @@ class Publisher:
             if catalog.tableExists(f"{self._schema}.{name}"):
                 require_schema(tables[name], self._spark.table(f"{self._schema}.{name}").schema, name)
             location = OwnFolder(self._spark, f"{self._folder}/{name}", "publication").uri
-            tables[name].write.parquet(location)
+            tables[name].write.parquet(location, compression=COMPRESSION)
             return location
 
         locations = concurrently(self._spark, (partial(write, name) for name in tables))

@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 from hashlib import sha256
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from guildhall.functions.columns import commonest_of_sorted, median_of_sorted
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
+from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import rebuild_report, refresh_report
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.warehouse.star import Star
@@ -74,3 +77,9 @@ def test_checking_links_drops_and_repeats_facts_as_a_join_does(cluster_like, tmp
     facts = [fact(number, customer_id=link) for number, link in enumerate([None, 1, 2, 3])]
     star = Star.read(cluster_like, write_tables(tmp_path, f_order=facts, d_customer=map(customer, [1, 2, 2])))
     assert values(star.linked_to(CUSTOMER).facts, FACT.id) == [(1,), (2,), (2,)]
+
+
+def test_published_copies_are_compressed_like_the_stored_tables(spark, stored, tmp_path):
+    Publisher(spark, "compact", str(tmp_path)).publish_warehouse(Star.read(spark, stored))
+    files = (pq.read_metadata(urlparse(name).path) for name in spark.table("compact.f_order").inputFiles())
+    assert {metadata.row_group(0).column(0).compression for metadata in files} == {"ZSTD"}
