@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
+from guildhall.operators.repeats import distinct_rows
 from guildhall.operators.sizing import is_small
 from guildhall.operators.skew import HotKeys
 from guildhall.schemas import STAGED_ORDER
@@ -63,7 +64,7 @@ def delivered_orders(delivery: Delivery, columns: Sequence[str] | None = None) -
 
 def staged_orders(delivery: Delivery) -> DataFrame:
     """The orders of all sources in the common 19 columns, each distinct row once."""
-    return delivered_orders(delivery).distinct()
+    return distinct_rows(delivered_orders(delivery))
 
 
 def unify_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,9 +15,11 @@ from guildhall.operators.numbering import with_ids_in_place
 from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import rebuild_report, refresh_report
 from guildhall.schemas import CUSTOMER, FACT
+from guildhall.sources.delivery import SRC1, Delivery
+from guildhall.sources.staging import staged_orders
 from guildhall.warehouse.star import Star
 from tests.shuffles import shuffled_by
-from tests.support import craftsman, customer, fact, product, values, write_tables
+from tests.support import craftsman, customer, fact, order, product, values, write_tables
 
 BUILT, LATER = date(2024, 12, 1), datetime(2025, 1, 6, 3)
 MEMBERS, FACTS, TEXT_BYTES = 250, 3000, 1024
@@ -83,3 +85,18 @@ def test_published_copies_are_compressed_like_the_stored_tables(spark, stored, t
     Publisher(spark, "compact", str(tmp_path)).publish_warehouse(Star.read(spark, stored))
     files = (pq.read_metadata(urlparse(name).path) for name in spark.table("compact.f_order").inputFiles())
     assert {metadata.row_group(0).column(0).compression for metadata in files} == {"ZSTD"}
+
+
+@pytest.fixture(scope="module")
+def delivered(tmp_path_factory):
+    """Wide orders, ten of them delivered twice, and one also in a second version."""
+    orders = [order(n, product_description=noise(n)) for n in range(FACTS)]
+    repeats = [*orders[:10], orders[0] | {"order_status": None}]
+    return write_tables(tmp_path_factory.mktemp("delivered"), src1_orders_wide=orders + repeats)
+
+
+def test_staging_shuffles_only_the_orders_that_repeat(cluster_like, delivered):
+    delivery = Delivery.from_folder(cluster_like, delivered).only(SRC1)
+    rows, moved = measured(cluster_like, lambda: staged_orders(delivery))
+    assert len(rows) == len(set(rows)) == FACTS + 1
+    assert moved.size < FACTS * TEXT_BYTES / 10
