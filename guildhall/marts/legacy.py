@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guildhall.defaults import REFRESH_DATES, WATERMARK
+from guildhall.functions.columns import none_null
 from guildhall.functions.dates import PLACEHOLDER_DATE, date_literal, midnight, stamp_literal
 from guildhall.functions.money import mean_price, net_of_fee, platform_fee
 from guildhall.marts.reports import CUSTOMER_REPORT, STATUS_COUNTS, customer_report, for_readers, top_masters
@@ -27,24 +28,37 @@ from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.schemas import AMOUNT, FACT
 from guildhall.storage.scratch import materialize, materialize_measured, reusable
-from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_dimension_stamp, latest_stamp
+from guildhall.warehouse.star import DIMENSION_STAMPS, Star, latest_dimension_stamp
 
 _CELL = CUSTOMER_REPORT.cell
 
 
-def legacy_cells(star: Star, watermark: date, stored: DataFrame | None = None) -> DataFrame:
-    """Every cell of the customers with a changed order, as one legacy run sees it.
+def legacy_orders(star: Star) -> DataFrame:
+    """The dated orders with all that legacy runs read of their dimensions."""
+    return star.dated().orders("product_type", "product_price", *DIMENSION_STAMPS).select(
+        *star.facts.columns,
+        "product_type",
+        "product_price",
+        latest_dimension_stamp().alias("dimension_stamp"),
+        none_null(["load_dttm", *DIMENSION_STAMPS]).alias("is_stamped"),
+    )
+
+
+def legacy_cells(orders: DataFrame, watermark: date, stored: DataFrame | None = None) -> DataFrame:
+    """Every cell of the customers with a changed order, as one legacy run sees it in ``legacy_orders``.
 
     ``stored`` lists the mart's cells with their number of ``mart_rows``. Without it, a cell is taken to
     have one row if it had orders at the watermark. ``factor`` and ``categories`` are the customer's.
     """
     # A customer has one row per month and category here, which makes windows per customer safe.
-    counts = _counts_per_category(star, watermark)
+    counts = _counts_per_category(orders, watermark)
     if stored is None:
         existed = F.bool_or("existed").over(Window.partitionBy(*_CELL))
         counts = counts.repartition("customer_id").withColumn("mart_rows", existed.cast("bigint"))
     else:
-        counts = counts.join(stored, _CELL, "left").fillna({"mart_rows": 0}).repartition("customer_id")
+        together = counts.unionByName(stored, allowMissingColumns=True).repartition("customer_id")
+        listed = F.zeroifnull(F.max("mart_rows").over(Window.partitionBy(*_CELL)))
+        counts = together.withColumn("mart_rows", listed).where(F.isnotnull("orders"))
 
     customer = Window.partitionBy("customer_id")
     category = Window.partitionBy("customer_id", "product_type")
@@ -69,7 +83,7 @@ def legacy_cells(star: Star, watermark: date, stored: DataFrame | None = None) -
     )
 
 
-def legacy_writes(star: Star, run_dates: Sequence[date]) -> DataFrame:
+def legacy_writes(orders: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """What successive legacy runs write to an empty mart, as one row per run and written cell.
 
     ``categories`` has an entry for each mart row of the cell. ``read_since`` is set for an insert,
@@ -82,8 +96,9 @@ def legacy_writes(star: Star, run_dates: Sequence[date]) -> DataFrame:
 
     runs, stored, watermark = [], None, PLACEHOLDER_DATE
     for run_date in run_dates:
+        visible = orders.where(F.col("is_stamped") & (_latest_stamp() < stamp_literal(midnight(run_date))))
         written, logged = materialize_measured(
-            legacy_cells(star.before(run_date), watermark, stored).where(is_written),
+            legacy_cells(visible, watermark, stored).where(is_written),
             day=F.max("changed_stamp").cast("date"),
         )
         runs.append(
@@ -107,19 +122,17 @@ def legacy_mart(star: Star, run_dates: Sequence[date]) -> DataFrame:
     if not run_dates or list(run_dates) != sorted(set(run_dates)):
         raise ValueError("the run dates must rise, and there must be at least one")
     write = F.struct("written_on", "read_since", "factor", "categories", "true_count_order")
-    latest = legacy_writes(star, run_dates).groupBy(*_CELL).agg(F.max(write).alias("write"))
+    # The star is joined once. Which of its orders a run sees follows from their stamps.
+    orders = reusable(legacy_orders(star))
+    latest = legacy_writes(orders, run_dates).groupBy(*_CELL).agg(F.max(write).alias("write"))
     last_writes = materialize(latest.select(*_CELL, "write.*"))
 
-    orders = look_up(
-        star.orders(*DIMENSION_STAMPS),
-        Lookup(last_writes.select(*_CELL, "written_on", "read_since"), _CELL),
-        spread=[FACT.id],
-        hot_keys=star.hot_keys,
-    )
-    was_visible = latest_stamp() < F.col("written_on").cast("timestamp_ntz")
-    was_read = was_visible & (F.isnull("read_since") | (latest_stamp() > F.col("read_since")))
-    read_facts = reusable(orders.where(was_read).select(*star.facts.columns))
-    true_figures = customer_report(replace(star, facts=read_facts)).drop("top_product_category")
+    timing = Lookup(last_writes.select(*_CELL, "written_on", "read_since"), _CELL)
+    timed = look_up(orders, timing, spread=[FACT.id], hot_keys=star.hot_keys)
+    was_visible = _latest_stamp() < F.col("written_on").cast("timestamp_ntz")
+    was_read = was_visible & (F.isnull("read_since") | (_latest_stamp() > F.col("read_since")))
+    read = replace(star, facts=reusable(timed.where(was_read).select(*star.facts.columns)))
+    true_figures = customer_report(CUSTOMER_REPORT.annotate(read, last_writes)).drop("top_product_category")
 
     inflated = {
         "customer_money": net_of_fee(_inflated_sales(), precision=30),
@@ -127,7 +140,7 @@ def legacy_mart(star: Star, run_dates: Sequence[date]) -> DataFrame:
         **{name: F.col(name) * F.col("factor") for name in ("count_order", *STATUS_COUNTS)},
     }
     return (
-        true_figures.join(last_writes, _CELL)
+        true_figures.drop("cell_period").select("*", "note.*")
         .withColumns(inflated)
         .select("*", F.posexplode("categories").alias("position", "top_product_category"))
         .withColumn("copy_no", F.col("position") + 1)
@@ -139,17 +152,20 @@ def _inflated_sales() -> Column:
     return (F.col("sales") * F.col("factor")).cast("decimal(32, 2)")
 
 
-def _counts_per_category(star: Star, watermark: date) -> DataFrame:
+def _latest_stamp() -> Column:
+    return F.greatest("load_dttm", "dimension_stamp")
+
+
+def _counts_per_category(orders: DataFrame, watermark: date) -> DataFrame:
     since = stamp_literal(midnight(watermark))
-    changed = latest_stamp() > since
-    orders = star.dated().orders("product_type", "product_price", *DIMENSION_STAMPS)
+    changed = _latest_stamp() > since
     return orders.groupBy(*_CELL, "product_type").agg(
         F.count("*").alias("orders"),
         F.count_if(changed).alias("changed"),
         F.sum("product_price").alias("sales"),
         F.count("product_price").alias("priced_orders"),
         (F.min("load_dttm") <= since).alias("existed"),
-        F.max(F.when(changed, latest_dimension_stamp())).alias("changed_stamp"),
+        F.max(F.when(changed, F.col("dimension_stamp"))).alias("changed_stamp"),
     )
 
 
@@ -177,7 +193,7 @@ def legacy_report_insert_rows(
     # All facts of a new cell were loaded after the watermark, so older ones need not be read again.
     recent = star.where(F.col("load_dttm") > stamp_literal(midnight(watermark)))
     masters = top_masters(recent).withColumnRenamed("cell_period", "report_period")
-    new_cells = legacy_cells(star, watermark).where(F.col("mart_rows") == 0)
+    new_cells = legacy_cells(legacy_orders(star), watermark).where(F.col("mart_rows") == 0)
     rows = new_cells.join(masters, _CELL).select(
         *_CELL,
         F.explode("categories").alias("top_product_category"),
@@ -196,7 +212,7 @@ def legacy_report_update_rows(
 
     ``count_order`` and ``customer_money`` are ``factor`` times too high. The mean price is right.
     """
-    affected = legacy_cells(Star.read(spark, data_dir), watermark).where(F.col("factor") > 0)
+    affected = legacy_cells(legacy_orders(Star.read(spark, data_dir)), watermark).where(F.col("factor") > 0)
     return for_readers(affected.withColumn("avg_price_order", mean_price("sales", "priced_orders"))).select(
         *_CELL,
         F.explode("categories").alias("top_product_category"),

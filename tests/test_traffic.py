@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildhall.functions.columns import commonest_of_sorted, median_of_sorted
+from guildhall.marts.legacy import customer_report_refresh_legacy
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
@@ -100,3 +101,9 @@ def test_staging_shuffles_only_the_orders_that_repeat(cluster_like, delivered):
     rows, moved = measured(cluster_like, lambda: staged_orders(delivery))
     assert len(rows) == len(set(rows)) == FACTS + 1
     assert moved.size < FACTS * TEXT_BYTES / 10
+
+
+def test_the_legacy_replay_does_not_join_the_star_anew_for_each_run(cluster_like, stored):
+    rows, moved = measured(cluster_like, lambda: customer_report_refresh_legacy(cluster_like, stored))
+    assert len(rows) == FACTS
+    assert moved.rows < 21 * FACTS
