@@ -18,6 +18,7 @@ from guildhall.functions.dates import distinct_periods, order_period, stamp_lite
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.merge import Merged, set_aside
 from guildhall.operators.prefilter import split_possible_by_any
+from guildhall.operators.repeats import split_repeated
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, LONG, PRODUCT, Entity
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize_measured, reusable, scratch_scope
@@ -114,7 +115,7 @@ def _repointed(facts: DataFrame, twins: Mapping[Entity, DataFrame], load_time: d
 
 def _repeated(rows: DataFrame, entity: Entity, *choices: Column) -> DataFrame:
     """The rows that share a complete natural key, each with some aggregates over its set."""
-    keyed = rows.where(none_null(entity.key))
+    keyed, _ = split_repeated(rows.where(none_null(entity.key)), entity.key)
     sets = reusable(keyed.groupBy(*entity.key).agg(F.count("*").alias("copies"), *choices).where("copies > 1"))
     possible, _ = set_aside(keyed, sets, entity.key)
     return look_up(possible, Lookup(sets, entity.key), spread=[entity.id])

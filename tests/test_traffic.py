@@ -18,7 +18,9 @@ from guildhall.plans.refresh import rebuild_report, refresh_report
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
 from guildhall.sources.staging import staged_orders
+from guildhall.warehouse.cleanup import remove_duplicate_facts
 from guildhall.warehouse.star import Star
+from guildhall.warehouse.store import Warehouse
 from tests.shuffles import shuffled_by
 from tests.support import craftsman, customer, fact, order, product, values, write_tables
 
@@ -107,3 +109,8 @@ def test_the_legacy_replay_does_not_join_the_star_anew_for_each_run(cluster_like
     rows, moved = measured(cluster_like, lambda: customer_report_refresh_legacy(cluster_like, stored))
     assert len(rows) == FACTS
     assert moved.rows < 21 * FACTS
+
+
+def test_the_search_for_doubled_facts_shuffles_a_hash_of_each(cluster_like, stored, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path)).adopt(stored)
+    assert shuffled_by(cluster_like, lambda: remove_duplicate_facts(warehouse, LATER)).size < 17 * FACTS
