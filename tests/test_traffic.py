@@ -14,7 +14,7 @@ from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
 from guildhall.plans.publication import Publisher
-from guildhall.plans.refresh import rebuild_report, refresh_report
+from guildhall.plans.refresh import rebuild_report, refresh_report, report_refresh_status
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
 from guildhall.sources.staging import staged_orders
@@ -114,3 +114,8 @@ def test_the_legacy_replay_does_not_join_the_star_anew_for_each_run(cluster_like
 def test_the_search_for_doubled_facts_shuffles_a_hash_of_each(cluster_like, stored, tmp_path):
     warehouse = Warehouse(cluster_like, str(tmp_path)).adopt(stored)
     assert shuffled_by(cluster_like, lambda: remove_duplicate_facts(warehouse, LATER)).size < 17 * FACTS
+
+
+def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
+    rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
+    assert len(rows) == 2 and moved.rows < 10 * FACTS
