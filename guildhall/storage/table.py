@@ -308,6 +308,6 @@ def publish(rows: DataFrame, name: str, folder: str | None, by_month: bool = Fal
     """Replace the table ``name`` in ``folder`` (a scratch folder if None) and read it back."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, 'output')}/{name}"
-    table = Table(spark, path, rows.schema, _PERIOD if by_month else None, partition_above=0)
+    table = Table(spark, path, rows.schema, _PERIOD if by_month else None, partition_above=0, gather=False)
     table.replace(rows)
     return table.read()

@@ -19,7 +19,7 @@ from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
 from guildhall.sources.staging import staged_orders
 from guildhall.warehouse.cleanup import remove_duplicate_facts
-from guildhall.warehouse.star import Star
+from guildhall.warehouse.star import Star, order_star_table
 from guildhall.warehouse.store import Warehouse
 from tests.shuffles import shuffled_by
 from tests.support import craftsman, customer, fact, order, product, values, write_tables
@@ -116,6 +116,12 @@ def test_the_search_for_doubled_facts_shuffles_a_hash_of_each(cluster_like, stor
     assert shuffled_by(cluster_like, lambda: remove_duplicate_facts(warehouse, LATER)).size < 17 * FACTS
 
 
+def test_the_wide_table_is_written_where_its_last_join_leaves_it(cluster_like, stored):
+    rows, moved = measured(cluster_like, lambda: order_star_table(cluster_like, stored))
+    assert len(rows) == FACTS
+    assert moved.rows < 4 * FACTS
+
+
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
