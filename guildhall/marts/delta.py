@@ -23,12 +23,16 @@ def around_changes(star: Star, report: Report, since: datetime) -> Star:
     A condition across four tables cannot be pushed into any scan, and joining them would shuffle
     every fact. Bloom filters of the changed ids, and then of the cells, sift the facts where they
     lie instead. They have a fixed size, so this works however many rows of a dimension have changed.
+    If most facts of the touched months are affected, sifting would only copy them, and all are given.
     """
     newer = F.col("load_dttm") > stamp_literal(since)
     changed_members = {dimension.id: rows.where(newer) for dimension, rows in star.dimensions.items()}
     touched, _ = split_possible_by_any(star.facts, changed_members, newer)
-    cells, found = materialize_measured(touched.select(*report.cell), periods=distinct_periods())
-    return star.focused_on(sift(star.months(found["periods"]).facts, cells, report.cell))
+    cells, found = materialize_measured(touched.select(*report.cell), periods=distinct_periods(), facts=F.count("*"))
+    months = star.months(found["periods"])
+    if 2 * found["facts"] >= months.facts.count():
+        return months
+    return star.focused_on(sift(months.facts, cells, report.cell))
 
 
 def changed_cells(star: Star, report: Report, since: datetime) -> DataFrame:

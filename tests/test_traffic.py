@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildhall.functions.columns import commonest_of_sorted, median_of_sorted
+from guildhall.marts.delta import around_changes
 from guildhall.marts.legacy import customer_report_refresh_legacy
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
@@ -122,6 +123,12 @@ def test_the_wide_table_is_written_where_its_last_join_leaves_it(cluster_like, s
     assert moved.rows < 4 * FACTS
 
 
+def test_facts_are_not_copied_for_a_refresh_that_concerns_most_of_them(cluster_like, stored):
+    star = Star.read(cluster_like, stored)
+    nearby = around_changes(star, CUSTOMER_REPORT, datetime(1900, 1, 1)).facts
+    assert (nearby.inputFiles(), nearby.count()) == (star.facts.inputFiles(), FACTS)
+
+
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
