@@ -1,6 +1,7 @@
 """Repairing the warehouse, and carrying the repair through to both report marts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -14,6 +15,7 @@ from guildhall.marts.reports import MONEY_DIGITS
 from guildhall.marts.store import ReportMart
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup
+from guildhall.operators.prefilter import sparse_join, split_possible_by_any
 from guildhall.plans.refresh import open_marts, refresh_marts
 from guildhall.schemas import DIMENSIONS
 from guildhall.session import concurrently
@@ -62,16 +64,15 @@ def missing_dimension_repair(
     marts = open_marts(warehouse, load_time.date())
     repair_and_refresh(warehouse, marts, load_time)
 
-    marks = (
-        Lookup(placeholder_ids(warehouse, d).read().withColumn(f"no_{d.name}", F.lit(True)), [d.id], "left")
-        for d in DIMENSIONS
-    )
-    marked = warehouse.star().facts_with(*marks)
+    star, placeholders = warehouse.star(), {d: placeholder_ids(warehouse, d).read() for d in DIMENSIONS}
+    possible, _ = split_possible_by_any(star.facts, {d.id: ids for d, ids in placeholders.items()})
+    marks = (Lookup(ids.withColumn(f"no_{d.name}", F.lit(True)), [d.id], "left") for d, ids in placeholders.items())
+    marked = replace(star, facts=possible).facts_with(*marks)
     recovered = reusable(marked.where(any_of(F.col(f"no_{d.name}") for d in DIMENSIONS)))
 
     def with_recoveries(mart: ReportMart) -> DataFrame:
         counts = recovered.groupBy(*mart.report.cell).agg(F.count("*").alias("recovered_orders"))
-        return mart.rows().join(counts, mart.report.cell, "left").fillna({"recovered_orders": 0})
+        return sparse_join(mart.rows(), counts, mart.report.cell, "left").fillna({"recovered_orders": 0})
 
     columns = ("count_order", "recovered_orders", "money")
     return union_all(_by_person(mart, with_recoveries(mart), columns) for mart in marts)

@@ -16,6 +16,7 @@ from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
 from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import rebuild_report, refresh_report, report_refresh_status
+from guildhall.plans.repairs import missing_dimension_repair
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
 from guildhall.sources.staging import staged_orders
@@ -129,6 +130,14 @@ def test_facts_are_not_copied_for_a_refresh_that_concerns_most_of_them(cluster_l
     assert (nearby.inputFiles(), nearby.count()) == (star.facts.inputFiles(), FACTS)
 
 
+def test_counting_recovered_orders_shuffles_neither_all_facts_nor_the_marts(cluster_like, stored, monkeypatch):
+    monkeypatch.setattr("guildhall.plans.repairs.repair_and_refresh", lambda *_: None)
+    rows, moved = measured(cluster_like, lambda: missing_dimension_repair(cluster_like, stored))
+    assert len(rows) == 2 * FACTS
+    # Building the two starting marts accounts for eight.
+    assert moved.rows < 9.5 * FACTS
+
+
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
