@@ -232,7 +232,8 @@ def warehouse_load(
     warehouse = Warehouse.trial(spark, data_dir, folder=output_dir)
     load_warehouse(Delivery.from_folder(spark, data_dir), warehouse, load_time)
     star, parties = warehouse.star(), (CUSTOMER, CRAFTSMAN, PRODUCT)
-    facts = star.facts_with(*(Lookup(star.dimension(d, d.key), [d.id], "left") for d in parties))
+    # From product to craftsman the rows stay together, so their texts compress well on that shuffle.
+    facts = star.facts_with(*(Lookup(star.dimension(d, d.key), [d.id], "left") for d in reversed(parties)))
     keys = (column for party in parties for column in party.key)
     return facts.select("order_id", *keys, *PROGRESS_COLUMNS, "load_dttm")
 

@@ -14,6 +14,7 @@ from guildhall.marts.legacy import customer_report_refresh_legacy
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
+from guildhall.plans.load import warehouse_load
 from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import rebuild_report, refresh_report, report_refresh_status
 from guildhall.plans.repairs import missing_dimension_repair
@@ -138,6 +139,13 @@ def test_counting_recovered_orders_shuffles_neither_all_facts_nor_the_marts(clus
     assert moved.rows < 9.5 * FACTS
 
 
+def test_loaded_facts_meet_their_customers_texts_after_the_last_shuffle(cluster_like, stored):
+    facts = warehouse_load(cluster_like, stored)
+    rows, moved = measured(cluster_like, lambda: facts)
+    assert len(rows) == FACTS
+    assert moved.size < 2.5 * MEMBERS * TEXT_BYTES
+
+
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
