@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from guildhall.functions.dates import distinct_periods, order_period
 from guildhall.operators.joins import join
 from guildhall.operators.prefilter import sift
+from guildhall.operators.repeats import distinct_rows
 from guildhall.sources.delivery import read_declared
 from guildhall.storage.files import Folder
 from guildhall.storage.scratch import materialize_measured, scratch_scope
@@ -107,4 +108,4 @@ def append_unseen(table: Table, rows: DataFrame, batch: DataFrame, periods: Coll
     ids are compared, and unlike a streaming ``dropDuplicates`` this folds copies before shuffling.
     """
     seen = sift(table.read(periods), batch, ["order_id"])
-    table.append(join(rows.distinct(), seen, rows.columns, "left_anti", nulls_match=True))
+    table.append(join(distinct_rows(rows), seen, rows.columns, "left_anti", nulls_match=True))

@@ -17,7 +17,7 @@ _STREAMED_TABLES = [source.orders for source in SOURCES]
 
 def arrived_orders(spark: SparkSession, folder: str) -> Table:
     """The staging table that the stream fills."""
-    return Table(spark, f"{folder}/arrived_orders", STAGED_ORDER, "order_created_date")
+    return Table(spark, f"{folder}/arrived_orders", STAGED_ORDER, "order_created_date", gather=False)
 
 
 def start_staging(arrivals: Arrivals, folder: str) -> StreamingQuery:

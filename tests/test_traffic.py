@@ -21,6 +21,7 @@ from guildhall.plans.repairs import missing_dimension_repair
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
 from guildhall.sources.staging import staged_orders
+from guildhall.streaming.staging import stream_source_staging
 from guildhall.warehouse.cleanup import remove_duplicate_facts
 from guildhall.warehouse.star import Star, order_star_table
 from guildhall.warehouse.store import Warehouse
@@ -146,6 +147,12 @@ def test_loaded_facts_meet_their_customers_texts_after_the_last_shuffle(cluster_
     assert moved.size < 2.5 * MEMBERS * TEXT_BYTES
 
 
+def test_streamed_staging_shuffles_only_the_orders_that_repeat(cluster_like, delivered):
+    rows, moved = measured(cluster_like, lambda: stream_source_staging(cluster_like, delivered))
+    assert len(rows) == len(set(rows)) == FACTS + 1
+    assert moved.size < FACTS * TEXT_BYTES / 10
+
+
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
