@@ -10,6 +10,7 @@ from guildhall.functions.dates import order_period
 from guildhall.marts.reports import CUSTOMER_REPORT, for_readers
 from guildhall.marts.store import ReportMart
 from guildhall.operators.prefilter import sift
+from guildhall.operators.repeats import split_repeated
 from guildhall.schemas import FACT
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
@@ -26,7 +27,7 @@ def start_report(arrivals: Arrivals, mart: ReportMart, dimensions_dir: str) -> S
     on, the latest stamp counts. A quarantined cell enters the mart once a later fact makes it sound.
     """
     spark, report = arrivals.spark, mart.report
-    received = Table(spark, f"{mart.folder}/{report.name}_facts", FACT.schema, FACT.month_column)
+    received = Table(spark, f"{mart.folder}/{report.name}_facts", FACT.schema, FACT.month_column, gather=False)
     mart.create()
 
     def recompute(batch: DataFrame, periods: list[str]) -> None:
@@ -46,7 +47,8 @@ def start_report(arrivals: Arrivals, mart: ReportMart, dimensions_dir: str) -> S
 
 def _latest_versions(facts: DataFrame) -> DataFrame:
     latest = F.max(F.struct("load_dttm", *FACT.columns, "report_period"))
-    return facts.groupBy(FACT.id).agg(latest.alias("latest")).select(FACT.id, "latest.*")
+    repeated, single = split_repeated(facts, [FACT.id])
+    return repeated.groupBy(FACT.id).agg(latest.alias("latest")).select(FACT.id, "latest.*").unionByName(single)
 
 
 def stream_customer_report(

@@ -21,6 +21,7 @@ from guildhall.plans.repairs import missing_dimension_repair
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
 from guildhall.sources.staging import staged_orders
+from guildhall.streaming.report import stream_customer_report
 from guildhall.streaming.staging import stream_source_staging
 from guildhall.warehouse.cleanup import remove_duplicate_facts
 from guildhall.warehouse.star import Star, order_star_table
@@ -153,6 +154,15 @@ def test_streamed_staging_shuffles_only_the_orders_that_repeat(cluster_like, del
     assert moved.size < FACTS * TEXT_BYTES / 10
 
 
+def test_the_streamed_report_compares_versions_only_of_repeated_facts(cluster_like, tmp_path):
+    facts = [*(fact(n, order_status=noise(n)) for n in range(500)), fact(0, completed="2024-01-12", load_dttm=LATER)]
+    parties = {"d_customer": [customer(1)], "d_craftsman": [craftsman(1)], "d_product": [product(1)]}
+    folder = write_tables(tmp_path, f_order=facts, **parties)
+    (row,), moved = measured(cluster_like, lambda: stream_customer_report(cluster_like, folder))
+    assert (row["count_order"], row["count_order_done"]) == (500, 1)
+    assert moved.size < 500 * TEXT_BYTES / 5
+
+
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
