@@ -14,7 +14,7 @@ from guildhall.marts.legacy import customer_report_refresh_legacy
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
-from guildhall.plans.load import warehouse_load
+from guildhall.plans.load import warehouse_first_load, warehouse_load
 from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import rebuild_report, refresh_report, report_refresh_status
 from guildhall.plans.repairs import missing_dimension_repair
@@ -166,3 +166,8 @@ def test_the_streamed_report_compares_versions_only_of_repeated_facts(cluster_li
 def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: report_refresh_status(cluster_like, stored))
     assert len(rows) == 2 and moved.rows < 10 * FACTS
+
+
+def test_the_first_load_shuffles_descriptions_only_to_match_products(cluster_like, delivered):
+    moved = shuffled_by(cluster_like, lambda: warehouse_first_load(cluster_like, delivered))
+    assert moved.size < 4.5 * FACTS * TEXT_BYTES
