@@ -16,7 +16,7 @@ from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
 from guildhall.plans.load import warehouse_first_load, warehouse_load
 from guildhall.plans.publication import Publisher
-from guildhall.plans.refresh import rebuild_report, refresh_report, report_refresh_status
+from guildhall.plans.refresh import customer_report_refresh, rebuild_report, refresh_report, report_refresh_status
 from guildhall.plans.repairs import missing_dimension_repair
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
@@ -171,3 +171,8 @@ def test_the_status_run_shuffles_no_finished_row_of_either_mart(cluster_like, st
 def test_the_first_load_shuffles_descriptions_only_to_match_products(cluster_like, delivered):
     moved = shuffled_by(cluster_like, lambda: warehouse_first_load(cluster_like, delivered))
     assert moved.size < 4.5 * FACTS * TEXT_BYTES
+
+
+def test_the_customer_refresh_shuffles_no_finished_row(cluster_like, stored):
+    rows, moved = measured(cluster_like, lambda: customer_report_refresh(cluster_like, stored))
+    assert len(rows) == FACTS and moved.rows < 5 * FACTS
