@@ -16,7 +16,13 @@ from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
 from guildhall.plans.load import warehouse_first_load, warehouse_load
 from guildhall.plans.publication import Publisher
-from guildhall.plans.refresh import customer_report_refresh, rebuild_report, refresh_report, report_refresh_status
+from guildhall.plans.refresh import (
+    craftsman_report_refresh,
+    customer_report_refresh,
+    rebuild_report,
+    refresh_report,
+    report_refresh_status,
+)
 from guildhall.plans.repairs import missing_dimension_repair
 from guildhall.schemas import CUSTOMER, FACT
 from guildhall.sources.delivery import SRC1, Delivery
@@ -176,3 +182,8 @@ def test_the_first_load_shuffles_descriptions_only_to_match_products(cluster_lik
 def test_the_customer_refresh_shuffles_no_finished_row(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: customer_report_refresh(cluster_like, stored))
     assert len(rows) == FACTS and moved.rows < 5 * FACTS
+
+
+def test_the_craftsman_refresh_shuffles_no_finished_row(cluster_like, stored):
+    rows, moved = measured(cluster_like, lambda: craftsman_report_refresh(cluster_like, stored))
+    assert len(rows) == FACTS and moved.rows < 5 * FACTS
