@@ -14,7 +14,7 @@ from guildhall.marts.legacy import customer_report_refresh_legacy
 from guildhall.marts.reports import CRAFTSMAN_REPORT, CUSTOMER_REPORT
 from guildhall.marts.store import ReportMart
 from guildhall.operators.numbering import with_ids_in_place
-from guildhall.plans.load import warehouse_first_load, warehouse_load
+from guildhall.plans.load import warehouse_first_load, warehouse_load, warehouse_load_restart
 from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import (
     craftsman_report_refresh,
@@ -187,3 +187,8 @@ def test_the_customer_refresh_shuffles_no_finished_row(cluster_like, stored):
 def test_the_craftsman_refresh_shuffles_no_finished_row(cluster_like, stored):
     rows, moved = measured(cluster_like, lambda: craftsman_report_refresh(cluster_like, stored))
     assert len(rows) == FACTS and moved.rows < 5 * FACTS
+
+
+def test_the_restarted_load_shuffles_descriptions_only_to_match_products(cluster_like, delivered):
+    moved = shuffled_by(cluster_like, lambda: warehouse_load_restart(cluster_like, delivered))
+    assert moved.size < 6.2 * FACTS * TEXT_BYTES
