@@ -19,6 +19,7 @@ from guildhall.plans.publication import Publisher
 from guildhall.plans.refresh import (
     craftsman_report_refresh,
     customer_report_refresh,
+    customer_report_refresh_restart,
     rebuild_report,
     refresh_report,
     report_refresh_status,
@@ -192,3 +193,8 @@ def test_the_craftsman_refresh_shuffles_no_finished_row(cluster_like, stored):
 def test_the_restarted_load_shuffles_descriptions_only_to_match_products(cluster_like, delivered):
     moved = shuffled_by(cluster_like, lambda: warehouse_load_restart(cluster_like, delivered))
     assert moved.size < 6.2 * FACTS * TEXT_BYTES
+
+
+def test_the_restarted_refresh_shuffles_no_finished_row(cluster_like, stored):
+    rows, moved = measured(cluster_like, lambda: customer_report_refresh_restart(cluster_like, stored))
+    assert len({row["id"] for row in rows}) == FACTS and moved.rows < 5 * FACTS
