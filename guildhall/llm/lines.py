@@ -1,6 +1,7 @@
 """Removing the lines that many documents repeat, with built-in Spark functions only.
 
-Lines travel as 128-bit hashes and positions. Texts are shuffled only if they may lose a line.
+Lines travel as 128-bit hashes and positions. The commonest repeated lines are known to every task and
+are removed where the texts lie. A text is shuffled only if it may lose a rarer line, or keep a common one.
 """
 
 from string import ascii_lowercase, ascii_uppercase, whitespace
@@ -17,6 +18,8 @@ from guildhall.storage.scratch import materialize
 _KEY = ["key_high", "key_low"]
 # The hash of the text keeps positions apart where different texts share an id.
 _TEXT = ["doc_id", "text_hash"]
+# How many hashes every task is given. All further repeated lines are found by a join.
+_COMMON_LINES = 10_000
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
@@ -36,23 +39,31 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
         lines.groupBy(*_KEY)
         .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
-        .drop("documents")
     )
+    commonest = repeated.orderBy(F.desc("documents"), *_KEY).limit(_COMMON_LINES)
+    common = [f"{high}:{low}" for high, low in commonest.select(*_KEY).collect()]
     if is_shuffled(lines, repeated):
         lines, _ = split_possible(lines, repeated, _KEY)
-    losses = materialize(
-        look_up(lines, Lookup(repeated, _KEY))
-        .where(F.col("doc_id") != F.col("keeper"))
+    is_lost = F.col("doc_id") != F.col("keeper")
+    exceptions = materialize(
+        look_up(lines, Lookup(repeated.drop("documents"), _KEY))
+        .withColumn("digest", F.concat_ws(":", *_KEY))
         .groupBy(*_TEXT)
-        .agg(F.collect_set("position").alias("dropped"))
+        .agg(
+            F.collect_set(F.when(is_lost, F.col("position"))).alias("dropped"),
+            F.bool_or(is_lost != F.expr(_digest_in(common))).alias("is_exception"),
+        )
+        .where("is_exception")
+        .drop("is_exception")
     )
 
-    marked = sparse_join(rows, losses, _TEXT, "left").withColumn("lines", _lines())
+    marked = sparse_join(rows, exceptions, _TEXT, "left").withColumn("lines", _lines())
+    marked = _mark_common(marked, common, min_length)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rejoined = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
     return marked.select(
         "doc_id",
-        F.when(F.isnull("dropped"), F.col("row.text")).otherwise(rejoined).alias("text"),
+        F.when(F.array_size("dropped") > 0, rejoined).otherwise(F.col("row.text")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         "row",
@@ -82,16 +93,45 @@ def _lines() -> Column:
     return F.split(F.coalesce("row.text", F.lit("")), "\n")
 
 
-def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
-    line = F.col("line")
+def _trimmed(lines: Column) -> Column:
+    return F.transform(lines, lambda raw: F.btrim(raw, F.lit(whitespace)))
+
+
+def _folded(line: Column) -> Column:
     # ``lower`` is far quicker than ``translate``, but beyond ASCII it changes more than A-Z.
     is_ascii = F.octet_length(line) == F.length(line)
-    key = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
+    return F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
+
+
+def _hashes(key: Column) -> tuple[Column, Column]:
+    return F.xxhash64(key), F.xxhash64(F.lit(1), key)
+
+
+def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
     return (
-        rows.select(*_TEXT, F.posexplode(F.transform(_lines(), lambda raw: F.btrim(raw, F.lit(whitespace)))))
+        rows.select(*_TEXT, F.posexplode(_trimmed(_lines())))
         .toDF(*_TEXT, "position", "line")
-        .where(F.length(line) >= min_length)
-        .select(*_TEXT, "position", key.alias("key"))
-        .withColumns({"key_high": F.xxhash64("key"), "key_low": F.xxhash64(F.lit(1), "key")})
+        .where(F.length("line") >= min_length)
+        .select(*_TEXT, "position", _folded(F.col("line")).alias("key"))
+        .withColumns(dict(zip(_KEY, _hashes(F.col("key")), strict=True)))
         .drop("key")
     )
+
+
+def _digest_in(digests: list[str]) -> str:
+    # As SQL, because ``isin`` calls the JVM once for each value.
+    return f"digest IN ({', '.join(map(repr, digests))})" if digests else "false"
+
+
+def _mark_common(rows: DataFrame, common: list[str], min_length: int) -> DataFrame:
+    """Give the documents without ``dropped`` positions those of their ``lines`` that are common."""
+    if not common:
+        return rows
+    keys = F.transform(_trimmed(F.col("lines")), lambda line: F.when(F.length(line) >= min_length, _folded(line)))
+    digests = F.transform(keys, lambda key: F.when(F.isnotnull(key), F.concat_ws(":", *_hashes(key))))
+    positions = F.expr(f"transform(digests, (digest, position) -> if({_digest_in(common)}, position, NULL))")
+    return (
+        rows.withColumn("digests", F.when(F.isnull("dropped") & F.isnotnull("doc_id"), digests))
+        .withColumn("dropped", F.coalesce("dropped", F.array_compact(positions)))
+        .drop("digests")
+    )

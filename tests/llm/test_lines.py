@@ -1,11 +1,14 @@
 """Line deduplication on made-up texts, and against SQL."""
 
+from hashlib import shake_128
+
 import pytest
 from pyspark.sql import functions as F
 
 from guildhall.llm.lines import drop_repeated_lines, line_dedup, without_repeated_lines
 from guildhall.llm.sql import LINE_DEDUP
 from tests.llm.support import by_sql, documents, runs_python
+from tests.shuffles import shuffled_by
 from tests.support import assert_same_rows, values
 
 FOOTER = "subscribe to the newsletter for more of this"
@@ -61,6 +64,22 @@ def test_a_very_long_text_is_cleaned_to_its_end(spark):
     assert cleaned(spark, rows)[0] == (0, "\n".join(lines[::2]), 100_000, 50_000)
 
 
+def test_texts_that_lose_only_common_lines_are_not_shuffled(cluster_like):
+    bodies = [shake_128(str(doc_id).encode()).hexdigest(4000) for doc_id in range(300)]
+    rows, result = [(doc_id, f"{body}\n{FOOTER}") for doc_id, body in enumerate(bodies)], []
+    moved = shuffled_by(cluster_like, lambda: result.extend(cleaned(cluster_like, rows)))
+    assert [text for _, text, *_ in result] == [*bodies[:-1], rows[-1][1]]
+    assert moved.size < sum(map(len, bodies)) / 10
+
+
+@pytest.mark.parametrize("common_lines", [0, 1])
+def test_repeated_lines_beyond_the_commonest_are_removed_too(session, monkeypatch, common_lines):
+    monkeypatch.setattr("guildhall.llm.lines._COMMON_LINES", common_lines)
+    rarer = FOOTER[::-1]
+    rows = [(0, rarer), *((doc_id, f"{rarer}\na\n{FOOTER}") for doc_id in range(1, 6)), (6, FOOTER), (7, FOOTER)]
+    assert [text for _, text, *_ in cleaned(session, rows)] == ["", "a", "a", "a", "a", f"{rarer}\na", "", FOOTER]
+
+
 def test_no_documents(session):
     assert cleaned(session, []) == []
 
