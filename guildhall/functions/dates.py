@@ -77,6 +77,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def month_start(number: Column) -> Column:
+    """The first day of the month that has a ``month_number``."""
+    return F.add_months(date_literal(date.min), (number - 13).cast("int"))
+
+
 def real_birthday(birthday: str) -> Column:
     """The birthday, or null if it is only the placeholder."""
     return F.nullif(birthday, date_literal(PLACEHOLDER_DATE))

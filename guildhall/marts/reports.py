@@ -6,7 +6,7 @@ Most cells have a few orders, which aggregating before the shuffle would not shr
 may have billions. The two kinds are therefore computed apart, with the same measures: the orders of
 ordinary owners are gathered in one shuffle, and those of hot owners are combined where they are read.
 That shuffle is by owner, so the owner's attributes join the cells where they are, and the wide
-finished rows are never shuffled.
+finished rows are never shuffled. Its tasks grow in number with the facts, so that none has to spill.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from guildhall.functions.columns import commonest_of_sorted, median_of_sorted
-from guildhall.functions.dates import UNDATED, completion_days, period_key
+from guildhall.functions.dates import UNDATED, completion_days, month_number, month_start, period_key, period_of
 from guildhall.functions.money import amount, mean_price, narrowed, net_of_fee, platform_fee
 from guildhall.operators.frames import union_all
+from guildhall.operators.sizing import tasks_for
 from guildhall.schemas import (
     AMOUNT,
     CRAFTSMAN,
@@ -47,6 +48,15 @@ KEY_FIGURES = ("count_order", "count_order_done", "customer_money")
 MONEY_DIGITS = 15
 _READERS_DIGITS = {"customer_money": MONEY_DIGITS, "craftsman_money": MONEY_DIGITS, "avg_price_order": 10}
 
+# Stored facts take some forty times their size while they are sorted into cells and those are widened
+# and sorted for the write. Spark would size these tasks by the compressed shuffle alone.
+_FACT_BYTES_PER_TASK = 6 << 20
+
+# From the lowest bit, ``progress`` has 3 bits of status, 1 that tells whether the days are known,
+# 28 of month and 32 of days. That holds any date, and 0 stands for a null status or month.
+_STATUS_MASK, _HAS_DAYS, _MONTH_SHIFT, _DAYS_SHIFT = 7, 8, 4, 32
+_MONTH_OFFSET = 1 << 27
+
 _SHARED_COLUMNS = {
     "platform_money": LONG,
     "count_order": LONG,
@@ -169,15 +179,38 @@ def _cell(owner: Entity) -> list[str]:
     return [owner.id, "cell_period"]
 
 
-def _cell_orders(star: Star, owner: Entity) -> DataFrame:
-    """The orders with all that the measures read. The owner's dimension is not joined yet."""
+def _cell_orders(star: Star, owner: Entity, gathered: bool = False) -> DataFrame:
+    """The orders with all that the measures read, by owner if ``gathered``. The owner is not joined yet."""
     partner_stamps = [stamp for stamp in DIMENSION_STAMPS if stamp != owner.stamp]
     columns = ("product_price", "product_type", "craftsman_name", *partner_stamps)
-    # Worked out before the joins, whose shuffles then carry neither the dates nor the status's text.
-    status_no = F.array_position(F.lit(list(STATUSES)), F.col("order_status"))
-    facts = star.facts.withColumns({"cell_period": period_key(), "status_no": status_no, "days": completion_days()})
-    orders = replace(star, facts=facts).orders(*columns, unchecked=owner)
-    return orders.withColumn("partner_stamp", F.greatest(*partner_stamps))
+    orders = replace(star, facts=star.facts.withColumn("progress", _progress())).orders(*columns, unchecked=owner)
+    orders = orders.withColumn("partner_stamp", F.greatest(*partner_stamps))
+    if gathered:
+        tasks = _gathering_tasks(star)
+        orders = orders.repartition(tasks, owner.id) if tasks else orders.repartition(owner.id)
+    return orders.withColumns(_unpacked(F.col("progress")))
+
+
+def _gathering_tasks(star: Star) -> int | None:
+    return tasks_for(star.facts, _FACT_BYTES_PER_TASK)
+
+
+def _progress() -> Column:
+    """An order's month, status and days to completion as one number, which the shuffles carry in their place."""
+    status = F.array_position(F.lit(list(STATUSES)), F.col("order_status")) + 1
+    month = F.shiftleft(month_number("order_created_date").cast("long") + _MONTH_OFFSET, _MONTH_SHIFT)
+    days = F.shiftleft(completion_days().cast("long"), _DAYS_SHIFT) + _HAS_DAYS
+    return F.zeroifnull(status) + F.zeroifnull(month) + F.zeroifnull(days)
+
+
+def _unpacked(progress: Column) -> dict[str, Column]:
+    status = progress.bitwiseAND(_STATUS_MASK)
+    month = F.shiftright(progress, _MONTH_SHIFT).bitwiseAND(2 * _MONTH_OFFSET - 1)
+    return {
+        "cell_period": period_key(F.when(month > 0, period_of(month_start(month - _MONTH_OFFSET)))),
+        "status_no": F.when(status > 0, status - 1),
+        "days": F.when(progress.bitwiseAND(_HAS_DAYS) > 0, F.shiftright(progress, _DAYS_SHIFT).cast("int")),
+    }
 
 
 def _sums() -> list[Column]:
@@ -207,7 +240,7 @@ def _gathered_totals(star: Star, owner: Entity, *more_measures: Column) -> DataF
     """Cell totals from one shuffle of the orders themselves. No owner may be hot."""
     # For the few orders of a cell, a sorted list costs far less than the buffers of ``median`` and ``mode``.
     lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("days", "product_type"))
-    orders = _cell_orders(star, owner).repartition(owner.id)
+    orders = _cell_orders(star, owner, gathered=True)
     return (
         orders.groupBy(*_cell(owner))
         .agg(*_sums(), *lists, *more_measures)
@@ -250,6 +283,9 @@ def _with_owners(totals: DataFrame, star: Star, owner: Entity) -> DataFrame:
     if "notes" not in owners.columns:
         return totals.join(star.dimension(owner, [*owner.columns, owner.stamp]), owner.id)
     owners = owners.select(owner.id, *owner.columns, F.col("load_dttm").alias(owner.stamp), "notes")
+    if tasks := _gathering_tasks(star):
+        # Otherwise Spark may move the totals to where the notes were joined.
+        owners = owners.repartition(tasks, owner.id)
     position = F.array_position("notes.cell_period", F.col("cell_period")).cast("int")
     return totals.join(owners, owner.id).withColumn("note", F.get("notes", position - 1)).drop("notes")
 

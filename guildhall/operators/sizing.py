@@ -5,10 +5,15 @@ module asks the JVM. The yardstick is ``spark.sql.autoBroadcastJoinThreshold``:
 every job plans as it would for huge tables.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Far below the broadcast threshold, because copies of one row compress to almost nothing.
 _TINY_BYTES = 512 << 10
+# What Spark gives as the size of a source that it cannot measure.
+_UNKNOWN_BYTES = (1 << 63) - 1
+_MOST_TASKS_PER_PARTITION = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -38,6 +43,14 @@ def is_shuffled(rows: DataFrame, table: DataFrame) -> bool:
     return not (is_small(rows) or is_broadcast(table))
 
 
+def tasks_for(rows: DataFrame, task_bytes: int) -> int | None:
+    """How many tasks give each about ``task_bytes`` of the rows' input; None if one per core would do."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= _UNKNOWN_BYTES or size <= task_bytes * spark.sparkContext.defaultParallelism:
+        return None
+    return min(ceil(size / task_bytes), _MOST_TASKS_PER_PARTITION * shuffle_partitions(spark))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return spark._jconf.numShufflePartitions()
