@@ -153,7 +153,7 @@ def _merge_staged(warehouse: Warehouse, entity: Entity) -> None:
         return
     staging = staging_table(warehouse)
     if entity is FACT:
-        winners = delivered_facts(staging.read(), warehouse.dimensions(), costly=False)
+        winners = delivered_facts(staging.read(), warehouse.dimensions(), merged=True)
     else:
         winners = delivered_members(staging.read(), entity)
     warehouse.merge(

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.defaults import LOAD_TIME
 from guildhall.functions.columns import none_null, smallest
 from guildhall.operators.merge import keyless_identity, pick_winners
 from guildhall.operators.numbering import running_totals
+from guildhall.operators.prefilter import sift
 from guildhall.schemas import CRAFTSMAN, CUSTOMER, FACT, PRODUCT, Entity
 from guildhall.sources.delivery import Delivery
 from guildhall.sources.staging import delivered_orders
+from guildhall.storage.scratch import materialize_measured
 from guildhall.warehouse.star import read_table
 from guildhall.warehouse.store import Warehouse
 
@@ -37,6 +39,24 @@ def key_index(rows: DataFrame, dimension: Entity) -> DataFrame:
     )
 
 
+def key_hash(dimension: Entity) -> Column:
+    """A 64-bit hash of a complete natural key."""
+    return F.xxhash64(*(F.col(name).cast(dimension.schema[name].dataType) for name in dimension.key))
+
+
+def hash_index(rows: DataFrame, dimension: Entity) -> DataFrame | None:
+    """The lowest id for each ``key_hash``, named ``<name>_hash``; None if two different keys share a hash."""
+    name = f"{dimension.name}_hash"
+    hashed = rows.where(none_null(dimension.key)).withColumn(name, key_hash(dimension))
+    lowest = hashed.groupBy(name).agg(F.min(dimension.id).alias(dimension.id), (F.count("*") > 1).alias("shared"))
+    index, found = materialize_measured(lowest, shared=F.count_if("shared"))
+    if found["shared"]:
+        keys = sift(hashed, index.where("shared"), [name]).select(name, *dimension.key).distinct()
+        if not keys.groupBy(name).count().where("count > 1").isEmpty():
+            return None
+    return index.drop("shared")
+
+
 def number_new_products(orders: DataFrame, products: DataFrame, last_id: int) -> DataFrame:
     """The complete product keys that aren't stored yet, numbered in key order without gaps."""
     key = PRODUCT.key

@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.defaults import LOAD_TIME
+from guildhall.functions.columns import none_null
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.merge import keyless_identity, pick_winners
 from guildhall.operators.prefilter import sift_lookup
-from guildhall.operators.sizing import is_broadcast
+from guildhall.operators.sizing import is_broadcast, is_small
 from guildhall.schemas import (
     CRAFTSMAN,
     CUSTOMER,
@@ -21,11 +23,12 @@ from guildhall.schemas import (
     STAGED_ORDER,
     Entity,
 )
+from guildhall.session import concurrently
 from guildhall.sources.delivery import Delivery
 from guildhall.sources.staging import delivered_orders, staged_orders
 from guildhall.storage.scratch import materialize
 from guildhall.storage.table import publish
-from guildhall.warehouse.dimensions import key_index
+from guildhall.warehouse.dimensions import hash_index, key_hash, key_index
 from guildhall.warehouse.star import read_dimensions
 from guildhall.warehouse.store import Warehouse
 
@@ -60,15 +63,37 @@ def resolve_ids(
     return look_up(narrow, *lookups, spread=["source_order_id", *PROGRESS_COLUMNS]).drop(*DIMENSION_KEYS)
 
 
+def resolve_merged_ids(
+    orders: DataFrame, dimensions: Mapping[Entity, DataFrame], carry: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Like ``resolve_ids``, for a stored table of orders whose complete keys are all in the dimensions.
+
+    A hash that no two stored keys share then identifies a key exactly, so the orders are shuffled
+    without their texts. If two do share one, the texts are compared. Stored rows are not counted.
+    """
+    if is_small(orders) or all(map(is_broadcast, dimensions.values())):
+        return resolve_ids(orders, dimensions, carry, costly=False)
+    steps = (partial(hash_index, sift_lookup(dimensions[d], orders, d.key), d) for d in _LOOKUP_ORDER)
+    indexes = concurrently(orders.sparkSession, steps)
+    if any(index is None for index in indexes):
+        return resolve_ids(orders, dimensions, carry, costly=False)
+    source_id = F.col("order_id").alias("source_order_id")
+    hashes = (key_hash(d).alias(f"{d.name}_hash") for d in _LOOKUP_ORDER)
+    narrow = orders.where(none_null(DIMENSION_KEYS)).select(source_id, *PROGRESS_COLUMNS, *hashes, *carry)
+    lookups = (Lookup(index, [f"{d.name}_hash"]) for d, index in zip(_LOOKUP_ORDER, indexes, strict=True))
+    return look_up(narrow, *lookups, spread=["source_order_id", *PROGRESS_COLUMNS])
+
+
 def delivered_facts(
-    orders: DataFrame, dimensions: Mapping[Entity, DataFrame], costly: bool = True
+    orders: DataFrame, dimensions: Mapping[Entity, DataFrame], merged: bool = False
 ) -> DataFrame:
     """Orders in the staged layout as facts that are ready to merge: the latest version per key.
 
     Each distinct undated order is a fact of its own. Repeated rows make no difference.
+    ``merged`` says that the orders are a stored table that has gone into the dimensions already.
     """
     undated = keyless_identity(["order_created_date"], STAGED_ORDER.names)
-    resolved = resolve_ids(orders, dimensions, [undated], costly=costly)
+    resolved = (resolve_merged_ids if merged else resolve_ids)(orders, dimensions, [undated])
     return pick_winners(resolved, FACT, F.max(order_version()))
 
 
