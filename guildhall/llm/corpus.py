@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.prefilter import sparse_join
+from guildhall.operators.prefilter import sift, sparse_join, split_possible
+from guildhall.operators.sizing import is_shuffled
 from guildhall.storage.scratch import materialize
 
 _FIRST_STAND_IN = 1 << 62
@@ -56,9 +57,17 @@ def boxed_uniquely(docs: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Unbox the rows whose ``doc_id`` is not among the unwanted. Most that stay are never shuffled."""
+    """Unbox the rows whose ``doc_id`` is not among the unwanted.
+
+    The rows that a prefilter suspects are judged by their ids alone. Little more than those that it
+    suspected wrongly is then shuffled, so neither the texts that go nor most that stay ever move.
+    """
     ids = materialize(unwanted.select("doc_id").distinct())
-    return sparse_join(rows, ids, ["doc_id"], "left_anti").select("row.*")
+    if not is_shuffled(rows, ids):
+        return rows.join(ids, "doc_id", "left_anti").select("row.*")
+    suspects, others = split_possible(rows, ids, ["doc_id"])
+    cleared = materialize(suspects.select("doc_id").distinct().join(ids, "doc_id", "left_anti"))
+    return sift(suspects, cleared, ["doc_id"]).join(ids, "doc_id", "left_anti").unionByName(others).select("row.*")
 
 
 def _stand_in() -> Column:
