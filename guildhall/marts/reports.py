@@ -136,22 +136,22 @@ def customer_report(star: Star, *more_measures: Column) -> DataFrame:
     dimension rows involved.
     """
     ordinary, hot = star.split_hot([CUSTOMER.id])
-    totals = [_gathered_totals_with_master(ordinary, *more_measures)]
+    parts = [_with_owners(_gathered_totals_with_master(ordinary, *more_measures), ordinary, CUSTOMER)]
     if hot:
-        totals.append(_combined_totals_with_master(hot, *more_measures))
+        parts.append(_with_owners(_combined_totals_with_master(hot, *more_measures), hot, CUSTOMER))
 
     faults = {name: F.isnull(name) for name in (*CUSTOMER.columns, "customer_money")}
     faults["top_product_category"] = F.col("typed_orders") == 0
-    return _describe(totals, star, CUSTOMER, faults)
+    return _describe(parts, CUSTOMER, faults)
 
 
 def craftsman_report(star: Star, *more_measures: Column) -> DataFrame:
     """Per craftsman and month: earnings, order counts, median days and best-selling category."""
     ordinary, hot = star.split_hot([CRAFTSMAN.id])
-    totals = [_gathered_totals(ordinary, CRAFTSMAN, *more_measures)]
+    parts = [_with_owners(_gathered_totals(ordinary, CRAFTSMAN, *more_measures), ordinary, CRAFTSMAN)]
     if hot:
-        totals.append(_combined_totals(hot, CRAFTSMAN, *more_measures))
-    return _describe(totals, star, CRAFTSMAN, faults={})
+        parts.append(_with_owners(_combined_totals(hot, CRAFTSMAN, *more_measures), hot, CRAFTSMAN))
+    return _describe(parts, CRAFTSMAN, faults={})
 
 
 def top_masters(star: Star) -> DataFrame:
@@ -290,11 +290,13 @@ def _with_owners(totals: DataFrame, star: Star, owner: Entity) -> DataFrame:
     return totals.join(owners, owner.id).withColumn("note", F.get("notes", position - 1)).drop("notes")
 
 
-def _describe(totals: Sequence[DataFrame], star: Star, owner: Entity, faults: Mapping[str, Column]) -> DataFrame:
-    """Add the owner's attributes, the money columns and ``null_columns`` to the parts of the cell totals."""
+def _describe(parts: Sequence[DataFrame], owner: Entity, faults: Mapping[str, Column]) -> DataFrame:
+    """Unite the parts of the cell totals, and add the money columns and ``null_columns``.
+
+    Each part comes ``_with_owners``, as their union would no longer count as partitioned by owner.
+    """
     money, sales = f"{owner.name}_money", F.col("sales")
-    # Joined part by part, as their union would no longer count as partitioned by owner.
-    cells = union_all(_with_owners(part, star, owner) for part in totals).withColumns(
+    cells = union_all(parts).withColumns(
         {
             "report_period": F.nullif("cell_period", F.lit(UNDATED)),
             "median_time_order_completed": F.col("median_days").cast("decimal(10, 1)"),

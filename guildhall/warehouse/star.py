@@ -132,14 +132,16 @@ class Star:
     def split_hot(self, key: Sequence[str]) -> tuple[Self, Self | None]:
         """The facts with an ordinary value of some columns, and those with a hot one, if any.
 
-        All facts of one ordinary value fit comfortably into a task.
+        All facts of one ordinary value fit comfortably into a task. If the key is a dimension's id,
+        the hot facts come with just their own rows of that dimension.
         """
         hot = self.hot_keys.of(key)
         if hot is None:
             return self, None
         ordinary = join(self.facts, hot, key, "left_anti", nulls_match=True)
         crowded = join(self.facts, hot, key, "left_semi", nulls_match=True)
-        return replace(self, facts=ordinary), replace(self, facts=crowded)
+        members = {d: rows.join(hot, d.id, "left_semi") for d, rows in self.dimensions.items() if [d.id] == list(key)}
+        return replace(self, facts=ordinary), replace(self, facts=crowded, dimensions={**self.dimensions, **members})
 
     def facts_with(self, *lookups: Lookup) -> DataFrame:
         """The facts joined to any tables that are keyed by fact columns."""
