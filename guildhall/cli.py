@@ -39,7 +39,7 @@ from guildhall.sources.database import SourceDatabase, extract_sources
 from guildhall.sources.delivery import SOURCES, Delivery
 from guildhall.sources.landing import LandingZone, source_snapshot_landing
 from guildhall.storage.scratch import scratch_scope
-from guildhall.storage.table import publish
+from guildhall.storage.table import PARTITION_ABOVE_BYTES, publish
 from guildhall.streaming.monitors import start_daily_sales, start_open_orders
 from guildhall.streaming.report import start_report
 from guildhall.streaming.runner import Arrivals
@@ -308,7 +308,8 @@ def _start_stream(name: str, arrivals: Arrivals, warehouse: Warehouse) -> Stream
         case "facts":
             return start_fact_upsert(arrivals, warehouse, _now)
         case "report":
-            return start_report(arrivals, ReportMart(arrivals.spark, folder, CUSTOMER_REPORT), folder)
+            mart = ReportMart(arrivals.spark, folder, CUSTOMER_REPORT, PARTITION_ABOVE_BYTES)
+            return start_report(arrivals, mart, folder)
         case "daily-sales":
             return start_daily_sales(arrivals, folder)
         case "open-orders":

@@ -20,7 +20,7 @@ from guildhall.operators.prefilter import sift, sift_lookup
 from guildhall.operators.sizing import is_small
 from guildhall.schemas import AMOUNT, DATE, LONG, TEXT, layout
 from guildhall.storage.scratch import materialize, scratch_folder
-from guildhall.storage.table import PARTITION_ABOVE_BYTES, Draft, Table
+from guildhall.storage.table import Draft, Table
 from guildhall.storage.tracked import TrackedTable
 from guildhall.warehouse.star import Star
 
@@ -36,6 +36,11 @@ class ReportMart:
     Each computed cell is either in the mart or in the quarantine. The two lie in separate folders
     of ``cells``, but are written in one pass and published together, so that a cell which moves
     between them is never in both or in neither.
+
+    An owner's cells lie side by side, so that the attributes which they repeat are stored about once.
+    Folders by month would store them once per cell and seldom spare a refresh anything, as a changed
+    dimension row reaches all the months of its orders. For a mart that mostly changes in a few months,
+    ``partition_above`` gives the size in bytes from which it is stored by month nevertheless.
     """
 
     def __init__(
@@ -43,7 +48,7 @@ class ReportMart:
         spark: SparkSession,
         folder: str,
         report: Report,
-        partition_above: int = PARTITION_ABOVE_BYTES,
+        partition_above: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -65,7 +70,7 @@ class ReportMart:
         spark: SparkSession,
         report: Report,
         folder: str | None = None,
-        partition_above: int = PARTITION_ABOVE_BYTES,
+        partition_above: int | None = None,
     ) -> Self:
         """A mart apart from any warehouse: in ``folder``, or else in scratch space."""
         return cls(spark, folder or scratch_folder(spark, "mart"), report, partition_above)

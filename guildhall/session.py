@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and settings: how many blocks are using them, and what restores the earlier ones.
+_joint_uses: dict[tuple[SparkSession, frozenset], tuple[int, ExitStack]] = {}
+_joint_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Master, memory and partition counts are the caller's."""
@@ -46,6 +51,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def configured_jointly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``configured``, for blocks that may overlap in several threads. The last to end restores."""
+    use = spark, frozenset(settings.items())
+    with _joint_lock:
+        blocks, restore = _joint_uses.get(use, (0, ExitStack()))
+        if not blocks:
+            restore.enter_context(configured(spark, settings))
+        _joint_uses[use] = blocks + 1, restore
+    try:
+        yield
+    finally:
+        with _joint_lock:
+            blocks, restore = _joint_uses.pop(use)
+            if blocks > 1:
+                _joint_uses[use] = blocks - 1, restore
+            else:
+                restore.close()
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps together, so that one's last tasks don't leave the cluster idle.
 

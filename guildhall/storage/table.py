@@ -8,6 +8,7 @@ job leaves the table as it was. Plain ``mode("overwrite")`` gives none of the th
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from copy import copy
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -21,6 +22,7 @@ from guildhall.functions.dates import UNDATED, distinct_periods, in_periods, per
 from guildhall.operators.frames import conform, no_rows, union_all
 from guildhall.operators.sizing import input_bytes, is_small
 from guildhall.schemas import TEXT
+from guildhall.session import configured_jointly
 from guildhall.storage.files import Folder, OwnFolder
 from guildhall.storage.scratch import COMPRESSION, scratch_folder, write_measured
 from guildhall.storage.versions import Version, latest_version, read_version, write_version
@@ -35,6 +37,9 @@ _MAX_FOLDERS = 32
 
 _KEY_BUCKETS = 64
 
+# A task that may keep a file open in each subfolder needn't sort its rows first, and so cannot spill them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 _PERIOD = "report_period"
 _BUCKET = "key_bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,7 +63,8 @@ class Table:
     Args:
         month_column: ``report_period`` or a date column. With it, a table that is larger than
             ``partition_above`` bytes is stored by month, so that a change can spare most months.
-        split_by: A column whose values are kept in separate subfolders.
+        partition_above: None keeps the rows in the order that they come in, whatever their size.
+        split_by: A column whose few values are kept in separate subfolders.
         bucket_by: For a table without months, key columns whose hash buckets take the months' place.
         gather: Shuffle new rows by month or bucket, for the fewest files. Without it each task writes
             a file per month, which suits rows that are too wide to be worth a shuffle.
@@ -70,7 +76,7 @@ class Table:
         path: str,
         schema: StructType,
         month_column: str | None = None,
-        partition_above: int = PARTITION_ABOVE_BYTES,
+        partition_above: int | None = PARTITION_ABOVE_BYTES,
         split_by: str | None = None,
         bucket_by: Sequence[str] = (),
         gather: bool = True,
@@ -259,7 +265,9 @@ class Table:
             rows = rows.unionByName(self._with_part(untouched), allowMissingColumns=True)
 
         def write(observed: DataFrame) -> None:
-            conform(observed, schema).write.parquet(target.uri, partitionBy=subfolders, compression=COMPRESSION)
+            is_only_split = self._split_by and not partitioned
+            with configured_jointly(observed.sparkSession, _UNSORTED_WRITE) if is_only_split else nullcontext():
+                conform(observed, schema).write.parquet(target.uri, partitionBy=subfolders, compression=COMPRESSION)
 
         totals, name = write_measured(rows, write, measures), target.uri.rpartition("/")[2]
         return self._parts_of(name) if partitioned else [name], totals
@@ -275,7 +283,9 @@ class Table:
             self.replace(self.read().hint("rebalance"))
 
     def _is_large(self, rows: DataFrame) -> bool:
-        return bool(self._month_column or self._bucket_by) and input_bytes(rows) >= self._partition_above
+        if self._partition_above is None or not (self._month_column or self._bucket_by):
+            return False
+        return input_bytes(rows) >= self._partition_above
 
     def _parts_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(f"{self._part}=")]

@@ -14,7 +14,7 @@ from guildhall.operators.repeats import split_repeated
 from guildhall.schemas import FACT
 from guildhall.session import concurrently
 from guildhall.storage.scratch import materialize
-from guildhall.storage.table import Table
+from guildhall.storage.table import PARTITION_ABOVE_BYTES, Table
 from guildhall.streaming.runner import Arrivals, order_periods
 from guildhall.warehouse.star import Star, read_dimensions
 
@@ -59,6 +59,6 @@ def stream_customer_report(
     It ends up equal to a rebuild, in whatever order and batches the facts arrive. Called again
     with the same ``output_dir``, the stream goes on where it stopped.
     """
-    mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir)
+    mart = ReportMart.trial(spark, CUSTOMER_REPORT, output_dir, PARTITION_ABOVE_BYTES)
     start_report(Arrivals(spark, data_dir), mart, data_dir).awaitTermination()
     return for_readers(mart.rows())
