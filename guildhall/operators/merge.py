@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildhall.functions.columns import any_null, none_null
 from guildhall.functions.dates import stamp_literal
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
-from guildhall.operators.numbering import with_new_ids
+from guildhall.operators.numbering import id_in_lane, lane_of, with_new_ids
 from guildhall.operators.prefilter import split_possible
-from guildhall.operators.sizing import is_small
+from guildhall.operators.sizing import is_shuffled, is_small
+from guildhall.operators.skew import HotKeys
 from guildhall.schemas import Entity
 
 
@@ -66,18 +67,46 @@ def upsert(
         keyless = _without_stored_keyless(keyless, stored, entity)
     possible, untouched = set_aside(stored, keyed, key)
 
-    delivered = F.col("_delivered")
-    is_written = delivered.isNotNull() & (delivered != attributes) if only_changed else delivered.isNotNull()
+    overwriting, hot_keys = Lookup(keyed.select(*key, attributes.alias("_delivered")), key, "left"), HotKeys(stored)
+    if is_shuffled(possible, overwriting.table) and hot_keys.of(key) is None:
+        paired = _paired_in_lanes(possible, keyed.unionByName(keyless) if only_changed else winners, entity, last_id)
+    else:
+        compared = look_up(possible, overwriting, spread=[entity.id], hot_keys=hot_keys)
+        new = keyed.join(possible.select(*key).distinct(), key, "left_anti").unionByName(keyless)
+        inserted = with_new_ids(new, entity.id, last_id, _identity(winners, entity))
+        inserted = inserted.withColumns({"_delivered": attributes, "_new": F.lit(True)})
+        paired = union_all([compared.withColumn("_new", F.lit(False)), inserted], fill_missing=True)
+
+    delivered, is_new = F.col("_delivered"), F.col("_new")
+    is_written = is_new | (delivered.isNotNull() & (delivered != attributes)) if only_changed else delivered.isNotNull()
     new_values = {name: delivered[name] for name in entity.attributes} | {"load_dttm": stamp}
     columns = {name: F.when(is_written, value).otherwise(F.col(name)) for name, value in new_values.items()}
-    columns["action"] = F.when(is_written, "update").otherwise("keep")
-    overwriting = Lookup(keyed.select(*key, attributes.alias("_delivered")), key, "left")
-    compared = look_up(possible, overwriting, spread=[entity.id]).withColumns(columns)
-
-    new = keyed.join(possible.select(*key).distinct(), key, "left_anti").unionByName(keyless)
-    inserted = with_new_ids(new, entity.id, last_id, _identity(winners, entity))
-    inserted = inserted.withColumns({"load_dttm": stamp, "action": F.lit("insert")})
-    return Merged(union_all([compared, inserted], fill_missing=True).select(*stored.columns, "action"), untouched)
+    columns["action"] = F.when(is_new, "insert").when(is_written, "update").otherwise("keep")
+    return Merged(paired.withColumns(columns).select(*stored.columns, "action"), untouched)
+
+
+def _paired_in_lanes(stored: DataFrame, winners: DataFrame, entity: Entity, last_id: int) -> DataFrame:
+    """Stored rows and ``_new`` winners with their ids, each with any ``_delivered`` attributes.
+
+    Both sides are shuffled once, into the lanes that hand out the ids. One sort there serves to match
+    them, to find the new winners and to number those. No stored key may be hot.
+    """
+    identity = _identity(winners, entity)
+    arriving = winners.select(*identity, F.struct(*entity.attributes).alias("_delivered"))
+    rows = union_all([stored, arriving], fill_missing=True)
+    rows = rows.withColumn("_lane", lane_of(rows, identity)).repartition("_lane")
+
+    same_key, is_stored, has_key = Window.partitionBy("_lane", *identity), F.isnull("_delivered"), none_null(entity.key)
+    matched = rows.withColumns(
+        {
+            "_stored": is_stored,
+            "_new": ~is_stored & ~(has_key & F.max(is_stored).over(same_key)),
+            "_delivered": F.when(has_key, F.first("_delivered", True).over(same_key)).otherwise(F.col("_delivered")),
+        }
+    ).where("_stored OR _new")
+    so_far = Window.partitionBy("_lane").orderBy(*identity).rowsBetween(Window.unboundedPreceding, 0)
+    new_id = id_in_lane(rows, F.col("_lane"), F.sum(F.col("_new").cast("int")).over(so_far) - 1, last_id)
+    return matched.withColumn(entity.id, F.when(F.col("_new"), new_id).otherwise(F.col(entity.id)))
 
 
 def _identity(rows: DataFrame, entity: Entity) -> list[str]:

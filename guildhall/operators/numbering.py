@@ -26,10 +26,23 @@ def with_new_ids(
     n times the rows of the fullest lane. The ids depend on the session's shuffle partitions, which
     set n, but not on how the rows arrive, so a retried task repeats them.
     """
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))
+    lane = lane_of(rows, identity)
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
-    return rows.withColumn(id_column, last_id + 1 + lane + lanes * turn)
+    return rows.withColumn(id_column, id_in_lane(rows, lane, turn, last_id))
+
+
+def lane_of(rows: DataFrame, identity: Sequence[str]) -> Column:
+    """The lane that hands out a row's id."""
+    return F.pmod(F.xxhash64(*identity), F.lit(_lanes(rows)))
+
+
+def id_in_lane(rows: DataFrame, lane: Column, turn: Column, last_id: int) -> Column:
+    """The id that a lane hands out at a turn, counted from 0."""
+    return last_id + 1 + lane + _lanes(rows) * turn
+
+
+def _lanes(rows: DataFrame) -> int:
+    return _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def with_ids_in_place(rows: DataFrame, id_column: str, last_id: int) -> DataFrame:
@@ -38,7 +51,7 @@ def with_ids_in_place(rows: DataFrame, id_column: str, last_id: int) -> DataFram
     A retried task may hand out its ids in another order. The result must therefore be written
     once, with no shuffle in between, so that a retry replaces all of the task's rows.
     """
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    lanes = _lanes(rows)
     turn = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
     return rows.coalesce(lanes).withColumn(id_column, lanes * turn + F.spark_partition_id() + last_id + 1)
 

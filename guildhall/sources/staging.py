@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from guildhall.operators.frames import union_all
 from guildhall.operators.joins import Lookup, look_up
 from guildhall.operators.repeats import distinct_rows
-from guildhall.operators.sizing import is_small
+from guildhall.operators.sizing import is_shuffled, is_small
 from guildhall.operators.skew import HotKeys
 from guildhall.schemas import STAGED_ORDER
 from guildhall.session import concurrently
@@ -29,7 +29,9 @@ def link_orders(orders: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     else:
         counted = orders.groupBy(*orders.columns).agg(F.count("*").alias("copies"))
         spread = orders.columns
-    return look_up(counted, *lookups, spread=spread, hot_keys=hot_keys)
+    # Broadcast partners come last, so that their texts pass through no other join's shuffle.
+    ordered = sorted(lookups, key=lambda lookup: not is_shuffled(orders, lookup.table))
+    return look_up(counted, *ordered, spread=spread, hot_keys=hot_keys)
 
 
 def source_orders(delivery: Delivery, source: Source, columns: Sequence[str]) -> DataFrame:
