@@ -111,11 +111,14 @@ class Report:
         """A star from which ``build`` also gives each cell its row of ``notes``, as the struct ``note``.
 
         The notes travel with the owner, one per month, which spares the built rows a join by cell.
+        The two meet in the task that gathers the owner's orders, so neither is shuffled again.
         """
         note = F.struct(period_key().alias("cell_period"), *notes.drop(*self.cell).columns)
-        per_owner = notes.repartition(self.owner.id).groupBy(self.owner.id).agg(F.collect_list(note).alias("notes"))
-        owners = star.dimensions[self.owner].join(per_owner, self.owner.id, "left")
-        return replace(star, dimensions={**star.dimensions, self.owner: owners})
+        per_owner = _by_owner(notes, star, self.owner).groupBy(self.owner.id).agg(F.collect_list(note).alias("notes"))
+        owners = star.dimensions[self.owner]
+        if _gathering_tasks(star):
+            owners = _by_owner(owners, star, self.owner)
+        return replace(star, dimensions={**star.dimensions, self.owner: owners.join(per_owner, self.owner.id, "left")})
 
 
 def is_sound() -> Column:
@@ -186,11 +189,16 @@ def _cell_orders(star: Star, owner: Entity, gathered: bool = False) -> DataFrame
     orders = replace(star, facts=star.facts.withColumn("progress", _progress())).orders(*columns, unchecked=owner)
     orders = orders.withColumn("partner_stamp", F.greatest(*partner_stamps))
     if gathered:
-        tasks = _gathering_tasks(star)
-        orders = orders.repartition(tasks, owner.id) if tasks else orders.repartition(owner.id)
+        orders = _by_owner(orders, star, owner)
     return orders.withColumns(_unpacked(F.col("progress")))
 
 
+def _by_owner(rows: DataFrame, star: Star, owner: Entity) -> DataFrame:
+    """Send rows to the task that gathers their owner's orders."""
+    tasks = _gathering_tasks(star)
+    return rows.repartition(tasks, owner.id) if tasks else rows.repartition(owner.id)
+
+
 def _gathering_tasks(star: Star) -> int | None:
     return tasks_for(star.facts, _FACT_BYTES_PER_TASK)
 
@@ -283,9 +291,6 @@ def _with_owners(totals: DataFrame, star: Star, owner: Entity) -> DataFrame:
     if "notes" not in owners.columns:
         return totals.join(star.dimension(owner, [*owner.columns, owner.stamp]), owner.id)
     owners = owners.select(owner.id, *owner.columns, F.col("load_dttm").alias(owner.stamp), "notes")
-    if tasks := _gathering_tasks(star):
-        # Otherwise Spark may move the totals to where the notes were joined.
-        owners = owners.repartition(tasks, owner.id)
     position = F.array_position("notes.cell_period", F.col("cell_period")).cast("int")
     return totals.join(owners, owner.id).withColumn("note", F.get("notes", position - 1)).drop("notes")
 

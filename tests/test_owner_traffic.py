@@ -8,7 +8,7 @@ import pytest
 from guildhall.marts.reports import REPORTS
 from guildhall.marts.store import ReportMart
 from guildhall.operators.sizing import input_bytes
-from guildhall.plans.refresh import rebuild_report
+from guildhall.plans.refresh import rebuild_report, update_mart
 from guildhall.warehouse.star import Star
 from tests.shuffles import shuffled_by
 from tests.support import fact, person, product, values, write_tables
@@ -47,3 +47,14 @@ def test_a_hot_owner_does_not_make_all_owners_travel_twice(cluster_like, star, t
     assert star.hot_keys.of([report.owner.id]) is not None
     assert shuffled_by(cluster_like, lambda: rebuild_report(mart, star, BUILT)).size < 1.5 * OWNERS * TEXT_BYTES
     assert values(mart.rows(), "count(*)", "sum(count_order)") == [(OWNERS, OWNERS + HOT_FACTS)]
+
+
+@for_each_report
+def test_owners_meet_their_stored_ids_and_their_orders_in_one_shuffle(cluster_like, star, tmp_path, report):
+    mart = ReportMart(cluster_like, str(tmp_path), report)
+    rebuild_report(mart, star, BUILT)
+    rows = values(mart.rows())
+
+    assert shuffled_by(cluster_like, lambda: update_mart(mart, star, BUILT)).size < 1.5 * OWNERS * TEXT_BYTES
+    assert mart.cells.properties["updated"] == OWNERS
+    assert values(mart.rows()) == rows
