@@ -265,8 +265,8 @@ class Table:
             rows = rows.unionByName(self._with_part(untouched), allowMissingColumns=True)
 
         def write(observed: DataFrame) -> None:
-            is_only_split = self._split_by and not partitioned
-            with configured_jointly(observed.sparkSession, _UNSORTED_WRITE) if is_only_split else nullcontext():
+            # Spark reads the setting when it plans and again when it writes. No other thread may end it in between.
+            with configured_jointly(observed.sparkSession, _UNSORTED_WRITE) if subfolders else nullcontext():
                 conform(observed, schema).write.parquet(target.uri, partitionBy=subfolders, compression=COMPRESSION)
 
         totals, name = write_measured(rows, write, measures), target.uri.rpartition("/")[2]
